@@ -1,0 +1,254 @@
+"""Gradient-boosted trees with logistic loss, for hundreds of trees and early stopping.
+
+MLlib's booster scans the table once per level of every tree, 3,500 times for 700 trees of depth 5. It cannot stop
+on held-out AUC or wait out a plateau, and it cannot be resumed. Here one scan does a step for many trees:
+
+* Trees grow in cohorts that follow each other one level apart, so every scan completes a cohort.
+* A split is chosen from the residuals of all the trees completed by then.
+* Leaf values are fitted last and tree by tree, each to the residuals left by every earlier tree. Within a cohort,
+  a second-order correction stands in for rescanning.
+* Several models, such as those of a grid search, share the same scans.
+
+Tasks hold no state between scans and send back only histograms, whose size does not depend on the rows.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
+from typing import Literal, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from buyodds.functions.literals import quoted
+from buyodds.models import score_grid
+from buyodds.models.layers import sigmoid
+from buyodds.models.scoring import batch_scores
+from buyodds.models.shards import dealt, prior_log_odds, shard_count
+from buyodds.models.trees import BinnedRows, Bins, Tree
+from buyodds.operators.partitions import reduce_partitions
+from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
+from buyodds.runtime import concurrently, small_table
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """A model's settings.
+
+    A tree sees ``row_share`` of the rows and ``tree_column_share`` of the features, and each of its levels
+    ``level_column_share`` of those. ``min_child_weight`` is the least sum of second derivatives in a leaf and
+    ``max_delta_step`` limits its value before the ``rate`` applies. ``positive_weight`` weighs the rows labelled 1.
+    Training stops after ``patience`` trees without a better held-out ``stop_on``.
+    """
+
+    max_trees: int = 437
+    max_depth: int = 5
+    rate: float = 0.02
+    row_share: float = 0.5
+    tree_column_share: float = 0.7
+    level_column_share: float = 0.7
+    min_child_weight: float = 2.0
+    min_gain: float = 0.0
+    max_delta_step: float = 2.0
+    l2: float = 1.0
+    positive_weight: float = 1.0
+    stop_on: Literal["auc", "logloss"] | None = "auc"
+    patience: int = 30
+    cohort_size: int = 10
+    seed: int = 2018
+
+    def __post_init__(self):
+        if self.stop_on not in ("auc", "logloss", None):
+            raise ValueError(f"Unknown stop_on {self.stop_on!r}; choose 'auc', 'logloss' or None")
+        for name in ("max_trees", "max_depth", "cohort_size", "patience", "l2", "min_child_weight", "max_delta_step"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
+
+
+class Progress(NamedTuple):
+    """The quality of a model's first ``round_no`` trees."""
+
+    round_no: int
+    fit_auc: float | None
+    held_out_auc: float | None
+    fit_logloss: float | None
+    held_out_logloss: float | None
+
+
+@dataclass(frozen=True)
+class BoostedModel:
+    """The trees up to the best boosting round, and the progress up to the last if it was watched."""
+
+    bins: Bins
+    base: float
+    trees: Sequence[Tree]
+    progress: Sequence[Progress] = ()
+
+    def score(self) -> Column:
+        """The probability of label 1."""
+
+        def probability(batch: pa.RecordBatch) -> np.ndarray:
+            rows = BinnedRows(self.bins, batch)
+            margin = np.full(len(batch), self.base)
+            for tree in self.trees:
+                margin += tree.values[rows.leaves(tree)]
+            return sigmoid(score_grid.snapped(margin))
+
+        return batch_scores(probability, VECTOR_COLUMNS, batch_size=4096)
+
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        """``progress`` as a table, with ``is_best`` on the round at which the model ends."""
+        figures = ", ".join(f"{name} double" for name in Progress._fields[1:])
+        rows = [(*step, step.round_no == len(self.trees)) for step in self.progress]
+        return small_table(spark, rows, f"round_no int, {figures}, is_best boolean")
+
+    def importances(self, spark: SparkSession) -> DataFrame:
+        """Each feature's share of the loss reduction over all splits, as ``(name, weight, place)``, largest first."""
+        gains = np.zeros(self.bins.space.width)
+        for tree in self.trees:
+            np.add.at(gains, np.concatenate(tree.features), np.concatenate(tree.gains))
+        shares = zip(self.bins.space.names, (gains / (gains.sum() or 1)).tolist(), strict=True)
+        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+        rows = [(*pair, place) for place, pair in enumerate(ranked, 1)]
+        return small_table(spark, rows, "name string, weight double, place int")
+
+
+@dataclass
+class _Fit:
+    """One model in training. ``summarise`` runs in the tasks and ``advance`` on the merged summaries."""
+
+    settings: Boosting
+    held_out_part: int
+    bins: Bins
+    base: float
+    complete: list[Tree] = field(default_factory=list)
+    growing: dict[int, Tree] = field(default_factory=dict)
+    progress: list[Progress] = field(default_factory=list)
+    best: Progress | None = None
+    stopped: bool = False
+
+    @property
+    def active(self) -> bool:
+        done = self.progress if self.settings.stop_on else self.complete
+        return not self.stopped and len(done) < self.settings.max_trees
+
+    def plant(self) -> None:
+        first = len(self.complete) + len(self.growing)
+        numbers = range(first, min(first + self.settings.cohort_size, self.settings.max_trees))
+        self.growing |= dict.fromkeys(numbers, Tree())
+
+    def summarise(self, rows: BinnedRows, batch: pa.RecordBatch) -> dict:
+        label, draw = batch["label"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
+        held_out = batch["part"].to_numpy() == self.held_out_part
+        margin, summary = np.full(len(batch), self.base), {}
+        for number, tree in enumerate(self.complete):
+            margin += tree.values[rows.leaves(tree)]
+            if self.settings.stop_on and number >= len(self.progress):
+                summary["fit", number] = score_grid.tally(margin[~held_out], label[~held_out])
+                summary["held_out", number] = score_grid.tally(margin[held_out], label[held_out])
+        chance = sigmoid(margin)
+        derivatives = np.where(label, self.settings.positive_weight, 1) * [chance - label, chance * (1 - chance)]
+        width, earlier_leaves = 2**self.settings.max_depth, []
+        for number, tree in self.growing.items():
+            sampled = self._sampled(number, draw) & ~held_out
+            if tree.depth < self.settings.max_depth:
+                summary["bins", number] = rows.histogram(tree, self._usable_bins(number), sampled, derivatives)
+                continue
+            slope, curvature = derivatives * sampled
+            earlier_leaves.append(leaf := rows.leaves(tree))
+            overlaps = [np.bincount(leaf * width + other, curvature, width * width) for other in earlier_leaves]
+            summary["slope", number] = np.bincount(leaf, slope, width)
+            summary["curvature", number] = np.reshape(overlaps, (-1, width, width))
+        return summary
+
+    def advance(self, summary: dict) -> None:
+        settings, cohort = self.settings, []
+        while ("fit", len(self.progress)) in summary and not self.stopped:
+            self._record(summary["fit", len(self.progress)], summary["held_out", len(self.progress)])
+        for number, tree in list(self.growing.items()):
+            if tree.depth < settings.max_depth:
+                limits = settings.l2, settings.min_child_weight, settings.min_gain
+                self.growing[number] = tree.deepened(self.bins, self._usable_bins(number), summary["bins", number], *limits)
+                continue
+            *overlaps, own = summary["curvature", number]
+            slope = summary["slope", number] + sum(map(np.matmul, overlaps, cohort))
+            step = np.clip(-slope / (own.diagonal() + settings.l2), -settings.max_delta_step, settings.max_delta_step)
+            cohort.append(settings.rate * step)
+            self.complete.append(replace(self.growing.pop(number), values=cohort[-1]))
+
+    def model(self) -> BoostedModel:
+        trees = self.complete[: self.best.round_no] if self.best else self.complete
+        return BoostedModel(self.bins, self.base, trees, self.progress)
+
+    def _record(self, fitting: score_grid.Tally, held_out: score_grid.Tally) -> None:
+        figures = (measure(tally) for measure in (score_grid.auc, score_grid.logloss) for tally in (fitting, held_out))
+        step = Progress(len(self.progress) + 1, *figures)
+        self.progress.append(step)
+        if self.best is None or self._merit(step) > self._merit(self.best):
+            self.best = step
+        self.stopped = step.round_no - self.best.round_no >= self.settings.patience
+
+    def _merit(self, step: Progress) -> float:
+        return (step.held_out_auc or 0) if self.settings.stop_on == "auc" else -(step.held_out_logloss or 0)
+
+    def _sampled(self, number: int, draw: np.ndarray) -> np.ndarray:
+        """A tree's rows, by multiplicative hashing of each row's draw: the same in every scan and after any retry."""
+        multiplier = np.random.SeedSequence([abs(self.settings.seed), number]).generate_state(1, np.uint64) | 1
+        return (draw * multiplier) >> 40 < self.settings.row_share * 2**24
+
+    def _usable_bins(self, number: int) -> np.ndarray:
+        """The bins of the features that a growing tree may use on its next level."""
+        features, level = np.arange(self.bins.space.width), self.growing[number].depth + 1
+        for stage, share in (0, self.settings.tree_column_share), (level, self.settings.level_column_share):
+            rng = np.random.default_rng([abs(self.settings.seed), number, stage])
+            features = rng.permutation(features)[: max(1, round(share * len(features)))]
+        return np.flatnonzero(np.isin(self.bins.feature, features))
+
+
+def _scan(fits: Sequence[_Fit], batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        rows = BinnedRows(fits[0].bins, batch)
+        yield [fit.summarise(rows, batch) for fit in fits]
+
+
+def _merge(left: list[dict], right: list[dict]) -> list[dict]:
+    def add(first, second):
+        return score_grid.add(first, second) if isinstance(first, tuple) else first + second
+
+    return [{key: add(ours[key], theirs[key]) for key in ours} for ours, theirs in zip(left, right, strict=True)]
+
+
+def fit_together(
+    rows: DataFrame, key: str, label: str, space: FeatureSpace, part: str, models: Sequence[tuple[Boosting, int]]
+) -> list[BoostedModel]:
+    """Fit several models in shared scans. Each is given as its settings and the value of ``part`` that it holds out."""
+    columns = [f"int({quoted(label)}) AS label", f"int({quoted(part)}) AS part", *VECTOR_COLUMNS]
+    in_some_fit = " OR ".join(f"part != {held_out}" for _, held_out in models)
+    sizes, bins = concurrently(
+        rows.sparkSession,
+        rows.selectExpr(*columns).groupBy("part", "label").count().collect,
+        partial(Bins.fit, rows.selectExpr(*columns).where(in_some_fit), space),
+    )
+    fits = []
+    for settings, held_out in models:
+        negatives, positives = (sum(n for at, of, n in sizes if at != held_out and of == wanted) for wanted in (0, 1))
+        fits.append(_Fit(settings, held_out, bins, prior_log_odds(positives * settings.positive_weight, negatives)))
+    shards = shard_count(sum(n for _, _, n in sizes))
+    with dealt(rows, key, columns, shards) as pinned_rows:
+        while sizes and (active := [fit for fit in fits if fit.active]):
+            for fit in active:
+                fit.plant()
+            summaries = reduce_partitions(pinned_rows, shards, partial(_scan, active), _merge)
+            for fit, summary in zip(active, summaries, strict=True):
+                fit.advance(summary)
+            logger.info("%d models in training, with %d trees each", len(active), len(active[0].complete))
+    return [fit.model() for fit in fits]
+
+
+def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, settings: Boosting) -> BoostedModel:
+    """Fit to the 0/1 ``label`` of the rows that are not ``held_out``. The others only decide when to stop."""
+    return fit_together(rows, key, label, space, "held_out", [(settings, 1)])[0]

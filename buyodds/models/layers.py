@@ -1,0 +1,136 @@
+"""The arithmetic that a task does on one mini-batch: network layers with their gradients."""
+
+from collections.abc import Callable
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+_NORM_EPSILON = 1e-3
+_NORM_MOMENTUM = 0.7
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return np.exp(-np.logaddexp(0, -x))
+
+
+class Tape:
+    """A chain of layers applied to one batch. With ``rng`` it is in training mode and can be run backwards."""
+
+    def __init__(self, weights: Weights, rng: np.random.Generator | None = None):
+        self.weights = weights
+        self.rng = rng
+        self._steps: list[Callable] = []
+        self._gradients: dict[str, tuple] = {}
+
+    def gradients(self, error: np.ndarray) -> dict[str, tuple]:
+        """From the loss's gradient at the last output, each tensor's affected rows and their gradient."""
+        for step in reversed(self._steps):
+            error = step(error)
+        return self._gradients
+
+    def dense(self, x: np.ndarray, number: int) -> np.ndarray:
+        """A fully connected layer."""
+        kernel = self.weights[f"dense{number}"]
+
+        def backward(error):
+            self._gradients[f"dense{number}"] = ..., x.T @ error
+            self._gradients[f"bias{number}"] = ..., error.sum(axis=0, keepdims=True)
+            return error @ kernel.T
+
+        self._steps.append(backward)
+        return x @ kernel + self.weights[f"bias{number}"]
+
+    def relu(self, x: np.ndarray) -> np.ndarray:
+        """Negative values become 0."""
+        self._steps.append(lambda error: error * (x > 0))
+        return np.maximum(x, 0)
+
+    def sigmoid(self, x: np.ndarray) -> np.ndarray:
+        """Values become probabilities."""
+        y = sigmoid(x)
+        self._steps.append(lambda error: error * y * (1 - y))
+        return y
+
+    def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
+        """In training, silence a random share of the units and scale up the others."""
+        if self.rng is None or not rate:
+            return x
+        mask = (self.rng.random(x.shape) >= rate).astype(x.dtype) / (1 - rate)
+        self._steps.append(lambda error: error * mask)
+        return x * mask
+
+    def beside(self, x: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Append further input columns."""
+        self._steps.append(lambda error: error[:, : x.shape[1]])
+        return np.hstack([x, inputs])
+
+    def batch_norm(self, x: np.ndarray) -> np.ndarray:
+        """Standardise by the batch in training, which also moves the stored statistics, and by those otherwise."""
+        weights = self.weights
+        mean, variance = weights["norm_mean"], weights["norm_variance"]
+        if self.rng is not None:
+            mean, variance = x.mean(axis=0), x.var(axis=0)
+            weights["norm_mean"] += (1 - _NORM_MOMENTUM) * (mean - weights["norm_mean"])
+            weights["norm_variance"] += (1 - _NORM_MOMENTUM) * (variance - weights["norm_variance"])
+        spread = np.sqrt(variance + _NORM_EPSILON)
+        standard = (x - mean) / spread
+
+        def backward(error):
+            shift, scale = error.sum(axis=0, keepdims=True), (error * standard).sum(axis=0, keepdims=True)
+            self._gradients.update(norm_shift=(..., shift), norm_scale=(..., scale))
+            return weights["norm_scale"] / spread * (error - (shift + standard * scale) / len(x))
+
+        self._steps.append(backward)
+        return standard * weights["norm_scale"] + weights["norm_shift"]
+
+    def recurrent(self, tokens: np.ndarray) -> np.ndarray:
+        """Embed ``tokens[user, level, time]``, run a gated recurrent unit per level, and join the final states.
+
+        All levels advance together in arrays laid out as ``[level, unit, user]``, and each distinct token is
+        projected only once.
+        """
+        emb, w, u, b = (self.weights[name] for name in ("emb", "w", "u", "b"))
+        users, levels, _ = tokens.shape
+        units = u.shape[1]
+        slots = tokens.T + emb.shape[1] * np.arange(levels)[:, None]
+        distinct, which = np.unique(slots.ravel(), return_inverse=True)
+        rows = np.divmod(distinct, emb.shape[1])
+        level_ends = np.searchsorted(rows[0], range(1, levels))
+        embedded = np.split(emb[rows], level_ends)
+        projected = np.vstack([embedded[k] @ w[k] + b[k] for k in range(levels)])
+        inputs = np.ascontiguousarray(projected[which.reshape(slots.shape)].mT)
+        u_gates, u_candidate = u[..., : 2 * units], u[..., 2 * units :]
+
+        state, history = np.zeros((levels, units, users), emb.dtype), []
+        for step in inputs:
+            gates = np.clip(0.2 * (step[:, : 2 * units] + u_gates.mT @ state) + 0.5, 0, 1)
+            keep, reset = gates[:, :units], gates[:, units:]
+            candidate = np.tanh(step[:, 2 * units :] + u_candidate.mT @ (reset * state))
+            history.append((state, gates, candidate))
+            state = keep * state + (1 - keep) * candidate
+
+        def backward(error):
+            d_state, d_inputs, d_u = error.T.reshape(levels, units, users), np.empty_like(inputs), np.zeros_like(u)
+            for d_step, (before, gates, candidate) in zip(d_inputs[::-1], history[::-1], strict=True):
+                keep, reset = gates[:, :units], gates[:, units:]
+                d_candidate = d_state * (1 - keep) * (1 - candidate * candidate)
+                d_recalled = u_candidate @ d_candidate
+                d_gates = np.concatenate([d_state * (before - candidate), d_recalled * before], axis=1)
+                d_gates = 0.2 * d_gates * ((gates > 0) & (gates < 1))
+                d_step[:, : 2 * units], d_step[:, 2 * units :] = d_gates, d_candidate
+                d_u += np.concatenate([before @ d_gates.mT, (reset * before) @ d_candidate.mT], axis=2)
+                d_state = d_state * keep + d_recalled * reset + u_gates @ d_gates
+            order = np.argsort(which, kind="stable")
+            starts = np.searchsorted(which[order], np.arange(len(distinct)))
+            d_projected = np.split(np.add.reduceat(d_inputs.mT.reshape(len(which), -1)[order], starts), level_ends)
+            self._gradients.update(
+                emb=(rows, np.vstack([d_projected[k] @ w[k].T for k in range(levels)])),
+                w=(..., np.stack([embedded[k].T @ d_projected[k] for k in range(levels)])),
+                b=(..., np.stack([part.sum(axis=0, keepdims=True) for part in d_projected])),
+                u=(..., d_u),
+            )
+
+        self._steps.append(backward)
+        return state.reshape(levels * units, users).T

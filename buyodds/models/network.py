@@ -1,0 +1,132 @@
+"""Networks over token sequences, tabular features or both: their shape, their stored form and their scores."""
+
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from buyodds.functions.event_codes import LEVELS, TOKENS_PER_LEVEL
+from buyodds.functions.literals import text
+from buyodds.models.layers import Tape, Weights, sigmoid
+from buyodds.runtime import small_table
+
+RECURRENT_UNITS = 12
+SEQUENCE_LAYERS = (256, 16)
+SEQUENCE_DROPOUT = 0.3
+CLASSES = 2
+
+_PER_LEVEL = ("emb", "w", "u", "b")
+
+
+@dataclass(frozen=True)
+class Architecture:
+    """Which branches a network has.
+
+    With ``embedding``, the width of a token's vector, recurrent units and ``SEQUENCE_LAYERS`` reduce the three
+    sequences to a two-class score. With ``head_layers``, those hidden layers take the tabular features, along
+    with that score if there is one.
+    """
+
+    embedding: int = 0
+    head_layers: tuple[int, ...] = ()
+    head_dropout: float = 0.0
+    batch_norm: bool = False
+
+    def shapes(self, tabular_width: int = 0) -> dict[str, tuple[int, ...]]:
+        """Every tensor's shape. Tensors that exist once per level have the level as their first axis."""
+        shapes, layers = {}, []
+        if self.embedding:
+            levels, gates = len(LEVELS), 3 * RECURRENT_UNITS
+            shapes["emb"] = levels, TOKENS_PER_LEVEL, self.embedding
+            shapes["w"] = levels, self.embedding, gates
+            shapes["u"] = levels, RECURRENT_UNITS, gates
+            shapes["b"] = levels, 1, gates
+            layers += pairwise((levels * RECURRENT_UNITS, *SEQUENCE_LAYERS, CLASSES))
+        if self.batch_norm:
+            shapes |= dict.fromkeys(("norm_scale", "norm_shift", "norm_mean", "norm_variance"), (1, CLASSES))
+        if self.head_layers:
+            shapes |= dict.fromkeys(("input_centre", "input_spread"), (1, tabular_width))
+            layers += pairwise((tabular_width + (CLASSES if self.embedding else 0), *self.head_layers, CLASSES))
+        for number, (inputs, outputs) in enumerate(layers, 1):
+            shapes |= {f"dense{number}": (inputs, outputs), f"bias{number}": (1, outputs)}
+        return shapes
+
+    def logits(self, tape: Tape, tokens: np.ndarray | None, tabular: np.ndarray | None) -> np.ndarray:
+        """The two outputs before their sigmoid."""
+
+        def stack(x: np.ndarray, first: int, hidden: int, dropout: float) -> np.ndarray:
+            for number in range(first, first + hidden):
+                x = tape.dropout(tape.relu(tape.dense(x, number)), dropout if number == first else 0)
+            return tape.dense(x, first + hidden)
+
+        if self.embedding:
+            sequence_logits = stack(tape.recurrent(tokens), 1, len(SEQUENCE_LAYERS), SEQUENCE_DROPOUT)
+            if not self.head_layers:
+                return sequence_logits
+        centre, spread = tape.weights["input_centre"], tape.weights["input_spread"]
+        # The inverse hyperbolic sine leaves typical values alone and tames heavy tails.
+        x, first = np.arcsinh((tabular - centre) / spread).astype(tape.weights["dense1"].dtype), 1
+        if self.embedding:
+            score = tape.sigmoid(sequence_logits)
+            x, first = tape.beside(tape.batch_norm(score) if self.batch_norm else score, x), len(SEQUENCE_LAYERS) + 2
+        return stack(x, first, len(self.head_layers), self.head_dropout)
+
+
+PERCEPTRON = Architecture(head_layers=(128, 16))
+SEQUENCE = Architecture(embedding=50)
+HYBRID = Architecture(embedding=40, head_layers=(256, 16), batch_norm=True)
+DEEP_HYBRID = Architecture(embedding=40, head_layers=(256, 64, 16), head_dropout=0.3)
+
+
+def _stored_names(tensor: str) -> list[str]:
+    return [f"{tensor}{level}" for level in LEVELS] if tensor in _PER_LEVEL else [tensor]
+
+
+def _checked_matrix(name: str, rows: list[tuple[int, list]], height: int, width: int) -> np.ndarray:
+    if not rows:
+        raise ValueError(f"Stored tensor {name} is absent")
+    numbered = len(rows) == height and {number for number, _ in rows} == set(range(height))
+    if not numbered or any(len(values or ()) != width for _, values in rows):
+        raise ValueError(f"Stored tensor {name} is misshapen: expected {height} rows of {width} values")
+    values = np.array([values for _, values in sorted(rows)], np.float64)
+    if not np.isfinite(values).all():
+        raise ValueError(f"Stored tensor {name} is not finite")
+    return values
+
+
+@dataclass(frozen=True)
+class Network:
+    """An architecture with its weights."""
+
+    architecture: Architecture
+    weights: Weights
+
+    @classmethod
+    def from_table(cls, table: DataFrame, architecture: Architecture = SEQUENCE) -> "Network":
+        """Read weights stored as ``(tensor_name, row_no, weights)``; fail if any is absent, misshapen or not finite."""
+        names = ", ".join(text(name) for tensor in architecture.shapes() for name in _stored_names(tensor))
+        stored = defaultdict(list)
+        for row in table.where(f"tensor_name IN ({names})").toArrow().to_pylist():
+            stored[row["tensor_name"]].append((row["row_no"], row["weights"]))
+        tabular_width = max((len(values or ()) for _, values in stored["input_centre"]), default=0)
+        weights = {}
+        for tensor, shape in architecture.shapes(tabular_width).items():
+            matrices = [_checked_matrix(name, stored[name], *shape[-2:]) for name in _stored_names(tensor)]
+            weights[tensor] = np.reshape(matrices, shape)
+        return cls(architecture, weights)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The weights as ``from_table`` reads them, one row per matrix row."""
+        rows = [
+            (name, number, values)
+            for tensor, array in self.weights.items()
+            for name, part in zip(_stored_names(tensor), array.reshape(-1, *array.shape[-2:]), strict=True)
+            for number, values in enumerate(part)
+        ]
+        return small_table(spark, rows, "tensor_name string, row_no int, weights array<double>")
+
+    def class_scores(self, tokens: np.ndarray | None, tabular: np.ndarray | None) -> np.ndarray:
+        """Two scores per user, the second for flag 1, from ``tokens[user, level, time]`` and tabular features."""
+        return sigmoid(self.architecture.logits(Tape(self.weights), tokens, tabular))

@@ -1,0 +1,49 @@
+"""Scores on a fine, fixed grid of log-odds.
+
+A boosted model gives its scores on this grid. The ranking of any number of rows is then a tally of bounded size
+that tasks can add up, and the exact AUC after every tree needs no sort across the cluster.
+"""
+
+import numpy as np
+
+_STEP = 2.0**-12
+_LIMIT = 30.0
+
+# The occupied cells, each twice its grid point plus the label, and their numbers of rows.
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def _points(log_odds: np.ndarray) -> np.ndarray:
+    return np.rint(np.clip(log_odds, -_LIMIT, _LIMIT) / _STEP).astype(np.int32)
+
+
+def snapped(log_odds: np.ndarray) -> np.ndarray:
+    """The nearest log-odds on the grid."""
+    return _points(log_odds) * _STEP
+
+
+def tally(log_odds: np.ndarray, label: np.ndarray) -> Tally:
+    """Count rows by score and 0/1 label."""
+    return np.unique(2 * _points(log_odds) + label, return_counts=True)
+
+
+def add(left: Tally, right: Tally) -> Tally:
+    """The tally of two sets of rows together."""
+    cells, places = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
+    return cells, np.bincount(places, np.concatenate([left[1], right[1]]))
+
+
+def auc(counted: Tally) -> float | None:
+    """The share of positive-negative pairs in the right order, ties counting half; None if a class is absent."""
+    cells, counts = counted
+    ranks = np.unique(cells >> 1, return_inverse=True)[1]
+    negatives, positives = (np.bincount(ranks, counts * (cells & 1 == label)) for label in (0, 1))
+    pairs = positives.sum() * negatives.sum()
+    return float(positives @ (negatives.cumsum() - negatives / 2) / pairs) if pairs else None
+
+
+def logloss(counted: Tally) -> float | None:
+    """The mean negative logarithm of the probability of the true label; None without rows."""
+    cells, counts = counted
+    against = (cells >> 1) * _STEP * (1 - 2 * (cells & 1))
+    return float(np.average(np.logaddexp(0, against), weights=counts)) if len(cells) else None

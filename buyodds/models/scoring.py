@@ -1,0 +1,64 @@
+"""Running a network, or any model that a caller supplies, over a table in batches."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from buyodds.functions.event_codes import LEVEL_COLUMNS
+from buyodds.models.network import Architecture, Network
+from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
+
+SuppliedModel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def batch_scores(score: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str], batch_size: int) -> Column:
+    """A double column that ``score`` computes from batches of these columns. Other columns stay in the JVM."""
+
+    def score_rows(inputs: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_struct_array(inputs)
+        scores = np.empty(len(rows))
+        for start in range(0, len(rows), batch_size):
+            scores[start : start + batch_size] = score(rows.slice(start, batch_size))
+        return pa.array(scores)
+
+    return F.arrow_udf(score_rows, "double")(F.struct(*columns))
+
+
+def batch_tokens(batch: pa.RecordBatch) -> np.ndarray:
+    """The padded sequences as ``tokens[user, level, time]``."""
+    return np.stack([batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in LEVEL_COLUMNS], axis=1)
+
+
+def input_columns(architecture: Architecture) -> list[str]:
+    """The columns that a network reads."""
+    return [*(LEVEL_COLUMNS if architecture.embedding else ()), *(VECTOR_COLUMNS if architecture.head_layers else ())]
+
+
+def network_inputs(architecture: Architecture, space: FeatureSpace | None, batch: pa.RecordBatch) -> tuple:
+    """A batch's tokens and tabular matrix, each None if the network has no such branch."""
+    tokens = batch_tokens(batch) if architecture.embedding else None
+    return tokens, space.dense(batch) if architecture.head_layers else None
+
+
+def network_score(network: Network, space: FeatureSpace | None = None, batch_size: int = 256) -> Column:
+    """The network's probability of flag 1. ``space`` describes the tabular features, if it takes any."""
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        return network.class_scores(*network_inputs(network.architecture, space, batch))[:, 1]
+
+    return batch_scores(score, input_columns(network.architecture), batch_size)
+
+
+def supplied_model_score(model: SuppliedModel, space: FeatureSpace, batch_size: int = 128) -> Column:
+    """The second of the two scores per user that ``model(l1, l2, l3, tabular)`` returns for a batch of matrices."""
+
+    def score(batch: pa.RecordBatch) -> np.ndarray:
+        scores = np.asarray(model(*batch_tokens(batch).swapaxes(0, 1), space.dense(batch)))
+        if scores.shape != (len(batch), 2):
+            raise ValueError(f"The model must return two scores for each of {len(batch)} users, not {scores.shape}")
+        return scores[:, 1]
+
+    return batch_scores(score, [*LEVEL_COLUMNS, *VECTOR_COLUMNS], batch_size)

@@ -1,0 +1,181 @@
+"""Data-parallel network training by local steps and periodic averaging.
+
+The fitting rows are dealt into shards. Every shard takes mini-batch steps from the same weights, Spark averages
+the changes, and the next wave starts from the average. Only weights travel, never rows.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from buyodds.functions.literals import quoted
+from buyodds.models.layers import Tape, Weights, sigmoid
+from buyodds.models.network import DEEP_HYBRID, HYBRID, PERCEPTRON, SEQUENCE, Architecture, Network
+from buyodds.models.scoring import input_columns, network_inputs, network_score
+from buyodds.models.shards import dealt, prior_log_odds, shard_count
+from buyodds.operators import thresholds
+from buyodds.operators.partitions import reduce_partitions
+from buyodds.operators.vectors import FeatureSpace, vector_entries
+from buyodds.runtime import small_table
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How long and how fast to train.
+
+    The rate moves geometrically to ``final_rate``, if there is one. A shard takes about ``steps_per_wave`` steps
+    at most before averaging, so that shards cannot drift apart however large the table is.
+    """
+
+    epochs: int = 5
+    batch_size: int = 128
+    rate: float = 0.005
+    final_rate: float | None = None
+    steps_per_wave: int = 256
+
+
+SCHEDULES = {
+    PERCEPTRON: Schedule(epochs=8, batch_size=64, rate=0.001),
+    SEQUENCE: Schedule(epochs=5),
+    HYBRID: Schedule(epochs=2),
+    DEEP_HYBRID: Schedule(epochs=5, final_rate=0.001),
+}
+
+
+@dataclass(frozen=True)
+class TrainedNetwork:
+    """The network as it stood after each epoch."""
+
+    epochs: Sequence[Network]
+    space: FeatureSpace | None
+
+    @property
+    def final(self) -> Network:
+        """The network after the last epoch."""
+        return self.epochs[-1]
+
+    def score(self) -> Column:
+        """The probability of flag 1, in the weights' single precision, so that equal inputs tie exactly."""
+        return network_score(self.final, self.space).cast("float").cast("double")
+
+    def history(self, rows: DataFrame, label: str) -> DataFrame:
+        """Per epoch, the size, log-loss and accuracy of the fitting and the ``held_out`` rows, from one scan."""
+        scores = F.array(*(network_score(network, self.space) for network in self.epochs))
+        scored = rows.withColumn("scores", scores).selectExpr(
+            "held_out", f"{quoted(label)} AS label", "posexplode(scores) AS (done, score)"
+        )
+        sets = {"fit": "NOT held_out", "held_out": "held_out"}
+        figures = (
+            thresholds.errors(scored, ["done", "held_out"])
+            .groupBy(F.expr("done + 1 AS epoch"))
+            .agg(
+                *(F.expr(f"max(n) FILTER (WHERE {member}) AS n_{name}") for name, member in sets.items()),
+                *(
+                    F.expr(f"max({figure}) FILTER (WHERE {member}) AS {name}_{figure}")
+                    for figure in ("logloss", "accuracy")
+                    for name, member in sets.items()
+                ),
+            )
+        )
+        numbers = small_table(rows.sparkSession, [(epoch + 1,) for epoch in range(len(self.epochs))], "epoch int")
+        return numbers.join(figures, "epoch", "left").fillna(0, ["n_fit", "n_held_out"])
+
+
+def starting_weights(architecture: Architecture, tabular_width: int, log_odds: float, seed: int) -> Weights:
+    """Small random weights, with output biases that already predict the share of positives."""
+    rng, weights = np.random.default_rng(abs(seed)), {}
+    for name, shape in architecture.shapes(tabular_width).items():
+        if name in ("emb", "w", "u") or name.startswith("dense"):
+            limit = 0.05 if name == "emb" else math.sqrt(6 / (shape[-2] + shape[-1]))
+            weights[name] = rng.uniform(-limit, limit, shape)
+        else:
+            weights[name] = np.full(shape, float(name in ("norm_scale", "norm_variance", "input_spread")))
+    output_bias = next(reversed(weights))
+    return weights | {output_bias: np.array([[-log_odds, log_odds]])}
+
+
+def _input_scaling(rows: DataFrame, n_rows: int, space: FeatureSpace) -> Weights:
+    """Each feature's mean and spread. Whole numbers are never stretched, lest a rare count swamp the others."""
+    listed = vector_entries(rows).groupBy("idx")
+    statistics = listed.agg(F.count("*"), F.avg("val"), F.var_pop("val"), F.expr("bool_and(val = rint(val))"))
+    centre, spread = np.full((1, space.width), float(space.gap)), np.ones((1, space.width))
+    for feature, count, mean, variance, is_whole in statistics.collect():
+        share, lead = count / n_rows, mean - space.gap
+        deviation = math.sqrt(share * variance + share * (1 - share) * lead * lead)
+        if math.isfinite(deviation):
+            centre[0, feature] += share * lead
+            spread[0, feature] = max(deviation, float(is_whole)) or 1.0
+    return {"input_centre": centre, "input_spread": spread}
+
+
+def _train_shard(
+    start: Network,
+    space: FeatureSpace | None,
+    batch_size: int,
+    rate: float,
+    entropy: Sequence[int],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[int, Weights]]:
+    """One pass of Adam over a shard's wave. Yields its number of rows, and that times the change of the weights."""
+    if not (batches := list(batches)):
+        return
+    rows = pa.concat_batches(batches)
+    rng = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
+    initial = {name: tensor.astype(np.float32) for name, tensor in start.weights.items() if not name.startswith("input")}
+    weights = start.weights | {name: tensor.copy() for name, tensor in initial.items()}
+    moments = {name: (np.zeros_like(tensor), np.zeros_like(tensor)) for name, tensor in initial.items()}
+    for step, members in enumerate(np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / batch_size)), 1):
+        batch, tape = rows.take(members), Tape(weights, rng)
+        logits = start.architecture.logits(tape, *network_inputs(start.architecture, space, batch))
+        targets = np.eye(2, dtype=np.float32)[batch["label"].to_numpy()]
+        for name, (touched, gradient) in tape.gradients((sigmoid(logits) - targets) / logits.size).items():
+            mean, square = moments[name]
+            mean[touched] += 0.1 * (gradient - mean[touched])
+            square[touched] += 0.001 * (gradient * gradient - square[touched])
+            scale = np.sqrt(square[touched] / (1 - 0.999**step)) + 1e-7
+            weights[name][touched] -= rate / (1 - 0.9**step) * mean[touched] / scale
+    yield len(rows), {name: len(rows) * (weights[name] - tensor) for name, tensor in initial.items()}
+
+
+def _add_changes(left: tuple[int, Weights], right: tuple[int, Weights]) -> tuple[int, Weights]:
+    return left[0] + right[0], {name: change + right[1][name] for name, change in left[1].items()}
+
+
+def fit_network(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    architecture: Architecture,
+    seed: int,
+    space: FeatureSpace | None = None,
+    schedule: Schedule | None = None,
+) -> TrainedNetwork:
+    """Train on cross-entropy against the 0/1 ``label``. Every row enters every epoch, so pass fitting rows only."""
+    schedule = schedule or SCHEDULES.get(architecture, Schedule())
+    [(n_rows, positives)] = rows.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()
+    tabular_width = space.width if architecture.head_layers else 0
+    weights = starting_weights(architecture, tabular_width, prior_log_odds(positives, n_rows - positives), seed)
+    if architecture.head_layers:
+        weights |= _input_scaling(rows, n_rows, space)
+    shards = shard_count(n_rows)
+    waves = math.ceil(max(n_rows, 1) / (shards * schedule.steps_per_wave * schedule.batch_size))
+    rates = np.geomspace(schedule.rate, schedule.final_rate or schedule.rate, schedule.epochs * waves)
+    columns = [f"int({quoted(label)}) AS label", *input_columns(architecture)]
+    snapshots = []
+    with dealt(rows, key, columns, shards, waves) as pinned_rows:
+        for turn, rate in enumerate(rates.tolist()):
+            start = Network(architecture, weights)
+            train = partial(_train_shard, start, space, schedule.batch_size, rate, (abs(seed), turn))
+            if summed := reduce_partitions(pinned_rows.where(f"wave = {turn % waves}"), shards, train, _add_changes):
+                n_trained, changes = summed
+                weights = weights | {name: weights[name] + change / n_trained for name, change in changes.items()}
+            if (turn + 1) % waves == 0:
+                snapshots.append(Network(architecture, weights))
+    return TrainedNetwork(snapshots, space)

@@ -1,0 +1,116 @@
+"""Binned features and the trees over them: the arithmetic that boosting does on one batch of rows."""
+
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from buyodds.functions.literals import array, double
+from buyodds.operators.vectors import FeatureSpace, batch_entries, vector_entries
+
+NO_SPLIT = np.iinfo(np.int32).max
+_MIN_GAIN = 1e-6
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Every feature's value ranges, numbered in one sequence: feature by feature, then by rising value."""
+
+    space: FeatureSpace
+    feature: np.ndarray
+    upper: np.ndarray
+
+    @classmethod
+    def fit(cls, rows: DataFrame, space: FeatureSpace, max_bins: int = 32) -> "Bins":
+        """Cut at the quantiles of the listed values and at the gap, so that a rare count still gets its own bins."""
+        shares = array((double(i / max_bins) for i in range(1, max_bins)), "double")
+        quantiles = vector_entries(rows).groupBy("idx").agg(F.expr(f"approx_percentile(val, {shares})"))
+        cuts = dict(quantiles.collect())
+        uppers = [np.unique([*cuts.get(feature, ()), space.gap, np.inf]) for feature in range(space.width)]
+        return cls(space, np.repeat(np.arange(space.width), [len(part) for part in uppers]), np.concatenate(uppers))
+
+    def locate(self, features: np.ndarray, values: np.ndarray | float) -> np.ndarray:
+        """The bin of each value. NumPy orders complex numbers by real, then imaginary part: one search does all."""
+        keys = self.feature.astype(complex)
+        keys.imag = self.upper
+        return np.searchsorted(keys, features + 1j * values)
+
+    def gap_bins(self) -> np.ndarray:
+        """Each feature's bin for the entries that a vector does not list."""
+        return self.locate(np.arange(self.space.width), self.space.gap)
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A complete binary tree, held level by level. A row goes right if its bin is above the node's ``cut``."""
+
+    features: tuple[np.ndarray, ...] = ()
+    cuts: tuple[np.ndarray, ...] = ()
+    gains: tuple[np.ndarray, ...] = ()
+    values: np.ndarray = field(default_factory=lambda: np.zeros(1))
+
+    @property
+    def depth(self) -> int:
+        """The levels grown so far."""
+        return len(self.cuts)
+
+    def deepened(self, bins: Bins, usable: np.ndarray, sums: np.ndarray, l2: float, min_weight: float, min_gain: float):
+        """The tree with each leaf split where that lowers the loss most, given a ``BinnedRows.histogram``."""
+        feature = bins.feature[usable]
+        owner = np.unique(feature, return_inverse=True)[1]
+        starts = np.flatnonzero(np.diff(feature, prepend=-1))
+        sums, whole = sums[..., :-1].astype(np.float64), sums[..., -1:]
+        gaps = np.searchsorted(usable, bins.gap_bins()[feature[starts]])
+        sums[..., gaps] += whole - np.add.reduceat(sums, starts, axis=-1)
+        left = sums.cumsum(axis=-1) - owner * whole
+        right = whole - left
+
+        def merit(side: np.ndarray) -> np.ndarray:
+            return side[0] ** 2 / (side[1] + l2)
+
+        gain = np.where(np.minimum(left[1], right[1]) >= min_weight, merit(left) + merit(right) - merit(whole), 0)
+        best, gain = usable[gain.argmax(axis=1)], gain.max(axis=1)
+        splits = gain > max(min_gain, _MIN_GAIN)
+        return replace(
+            self,
+            features=(*self.features, bins.feature[best]),
+            cuts=(*self.cuts, np.where(splits, best, NO_SPLIT)),
+            gains=(*self.gains, gain * splits),
+        )
+
+
+class BinnedRows:
+    """A batch of feature vectors as bin numbers."""
+
+    def __init__(self, bins: Bins, batch: pa.RecordBatch):
+        self.bins = bins
+        self.entry_row, features, values = batch_entries(batch)
+        self.entry_bin = bins.locate(features, values)
+        self._row_starts = np.arange(len(batch)) * bins.space.width
+        self._cells = np.tile(bins.gap_bins().astype(np.int32), len(batch))
+        self._cells[self._row_starts[self.entry_row] + features] = self.entry_bin
+
+    def leaves(self, tree: Tree) -> np.ndarray:
+        """Each row's node on the tree's deepest level."""
+        node = np.zeros(len(self._row_starts), np.intp)
+        for features, cuts in zip(tree.features, tree.cuts, strict=True):
+            node = 2 * node + (self._cells[self._row_starts + features[node]] > cuts[node])
+        return node
+
+    def histogram(self, tree: Tree, usable: np.ndarray, sampled: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+        """Sums ``[derivative, node, usable bin]`` over the sampled rows' listed entries, then over those rows whole.
+
+        The cost follows the number of listed entries, not the width; the gaps' share is found by subtraction.
+        """
+        columns, nodes = len(usable) + 1, 2**tree.depth
+        column_of = np.full(len(self.bins.feature), -1)
+        column_of[usable] = np.arange(len(usable))
+        taken = np.flatnonzero((column_of >= 0)[self.entry_bin] & sampled[self.entry_row])
+        members = np.flatnonzero(sampled)
+        rows = np.concatenate([self.entry_row[taken], members])
+        cells = np.concatenate([column_of[self.entry_bin[taken]], np.full(len(members), len(usable))])
+        cells += (self.leaves(tree) * columns)[rows]
+        sums = [np.bincount(cells, derivative[rows], nodes * columns) for derivative in derivatives]
+        return np.reshape(sums, (2, nodes, columns))
