@@ -9,13 +9,16 @@ on held-out AUC or wait out a plateau, and it cannot be resumed. Here one scan d
   a second-order correction stands in for rescanning.
 * Several models, such as those of a grid search, share the same scans.
 
-Tasks hold no state between scans and send back only histograms, whose size does not depend on the rows.
+A scan is one map and one shuffle. Tasks turn their rows into histograms, whose size does not depend on the rows,
+and the histograms meet by cohort to be turned into splits. Tasks hold no state, so any of them may be lost.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import takewhile
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -27,8 +30,8 @@ from buyodds.models import score_grid
 from buyodds.models.layers import sigmoid
 from buyodds.models.scoring import batch_scores
 from buyodds.models.shards import dealt, prior_log_odds, shard_count
-from buyodds.models.trees import BinnedRows, Bins, Tree
-from buyodds.operators.partitions import reduce_partitions
+from buyodds.models.trees import BinnedRows, Bins, Trees, best_splits
+from buyodds.operators.partitions import reduce_and_conclude
 from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
 from buyodds.runtime import concurrently, small_table
 
@@ -42,7 +45,8 @@ class Boosting:
     A tree sees ``row_share`` of the rows and ``tree_column_share`` of the features, and each of its levels
     ``level_column_share`` of those. ``min_child_weight`` is the least sum of second derivatives in a leaf and
     ``max_delta_step`` limits its value before the ``rate`` applies. ``positive_weight`` weighs the rows labelled 1.
-    Training stops after ``patience`` trees without a better held-out ``stop_on``.
+    Training stops after ``patience`` trees without a better held-out ``stop_on``. A larger ``cohort_size`` takes
+    fewer scans; without row or column sampling a cohort's trees are all alike, so keep it small then.
     """
 
     max_trees: int = 437
@@ -52,13 +56,13 @@ class Boosting:
     tree_column_share: float = 0.7
     level_column_share: float = 0.7
     min_child_weight: float = 2.0
-    min_gain: float = 0.0
+    min_gain: float = 1e-6
     max_delta_step: float = 2.0
     l2: float = 1.0
     positive_weight: float = 1.0
     stop_on: Literal["auc", "logloss"] | None = "auc"
     patience: int = 30
-    cohort_size: int = 10
+    cohort_size: int = 20
     seed: int = 2018
 
     def __post_init__(self):
@@ -85,17 +89,21 @@ class BoostedModel:
 
     bins: Bins
     base: float
-    trees: Sequence[Tree]
+    cohorts: Sequence[Trees]
     progress: Sequence[Progress] = ()
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees the model scores with."""
+        return sum(map(len, self.cohorts))
+
     def score(self) -> Column:
         """The probability of label 1."""
 
         def probability(batch: pa.RecordBatch) -> np.ndarray:
-            rows = BinnedRows(self.bins, batch)
-            margin = np.full(len(batch), self.base)
-            for tree in self.trees:
-                margin += tree.values[rows.leaves(tree)]
+            rows, margin = BinnedRows(self.bins, batch), np.full(len(batch), self.base)
+            for trees in self.cohorts:
+                margin += rows.outputs(trees).sum(axis=0)
             return sigmoid(score_grid.snapped(margin))
 
         return batch_scores(probability, VECTOR_COLUMNS, batch_size=4096)
@@ -103,14 +111,14 @@ class BoostedModel:
     def learning_curve(self, spark: SparkSession) -> DataFrame:
         """``progress`` as a table, with ``is_best`` on the round at which the model ends."""
         figures = ", ".join(f"{name} double" for name in Progress._fields[1:])
-        rows = [(*step, step.round_no == len(self.trees)) for step in self.progress]
+        rows = [(*step, step.round_no == self.n_trees) for step in self.progress]
         return small_table(spark, rows, f"round_no int, {figures}, is_best boolean")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the loss reduction over all splits, as ``(name, weight, place)``, largest first."""
         gains = np.zeros(self.bins.space.width)
-        for tree in self.trees:
-            np.add.at(gains, np.concatenate(tree.features), np.concatenate(tree.gains))
+        for trees in self.cohorts:
+            np.add.at(gains, trees.features, trees.gains)
         shares = zip(self.bins.space.names, (gains / (gains.sum() or 1)).tolist(), strict=True)
         ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, place) for place, pair in enumerate(ranked, 1)]
@@ -119,107 +127,146 @@ class BoostedModel:
 
 @dataclass
 class _Fit:
-    """One model in training. ``summarise`` runs in the tasks and ``advance`` on the merged summaries."""
+    """One model in training. A cohort is in turn split level by level, given leaf values, and judged."""
 
     settings: Boosting
     held_out_part: int
     bins: Bins
     base: float
-    complete: list[Tree] = field(default_factory=list)
-    growing: dict[int, Tree] = field(default_factory=dict)
+    cohorts: list[Trees] = field(default_factory=list)
     progress: list[Progress] = field(default_factory=list)
     best: Progress | None = None
-    stopped: bool = False
 
     @property
-    def active(self) -> bool:
-        done = self.progress if self.settings.stop_on else self.complete
-        return not self.stopped and len(done) < self.settings.max_trees
+    def stopped(self) -> bool:
+        return self.best is not None and len(self.progress) - self.best.round_no >= self.settings.patience
 
     def plant(self) -> None:
-        first = len(self.complete) + len(self.growing)
-        numbers = range(first, min(first + self.settings.cohort_size, self.settings.max_trees))
-        self.growing |= dict.fromkeys(numbers, Tree())
+        if missing := self.settings.max_trees - sum(map(len, self.cohorts)):
+            self.cohorts.append(Trees.unsplit(min(missing, self.settings.cohort_size)))
+
+    def pending(self) -> range:
+        """The numbers of the cohorts that need the next scan."""
+        finished = sum(trees.values is not None for trees in self.cohorts)
+        judged = math.ceil(len(self.progress) / self.settings.cohort_size)
+        return range(0) if self.stopped else range(judged if self.settings.stop_on else finished, len(self.cohorts))
 
-    def summarise(self, rows: BinnedRows, batch: pa.RecordBatch) -> dict:
+    def summarise(self, rows: BinnedRows, batch: pa.RecordBatch) -> list[list]:
+        """In a map task: for each pending cohort, the sums that its next step needs from one batch."""
         label, draw = batch["label"].to_numpy(), batch["draw"].to_numpy().view(np.uint64)
-        held_out = batch["part"].to_numpy() == self.held_out_part
-        margin, summary = np.full(len(batch), self.base), {}
-        for number, tree in enumerate(self.complete):
-            margin += tree.values[rows.leaves(tree)]
-            if self.settings.stop_on and number >= len(self.progress):
-                summary["fit", number] = score_grid.tally(margin[~held_out], label[~held_out])
-                summary["held_out", number] = score_grid.tally(margin[held_out], label[held_out])
+        fitting, pending = batch["part"].to_numpy() != self.held_out_part, self.pending()
+        finished = [trees for trees in self.cohorts if trees.values is not None]
+        margin, summaries = np.full(len(batch), self.base), []
+        for number, trees in enumerate(finished):
+            outputs = rows.outputs(trees)
+            if number in pending:
+                stages = margin + outputs.cumsum(axis=0)
+                summaries.append([score_grid.tally(at[of], label[of]) for at in stages for of in (fitting, ~fitting)])
+            margin += outputs.sum(axis=0)
         chance = sigmoid(margin)
         derivatives = np.where(label, self.settings.positive_weight, 1) * [chance - label, chance * (1 - chance)]
-        width, earlier_leaves = 2**self.settings.max_depth, []
-        for number, tree in self.growing.items():
-            sampled = self._sampled(number, draw) & ~held_out
-            if tree.depth < self.settings.max_depth:
-                summary["bins", number] = rows.histogram(tree, self._usable_bins(number), sampled, derivatives)
-                continue
-            slope, curvature = derivatives * sampled
-            earlier_leaves.append(leaf := rows.leaves(tree))
-            overlaps = [np.bincount(leaf * width + other, curvature, width * width) for other in earlier_leaves]
-            summary["slope", number] = np.bincount(leaf, slope, width)
-            summary["curvature", number] = np.reshape(overlaps, (-1, width, width))
-        return summary
-
-    def advance(self, summary: dict) -> None:
-        settings, cohort = self.settings, []
-        while ("fit", len(self.progress)) in summary and not self.stopped:
-            self._record(summary["fit", len(self.progress)], summary["held_out", len(self.progress)])
-        for number, tree in list(self.growing.items()):
-            if tree.depth < settings.max_depth:
-                limits = settings.l2, settings.min_child_weight, settings.min_gain
-                self.growing[number] = tree.deepened(self.bins, self._usable_bins(number), summary["bins", number], *limits)
-                continue
-            *overlaps, own = summary["curvature", number]
-            slope = summary["slope", number] + sum(map(np.matmul, overlaps, cohort))
-            step = np.clip(-slope / (own.diagonal() + settings.l2), -settings.max_delta_step, settings.max_delta_step)
-            cohort.append(settings.rate * step)
-            self.complete.append(replace(self.growing.pop(number), values=cohort[-1]))
+        for number, trees in enumerate(self.cohorts[len(finished) :], len(finished)):
+            sampled, leaves, n_leaves = self._sampled(number, draw) & fitting, rows.leaves(trees), 2**trees.depth
+            if trees.depth < self.settings.max_depth:
+                per_tree = zip(self._usable(number), sampled, leaves, strict=True)
+                summaries.append([rows.histogram(*tree, n_leaves, derivatives) for tree in per_tree])
+            else:
+                summaries.append(_leaf_sums(sampled, leaves, n_leaves, derivatives))
+        return summaries
+
+    def conclude(self, number: int, sums: list) -> Trees | list[Progress]:
+        """In a reduce task: a cohort's next step, from its sums over all rows."""
+        trees, settings = self.cohorts[number], self.settings
+        if trees.values is not None:
+            stages = enumerate(zip(sums[::2], sums[1::2], strict=True), len(self.progress) + 1)
+            return [Progress(n, *map(score_grid.auc, sets), *map(score_grid.logloss, sets)) for n, sets in stages]
+        if trees.depth == settings.max_depth:
+            return replace(trees, values=_leaf_values(sums, settings))
+        per_tree = zip(self._usable(number), sums, strict=True)
+        splits = [best_splits(self.bins, *tree, settings.l2, settings.min_child_weight) for tree in per_tree]
+        best, gains = map(np.array, zip(*splits, strict=True))
+        return trees.deepened(self.bins, best, gains * (gains > settings.min_gain))
+
+    def accept(self, number: int, step: Trees | list[Progress]) -> None:
+        if isinstance(step, Trees):
+            self.cohorts[number] = step
+            return
+        for progress in takewhile(lambda _: not self.stopped, step):
+            self.progress.append(progress)
+            self.best = max(self.best or progress, progress, key=self._merit)
 
     def model(self) -> BoostedModel:
-        trees = self.complete[: self.best.round_no] if self.best else self.complete
-        return BoostedModel(self.bins, self.base, trees, self.progress)
-
-    def _record(self, fitting: score_grid.Tally, held_out: score_grid.Tally) -> None:
-        figures = (measure(tally) for measure in (score_grid.auc, score_grid.logloss) for tally in (fitting, held_out))
-        step = Progress(len(self.progress) + 1, *figures)
-        self.progress.append(step)
-        if self.best is None or self._merit(step) > self._merit(self.best):
-            self.best = step
-        self.stopped = step.round_no - self.best.round_no >= self.settings.patience
+        n_trees = self.best.round_no if self.best else sum(map(len, self.cohorts))
+        starts = range(0, n_trees, self.settings.cohort_size)
+        cohorts = [self.cohorts[number].first(n_trees - start) for number, start in enumerate(starts)]
+        return BoostedModel(self.bins, self.base, cohorts, self.progress)
 
     def _merit(self, step: Progress) -> float:
         return (step.held_out_auc or 0) if self.settings.stop_on == "auc" else -(step.held_out_logloss or 0)
 
-    def _sampled(self, number: int, draw: np.ndarray) -> np.ndarray:
-        """A tree's rows, by multiplicative hashing of each row's draw: the same in every scan and after any retry."""
-        multiplier = np.random.SeedSequence([abs(self.settings.seed), number]).generate_state(1, np.uint64) | 1
-        return (draw * multiplier) >> 40 < self.settings.row_share * 2**24
-
-    def _usable_bins(self, number: int) -> np.ndarray:
-        """The bins of the features that a growing tree may use on its next level."""
-        features, level = np.arange(self.bins.space.width), self.growing[number].depth + 1
-        for stage, share in (0, self.settings.tree_column_share), (level, self.settings.level_column_share):
-            rng = np.random.default_rng([abs(self.settings.seed), number, stage])
-            features = rng.permutation(features)[: max(1, round(share * len(features)))]
-        return np.flatnonzero(np.isin(self.bins.feature, features))
+    def _random(self, *purpose: int) -> np.random.Generator:
+        return np.random.default_rng([abs(self.settings.seed), *purpose])
 
-
-def _scan(fits: Sequence[_Fit], batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
-    for batch in batches:
-        rows = BinnedRows(fits[0].bins, batch)
-        yield [fit.summarise(rows, batch) for fit in fits]
-
-
-def _merge(left: list[dict], right: list[dict]) -> list[dict]:
-    def add(first, second):
-        return score_grid.add(first, second) if isinstance(first, tuple) else first + second
-
-    return [{key: add(ours[key], theirs[key]) for key in ours} for ours, theirs in zip(left, right, strict=True)]
+    def _sampled(self, number: int, draw: np.ndarray) -> np.ndarray:
+        """``[tree, row]``: a cohort's rows, by hashing each row's draw, so the same in every scan and retry."""
+        multipliers = self._random(number, 0).integers(2**64, size=(len(self.cohorts[number]), 1), dtype=np.uint64)
+        return (draw * (multipliers | 1)) >> 40 < round(self.settings.row_share * 2**24)
+
+    def _usable(self, number: int) -> np.ndarray:
+        """``[tree, feature]``: the features that a cohort may use on its next level."""
+        trees, settings, count = self.cohorts[number], self.settings, self.bins.space.width
+        usable = np.ones((len(trees), count), bool)
+        for stage, share in (1, settings.tree_column_share), (2 + trees.depth, settings.level_column_share):
+            tickets, count = self._random(number, stage).random(usable.shape) * usable, max(1, round(share * count))
+            usable = tickets >= np.sort(tickets)[:, [-count]]
+        return usable
+
+
+def _leaf_sums(sampled: np.ndarray, leaves: np.ndarray, n_leaves: int, derivatives: np.ndarray) -> list[np.ndarray]:
+    """Per tree and leaf: both derivatives' sums, then the second's over the rows shared with each earlier leaf."""
+    sums, cohort_leaves = [], leaves + n_leaves * np.arange(len(leaves))[:, None]
+    for tree, members in enumerate(map(np.flatnonzero, sampled)):
+        own, (slope, curvature), earlier = leaves[tree, members], derivatives[:, members], tree * n_leaves
+        pairs = own * earlier + cohort_leaves[:tree].take(members, axis=1)
+        shared = np.bincount(pairs.ravel(), np.tile(curvature, tree), n_leaves * earlier).reshape(n_leaves, earlier)
+        sums.append(np.column_stack([np.bincount(own, slope, n_leaves), np.bincount(own, curvature, n_leaves), shared]))
+    return sums
+
+
+def _leaf_values(sums: list[np.ndarray], settings: Boosting) -> np.ndarray:
+    """One Newton step per leaf, tree by tree, each from the slope that the cohort's earlier trees leave."""
+    values = np.zeros((len(sums), len(sums[0])))
+    for tree, own in enumerate(sums):
+        slope = own[:, 0] + own[:, 2:] @ values[:tree].ravel()
+        step = np.clip(-slope / (own[:, 1] + settings.l2), -settings.max_delta_step, settings.max_delta_step)
+        values[tree] = settings.rate * step
+    return values
+
+
+def _merge(left: list, right: list) -> list:
+    return list(map(score_grid.add if isinstance(left[0], tuple) else np.add, left, right))
+
+
+def _scan(rows: DataFrame, shards: int, fits: Sequence[_Fit]) -> bool:
+    """Take every pending cohort of every model one step on; false if there was none."""
+    for fit in fits:
+        fit.plant()
+    if not (active := [fit for fit in fits if fit.pending()]):
+        return False
+    slots = [(fit, number) for fit in active for number in fit.pending()]
+
+    def summarise(batch: pa.RecordBatch) -> list[list]:
+        binned = BinnedRows(active[0].bins, batch)
+        return [sums for fit in active for sums in fit.summarise(binned, batch)]
+
+    def conclude(slot: int, sums: list) -> Trees | list[Progress]:
+        fit, number = slots[slot]
+        return fit.conclude(number, sums)
+
+    steps = reduce_and_conclude(rows, shards, len(slots), summarise, _merge, conclude)
+    for (fit, number), step in zip(slots, steps, strict=True):
+        fit.accept(number, step)
+    return True
 
 
 def fit_together(
@@ -239,13 +286,8 @@ def fit_together(
         fits.append(_Fit(settings, held_out, bins, prior_log_odds(positives * settings.positive_weight, negatives)))
     shards = shard_count(sum(n for _, _, n in sizes))
     with dealt(rows, key, columns, shards) as pinned_rows:
-        while sizes and (active := [fit for fit in fits if fit.active]):
-            for fit in active:
-                fit.plant()
-            summaries = reduce_partitions(pinned_rows, shards, partial(_scan, active), _merge)
-            for fit, summary in zip(active, summaries, strict=True):
-                fit.advance(summary)
-            logger.info("%d models in training, with %d trees each", len(active), len(active[0].complete))
+        while sizes and _scan(pinned_rows, shards, fits):
+            logger.info("Best so far: %s", [fit.best for fit in fits if fit.best])
     return [fit.model() for fit in fits]
 
 

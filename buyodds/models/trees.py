@@ -1,6 +1,6 @@
-"""Binned features and the trees over them: the arithmetic that boosting does on one batch of rows."""
+"""Binned features and the trees over them: the arithmetic that boosting does inside a task."""
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -10,24 +10,23 @@ from pyspark.sql import functions as F
 from buyodds.functions.literals import array, double
 from buyodds.operators.vectors import FeatureSpace, batch_entries, vector_entries
 
-NO_SPLIT = np.iinfo(np.int32).max
-_MIN_GAIN = 1e-6
+QUANTILES = 32
+NO_SPLIT = 255
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Every feature's value ranges, numbered in one sequence: feature by feature, then by rising value."""
+    """Every feature's value ranges, numbered in one sequence: feature by feature, then by rising ``upper`` bound."""
 
     space: FeatureSpace
     feature: np.ndarray
     upper: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, space: FeatureSpace, max_bins: int = 32) -> "Bins":
+    def fit(cls, rows: DataFrame, space: FeatureSpace) -> "Bins":
         """Cut at the quantiles of the listed values and at the gap, so that a rare count still gets its own bins."""
-        shares = array((double(i / max_bins) for i in range(1, max_bins)), "double")
-        quantiles = vector_entries(rows).groupBy("idx").agg(F.expr(f"approx_percentile(val, {shares})"))
-        cuts = dict(quantiles.collect())
+        shares = array((double(i / QUANTILES) for i in range(1, QUANTILES)), "double")
+        cuts = dict(vector_entries(rows).groupBy("idx").agg(F.expr(f"approx_percentile(val, {shares})")).collect())
         uppers = [np.unique([*cuts.get(feature, ()), space.gap, np.inf]) for feature in range(space.width)]
         return cls(space, np.repeat(np.arange(space.width), [len(part) for part in uppers]), np.concatenate(uppers))
 
@@ -37,80 +36,100 @@ class Bins:
         keys.imag = self.upper
         return np.searchsorted(keys, features + 1j * values)
 
-    def gap_bins(self) -> np.ndarray:
+    def gaps(self) -> np.ndarray:
         """Each feature's bin for the entries that a vector does not list."""
         return self.locate(np.arange(self.space.width), self.space.gap)
 
+    def ranks(self) -> np.ndarray:
+        """Each bin's place among those of its feature."""
+        return (np.arange(len(self.feature)) - np.searchsorted(self.feature, self.feature)).astype(np.uint8)
+
 
 @dataclass(frozen=True)
-class Tree:
-    """A complete binary tree, held level by level. A row goes right if its bin is above the node's ``cut``."""
+class Trees:
+    """Complete binary trees of one depth, as arrays ``[tree, node]`` with the nodes level by level.
+
+    A row goes right if the rank of its bin is above the node's cut. ``values`` are the leaves', once fitted.
+    """
+
+    features: np.ndarray
+    cuts: np.ndarray
+    gains: np.ndarray
+    values: np.ndarray | None = None
+
+    @classmethod
+    def unsplit(cls, count: int) -> "Trees":
+        """Trees that are a single leaf."""
+        return cls(np.zeros((count, 0), int), np.zeros((count, 0), np.uint8), np.zeros((count, 0)))
 
-    features: tuple[np.ndarray, ...] = ()
-    cuts: tuple[np.ndarray, ...] = ()
-    gains: tuple[np.ndarray, ...] = ()
-    values: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    def __len__(self) -> int:
+        return len(self.cuts)
 
     @property
     def depth(self) -> int:
         """The levels grown so far."""
-        return len(self.cuts)
+        return self.cuts.shape[1].bit_length()
+
+    def first(self, count: int) -> "Trees":
+        """The first of these finished trees."""
+        return Trees(self.features[:count], self.cuts[:count], self.gains[:count], self.values[:count])
 
-    def deepened(self, bins: Bins, usable: np.ndarray, sums: np.ndarray, l2: float, min_weight: float, min_gain: float):
-        """The tree with each leaf split where that lowers the loss most, given a ``BinnedRows.histogram``."""
-        feature = bins.feature[usable]
-        owner = np.unique(feature, return_inverse=True)[1]
-        starts = np.flatnonzero(np.diff(feature, prepend=-1))
-        sums, whole = sums[..., :-1].astype(np.float64), sums[..., -1:]
-        gaps = np.searchsorted(usable, bins.gap_bins()[feature[starts]])
-        sums[..., gaps] += whole - np.add.reduceat(sums, starts, axis=-1)
-        left = sums.cumsum(axis=-1) - owner * whole
-        right = whole - left
-
-        def merit(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / (side[1] + l2)
-
-        gain = np.where(np.minimum(left[1], right[1]) >= min_weight, merit(left) + merit(right) - merit(whole), 0)
-        best, gain = usable[gain.argmax(axis=1)], gain.max(axis=1)
-        splits = gain > max(min_gain, _MIN_GAIN)
-        return replace(
-            self,
-            features=(*self.features, bins.feature[best]),
-            cuts=(*self.cuts, np.where(splits, best, NO_SPLIT)),
-            gains=(*self.gains, gain * splits),
-        )
+    def deepened(self, bins: Bins, best: np.ndarray, gains: np.ndarray) -> "Trees":
+        """The trees with one more level, which splits above the ``best`` bins wherever there is a gain."""
+        cuts = np.where(gains > 0, bins.ranks()[best], NO_SPLIT)
+        return Trees(*map(np.hstack, [(self.features, bins.feature[best]), (self.cuts, cuts), (self.gains, gains)]))
 
 
 class BinnedRows:
-    """A batch of feature vectors as bin numbers."""
+    """A batch of feature vectors as bins."""
 
     def __init__(self, bins: Bins, batch: pa.RecordBatch):
-        self.bins = bins
-        self.entry_row, features, values = batch_entries(batch)
-        self.entry_bin = bins.locate(features, values)
-        self._row_starts = np.arange(len(batch)) * bins.space.width
-        self._cells = np.tile(bins.gap_bins().astype(np.int32), len(batch))
-        self._cells[self._row_starts[self.entry_row] + features] = self.entry_bin
-
-    def leaves(self, tree: Tree) -> np.ndarray:
-        """Each row's node on the tree's deepest level."""
-        node = np.zeros(len(self._row_starts), np.intp)
-        for features, cuts in zip(tree.features, tree.cuts, strict=True):
-            node = 2 * node + (self._cells[self._row_starts + features[node]] > cuts[node])
-        return node
-
-    def histogram(self, tree: Tree, usable: np.ndarray, sampled: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
-        """Sums ``[derivative, node, usable bin]`` over the sampled rows' listed entries, then over those rows whole.
-
-        The cost follows the number of listed entries, not the width; the gaps' share is found by subtraction.
+        self._rows, self._features, values = batch_entries(batch)
+        self._bins, self._bin_features, ranks = bins.locate(self._features, values), bins.feature, bins.ranks()
+        self._ranks = np.repeat(ranks[bins.gaps(), None], len(batch), axis=1)
+        self._ranks[self._features, self._rows] = ranks[self._bins]
+
+    def leaves(self, trees: Trees) -> np.ndarray:
+        """``[tree, row]``: the leaf reached. Testing whole byte columns at every node beats following each row."""
+        leaves = np.zeros((len(trees), self._ranks.shape[1]), np.min_scalar_type(2**trees.depth - 1))
+        for level in range(trees.depth):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            goes_right = self._ranks[trees.features[:, nodes]] > trees.cuts[:, nodes, None]
+            goes_right &= leaves[:, None] == np.arange(2**level, dtype=leaves.dtype)[:, None]
+            leaves = 2 * leaves + goes_right.any(axis=1)
+        return leaves.astype(np.intp)
+
+    def outputs(self, trees: Trees) -> np.ndarray:
+        """``[tree, row]``: the value of the leaf reached."""
+        return np.array([values[leaves] for values, leaves in zip(trees.values, self.leaves(trees), strict=True)])
+
+    def histogram(self, usable: np.ndarray, sampled: np.ndarray, leaves: np.ndarray, n_leaves: int, amounts) -> np.ndarray:
+        """``[amount, leaf, bin]``: the sampled rows' amounts by bin of the usable features, and lastly in total.
+
+        Only listed entries are added up, so the cost does not depend on the width of a sparse table.
         """
-        columns, nodes = len(usable) + 1, 2**tree.depth
-        column_of = np.full(len(self.bins.feature), -1)
-        column_of[usable] = np.arange(len(usable))
-        taken = np.flatnonzero((column_of >= 0)[self.entry_bin] & sampled[self.entry_row])
-        members = np.flatnonzero(sampled)
-        rows = np.concatenate([self.entry_row[taken], members])
-        cells = np.concatenate([column_of[self.entry_bin[taken]], np.full(len(members), len(usable))])
-        cells += (self.leaves(tree) * columns)[rows]
-        sums = [np.bincount(cells, derivative[rows], nodes * columns) for derivative in derivatives]
-        return np.reshape(sums, (2, nodes, columns))
+        column_of = usable[self._bin_features].cumsum() - 1
+        width = column_of[-1] + 2
+        entries, members = np.flatnonzero(usable.take(self._features) & sampled.take(self._rows)), np.flatnonzero(sampled)
+        rows = np.concatenate([self._rows[entries], members])
+        cells = np.concatenate([column_of[self._bins[entries]], np.full(len(members), width - 1)]) + (leaves * width)[rows]
+        sums = [np.bincount(cells, amount[rows], n_leaves * width) for amount in amounts]
+        return np.array(sums, float).reshape(-1, n_leaves, width)
+
+
+def best_splits(
+    bins: Bins, usable: np.ndarray, histogram: np.ndarray, l2: float, min_child_weight: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's best bin to split above, and the gain, from a ``histogram`` of the loss's two derivatives."""
+    candidates = np.flatnonzero(usable[bins.feature])
+    _, starts, features_before = np.unique(bins.feature[candidates], return_index=True, return_inverse=True)
+    sums, whole = histogram[..., :-1].copy(), histogram[..., -1:]
+    sums[..., np.searchsorted(candidates, bins.gaps()[usable])] += whole - np.add.reduceat(sums, starts, axis=-1)
+    left = sums.cumsum(axis=-1) - features_before * whole
+    right = whole - left
+
+    def merit(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + l2)
+
+    gains = np.where(np.minimum(left[1], right[1]) >= min_child_weight, merit(left) + merit(right) - merit(whole), 0)
+    return candidates[gains.argmax(axis=1)], gains.max(axis=1)

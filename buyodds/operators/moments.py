@@ -13,15 +13,23 @@ from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
 from buyodds.runtime import parallelism
 
 
+def _summarise(values: np.ndarray) -> dict:
+    """Centred cross products, with each mean as an ``offset`` from the least value, so huge means cost no precision."""
+    low = values.min(axis=0)
+    centred = values - low
+    offset = centred.mean(axis=0)
+    centred -= offset
+    return {"n": len(values), "low": low, "offset": offset, "scatter": centred.T @ centred}
+
+
 def _merge(left: dict, right: dict) -> dict:
-    """Pool two sets' centred cross products, which, unlike raw sums of squares, survive very large means."""
-    n, shift = left["n"] + right["n"], right["mean"] - left["mean"]
+    n, low = left["n"] + right["n"], np.minimum(left["low"], right["low"])
+    shift = (right["low"] - left["low"]) + (right["offset"] - left["offset"])
     return {
         "n": n,
-        "mean": left["mean"] + shift * right["n"] / n,
+        "low": low,
+        "offset": (left["low"] - low) + left["offset"] + shift * right["n"] / n,
         "scatter": left["scatter"] + right["scatter"] + np.outer(shift, shift) * (left["n"] * right["n"] / n),
-        "low": np.minimum(left["low"], right["low"]),
-        "high": np.maximum(left["high"], right["high"]),
     }
 
 
@@ -43,20 +51,16 @@ class Moments:
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in batches:
-                values = np.column_stack([space.dense(batch), *(batch[name].to_numpy() for name in extra)])
-                low = values.min(axis=0)
-                offset = (values - low).mean(axis=0)
-                centred = values - low - offset
-                scatter = centred.T @ centred
-                yield {"n": len(values), "mean": low + offset, "scatter": scatter, "low": low, "high": values.max(axis=0)}
+                yield _summarise(np.column_stack([space.dense(batch), *(batch[name].to_numpy() for name in extra)]))
 
         names, tasks = (*space.names, *extra), parallelism(rows.sparkSession)
         needed = select_columns(rows, [*VECTOR_COLUMNS, *extra])
         if (totals := reduce_partitions(needed.coalesce(tasks), tasks, summarise, _merge)) is None:
             return cls(names, np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names))))
-        length = np.sqrt(totals["scatter"].diagonal()) * (totals["low"] < totals["high"])
+        length = np.sqrt(totals["scatter"].diagonal())
         scale = np.divide(1, length, out=np.zeros_like(length), where=length > 0)
-        return cls(names, totals["mean"], length / np.sqrt(totals["n"]), totals["scatter"] * np.outer(scale, scale))
+        mean, spread = totals["low"] + totals["offset"], length / np.sqrt(totals["n"])
+        return cls(names, mean, spread, totals["scatter"] * np.outer(scale, scale))
 
     @classmethod
     def of_columns(cls, rows: DataFrame, names: Sequence[str]) -> "Moments":

@@ -1,65 +1,93 @@
-"""Aggregates whose state is a matrix: NumPy summarises each partition and Spark merges the summaries in a tree."""
+"""Aggregates whose state is a matrix: NumPy summarises each partition and Spark shuffles the summaries together.
+
+Merging goes by levels and in partition order, so nobody receives more than ``FAN_IN`` summaries of a kind, and
+rounding is the same in every run. Both functions must be told how many ``partitions`` the rows have at most.
+"""
 
 import math
-import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
-from buyodds.runtime import checkpoint
+from buyodds.runtime import checkpoint, parallelism
 
 Summary = TypeVar("Summary")
+Batches = Iterator[pa.RecordBatch]
+Merge = Callable[[Summary, Summary], Summary]
 
 FAN_IN = 32
-_SUMMARY_SCHEMA = "part int, size bigint, packed binary"
+_SCHEMA = "slot bigint, part bigint, size bigint, packed binary"
 
 
-def _pack(part: int, summary) -> pa.RecordBatch:
-    raw = pickle.dumps(summary, protocol=pickle.HIGHEST_PROTOCOL)
+def _pack(slot: int, part: int, summary) -> pa.RecordBatch:
+    raw = cloudpickle.dumps(summary)
     packed = pa.compress(raw, "lz4", asbytes=True)
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "size": [len(raw)], "packed": [packed]})
+    return pa.record_batch({"slot": [slot], "part": [part], "size": [len(raw)], "packed": [packed]})
 
 
 def _unpack(row):
-    return pickle.loads(pa.decompress(row["packed"], row["size"], "lz4"))
+    return cloudpickle.loads(pa.decompress(row["packed"], row["size"], "lz4"))
 
 
-def reduce_partitions(
-    rows: DataFrame,
-    partitions: int,
-    summarise: Callable[[Iterator[pa.RecordBatch]], Iterator[Summary]],
-    merge: Callable[[Summary, Summary], Summary],
-) -> Summary | None:
-    """Merge all the summaries that ``summarise`` yields for the partitions of ``rows``; None if there are none.
+def _summaries(rows: DataFrame, summarise: Callable[[Batches], Iterator[Sequence]], merge: Merge) -> DataFrame:
+    def summarise_partition(batches: Batches) -> Batches:
+        totals = []
+        for summaries in summarise(batch for batch in batches if batch.num_rows):
+            totals = list(map(merge, totals, summaries)) if totals else summaries
+        for slot, total in enumerate(totals):
+            yield _pack(slot, TaskContext.get().partitionId(), total)
 
-    ``partitions`` is how many partitions ``rows`` has. Merging goes by levels, in partition order, so nobody
-    receives more than ``FAN_IN`` summaries and rounding is the same in every run. Summaries must be made of
-    built-in containers and NumPy arrays.
-    """
+    return rows.mapInArrow(summarise_partition, _SCHEMA)
 
-    def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries = iter(summarise(batch for batch in batches if batch.num_rows))
-        if (first := next(summaries, None)) is not None:
-            yield _pack(TaskContext.get().partitionId(), reduce(merge, summaries, first))
 
+def _merge_level(level: DataFrame, groups: int, merge: Merge, conclude: Callable | None = None) -> DataFrame:
     def merge_group(group: pa.Table) -> pa.Table:
         parts = group.sort_by("part").to_pylist()
-        return pa.table(_pack(parts[0]["parent"], reduce(merge, map(_unpack, parts))))
+        slot, total = parts[0]["slot"], reduce(merge, map(_unpack, parts))
+        return pa.table(_pack(slot, parts[0]["parent"], conclude(slot, total) if conclude else total))
+
+    tasks = min(groups, parallelism(level.sparkSession))
+    grouped = level.selectExpr("*", f"part div {FAN_IN} AS parent").repartition(tasks, "slot", "parent")
+    return grouped.groupBy("slot", "parent").applyInArrow(merge_group, _SCHEMA)
 
-    level = rows.mapInArrow(summarise_partition, _SUMMARY_SCHEMA)
+
+def _narrowed(level: DataFrame, partitions: int, slots: int, merge: Merge) -> DataFrame:
     while partitions > FAN_IN:
         partitions = math.ceil(partitions / FAN_IN)
-        grouped = level.selectExpr("*", f"int(part div {FAN_IN}) AS parent").repartition(partitions, "parent")
-        level = grouped.groupBy("parent").applyInArrow(merge_group, _SUMMARY_SCHEMA)
-    parts = sorted(level.collect(), key=lambda row: row.part)
+        level = _merge_level(level, slots * partitions, merge)
+    return level
+
+
+def reduce_partitions(
+    rows: DataFrame, partitions: int, summarise: Callable[[Batches], Iterator[Summary]], merge: Merge
+) -> Summary | None:
+    """Merge all the summaries that ``summarise`` yields for the partitions of ``rows``; None if there are none."""
+    level = _summaries(rows, lambda batches: ([summary] for summary in summarise(batches)), merge)
+    parts = sorted(_narrowed(level, partitions, 1, merge).collect(), key=lambda row: row.part)
     return reduce(merge, map(_unpack, parts)) if parts else None
 
 
+def reduce_and_conclude(
+    rows: DataFrame,
+    partitions: int,
+    slots: int,
+    summarise: Callable[[pa.RecordBatch], Sequence[Summary]],
+    merge: Merge,
+    conclude: Callable[[int, Summary], Any],
+) -> list:
+    """Compute many aggregates of non-empty ``rows`` in one scan, and return only what ``conclude`` makes of each.
+
+    ``summarise`` gives ``slots`` summaries per batch. Every slot is merged and concluded in a task of its own.
+    """
+    level = _narrowed(_summaries(rows, lambda batches: map(summarise, batches), merge), partitions, slots, merge)
+    return [_unpack(row) for row in sorted(_merge_level(level, slots, merge, conclude).collect())]
+
+
 @contextmanager
 def pinned(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for many passes. A lost executor's share is reloaded from a checkpoint."""

@@ -19,6 +19,7 @@ LOGLOSS_PRESET = Boosting(
     level_column_share=1.0,
     min_child_weight=1.0,
     max_delta_step=float("inf"),
+    cohort_size=5,
 )
 
 
@@ -48,7 +49,7 @@ def boosted_logloss_scores(
     model = fit_boosted(users, "usrid", "flag", space, replace(LOGLOSS_PRESET, seed=seed))
     OutputFolder(spark, output_dir).write_table("learning_curve", model.learning_curve(spark).coalesce(1))
     scored = users.withColumn("rst", model.score())
-    return scored.selectExpr("usrid", "flag", "held_out", f"{len(model.trees)} AS best_round", "rst")
+    return scored.selectExpr("usrid", "flag", "held_out", f"{model.n_trees} AS best_round", "rst")
 
 
 def boosted_feature_importance(

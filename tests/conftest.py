@@ -7,6 +7,7 @@ import pytest
 from buyodds.session import build_session
 from buyodds.sources.outputs import OutputFolder
 from tests.awkward_tables import write_awkward_tables
+from tests.planted_tables import write_planted_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,11 +33,6 @@ def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 @pytest.fixture(scope="session")
 def awkward_data(tiny_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
@@ -44,6 +40,13 @@ def awkward_data(tiny_data, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("planted")
+    write_planted_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["small_data", "awkward_data"])
 def any_data(request):
     return request.getfixturevalue(request.param)

@@ -1,13 +1,14 @@
 """Independent ways to compute and compare results."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
@@ -78,3 +79,15 @@ def read_text_files(path: str, separator: str = ",") -> pd.DataFrame:
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark would run."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set options that the session otherwise leaves at their defaults."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
