@@ -59,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder that holds the input tables")
         command.add_argument("--output", required=True, help="folder for the results")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
@@ -68,7 +69,8 @@ def _parser() -> argparse.ArgumentParser:
             if option.default is False:
                 command.add_argument(flag, action="store_true")
             elif isinstance(option.default, int | float | str):
-                command.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
+                kind, default = type(option.default), option.default
+                command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
     return parser
 
 

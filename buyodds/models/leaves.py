@@ -36,18 +36,24 @@ class LeafEncoder:
         shared_folder(rows.sparkSession)
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         booster = GBTClassifier(
-            featuresCol="_features", labelCol=label, leafCol="_leaves", maxIter=trees, maxDepth=depth, stepSize=rate, seed=0
+            featuresCol="_features",
+            labelCol=label,
+            leafCol="_leaves",
+            maxIter=trees,
+            maxDepth=depth,
+            stepSize=rate,
+            seed=0,
         )
         return cls(Pipeline(stages=[assembler, booster]).fit(fill_constant(align_features(rows, [label], features))))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "LeafEncoder":
         """Read the model that a job saved in ``folder``."""
-        return cls(PipelineModel.load(folder.path("leaf_model")))
+        return cls(folder.read_model("leaf_model"))
 
     def save(self, folder: OutputFolder) -> None:
         """Store the trees and their feature order, replacing an earlier model."""
-        self.stages.write().overwrite().save(folder.path("leaf_model"))
+        folder.write_model("leaf_model", self.stages)
 
     def leaves(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``(*keep, leaves)``, the leaf reached in each tree. Columns match by name; absent ones are missing."""
@@ -82,7 +88,9 @@ class RiskModel:
         filled = checkpoint(fills.shape(rows if balanced.isEmpty() else balanced, [label]))
         encoder = LeafEncoder.fit(filled, fills.names, label)
         indicators = CountVectorizer(inputCol="_categories", outputCol="features", binary=True)
-        regression = LogisticRegression(labelCol=label, family="binomial", regParam=0.02, standardization=False, tol=1e-4)
+        regression = LogisticRegression(
+            labelCol=label, family="binomial", regParam=0.02, standardization=False, tol=1e-4
+        )
         classifier = Pipeline(stages=[indicators, regression]).fit(_leaf_categories(encoder, filled, [label]))
         return cls(fills, encoder, classifier)
 
@@ -94,7 +102,7 @@ class RiskModel:
                 folder.spark,
                 lambda: Fills.load(folder),
                 lambda: LeafEncoder.load(folder),
-                lambda: PipelineModel.load(folder.path("risk_classifier")),
+                lambda: folder.read_model("risk_classifier"),
             )
         )
 
@@ -104,11 +112,11 @@ class RiskModel:
             folder.spark,
             lambda: self.fills.save(folder),
             lambda: self.encoder.save(folder),
-            lambda: self.classifier.write().overwrite().save(folder.path("risk_classifier")),
+            lambda: folder.write_model("risk_classifier", self.classifier),
         )
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``(*keep, risk)``. Classes were balanced for fitting, so ``risk`` ranks rows but overstates the rare class."""
+        """``(*keep, risk)``. After balancing, ``risk`` ranks the rows but overstates how common the rare class is."""
         categories = _leaf_categories(self.encoder, self.fills.shape(rows, keep), keep)
         risk = vector_to_array("probability")[1].alias("risk")
         return self.classifier.transform(categories).select(*map(quoted, keep), risk)

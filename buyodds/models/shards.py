@@ -14,7 +14,7 @@ def shard_count(n_rows: int) -> int:
     """How many partitions to train on.
 
     Every shard sends a model-sized summary per pass, so their number and their size both grow as the square
-    root of the rows. The cluster's size plays no role: a seed gives the same model anywhere.
+    root of the rows. The cluster's size plays no role, so a row lands in the same shard anywhere.
     """
     return max(2, math.ceil(math.sqrt(n_rows) / 24))
 
@@ -27,7 +27,9 @@ def dealt(
     Shards are sorted by wave, so a filter on it skips the other waves' cached batches.
     """
     drawn = rows.selectExpr(
-        f"xxhash64('shard', {quoted(key)}) AS draw", f"int(pmod(xxhash64('wave', {quoted(key)}), {waves})) AS wave", *columns
+        f"xxhash64('shard', {quoted(key)}) AS draw",
+        f"int(pmod(xxhash64('wave', {quoted(key)}), {waves})) AS wave",
+        *columns,
     )
     return pinned(drawn.repartition(shards, "draw").sortWithinPartitions("wave", "draw"))
 

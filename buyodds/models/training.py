@@ -128,7 +128,7 @@ def _train_shard(
         return
     rows = pa.concat_batches(batches)
     rng = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
-    initial = {name: tensor.astype(np.float32) for name, tensor in start.weights.items() if not name.startswith("input")}
+    initial = {name: start.weights[name].astype(np.float32) for name in start.weights if not name.startswith("input_")}
     weights = start.weights | {name: tensor.copy() for name, tensor in initial.items()}
     moments = {name: (np.zeros_like(tensor), np.zeros_like(tensor)) for name, tensor in initial.items()}
     for step, members in enumerate(np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / batch_size)), 1):

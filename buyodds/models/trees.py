@@ -103,16 +103,20 @@ class BinnedRows:
         """``[tree, row]``: the value of the leaf reached."""
         return np.array([values[leaves] for values, leaves in zip(trees.values, self.leaves(trees), strict=True)])
 
-    def histogram(self, usable: np.ndarray, sampled: np.ndarray, leaves: np.ndarray, n_leaves: int, amounts) -> np.ndarray:
+    def histogram(
+        self, usable: np.ndarray, sampled: np.ndarray, leaves: np.ndarray, n_leaves: int, amounts: np.ndarray
+    ) -> np.ndarray:
         """``[amount, leaf, bin]``: the sampled rows' amounts by bin of the usable features, and lastly in total.
 
         Only listed entries are added up, so the cost does not depend on the width of a sparse table.
         """
         column_of = usable[self._bin_features].cumsum() - 1
         width = column_of[-1] + 2
-        entries, members = np.flatnonzero(usable.take(self._features) & sampled.take(self._rows)), np.flatnonzero(sampled)
+        entries = np.flatnonzero(usable.take(self._features) & sampled.take(self._rows))
+        members = np.flatnonzero(sampled)
         rows = np.concatenate([self._rows[entries], members])
-        cells = np.concatenate([column_of[self._bins[entries]], np.full(len(members), width - 1)]) + (leaves * width)[rows]
+        columns = np.concatenate([column_of[self._bins[entries]], np.full(len(members), width - 1)])
+        cells = (leaves * width)[rows] + columns
         sums = [np.bincount(cells, amount[rows], n_leaves * width) for amount in amounts]
         return np.array(sums, float).reshape(-1, n_leaves, width)
 

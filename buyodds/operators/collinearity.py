@@ -47,7 +47,7 @@ def vif_report(
         (name, factors.get(name), *(name not in picked or factors.get(name, 1) <= limit for picked in candidates))
         for name in moments.names
     ]
-    return small_table(spark, rows, ", ".join(["feature string, vif double", *(f"{name} boolean" for name in verdicts)]))
+    return small_table(spark, rows, "feature string, vif double, " + ", ".join(f"{name} boolean" for name in verdicts))
 
 
 def stepwise_report(spark: SparkSession, moments: Moments, limit: float = VIF_LIMIT) -> DataFrame:

@@ -101,7 +101,9 @@ def unpack_columns(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> Data
     return rows.selectExpr(*columns)
 
 
-def long_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), data_type: str = "double") -> DataFrame:
+def long_values(
+    rows: DataFrame, names: Sequence[str], keep: Sequence[str] = (), data_type: str = "double"
+) -> DataFrame:
     """One row ``(*keep, feature, val)`` per cell, so that a single aggregation covers any number of columns."""
     kept = [quoted(name) for name in keep]
     cells = rows.selectExpr(*kept, f"posexplode({array(map(quoted, names), data_type)}) AS (_place, val)")

@@ -66,7 +66,7 @@ def one_hot(rows: DataFrame, columns: Sequence[str], classes: Sequence[float | s
         raise ValueError("Name at least one column to encode")
     literals = {value: text(value) if isinstance(value, str) else double(value) for value in classes}
     indicators = {
-        f"{name}_{value}": f"int({quoted(name)} <=> {literal})" for name in columns for value, literal in literals.items()
+        f"{name}_{value}": f"int({quoted(name)} <=> {literals[value]})" for name in columns for value in classes
     }
     encoded = with_expressions(rows, indicators)
     return drop_columns(encoded, columns) if drop else encoded

@@ -83,15 +83,16 @@ class Vocabulary:
     @classmethod
     def fit(cls, events: DataFrame) -> "Vocabulary":
         """Take every token of these valid events."""
-        return cls._from_table(event_tokens(events).distinct())
+        return cls.from_table(event_tokens(events).distinct())
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "Vocabulary":
         """Read the vocabulary that a job saved in ``folder``."""
-        return cls._from_table(folder.read_table("vocabulary"))
+        return cls.from_table(folder.read_table("vocabulary"))
 
     @classmethod
-    def _from_table(cls, tokens: DataFrame) -> "Vocabulary":
+    def from_table(cls, tokens: DataFrame) -> "Vocabulary":
+        """Take the tokens of a table that has one row per ``lvl`` and ``token``."""
         return cls(tuple(sorted((row.lvl, row.token) for row in tokens.collect())))
 
     def save(self, folder: OutputFolder) -> None:

@@ -77,7 +77,8 @@ class Fills:
     def table(self, spark: SparkSession) -> DataFrame:
         """The fills with their ``position``, one row per column."""
         rows = [(position, *column) for position, column in enumerate(self.columns)]
-        return small_table(spark, rows, "position int, feature string, fill_rule string, fill_value double, n_distinct bigint")
+        schema = "position int, feature string, fill_rule string, fill_value double, n_distinct bigint"
+        return small_table(spark, rows, schema)
 
     @property
     def names(self) -> list[str]:

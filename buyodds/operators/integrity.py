@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from buyodds.operators.events import IS_VALID_EVENT
 
-_SOURCES = ("train_rows", "test_rows", "train_valid", "train_invalid", "test_valid", "test_invalid", "flags", "bad_flags")
+_SOURCES = (
+    "train_rows",
+    "train_valid",
+    "train_invalid",
+    "test_rows",
+    "test_valid",
+    "test_invalid",
+    "flags",
+    "bad_flags",
+)
 
 
 def _findings(side: str, other: str) -> str:
@@ -40,7 +49,8 @@ def integrity_report(users: Mapping[str, DataFrame], logs: Mapping[str, DataFram
     tagged = [labels.selectExpr("usrid", "if(flag IN (0, 1), 'flags', 'bad_flags') AS source")]
     for side in ("train", "test"):
         tagged.append(users[side].selectExpr("usrid", f"'{side}_rows' AS source"))
-        tagged.append(logs[side].selectExpr("usrid", f"if({IS_VALID_EVENT}, '{side}_valid', '{side}_invalid') AS source"))
+        source = f"if({IS_VALID_EVENT}, '{side}_valid', '{side}_invalid')"
+        tagged.append(logs[side].selectExpr("usrid", f"{source} AS source"))
     tallies = (F.expr(f"count_if(source = '{source}') AS {source}") for source in _SOURCES)
     per_user = reduce(DataFrame.unionByName, tagged).groupBy("usrid").agg(*tallies)
     sides = per_user.selectExpr(f"array({_findings('train', 'test')}, {_findings('test', 'train')}) AS sides")

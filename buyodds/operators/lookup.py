@@ -20,7 +20,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, limit: int = BROADCAST_BYTES) -> "Lookup":
-        """Add up the table's bytes and compare them with ``limit``."""
+        """Add up the table's bytes and compare them with ``limit``. Checkpoint a table that is costly to compute."""
         [(size,)] = table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})").collect()
         return cls(table, (size or 0) <= limit)
 
@@ -32,6 +32,6 @@ class Lookup:
         """Join ``rows``, on the left, to the table. In a shuffle, each key's rows are spread over many tasks."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {_SALTS})) AS _salt")
+        salted = rows.selectExpr("*", f"int(pmod(xxhash64(spark_partition_id(), *), {_SALTS})) AS _salt")
         copies = self.table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

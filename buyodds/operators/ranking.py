@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import quoted
@@ -20,6 +20,11 @@ SLICE = "_slice"
 _SLICES_PER_TASK = 4
 
 
+def slice_count(spark: SparkSession) -> int:
+    """Enough slices to keep all of the session's tasks evenly busy."""
+    return _SLICES_PER_TASK * parallelism(spark)
+
+
 @dataclass(frozen=True)
 class Slices:
     """Bounds that cut a numeric column into ranges with about equally many rows."""
@@ -30,7 +35,7 @@ class Slices:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Slices":
         """Estimate the bounds in one scan. They decide how evenly work is spread, never what the result is."""
-        count = _SLICES_PER_TASK * parallelism(rows.sparkSession)
+        count = slice_count(rows.sparkSession)
         quantiles = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
         return cls(column, tuple(sorted({0.0, *filter(math.isfinite, quantiles)})))
 
@@ -48,7 +53,7 @@ def _partition_by(columns: Sequence[str]) -> str:
 def slice_offsets(
     sliced: DataFrame, groups: Sequence[str], measures: Sequence[str], descending: bool = False
 ) -> DataFrame:
-    """Per group and slice, each measure's sum in it (``_within``), ahead of it (``_before``) and in all (``_total``)."""
+    """Per group and slice, each measure's sum ``_within`` the slice, ``_before`` it and in ``_total``."""
     totals = sliced.groupBy(*groups, SLICE).agg(*(F.expr(f"sum({name}) AS {name}_within") for name in measures))
     group = _partition_by(groups)
     so_far = f"{group} ORDER BY {SLICE} {'DESC' if descending else 'ASC'}"

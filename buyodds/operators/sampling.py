@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import double, quoted, text
-from buyodds.operators.ranking import SLICE, values_at_ranks
+from buyodds.operators.ranking import SLICE, slice_count, values_at_ranks
 
 FIT_SHARE = 0.7
-_SLICE_BITS = 12
 
 
 def _draw(purpose: str, seed: int | str, key: str) -> str:
@@ -24,7 +23,8 @@ def _draw(purpose: str, seed: int | str, key: str) -> str:
 
 def _cuts(draws: DataFrame, group: str, ranks: Sequence[str]) -> list[Row]:
     """The ``draw`` at each rank of each group. Hashes are uniform, so their leading bits make even slices."""
-    sliced = draws.selectExpr("*", "1 AS n", f"shiftright(draw, {64 - _SLICE_BITS}) AS {SLICE}")
+    bits = slice_count(draws.sparkSession).bit_length()
+    sliced = draws.selectExpr("*", "1 AS n", f"shiftright(draw, {64 - bits}) AS {SLICE}")
     return values_at_ranks(sliced, [group], "draw", ranks).collect()
 
 

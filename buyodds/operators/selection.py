@@ -53,6 +53,7 @@ def correlations(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame
     pairs = long_values(labelled, names, keep=["_label"]).where(is_finite("val"))
     lows = pairs.groupBy("feature").agg(F.expr("min(val) AS low"))
     statistics = (
+        # The broadcast has one row per column.
         pairs.join(F.broadcast(lows), "feature")
         .groupBy("feature")
         .agg(
@@ -108,6 +109,8 @@ def count_correlations(counts: DataFrame, flags: DataFrame, prefix: str = "") ->
     )
     spreads = f"sqrt(({users} * xx - x * x) * {double(positives * (users - positives))})"
     return sums.selectExpr(
+        "lvl",
+        "token",
         f"{count_name('lvl', 'token', prefix)} AS feature",
         f"try_divide(double({users} * xy - {positives} * x), {spreads}) AS r",
     )

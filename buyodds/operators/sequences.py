@@ -70,7 +70,8 @@ def event_positions(users: DataFrame, events: DataFrame) -> DataFrame:
     a third of the log is spread over as many tasks as the log itself.
     """
     sliced = Slices.fit(events, "seq").assign(events)
-    offsets = users.select("usrid").join(slice_offsets(sliced.selectExpr("*", "1 AS n"), ["usrid"], ["n"]), "usrid", "left")
+    sizes = slice_offsets(sliced.selectExpr("*", "1 AS n"), ["usrid"], ["n"])
+    offsets = users.select("usrid").join(sizes, "usrid", "left")
     return offsets.join(sliced, ["usrid", SLICE], "left").selectExpr(
         "usrid",
         f"coalesce(n_before, 0) + row_number() OVER (PARTITION BY usrid, {SLICE} ORDER BY seq) AS pos",

@@ -16,6 +16,8 @@ from buyodds.operators.vectors import FeatureSpace
 from buyodds.sources.schemas import ATTRIBUTES
 
 GAP = -1
+COUNT_PREFIX = "f_"
+SIDES = ("train", "test")
 
 
 def distinct_users(users: DataFrame) -> DataFrame:

@@ -61,19 +61,29 @@ def boosted_feature_importance(
     return write_importances(OutputFolder(spark, output_dir), model)
 
 
-def boosted_parameter_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The held-out AUC for three weights of the buyers, all on one split."""
+def _sweep(spark: SparkSession, data_dir: str, seed: int, setting: str, values: list[float]) -> DataFrame:
     users, space = _split_vectors(spark, data_dir, seed)
-    options = tuning.candidates(Boosting(seed=seed), {"positive_weight": [3.0, 0.1, 0.5]})
+    options = tuning.candidates(Boosting(seed=seed), {setting: values})
     trials = tuning.holdout_trials(users, "usrid", "flag", space, options)
     [sizes] = users.selectExpr("count_if(NOT held_out)", "count_if(held_out)").collect()
     best = tuning.best_trial(trials)
-    rows = [(trial.settings.positive_weight, *sizes, trial.mean_auc, trial is best) for trial in trials]
-    schema = "positive_weight double, n_fit bigint, n_held_out bigint, auc double, is_best boolean"
-    return small_table(spark, rows, schema)
+    rows = [(getattr(trial.settings, setting), *sizes, trial.mean_auc, trial is best) for trial in trials]
+    return small_table(spark, rows, f"{setting} double, n_fit bigint, n_held_out bigint, auc double, is_best boolean")
 
 
-def boosted_grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def boosted_parameter_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The held-out AUC for three weights of the buyers, all on one split."""
+    return _sweep(spark, data_dir, seed, "positive_weight", [0.1, 0.5, 3.0])
+
+
+def boosted_child_weight_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """The held-out AUC for least leaf weights from 1 to 5, to see how small a leaf may be before it fits noise."""
+    return _sweep(spark, data_dir, seed, "min_child_weight", [1.0, 2.0, 3.0, 4.0, 5.0])
+
+
+def boosted_grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Three-fold cross-validated AUC for each combination of tree depth and buyers' weight.
 
     The best is refitted on all fitting users; its ``learning_curve`` and ``feature_importance`` are written.

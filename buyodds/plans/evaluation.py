@@ -55,9 +55,9 @@ def roc_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC and KS of each model over all campaigns together."""
-    counted = roc.counted_scores(_scores(spark, data_dir), ["model"])
-    weightless = small_table(spark, [(model, 0.0, 0, 0) for model in MODELS], counted.schema.toDDL())
-    return roc.summarise_points(roc.roc_points(counted.union(weightless), ["model"]), ["model"]).drop("ks_threshold")
+    summary = roc.auc_ks(_scores(spark, data_dir), ["model"]).drop("ks_threshold")
+    models = small_table(spark, [(model,) for model in MODELS], "model string")
+    return models.join(summary, "model", "left").fillna(0, ["positives", "negatives"])
 
 
 def approx_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,8 @@ SELECT CASE model WHEN 'net' THEN 1 ELSE 2 END AS entry_no, run_name, model, n,
 
 BLEND_WEIGHT_SEARCH = """
 WITH blends AS (
-    SELECT run_name, label, step, step * 0.001::DOUBLE AS weight, net_score * weight + tree_score * (1 - weight) AS blend
+    SELECT run_name, label, step, step * 0.001::DOUBLE AS weight,
+           net_score * weight + tree_score * (1 - weight) AS blend
     FROM (SELECT *, unnest(range(1000)) AS step FROM scored_rows)
     WHERE label IN (0, 1) AND isfinite(net_score) AND isfinite(tree_score)
 ), ranked AS (

@@ -21,7 +21,8 @@ USER_TOKEN_COUNTS = f"WITH {EVENTS_CTE} SELECT * FROM token_counts"
 VOCABULARY_ALIGNMENT = f"""
 WITH {EVENTS_CTE}
 SELECT lvl, token, count(*) FILTER (side = 'train') AS train_events, count(*) FILTER (side = 'test') AS test_events,
-       CASE WHEN count(DISTINCT side) = 2 THEN 'shared' WHEN min(side) = 'train' THEN 'filled' ELSE 'dropped' END AS fate
+       CASE WHEN count(DISTINCT side) = 2 THEN 'shared'
+            WHEN min(side) = 'train' THEN 'filled' ELSE 'dropped' END AS fate
 FROM event_tokens GROUP BY lvl, token
 """
 

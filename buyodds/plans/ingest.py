@@ -63,7 +63,8 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     kinds = ATTRIBUTE_FILES, LABEL_FILES, LOG_FILES
     parsed = concurrently(spark, *(partial(parse_lines, lines_of(lines, kind, "train"), kind) for kind in kinds))
     attributes, flags, events = (part.accepted for part in parsed)
-    counts = token_counts(events).groupBy("usrid").agg(F.expr("sort_array(collect_list(struct(lvl, token, n))) AS used"))
+    used = F.expr("sort_array(collect_list(struct(lvl, token, n))) AS used")
+    counts = token_counts(events).groupBy("usrid").agg(used)
     features = (
         _last_per_user(flags, "flag")
         .join(_last_per_user(attributes, "attributes"), "usrid")
@@ -78,7 +79,9 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     )
     rejected = reduce(DataFrame.unionByName, (part.rejected for part in parsed))
     return concurrently(
-        spark, lambda: folder.write_table("delivery_features", features), lambda: folder.write_table("quarantine", rejected)
+        spark,
+        lambda: folder.write_table("delivery_features", features),
+        lambda: folder.write_table("quarantine", rejected),
     )[0]
 
 

@@ -10,7 +10,8 @@ split_lines AS (
     FROM split_lines WHERE line_no = 1
 ), records AS (
     SELECT file_name, line_no, names, cells, TRY_CAST(cells[list_position(names, 'USRID')] AS BIGINT) AS usrid
-    FROM (SELECT *, string_split(line, chr(9)) AS cells FROM split_lines WHERE line_no > 1) JOIN headers USING (file_name)
+    FROM (SELECT *, string_split(line, chr(9)) AS cells FROM split_lines WHERE line_no > 1)
+    JOIN headers USING (file_name)
     WHERE len(cells) = len(names) AND regexp_full_match(cells[list_position(names, 'USRID')], '[0-9]{1,18}')
 ), attribute_lines AS (
     SELECT file_name, line_no, usrid,
@@ -18,7 +19,8 @@ split_lines AS (
     FROM (SELECT *, [cells[list_position(names, 'V' || i)] FOR i IN range(1, 31)] AS given FROM records)
     WHERE ends_with(file_name, '_agg.csv') AND 30 = len([
         v FOR v IN given IF v IN ('', 'NA', 'NaN', 'null') OR (
-            regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(v AS DOUBLE)))
+            regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+            AND isfinite(TRY_CAST(v AS DOUBLE)))
     ])
 ), label_lines AS (
     SELECT file_name, line_no, usrid, TRY_CAST(cells[list_position(names, 'FLAG')] AS INT) AS flag
@@ -54,7 +56,8 @@ FROM (
     SELECT DISTINCT ON (usrid) usrid, flag FROM label_lines
     WHERE ends_with(file_name, '/train_flg.csv') ORDER BY usrid, file_name DESC, line_no DESC
 ) USING (usrid) LEFT JOIN (
-    SELECT usrid, list('l' || lvl || '_' || token ORDER BY lvl, token) AS features, list(n ORDER BY lvl, token) AS counts
+    SELECT usrid, list('l' || lvl || '_' || token ORDER BY lvl, token) AS features,
+           list(n ORDER BY lvl, token) AS counts
     FROM delivered_counts GROUP BY usrid
 ) USING (usrid)
 """

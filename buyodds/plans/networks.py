@@ -10,6 +10,7 @@ from buyodds.models.network import HYBRID, PERCEPTRON, SEQUENCE, Network
 from buyodds.models.scoring import SuppliedModel, network_score, supplied_model_score
 from buyodds.models.training import TrainedNetwork, fit_network
 from buyodds.operators import roc
+from buyodds.operators.events import Vocabulary
 from buyodds.operators.sampling import holdout_conditions
 from buyodds.operators.sequences import event_tails, pad_recent
 from buyodds.plans.user_inputs import SCORING_TABLES, SEED, TRAINING_TABLES, UserInputs, split_users
@@ -51,10 +52,10 @@ def perceptron_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _export(trained: TrainedNetwork, users: DataFrame, folder: OutputFolder) -> DataFrame:
+def _export(trained: TrainedNetwork, users: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
     return concurrently(
         folder.spark,
-        lambda: folder.write_table("net_weights.parquet", trained.final.to_table(folder.spark)),
+        lambda: folder.write_table(name, trained.final.to_table(folder.spark)),
         lambda: folder.write_table("epochs", trained.history(users, "flag")),
     )[0]
 
@@ -68,7 +69,7 @@ def train_recurrent_network(
     """
     users = split_users(UserInputs(spark, data_dir, TRAINING_TABLES).sequences("train"), seed)
     trained = fit_network(users.where("NOT held_out"), "usrid", "flag", SEQUENCE, seed)
-    return _export(trained, users, OutputFolder(spark, output_dir))
+    return _export(trained, users, OutputFolder(spark, output_dir), "net_weights.parquet")
 
 
 def train_joint_hybrid_network(
@@ -77,13 +78,27 @@ def train_joint_hybrid_network(
     """Train the sequence and tabular branches as one network, with dropout and batch normalisation.
 
     Returns the weights, the input scaling and the normalisation statistics, one row per matrix row. Writes them
-    as ``net_weights.parquet``, with the ``vocabulary`` that orders the inputs, and loss and accuracy as ``epochs``.
+    as ``hybrid_weights``, with the ``vocabulary`` that orders the inputs, and loss and accuracy as ``epochs``.
     """
     inputs, folder = UserInputs(spark, data_dir, TRAINING_TABLES), OutputFolder(spark, output_dir)
     users = split_users(inputs.vectors_and_sequences("train"), seed)
     trained = fit_network(users.where("NOT held_out"), "usrid", "flag", HYBRID, seed, inputs.space())
     inputs.vocabulary.save(folder)
-    return _export(trained, users, folder)
+    return _export(trained, users, folder, "hybrid_weights")
+
+
+def saved_hybrid_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the test users with the hybrid network saved in the output folder, without the training tables.
+
+    If there is none yet, ``train_joint_hybrid_network`` runs first.
+    """
+    folder = OutputFolder(spark, output_dir)
+    if not folder.has("hybrid_weights"):
+        train_joint_hybrid_network(spark, data_dir, folder.root)
+    network = Network.from_table(folder.read_table("hybrid_weights"), HYBRID)
+    inputs = UserInputs(spark, data_dir, SCORING_TABLES, Vocabulary.load(folder))
+    users = inputs.vectors_and_sequences("test")
+    return users.withColumn("rst", network_score(network, inputs.space())).select("usrid", "rst")
 
 
 def stored_network(spark: SparkSession, data_dir: str) -> Network:
@@ -142,7 +157,9 @@ def upsert_network_scores(spark: SparkSession, data_dir: str, output_dir: str |
     if log.next_batch() == 0:
         inputs = UserInputs(spark, data_dir, SCORING_TABLES)
         # The empty file name puts the original log before every delivery.
-        first = checkpoint(event_tails(inputs.events("test").selectExpr("*", "'' AS file_name", "seq AS line_no"), order))
+        events = inputs.events("test").selectExpr("*", "'' AS file_name", "seq AS line_no")
+        first = checkpoint(event_tails(events, order))
         log.commit(0, tails=first, scores=scores_of(inputs.user_ids("test").join(first, "usrid", "left")))
-    take_in_new_files(log, lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "test"), LOG_FILES, rescore)
+    lines = lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "test")
+    take_in_new_files(log, lines, LOG_FILES, rescore)
     return log.read("scores").selectExpr("usrid", "rst", "batch_no > 0 AS refreshed")

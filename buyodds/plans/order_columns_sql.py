@@ -80,6 +80,6 @@ WITH {FILLS_CTE}, filled AS (
 )
 SELECT order_id, list(feature ORDER BY place) AS features, list(val ORDER BY place) AS vals
 FROM filled UNPIVOT (val FOR feature IN (COLUMNS(* EXCLUDE (order_id))))
-JOIN (SELECT feature, list_position({ORDER_FEATURES}, feature) AS place FROM fills WHERE n_distinct >= 2) USING (feature)
+JOIN (SELECT *, list_position({ORDER_FEATURES}, feature) AS place FROM fills WHERE n_distinct >= 2) USING (feature)
 GROUP BY order_id
 """

@@ -27,7 +27,7 @@ SELECT feature, val, count(*) AS n FROM (
 
 TEXT_VALUE_COUNTS = """
 SELECT feature, val, count(*) AS n, count(new_code) > 0 AS mapped
-FROM (SELECT 'channel' AS feature, channel AS val FROM order_features UNION ALL SELECT 'device', device FROM order_features)
+FROM (SELECT unnest(['channel', 'device']) AS feature, unnest([channel, device]) AS val FROM order_features)
 LEFT JOIN value_codes ON col_name = feature AND raw_value = val
 WHERE val IS NOT NULL GROUP BY feature, val
 """

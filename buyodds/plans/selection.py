@@ -1,7 +1,7 @@
 """Jobs that decide which features to keep.
 
-Each returns a report with one row per feature. Given an ``output_dir``, the filters also write the table that
-results, as ``selected_features``.
+A filter returns a report with one row per feature. Given an ``output_dir``, it also writes the table that results,
+as ``selected_features``.
 """
 
 from collections.abc import Callable
@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.operators import selection
 from buyodds.operators.collinearity import stepwise_report, vif_report
-from buyodds.operators.columns import columns_of_type
-from buyodds.operators.events import token_counts
+from buyodds.operators.columns import columns_of_type, pack_columns, prefix_columns, select_columns
+from buyodds.operators.events import Vocabulary, token_counts
 from buyodds.operators.lasso import lasso_report
 from buyodds.operators.moments import Moments
 from buyodds.operators.sampling import rows_of_classes
 from buyodds.operators.selection import in_ranked_order, without_dropped
-from buyodds.operators.users import wide_features
+from buyodds.operators.users import COUNT_PREFIX, SIDES, both_sides, wide_features, with_counts
 from buyodds.plans.user_inputs import TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint
 from buyodds.sources.outputs import OutputFolder
+from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_table
 
 
@@ -101,14 +102,31 @@ def lasso_select_user_features(spark: SparkSession, data_dir: str, output_dir: s
     return _deliver(report, output_dir, lambda ranks: in_ranked_order(_wide_users(inputs), ranks, ["usrid", "flag"]))
 
 
-def count_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the token counts whose correlation with buying is at least 0.05 either way."""
-    inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
+def _screened_counts(inputs: UserInputs) -> DataFrame:
     flags = checkpoint(inputs.user_ids("train"))
-    report = selection.count_correlations(token_counts(inputs.events("train")), flags, prefix="f_")
+    report = selection.count_correlations(token_counts(inputs.events("train")), flags, COUNT_PREFIX)
     return report.selectExpr("*", "(abs(r) >= 0.05D) IS TRUE AS kept")
 
 
+def count_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the token counts whose correlation with buying is at least 0.05 either way."""
+    return _screened_counts(UserInputs(spark, data_dir, TRAINING_TABLES)).select("feature", "r", "kept")
+
+
+def screened_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cut the zero-filled training and scoring tables down to the attributes and the counts that pass the screening.
+
+    Writes them as ``screened_features``, with one column per feature, and returns names and values as arrays.
+    """
+    inputs, keys = UserInputs(spark, data_dir), ["side", "usrid", "flag"]
+    kept = Vocabulary.from_table(_screened_counts(inputs).where("kept"))
+    users = both_sides(*(with_counts(inputs.users(side, gap=0), inputs.events(side), kept) for side in SIDES))
+    wide = prefix_columns(wide_features(users, kept, gap=0), COUNT_PREFIX, unchanged=[*keys, *ATTRIBUTES])
+    names = [*ATTRIBUTES, *kept.names(COUNT_PREFIX)]
+    written = OutputFolder(spark, output_dir).write_table("screened_features", select_columns(wide, [*keys, *names]))
+    return pack_columns(written, keys, names)
+
+
 def feature_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every attribute and count by the AUC and KS that it reaches on its own."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)

@@ -38,6 +38,20 @@ SELECT 'f_' || feature AS feature, nullif(corr(greatest(val, 0), flag), 'NaN'::D
 FROM user_cells WHERE starts_with(feature, 'l') GROUP BY user_cells.feature
 """
 
+SCREENED_FEATURES = f"""
+WITH {USERS_CTE}, passed AS (
+    SELECT idx, screened.feature
+    FROM ({COUNT_CORRELATIONS}) screened JOIN vocabulary ON screened.feature = 'f_' || vocabulary.feature WHERE kept
+)
+SELECT side, usrid, flag, list_concat(['v' || i FOR i IN range(1, 31)], names) AS features,
+       list_concat([coalesce(v, 0) FOR v IN given], [greatest(counts[i + 1], 0)::DOUBLE FOR i IN places]) AS vals
+FROM (
+    SELECT *, (SELECT list(feature ORDER BY idx) FROM passed) AS names,
+              (SELECT list(idx ORDER BY idx) FROM passed) AS places
+    FROM user_features
+)
+"""
+
 SINGLE_FEATURE_POWER = f"""
 WITH {_USER_CELLS_CTE}, rates AS (
     SELECT feature, sum(flag) / nullif(sum(sum(flag)) OVER whole, 0) AS pos_share,

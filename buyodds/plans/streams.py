@@ -44,8 +44,8 @@ def stream_threshold_sweep(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_impute_new_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Align and fill arriving orders. The first run fits and saves the ``fills``; later runs keep to them."""
+    """Align and fill arriving orders. The ``fills`` are fitted and saved unless the output folder has them."""
     folder = OutputFolder(spark, output_dir)
-    if not folder.has("filled_rows"):
+    if not folder.has("fills"):
         Fills.fit(read_table(spark, data_dir, "order_features")).save(folder)
     return FilledStream(folder, stream_table(spark, data_dir, "new_orders"), ["order_id"]).catch_up()

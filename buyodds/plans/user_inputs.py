@@ -37,8 +37,15 @@ ALL_TABLES = (*TRAINING_TABLES, *SCORING_TABLES)
 class UserInputs:
     """The named tables, checked against their schemas. A ``side`` is ``train`` or ``test``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_TABLES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        names: Sequence[str] = ALL_TABLES,
+        saved_vocabulary: Vocabulary | None = None,
+    ):
         self.tables = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
+        self._saved_vocabulary = saved_vocabulary
 
     def events(self, side: str) -> DataFrame:
         """The side's valid events."""
@@ -46,8 +53,8 @@ class UserInputs:
 
     @cached_property
     def vocabulary(self) -> Vocabulary:
-        """The tokens of the whole training log, which fix the count features of both sides."""
-        return Vocabulary.fit(self.events("train"))
+        """The tokens that fix the count features of both sides: saved ones, or those of the whole training log."""
+        return Vocabulary.fit(self.events("train")) if self._saved_vocabulary is None else self._saved_vocabulary
 
     def space(self, gap: int = GAP) -> FeatureSpace:
         """The layout of ``vectors``."""

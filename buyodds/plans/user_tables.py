@@ -6,7 +6,15 @@ from buyodds.functions.arrays import label_pair
 from buyodds.functions.event_codes import LEVEL_COLUMNS
 from buyodds.operators.integrity import integrity_report
 from buyodds.operators.sequences import with_sequences
-from buyodds.operators.users import both_sides, dense_counts, feature_space, tabular_features, wide_features
+from buyodds.operators.users import (
+    COUNT_PREFIX,
+    SIDES,
+    both_sides,
+    dense_counts,
+    feature_space,
+    tabular_features,
+    wide_features,
+)
 from buyodds.plans.user_inputs import SCORING_TABLES, TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
@@ -15,7 +23,7 @@ from buyodds.sources.outputs import OutputFolder
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the five inputs before training: their schemas, and the repeats, orphans and gaps between them."""
     tables = UserInputs(spark, data_dir).tables
-    users, logs = ({side: tables[f"{side}_{kind}"] for side in ("train", "test")} for kind in ("agg", "log"))
+    users, logs = ({side: tables[f"{side}_{kind}"] for side in SIDES} for kind in ("agg", "log"))
     return integrity_report(users, logs, tables["train_flg"])
 
 
@@ -52,7 +60,7 @@ def perceptron_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     The feature names, with counts prefixed ``f_``, are in the metadata of ``vals`` under ``feature_names``.
     """
     inputs = UserInputs(spark, data_dir)
-    space = feature_space(inputs.vocabulary, gap=0, count_prefix="f_")
+    space = feature_space(inputs.vocabulary, gap=0, count_prefix=COUNT_PREFIX)
     vectors = both_sides(inputs.vectors("train", gap=0), inputs.vectors("test", gap=0))
     return vectors.selectExpr(
         "side", "usrid", f"{space.width} AS width", "indices", "vals", f"{label_pair('flag')} AS label_pair"
@@ -62,7 +70,7 @@ def perceptron_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's padded sequences, dense tabular features and two-column label on one row."""
     inputs = UserInputs(spark, data_dir)
-    users = both_sides(*(with_sequences(inputs.counted(side), inputs.events(side)) for side in ("train", "test")))
+    users = both_sides(*(with_sequences(inputs.counted(side), inputs.events(side)) for side in SIDES))
     return tabular_features(users, inputs.vocabulary).selectExpr(
         "side", "usrid", *LEVEL_COLUMNS, "tabular", f"{label_pair('flag')} AS label_pair"
     )

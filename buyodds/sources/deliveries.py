@@ -114,7 +114,7 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
         r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line",
     )
     body = lines.where("line_no > 1 AND line != ''").selectExpr("*", r"split(line, '\t') AS fields")
-    located = Lookup.measure(_layouts(lines, kind)).join(body, ["file_name"], "left")
+    located = Lookup.measure(checkpoint(_layouts(lines, kind))).join(body, ["file_name"], "left")
     judged = located.selectExpr(
         "*",
         "try_element_at(fields, user_place) AS user_cell",

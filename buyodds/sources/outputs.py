@@ -1,11 +1,13 @@
 """The folder into which a job writes its results."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.runtime import new_folder
-from buyodds.sources.storage import exists, literal_glob
+from buyodds.sources.storage import exists, literal_glob, touch
 
 SEPARATORS = {"tsv": "\t", "csv": ","}
+_COMPLETE = "_SUCCESS"
 
 
 class OutputFolder:
@@ -24,8 +26,8 @@ class OutputFolder:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether a result of that name is there."""
-        return exists(self.spark, self.path(name))
+        """Whether a result of that name was written to its end."""
+        return exists(self.spark, f"{self.path(name)}/{_COMPLETE}")
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
@@ -36,6 +38,15 @@ class OutputFolder:
         """Read a Parquet table written earlier."""
         return self.spark.read.parquet(literal_glob(self.path(name)))
 
+    def write_model(self, name: str, model: PipelineModel) -> None:
+        """Write a fitted MLlib model."""
+        model.write().overwrite().save(self.path(name))
+        touch(self.spark, f"{self.path(name)}/{_COMPLETE}")
+
+    def read_model(self, name: str) -> PipelineModel:
+        """Read a model written earlier."""
+        return PipelineModel.load(literal_glob(self.path(name)))
+
     def write_text(self, name: str, rows: DataFrame, file_format: str = "csv", folder_by: str | None = None) -> None:
         """Write UTF-8 ``csv`` or ``tsv`` files with headers, in one subfolder per value of ``folder_by`` if given."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -49,7 +49,9 @@ class NetworkScores(LiveTable):
     name = "live_scores"
     tables = {
         "tails": tails_table(),
-        "scores": LoggedTable("usrid bigint, last_seq bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")),
+        "scores": LoggedTable(
+            "usrid bigint, last_seq bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")
+        ),
     }
 
     def __init__(self, folder: OutputFolder, network: Network, users: DataFrame):
@@ -60,7 +62,8 @@ class NetworkScores(LiveTable):
     def changes(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
         tails = checkpoint(event_tails(valid_events(batch)))
         sequences = _as_sequences(extended_tails(self.log, tails).join(self.users, "usrid", "left_semi"))
-        scores = sequences.withColumn("rst", self.score).selectExpr("usrid", "last_seq", "rst", f"{batch_no}L AS batch_no")
+        scored = sequences.withColumn("rst", self.score)
+        scores = scored.selectExpr("usrid", "last_seq", "rst", f"{batch_no}L AS batch_no")
         return {"tails": tails, "scores": scores}
 
     def current(self) -> DataFrame:

@@ -10,6 +10,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from buyodds.sources.schemas import REQUIRED_COLUMNS
+
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -1.0, -0.0, 0.0]
 ODD_CODES = [
     None,
@@ -30,7 +32,7 @@ ODD_CODES = [
     "1-2-" + "9" * 30,
     "1-2-3-" + "x" * 5000,
 ]
-ODD_RUN_NAMES = ["", " ", "a/b=c", "A/B=C", "café", "café", 'tab\t"quote",comma', "null", "x" * 400]
+ODD_RUN_NAMES = ["", " ", "a/b=c", "A/B=C", "café", "cafe\u0301", 'tab\t"quote",comma', "null", "x" * 400]
 ODD_SPELLINGS = [None, "", "APP ", "it's", "back\\slash", "x" * 3000]
 
 
@@ -59,8 +61,8 @@ def _odd_files() -> dict[str, list[str | None]]:
     cells = ["1.", ".5", "+1e-3", "-0", "1e999", "1e", ".", "0x1", "1d", " 1", "inf", "nan", "NULL", "NA", "1_0", "٣"]
     return {
         "z/train_agg.csv": [header, *("\t".join([str(user), *[cell] * 30]) for user, cell in enumerate(cells))],
-        "z/train_flg.csv": ["﻿FLAG\tUSRID\tFLAG\r", "1\t0\tx\r", "0\t001\t\r", "1\t1\t", "01\t2\t", "\r", "1\t3\t"],
-        "Z/train_flg.csv": ["USRID\tFLAG", "3\t0", "2\t1\r\r", "9" * 18 + "\t1", "9" * 19 + "\t1", "-2\t1", "﻿2\t1"],
+        "z/train_flg.csv": ["\ufeffFLAG\tUSRID\tFLAG\r", "1\t0\tx\r", "0\t001\t\r", "1\t1\t", "01\t2\t", "\r", "1\t3\t"],
+        "Z/train_flg.csv": ["USRID\tFLAG", "3\t0", "2\t1\r\r", "9" * 18 + "\t1", "9" * 19 + "\t1", "-2\t1", "\ufeff2\t1"],
         "z/train_log.csv": ["USRID\tEVT_LBL", *(f"1\t{code}" for code in ODD_CODES if code and "\n" not in code)],
         "é/test_log.csv": ["EVT_LBL\tUSRID", *(f"{number}-1-2\t5" for number in range(50))],
         "headless/train_log.csv": [None, "1\t1-2-3"],
@@ -83,8 +85,7 @@ def _odd_runs(rng: random.Random) -> list[dict]:
 def write_awkward_tables(source: str, target: Path) -> None:
     """Derive the awkward tables from those in ``source``, keeping their keys' guarantees."""
     rng = random.Random(7)
-    names = "train_agg test_agg train_flg train_log test_log delivery_lines order_features new_orders".split()
-    stored = {name: pq.read_table(f"{source}/{name}.parquet") for name in [*names, "value_codes", "scored_rows", "net_weights"]}
+    stored = {name: pq.read_table(f"{source}/{name}.parquet") for name in REQUIRED_COLUMNS}
     tables = {name: table.to_pylist() for name, table in stored.items()}
     for name in ("train_agg", "test_agg", "order_features", "new_orders"):
         _spoil(tables[name], rng, [field.name for field in stored[name].schema if field.type == pa.float64()], 0.02)

@@ -31,7 +31,7 @@ def _orders(rng: np.random.Generator, first_id: int) -> pd.DataFrame:
     label = (rng.random(ORDERS) < 0.2).astype("int32")
     amount, income = 2 * label + rng.normal(size=ORDERS), rng.choice([1, 2, 3, -1, np.nan, np.inf], ORDERS)
     ids = first_id + np.arange(ORDERS)
-    return pd.DataFrame({"order_id": ids, "label": label, "target": label, "amount": amount, "income": income, "spare": -1.0})
+    return pd.DataFrame({"order_id": ids}).assign(label=label, target=label, amount=amount, income=income, spare=-1.0)
 
 
 def write_planted_tables(target: Path) -> None:
@@ -44,7 +44,8 @@ def write_planted_tables(target: Path) -> None:
     orders = _orders(rng, 0)
     unlabelled = _orders(rng, ORDERS)[:5].assign(label=np.int32(2))
     # Later orders repeat the first hundred under new ids, with their columns rearranged.
-    later = orders[:100].assign(order_id=lambda rows: rows.order_id + 10_000, promo=0.1)[["income", "promo", "order_id", "amount"]]
+    later = orders[:100].assign(order_id=np.arange(10_000, 10_100), promo=0.1)
+    later = later[["income", "promo", "order_id", "amount"]]
     tables = {
         "train_agg": train_agg,
         "train_log": train_log,

@@ -52,7 +52,10 @@ def _close(left, right, tolerance: float) -> bool:
 
 
 def _types(table: pa.Table) -> list[tuple]:
-    return [(field.name, pa.types.is_list(field.type), getattr(field.type, "value_type", field.type)) for field in table.schema]
+    def plain(kind: pa.DataType):
+        return [kind.value_type] if pa.types.is_list(kind) else kind
+
+    return [(field.name, plain(field.type)) for field in table.schema]
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:

@@ -38,7 +38,8 @@ def test_summaries_merge_by_levels_in_partition_order(spark):
     def summarise(batches):
         return (batch["id"].to_pylist() for batch in batches)
 
-    assert reduce_partitions(spark.range(0, 100, 1, partitions), partitions, summarise, operator.add) == list(range(100))
+    rows = spark.range(0, 100, 1, partitions)
+    assert reduce_partitions(rows, partitions, summarise, operator.add) == list(range(100))
     assert reduce_partitions(spark.range(0, 2, 1, 2).where("id < 0"), 2, summarise, operator.add) is None
 
 

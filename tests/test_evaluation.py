@@ -39,7 +39,8 @@ def test_auc_is_the_share_of_pairs_in_the_right_order(spark, rows):
 
 
 def test_pair_counts_beyond_a_bigint_stay_exact(spark):
-    counted = small_table(spark, [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)], "score double, pos long, neg long")
+    rows = [(0.9, 3 * 10**12, 10**12), (0.1, 10**12, 3 * 10**12)]
+    counted = small_table(spark, rows, "score double, pos bigint, neg bigint")
     assert tuple(roc.summarise_points(roc.roc_points(counted)).first()) == (4 * 10**12, 4 * 10**12, 0.75, 0.5, 0.9)
 
 
@@ -105,4 +106,5 @@ def test_published_files_replace_those_of_earlier_runs(spark, awkward_data, tiny
     assert len(list(Path(folder.path("predictions_tsv")).glob("run=*"))) == len(runs)
     for run, name in runs:
         written = read_text_files(folder.path(f"predictions_tsv/run={run}"), "\t")
-        assert written.set_index("USRID").RST.to_dict() == published[published.run_name == name].set_index("usrid").rst.to_dict()
+        expected = published[published.run_name == name]
+        assert written.set_index("USRID").RST.to_dict() == expected.set_index("usrid").rst.to_dict()

@@ -1,15 +1,13 @@
 """The jobs that fit models recover planted signals and write what they promise."""
 
 import shutil
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from buyodds.models.network import HYBRID, Network
-from buyodds.models.scoring import network_score
 from buyodds.plans import boosting, networks, order_risk, propensity
-from buyodds.plans.user_inputs import UserInputs
 from tests.planted_tables import LABELLED_USERS, ORDERS, TEST_USERS
 from tests.support import frame, pairwise_auc, read_text_files, tuples
 
@@ -22,7 +20,8 @@ def checked_scores(scores, folder, least_auc: float) -> pd.DataFrame:
     labelled, test = scores[scores.side == "train"], scores[scores.side == "test"]
     held_out = labelled[labelled.held_out.astype(bool)]
     assert (len(labelled), len(held_out), len(test)) == (LABELLED_USERS, LABELLED_USERS - FITTING_USERS, TEST_USERS)
-    assert scores.usrid.is_unique and scores.rst.between(0, 1).all() and test[["flag", "held_out"]].isna().all(axis=None)
+    assert scores.usrid.is_unique and scores.rst.between(0, 1).all()
+    assert test[["flag", "held_out"]].isna().all(axis=None)
     auc = pairwise_auc(held_out.flag, held_out.rst)
     assert auc >= least_auc
     assert folder.read_table("held_out_summary").first().auc == pytest.approx(auc)
@@ -58,7 +57,8 @@ def test_hybrid_job_uses_both_signals(spark, planted_data, folder):
 
 
 def test_deep_hybrid_job_uses_both_signals(spark, planted_data, folder):
-    scores = checked_scores(propensity.deep_hybrid_propensity_job(spark, planted_data, folder.root), folder, least_auc=0.89)
+    result = propensity.deep_hybrid_propensity_job(spark, planted_data, folder.root)
+    scores = checked_scores(result, folder, least_auc=0.89)
     errors = (scores.rst - scores.flag)[scores.held_out.eq(True)]
     assert folder.read_table("held_out_errors").first().rmse == pytest.approx(np.sqrt((errors**2).mean()))
 
@@ -86,14 +86,22 @@ def test_logloss_preset_scores_with_its_best_trees(spark, planted_data, folder):
 
 
 def test_importance_covers_every_feature(spark, planted_data):
-    weights = frame(boosting.boosted_feature_importance(spark, planted_data)).sort_values("place").set_index("name").weight
+    ranking = frame(boosting.boosted_feature_importance(spark, planted_data))
+    weights = ranking.sort_values("place").set_index("name").weight
     assert len(weights) == 30 + 3 * 6 and weights.is_monotonic_decreasing and weights.sum() == pytest.approx(1)
     assert weights.index[0] == "v1" and weights["v30"] == weights["l1_9"] == 0
 
 
-def test_parameter_sweep_marks_the_best_weight(spark, planted_data):
-    sweep = frame(boosting.boosted_parameter_sweep(spark, planted_data)).set_index("positive_weight")
-    assert set(sweep.index) == {0.1, 0.5, 3} and set(sweep.n_fit) == {FITTING_USERS}
+@pytest.mark.parametrize(
+    ("job", "setting", "values"),
+    [
+        (boosting.boosted_parameter_sweep, "positive_weight", {0.1, 0.5, 3}),
+        (boosting.boosted_child_weight_sweep, "min_child_weight", {1, 2, 3, 4, 5}),
+    ],
+)
+def test_sweeps_mark_the_best_value(spark, planted_data, job, setting, values):
+    sweep = frame(job(spark, planted_data)).set_index(setting)
+    assert set(sweep.index) == values and set(sweep.n_fit) == {FITTING_USERS}
     assert sweep.index[sweep.is_best].tolist() == [sweep.auc.idxmax()] and sweep.auc.min() > 0.8
 
 
@@ -115,19 +123,25 @@ def test_seed_sweep_varies_by_chance(spark, planted_data):
     assert sweep.auc.nunique() == 10 and sweep.auc.mean() > 0.8 and set(sweep.n_fit) == {FITTING_USERS}
 
 
+def rescored_training_users(spark, data_dir: str, folder, job) -> pd.DataFrame:
+    """Run a scoring job in a folder that has the saved network, and the training users as its test users."""
+    for kind in ("agg", "log"):
+        shutil.copy(f"{data_dir}/train_{kind}.parquet", folder.path(f"test_{kind}.parquet"))
+    flags = pd.read_parquet(f"{data_dir}/train_flg.parquet").query("flag in (0, 1)")
+    return frame(job(spark, folder.root)).merge(flags)
+
+
 def test_exported_sequence_weights_serve_the_scoring_job(spark, planted_data, folder):
     networks.train_recurrent_network(spark, planted_data, folder.root)
-    for kind in ("agg", "log"):
-        shutil.copy(f"{planted_data}/train_{kind}.parquet", folder.path(f"test_{kind}.parquet"))
-    flags = pd.read_parquet(f"{planted_data}/train_flg.parquet").dropna()
-    scores = frame(networks.stored_network_scores(spark, folder.root)).merge(flags)
-    assert pairwise_auc(scores.flag, scores.rst) > 0.8 and folder.read_table("epochs").count() == 5
+    users = rescored_training_users(spark, planted_data, folder, networks.stored_network_scores)
+    assert pairwise_auc(users.flag, users.rst) > 0.8 and folder.read_table("epochs").count() == 5
 
 
-def test_exported_hybrid_weights_score_like_the_trained_network(spark, planted_data, folder):
-    network = Network.from_table(networks.train_joint_hybrid_network(spark, planted_data, folder.root), HYBRID)
-    inputs, last = UserInputs(spark, planted_data), max(folder.read_table("epochs").collect())
-    users = frame(inputs.vectors_and_sequences("train").withColumn("rst", network_score(network, inputs.space())))
+def test_saved_hybrid_weights_score_like_the_trained_network(spark, planted_data, folder):
+    networks.train_joint_hybrid_network(spark, planted_data, folder.root)
+    last = max(folder.read_table("epochs").collect())
+    job = partial(networks.saved_hybrid_scores, output_dir=folder.root)
+    users = rescored_training_users(spark, planted_data, folder, job)
     loss = -np.log(users.rst.where(users.flag == 1, 1 - users.rst)).sum()
     assert loss == pytest.approx(last.n_fit * last.fit_logloss + last.n_held_out * last.held_out_logloss)
 
@@ -136,7 +150,8 @@ def test_leaves_are_the_same_after_reloading_and_for_equal_new_orders(spark, pla
     fitted = order_risk.fit_leaf_features(spark, planted_data, folder.root)
     applied = order_risk.apply_leaf_features(spark, planted_data, folder.root)
     before, table = tuples(fitted.drop("label")), frame(fitted)
-    assert tuples(applied) == [("fit", *row) for row in before] + [("new", row[0] + 10_000, *row[1:]) for row in before[:100]]
+    repeated = [("new", order_id + 10_000, *leaves) for order_id, *leaves in before[:100]]
+    assert tuples(applied) == [("fit", *row) for row in before] + repeated
     assert table.shape == (ORDERS, 42) and table.filter(like="gf_").nunique().max() <= 32
     assert pairwise_auc(table.label, table.groupby("gf_0").label.transform("mean")) > 0.85
 

@@ -99,7 +99,7 @@ def test_one_cut_drops_both_of_a_pair_and_stepwise_only_one(spark, cube):
         ("c", near(1), True),
         ("d", None, True),
     ]
-    assert [row[:2] for row in tuples(stepwise_report(spark, moments))] == [("a", None), ("b", 1), ("c", None), ("d", None)]
+    assert tuples(stepwise_report(spark, moments).drop("vif")) == [("a", None), ("b", 1), ("c", None), ("d", None)]
 
 
 def test_order_inflation_equals_separate_regressions(spark, any_data, folder):
@@ -109,7 +109,8 @@ def test_order_inflation_equals_separate_regressions(spark, any_data, folder):
     patterns = {"all": "", "prefix": "^(?:paid_|als_)", "suffix": "(?:_total|_fee)$", "contains": "amount"}
     for mode, pattern in patterns.items():
         assert (report[f"kept_{mode}"] != (report.index.str.contains(pattern) & (report.vif > 10))).all()
-    assert folder.read_table("selected_features").columns == [name for name in orders if report.kept_suffix.get(name, True)]
+    remaining = [name for name in orders if report.kept_suffix.get(name, True)]
+    assert folder.read_table("selected_features").columns == remaining
 
 
 def test_stepwise_elimination_equals_repeated_regressions(spark, any_data):
@@ -134,14 +135,16 @@ def test_lasso_ranks_by_sign_or_by_size(spark, cube):
     signed = lasso_report(spark, moments, "y", n_features=2)
     assert [row[3] for row in sorted(signed.collect())] == pytest.approx([1.999, -2.999, 0])
     assert in_ranked_order(cube, signed, ["y"]).columns == ["a", "c", "y"]
-    assert in_ranked_order(cube, lasso_report(spark, moments, "y", 9, rank_by="absolute"), []).columns == ["b", "a", "c"]
+    absolute = lasso_report(spark, moments, "y", n_features=9, rank_by="absolute")
+    assert in_ranked_order(cube, absolute, []).columns == ["b", "a", "c"]
 
 
 def test_lasso_fits_meet_the_conditions_of_optimality(spark, any_data):
     orders = read_orders(any_data).query("label in (0, 1)")
     report = frame(selection.lasso_select(spark, any_data))
     assert_optimal_lasso(report, orders[ORDER_FEATURES].fillna(-1), orders.label, n_kept=10)
-    assert_optimal_lasso(frame(selection.lasso_select_user_features(spark, any_data)), *read_users(any_data), n_kept=100)
+    report = frame(selection.lasso_select_user_features(spark, any_data))
+    assert_optimal_lasso(report, *read_users(any_data), n_kept=100)
 
 
 def test_preparation_equals_the_same_steps_in_pandas(spark, any_data, folder):

@@ -26,7 +26,8 @@ def write_deliveries(folder: Path, files: dict[str, list[str]]) -> None:
 
 def test_absent_and_mistyped_columns_are_named(spark):
     log = small_table(spark, [], "seq bigint, usrid string")
-    with pytest.raises(SchemaError, match="train_log: column usrid is string, expected bigint; column evt_lbl is absent"):
+    message = "train_log: column usrid is string, expected bigint; column evt_lbl is absent"
+    with pytest.raises(SchemaError, match=message):
         conform(log, REQUIRED_COLUMNS["train_log"], "train_log")
 
 
@@ -90,7 +91,8 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path, folder):
     for _ in range(2):
         assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == first
     write_deliveries(tmp_path, {"d2/train_flg.csv": ["FLAG\tUSRID", "0\t2"]})
-    assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == [*first, ("d2/train_flg.csv", 2, 2, 0)]
+    both = [*first, ("d2/train_flg.csv", 2, 2, 0)]
+    assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == both
 
 
 def test_deliveries_merge_into_counts_once_and_in_any_order(spark, tmp_path, folder):

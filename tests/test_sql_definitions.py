@@ -58,6 +58,7 @@ DEFINITIONS = {
     selection.drop_constant_columns: selection_sql.CONSTANT_COLUMNS,
     selection.pearson_filter: selection_sql.LABEL_CORRELATIONS,
     selection.count_feature_screening: selection_sql.COUNT_CORRELATIONS,
+    selection.screened_user_features: selection_sql.SCREENED_FEATURES,
     selection.feature_auc_ks: selection_sql.SINGLE_FEATURE_POWER,
     networks.score_with_supplied_model: networks_sql.POSITION_WEIGHTED_SCORES,
     evaluation.evaluation_report: evaluation_sql.EVALUATION_SUMMARY,
