@@ -1,0 +1,193 @@
+"""A model in training, and the three steps that a cohort of its trees goes through, one per scan."""
+
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+
+from buyodds.models.boosted import score_grid
+from buyodds.models.boosted.model import BoostedModel, Progress
+from buyodds.models.boosted.settings import Boosting
+from buyodds.models.boosted.trees import BinnedRows, Bins, Trees, best_splits
+from buyodds.models.logistic import sigmoid
+
+
+@dataclass
+class Growth:
+    """The cohorts planted so far, oldest first, and the quality of the finished ones tree by tree."""
+
+    settings: Boosting
+    held_out_part: int
+    bins: Bins
+    base: float
+    cohorts: list[Trees] = field(default_factory=list)
+    progress: list[Progress] = field(default_factory=list)
+    best: Progress | None = None
+
+    @property
+    def finished(self) -> list[Trees]:
+        """The cohorts that have their leaf values."""
+        return [trees for trees in self.cohorts if trees.values is not None]
+
+    @property
+    def stopped(self) -> bool:
+        """Whether patience has run out."""
+        return self.best is not None and len(self.progress) - self.best.round_no >= self.settings.patience
+
+    def next_steps(self) -> list["Step"]:
+        """Plant another cohort if trees are missing, and list what the next scan has to do; nothing at the end."""
+        if self.stopped:
+            return []
+        settings, finished, steps = self.settings, self.finished, []
+        if missing := settings.max_trees - sum(map(len, self.cohorts)):
+            self.cohorts.append(Trees.unsplit(min(missing, settings.cohort_size)))
+        if settings.stop_on and len(self.progress) < sum(map(len, finished)):
+            steps.append(Evaluate(self, len(finished) - 1))
+        for number in range(len(finished), len(self.cohorts)):
+            step = Split if self.cohorts[number].depth < settings.max_depth else FitLeaves
+            steps.append(step(self, number))
+        return steps
+
+    def record(self, progress: Progress) -> None:
+        """Note the quality after one more tree."""
+
+        def merit(candidate: Progress) -> float:
+            if self.settings.stop_on == "auc":
+                return candidate.held_out_auc or 0
+            return -(candidate.held_out_logloss or 0)
+
+        self.progress.append(progress)
+        if self.best is None or merit(progress) > merit(self.best):
+            self.best = progress
+
+    def model(self) -> BoostedModel:
+        """The trees up to the best one, or all if nothing was watched."""
+        n_trees = self.best.round_no if self.best else sum(map(len, self.finished))
+        starts = range(0, n_trees, self.settings.cohort_size)
+        cohorts = [self.cohorts[number].first(n_trees - start) for number, start in enumerate(starts)]
+        return BoostedModel(self.bins, self.base, cohorts, self.progress)
+
+
+class Residuals:
+    """A batch of rows as a model's finished trees leave it, with the loss's first and second ``derivatives``."""
+
+    def __init__(self, growth: Growth, rows: BinnedRows, batch: pa.RecordBatch):
+        self.rows = rows
+        self.label = batch["label"].to_numpy()
+        self.draw = batch["draw"].to_numpy().view(np.uint64)
+        self.fitting = batch["part"].to_numpy() != growth.held_out_part
+        self.before_last_cohort = log_odds = np.full(len(batch), growth.base)
+        for trees in growth.finished:
+            self.before_last_cohort, log_odds = log_odds, log_odds + rows.outputs(trees).sum(axis=0)
+        chance, weight = sigmoid(log_odds), np.where(self.label, growth.settings.positive_weight, 1)
+        self.derivatives = weight * np.array([chance - self.label, chance * (1 - chance)])
+
+
+class Step(ABC):
+    """What one scan does for one cohort. Sums are lists with an entry or two per tree."""
+
+    def __init__(self, growth: Growth, number: int):
+        self.growth = growth
+        self.number = number
+        self.trees = growth.cohorts[number]
+        self.settings = growth.settings
+
+    @abstractmethod
+    def summarise(self, batch: Residuals) -> list:
+        """In a map task: one batch's sums."""
+
+    @abstractmethod
+    def conclude(self, sums: list):
+        """In a reduce task: the small outcome of the sums over all rows."""
+
+    @abstractmethod
+    def apply(self, outcome) -> None:
+        """Enter the outcome in the model."""
+
+    def _random(self, purpose: int) -> np.random.Generator:
+        return np.random.default_rng([abs(self.settings.seed), self.number, purpose])
+
+    def _sampled(self, batch: Residuals) -> np.ndarray:
+        """``[tree, row]``: the rows that a tree sees, by hashing each row's draw, so the same in every scan."""
+        multipliers = self._random(0).integers(2**64, size=(len(self.trees), 1), dtype=np.uint64) | 1
+        return batch.fitting & ((batch.draw * multipliers) >> 40 < round(self.settings.row_share * 2**24))
+
+
+class Split(Step):
+    """Add a level to every tree."""
+
+    def summarise(self, batch: Residuals) -> list[np.ndarray]:
+        per_tree = zip(self._usable(), self._sampled(batch), batch.rows.leaves(self.trees), strict=True)
+        return [batch.rows.histogram(*tree, 2**self.trees.depth, batch.derivatives) for tree in per_tree]
+
+    def conclude(self, sums: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [
+            best_splits(self.growth.bins, usable, histogram, self.settings.l2, self.settings.min_child_weight)
+            for usable, histogram in zip(self._usable(), sums, strict=True)
+        ]
+
+    def apply(self, outcome: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        best, gains = map(np.array, zip(*outcome, strict=True))
+        gains[gains <= self.settings.min_gain] = 0
+        self.growth.cohorts[self.number] = self.trees.deepened(self.growth.bins, best, gains)
+
+    def _usable(self) -> np.ndarray:
+        """``[tree, feature]``: a share of the features drawn once per tree, and of those a share per level."""
+        count = self.growth.bins.space.width
+        usable = np.ones((len(self.trees), count), bool)
+        shares = {1: self.settings.tree_column_share, 2 + self.trees.depth: self.settings.level_column_share}
+        for purpose, share in shares.items():
+            count = max(1, round(share * count))
+            tickets = self._random(purpose).random(usable.shape) * usable
+            usable = tickets >= np.sort(tickets)[:, [-count]]
+        return usable
+
+
+class FitLeaves(Step):
+    """Give the leaves a Newton step each, tree by tree, from the slope that the cohort's earlier trees leave."""
+
+    def summarise(self, batch: Residuals) -> list[np.ndarray]:
+        """Per tree and leaf: both derivatives' sums, then the second's over the rows shared with each earlier leaf."""
+        leaves, width, sums = batch.rows.leaves(self.trees), 2**self.trees.depth, []
+        cohort_leaves = leaves + width * np.arange(len(leaves))[:, None]
+        for tree, members in enumerate(map(np.flatnonzero, self._sampled(batch))):
+            own, earlier = leaves[tree, members], tree * width
+            slope, curvature = batch.derivatives[:, members]
+            pairs = own * earlier + cohort_leaves[:tree].take(members, axis=1)
+            shared = np.bincount(pairs.ravel(), np.tile(curvature, tree), width * earlier).reshape(width, earlier)
+            sums.append(np.column_stack([np.bincount(own, slope, width), np.bincount(own, curvature, width), shared]))
+        return sums
+
+    def conclude(self, sums: list[np.ndarray]) -> np.ndarray:
+        values, limit = np.zeros((len(sums), 2**self.trees.depth)), self.settings.max_delta_step
+        for tree, own in enumerate(sums):
+            slope = own[:, 0] + own[:, 2:] @ values[:tree].ravel()
+            values[tree] = self.settings.rate * np.clip(-slope / (own[:, 1] + self.settings.l2), -limit, limit)
+        return values
+
+    def apply(self, outcome: np.ndarray) -> None:
+        self.growth.cohorts[self.number] = replace(self.trees, values=outcome)
+
+
+class Evaluate(Step):
+    """Measure the fitting and the held-out rows after each tree of the cohort finished last."""
+
+    def summarise(self, batch: Residuals) -> list[score_grid.Tally]:
+        stages = batch.before_last_cohort + batch.rows.outputs(self.trees).cumsum(axis=0)
+        sets = batch.fitting, ~batch.fitting
+        return [score_grid.tally(log_odds[members], batch.label[members]) for log_odds in stages for members in sets]
+
+    def conclude(self, sums: list[score_grid.Tally]) -> list[tuple]:
+        per_tree = zip(sums[::2], sums[1::2], strict=True)
+        return [(*map(score_grid.auc, sets), *map(score_grid.logloss, sets)) for sets in per_tree]
+
+    def apply(self, outcome: list[tuple]) -> None:
+        for round_no, figures in enumerate(outcome, len(self.growth.progress) + 1):
+            if not self.growth.stopped:
+                self.growth.record(Progress(round_no, *figures))
+
+
+def add_sums(left: list, right: list) -> list:
+    """Any step's sums over two sets of rows together."""
+    return list(map(np.add if isinstance(left[0], np.ndarray) else score_grid.add, left, right))

@@ -12,6 +12,7 @@ from buyodds.operators.vectors import FeatureSpace, batch_entries, vector_entrie
 
 QUANTILES = 32
 NO_SPLIT = 255
+_SKETCH_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,8 @@ class Bins:
     def fit(cls, rows: DataFrame, space: FeatureSpace) -> "Bins":
         """Cut at the quantiles of the listed values and at the gap, so that a rare count still gets its own bins."""
         shares = array((double(i / QUANTILES) for i in range(1, QUANTILES)), "double")
-        cuts = dict(vector_entries(rows).groupBy("idx").agg(F.expr(f"approx_percentile(val, {shares})")).collect())
+        quantiles = F.expr(f"approx_percentile(val, {shares}, {_SKETCH_ACCURACY})")
+        cuts = dict(vector_entries(rows).groupBy("idx").agg(quantiles).collect())
         uppers = [np.unique([*cuts.get(feature, ()), space.gap, np.inf]) for feature in range(space.width)]
         return cls(space, np.repeat(np.arange(space.width), [len(part) for part in uppers]), np.concatenate(uppers))
 

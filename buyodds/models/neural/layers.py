@@ -4,17 +4,14 @@ from collections.abc import Callable
 
 import numpy as np
 
+from buyodds.models.logistic import sigmoid
+
 Weights = dict[str, np.ndarray]
 
 _NORM_EPSILON = 1e-3
 _NORM_MOMENTUM = 0.7
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return np.exp(-np.logaddexp(0, -x))
-
-
 class Tape:
     """A chain of layers applied to one batch. With ``rng`` it is in training mode and can be run backwards."""
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.event_codes import LEVELS, TOKENS_PER_LEVEL
 from buyodds.functions.literals import text
-from buyodds.models.layers import Tape, Weights, sigmoid
+from buyodds.models.logistic import sigmoid
+from buyodds.models.neural.layers import Tape, Weights
 from buyodds.runtime import small_table
 
 RECURRENT_UNITS = 12
 SEQUENCE_LAYERS = (256, 16)
 SEQUENCE_DROPOUT = 0.3
 CLASSES = 2
+INPUT_SCALING = ("input_centre", "input_spread")
 
 _PER_LEVEL = ("emb", "w", "u", "b")
 
@@ -47,7 +49,7 @@ class Architecture:
         if self.batch_norm:
             shapes |= dict.fromkeys(("norm_scale", "norm_shift", "norm_mean", "norm_variance"), (1, CLASSES))
         if self.head_layers:
-            shapes |= dict.fromkeys(("input_centre", "input_spread"), (1, tabular_width))
+            shapes |= dict.fromkeys(INPUT_SCALING, (1, tabular_width))
             layers += pairwise((tabular_width + (CLASSES if self.embedding else 0), *self.head_layers, CLASSES))
         for number, (inputs, outputs) in enumerate(layers, 1):
             shapes |= {f"dense{number}": (inputs, outputs), f"bias{number}": (1, outputs)}

@@ -1,32 +1,19 @@
 """Running a network, or any model that a caller supplies, over a table in batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import LEVEL_COLUMNS
-from buyodds.models.network import Architecture, Network
+from buyodds.models.batches import batch_scores
+from buyodds.models.neural.network import Architecture, Network
 from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
 
 SuppliedModel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def batch_scores(score: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str], batch_size: int) -> Column:
-    """A double column that ``score`` computes from batches of these columns. Other columns stay in the JVM."""
-
-    def score_rows(inputs: pa.Array) -> pa.Array:
-        rows = pa.RecordBatch.from_struct_array(inputs)
-        scores = np.empty(len(rows))
-        for start in range(0, len(rows), batch_size):
-            scores[start : start + batch_size] = score(rows.slice(start, batch_size))
-        return pa.array(scores)
-
-    return F.arrow_udf(score_rows, "double")(F.struct(*columns))
-
-
 def batch_tokens(batch: pa.RecordBatch) -> np.ndarray:
     """The padded sequences as ``tokens[user, level, time]``."""
     return np.stack([batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in LEVEL_COLUMNS], axis=1)

@@ -16,10 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import quoted
-from buyodds.models.layers import Tape, Weights, sigmoid
-from buyodds.models.network import DEEP_HYBRID, HYBRID, PERCEPTRON, SEQUENCE, Architecture, Network
-from buyodds.models.scoring import input_columns, network_inputs, network_score
-from buyodds.models.shards import dealt, prior_log_odds, shard_count
+from buyodds.models.logistic import prior_log_odds
+from buyodds.models.logistic import sigmoid
+from buyodds.models.neural.layers import Tape, Weights
+from buyodds.models.neural.network import (
+    CLASSES,
+    DEEP_HYBRID,
+    HYBRID,
+    INPUT_SCALING,
+    PERCEPTRON,
+    SEQUENCE,
+    Architecture,
+    Network,
+)
+from buyodds.models.neural.scoring import input_columns, network_inputs, network_score
+from buyodds.models.shards import dealt, shard_count
 from buyodds.operators import thresholds
 from buyodds.operators.partitions import reduce_partitions
 from buyodds.operators.vectors import FeatureSpace, vector_entries
@@ -62,7 +73,7 @@ class TrainedNetwork:
         return self.epochs[-1]
 
     def score(self) -> Column:
-        """The probability of flag 1, in the weights' single precision, so that equal inputs tie exactly."""
+        """The probability of flag 1, rounded to the single precision of training, so that equal inputs tie exactly."""
         return network_score(self.final, self.space).cast("float").cast("double")
 
     def history(self, rows: DataFrame, label: str) -> DataFrame:
@@ -115,6 +126,27 @@ def _input_scaling(rows: DataFrame, n_rows: int, space: FeatureSpace) -> Weights
     return {"input_centre": centre, "input_spread": spread}
 
 
+class _Adam:
+    """Adam steps on some tensors, in place. Of an embedding, only the rows in a batch are touched."""
+
+    MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
+
+    def __init__(self, tensors: Weights, rate: float):
+        self.tensors = tensors
+        self.rate = rate
+        self.moments = {name: (np.zeros_like(tensor), np.zeros_like(tensor)) for name, tensor in tensors.items()}
+        self.steps = 0
+
+    def step(self, gradients: dict[str, tuple]) -> None:
+        self.steps += 1
+        for name, (touched, gradient) in gradients.items():
+            mean, square = self.moments[name]
+            mean[touched] += (1 - self.MEAN_DECAY) * (gradient - mean[touched])
+            square[touched] += (1 - self.SQUARE_DECAY) * (gradient * gradient - square[touched])
+            scale = np.sqrt(square[touched] / (1 - self.SQUARE_DECAY**self.steps)) + self.EPSILON
+            self.tensors[name][touched] -= self.rate / (1 - self.MEAN_DECAY**self.steps) * mean[touched] / scale
+
+
 def _train_shard(
     start: Network,
     space: FeatureSpace | None,
@@ -123,24 +155,19 @@ def _train_shard(
     entropy: Sequence[int],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[int, Weights]]:
-    """One pass of Adam over a shard's wave. Yields its number of rows, and that times the change of the weights."""
+    """One pass over a shard's wave. Yields its number of rows, and that times the change of the weights."""
     if not (batches := list(batches)):
         return
     rows = pa.concat_batches(batches)
     rng = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
-    initial = {name: start.weights[name].astype(np.float32) for name in start.weights if not name.startswith("input_")}
-    weights = start.weights | {name: tensor.copy() for name, tensor in initial.items()}
-    moments = {name: (np.zeros_like(tensor), np.zeros_like(tensor)) for name, tensor in initial.items()}
-    for step, members in enumerate(np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / batch_size)), 1):
+    initial = {name: tensor.astype(np.float32) for name, tensor in start.weights.items() if name not in INPUT_SCALING}
+    optimiser = _Adam({name: tensor.copy() for name, tensor in initial.items()}, rate)
+    weights = start.weights | optimiser.tensors
+    for members in np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / batch_size)):
         batch, tape = rows.take(members), Tape(weights, rng)
         logits = start.architecture.logits(tape, *network_inputs(start.architecture, space, batch))
-        targets = np.eye(2, dtype=np.float32)[batch["label"].to_numpy()]
-        for name, (touched, gradient) in tape.gradients((sigmoid(logits) - targets) / logits.size).items():
-            mean, square = moments[name]
-            mean[touched] += 0.1 * (gradient - mean[touched])
-            square[touched] += 0.001 * (gradient * gradient - square[touched])
-            scale = np.sqrt(square[touched] / (1 - 0.999**step)) + 1e-7
-            weights[name][touched] -= rate / (1 - 0.9**step) * mean[touched] / scale
+        targets = np.eye(CLASSES, dtype=np.float32)[batch["label"].to_numpy()]
+        optimiser.step(tape.gradients((sigmoid(logits) - targets) / logits.size))
     yield len(rows), {name: len(rows) * (weights[name] - tensor) for name, tensor in initial.items()}
 
 

@@ -32,8 +32,3 @@ def dealt(
         *columns,
     )
     return pinned(drawn.repartition(shards, "draw").sortWithinPartitions("wave", "draw"))
-
-
-def prior_log_odds(positives: float, negatives: float) -> float:
-    """Where a model starts. Half a row per class keeps it finite when a class is absent."""
-    return math.log((positives + 0.5) / (negatives + 0.5))

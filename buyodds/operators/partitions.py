@@ -2,16 +2,18 @@
 
 Merging goes by levels and in partition order, so nobody receives more than ``FAN_IN`` summaries of a kind, and
 rounding is the same in every run. Both functions must be told how many ``partitions`` the rows have at most.
+Summaries and conclusions must consist of built-in types and NumPy arrays.
 """
 
 import math
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from buyodds.runtime import checkpoint, parallelism
@@ -25,13 +27,13 @@ _SCHEMA = "slot bigint, part bigint, size bigint, packed binary"
 
 
 def _pack(slot: int, part: int, summary) -> pa.RecordBatch:
-    raw = cloudpickle.dumps(summary)
+    raw = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
     packed = pa.compress(raw, "lz4", asbytes=True)
     return pa.record_batch({"slot": [slot], "part": [part], "size": [len(raw)], "packed": [packed]})
 
 
 def _unpack(row):
-    return cloudpickle.loads(pa.decompress(row["packed"], row["size"], "lz4"))
+    return pickle.loads(pa.decompress(row["packed"], row["size"], "lz4"))
 
 
 def _summaries(rows: DataFrame, summarise: Callable[[Batches], Iterator[Sequence]], merge: Merge) -> DataFrame:
@@ -45,11 +47,11 @@ def _summaries(rows: DataFrame, summarise: Callable[[Batches], Iterator[Sequence
     return rows.mapInArrow(summarise_partition, _SCHEMA)
 
 
-def _merge_level(level: DataFrame, groups: int, merge: Merge, conclude: Callable | None = None) -> DataFrame:
+def _merge_level(level: DataFrame, groups: int, merge: Merge, conclusions: Sequence[Callable] = ()) -> DataFrame:
     def merge_group(group: pa.Table) -> pa.Table:
         parts = group.sort_by("part").to_pylist()
         slot, total = parts[0]["slot"], reduce(merge, map(_unpack, parts))
-        return pa.table(_pack(slot, parts[0]["parent"], conclude(slot, total) if conclude else total))
+        return pa.table(_pack(slot, parts[0]["parent"], conclusions[slot](total) if conclusions else total))
 
     tasks = min(groups, parallelism(level.sparkSession))
     grouped = level.selectExpr("*", f"part div {FAN_IN} AS parent").repartition(tasks, "slot", "parent")
@@ -75,17 +77,17 @@ def reduce_partitions(
 def reduce_and_conclude(
     rows: DataFrame,
     partitions: int,
-    slots: int,
     summarise: Callable[[pa.RecordBatch], Sequence[Summary]],
     merge: Merge,
-    conclude: Callable[[int, Summary], Any],
+    conclusions: Sequence[Callable[[Summary], Any]],
 ) -> list:
-    """Compute many aggregates of non-empty ``rows`` in one scan, and return only what ``conclude`` makes of each.
+    """Compute many aggregates of non-empty ``rows`` in one scan, and return only the conclusion drawn from each.
 
-    ``summarise`` gives ``slots`` summaries per batch. Every slot is merged and concluded in a task of its own.
+    For every batch, ``summarise`` gives one summary per conclusion. Executors merge and conclude them side by side.
     """
+    slots = len(conclusions)
     level = _narrowed(_summaries(rows, lambda batches: map(summarise, batches), merge), partitions, slots, merge)
-    return [_unpack(row) for row in sorted(_merge_level(level, slots, merge, conclude).collect())]
+    return [_unpack(row) for row in sorted(_merge_level(level, slots, merge, conclusions).collect())]
 
 
 @contextmanager

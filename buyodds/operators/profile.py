@@ -68,11 +68,11 @@ def exact_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
-def sketched_profile(rows: DataFrame, names: Sequence[str], sketch_bits: int = 14, accuracy: int = 10_000) -> DataFrame:
+def sketched_profile(rows: DataFrame, names: Sequence[str], sketch_bits: int = 14, accuracy: int = 2000) -> DataFrame:
     """A profile from one scan that shuffles only sketches.
 
-    The distinct count is exact up to ``2 ** sketch_bits`` values, which settles ``continuous``, and good to about
-    1% beyond. The median's rank is off by at most ``1 / accuracy`` of the values.
+    The distinct count is good to about 1%, and the median's rank to ``1 / accuracy`` of the values. ``continuous``
+    is exact: it comes from a tiny sketch that keeps all of up to 16 distinct values.
     """
     sketches = (
         _present_values(rows, names)
@@ -80,17 +80,12 @@ def sketched_profile(rows: DataFrame, names: Sequence[str], sketch_bits: int = 1
         .groupBy("feature")
         .agg(
             F.expr("count(*) AS n_present"),
-            F.expr(f"theta_sketch_estimate(theta_sketch_agg(val, {sketch_bits})) AS n_distinct"),
+            F.expr(f"theta_sketch_estimate(theta_sketch_agg(val, 4)) > {MAX_DISCRETE_VALUES} AS continuous"),
+            F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(val), {sketch_bits})) AS approx_distinct"),
             F.expr(f"approx_percentile(val, 0.5, {accuracy}) AS approx_median"),
         )
     )
-    return for_every_feature(sketches, names).selectExpr(
-        "feature",
-        "coalesce(n_present, 0) AS n_present",
-        f"coalesce(n_distinct, 0) > {MAX_DISCRETE_VALUES} AS continuous",
-        "coalesce(n_distinct, 0) AS approx_distinct",
-        "approx_median",
-    )
+    return for_every_feature(sketches, names).fillna({"n_present": 0, "continuous": False, "approx_distinct": 0})
 
 
 def mean_drift(rows: DataFrame, names: Sequence[str], order: str, early_share: float = 0.5) -> DataFrame:

@@ -18,11 +18,12 @@ from buyodds.runtime import parallelism
 
 SLICE = "_slice"
 _SLICES_PER_TASK = 4
+_MAX_SLICES = 16_384
 
 
 def slice_count(spark: SparkSession) -> int:
-    """Enough slices to keep all of the session's tasks evenly busy."""
-    return _SLICES_PER_TASK * parallelism(spark)
+    """Enough slices to keep all of the session's tasks evenly busy, yet few enough for a small quantile sketch."""
+    return min(_SLICES_PER_TASK * parallelism(spark), _MAX_SLICES)
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,8 @@ class Slices:
     def fit(cls, rows: DataFrame, column: str) -> "Slices":
         """Estimate the bounds in one scan. They decide how evenly work is spread, never what the result is."""
         count = slice_count(rows.sparkSession)
-        quantiles = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
+        values = rows.selectExpr(f"{quoted(column)} AS value").coalesce(count)
+        quantiles = values.approxQuantile("value", [i / count for i in range(1, count)], 0.25 / count)
         return cls(column, tuple(sorted({0.0, *filter(math.isfinite, quantiles)})))
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -80,20 +80,18 @@ def event_positions(users: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def with_histories(users: DataFrame, events: DataFrame) -> DataFrame:
-    """Add each user's uncut token lists ``l1``, ``l2`` and ``l3``, for samples that people read.
-
-    A list has to fit into one row, so use ``event_positions`` for anything else. Histories are sorted and
-    packed slice by slice; only the packed tokens, 12 bytes per event, meet in that row.
-    """
-    pieces = (
-        Slices.fit(events, "seq")
-        .assign(events)
-        .groupBy("usrid", SLICE)
-        .agg(F.expr("sort_array(collect_list(struct(seq, l1, l2, l3))) AS part"))
-        .selectExpr("usrid", f"struct({SLICE}, part.l1 AS l1, part.l2 AS l2, part.l3 AS l3) AS piece")
-        .groupBy("usrid")
-        .agg(F.expr("sort_array(collect_list(piece)) AS pieces"))
+def history_parts(users: DataFrame, events: DataFrame, events_per_part: int) -> DataFrame:
+    """The users' uncut token lists as ``(usrid, part, l1, l2, l3)``. A long history goes on in further parts."""
+    return (
+        event_positions(users, events)
+        .groupBy("usrid", F.expr(f"(pos - 1) div {events_per_part} AS part"))
+        .agg(F.expr("sort_array(collect_list(struct(pos, l1, l2, l3))) AS events"))
+        .selectExpr("usrid", "part", *(f"events.{level} AS {level}" for level in LEVEL_COLUMNS))
     )
-    lists = (f"coalesce(flatten(pieces.{level}), array({NO_EVENTS_TOKEN})) AS {level}" for level in LEVEL_COLUMNS)
-    return users.join(pieces, "usrid", "left").selectExpr("* EXCEPT (pieces)", *lists)
+
+
+def joined_parts(parts: DataFrame) -> DataFrame:
+    """One row per user from rows with ``history_parts``. Each whole list has to fit into a row."""
+    others = [name for name in parts.columns if name not in ("usrid", "part", *LEVEL_COLUMNS)]
+    lists = (f"flatten(sort_array(collect_list(struct(part, {level}))).{level}) AS {level}" for level in LEVEL_COLUMNS)
+    return parts.groupBy("usrid").agg(*(F.first(name).alias(name) for name in others), *map(F.expr, lists))

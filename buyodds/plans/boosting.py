@@ -4,8 +4,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyodds.models import tuning
-from buyodds.models.boosting import BoostedModel, Boosting, fit_boosted
+from buyodds.models.boosted import tuning
+from buyodds.models.boosted.model import BoostedModel
+from buyodds.models.boosted.settings import Boosting
+from buyodds.models.boosted.training import fit_boosted
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans.user_inputs import SEED, TRAINING_TABLES, UserInputs, split_users
 from buyodds.runtime import small_table

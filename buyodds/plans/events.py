@@ -33,7 +33,7 @@ def token_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def approx_token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many users each token reaches, to judge the count table's sparsity before building it."""
+    """About how many users each token reaches, to gauge the count table's sparsity before building it."""
     return token_reach(valid_events(read_table(spark, data_dir, "train_log")))
 
 

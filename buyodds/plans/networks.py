@@ -4,11 +4,10 @@ from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from buyodds.models.network import HYBRID, PERCEPTRON, SEQUENCE, Network
-from buyodds.models.scoring import SuppliedModel, network_score, supplied_model_score
-from buyodds.models.training import TrainedNetwork, fit_network
+from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Network
+from buyodds.models.neural.scoring import SuppliedModel, network_score, supplied_model_score
+from buyodds.models.neural.training import TrainedNetwork, fit_network
 from buyodds.operators import roc
 from buyodds.operators.events import Vocabulary
 from buyodds.operators.sampling import holdout_conditions

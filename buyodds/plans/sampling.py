@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyodds.models.tuning import FOLD_SEED
+from buyodds.models.boosted.tuning import FOLD_SEED
 from buyodds.operators.sampling import mark_balanced, with_folds
 from buyodds.plans.user_inputs import SEED, UserInputs, split_users
 from buyodds.runtime import checkpoint

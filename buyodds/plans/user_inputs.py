@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import LEVEL_COLUMNS
-from buyodds.functions.literals import array
 from buyodds.operators.events import Vocabulary, invalid_events, valid_events
 from buyodds.operators.sampling import with_holdout
-from buyodds.operators.sequences import with_histories, with_sequences
+from buyodds.operators.sequences import history_parts, with_sequences
 from buyodds.operators.users import (
     GAP,
     feature_space,
@@ -24,7 +23,6 @@ from buyodds.operators.users import (
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import checkpoint
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_tables
 
 SEED = 2018
@@ -32,6 +30,7 @@ SAMPLE_ROWS = 1000
 TRAINING_TABLES = ("train_agg", "train_log", "train_flg")
 SCORING_TABLES = ("test_agg", "test_log")
 ALL_TABLES = (*TRAINING_TABLES, *SCORING_TABLES)
+_FULL_LINES_PER_FILE = 10
 
 
 class UserInputs:
@@ -90,25 +89,26 @@ class UserInputs:
         invalid = folder.write_table("invalid_events", reduce(DataFrame.unionByName, parts))
         folder.write_table("invalid_event_counts", invalid.groupBy("side", "status").agg(F.expr("count(*) AS n")))
 
-    def write_sample(self, folder: OutputFolder, name: str, labelled: bool = True) -> DataFrame:
-        """Write the training users with the smallest ids as one CSV file for people to read, and read it back.
+    def write_sample(
+        self, folder: OutputFolder, name: str, labelled: bool = True, events_per_line: int = 1_000_000
+    ) -> DataFrame:
+        """Write the training users with the smallest ids as CSV for people to read, and return the lines as stored.
 
-        The file has a column per feature, and the users' whole token lists in JSON form.
+        There is a column per feature, and the whole token lists are in JSON form. A history too long for one line
+        goes on in further lines, numbered by ``part``, and only millions of events make it more than one file.
         """
         users = self.users("train") if labelled else user_attributes(self.tables["train_agg"])
-        keys = ["usrid", "flag"] if labelled else ["usrid"]
-        first = checkpoint(users.select(*keys, "attributes").orderBy("usrid").limit(SAMPLE_ROWS))
+        first = checkpoint(users.selectExpr("* EXCEPT (attributes)", "attributes").orderBy("usrid").limit(SAMPLE_ROWS))
+        # Both broadcasts have one row per sampled user.
         events = checkpoint(self.events("train").join(F.broadcast(first.select("usrid")), "usrid", "left_semi"))
-        rows = wide_features(with_histories(with_counts(first, events, self.vocabulary), events), self.vocabulary)
+        features = F.broadcast(with_counts(first, events, self.vocabulary))
+        lines = features.join(history_parts(first, events, events_per_line), "usrid")
+        files = 1 + events.count() // (_FULL_LINES_PER_FILE * events_per_line)
+        ordered = lines.repartitionByRange(files, "usrid", "part").sortWithinPartitions("usrid", "part")
         lists = {level: F.to_json(level) for level in LEVEL_COLUMNS}
-        cells = rows.withColumns(lists).repartition(1).sortWithinPartitions("usrid")
+        cells = wide_features(ordered.withColumns(lists), self.vocabulary)
         folder.write_text(name, cells)
-        return folder.read_text(name, cells.schema.toDDL()).selectExpr(
-            *keys,
-            f"{array(ATTRIBUTES, 'double')} AS attributes",
-            f"{array(self.vocabulary.names(), 'bigint')} AS counts",
-            *(f"from_json({level}, 'array<int>') AS {level}" for level in LEVEL_COLUMNS),
-        )
+        return folder.read_text(name, cells.schema.toDDL())
 
     def _modelled(self, side: str, users: DataFrame) -> DataFrame:
         return with_flags(users, self.tables["train_flg"]) if side == "train" else users

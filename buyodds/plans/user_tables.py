@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.arrays import label_pair
 from buyodds.functions.event_codes import LEVEL_COLUMNS
+from buyodds.functions.literals import array
 from buyodds.operators.integrity import integrity_report
-from buyodds.operators.sequences import with_sequences
+from buyodds.operators.sequences import joined_parts, with_sequences
 from buyodds.operators.users import (
     COUNT_PREFIX,
     SIDES,
@@ -18,6 +19,7 @@ from buyodds.operators.users import (
 from buyodds.plans.user_inputs import SCORING_TABLES, TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
+from buyodds.sources.schemas import ATTRIBUTES
 
 
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +80,8 @@ def hybrid_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_feature_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the first 1,000 labelled users with their token lists as ``labelled_sample``; return the file's rows."""
-    return UserInputs(spark, data_dir, TRAINING_TABLES).write_sample(OutputFolder(spark, output_dir), "labelled_sample")
+    inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
+    lines = inputs.write_sample(OutputFolder(spark, output_dir), "labelled_sample")
+    features = f"{array(ATTRIBUTES, 'double')} AS attributes", f"{array(inputs.vocabulary.names(), 'bigint')} AS counts"
+    lists = (f"from_json({level}, 'array<int>') AS {level}" for level in LEVEL_COLUMNS)
+    return joined_parts(lines.selectExpr("usrid", "flag", *features, "part", *lists))

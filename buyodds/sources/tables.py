@@ -48,5 +48,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes:
     schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
     # As a glob pattern the path may name a single file; a plain path would have to be a folder.
     pattern = f"{folder}/{{{name}.parquet}}"
-    rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
+    # By default Spark would skip a file that is moved in with a modification time over a week old.
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
+    rows = reader.parquet(pattern)
     return conform(rows, REQUIRED_COLUMNS[name], name)

@@ -57,7 +57,11 @@ def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str)
         names = {"line_no": "seq", **names}
 
     def converted(source: str, name: str) -> str:
-        value = f"try_cast({quoted(source)} AS {types.get(name, 'string')})"
+        cell, data_type = quoted(source), types.get(name, "string")
+        if data_type in ("int", "bigint"):
+            # Exports from pandas write whole numbers as 1.0 if their column has gaps.
+            cell = f"if(endswith({cell}, '.0'), substring_index({cell}, '.', 1), {cell})"
+        value = f"try_cast({cell} AS {data_type})"
         if name == key:
             value = f"coalesce({value}, raise_error({text(f'{path} has a line without a usable {key}')}))"
         return f"{value} AS {quoted(name)}"

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from buyodds.models.network import Network
-from buyodds.models.scoring import network_score
+from buyodds.models.neural.network import Network
+from buyodds.models.neural.scoring import network_score
 from buyodds.operators.events import valid_events
 from buyodds.operators.sequences import event_tails, merge_tails, pad_recent
 from buyodds.runtime import checkpoint

@@ -59,10 +59,11 @@ def _bend_log(rows: list[dict], rng: random.Random, hot_user: int) -> None:
 def _odd_files() -> dict[str, list[str | None]]:
     header = "\t".join(["USRID", *(f"V{number}" for number in range(1, 31))])
     cells = ["1.", ".5", "+1e-3", "-0", "1e999", "1e", ".", "0x1", "1d", " 1", "inf", "nan", "NULL", "NA", "1_0", "٣"]
+    users = ["9" * 18, "9" * 19, "-2", "﻿2"]
     return {
         "z/train_agg.csv": [header, *("\t".join([str(user), *[cell] * 30]) for user, cell in enumerate(cells))],
-        "z/train_flg.csv": ["\ufeffFLAG\tUSRID\tFLAG\r", "1\t0\tx\r", "0\t001\t\r", "1\t1\t", "01\t2\t", "\r", "1\t3\t"],
-        "Z/train_flg.csv": ["USRID\tFLAG", "3\t0", "2\t1\r\r", "9" * 18 + "\t1", "9" * 19 + "\t1", "-2\t1", "\ufeff2\t1"],
+        "z/train_flg.csv": ["﻿FLAG\tUSRID\tFLAG\r", "1\t0\tx\r", "0\t001\t\r", "1\t1\t", "01\t2\t", "1\t3\t"],
+        "Z/train_flg.csv": ["USRID\tFLAG", "3\t0", "\r", "2\t1\r\r", *(f"{user}\t1" for user in users)],
         "z/train_log.csv": ["USRID\tEVT_LBL", *(f"1\t{code}" for code in ODD_CODES if code and "\n" not in code)],
         "é/test_log.csv": ["EVT_LBL\tUSRID", *(f"{number}-1-2\t5" for number in range(50))],
         "headless/train_log.csv": [None, "1\t1-2-3"],

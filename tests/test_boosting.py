@@ -5,9 +5,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from buyodds.models import tuning
-from buyodds.models.boosting import Boosting, fit_boosted, fit_together
-from buyodds.models.layers import sigmoid
+from buyodds.models.boosted import tuning
+from buyodds.models.boosted.settings import Boosting
+from buyodds.models.boosted.training import fit_boosted, fit_together
+from buyodds.models.logistic import sigmoid
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import small_table
 from tests.support import frame, pairwise_auc

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from buyodds.operators.events import Vocabulary, split_codes, valid_events
-from buyodds.operators.sequences import with_sequences
+from buyodds.operators.sequences import joined_parts, with_sequences
 from buyodds.operators.users import dense_counts, with_counts
-from buyodds.plans import events, events_sql, user_tables
+from buyodds.plans import events, events_sql, user_tables, user_tables_sql
+from buyodds.plans.user_inputs import UserInputs
 from buyodds.runtime import small_table
 from buyodds.sources.schemas import ATTRIBUTES
 from tests.support import frame, read_text_files, run_sql, tuples
@@ -71,3 +72,13 @@ def test_the_sample_is_one_ordered_file_that_other_tools_can_read(spark, awkward
     written = read_text_files(folder.path("labelled_sample"))
     assert written.index.is_unique and written.usrid.tolist() == returned.usrid.tolist()
     assert [json.loads(cell) for cell in written.l2] == [tokens.tolist() for tokens in returned.l2]
+
+
+def test_a_long_history_goes_on_in_further_lines_and_files(spark, awkward_data, folder):
+    lines = UserInputs(spark, awkward_data).write_sample(folder, "sample", events_per_line=100)
+    written = read_text_files(folder.path("sample")).set_index(["usrid", "part"])
+    assert len(lines.inputFiles()) > 1 and written.index.is_monotonic_increasing
+    assert max(len(json.loads(cell)) for cell in written.l1) == 100
+    parts = lines.selectExpr("usrid", "part", *(f"from_json(l{k}, 'array<int>') AS l{k}" for k in (1, 2, 3)))
+    whole = run_sql(awkward_data, f"SELECT usrid, l1, l2, l3 FROM ({user_tables_sql.FEATURE_SAMPLE})")
+    assert tuples(joined_parts(parts)) == tuples(whole)

@@ -55,6 +55,11 @@ def test_tab_separated_inputs_give_what_the_tables_give(spark, tiny_data, tmp_pa
     assert_same_table(features, run_sql(tiny_data, user_tables_sql.USER_FEATURE_TABLE))
 
 
+def test_tab_separated_cells_are_read_leniently(spark, tmp_path):
+    (tmp_path / "train_flg.csv").write_bytes("\ufeffFLAG\tUSRID\r\n1.0\t1\r\nNA\t2\r\n0.5\t3\r\n".encode())
+    assert tuples(read_table(spark, str(tmp_path), "train_flg")) == [(None, 2), (None, 3), (1, 1)]
+
+
 def test_a_tab_separated_label_without_a_user_fails(spark, tmp_path):
     (tmp_path / "train_flg.csv").write_text("USRID\tFLAG\n1\t0\nnobody\t1\n")
     with pytest.raises(PySparkException, match="without a usable usrid"):
