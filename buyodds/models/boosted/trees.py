@@ -1,5 +1,6 @@
 """Binned features and the trees over them: the arithmetic that boosting does inside a task."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyodds.functions.literals import array, double
+from buyodds.functions.missing import unsigned_zero
+from buyodds.operators.ranking import Slices, values_at_ranks
 from buyodds.operators.vectors import FeatureSpace, batch_entries, vector_entries
+from buyodds.runtime import checkpoint
 
 QUANTILES = 32
 NO_SPLIT = 255
-_SKETCH_ACCURACY = 1000
 
 
 @dataclass(frozen=True)
@@ -25,11 +27,18 @@ class Bins:
 
     @classmethod
     def fit(cls, rows: DataFrame, space: FeatureSpace) -> "Bins":
-        """Cut at the quantiles of the listed values and at the gap, so that a rare count still gets its own bins."""
-        shares = array((double(i / QUANTILES) for i in range(1, QUANTILES)), "double")
-        quantiles = F.expr(f"approx_percentile(val, {shares}, {_SKETCH_ACCURACY})")
-        cuts = dict(vector_entries(rows).groupBy("idx").agg(quantiles).collect())
-        uppers = [np.unique([*cuts.get(feature, ()), space.gap, np.inf]) for feature in range(space.width)]
+        """Cut at the quantiles of the listed values and at the gap, so that a rare count still gets its own bins.
+
+        The quantiles are exact. Sketched ones would make the model depend on how the rows are partitioned.
+        """
+        entries = vector_entries(rows).selectExpr("idx", f"{unsigned_zero('val')} AS val")
+        frequencies = checkpoint(entries.groupBy("idx", "val").agg(F.expr("count(*) AS n")))
+        ranks = [f"n_total * {i} div {QUANTILES} + 1" for i in range(1, QUANTILES)]
+        quantiles = values_at_ranks(Slices.fit(frequencies, "val").assign(frequencies), ["idx"], "val", ranks)
+        cuts = defaultdict(list)
+        for feature, _, value in quantiles.collect():
+            cuts[feature].append(value)
+        uppers = [np.unique([*cuts[feature], space.gap, np.inf]) for feature in range(space.width)]
         return cls(space, np.repeat(np.arange(space.width), [len(part) for part in uppers]), np.concatenate(uppers))
 
     def locate(self, features: np.ndarray, values: np.ndarray | float) -> np.ndarray:

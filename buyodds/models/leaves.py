@@ -20,6 +20,9 @@ from buyodds.operators.sampling import balance
 from buyodds.runtime import checkpoint, concurrently, shared_folder
 from buyodds.sources.outputs import OutputFolder
 
+# The leaves were chosen on the rows that the regression sees, so their weights need strong shrinking.
+_LEAF_PENALTY = 1.0
+
 
 @dataclass(frozen=True)
 class LeafEncoder:
@@ -88,9 +91,7 @@ class RiskModel:
         filled = checkpoint(fills.shape(rows if balanced.isEmpty() else balanced, [label]))
         encoder = LeafEncoder.fit(filled, fills.names, label)
         indicators = CountVectorizer(inputCol="_categories", outputCol="features", binary=True)
-        regression = LogisticRegression(
-            labelCol=label, family="binomial", regParam=0.02, standardization=False, tol=1e-4
-        )
+        regression = LogisticRegression(labelCol=label, family="binomial", regParam=_LEAF_PENALTY, tol=1e-4)
         classifier = Pipeline(stages=[indicators, regression]).fit(_leaf_categories(encoder, filled, [label]))
         return cls(fills, encoder, classifier)
 

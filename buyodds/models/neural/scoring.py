@@ -30,7 +30,7 @@ def network_inputs(architecture: Architecture, space: FeatureSpace | None, batch
     return tokens, space.dense(batch) if architecture.head_layers else None
 
 
-def network_score(network: Network, space: FeatureSpace | None = None, batch_size: int = 256) -> Column:
+def network_score(network: Network, space: FeatureSpace | None = None, batch_size: int = 128) -> Column:
     """The network's probability of flag 1. ``space`` describes the tabular features, if it takes any."""
 
     def score(batch: pa.RecordBatch) -> np.ndarray:

@@ -34,7 +34,7 @@ from buyodds.models.shards import dealt, shard_count
 from buyodds.operators import thresholds
 from buyodds.operators.partitions import reduce_partitions
 from buyodds.operators.vectors import FeatureSpace, vector_entries
-from buyodds.runtime import small_table
+from buyodds.runtime import small_table, spread
 
 
 @dataclass(frozen=True)
@@ -79,8 +79,10 @@ class TrainedNetwork:
     def history(self, rows: DataFrame, label: str) -> DataFrame:
         """Per epoch, the size, log-loss and accuracy of the fitting and the ``held_out`` rows, from one scan."""
         scores = F.array(*(network_score(network, self.space) for network in self.epochs))
-        scored = rows.withColumn("scores", scores).selectExpr(
-            "held_out", f"{quoted(label)} AS label", "posexplode(scores) AS (done, score)"
+        scored = (
+            spread(rows)
+            .withColumn("scores", scores)
+            .selectExpr("held_out", f"{quoted(label)} AS label", "posexplode(scores) AS (done, score)")
         )
         sets = {"fit": "NOT held_out", "held_out": "held_out"}
         figures = (

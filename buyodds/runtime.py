@@ -49,6 +49,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def spread(stored: DataFrame) -> DataFrame:
+    """A stored or checkpointed table in at least one partition per core, for work that is heavy on every row."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() < cores else stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of fitted state or report rows. It goes through Arrow, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema)

@@ -6,8 +6,9 @@ overwritten: every attempt has a folder of its own and counts only once its mark
 time may write to a log.
 """
 
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +19,7 @@ from buyodds.runtime import concurrently, small_table
 from buyodds.sources import storage
 
 _MARKER = "_COMMITTED"
+_BATCHES_PER_SHELF = 500
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -56,8 +58,8 @@ class BatchLog:
 
     def next_batch(self) -> int:
         """The number after that of the last committed batch; 0 for a new log."""
-        batches = self._batches()
-        return int(batches[-1].split("-")[0]) + 1 if batches else 0
+        last = next(self._batches(), None)
+        return 0 if last is None else int(posixpath.basename(last).split("-")[0]) + 1
 
     def commit(self, batch_no: int, **rows: DataFrame) -> None:
         """Add one batch, given as rows by table name. A batch that is already committed is ignored."""
@@ -65,7 +67,7 @@ class BatchLog:
             raise ValueError(f"The log has no table {', '.join(sorted(unknown))}")
         if batch_no < self.next_batch():
             return
-        folder = f"{self.root}/{batch_no:012d}-{uuid.uuid4().hex}"
+        folder = f"{self.root}/{batch_no // _BATCHES_PER_SHELF:09d}/{batch_no:012d}-{uuid.uuid4().hex}"
         concurrently(self.spark, *(partial(part.write.parquet, f"{folder}/{name}") for name, part in rows.items()))
         storage.touch(self.spark, f"{folder}/{_MARKER}")
         if (batch_no + 1) % self.snapshot_after == 0:
@@ -76,12 +78,12 @@ class BatchLog:
 
     def has(self, name: str) -> bool:
         """Whether any committed batch has written to a table."""
-        return bool(self._live_parts(name))
+        return any(self._live_parts(name))
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The current state of a table; with ``only``, just the rows whose keys occur there."""
         table = self.tables[name]
-        paths = [storage.literal_glob(f"{self.root}/{part}") for part in self._live_parts(name)]
+        paths = [storage.literal_glob(part) for part in self._live_parts(name)]
         if not paths:
             return small_table(self.spark, [], table.schema)
         rows = self.spark.read.schema(table.schema).parquet(*paths)
@@ -89,13 +91,18 @@ class BatchLog:
             rows = rows.join(only, only.columns, "left_semi")
         return table.fold(rows) if table.fold and len(paths) > 1 else rows
 
-    def _batches(self) -> list[str]:
-        return [marker.split("/")[0] for marker in storage.find(self.spark, self.root, f"*/{_MARKER}")]
-
-    def _live_parts(self, name: str) -> list[str]:
-        """The table's last snapshot, if it has one, and its rows of every later batch."""
-        snapshots = storage.find(self.spark, self.root, f"*/{name}.snapshot/{_MARKER}")
-        covered = snapshots[-1].split("/")[0] if snapshots else ""
-        committed = {f"{batch}/{name}" for batch in self._batches() if batch > covered}
-        later = [part for part in storage.find(self.spark, self.root, f"*/{name}") if part in committed]
-        return [f"{covered}/{name}.snapshot", *later] if covered else later
+    def _batches(self) -> Iterator[str]:
+        """The committed batches' folders, newest first. Older shelves are listed only if the caller reads on."""
+        for shelf in reversed(storage.children(self.spark, self.root)):
+            for attempt in reversed(storage.children(self.spark, shelf)):
+                if storage.exists(self.spark, f"{attempt}/{_MARKER}"):
+                    yield attempt
+
+    def _live_parts(self, name: str) -> Iterator[str]:
+        """A table's rows of every batch back to its last snapshot, and that snapshot."""
+        for batch in self._batches():
+            if storage.exists(self.spark, f"{batch}/{name}.snapshot/{_MARKER}"):
+                yield f"{batch}/{name}.snapshot"
+                return
+            if storage.exists(self.spark, f"{batch}/{name}"):
+                yield f"{batch}/{name}"

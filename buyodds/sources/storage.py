@@ -27,9 +27,8 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern, relative to it and sorted."""
-    file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = file_system.globStatus(location) or []
-    return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted paths of what a folder holds; none if it is not there."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)

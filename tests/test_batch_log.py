@@ -31,6 +31,13 @@ def test_batches_fold_the_same_before_and_after_snapshots(spark, tmp_path):
     assert log.read("everything").count() == 6
 
 
+def test_batches_with_far_apart_numbers_are_all_found(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), TABLES)
+    for batch_no in (0, 499, 500, 12_000):
+        log.commit(batch_no, totals=small_table(spark, [("a", 1)], SCHEMA))
+    assert (log.next_batch(), tuples(log.read("totals"))) == (12_001, [("a", 4)])
+
+
 def test_a_failed_batch_leaves_no_trace_and_a_replayed_one_counts_once(spark, tmp_path):
     log, rows = BatchLog(spark, str(tmp_path), TABLES), small_table(spark, [("a", 1)], SCHEMA)
     with pytest.raises(PySparkException, match="machine lost"):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from buyodds.operators.lookup import Lookup
-from buyodds.operators.partitions import FAN_IN, reduce_partitions
+from buyodds.operators.partitions import FAN_IN, reduce_and_conclude, reduce_partitions
 from buyodds.operators.ranking import SLICE, Slices, running_totals, values_at_ranks
 from buyodds.plans import evaluation, events, order_columns
 from buyodds.runtime import shared_folder, small_table
@@ -43,6 +43,16 @@ def test_summaries_merge_by_levels_in_partition_order(spark):
     assert reduce_partitions(spark.range(0, 2, 1, 2).where("id < 0"), 2, summarise, operator.add) is None
 
 
+def test_each_slot_gets_its_own_conclusion(spark):
+    partitions = FAN_IN + 3
+
+    def summarise(batch):
+        return [[number for number in batch["id"].to_pylist() if number % 2 == slot] for slot in (0, 1)]
+
+    outcomes = reduce_and_conclude(spark.range(0, 100, 1, partitions), partitions, summarise, operator.add, [list, sum])
+    assert outcomes == [list(range(0, 100, 2)), 2500]
+
+
 def test_slices_stay_even_when_values_crowd_together(spark):
     rows = spark.range(20_000).selectExpr("if(id % 100 = 0, id, 0.5D + id * 1e-13) AS score")
     sizes = Slices.fit(rows, "score").assign(rows).groupBy(SLICE).count()
