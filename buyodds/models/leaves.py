@@ -13,11 +13,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from buyodds.functions.literals import quoted
+from buyodds.models.shards import dealt, shard_count
 from buyodds.operators.columns import align_features, unpack_columns
 from buyodds.operators.encoding import fill_constant
 from buyodds.operators.imputation import Fills
 from buyodds.operators.sampling import balance
-from buyodds.runtime import checkpoint, concurrently, shared_folder
+from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
 
 # The leaves were chosen on the rows that the regression sees, so their weights need strong shrinking.
@@ -32,11 +33,19 @@ class LeafEncoder:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: Sequence[str], label: str, trees: int = 40, depth: int = 5, rate: float = 0.1
+        cls,
+        rows: DataFrame,
+        key: str,
+        label: str,
+        features: Sequence[str],
+        trees: int = 40,
+        depth: int = 5,
+        rate: float = 0.1,
     ) -> "LeafEncoder":
-        """Fit to a 0/1 label, reading null, NaN and infinity as the sentinel."""
-        # MLlib cuts its growing lineage with checkpoints only if the session has a folder for them.
-        shared_folder(rows.sparkSession)
+        """Fit to a 0/1 label, reading null, NaN and infinity as the sentinel.
+
+        MLlib draws its bin edges partition by partition, so the rows are first dealt into a repeatable layout.
+        """
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         booster = GBTClassifier(
             featuresCol="_features",
@@ -47,7 +56,9 @@ class LeafEncoder:
             stepSize=rate,
             seed=0,
         )
-        return cls(Pipeline(stages=[assembler, booster]).fit(fill_constant(align_features(rows, [label], features))))
+        inputs = fill_constant(align_features(rows, [key, label], features))
+        with dealt(inputs, key, [quoted(name) for name in (label, *features)], shard_count(rows.count())) as shards:
+            return cls(Pipeline(stages=[assembler, booster]).fit(shards))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "LeafEncoder":
@@ -88,8 +99,8 @@ class RiskModel:
         """Learn fills from all these rows, and the rest from a class-balanced part of them if they have two classes."""
         fills = Fills.fit(rows)
         balanced = balance(rows, key, label, max_ratio, seed)
-        filled = checkpoint(fills.shape(rows if balanced.isEmpty() else balanced, [label]))
-        encoder = LeafEncoder.fit(filled, fills.names, label)
+        filled = checkpoint(fills.shape(rows if balanced.isEmpty() else balanced, [key, label]))
+        encoder = LeafEncoder.fit(filled, key, label, fills.names)
         indicators = CountVectorizer(inputCol="_categories", outputCol="features", binary=True)
         regression = LogisticRegression(labelCol=label, family="binomial", regParam=_LEAF_PENALTY, tol=1e-4)
         classifier = Pipeline(stages=[indicators, regression]).fit(_leaf_categories(encoder, filled, [label]))

@@ -55,7 +55,10 @@ def _partition_by(columns: Sequence[str]) -> str:
 def slice_offsets(
     sliced: DataFrame, groups: Sequence[str], measures: Sequence[str], descending: bool = False
 ) -> DataFrame:
-    """Per group and slice, each measure's sum ``_within`` the slice, ``_before`` it and in ``_total``."""
+    """Per group and slice, each measure's sum ``_within`` the slice, ``_before`` it and in ``_total``.
+
+    This is the only step that sees a whole group, as at most ``slice_count`` rows.
+    """
     totals = sliced.groupBy(*groups, SLICE).agg(*(F.expr(f"sum({name}) AS {name}_within") for name in measures))
     group = _partition_by(groups)
     so_far = f"{group} ORDER BY {SLICE} {'DESC' if descending else 'ASC'}"

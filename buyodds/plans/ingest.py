@@ -9,17 +9,17 @@ from buyodds.functions.event_codes import count_name
 from buyodds.operators.events import token_counts, valid_events
 from buyodds.operators.users import GAP
 from buyodds.runtime import concurrently
-from buyodds.sources.batch_log import BatchLog, LoggedTable
+from buyodds.sources.batch_log import LoggedTable
 from buyodds.sources.deliveries import (
     ATTRIBUTE_FILES,
+    FILE_KINDS,
     LABEL_FILES,
     LOG_FILES,
-    QUARANTINE,
-    SEEN_FILES,
+    DeliveryLog,
     FileKind,
+    ParsedLines,
     lines_of,
     parse_lines,
-    take_in_new_files,
 )
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table
@@ -28,10 +28,9 @@ from buyodds.streaming.counts import TOKEN_COUNTS
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, name: str) -> DataFrame:
     """Add the files that are new to the typed table ``name``, with their bad lines in quarantine, and return it."""
-    tables = {"rows": LoggedTable(kind.schema), "quarantine": QUARANTINE, "files": SEEN_FILES}
-    log = BatchLog(spark, OutputFolder(spark, output_dir).path(name), tables)
+    log = DeliveryLog(spark, OutputFolder(spark, output_dir).path(name), rows=LoggedTable(kind.schema))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), kind)
-    take_in_new_files(log, lines, kind, lambda accepted: {"rows": accepted})
+    log.take_in(lines, kind, lambda accepted: {"rows": accepted})
     return log.read("rows")
 
 
@@ -50,6 +49,20 @@ def ingest_label_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     return _ingest(spark, data_dir, output_dir, LABEL_FILES, "delivered_labels")
 
 
+def _parse_all_kinds(spark: SparkSession, data_dir: str, side: str | None = None) -> list[ParsedLines]:
+    lines = read_table(spark, data_dir, "delivery_lines")
+    return concurrently(spark, *(partial(parse_lines, lines_of(lines, kind, side), kind) for kind in FILE_KINDS))
+
+
+def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivered file's data lines by ``outcome``, ``accepted`` or why not, before taking anything in."""
+    outcomes = []
+    for parsed in _parse_all_kinds(spark, data_dir):
+        outcomes.append(parsed.accepted.selectExpr("file_name", "'accepted' AS outcome"))
+        outcomes.append(parsed.rejected.selectExpr("file_name", "reason AS outcome"))
+    return reduce(DataFrame.unionByName, outcomes).groupBy("file_name", "outcome").agg(F.expr("count(*) AS n"))
+
+
 def _last_per_user(accepted: DataFrame, column: str) -> DataFrame:
     return accepted.groupBy("usrid").agg(F.expr(f"max_by({column}, struct(file_name, line_no)) AS {column}"))
 
@@ -59,9 +72,7 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
     A user's last delivered attributes and flag hold. Writes ``delivery_features`` and ``quarantine``.
     """
-    lines, folder = read_table(spark, data_dir, "delivery_lines"), OutputFolder(spark, output_dir)
-    kinds = ATTRIBUTE_FILES, LABEL_FILES, LOG_FILES
-    parsed = concurrently(spark, *(partial(parse_lines, lines_of(lines, kind, "train"), kind) for kind in kinds))
+    parsed, folder = _parse_all_kinds(spark, data_dir, "train"), OutputFolder(spark, output_dir)
     attributes, flags, events = (part.accepted for part in parsed)
     used = F.expr("sort_array(collect_list(struct(lvl, token, n))) AS used")
     counts = token_counts(events).groupBy("usrid").agg(used)
@@ -87,10 +98,9 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored ``event_counts`` current: count the training log once, then add each delivered file once."""
-    tables = {"counts": TOKEN_COUNTS, "quarantine": QUARANTINE, "files": SEEN_FILES}
-    log = BatchLog(spark, OutputFolder(spark, output_dir).path("event_counts"), tables)
+    log = DeliveryLog(spark, OutputFolder(spark, output_dir).path("event_counts"), counts=TOKEN_COUNTS)
     if log.next_batch() == 0:
         log.commit(0, counts=token_counts(valid_events(read_table(spark, data_dir, "train_log"))))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "train")
-    take_in_new_files(log, lines, LOG_FILES, lambda events: {"counts": token_counts(events)})
+    log.take_in(lines, LOG_FILES, lambda events: {"counts": token_counts(events)})
     return log.read("counts")

@@ -45,6 +45,26 @@ ACCEPTED_LABEL_LINES = f"WITH {_DELIVERIES_CTE} SELECT * FROM label_lines"
 
 ACCEPTED_LOG_LINES = f"WITH {_DELIVERIES_CTE} SELECT * FROM log_lines"
 
+LINE_OUTCOMES = f"""
+WITH {_DELIVERIES_CTE}, kinds(suffix, needed, bad_value) AS (
+    VALUES ('_agg.csv', ['USRID'] || ['V' || i FOR i IN range(1, 31)], 'bad_number'),
+           ('_flg.csv', ['USRID', 'FLAG'], 'bad_flag'),
+           ('_log.csv', ['USRID', 'EVT_LBL'], 'bad_code')
+), accepted AS (
+    SELECT file_name, line_no, true AS is_accepted
+    FROM (FROM attribute_lines UNION ALL BY NAME FROM label_lines UNION ALL BY NAME FROM log_lines)
+)
+SELECT file_name,
+       CASE WHEN is_accepted THEN 'accepted' WHEN headers.names IS NULL THEN 'no_header'
+            WHEN NOT list_has_all(headers.names, needed) THEN 'bad_header'
+            WHEN len(string_split(line, chr(9))) != len(headers.names) THEN 'field_count'
+            WHEN usrid IS NULL THEN 'bad_user' ELSE bad_value END AS outcome,
+       count(*) AS n
+FROM split_lines JOIN kinds ON right(file_name, 8) = suffix LEFT JOIN headers USING (file_name)
+LEFT JOIN records USING (file_name, line_no) LEFT JOIN accepted USING (file_name, line_no)
+WHERE line_no > 1 AND line != '' GROUP BY ALL
+"""
+
 DELIVERY_FEATURE_TABLE = f"""
 WITH {_DELIVERIES_CTE}
 SELECT usrid, flag, [coalesce(v, -1) FOR v IN attributes] AS attributes,

@@ -14,8 +14,8 @@ from buyodds.operators.sampling import holdout_conditions
 from buyodds.operators.sequences import event_tails, pad_recent
 from buyodds.plans.user_inputs import SCORING_TABLES, SEED, TRAINING_TABLES, UserInputs, split_users
 from buyodds.runtime import checkpoint, concurrently, small_table
-from buyodds.sources.batch_log import BatchLog, LoggedTable, upserted
-from buyodds.sources.deliveries import LOG_FILES, QUARANTINE, SEEN_FILES, lines_of, take_in_new_files
+from buyodds.sources.batch_log import LoggedTable, upserted
+from buyodds.sources.deliveries import LOG_FILES, DeliveryLog, lines_of
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table
 from buyodds.streaming.sequences import extended_tails, tails_table
@@ -138,13 +138,12 @@ def upsert_network_scores(spark: SparkSession, data_dir: str, output_dir: str |
     The first run scores all test users. Each user's latest events are stored too, so the log is read only once.
     """
     score, order = network_score(stored_network(spark, data_dir)), ["file_name", "line_no"]
-    tables = {
-        "scores": LoggedTable("usrid bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")),
-        "tails": tails_table("file_name string, line_no bigint"),
-        "quarantine": QUARANTINE,
-        "files": SEEN_FILES,
-    }
-    log = BatchLog(spark, OutputFolder(spark, output_dir).path("network_scores"), tables)
+    log = DeliveryLog(
+        spark,
+        OutputFolder(spark, output_dir).path("network_scores"),
+        scores=LoggedTable("usrid bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")),
+        tails=tails_table("file_name string, line_no bigint"),
+    )
 
     def scores_of(tails: DataFrame) -> DataFrame:
         return pad_recent(tails).withColumn("rst", score).selectExpr("usrid", "rst", f"{log.next_batch()}L AS batch_no")
@@ -160,5 +159,5 @@ def upsert_network_scores(spark: SparkSession, data_dir: str, output_dir: str |
         first = checkpoint(event_tails(events, order))
         log.commit(0, tails=first, scores=scores_of(inputs.user_ids("test").join(first, "usrid", "left")))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "test")
-    take_in_new_files(log, lines, LOG_FILES, rescore)
+    log.take_in(lines, LOG_FILES, rescore)
     return log.read("scores").selectExpr("usrid", "rst", "batch_no > 0 AS refreshed")

@@ -66,7 +66,7 @@ def order_feature_preparation(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def _fit_and_save_leaves(orders: DataFrame, folder: OutputFolder) -> LeafEncoder:
-    encoder = LeafEncoder.fit(orders, columns_of_type(orders, "double"), "label")
+    encoder = LeafEncoder.fit(orders, "order_id", "label", columns_of_type(orders, "double"))
     encoder.save(folder)
     return encoder
 

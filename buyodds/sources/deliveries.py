@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.event_codes import LEVELS, code_token, is_valid_code
 from buyodds.functions.literals import array, text
@@ -18,8 +18,8 @@ MISSING_SPELLINGS = ("", "NA", "NaN", "null")
 _USER_PATTERN = r"\A[0-9]{1,18}\z"
 _NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
-QUARANTINE = LoggedTable("file_name string, line_no bigint, reason string, line_text string")
-SEEN_FILES = LoggedTable("file_name string", lambda files: files.distinct())
+_QUARANTINE = LoggedTable("file_name string, line_no bigint, reason string, line_text string")
+_SEEN_FILES = LoggedTable("file_name string", lambda files: files.distinct())
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,7 @@ LABEL_FILES = FileKind(
     columns=("try_cast(cells[0] AS int) AS flag",),
     column_types="flag int",
 )
+FILE_KINDS = (ATTRIBUTE_FILES, LABEL_FILES, LOG_FILES)
 
 
 @dataclass(frozen=True)
@@ -115,7 +116,7 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
     )
     body = lines.where("line_no > 1 AND line != ''").selectExpr("*", r"split(line, '\t') AS fields")
     located = Lookup.measure(checkpoint(_layouts(lines, kind))).join(body, ["file_name"], "left")
-    judged = located.selectExpr(
+    checked = located.selectExpr(
         "*",
         "try_element_at(fields, user_place) AS user_cell",
         "transform(places, place -> try_element_at(fields, place)) AS cells",
@@ -128,7 +129,7 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
                  WHEN ({kind.is_valid}) IS NOT TRUE THEN {text(kind.invalid_reason)} END AS reason""",
     )
     parsed = checkpoint(
-        judged.selectExpr(
+        checked.selectExpr(
             "file_name",
             "line_no",
             "try_cast(user_cell AS bigint) AS usrid",
@@ -143,17 +144,23 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
     )
 
 
-def take_in_new_files(
-    log: BatchLog, lines: DataFrame, kind: FileKind, changes: Callable[[DataFrame], Mapping[str, DataFrame]]
-) -> None:
-    """Parse the files that the log has not seen, and commit the ``changes`` that their accepted rows cause.
+class DeliveryLog(BatchLog):
+    """Tables fed by delivered files, together with the ``files`` taken in and the ``quarantine`` of their bad lines."""
 
-    The same batch adds to the log's ``files`` and ``quarantine``, so a file takes effect once or not at all.
-    """
-    if log.has("files"):
-        lines = Lookup.measure(log.read("files")).join(lines, ["file_name"], "left_anti")
-        if lines.isEmpty():
-            return
-    parsed = parse_lines(lines, kind)
-    files = lines.select("file_name").distinct()
-    log.commit(log.next_batch(), files=files, quarantine=parsed.rejected, **changes(parsed.accepted))
+    def __init__(self, spark: SparkSession, root: str, **tables: LoggedTable):
+        super().__init__(spark, root, {**tables, "files": _SEEN_FILES, "quarantine": _QUARANTINE})
+
+    def take_in(
+        self, lines: DataFrame, kind: FileKind, changes: Callable[[DataFrame], Mapping[str, DataFrame]]
+    ) -> None:
+        """Parse the files not seen before, and commit the ``changes`` that their accepted rows cause.
+
+        The same batch records the files' names, so a file takes effect once or not at all.
+        """
+        if self.has("files"):
+            lines = Lookup.measure(self.read("files")).join(lines, ["file_name"], "left_anti")
+            if lines.isEmpty():
+                return
+        parsed = parse_lines(lines, kind)
+        files = lines.select("file_name").distinct()
+        self.commit(self.next_batch(), files=files, quarantine=parsed.rejected, **changes(parsed.accepted))

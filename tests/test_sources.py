@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from buyodds.plans import events, events_sql, ingest, ingest_sql, user_tables, user_tables_sql
 from buyodds.runtime import small_table
-from buyodds.sources.deliveries import LABEL_FILES, parse_lines
+from buyodds.sources.deliveries import LABEL_FILES, DeliveryLog, parse_lines
 from buyodds.sources.schemas import REQUIRED_COLUMNS, SchemaError, conform
 from buyodds.sources.tables import read_table
 from tests.support import assert_same_table, run_sql, session_settings, tuples
@@ -91,13 +91,15 @@ def test_rejected_lines_are_explained(spark):
 
 
 def test_ingesting_again_adds_only_new_files(spark, tmp_path, folder):
-    write_deliveries(tmp_path, {"d 1+/train_flg.csv": ["USRID\tFLAG", "1\t1", "1\t1"]})
+    write_deliveries(tmp_path, {"d 1+/train_flg.csv": ["USRID\tFLAG", "1\t1", "1\t1", "1\tyes"]})
     first = [("d 1+/train_flg.csv", 2, 1, 1), ("d 1+/train_flg.csv", 3, 1, 1)]
     for _ in range(2):
         assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == first
     write_deliveries(tmp_path, {"d2/train_flg.csv": ["FLAG\tUSRID", "0\t2"]})
     both = [*first, ("d2/train_flg.csv", 2, 2, 0)]
     assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == both
+    quarantine = DeliveryLog(spark, folder.path("delivered_labels")).read("quarantine")
+    assert tuples(quarantine) == [("d 1+/train_flg.csv", 4, "bad_flag", "1\tyes")]
 
 
 def test_deliveries_merge_into_counts_once_and_in_any_order(spark, tmp_path, folder):

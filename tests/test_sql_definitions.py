@@ -41,6 +41,7 @@ DEFINITIONS = {
     ingest.ingest_attribute_files: ingest_sql.ACCEPTED_ATTRIBUTE_LINES,
     ingest.ingest_log_files: ingest_sql.ACCEPTED_LOG_LINES,
     ingest.ingest_label_files: ingest_sql.ACCEPTED_LABEL_LINES,
+    ingest.delivery_quality_report: ingest_sql.LINE_OUTCOMES,
     ingest.delivery_feature_table: ingest_sql.DELIVERY_FEATURE_TABLE,
     ingest.merge_event_counts: ingest_sql.MERGED_EVENT_COUNTS,
     order_columns.prune_columns: order_columns_sql.PRUNED_COLUMNS,
