@@ -78,14 +78,18 @@ def test_the_weight_search_is_exact_when_runs_span_many_slices(spark):
         assert steps.step[steps.is_best].tolist() == [expected.argmax()]
 
 
-def test_the_estimated_weight_is_nearly_best_when_a_run_spans_several_blocks(spark):
+def test_the_estimated_weight_is_nearly_best_when_runs_span_many_blocks(spark):
     rng = np.random.default_rng(4)
-    label = rng.integers(2, size=20_000)
-    rows = scored_runs(spark, only=(label, *(label + rng.normal(size=(2, 20_000)) * [[1], [2]])))
-    exact = frame(blending.weight_search(rows, "run")).set_index("weight").auc
-    estimate = blending.estimated_best_weight(rows, "run").first()
-    assert estimate.n == 20_000 and estimate.auc != exact[estimate.weight]
-    assert [exact.max(), estimate.auc] == pytest.approx([exact[estimate.weight]] * 2, abs=0.001)
+    shares = {"even": 0.5, "uneven": 0.9, "rare": 0.0002, "one class": 0}
+    labels = {name: (rng.random(20_000) < share).astype(int) for name, share in shares.items()}
+    runs = {name: (label, *(label + rng.normal(size=(2, 20_000)) * [[1], [2]])) for name, label in labels.items()}
+    rows = scored_runs(spark, **runs)
+    exact = frame(blending.weight_search(rows, "run")).set_index(["run", "weight"]).auc
+    estimates = blending.estimated_best_weight(rows, "run", block_rows=2000).collect()
+    assert sorted(estimate[:2] for estimate in estimates) == [("even", 20_000), ("rare", 20_000), ("uneven", 20_000)]
+    for name, _, weight, auc in estimates:
+        assert (auc == exact[name, weight]) == (name == "rare")
+        assert [exact[name].max(), auc] == pytest.approx([exact[name, weight]] * 2, abs=0.001)
 
 
 def test_the_estimated_weight_is_exact_for_small_runs(spark, awkward_data):
