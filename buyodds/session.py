@@ -10,6 +10,10 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        # The JVM never compiles a longer method, and a projection over a feature table easily makes one.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
+        # A sketch per token or column fits into memory; by default Spark falls back to sorting beyond 128 of them.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "1024")
     )
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)

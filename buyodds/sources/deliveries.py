@@ -4,10 +4,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from buyodds.functions.event_codes import LEVELS, code_token, is_valid_code
 from buyodds.functions.literals import array, text
-from buyodds.functions.missing import is_finite
 from buyodds.operators.lookup import Lookup
 from buyodds.runtime import checkpoint
 from buyodds.sources.batch_log import BatchLog, LoggedTable
@@ -16,7 +16,9 @@ from buyodds.sources.schemas import ATTRIBUTES
 # How deliveries spell a missing attribute, a user id and a decimal number.
 MISSING_SPELLINGS = ("", "NA", "NaN", "null")
 _USER_PATTERN = r"\A[0-9]{1,18}\z"
-_NUMBER_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ATTRIBUTE_PATTERN = f"(?:{'|'.join([_NUMBER_PATTERN, *MISSING_SPELLINGS])})"
+_ATTRIBUTES_PATTERN = rf"\A{_ATTRIBUTE_PATTERN}(?:\t{_ATTRIBUTE_PATTERN})*\z"
 
 _QUARANTINE = LoggedTable("file_name string, line_no bigint, reason string, line_text string")
 _SEEN_FILES = LoggedTable("file_name string", lambda files: files.distinct())
@@ -26,8 +28,8 @@ _SEEN_FILES = LoggedTable("file_name string", lambda files: files.distinct())
 class FileKind:
     """One kind of delivered file.
 
-    ``fields`` are the header names needed besides USRID. ``is_valid`` and ``columns`` are SQL over ``cells``,
-    the array of a line's values for those fields.
+    ``fields`` are the header names needed besides USRID. ``columns`` are SQL over ``cells``, the array of a
+    line's values for those fields, and ``is_valid`` is SQL over both.
     """
 
     suffix: str
@@ -43,15 +45,13 @@ class FileKind:
         return f"file_name string, line_no bigint, usrid bigint, {self.column_types}"
 
 
-_IS_MISSING = f"cell IN ({', '.join(map(text, MISSING_SPELLINGS))})"
-_IS_NUMBER = f"cell RLIKE {text(_NUMBER_PATTERN)} AND {is_finite('try_cast(cell AS double)')}"
-
 ATTRIBUTE_FILES = FileKind(
     suffix="_agg.csv",
     fields=tuple(name.upper() for name in ATTRIBUTES),
-    is_valid=f"forall(cells, cell -> {_IS_MISSING} OR {_IS_NUMBER})",
+    is_valid=rf"""array_join(cells, '\t') RLIKE {text(_ATTRIBUTES_PATTERN)}
+                  AND arrays_overlap(attributes, array(double('inf'), double('-inf'))) IS NOT TRUE""",
     invalid_reason="bad_number",
-    columns=(f"transform(cells, cell -> if({_IS_MISSING}, NULL, try_cast(cell AS double))) AS attributes",),
+    columns=("transform(cells, cell -> nanvl(try_cast(cell AS double), NULL)) AS attributes",),
     column_types="attributes array<double>",
 )
 LOG_FILES = FileKind(
@@ -101,6 +101,7 @@ def _layouts(lines: DataFrame, kind: FileKind) -> DataFrame:
         "size(names) AS n_fields",
         f"{place('USRID')} AS user_place",
         f"{array(map(place, kind.fields), 'int')} AS places",
+        "user_place IS NOT NULL AND forall(places, place -> place IS NOT NULL) AS header_fits",
     )
 
 
@@ -116,27 +117,17 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
     )
     body = lines.where("line_no > 1 AND line != ''").selectExpr("*", r"split(line, '\t') AS fields")
     located = Lookup.measure(checkpoint(_layouts(lines, kind))).join(body, ["file_name"], "left")
-    checked = located.selectExpr(
-        "*",
-        "try_element_at(fields, user_place) AS user_cell",
-        "transform(places, place -> try_element_at(fields, place)) AS cells",
-    ).selectExpr(
-        "*",
-        f"""CASE WHEN n_fields IS NULL THEN 'no_header'
-                 WHEN user_place IS NULL OR exists(places, place -> place IS NULL) THEN 'bad_header'
-                 WHEN size(fields) != n_fields THEN 'field_count'
-                 WHEN NOT user_cell RLIKE {text(_USER_PATTERN)} THEN 'bad_user'
-                 WHEN ({kind.is_valid}) IS NOT TRUE THEN {text(kind.invalid_reason)} END AS reason""",
-    )
+    cells = ", ".join(f"try_element_at(fields, places[{number}])" for number in range(len(kind.fields)))
+    reason = f"""CASE WHEN header_fits IS NULL THEN 'no_header'
+                      WHEN NOT header_fits THEN 'bad_header'
+                      WHEN size(fields) != n_fields THEN 'field_count'
+                      WHEN NOT user_cell RLIKE {text(_USER_PATTERN)} THEN 'bad_user'
+                      WHEN ({kind.is_valid}) IS NOT TRUE THEN {text(kind.invalid_reason)} END"""
     parsed = checkpoint(
-        checked.selectExpr(
-            "file_name",
-            "line_no",
-            "try_cast(user_cell AS bigint) AS usrid",
-            *kind.columns,
-            "reason",
-            "if(reason IS NULL, NULL, line) AS line_text",
-        )
+        located.selectExpr("*", "try_element_at(fields, user_place) AS user_cell", f"array({cells}) AS cells")
+        .selectExpr("*", "try_cast(user_cell AS bigint) AS usrid", *kind.columns)
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(*StructType.fromDDL(kind.schema).names, "reason", "if(reason IS NULL, NULL, line) AS line_text")
     )
     return ParsedLines(
         accepted=parsed.where("reason IS NULL").drop("reason", "line_text"),
