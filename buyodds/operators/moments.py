@@ -14,19 +14,32 @@ from buyodds.runtime import parallelism
 
 
 def _summarise(values: np.ndarray) -> dict:
-    """Centred cross products, with each mean as an ``offset`` from the least value, so huge means cost no precision."""
-    low = values.min(axis=0)
-    centred = values - low
-    offset = centred.mean(axis=0)
-    centred -= offset
-    return {"n": len(values), "low": low, "offset": offset, "scatter": centred.T @ centred}
+    """A batch's centred cross products.
+
+    Each column is in units of ``2 ** exponent``, so that squares neither overflow nor vanish, and its mean is an
+    ``offset`` from its least value, so that a huge mean costs no precision.
+    """
+    exponent = np.frexp(np.abs(values).max(axis=0, initial=np.finfo(float).tiny))[1]
+    centred = values * np.ldexp(1.0, -exponent)
+    centred -= (low := centred.min(axis=0))
+    centred -= (offset := centred.mean(axis=0))
+    return {"n": len(values), "exponent": exponent, "low": low, "offset": offset, "scatter": centred.T @ centred}
+
+
+def _in_units(summary: dict, exponent: np.ndarray) -> dict:
+    factor = np.ldexp(1.0, summary["exponent"] - exponent)
+    scatter = summary["scatter"] * np.outer(factor, factor)
+    return summary | {"low": summary["low"] * factor, "offset": summary["offset"] * factor, "scatter": scatter}
 
 
 def _merge(left: dict, right: dict) -> dict:
+    exponent = np.maximum(left["exponent"], right["exponent"])
+    left, right = _in_units(left, exponent), _in_units(right, exponent)
     n, low = left["n"] + right["n"], np.minimum(left["low"], right["low"])
     shift = (right["low"] - left["low"]) + (right["offset"] - left["offset"])
     return {
         "n": n,
+        "exponent": exponent,
         "low": low,
         "offset": (left["low"] - low) + left["offset"] + shift * right["n"] / n,
         "scatter": left["scatter"] + right["scatter"] + np.outer(shift, shift) * (left["n"] * right["n"] / n),
@@ -59,7 +72,7 @@ class Moments:
             return cls(names, np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names))))
         length = np.sqrt(totals["scatter"].diagonal())
         scale = np.divide(1, length, out=np.zeros_like(length), where=length > 0)
-        mean, spread = totals["low"] + totals["offset"], length / np.sqrt(totals["n"])
+        mean, spread = np.ldexp([totals["low"] + totals["offset"], length / np.sqrt(totals["n"])], totals["exponent"])
         return cls(names, mean, spread, totals["scatter"] * np.outer(scale, scale))
 
     @classmethod

@@ -47,19 +47,17 @@ def constant_report(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def correlations(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """Each column's Pearson ``r`` with the label over the ``n_pairs`` rows where both are finite; null if undefined.
 
-    Values are first moved next to 0 by subtracting the column's minimum, so a huge mean costs no precision.
+    Values are first mapped onto 0 to 1, so neither a huge mean nor an extreme scale costs precision.
     """
     labelled = rows.selectExpr("*", f"double({quoted(label)}) AS _label").where(is_finite("_label"))
     pairs = long_values(labelled, names, keep=["_label"]).where(is_finite("val"))
-    lows = pairs.groupBy("feature").agg(F.expr("min(val) AS low"))
+    ranges = pairs.groupBy("feature").agg(F.expr("min(val) AS low"), F.expr("max(val) AS high"))
     statistics = (
         # The broadcast has one row per column.
-        pairs.join(F.broadcast(lows), "feature")
+        pairs.join(F.broadcast(ranges), "feature")
+        .selectExpr("feature", "try_divide(val / 2 - low / 2, high / 2 - low / 2) AS x", "_label AS y")
         .groupBy("feature")
-        .agg(
-            F.expr("count(*) AS n_pairs"),
-            F.expr("try_divide(covar_pop(val - low, _label), stddev_pop(val - low) * stddev_pop(_label)) AS r"),
-        )
+        .agg(F.expr("count(*) AS n_pairs"), F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"))
     )
     return for_every_feature(statistics, names).selectExpr(
         "feature", "coalesce(n_pairs, 0) AS n_pairs", "if(abs(r) > 1, signum(r), r) AS r"

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from buyodds.models.boosted import tuning
+from buyodds.models.boosted import training, tuning
 from buyodds.models.boosted.settings import Boosting
 from buyodds.models.boosted.training import fit_boosted, fit_together
 from buyodds.models.logistic import sigmoid
@@ -88,6 +88,18 @@ def test_held_out_labels_and_row_order_do_not_shape_the_trees(rows):
     assert first.n_trees == 25 and (scores(rows, first) == scores(rows, second)).all()
 
 
+def test_losing_the_cached_rows_changes_nothing(spark, rows, monkeypatch):
+    settings, scan = Boosting(max_trees=3, max_depth=2, stop_on=None), training.reduce_and_conclude
+    undisturbed = scores(rows, fit_boosted(rows, "id", "y", SPACE, settings))
+
+    def scan_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return scan(*arguments)
+
+    monkeypatch.setattr(training, "reduce_and_conclude", scan_after_loss)
+    assert (scores(rows, fit_boosted(rows, "id", "y", SPACE, settings)) == undisturbed).all()
+
+
 def test_a_single_class_gives_one_tree_without_importance(spark, rows):
     model = fit_boosted(rows.where("y = 0"), "id", "y", SPACE, Boosting(max_depth=1))
     assert (model.n_trees, len(model.progress), model.progress[0].held_out_auc) == (1, 31, None)

@@ -69,10 +69,12 @@ def test_correlation_and_significance_on_a_known_design(spark, cube):
     assert without_dropped(cube, pearson_report(cube, ["a", "b", "c"], "y")).columns == ["a", "b", "y"]
 
 
-def test_a_huge_mean_does_not_disturb_correlations(spark, cube):
-    shifted = cube.selectExpr("a + 1e15 AS a", "y")
-    assert pearson_report(shifted, ["a"], "y").first().r == pytest.approx(2 / math.sqrt(13), rel=1e-12)
-    assert Moments.of_columns(shifted, ["a", "y"]).correlation[0, 1] == pytest.approx(2 / math.sqrt(13), rel=1e-12)
+@pytest.mark.parametrize(("changed", "spread"), [("a + 1e15", 1), ("a * 1.7e308", 1.7e308), ("a * 1e-250", 1e-250)])
+def test_a_huge_mean_or_an_extreme_scale_does_not_disturb_correlations(cube, changed, spread):
+    rows, expected = cube.selectExpr(f"{changed} AS a", "y"), pytest.approx(2 / math.sqrt(13), rel=1e-12)
+    moments = Moments.of_columns(rows, ["a", "y"])
+    assert pearson_report(rows, ["a"], "y").first().r == expected
+    assert (moments.correlation[0, 1], moments.spread[0] / spread) == (expected, pytest.approx(1, rel=1e-12))
 
 
 def test_p_values_equal_the_integrated_density(spark, any_data):
