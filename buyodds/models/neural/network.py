@@ -76,6 +76,7 @@ class Architecture:
         return stack(x, first, len(self.head_layers), self.head_dropout)
 
 
+# Layer widths of the four standard networks.
 PERCEPTRON = Architecture(head_layers=(128, 16))
 SEQUENCE = Architecture(embedding=50)
 HYBRID = Architecture(embedding=40, head_layers=(256, 16), batch_norm=True)

@@ -52,6 +52,7 @@ class Schedule:
     steps_per_wave: int = 256
 
 
+# Epochs, batch sizes and learning rates of the four standard networks.
 SCHEDULES = {
     PERCEPTRON: Schedule(epochs=8, batch_size=64, rate=0.001),
     SEQUENCE: Schedule(epochs=5),
@@ -116,16 +117,25 @@ def starting_weights(architecture: Architecture, tabular_width: int, log_odds: f
 
 def _input_scaling(rows: DataFrame, n_rows: int, space: FeatureSpace) -> Weights:
     """Each feature's mean and spread. Whole numbers are never stretched, lest a rare count swamp the others."""
-    listed = vector_entries(rows).groupBy("idx")
-    statistics = listed.agg(F.count("*"), F.avg("val"), F.var_pop("val"), F.expr("bool_and(val = rint(val))"))
-    centre, spread = np.full((1, space.width), float(space.gap)), np.ones((1, space.width))
+    statistics = (
+        vector_entries(rows)
+        .groupBy("idx")
+        .agg(
+            F.expr("count(*)"),
+            F.expr("avg(val)"),
+            F.expr("if(min(val) < max(val), var_pop(val), 0D)"),
+            F.expr("bool_and(val = rint(val))"),
+        )
+    )
+    centres, spreads = np.full((1, space.width), float(space.gap)), np.ones((1, space.width))
     for feature, count, mean, variance, is_whole in statistics.collect():
+        # The rows that do not list a feature all lie at the gap.
         share, lead = count / n_rows, mean - space.gap
         deviation = math.sqrt(share * variance + share * (1 - share) * lead * lead)
         if math.isfinite(deviation):
-            centre[0, feature] += share * lead
-            spread[0, feature] = max(deviation, float(is_whole)) or 1.0
-    return {"input_centre": centre, "input_spread": spread}
+            centres[0, feature] += share * lead
+            spreads[0, feature] = max(deviation, float(is_whole)) or 1.0
+    return {"input_centre": centres, "input_spread": spreads}
 
 
 class _Adam:

@@ -52,12 +52,13 @@ def correlations(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame
     labelled = rows.selectExpr("*", f"double({quoted(label)}) AS _label").where(is_finite("_label"))
     pairs = long_values(labelled, names, keep=["_label"]).where(is_finite("val"))
     ranges = pairs.groupBy("feature").agg(F.expr("min(val) AS low"), F.expr("max(val) AS high"))
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     statistics = (
         # The broadcast has one row per column.
         pairs.join(F.broadcast(ranges), "feature")
         .selectExpr("feature", "try_divide(val / 2 - low / 2, high / 2 - low / 2) AS x", "_label AS y")
         .groupBy("feature")
-        .agg(F.expr("count(*) AS n_pairs"), F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"))
+        .agg(F.expr("count(*) AS n_pairs"), F.expr(f"if(min(y) < max(y), {pearson}, NULL) AS r"))
     )
     return for_every_feature(statistics, names).selectExpr(
         "feature", "coalesce(n_pairs, 0) AS n_pairs", "if(abs(r) > 1, signum(r), r) AS r"

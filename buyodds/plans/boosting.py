@@ -13,6 +13,7 @@ from buyodds.plans.user_inputs import SEED, TRAINING_TABLES, UserInputs, split_u
 from buyodds.runtime import small_table
 from buyodds.sources.outputs import OutputFolder
 
+# Plain boosting on all rows and columns, stopped on log-loss.
 LOGLOSS_PRESET = Boosting(
     max_trees=300,
     stop_on="logloss",

@@ -77,6 +77,11 @@ def test_a_huge_mean_or_an_extreme_scale_does_not_disturb_correlations(cube, cha
     assert (moments.correlation[0, 1], moments.spread[0] / spread) == (expected, pytest.approx(1, rel=1e-12))
 
 
+def test_a_constant_label_gives_no_correlation_despite_rounding(spark):
+    rows = spark.range(0, 3 * 49, 1, 3).selectExpr("double(id) AS x", "1 AS y")
+    assert tuples(pearson_report(rows, ["x"], "y")) == [("x", 147, None, False)]
+
+
 def test_p_values_equal_the_integrated_density(spark, any_data):
     orders = read_orders(any_data).query("target in (0, 1)")
     for row in selection.pearson_significance_filter(spark, any_data).collect():
