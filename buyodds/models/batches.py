@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,9 @@ def batch_scores(score: Callable[[pa.RecordBatch], np.ndarray], columns: Sequenc
         return pa.array(scores)
 
     return F.arrow_udf(score_rows, "double")(F.struct(*columns))
+
+
+def scored_by_each(rows: DataFrame, scores: Sequence[Column]) -> DataFrame:
+    """Every row once per model, with the model's place ``model_no`` and its ``score``, from a single scan."""
+    # Given a named array column, Spark would infer a filter on its size and run every model twice.
+    return rows.select("*", F.posexplode(F.array(*scores)).alias("model_no", "score"))

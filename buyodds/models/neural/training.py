@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import quoted
-from buyodds.models.logistic import prior_log_odds
-from buyodds.models.logistic import sigmoid
+from buyodds.models.batches import scored_by_each
+from buyodds.models.logistic import prior_log_odds, sigmoid
 from buyodds.models.neural.layers import Tape, Weights
 from buyodds.models.neural.network import (
     CLASSES,
@@ -79,16 +79,12 @@ class TrainedNetwork:
 
     def history(self, rows: DataFrame, label: str) -> DataFrame:
         """Per epoch, the size, log-loss and accuracy of the fitting and the ``held_out`` rows, from one scan."""
-        scores = F.array(*(network_score(network, self.space) for network in self.epochs))
-        scored = (
-            spread(rows)
-            .withColumn("scores", scores)
-            .selectExpr("held_out", f"{quoted(label)} AS label", "posexplode(scores) AS (done, score)")
-        )
+        scores = [network_score(network, self.space) for network in self.epochs]
+        scored = scored_by_each(spread(rows), scores).withColumnRenamed(label, "label")
         sets = {"fit": "NOT held_out", "held_out": "held_out"}
         figures = (
-            thresholds.errors(scored, ["done", "held_out"])
-            .groupBy(F.expr("done + 1 AS epoch"))
+            thresholds.errors(scored, ["model_no", "held_out"])
+            .groupBy(F.expr("model_no + 1 AS epoch"))
             .agg(
                 *(F.expr(f"max(n) FILTER (WHERE {member}) AS n_{name}") for name, member in sets.items()),
                 *(

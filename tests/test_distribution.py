@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from buyodds.models.batches import batch_scores, scored_by_each
 from buyodds.operators.lookup import Lookup
 from buyodds.operators.partitions import FAN_IN, reduce_and_conclude, reduce_partitions
 from buyodds.operators.ranking import SLICE, Slices, running_totals, values_at_ranks
@@ -92,6 +93,13 @@ def test_rankings_run_slice_by_slice_in_the_jvm(spark, tiny_data, job):
     assert all(SLICE in line for line in plan.splitlines() if "- Window " in line)
 
 
+def test_scoring_with_several_models_runs_each_only_once(spark):
+    scores = [batch_scores(lambda batch: batch["id"].to_numpy() / 2, ["id"], batch_size=2)] * 2
+    scored = scored_by_each(spark.range(3), scores).where("score > 0.5")
+    assert physical_plan(scored).count("ArrowEvalPython") == 1
+    assert tuples(scored) == [(2, 0, 1.0), (2, 1, 1.0)]
+
+
 def test_projections_read_only_their_columns_and_do_not_shuffle(spark, tiny_data):
     plan = physical_plan(order_columns.one_hot_fixed_classes(spark, tiny_data))
     assert "Exchange" not in plan and "income" not in plan
