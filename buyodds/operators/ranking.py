@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyodds.functions.literals import quoted
+from buyodds.functions.literals import double, quoted
 from buyodds.functions.missing import unsigned_zero
 from buyodds.runtime import parallelism
 
@@ -36,10 +36,22 @@ class Slices:
     @classmethod
     def fit(cls, rows: DataFrame, column: str) -> "Slices":
         """Estimate the bounds in one scan. They decide how evenly work is spread, never what the result is."""
+        return cls.fit_each(rows, [column])[0]
+
+    @classmethod
+    def fit_each(cls, rows: DataFrame, columns: Sequence[str]) -> list["Slices"]:
+        """``fit`` for several columns in the same scan."""
         count = slice_count(rows.sparkSession)
-        values = rows.selectExpr(f"{quoted(column)} AS value").coalesce(count)
-        quantiles = values.approxQuantile("value", [i / count for i in range(1, count)], 0.25 / count)
-        return cls(column, tuple(sorted({0.0, *filter(math.isfinite, quantiles)})))
+        shares = [i / count for i in range(1, count)]
+        quantiles = rows.coalesce(count).approxQuantile([quoted(name) for name in columns], shares, 0.25 / count)
+        return [
+            cls(name, tuple(sorted({0.0, *filter(math.isfinite, own)})))
+            for name, own in zip(columns, quantiles, strict=True)
+        ]
+
+    def on_a_bound(self) -> str:
+        """SQL that is true for every value frequent enough to fill two slices, and for few others."""
+        return f"double({quoted(self.column)}) IN ({', '.join(map(double, self.bounds))})"
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the ``SLICE`` column, which never falls as the value rises."""

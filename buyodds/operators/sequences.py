@@ -13,6 +13,9 @@ SEQUENCE_LENGTH = 40
 PAD_TOKEN = 0
 NO_EVENTS_TOKEN = 4399
 
+# The slice number of a history that is not cut.
+_WHOLE = -1
+
 
 def recent_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per user, ``recent``: their last ``length`` events as structs ``(*order, l1, l2, l3)``, newest first.
@@ -66,17 +69,20 @@ def with_sequences(users: DataFrame, events: DataFrame, length: int = SEQUENCE_L
 def event_positions(users: DataFrame, events: DataFrame) -> DataFrame:
     """Number the events of these distinct users from 1 by ``seq``, as ``(usrid, pos, l1, l2, l3, n_events)``.
 
-    A user without events gets one placeholder row. Every history is numbered slice by slice, so a user with
-    a third of the log is spread over as many tasks as the log itself.
+    A user without events gets one placeholder row. Ordinary histories are numbered in one piece, and those of
+    busy users slice by slice, so a user with a third of the log is spread over as many tasks as the log itself.
     """
-    sliced = Slices.fit(events, "seq").assign(events)
-    sizes = slice_offsets(sliced.selectExpr("*", "1 AS n"), ["usrid"], ["n"])
-    offsets = users.select("usrid").join(sizes, "usrid", "left")
-    return offsets.join(sliced, ["usrid", SLICE], "left").selectExpr(
+    by_seq, by_user = Slices.fit_each(events, ["seq", "usrid"])
+    sliced = by_seq.assign(events).withColumn(SLICE, F.expr(f"if({by_user.on_a_bound()}, {SLICE}, {_WHOLE})"))
+    busy = slice_offsets(sliced.where(by_user.on_a_bound()).selectExpr("*", "1 AS n"), ["usrid"], ["n"])
+    pieces = users.select("usrid").join(busy, "usrid", "left").fillna({SLICE: _WHOLE, "n_before": 0})
+    piece = f"PARTITION BY usrid, {SLICE} ORDER BY seq"
+    return pieces.join(sliced, ["usrid", SLICE], "left").selectExpr(
         "usrid",
-        f"coalesce(n_before, 0) + row_number() OVER (PARTITION BY usrid, {SLICE} ORDER BY seq) AS pos",
+        f"n_before + row_number() OVER ({piece}) AS pos",
         *(f"coalesce({level}, {NO_EVENTS_TOKEN}) AS {level}" for level in LEVEL_COLUMNS),
-        "coalesce(n_total, 0) AS n_events",
+        f"""coalesce(n_total, count(seq) OVER ({piece} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+            AS n_events""",
     )
 
 

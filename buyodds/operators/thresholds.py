@@ -75,7 +75,7 @@ def sweep(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def recommended_cut(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The KS threshold rounded to two places, and what it gives, for groups with both classes.
 
-    The figures are null if the cut lies outside 0.01 to 0.99.
+    The figures are null if the cut lies outside 0.01 to 0.99. The ``groups`` columns must not be null.
     """
     figures = ["pass_ratio", "precision_0", "recall_0", "precision_1", "recall_1"]
     cuts = auc_ks(rows, groups).where("auc IS NOT NULL").selectExpr("*", "rint(ks_threshold * 100) / 100 AS cut")

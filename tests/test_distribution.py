@@ -11,7 +11,7 @@ import pytest
 from buyodds.models.batches import batch_scores, scored_by_each
 from buyodds.operators.lookup import Lookup
 from buyodds.operators.partitions import FAN_IN, reduce_and_conclude, reduce_partitions
-from buyodds.operators.ranking import SLICE, Slices, running_totals, values_at_ranks
+from buyodds.operators.ranking import SLICE, Slices, running_totals, slice_count, values_at_ranks
 from buyodds.plans import evaluation, events, order_columns
 from buyodds.runtime import shared_folder, small_table
 from tests.support import assert_same_table, physical_plan, tuples
@@ -60,6 +60,12 @@ def test_slices_stay_even_when_values_crowd_together(spark):
     assert max(size for _, size in sizes.collect()) < 2000
 
 
+def test_frequent_values_lie_on_a_bound(spark):
+    rows = spark.range(20_000).selectExpr("CASE id % 6 WHEN 0 THEN -5 WHEN 1 THEN 777 ELSE id END AS `user.id`")
+    flagged = {user for (user,) in rows.where(Slices.fit(rows, "user.id").on_a_bound()).distinct().collect()}
+    assert {-5, 777} <= flagged and len(flagged) <= slice_count(spark)
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_equal_a_plain_sum(spark, descending):
     rng = np.random.default_rng(1)
