@@ -95,10 +95,14 @@ class BinnedRows:
     """A batch of feature vectors as bins."""
 
     def __init__(self, bins: Bins, batch: pa.RecordBatch):
-        self._rows, self._features, values = batch_entries(batch)
-        self._bins, self._bin_features, ranks = bins.locate(self._features, values), bins.feature, bins.ranks()
+        rows, features, values = batch_entries(batch)
+        located, ranks = bins.locate(features, values), bins.ranks()
         self._ranks = np.repeat(ranks[bins.gaps(), None], len(batch), axis=1)
-        self._ranks[self._features, self._rows] = ranks[self._bins]
+        self._ranks[features, rows] = ranks[located]
+        # The listed entries, bin by bin.
+        self._entry_rows = rows[np.argsort(located, kind="stable")]
+        self._bin_sizes = np.bincount(located, minlength=len(ranks))
+        self._bin_features = bins.feature
 
     def leaves(self, trees: Trees) -> np.ndarray:
         """``[tree, row]``: the leaf reached. Testing whole byte columns at every node beats following each row."""
@@ -121,15 +125,14 @@ class BinnedRows:
 
         Only listed entries are added up, so the cost does not depend on the width of a sparse table.
         """
-        column_of = usable[self._bin_features].cumsum() - 1
-        width = column_of[-1] + 2
-        entries = np.flatnonzero(usable.take(self._features) & sampled.take(self._rows))
-        members = np.flatnonzero(sampled)
-        rows = np.concatenate([self._rows[entries], members])
-        columns = np.concatenate([column_of[self._bins[entries]], np.full(len(members), width - 1)])
-        cells = (leaves * width)[rows] + columns
-        sums = [np.bincount(cells, amount[rows], n_leaves * width) for amount in amounts]
-        return np.array(sums, float).reshape(-1, n_leaves, width)
+        usable_bins = usable[self._bin_features]
+        sizes = np.append(self._bin_sizes[usable_bins], len(sampled))
+        rows = np.append(self._entry_rows[usable_bins.repeat(self._bin_sizes)], np.arange(len(sampled)))
+        taken = np.flatnonzero(sampled.take(rows))
+        rows, columns = rows.take(taken), np.arange(len(sizes)).repeat(sizes).take(taken)
+        cells = (leaves * len(sizes)).take(rows) + columns
+        sums = [np.bincount(cells, amount.take(rows), n_leaves * len(sizes)) for amount in amounts]
+        return np.array(sums, float).reshape(-1, n_leaves, len(sizes))
 
 
 def best_splits(

@@ -52,6 +52,11 @@ def test_sequence_job(spark, planted_data, folder):
     assert len(before) == len(after) == 1000 and set(after) - set(before) == {"flag"}
 
 
+def test_sequence_job_can_leave_out_users_without_events(spark, planted_data):
+    scores = frame(propensity.sequence_propensity_job(spark, planted_data, active_only=True))
+    assert len(scores) == 0.9 * (LABELLED_USERS + TEST_USERS) and (scores.usrid % 10 != 0).all()
+
+
 def test_hybrid_job_uses_both_signals(spark, planted_data, folder):
     checked_scores(propensity.hybrid_propensity_job(spark, planted_data, folder.root), folder, least_auc=0.89)
 
