@@ -18,7 +18,7 @@ from buyodds.operators.columns import align_features, unpack_columns
 from buyodds.operators.encoding import fill_constant
 from buyodds.operators.imputation import Fills
 from buyodds.operators.sampling import balance
-from buyodds.runtime import checkpoint, concurrently
+from buyodds.runtime import checkpoint
 from buyodds.sources.outputs import OutputFolder
 
 # The leaves were chosen on the rows that the regression sees, so their weights need strong shrinking.
@@ -109,22 +109,16 @@ class RiskModel:
     @classmethod
     def load(cls, folder: OutputFolder) -> "RiskModel":
         """Read the model that a job saved in ``folder``."""
-        return cls(
-            *concurrently(
-                folder.spark,
-                lambda: Fills.load(folder),
-                lambda: LeafEncoder.load(folder),
-                lambda: folder.read_model("risk_classifier"),
-            )
-        )
+        parts = folder.bundle("risk_model")
+        return cls(Fills.load(parts), LeafEncoder.load(parts), parts.read_model("classifier"))
 
     def save(self, folder: OutputFolder) -> None:
-        """Store all three parts, replacing earlier ones."""
-        concurrently(
-            folder.spark,
-            lambda: self.fills.save(folder),
-            lambda: self.encoder.save(folder),
-            lambda: folder.write_model("risk_classifier", self.classifier),
+        """Store all three parts, replacing earlier ones together."""
+        folder.write_bundle(
+            "risk_model",
+            self.fills.save,
+            self.encoder.save,
+            lambda parts: parts.write_model("classifier", self.classifier),
         )
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -99,7 +99,7 @@ def blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_run_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Evaluate the network, then the trees, append each as an entry to ``run_history``, and return all entries."""
     scored_rows = read_table(spark, data_dir, "scored_rows")
-    history = BatchLog(spark, OutputFolder(spark, output_dir).path("run_history"), HISTORY)
+    history = BatchLog(spark, OutputFolder(spark, output_dir).subfolder("run_history"), HISTORY)
     summary = checkpoint(roc.auc_ks(by_model(scored_rows), RUN_AND_MODEL))
     for model in MODELS:
         batch_no = history.next_batch()

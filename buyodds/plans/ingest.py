@@ -28,7 +28,7 @@ from buyodds.streaming.counts import TOKEN_COUNTS
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, name: str) -> DataFrame:
     """Add the files that are new to the typed table ``name``, with their bad lines in quarantine, and return it."""
-    log = DeliveryLog(spark, OutputFolder(spark, output_dir).path(name), rows=LoggedTable(kind.schema))
+    log = DeliveryLog(spark, OutputFolder(spark, output_dir).subfolder(name), rows=LoggedTable(kind.schema))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), kind)
     log.take_in(lines, kind, lambda accepted: {"rows": accepted})
     return log.read("rows")
@@ -98,7 +98,7 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def merge_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the stored ``event_counts`` current: count the training log once, then add each delivered file once."""
-    log = DeliveryLog(spark, OutputFolder(spark, output_dir).path("event_counts"), counts=TOKEN_COUNTS)
+    log = DeliveryLog(spark, OutputFolder(spark, output_dir).subfolder("event_counts"), counts=TOKEN_COUNTS)
     if log.next_batch() == 0:
         log.commit(0, counts=token_counts(valid_events(read_table(spark, data_dir, "train_log"))))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "train")

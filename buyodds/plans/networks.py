@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Network
 from buyodds.models.neural.scoring import SuppliedModel, network_score, supplied_model_score
-from buyodds.models.neural.training import TrainedNetwork, fit_network
+from buyodds.models.neural.training import fit_network
 from buyodds.operators import roc
 from buyodds.operators.events import Vocabulary
 from buyodds.operators.sampling import holdout_conditions
@@ -51,24 +51,18 @@ def perceptron_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _export(trained: TrainedNetwork, users: DataFrame, folder: OutputFolder, name: str) -> DataFrame:
-    return concurrently(
-        folder.spark,
-        lambda: folder.write_table(name, trained.final.to_table(folder.spark)),
-        lambda: folder.write_table("epochs", trained.history(users, "flag")),
-    )[0]
-
-
 def train_recurrent_network(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
     """Train the sequence network on 70% of the labelled users and return its weights, one row per matrix row.
 
-    Writes them as ``net_weights.parquet``, ready for the scoring jobs, and loss and accuracy as ``epochs``.
+    Writes them as ``net_weights``, laid out as the scoring jobs read them, and loss and accuracy as ``epochs``.
     """
     users = split_users(UserInputs(spark, data_dir, TRAINING_TABLES).sequences("train"), seed)
     trained = fit_network(users.where("NOT held_out"), "usrid", "flag", SEQUENCE, seed)
-    return _export(trained, users, OutputFolder(spark, output_dir), "net_weights.parquet")
+    folder = OutputFolder(spark, output_dir)
+    folder.write_table("epochs", trained.history(users, "flag"))
+    return folder.write_table("net_weights", trained.final.to_table(spark))
 
 
 def train_joint_hybrid_network(
@@ -77,13 +71,15 @@ def train_joint_hybrid_network(
     """Train the sequence and tabular branches as one network, with dropout and batch normalisation.
 
     Returns the weights, the input scaling and the normalisation statistics, one row per matrix row. Writes them
-    as ``hybrid_weights``, with the ``vocabulary`` that orders the inputs, and loss and accuracy as ``epochs``.
+    with the vocabulary that orders the inputs as ``hybrid_model``, and loss and accuracy as ``epochs``.
     """
     inputs, folder = UserInputs(spark, data_dir, TRAINING_TABLES), OutputFolder(spark, output_dir)
     users = split_users(inputs.vectors_and_sequences("train"), seed)
     trained = fit_network(users.where("NOT held_out"), "usrid", "flag", HYBRID, seed, inputs.space())
-    inputs.vocabulary.save(folder)
-    return _export(trained, users, folder, "hybrid_weights")
+    folder.write_table("epochs", trained.history(users, "flag"))
+    weights = trained.final.to_table(spark)
+    folder.write_bundle("hybrid_model", inputs.vocabulary.save, lambda parts: parts.write_table("weights", weights))
+    return folder.bundle("hybrid_model").read_table("weights")
 
 
 def saved_hybrid_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,10 +88,11 @@ def saved_hybrid_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     If there is none yet, ``train_joint_hybrid_network`` runs first.
     """
     folder = OutputFolder(spark, output_dir)
-    if not folder.has("hybrid_weights"):
+    if not folder.has("hybrid_model"):
         train_joint_hybrid_network(spark, data_dir, folder.root)
-    network = Network.from_table(folder.read_table("hybrid_weights"), HYBRID)
-    inputs = UserInputs(spark, data_dir, SCORING_TABLES, Vocabulary.load(folder))
+    parts = folder.bundle("hybrid_model")
+    network = Network.from_table(parts.read_table("weights"), HYBRID)
+    inputs = UserInputs(spark, data_dir, SCORING_TABLES, Vocabulary.load(parts))
     users = inputs.vectors_and_sequences("test")
     return users.withColumn("rst", network_score(network, inputs.space())).select("usrid", "rst")
 
@@ -140,7 +137,7 @@ def upsert_network_scores(spark: SparkSession, data_dir: str, output_dir: str |
     score, order = network_score(stored_network(spark, data_dir)), ["file_name", "line_no"]
     log = DeliveryLog(
         spark,
-        OutputFolder(spark, output_dir).path("network_scores"),
+        OutputFolder(spark, output_dir).subfolder("network_scores"),
         scores=LoggedTable("usrid bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")),
         tails=tails_table("file_name string, line_no bigint"),
     )

@@ -94,8 +94,8 @@ def apply_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | No
 def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """Rank the labelled and the new orders by their risk of late payment.
 
-    The model is fitted on 70% of the labelled orders, saved, and applied from its saved state. Writes ``risks``
-    and a ``held_out_summary`` with AUC and KS.
+    The model is fitted on 70% of the labelled orders, saved as ``risk_model``, and applied from there. Writes
+    ``risks`` and a ``held_out_summary`` with AUC and KS.
     """
     folder = OutputFolder(spark, output_dir)
     orders = with_holdout(_labelled_orders(spark, data_dir), "order_id", seed)

@@ -1,38 +1,49 @@
 """The folder into which a job writes its results."""
 
+import re
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from buyodds.runtime import new_folder
-from buyodds.sources.storage import exists, literal_glob, touch
+from buyodds.runtime import concurrently, new_folder
+from buyodds.sources.storage import children, exists, literal_glob, touch
 
 SEPARATORS = {"tsv": "\t", "csv": ","}
 _COMPLETE = "_SUCCESS"
+_TEXT_OPTIONS = {"header": True, "escape": '"'}
 
 
 class OutputFolder:
-    """Named results below one folder.
+    """Named results below one folder, each in numbered versions: ``<root>/<name>/v000001`` and so on.
 
-    Writing a result replaces an earlier result of that name whole and touches nothing else in the folder.
-    Without a ``root`` the results go to a new folder in the cluster's shared storage.
+    The highest version that has a ``_SUCCESS`` file is the current one. Writing a result therefore replaces the
+    earlier one whole and in a single step: readers never see half of it, a write that stops leaves the earlier one
+    in force, and nothing is deleted. Without a ``root`` the results go to a new folder in shared storage.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
 
-    def path(self, name: str) -> str:
-        """Where the result of that name lies."""
+    def subfolder(self, name: str) -> str:
+        """The folder of that name: for a result's versions, or for a table that keeps its own files."""
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether a result of that name was written to its end."""
-        return exists(self.spark, f"{self.path(name)}/{_COMPLETE}")
+        """Whether a result of that name was ever written to its end."""
+        return self._current(name) is not None
+
+    def path(self, name: str) -> str:
+        """Where the current version of a result lies."""
+        if (current := self._current(name)) is None:
+            raise FileNotFoundError(f"{self.root} holds no complete result {name}")
+        return current
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(literal_glob(self.path(name)))
+        return self.spark.read.schema(rows.schema).parquet(literal_glob(self._publish(name, rows.write.parquet)))
 
     def read_table(self, name: str) -> DataFrame:
         """Read a Parquet table written earlier."""
@@ -40,8 +51,7 @@ class OutputFolder:
 
     def write_model(self, name: str, model: PipelineModel) -> None:
         """Write a fitted MLlib model."""
-        model.write().overwrite().save(self.path(name))
-        touch(self.spark, f"{self.path(name)}/{_COMPLETE}")
+        self._publish(name, model.save)
 
     def read_model(self, name: str) -> PipelineModel:
         """Read a model written earlier."""
@@ -49,13 +59,37 @@ class OutputFolder:
 
     def write_text(self, name: str, rows: DataFrame, file_format: str = "csv", folder_by: str | None = None) -> None:
         """Write UTF-8 ``csv`` or ``tsv`` files with headers, in one subfolder per value of ``folder_by`` if given."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if folder_by:
-            writer = writer.partitionBy(folder_by)
-        writer.csv(self.path(name), sep=SEPARATORS[file_format], header=True, escape='"')
+        writer = rows.write.partitionBy(folder_by) if folder_by else rows.write
+        self._publish(name, partial(writer.csv, sep=SEPARATORS[file_format], **_TEXT_OPTIONS))
 
     def read_text(self, name: str, schema: str, file_format: str = "csv") -> DataFrame:
         """Read back what ``write_text`` wrote, failing on any line that does not fit the schema."""
-        return self.spark.read.csv(
-            literal_glob(self.path(name)), schema, sep=SEPARATORS[file_format], header=True, escape='"', mode="FAILFAST"
-        )
+        path = literal_glob(self.path(name))
+        return self.spark.read.csv(path, schema, sep=SEPARATORS[file_format], mode="FAILFAST", **_TEXT_OPTIONS)
+
+    def write_bundle(self, name: str, *parts: Callable[["OutputFolder"], object]) -> None:
+        """Write results that only make sense together, such as a model and its vocabulary, as one version."""
+
+        def write(path: str) -> None:
+            concurrently(self.spark, *(partial(part, OutputFolder(self.spark, path)) for part in parts))
+
+        self._publish(name, write)
+
+    def bundle(self, name: str) -> "OutputFolder":
+        """The folder of what ``write_bundle`` wrote."""
+        return OutputFolder(self.spark, self.path(name))
+
+    def _versions(self, name: str) -> dict[int, str]:
+        matches = (re.search(r"/v([0-9]{6,})\Z", path) for path in children(self.spark, self.subfolder(name)))
+        return {int(match[1]): match.string for match in matches if match}
+
+    def _current(self, name: str) -> str | None:
+        newest_first = (path for _, path in sorted(self._versions(name).items(), reverse=True))
+        return next((path for path in newest_first if exists(self.spark, f"{path}/{_COMPLETE}")), None)
+
+    def _publish(self, name: str, write: Callable[[str], None]) -> str:
+        path = f"{self.subfolder(name)}/v{max(self._versions(name), default=0) + 1:06d}"
+        write(path)
+        if not exists(self.spark, f"{path}/{_COMPLETE}"):
+            touch(self.spark, f"{path}/{_COMPLETE}")
+        return path

@@ -18,7 +18,7 @@ class FilledStream:
     """
 
     def __init__(self, folder: OutputFolder, stream: DataFrame, keys: Sequence[str]):
-        self.root = folder.path("filled_rows")
+        self.root = folder.subfolder("filled_rows")
         self.rows = Fills.load(folder).shape(stream, keys)
 
     def start(self, **trigger) -> StreamingQuery:

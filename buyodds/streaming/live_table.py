@@ -29,7 +29,7 @@ class LiveTable(ABC):
     tables: Mapping[str, LoggedTable]
 
     def __init__(self, folder: OutputFolder):
-        self.root = folder.path(self.name)
+        self.root = folder.subfolder(self.name)
         self.log = BatchLog(folder.spark, f"{self.root}/batches", self.tables)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

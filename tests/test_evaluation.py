@@ -109,6 +109,6 @@ def test_published_files_replace_those_of_earlier_runs(spark, awkward_data, tiny
     runs = tuples(folder.read_table("runs"))
     assert len(list(Path(folder.path("predictions_tsv")).glob("run=*"))) == len(runs)
     for run, name in runs:
-        written = read_text_files(folder.path(f"predictions_tsv/run={run}"), "\t")
+        written = read_text_files(f"{folder.path('predictions_tsv')}/run={run}", "\t")
         expected = published[published.run_name == name]
         assert written.set_index("USRID").RST.to_dict() == expected.set_index("usrid").rst.to_dict()

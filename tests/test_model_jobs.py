@@ -131,13 +131,14 @@ def test_seed_sweep_varies_by_chance(spark, planted_data):
 def rescored_training_users(spark, data_dir: str, folder, job) -> pd.DataFrame:
     """Run a scoring job in a folder that has the saved network, and the training users as its test users."""
     for kind in ("agg", "log"):
-        shutil.copy(f"{data_dir}/train_{kind}.parquet", folder.path(f"test_{kind}.parquet"))
+        shutil.copy(f"{data_dir}/train_{kind}.parquet", f"{folder.root}/test_{kind}.parquet")
     flags = pd.read_parquet(f"{data_dir}/train_flg.parquet").query("flag in (0, 1)")
     return frame(job(spark, folder.root)).merge(flags)
 
 
 def test_exported_sequence_weights_serve_the_scoring_job(spark, planted_data, folder):
     networks.train_recurrent_network(spark, planted_data, folder.root)
+    shutil.copytree(folder.path("net_weights"), f"{folder.root}/net_weights.parquet")
     users = rescored_training_users(spark, planted_data, folder, networks.stored_network_scores)
     assert pairwise_auc(users.flag, users.rst) > 0.8 and folder.read_table("epochs").count() == 5
 

@@ -98,7 +98,7 @@ def test_ingesting_again_adds_only_new_files(spark, tmp_path, folder):
     write_deliveries(tmp_path, {"d2/train_flg.csv": ["FLAG\tUSRID", "0\t2"]})
     both = [*first, ("d2/train_flg.csv", 2, 2, 0)]
     assert tuples(ingest.ingest_label_files(spark, str(tmp_path), folder.root)) == both
-    quarantine = DeliveryLog(spark, folder.path("delivered_labels")).read("quarantine")
+    quarantine = DeliveryLog(spark, folder.subfolder("delivered_labels")).read("quarantine")
     assert tuples(quarantine) == [("d 1+/train_flg.csv", 4, "bad_flag", "1\tyes")]
 
 
@@ -112,8 +112,30 @@ def test_deliveries_merge_into_counts_once_and_in_any_order(spark, tmp_path, fol
     assert tuples(counts.where("usrid = 6")) == [(6, 1, 1, 1), (6, 2, 1, 1), (6, 3, 1, 1)]
 
 
-def test_writing_replaces_one_result_and_leaves_the_rest_of_the_folder(spark, folder):
-    folder.write_table("first", spark.range(100).repartition(3))
-    (Path(folder.root) / "notes.txt").write_text("keep me")
-    assert folder.write_table("first", spark.range(1)).count() == 1
-    assert (Path(folder.root) / "notes.txt").read_text() == "keep me"
+def test_writing_replaces_a_result_whole_and_deletes_nothing(spark, folder):
+    earlier = folder.write_table("numbers", spark.range(100).repartition(3))
+    notes = Path(folder.subfolder("numbers")) / "notes.txt"
+    notes.write_text("keep me")
+    folder.write_table("numbers", spark.range(1))
+    assert (folder.read_table("numbers").count(), earlier.count(), notes.read_text()) == (1, 100, "keep me")
+
+
+def test_a_write_that_stops_leaves_the_earlier_result_in_force(spark, folder):
+    with pytest.raises(FileNotFoundError, match="no complete result numbers"):
+        folder.read_table("numbers")
+    folder.write_table("numbers", spark.range(2))
+    with pytest.raises(PySparkException, match="machine lost"):
+        folder.write_table("numbers", spark.range(9).where("assert_true(id < 8, 'machine lost') IS NULL"))
+    assert folder.read_table("numbers").count() == 2
+    folder.write_table("numbers", spark.range(3))
+    assert folder.read_table("numbers").count() == 3
+
+
+def test_a_bundle_is_replaced_only_when_all_its_parts_are_written(spark, folder):
+    def stop(parts):
+        raise RuntimeError("machine lost")
+
+    folder.write_bundle("model", lambda parts: parts.write_table("weights", spark.range(1)))
+    with pytest.raises(RuntimeError, match="machine lost"):
+        folder.write_bundle("model", lambda parts: parts.write_table("weights", spark.range(2)), stop)
+    assert folder.bundle("model").read_table("weights").count() == 1
