@@ -75,7 +75,7 @@ class Residuals:
     def __init__(self, growth: Growth, rows: BinnedRows, batch: pa.RecordBatch):
         self.rows = rows
         self.label = batch["label"].to_numpy()
-        self.draw = batch["draw"].to_numpy().view(np.uint64)
+        self.draw = batch["_draw"].to_numpy().view(np.uint64)
         self.fitting = batch["part"].to_numpy() != growth.held_out_part
         self.before_last_cohort = log_odds = np.full(len(batch), growth.base)
         for trees in growth.finished:

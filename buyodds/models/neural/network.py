@@ -20,6 +20,8 @@ CLASSES = 2
 INPUT_SCALING = ("input_centre", "input_spread")
 
 _PER_LEVEL = ("emb", "w", "u", "b")
+# Far more than a network has even if every possible token is a feature.
+_MAX_STORED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,11 @@ class Network:
     def from_table(cls, table: DataFrame, architecture: Architecture = SEQUENCE) -> "Network":
         """Read weights stored as ``(tensor_name, row_no, weights)``; fail if any is absent, misshapen or not finite."""
         names = ", ".join(text(name) for tensor in architecture.shapes() for name in _stored_names(tensor))
+        rows = table.where(f"tensor_name IN ({names})").limit(_MAX_STORED_ROWS + 1).toArrow().to_pylist()
+        if len(rows) > _MAX_STORED_ROWS:
+            raise ValueError(f"Stored tensors are misshapen: they have over {_MAX_STORED_ROWS} rows")
         stored = defaultdict(list)
-        for row in table.where(f"tensor_name IN ({names})").toArrow().to_pylist():
+        for row in rows:
             stored[row["tensor_name"]].append((row["row_no"], row["weights"]))
         tabular_width = max((len(values or ()) for _, values in stored["input_centre"]), default=0)
         weights = {}

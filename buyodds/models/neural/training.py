@@ -208,7 +208,7 @@ def fit_network(
         for turn, rate in enumerate(rates.tolist()):
             start = Network(architecture, weights)
             train = partial(_train_shard, start, space, schedule.batch_size, rate, (abs(seed), turn))
-            if summed := reduce_partitions(pinned_rows.where(f"wave = {turn % waves}"), shards, train, _add_changes):
+            if summed := reduce_partitions(pinned_rows.where(f"_wave = {turn % waves}"), shards, train, _add_changes):
                 n_trained, changes = summed
                 weights = weights | {name: weights[name] + change / n_trained for name, change in changes.items()}
             if (turn + 1) % waves == 0:

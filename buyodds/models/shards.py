@@ -22,13 +22,13 @@ def shard_count(n_rows: int) -> int:
 def dealt(
     rows: DataFrame, key: str, columns: Sequence[str], shards: int, waves: int = 1
 ) -> AbstractContextManager[DataFrame]:
-    """Pin ``columns`` in even shards, with each row's random ``draw`` and its ``wave``, in a repeatable order.
+    """Pin ``columns`` in even shards, with each row's random ``_draw`` and its ``_wave``, in a repeatable order.
 
     Shards are sorted by wave, so a filter on it skips the other waves' cached batches.
     """
     drawn = rows.selectExpr(
-        f"xxhash64('shard', {quoted(key)}) AS draw",
-        f"int(pmod(xxhash64('wave', {quoted(key)}), {waves})) AS wave",
+        f"xxhash64('shard', {quoted(key)}) AS _draw",
+        f"int(pmod(xxhash64('wave', {quoted(key)}), {waves})) AS _wave",
         *columns,
     )
-    return pinned(drawn.repartition(shards, "draw").sortWithinPartitions("wave", "draw"))
+    return pinned(drawn.repartition(shards, "_draw").sortWithinPartitions("_wave", "_draw"))

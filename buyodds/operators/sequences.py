@@ -20,8 +20,8 @@ _WHOLE = -1
 def recent_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per user, ``recent``: their last ``length`` events as structs ``(*order, l1, l2, l3)``, newest first.
 
-    Spark applies the rank limit in every map task as well, so a busy user adds at most ``length`` rows per
-    task to the shuffle.
+    Spark applies the rank limit in every map task as well (``WindowGroupLimit``, for lengths up to 1,000), so a
+    busy user adds at most ``length`` rows per task to the shuffle and their history never meets in one place.
     """
     newest_first = ", ".join(f"{name} DESC" for name in order)
     event = f"struct({', '.join([*order, *LEVEL_COLUMNS])})"

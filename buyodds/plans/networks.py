@@ -42,7 +42,9 @@ def perceptron_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         scored = users.where(held_out[seed]).withColumn("score", trained.score())
         return checkpoint(scored.selectExpr(f"{seed} AS seed", "flag AS label", "score"))
 
-    n_users, *scores = concurrently(spark, users.count, *(partial(held_out_scores, seed) for seed in SWEEP_SEEDS))
+    # Every fit caches its own copy of the rows, so only a few run at once.
+    fits = (partial(held_out_scores, seed) for seed in SWEEP_SEEDS)
+    n_users, *scores = concurrently(spark, users.count, *fits, at_once=4)
     summary = roc.auc_ks(reduce(DataFrame.unionByName, scores), ["seed"])
     seeds = small_table(spark, [(seed,) for seed in SWEEP_SEEDS], "seed int")
     n_held_out = "coalesce(positives + negatives, 0)"

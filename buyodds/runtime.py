@@ -62,8 +62,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
