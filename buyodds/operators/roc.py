@@ -135,3 +135,26 @@ def resampled_curve(rows: DataFrame, groups: Sequence[str] = (), steps: int = 10
         f"step / {last} AS fpr",
         f"if(step = {last}, 1D, (tp - pos + pos * ({along})) / positives) AS tpr",
     )
+
+
+def cuts_by_pass_ratio(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """For each ``percent`` 1 to 100, the highest threshold that passes at least that share of the rows.
+
+    Tied scores pass together, so the real ``pass_ratio`` may be higher. ``lift`` is the precision over the share
+    of positives; it and ``recall`` are null without positives.
+    """
+    size = "(positives + negatives)"
+    covered = roc_points(counted_scores(rows, groups), groups).selectExpr(
+        "*",
+        f"(tp + fp - pos - neg) * 100 div {size} + 1 AS first_percent",
+        f"(tp + fp) * 100 div {size} AS last_percent",
+    )
+    return covered.where("first_percent <= last_percent").selectExpr(
+        *map(quoted, groups),
+        "explode(sequence(int(first_percent), int(last_percent))) AS percent",
+        "score AS threshold",
+        f"(tp + fp) / {size} AS pass_ratio",
+        "tp / (tp + fp) AS precision",
+        "try_divide(tp, positives) AS recall",
+        f"try_divide(tp / (tp + fp), positives / {size}) AS lift",
+    )

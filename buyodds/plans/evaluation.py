@@ -75,6 +75,11 @@ def operating_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.recommended_cut(_scores(spark, data_dir), RUN_AND_MODEL)
 
 
+def pass_ratio_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For a campaign that can reach only 1 to 100% of its users: where to cut, and the precision, recall and lift."""
+    return roc.cuts_by_pass_ratio(_scores(spark, data_dir), RUN_AND_MODEL)
+
+
 def score_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Root mean squared error, log-loss and accuracy per campaign and model."""
     return thresholds.errors(_scores(spark, data_dir), RUN_AND_MODEL)

@@ -79,6 +79,15 @@ SELECT run_name, model, ks_threshold, cuts.step / 100 AS cut, pass_ratio, precis
 FROM cuts LEFT JOIN sweep USING (run_name, model, step)
 """
 
+PASS_RATIO_CUTS = f"""
+WITH {_PER_RUN_CTE}
+SELECT DISTINCT ON (run_name, model, wanted)
+       run_name, model, wanted::INT AS "percent", score AS threshold, (tp + fp) / (positives + negatives) AS pass_ratio,
+       tp / (tp + fp) AS "precision", tp / nullif(positives, 0) AS recall, recall / pass_ratio AS lift
+FROM (SELECT *, unnest(range(1, 101)) AS wanted FROM points)
+WHERE (tp + fp) * 100 >= wanted * (positives + negatives) ORDER BY run_name, model, wanted, score DESC
+"""
+
 SCORE_ERRORS = f"""
 WITH {_PER_RUN_CTE}
 SELECT run_name, model, count(*) AS n, sqrt(avg((score - label) ** 2)) AS rmse,

@@ -17,6 +17,7 @@ from buyodds.operators.moments import Moments
 from buyodds.operators.sampling import rows_of_classes
 from buyodds.operators.selection import in_ranked_order, without_dropped
 from buyodds.operators.users import COUNT_PREFIX, SIDES, both_sides, wide_features, with_counts
+from buyodds.operators.vectors import VECTOR_COLUMNS
 from buyodds.plans.user_inputs import TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint
 from buyodds.sources.outputs import OutputFolder
@@ -131,3 +132,10 @@ def feature_auc_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every attribute and count by the AUC and KS that it reaches on its own."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     return selection.single_feature_power(checkpoint(inputs.vectors("train")), inputs.space(), "flag")
+
+
+def scoring_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature tells the users to score from the labelled ones. Far from an AUC of 0.5, it has drifted."""
+    inputs = UserInputs(spark, data_dir)
+    users = both_sides(*map(inputs.vectors, SIDES)).selectExpr("int(side = 'test') AS to_score", *VECTOR_COLUMNS)
+    return selection.single_feature_power(checkpoint(users), inputs.space(), "to_score").drop("ks")

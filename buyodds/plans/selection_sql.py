@@ -24,10 +24,10 @@ FROM (SELECT *, CASE WHEN label IN (0, 1) THEN val END AS paired FROM cells) GRO
 
 _USER_CELLS_CTE = f"""{USERS_CTE},
 user_cells AS (
-    SELECT flag, val, coalesce(feature, 'v' || (idx + 31)) AS feature
+    SELECT side, flag, val, coalesce(feature, 'v' || (idx + 31)) AS feature
     FROM (
-        SELECT flag, unnest(attributes || counts::DOUBLE[]) AS val, unnest(range(-30, len(counts))) AS idx
-        FROM user_features WHERE side = 'train'
+        SELECT side, flag, unnest(attributes || counts::DOUBLE[]) AS val, unnest(range(-30, len(counts))) AS idx
+        FROM user_features
     ) LEFT JOIN vocabulary USING (idx)
 )"""
 
@@ -35,7 +35,7 @@ COUNT_CORRELATIONS = f"""
 WITH {_USER_CELLS_CTE}
 SELECT 'f_' || feature AS feature, nullif(corr(greatest(val, 0), flag), 'NaN'::DOUBLE) AS r,
        coalesce(abs(r) >= 0.05, false) AS kept
-FROM user_cells WHERE starts_with(feature, 'l') GROUP BY user_cells.feature
+FROM user_cells WHERE side = 'train' AND starts_with(feature, 'l') GROUP BY user_cells.feature
 """
 
 SCREENED_FEATURES = f"""
@@ -58,8 +58,18 @@ WITH {_USER_CELLS_CTE}, rates AS (
            sum(1 - flag) / nullif(sum(sum(1 - flag)) OVER whole, 0) AS neg_share,
            sum(sum(flag)) OVER so_far / nullif(sum(sum(flag)) OVER whole, 0) AS tpr,
            sum(sum(1 - flag)) OVER so_far / nullif(sum(sum(1 - flag)) OVER whole, 0) AS fpr
-    FROM user_cells GROUP BY feature, val
+    FROM user_cells WHERE side = 'train' GROUP BY feature, val
     WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY val DESC)
 )
 SELECT feature, sum(neg_share * (tpr - pos_share / 2)) AS auc, max(tpr - fpr) AS ks FROM rates GROUP BY feature
 """
+
+FEATURE_SHIFT = f"""
+WITH {_USER_CELLS_CTE}, ranked AS (
+    SELECT feature, (side = 'test')::INT AS later, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mid_rank
+    FROM user_cells WINDOW by_value AS (PARTITION BY feature ORDER BY val)
+)
+SELECT feature,
+       (sum(mid_rank * later) - sum(later) * (sum(later) + 1) / 2) / nullif(sum(later) * sum(1 - later), 0) AS auc
+FROM ranked GROUP BY feature
+"""

@@ -61,6 +61,7 @@ DEFINITIONS = {
     selection.count_feature_screening: selection_sql.COUNT_CORRELATIONS,
     selection.screened_user_features: selection_sql.SCREENED_FEATURES,
     selection.feature_auc_ks: selection_sql.SINGLE_FEATURE_POWER,
+    selection.scoring_feature_shift: selection_sql.FEATURE_SHIFT,
     networks.score_with_supplied_model: networks_sql.POSITION_WEIGHTED_SCORES,
     evaluation.evaluation_report: evaluation_sql.EVALUATION_SUMMARY,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
@@ -68,6 +69,7 @@ DEFINITIONS = {
     evaluation.pooled_auc_ks: evaluation_sql.POOLED_AUC_KS,
     evaluation.threshold_sweep: evaluation_sql.THRESHOLD_SWEEP,
     evaluation.operating_point: evaluation_sql.OPERATING_POINT,
+    evaluation.pass_ratio_cuts: evaluation_sql.PASS_RATIO_CUTS,
     evaluation.score_errors: evaluation_sql.SCORE_ERRORS,
     evaluation.blend_weight_search: evaluation_sql.BLEND_WEIGHT_SEARCH,
     evaluation.blend_scores: evaluation_sql.BLENDED_SCORES,
