@@ -14,7 +14,7 @@ def double(value: float) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
+    """A string literal. Dollar signs are escaped too, or Spark would substitute settings for ``${name}``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 

@@ -47,7 +47,10 @@ def only_active(users: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def with_counts(users: DataFrame, events: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add each user's sparse token counts. Tokens outside the vocabulary are left out."""
+    """Add each user's sparse token counts. Tokens outside the vocabulary are left out.
+
+    The broadcast, and even the busiest user's list, have at most one entry per possible token.
+    """
     counts = (
         token_counts(events)
         .join(F.broadcast(vocabulary.table(users.sparkSession)), ["lvl", "token"])

@@ -13,7 +13,7 @@ from buyodds.operators.sampling import rows_of_classes, with_holdout
 from buyodds.operators.selection import MIN_CORRELATION
 from buyodds.plans.order_columns import LENDERS
 from buyodds.plans.user_inputs import SEED
-from buyodds.runtime import concurrently, small_table
+from buyodds.runtime import concurrently, small_table, spread
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table
 
@@ -74,7 +74,8 @@ def _fit_and_save_leaves(orders: DataFrame, folder: OutputFolder) -> LeafEncoder
 def fit_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit 40 boosted trees, saved as ``leaf_model``, and give each labelled order its leaf in every tree."""
     orders = _labelled_orders(spark, data_dir)
-    return _fit_and_save_leaves(orders, OutputFolder(spark, output_dir)).transform(orders, ["order_id", "label"])
+    encoder = _fit_and_save_leaves(orders, OutputFolder(spark, output_dir))
+    return encoder.transform(spread(orders), ["order_id", "label"])
 
 
 def apply_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,7 +87,7 @@ def apply_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | No
     if not folder.has("leaf_model"):
         _fit_and_save_leaves(orders, folder)
     encoder = LeafEncoder.load(folder)
-    fitted = encoder.transform(orders, ["order_id"]).selectExpr("'fit' AS side", "*")
+    fitted = encoder.transform(spread(orders), ["order_id"]).selectExpr("'fit' AS side", "*")
     new = encoder.transform(_distinct_new_orders(spark, data_dir), ["order_id"]).selectExpr("'new' AS side", "*")
     return fitted.unionByName(new)
 
@@ -101,7 +102,7 @@ def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
     orders = with_holdout(_labelled_orders(spark, data_dir), "order_id", seed)
     RiskModel.fit(orders.where("NOT held_out"), "order_id", "label", seed).save(folder)
     model = RiskModel.load(folder)
-    known = model.score(orders, ["order_id", "label", "held_out"]).selectExpr("'train' AS side", "*")
+    known = model.score(spread(orders), ["order_id", "label", "held_out"]).selectExpr("'train' AS side", "*")
     new = model.score(_distinct_new_orders(spark, data_dir), ["order_id"]).selectExpr("'new' AS side", "*")
     risks = folder.write_table("risks", known.unionByName(new, allowMissingColumns=True))
     folder.write_table("held_out_summary", roc.auc_ks(risks.where("held_out").selectExpr("label", "risk AS score")))

@@ -55,8 +55,11 @@ class LiveTable(ABC):
         return self.current()
 
     def _commit(self, batch: DataFrame, batch_no: int) -> None:
-        if batch_no < self.log.next_batch():
+        expected = self.log.next_batch()
+        if batch_no == expected:
+            self.log.commit(batch_no, **self.changes(batch, batch_no))
+        elif batch_no == expected - 1:
             # The log has this batch already, but Spark's state store advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.log.commit(batch_no, **self.changes(batch, batch_no))
+            raise RuntimeError(f"{self.root} is damaged: the stream is at batch {batch_no}, its table at {expected}")
