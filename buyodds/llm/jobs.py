@@ -16,13 +16,18 @@ from buyodds.llm.decontamination import Benchmark
 from buyodds.llm.frames import read_corpus_table
 from buyodds.llm.jaccard import JaccardJoin
 from buyodds.llm.licences import scan_licences
+from buyodds.llm.quality import MIN_QUALITY, QualityModel
 from buyodds.llm.ragged import from_lists
 from buyodds.llm.sharding import ShardTable
 from buyodds.llm.tokenizer import tokenizer_path
+from buyodds.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
 from buyodds.runtime import new_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
+# The documents whose labels each classifier never sees, so that its accuracy can be measured on them.
+_QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+_TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +77,15 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity: ``predicted`` by the common threshold, and ``rejected`` by that of its language."""
+    return (
+        toxicity_model(spark, data_dir)
+        .score(read_corpus_table(spark, data_dir, "documents"))
+        .select(*_verdict(_TOXICITY_HELD_OUT, DEFAULT_THRESHOLD), "threshold", "rejected")
+    )
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licences that it states, and the closest of them."""
     return scan_licences(read_corpus_table(spark, data_dir, "documents"))
@@ -89,6 +103,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return encoded_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is ``predicted`` to be good enough to keep."""
+    scored = quality_model(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
+    return scored.select(*_verdict(_QUALITY_HELD_OUT, MIN_QUALITY))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality classifier, fitted to the folder's labels without a held-out fifth."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({_QUALITY_HELD_OUT})")
+    return QualityModel.fit(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, fitted and calibrated to the folder's labels without a held-out third."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({_TOXICITY_HELD_OUT})")
+    return ToxicityModel.fit(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_ids`` of each document, after the columns of ``bpe_round_trip``."""
     tokenizer = tokenizer_path(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
@@ -101,6 +133,11 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
+def _verdict(held_out: str, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", F.expr(held_out).alias("held_out"), "score", predicted.alias("predicted")]
+
+
 def _digest_of_ids(digest: Callable[[np.ndarray], object], result: pa.DataType) -> Column:
     """A digest of the column ``token_ids``, taken as little-endian unsigned 32-bit integers."""
 
