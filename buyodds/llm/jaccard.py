@@ -21,8 +21,8 @@ from buyodds.llm.components import connected_components
 from buyodds.llm.frames import column, join_side, store, text_of
 from buyodds.llm.shingles import shingle_sets
 
-# A cell holds the postings of one shingle in one component.
-_CELL_COUNTS = ("count(*) AS n", "count_if(leads) AS n_leading")
+# What is kept of a cell: the leading postings of one shingle in one component.
+_CELL_BOUNDS = ("count(*) AS n", "min(size) AS least_size", "max(rest) AS most_rest")
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,8 @@ class JaccardJoin:
 
         links = sets.selectExpr("content", "id AS a").join(members.selectExpr("content", "id AS b"), "content")
         pairs = members.join(groups, "grp").selectExpr("id AS a", "leader AS b")
-        pairs = pairs.union(self._pivot_pairs(self._postings(groups.selectExpr("*", "leader AS component"), prefixes), 0))
+        postings = self._postings(groups.selectExpr("*", "leader AS component"), prefixes)
+        pairs = pairs.union(self._pivot_pairs(postings, attempt=0))
         open_before = math.inf
         for attempt in count(1):
             found = connected_components(links.select("a", "b").union(self._verified(pairs, sets)))
@@ -97,10 +98,8 @@ class JaccardJoin:
             placed = store(members.join(found, "id", "left").selectExpr("id", "grp", "nvl(component, id) AS component"))
             groups = store(placed.groupBy("grp", "component").agg(F.min("id").alias("leader")))
             postings = store(self._postings(groups, prefixes))
-            cells = store(postings.groupBy("shingle", "component").agg(*map(F.expr, _CELL_COUNTS)))
+            cells = store(postings.where("leads").groupBy("shingle", "component").agg(*map(F.expr, _CELL_BOUNDS)))
             open_pairs, n_postings = _open_pairs(cells)
-            if not open_pairs:
-                return found
             # New pivots are drawn only while that is cheaper than the join, and pays off.
             if open_pairs <= 2 * n_postings or open_pairs > open_before / 2:
                 break
@@ -135,18 +134,22 @@ class JaccardJoin:
         )
 
     def _group_pairs(self, cells: DataFrame, postings: DataFrame) -> DataFrame:
-        """All pairs of groups in different components that share a prefix shingle with enough shingles after it."""
+        """All pairs of groups in different components that share a prefix shingle with enough shingles after it.
+
+        The filter is first tried on the bounds of a whole cell, so a set that just misses a crowd meets none of it.
+        """
+
+        def may_link(size: str, rest: str) -> str:
+            return f"{size} <= b_size AND {self._reaches(f'least({rest}, b_rest)', f'{size} + b_size')}"
+
         names = ("component", "grp", "size", "rest")
-        left = postings.where("leads").selectExpr("shingle", *(f"{name} AS a_{name}" for name in names))
-        right = postings.selectExpr("shingle", *(f"{name} AS b_{name}" for name in names))
+        smaller = postings.where("leads").selectExpr("shingle", *(f"{name} AS a_{name}" for name in names))
         return (
-            cells.where("n_leading > 0")
-            .selectExpr("shingle", "component AS a_component")
-            .join(cells.selectExpr("shingle", "component AS b_component"), "shingle")
-            .where("a_component != b_component")
-            .join(left, ["shingle", "a_component"])
-            .join(right, ["shingle", "b_component"])
-            .where(f"a_size <= b_size AND {self._reaches('least(a_rest, b_rest)', 'a_size + b_size')}")
+            postings.selectExpr("shingle", *(f"{name} AS b_{name}" for name in names))
+            .join(cells.withColumnRenamed("component", "a_component"), "shingle")
+            .where(f"a_component != b_component AND {may_link('least_size', 'most_rest')}")
+            .join(smaller, ["shingle", "a_component"])
+            .where(may_link("a_size", "a_rest"))
             .select("a_grp", "a_component", "b_grp", "b_component")
             .distinct()
         )
@@ -160,11 +163,11 @@ class JaccardJoin:
         return pairs.where(is_link).select("a", "b")
 
 
-def _open_pairs(cells: DataFrame) -> tuple[float | None, int | None]:
-    """How many pairs of postings the join would go through, and how many postings there are."""
-    pairs = F.expr("double(sum(n_leading)) * sum(n) - sum(double(n_leading) * n) AS pairs")
+def _open_pairs(cells: DataFrame) -> tuple[float, int]:
+    """How many pairs of leading postings share a shingle but no component, and how many such postings there are."""
+    pairs = F.expr("pow(sum(n), 2) - sum(pow(n, 2)) AS pairs")
     by_shingle = cells.groupBy("shingle").agg(pairs, F.sum("n").alias("n"))
-    return tuple(by_shingle.select(F.sum("pairs"), F.sum("n")).first())
+    return tuple(by_shingle.selectExpr("nvl(sum(pairs), 0)", "nvl(sum(n), 0)").first())
 
 
 def _expand(group_pairs: DataFrame, placed: DataFrame) -> DataFrame:
