@@ -10,7 +10,7 @@ either text was cut for the cut not to have moved its word's boundaries.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from buyodds.llm.tokenizer import ENCODER_RUN_BYTES, Encoder, TokenizerFile
 _PATTERN_REACH_BYTES = 16
 _FIRST_WINDOW_TOKENS = 32
 _TOKENS_PER_RUN = 1 << 20
+_OUTPUT_TYPES = {"token_ids": "array<int>", "id_bytes": "binary", "decoded": "string"}
 
 
 class Spellings:
@@ -101,9 +102,17 @@ def _mend_seam(ids: np.ndarray, seam: int, reach: int, encoder: Encoder, spellin
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", leaf_chars: int = 1 << 15
+    docs: DataFrame,
+    tokenizer_file: str,
+    outputs: Sequence[str] = ("token_ids",),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    leaf_chars: int = 1 << 15,
 ) -> DataFrame:
-    """Encode every whole text as the ``tokenizers`` library would, giving ``(id_col, token_ids)``.
+    """Encode every whole text as the ``tokenizers`` library would, giving ``(id_col, *outputs)``.
+
+    ``outputs`` are any of ``token_ids``, ``id_bytes`` (the ids as little-endian 32-bit integers) and ``decoded``
+    (what ``decode`` gives, without sending the ids to a second worker).
 
     A text of at most ``leaf_chars`` characters is a single leaf and is encoded where it is read. Only the leaves
     of longer texts are shuffled, and no task then holds more of them together than make up one text.
@@ -111,34 +120,28 @@ def encode(
     A null or empty text has no ids. Every input row gives one row, also if its id is null or repeated, and an
     empty table gives none. Other columns are ignored.
     """
-    if leaf_chars < 1:
-        raise ValueError("leaf_chars must be at least 1")
+    if leaf_chars < 1 or not _OUTPUT_TYPES.keys() >= set(outputs):
+        raise ValueError(f"leaf_chars must be at least 1, and outputs among {', '.join(_OUTPUT_TYPES)}")
     file = TokenizerFile.read(tokenizer_file)
     shipped = Shipped(docs.sparkSession, (file, Spellings(file)))
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(shipped.value[0])
-            for run in text_runs(batch["text"], ENCODER_RUN_BYTES):
-                yield batch[run].drop_columns("text").append_column("token_ids", encoder.encode(batch["text"][run]))
+    def converted(rows: DataFrame, source: str, wanted: Sequence[str]) -> DataFrame:
+        """Replace the column ``source``, a ``text`` or its encoded ``leaves``, by the wanted outputs."""
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = None
+            for batch in batches:
+                encoder, spellings = encoder or Encoder(shipped.value[0]), shipped.value[1]
+                for run, ids in _ids_by_run(batch[source], encoder, spellings):
+                    others = {name: batch[name][run] for name in batch.column_names if name != source}
+                    yield pa.record_batch(others | {name: _output(name, ids, spellings) for name in wanted})
 
-    def with_token_ids(rows: DataFrame) -> DataFrame:
-        result = rows.drop("text").withColumn("token_ids", F.lit(None).cast("array<int>"))
-        return rows.mapInArrow(encode_texts, result.schema)
+        result = rows.drop(source).selectExpr("*", *(f"CAST(NULL AS {_OUTPUT_TYPES[name]}) {name}" for name in wanted))
+        return rows.mapInArrow(convert, result.schema)
 
     @F.arrow_udf("array<string>")
     def leaves_of(texts: pa.Array) -> pa.Array:
-        return pa.array([halve(text.as_py(), leaf_chars) for text in texts], pa.list_(pa.string()))
-
-    @F.arrow_udf("array<int>")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(shipped.value[0])
-            leaves = (from_lists(text.values) for text in texts)
-            whole = [concatenate(np.split(ids, bounds[1:-1]), encoder, shipped.value[1]) for ids, bounds in leaves]
-            yield pa.array(whole, pa.list_(pa.int32()))
+        return pa.array((halve(text.as_py(), leaf_chars) for text in texts), pa.list_(pa.string()))
 
     rows = docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
     is_long = (F.octet_length("text") > leaf_chars) & (F.length("text") > leaf_chars)
@@ -149,15 +152,35 @@ def encode(
         .groupBy("id", "digest", "place", "text")
         .agg(F.count("*").alias("repeats"))
     )
-    long_texts = (
-        with_token_ids(leaves)
+    trees = (
+        converted(leaves, "text", ["token_ids"])
         .groupBy("id", "digest", "repeats")
         .agg(F.expr("sort_array(collect_list(struct(place, token_ids))).token_ids AS leaves"))
-        .select("id", "repeats", joined("leaves").alias("token_ids"))
-        .select("id", "token_ids", F.explode(F.sequence(F.lit(1), "repeats")))
-        .select("id", "token_ids")
     )
-    return with_token_ids(rows.where(~is_long)).unionByName(long_texts).toDF(id_col, "token_ids")
+    long_texts = converted(trees, "leaves", outputs).selectExpr("*", "explode(sequence(1, repeats))")
+    short_texts = converted(rows.where(~is_long), "text", outputs)
+    return short_texts.union(long_texts.select("id", *outputs)).toDF(id_col, *outputs)
+
+
+def _ids_by_run(source: pa.Array, encoder: Encoder, spellings: Spellings) -> Iterator[tuple[slice, pa.ListArray]]:
+    """The ids of a column of texts, or of lists of encoded leaves, a few rows at a time."""
+    if pa.types.is_nested(source.type):
+        for row, leaves in enumerate(source):
+            ids, bounds = from_lists(leaves.values)
+            whole = concatenate(np.split(ids, bounds[1:-1]), encoder, spellings)
+            yield slice(row, row + 1), to_lists(whole, [0, len(whole)])
+    else:
+        for run in text_runs(source, ENCODER_RUN_BYTES):
+            yield run, encoder.encode(source[run])
+
+
+def _output(name: str, token_ids: pa.ListArray, spellings: Spellings) -> pa.Array:
+    if name == "decoded":
+        return pa.array(spellings.decode(token_ids), pa.string())
+    if name == "id_bytes":
+        ids, bounds = from_lists(token_ids)
+        return pa.array([own.tobytes() for own in np.split(ids.astype("<u4"), bounds[1:-1])], pa.binary())
+    return token_ids
 
 
 def decode(spark: SparkSession, token_ids: Column | str, tokenizer_file: str) -> Column:

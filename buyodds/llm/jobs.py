@@ -124,11 +124,11 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``token_ids`` of each document, after the columns of ``bpe_round_trip``."""
     tokenizer = tokenizer_path(BYTE_LEVEL_TOKENIZER, tokenizer_dir)
-    return bpe.encode(docs, tokenizer).select(
+    return bpe.encode(docs, tokenizer, ["token_ids", "id_bytes", "decoded"]).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), pa.string()).alias("ids_sha256"),
-        F.sha2(bpe.decode(docs.sparkSession, "token_ids", tokenizer), 256).alias("decoded_sha256"),
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(id_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
         "token_ids",
     )
 
