@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.llm.frames import Shipped, column, text_of
-from buyodds.llm.ragged import bounds_of, from_lists, runs, to_lists
+from buyodds.llm.ragged import bounds_of, from_lists, runs, to_binaries, to_lists
 from buyodds.llm.texts import text_runs
 from buyodds.llm.tokenizer import ENCODER_RUN_BYTES, Encoder, TokenizerFile
 
@@ -179,7 +179,7 @@ def _output(name: str, token_ids: pa.ListArray, spellings: Spellings) -> pa.Arra
         return pa.array(spellings.decode(token_ids), pa.string())
     if name == "id_bytes":
         ids, bounds = from_lists(token_ids)
-        return pa.array([own.tobytes() for own in np.split(ids.astype("<u4"), bounds[1:-1])], pa.binary())
+        return to_binaries(ids.astype("<u4"), bounds)
     return token_ids
 
 

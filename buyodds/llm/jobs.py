@@ -1,15 +1,7 @@
 """The corpus operators applied to the tables of a data folder. Each job takes ``(spark, data_dir)``."""
 
-import hashlib
-import zlib
-from collections.abc import Callable
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from buyodds.llm import bpe, token_files, top_k, warc
 from buyodds.llm.decontamination import Benchmark
@@ -17,7 +9,6 @@ from buyodds.llm.frames import read_corpus_table
 from buyodds.llm.jaccard import JaccardJoin
 from buyodds.llm.licences import scan_licences
 from buyodds.llm.quality import MIN_QUALITY, QualityModel
-from buyodds.llm.ragged import from_lists
 from buyodds.llm.sharding import ShardTable
 from buyodds.llm.tokenizer import tokenizer_path
 from buyodds.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
@@ -43,12 +34,8 @@ def packed_token_files(
     folder = output_dir or new_folder(spark)
     docs = read_corpus_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_path(WORD_LEVEL_TOKENIZER, tokenizer_dir), end_id=1)
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, pa.int64()).alias("ids_crc32"),
-    )
+    stored = token_files.read_token_files(spark, folder, as_bytes=True)
+    return stored.selectExpr("doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +123,3 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 def _verdict(held_out: str, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", F.expr(held_out).alias("held_out"), "score", predicted.alias("predicted")]
-
-
-def _digest_of_ids(digest: Callable[[np.ndarray], object], result: pa.DataType) -> Column:
-    """A digest of the column ``token_ids``, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(from_arrow_type(result))
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, bounds = from_lists(lists)
-        return pa.array([digest(ids[start:stop].astype("<u4")) for start, stop in pairwise(bounds)], result)
-
-    return digests("token_ids")

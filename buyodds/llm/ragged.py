@@ -31,6 +31,11 @@ def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Each list's raw bytes, as an Arrow column."""
+    return pa.array([values[start:stop].tobytes() for start, stop in pairwise(bounds)], pa.binary())
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow column of lists. A null list counts as empty."""
     lengths = pc.list_value_length(lists).fill_null(0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from buyodds.llm.bit_packing import TokenReader, TokenWriter, bits_for
 from buyodds.llm.files import create_file, open_file
 from buyodds.llm.frames import Shipped, column, store, task_count, text_of
-from buyodds.llm.ragged import from_lists, runs, to_lists
+from buyodds.llm.ragged import from_lists, runs, to_binaries, to_lists
 from buyodds.llm.texts import text_runs
 from buyodds.llm.tokenizer import ENCODER_RUN_BYTES, Encoder, TokenizerFile
 from buyodds.sources.storage import literal_glob, qualified
@@ -67,12 +67,14 @@ def write_token_files(
     return store(ranged.sortWithinPartitions("id", "text").mapInArrow(write, _MANIFEST), f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
     """Read what ``write_token_files`` wrote, as ``(doc_id, start, token_ids)``, with one task per file.
 
-    ``start`` is the number of ids before the document in the whole stream.
+    ``start`` is the number of ids before the document in the whole stream. With ``as_bytes``, ``token_ids`` is not
+    an array but the ids as little-endian 32-bit integers.
     """
     folder = qualified(spark, folder)
+    as_column, ids_type = (to_binaries, "binary") if as_bytes else (to_lists, "array<int>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -80,10 +82,11 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 reader = TokenReader(file)
                 for run in runs(np.diff(reader.doc_bounds), _TOKENS_PER_BATCH):
                     bounds = reader.doc_bounds[run.start : run.stop + 1]
-                    ids = to_lists(reader.read(bounds[0], bounds[-1]).view(np.int32), bounds - bounds[0])
+                    ids = as_column(reader.read(bounds[0], bounds[-1]).astype("<i4"), bounds - bounds[0])
                     starts = bounds[:-1] + entry["start"]
                     yield pa.record_batch({"doc_id": reader.doc_ids[run], "start": starts, "token_ids": ids})
 
     manifest = spark.read.schema(_MANIFEST).parquet(literal_glob(f"{folder}/manifest"))
     files = manifest.selectExpr("file", "sum(n_tokens) OVER (ORDER BY file_no) - n_tokens AS start")
-    return files.repartition(max(manifest.count(), 1)).mapInArrow(read, "doc_id long, start long, token_ids array<int>")
+    one_each = files.repartition(max(manifest.count(), 1))
+    return one_each.mapInArrow(read, f"doc_id long, start long, token_ids {ids_type}")

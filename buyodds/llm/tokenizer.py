@@ -17,6 +17,7 @@ from buyodds.llm.texts import text_runs
 
 ENCODER_RUN_BYTES = 2 << 20
 _REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CHAIN = 64
 _CLOSING_MARKS = b".,;:!?#$%&*)"
 
 # The normaliser and pre-tokenizer steps of the two families whose word boundaries are known.
@@ -140,12 +141,24 @@ class Encoder:
         seen_again = np.asarray(pc.index_in(self._words, coded.dictionary).fill_null(-1))
         places = np.full(len(coded.dictionary), -1)
         places[seen_again[seen_again >= 0]] = np.flatnonzero(seen_again >= 0)
-        new_words = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(new_words)])
+        only_letters = np.asarray(pc.match_substring_regex(coded.dictionary, r"\A[ \n]?\pL+\z"))
+        for kind, ask in (only_letters, self._ask_in_chains), (~only_letters, self._ask_library):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, coded.dictionary.take(new)])
+            self._ids = pa.concat_arrays([self._ids, ask(coded.dictionary.take(new))])
         return self._ids.take(places).take(coded.indices)
 
+    def _ask_in_chains(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word does. So words of letters are chained by a digit, which joins neither side."""
+        listed, starts = words.to_pylist(), range(0, len(words), _WORDS_PER_CHAIN)
+        chains = pa.array(["0".join([*listed[start : start + _WORDS_PER_CHAIN], ""]) for start in starts], pa.string())
+        ids, digit = from_lists(self._ask_library(chains))[0], self.encode_text("0")
+        ends = np.flatnonzero(np.isin(ids, digit))
+        if len(ends) != len(words):
+            return self._ask_library(words)
+        return to_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.int32()))]
         for run in text_runs(texts, 1 << 12):
