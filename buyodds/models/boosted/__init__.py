@@ -1,14 +1,5 @@
-"""Gradient-boosted trees with logistic loss, for hundreds of trees and early stopping.
+"""Gradient-boosted trees with logistic loss: MLlib's ``GBTClassifier`` with early stopping, learning curves and tuning.
 
-MLlib's booster scans the table once per level of every tree, 3,500 times for 700 trees of depth 5. It cannot stop
-on held-out AUC or wait out a plateau, and it cannot be resumed. Here one scan does a step for many trees:
-
-* Trees grow in cohorts that follow each other one level apart, so every scan completes a cohort.
-* A split is chosen from the residuals of all the trees completed by then.
-* Leaf values are fitted last and tree by tree, each to the residuals left by every earlier tree. Within a cohort,
-  a second-order correction stands in for rescanning.
-* Several models, such as those of a grid search, share the same scans.
-
-A scan is one map and one shuffle. Tasks turn their rows into histograms, whose size does not depend on the rows,
-and the histograms meet by cohort to be turned into splits. Tasks hold no state, so any of them may be lost.
+Boosting is strictly sequential: every tree is fitted to what all earlier ones left. As is usual in MLlib, the first
+tree is the starting estimate and counts in full, and the rate applies to all later ones.
 """

@@ -1,68 +1,135 @@
-"""A fitted boosted model: its scores, its learning curve and its feature importances."""
+"""A fitted boosted model: its scores, its learning curve, its feature importances and its stored form."""
 
+import json
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from buyodds.models.batches import batch_scores
-from buyodds.models.boosted import score_grid
-from buyodds.models.boosted.trees import BinnedRows, Bins, Trees
-from buyodds.models.logistic import sigmoid
-from buyodds.operators.vectors import VECTOR_COLUMNS
-from buyodds.runtime import small_table
+from buyodds.functions.literals import quoted
+from buyodds.models.boosted.settings import Boosting
+from buyodds.operators import roc, thresholds
+from buyodds.operators.vectors import FeatureSpace
+from buyodds.runtime import concurrently, small_table, spread
+from buyodds.sources.outputs import OutputFolder
 
-
-class Progress(NamedTuple):
-    """The quality of a model's first ``round_no`` trees."""
-
-    round_no: int
-    fit_auc: float | None
-    held_out_auc: float | None
-    fit_logloss: float | None
-    held_out_logloss: float | None
+_MEASURES = {"auc": roc.auc_ks, "logloss": thresholds.errors}
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """The trees up to the best boosting round, and the progress up to the last if it was watched."""
+    """Trees over the vectors of ``space``. Without fitting rows there is no ``ensemble``, and every score is 0.5."""
+
+    settings: Boosting
+    space: FeatureSpace
+    ensemble: GBTClassificationModel | None
 
-    bins: Bins
-    base: float
-    cohorts: Sequence[Trees]
-    progress: Sequence[Progress] = ()
+    @classmethod
+    def load(cls, folder: OutputFolder) -> "BoostedModel":
+        """Read the model that ``save`` wrote to ``folder``."""
+        [stored] = folder.read_table("settings").collect()
+        ensemble = folder.read_model("trees").stages[0] if stored.has_trees else None
+        return cls(Boosting(**json.loads(stored.settings)), FeatureSpace(tuple(stored.features), stored.gap), ensemble)
+
+    def save(self, folder: OutputFolder) -> None:
+        """Store the ``trees``, and the ``settings`` with the order of the features."""
+        row = json.dumps(asdict(self.settings)), self.space.names, self.space.gap, self.ensemble is not None
+        schema = "settings string, features array<string>, gap double, has_trees boolean"
+        folder.write_table("settings", small_table(folder.spark, [row], schema))
+        if self.ensemble is not None:
+            folder.write_model("trees", PipelineModel([self.ensemble]))
 
     @property
     def n_trees(self) -> int:
-        """How many trees the model scores with."""
-        return sum(map(len, self.cohorts))
+        """After how many rounds the model ends."""
+        return 1 if self.ensemble is None else self.ensemble.getNumTrees
+
+    def first(self, n_trees: int) -> "BoostedModel":
+        """The model as it stood after an earlier round."""
+        if n_trees >= self.n_trees:
+            return self
+        # The constructor that takes trees and weights is public in the JVM but has no Python counterpart.
+        gateway, fitted = SparkContext._gateway, self.ensemble._java_obj
+        ml = gateway.jvm.org.apache.spark.ml
+        kinds = ml.regression.DecisionTreeRegressionModel, gateway.jvm.double
+        kept = [gateway.new_array(kind, n_trees) for kind in kinds]
+        for whole, part in zip((fitted.trees(), fitted.treeWeights()), kept, strict=True):
+            gateway.jvm.System.arraycopy(whole, 0, part, 0, n_trees)
+        shorter = ml.classification.GBTClassificationModel(fitted.uid(), *kept)
+        return replace(self, ensemble=GBTClassificationModel(shorter))
 
-    def score(self) -> Column:
-        """The probability of label 1."""
+    def with_score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability of label 1 as the column ``name``."""
+        if self.ensemble is None:
+            return rows.withColumn(name, F.lit(0.5))
+        scored = self._transform(rows, probabilityCol="_chances")
+        return scored.select(*map(quoted, rows.columns), vector_to_array("_chances")[1].alias(name))
 
-        def probability(batch: pa.RecordBatch) -> np.ndarray:
-            rows, log_odds = BinnedRows(self.bins, batch), np.full(len(batch), self.base)
-            for trees in self.cohorts:
-                log_odds += rows.outputs(trees).sum(axis=0)
-            return sigmoid(score_grid.snapped(log_odds))
+    def staged_scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``(*keep, round_no, score)``: every row's probability after each round, from one pass through the trees."""
+        if self.ensemble is None:
+            return rows.selectExpr(*map(quoted, keep), "1 AS round_no", "0.5D AS score")
+        outputs = _leaf_outputs(self.ensemble)
 
-        return batch_scores(probability, VECTOR_COLUMNS, batch_size=4096)
+        @F.arrow_udf("array<double>")
+        def running_margins(leaves: pa.Array) -> pa.Array:
+            reached = np.asarray(leaves.flatten()).astype(int).reshape(len(leaves), len(outputs))
+            margins = outputs[np.arange(len(outputs)), reached].cumsum(axis=1)
+            return pa.FixedSizeListArray.from_arrays(margins.ravel(), len(outputs)).cast(pa.list_(pa.float64()))
 
-    def learning_curve(self, spark: SparkSession) -> DataFrame:
-        """``progress`` as a table, with ``is_best`` on the round at which the model ends."""
-        figures = ", ".join(f"{name} double" for name in Progress._fields[1:])
-        rows = [(*step, step.round_no == self.n_trees) for step in self.progress]
-        return small_table(spark, rows, f"round_no int, {figures}, is_best boolean")
+        margins = F.posexplode(running_margins(vector_to_array("_leaves"))).alias("_round", "_margin")
+        return (
+            self._transform(spread(rows), leafCol="_leaves")
+            .select(*map(quoted, keep), margins)
+            .selectExpr(*map(quoted, keep), "_round + 1 AS round_no", "1 / (1 + exp(-2 * _margin)) AS score")
+        )
+
+    def by_round(self, rows: DataFrame, label: str, measure: str) -> list[float | None]:
+        """The exact ``auc`` or ``logloss`` of these rows after each round; None where it is not defined."""
+        staged = self.staged_scores(rows, [label]).toDF("label", "round_no", "score")
+        figures = dict(_MEASURES[measure](staged, ["round_no"]).select("round_no", measure).collect())
+        return [figures.get(round_no) for round_no in range(1, self.n_trees + 1)]
+
+    def learning_curve(self, rows: DataFrame, label: str, measures: Sequence[str], best_round: int) -> DataFrame:
+        """Each measure of the fitting and the ``held_out`` rows after every round, with ``is_best`` on one."""
+        sets = {"fit": rows.where("NOT held_out"), "held_out": rows.where("held_out")}
+        columns = {
+            f"{name}_{measure} double": partial(self.by_round, part, label, measure)
+            for measure in measures
+            for name, part in sets.items()
+        }
+        figures = zip(*concurrently(rows.sparkSession, *columns.values()), strict=True)
+        curve = [(round_no, *own, round_no == best_round) for round_no, own in enumerate(figures, 1)]
+        return small_table(rows.sparkSession, curve, f"round_no int, {', '.join(columns)}, is_best boolean")
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the loss reduction over all splits, as ``(name, weight, place)``, largest first."""
-        gains = np.zeros(self.bins.space.width)
-        for trees in self.cohorts:
-            np.add.at(gains, trees.features, trees.gains)
-        shares = zip(self.bins.space.names, (gains / (gains.sum() or 1)).tolist(), strict=True)
-        ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))
+        """Each feature's share of the gain over all splits, as ``(name, weight, place)``, largest first."""
+        shares = dict(enumerate([] if self.ensemble is None else self.ensemble.featureImportances.toArray().tolist()))
+        named = ((name, shares.get(place, 0.0)) for place, name in enumerate(self.space.names))
+        ranked = sorted(named, key=lambda pair: (-pair[1], pair[0]))
         rows = [(*pair, place) for place, pair in enumerate(ranked, 1)]
         return small_table(spark, rows, "name string, weight double, place int")
+
+    def _transform(self, rows: DataFrame, **outputs: str) -> DataFrame:
+        columns = {"featuresCol": "_features", "rawPredictionCol": "", "probabilityCol": "", "predictionCol": ""}
+        params = {self.ensemble.getParam(name): value for name, value in (columns | outputs).items()}
+        return self.ensemble.transform(rows.withColumn("_features", self.space.as_vector()), params)
+
+
+def _leaf_outputs(ensemble: GBTClassificationModel) -> np.ndarray:
+    """``outputs[tree, leaf]``: what a leaf adds to the margin. The description lists the leaves in order of id."""
+    trees = re.split(r"\n\s*Tree \d+ \(weight (\S+)\):", ensemble.toDebugString)[1:]
+    leaves = [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in trees[1::2]]
+    outputs = np.zeros((len(leaves), max(map(len, leaves))))
+    for own, weight, values in zip(outputs, trees[::2], leaves, strict=True):
+        own[: len(values)] = float(weight) * values
+    return outputs

@@ -1,39 +1,60 @@
 """What can be set for a boosted model."""
 
+import math
 from dataclasses import dataclass
 from typing import Literal
 
+from pyspark.ml.classification import GBTClassifier
+
+# The most that a row adds to the second derivative of the log-loss.
+_ROW_CURVATURE = 0.25
+
 
 @dataclass(frozen=True)
 class Boosting:
     """A model's settings.
 
-    A tree sees ``row_share`` of the rows and ``tree_column_share`` of the features, and each of its levels
-    ``level_column_share`` of those. ``min_child_weight`` is the least sum of second derivatives in a leaf and
-    ``max_delta_step`` limits its value before the ``rate`` applies. ``positive_weight`` weighs the rows labelled 1.
-    Training stops after ``patience`` trees without a better held-out ``stop_on``. A larger ``cohort_size`` takes
-    fewer scans; without row or column sampling a cohort's trees are all alike, so keep it small then.
+    A tree sees ``row_share`` of the rows, and each of its splits ``column_share`` of the features, cut into at most
+    ``max_bins`` bins. A leaf needs enough rows to reach ``min_child_weight`` in second derivatives, which is four
+    per unit. ``positive_weight`` weighs the rows labelled 1. The model ends at its best held-out ``stop_on`` once
+    ``patience`` further trees have not beaten it. The rows are dealt into ``shards`` tasks; see ``shard_count``.
     """
 
     max_trees: int = 437
     max_depth: int = 5
     rate: float = 0.02
     row_share: float = 0.5
-    tree_column_share: float = 0.7
-    level_column_share: float = 0.7
+    column_share: float = 0.49
+    max_bins: int = 32
     min_child_weight: float = 2.0
-    min_gain: float = 1e-6
-    max_delta_step: float = 2.0
-    l2: float = 1.0
+    min_gain: float = 0.0
     positive_weight: float = 1.0
     stop_on: Literal["auc", "logloss"] | None = "auc"
     patience: int = 30
-    cohort_size: int = 20
+    shards: int = 0
     seed: int = 2018
 
     def __post_init__(self):
         if self.stop_on not in ("auc", "logloss", None):
             raise ValueError(f"Unknown stop_on {self.stop_on!r}; choose 'auc', 'logloss' or None")
-        for name in ("max_trees", "max_depth", "cohort_size", "patience", "l2", "min_child_weight", "max_delta_step"):
+        for name in ("max_trees", "max_depth", "patience", "min_child_weight", "positive_weight"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+
+    def estimator(self, n_trees: int) -> GBTClassifier:
+        """The booster for the first ``n_trees`` trees, on the columns ``_features``, ``_label`` and ``_weight``."""
+        return GBTClassifier(
+            featuresCol="_features",
+            labelCol="_label",
+            weightCol="_weight",
+            maxIter=n_trees,
+            maxDepth=self.max_depth,
+            stepSize=self.rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.column_share)),
+            maxBins=self.max_bins,
+            minInstancesPerNode=math.ceil(self.min_child_weight / _ROW_CURVATURE),
+            # A gain of rounding errors alone must not count as a split.
+            minInfoGain=max(self.min_gain, 1e-12),
+            seed=self.seed,
+        )

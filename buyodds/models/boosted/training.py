@@ -1,71 +1,79 @@
-"""The Spark side of boosting: dealing the rows into shards and scanning them until every model is done."""
+"""Fitting boosted trees until held-out rows say stop.
+
+MLlib can neither wait out a plateau nor resume a fit. But a longer fit under the same seed starts with the same
+trees, so the fit is repeated with several times as many until patience has run out within it.
+"""
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from buyodds.functions.literals import quoted
-from buyodds.models.boosted.growth import Growth, Residuals, Step, add_sums
+from buyodds.functions.literals import double, quoted
 from buyodds.models.boosted.model import BoostedModel
 from buyodds.models.boosted.settings import Boosting
-from buyodds.models.boosted.trees import BinnedRows, Bins
-from buyodds.models.logistic import prior_log_odds
 from buyodds.models.shards import dealt, shard_count
-from buyodds.operators.partitions import reduce_and_conclude
 from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
-from buyodds.runtime import concurrently
 
 logger = logging.getLogger(__name__)
 
+_GROWTH = 3
+
+
+@dataclass(frozen=True)
+class BoostingRun:
+    """All the trees that were watched, and the round at which the model ends."""
+
+    watched: BoostedModel
+    best_round: int
+
+    @property
+    def model(self) -> BoostedModel:
+        """The trees up to the best round."""
+        return self.watched.first(self.best_round)
+
+    def learning_curve(self, rows: DataFrame, label: str, measures: Sequence[str] = ("auc", "logloss")) -> DataFrame:
+        """The quality after every watched round."""
+        return self.watched.learning_curve(rows, label, measures, self.best_round)
+
+
+def best_round(losses: Sequence[float | None], patience: int) -> int:
+    """The earliest round, from 1, with the lowest loss before ``patience`` rounds in a row fail to lower it."""
+    best = 0
+    for place, loss in enumerate(losses):
+        if place - best > patience:
+            break
+        if loss is not None and loss < losses[best]:
+            best = place
+    return best + 1
+
+
+def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, settings: Boosting) -> BoostingRun:
+    """Fit to the 0/1 ``label`` of the rows that are not ``held_out``, bins included. The others only decide the stop.
+
+    The fitting rows are dealt by their unique ``key``, so the model does not depend on how they are stored.
+    """
+    fitting, label_sql = rows.where("NOT held_out"), quoted(label)
+    if not space.width or not (n_rows := fitting.count()):
+        return BoostingRun(BoostedModel(settings, space, None), 1)
+    weight = f"if({label_sql} = 1, {double(settings.positive_weight)}, 1D) AS _weight"
+    columns = [f"double({label_sql}) AS _label", weight, *VECTOR_COLUMNS]
+    with dealt(fitting, key, columns, shard_count(n_rows, settings.shards)) as shards:
+        examples = shards.withColumn("_features", space.as_vector())
+
+        def fit(n_trees: int) -> BoostedModel:
+            logger.info("Fitting %d trees to %d rows", n_trees, n_rows)
+            return BoostedModel(settings, space, settings.estimator(n_trees).fit(examples))
 
-def _scan(rows: DataFrame, shards: int, bins: Bins, steps_by_model: Sequence[Sequence[Step]]) -> None:
-    steps = [step for own in steps_by_model for step in own]
-
-    def summarise(batch: pa.RecordBatch) -> list[list]:
-        binned, sums = BinnedRows(bins, batch), []
-        for own in steps_by_model:
-            residuals = Residuals(own[0].growth, binned, batch)
-            sums += [step.summarise(residuals) for step in own]
-        return sums
-
-    outcomes = reduce_and_conclude(rows, shards, summarise, add_sums, [step.conclude for step in steps])
-    for step, outcome in zip(steps, outcomes, strict=True):
-        step.apply(outcome)
-
-
-def _starting_log_odds(sizes: Sequence[Row], held_out_part: int, positive_weight: float) -> float:
-    negatives, positives = (
-        sum(size["count"] for size in sizes if size.part != held_out_part and size.label == label) for label in (0, 1)
-    )
-    return prior_log_odds(positives * positive_weight, negatives)
-
-
-def fit_together(
-    rows: DataFrame, key: str, label: str, space: FeatureSpace, part: str, models: Sequence[tuple[Boosting, int]]
-) -> list[BoostedModel]:
-    """Fit several models in shared scans. Each is given as its settings and the value of ``part`` that it holds out."""
-    columns = [f"int({quoted(label)}) AS label", f"int({quoted(part)}) AS part", *VECTOR_COLUMNS]
-    in_some_fit = " OR ".join(f"part != {held_out}" for _, held_out in models)
-    sizes, bins = concurrently(
-        rows.sparkSession,
-        rows.selectExpr(*columns).groupBy("part", "label").count().collect,
-        partial(Bins.fit, rows.selectExpr(*columns).where(in_some_fit), space),
-    )
-    growths = [
-        Growth(settings, held_out, bins, _starting_log_odds(sizes, held_out, settings.positive_weight))
-        for settings, held_out in models
-    ]
-    shards = shard_count(sum(size["count"] for size in sizes))
-    with dealt(rows, key, columns, shards) as pinned_rows:
-        while sizes and (steps_by_model := [steps for growth in growths if (steps := growth.next_steps())]):
-            _scan(pinned_rows, shards, bins, steps_by_model)
-            logger.info("Finished trees per model: %s", [sum(map(len, growth.finished)) for growth in growths])
-    return [growth.model() for growth in growths]
-
-
-def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, settings: Boosting) -> BoostedModel:
-    """Fit to the 0/1 ``label`` of the rows that are not ``held_out``. The others only decide when to stop."""
-    return fit_together(rows, key, label, space, "held_out", [(settings, 1)])[0]
+        if settings.stop_on is None:
+            return BoostingRun(fit(settings.max_trees), settings.max_trees)
+        n_trees = 2 * settings.patience
+        while True:
+            model = fit(min(n_trees, settings.max_trees))
+            figures = model.by_round(rows.where("held_out"), label, settings.stop_on)
+            losses = [figure and -figure for figure in figures] if settings.stop_on == "auc" else figures
+            best = best_round(losses, settings.patience)
+            if min(best + settings.patience, settings.max_trees) <= n_trees:
+                return BoostingRun(model.first(best + settings.patience), best)
+            n_trees *= _GROWTH

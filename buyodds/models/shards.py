@@ -10,13 +10,15 @@ from buyodds.functions.literals import quoted
 from buyodds.operators.partitions import pinned
 
 
-def shard_count(n_rows: int) -> int:
-    """How many partitions to train on.
+def shard_count(n_rows: int, wanted: int = 0) -> int:
+    """How many partitions to train on: as many as ``wanted``, such as the cluster's cores, or by default fewer.
 
-    Every shard sends a model-sized summary per pass, so their number and their size both grow as the square
-    root of the rows. The cluster's size plays no role, so a row lands in the same shard anywhere.
+    Every shard sends a model-sized summary per pass, so by default their number and their size both grow as the
+    square root of the rows. The cluster's size then plays no role, and a row lands in the same shard anywhere.
     """
-    return max(2, math.ceil(math.sqrt(n_rows) / 24))
+    if wanted < 0:
+        raise ValueError("shards must be positive, or 0 for the default")
+    return wanted or max(2, math.ceil(math.sqrt(n_rows) / 24))
 
 
 def dealt(

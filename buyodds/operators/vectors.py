@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from buyodds.functions.literals import array, quoted
+from buyodds.functions.arrays import densified
+from buyodds.functions.literals import array, double, quoted
 from buyodds.functions.missing import SENTINEL, finite_or
 
 VECTOR_COLUMNS = ("indices", "vals")
@@ -33,6 +36,10 @@ class FeatureSpace:
             f"{array((finite_or(quoted(name), self.gap) for name in self.names), 'double')} AS vals",
         )
 
+    def as_vector(self) -> Column:
+        """The vector in the form that MLlib reads."""
+        return array_to_vector(F.expr(densified(*VECTOR_COLUMNS, self.width, double(self.gap))))
+
     def dense(self, batch: pa.RecordBatch) -> np.ndarray:
         """Inside a task, a batch of vectors as a matrix."""
         rows, features, values = batch_entries(batch)

@@ -10,20 +10,12 @@ from buyodds.models.boosted.settings import Boosting
 from buyodds.models.boosted.training import fit_boosted
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans.user_inputs import SEED, TRAINING_TABLES, UserInputs, split_users
-from buyodds.runtime import small_table
 from buyodds.sources.outputs import OutputFolder
 
+MAX_TREES = Boosting.max_trees
 # Plain boosting on all rows and columns, stopped on log-loss.
-LOGLOSS_PRESET = Boosting(
-    max_trees=300,
-    stop_on="logloss",
-    row_share=1.0,
-    tree_column_share=1.0,
-    level_column_share=1.0,
-    min_child_weight=1.0,
-    max_delta_step=float("inf"),
-    cohort_size=5,
-)
+LOGLOSS_PRESET = Boosting(max_trees=300, stop_on="logloss", row_share=1.0, column_share=1.0, min_child_weight=1.0)
+DEPTH_AND_WEIGHT_GRID = {"max_depth": [3, 5], "positive_weight": [1, 3]}
 
 
 def _split_vectors(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, FeatureSpace]:
@@ -38,69 +30,75 @@ def write_importances(folder: OutputFolder, model: BoostedModel) -> DataFrame:
     return ranking
 
 
-def boosted_learning_curve(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def boosted_learning_curve(
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
+) -> DataFrame:
     """AUC and log-loss of the fitting and the held-out users after every tree, until 30 trees bring no better AUC."""
     users, space = _split_vectors(spark, data_dir, seed)
-    return fit_boosted(users, "usrid", "flag", space, Boosting(seed=seed)).learning_curve(spark)
+    return fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, seed=seed)).learning_curve(users, "flag")
 
 
 def boosted_logloss_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    max_trees: int = LOGLOSS_PRESET.max_trees,
 ) -> DataFrame:
     """Score the labelled users with the preset that stops on held-out log-loss. Writes its ``learning_curve``."""
     users, space = _split_vectors(spark, data_dir, seed)
-    model = fit_boosted(users, "usrid", "flag", space, replace(LOGLOSS_PRESET, seed=seed))
-    OutputFolder(spark, output_dir).write_table("learning_curve", model.learning_curve(spark).coalesce(1))
-    scored = users.withColumn("rst", model.score())
-    return scored.selectExpr("usrid", "flag", "held_out", f"{model.n_trees} AS best_round", "rst")
+    run = fit_boosted(users, "usrid", "flag", space, replace(LOGLOSS_PRESET, max_trees=max_trees, seed=seed))
+    curve = run.learning_curve(users, "flag", ["logloss"])
+    OutputFolder(spark, output_dir).write_table("learning_curve", curve.coalesce(1))
+    scored = run.model.with_score(users, "rst")
+    return scored.selectExpr("usrid", "flag", "held_out", f"{run.best_round} AS best_round", "rst")
 
 
 def boosted_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, max_trees: int = MAX_TREES
 ) -> DataFrame:
     """Rank all attributes and counts by their share of the model's gain. Writes ``feature_importance``."""
     users, space = _split_vectors(spark, data_dir, seed)
-    model = fit_boosted(users, "usrid", "flag", space, Boosting(seed=seed))
+    model = fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, seed=seed)).model
     return write_importances(OutputFolder(spark, output_dir), model)
 
 
-def _sweep(spark: SparkSession, data_dir: str, seed: int, setting: str, values: list[float]) -> DataFrame:
-    users, space = _split_vectors(spark, data_dir, seed)
-    options = tuning.candidates(Boosting(seed=seed), {setting: values})
-    trials = tuning.holdout_trials(users, "usrid", "flag", space, options)
-    [sizes] = users.selectExpr("count_if(NOT held_out)", "count_if(held_out)").collect()
-    best = tuning.best_trial(trials)
-    rows = [(getattr(trial.settings, setting), *sizes, trial.mean_auc, trial is best) for trial in trials]
-    return small_table(spark, rows, f"{setting} double, n_fit bigint, n_held_out bigint, auc double, is_best boolean")
+def _sweep(spark: SparkSession, data_dir: str, base: Boosting, setting: str, values: list[float]) -> DataFrame:
+    users, space = _split_vectors(spark, data_dir, base.seed)
+    trials = tuning.holdout_trials(users, "usrid", "flag", space, tuning.candidates(base, {setting: values}))
+    [(n_fit, n_held_out)] = users.selectExpr("count_if(NOT held_out)", "count_if(held_out)").collect()
+    sizes = f"{n_fit}L AS n_fit", f"{n_held_out}L AS n_held_out"
+    return tuning.trial_table(spark, trials, [setting]).selectExpr(setting, *sizes, "mean_auc AS auc", "is_best")
 
 
-def boosted_parameter_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def boosted_parameter_sweep(
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
+) -> DataFrame:
     """The held-out AUC for three weights of the buyers, all on one split."""
-    return _sweep(spark, data_dir, seed, "positive_weight", [0.1, 0.5, 3.0])
+    return _sweep(spark, data_dir, Boosting(max_trees, seed=seed), "positive_weight", [0.1, 0.5, 3.0])
 
 
-def boosted_child_weight_sweep(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def boosted_child_weight_sweep(
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
+) -> DataFrame:
     """The held-out AUC for least leaf weights from 1 to 5, to see how small a leaf may be before it fits noise."""
-    return _sweep(spark, data_dir, seed, "min_child_weight", [1.0, 2.0, 3.0, 4.0, 5.0])
+    return _sweep(spark, data_dir, Boosting(max_trees, seed=seed), "min_child_weight", [1.0, 2.0, 3.0, 4.0, 5.0])
 
 
 def boosted_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, max_trees: int = MAX_TREES
 ) -> DataFrame:
     """Three-fold cross-validated AUC for each combination of tree depth and buyers' weight.
 
-    The best is refitted on all fitting users; its ``learning_curve`` and ``feature_importance`` are written.
+    The best is refitted on all fitting users. It is written as ``model``, with its ``learning_curve`` and
+    ``feature_importance``.
     """
     users, space = _split_vectors(spark, data_dir, seed)
-    options = tuning.candidates(Boosting(seed=seed), {"max_depth": [3, 5], "positive_weight": [1, 3]})
-    model, trials = tuning.tune_and_fit(users, "usrid", "flag", space, options)
-    folder = OutputFolder(spark, output_dir)
-    folder.write_table("learning_curve", model.learning_curve(spark).coalesce(1))
-    write_importances(folder, model)
-    best = tuning.best_trial(trials)
-    rows = [
-        (trial.settings.max_depth, trial.settings.positive_weight, trial.aucs, trial.mean_auc, trial is best)
-        for trial in trials
-    ]
-    schema = "max_depth int, positive_weight int, fold_aucs array<double>, mean_auc double, is_best boolean"
-    return small_table(spark, rows, schema)
+    options = tuning.candidates(Boosting(max_trees, seed=seed), DEPTH_AND_WEIGHT_GRID)
+    run, trials = tuning.tune_and_fit(users, "usrid", "flag", space, options)
+    with OutputFolder(spark, output_dir).new_bundle("model") as folder:
+        run.model.save(folder)
+        write_importances(folder, run.model)
+        folder.write_table("learning_curve", run.learning_curve(users, "flag").coalesce(1))
+    table = tuning.trial_table(spark, trials, list(DEPTH_AND_WEIGHT_GRID))
+    return table.withColumn("positive_weight", table["positive_weight"].cast("int"))

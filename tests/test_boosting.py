@@ -1,20 +1,22 @@
-"""The booster against exhaustive search, and its tuning."""
+"""The boosted model against exhaustive search, and its stopping, tuning and stored form."""
 
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from buyodds.models.boosted import training, tuning
+from buyodds.models.boosted import tuning
+from buyodds.models.boosted.model import BoostedModel
 from buyodds.models.boosted.settings import Boosting
-from buyodds.models.boosted.training import fit_boosted, fit_together
+from buyodds.models.boosted.training import best_round, fit_boosted
 from buyodds.models.logistic import sigmoid
+from buyodds.operators.sampling import with_folds
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import small_table
-from tests.support import frame, pairwise_auc
+from tests.support import frame, pairwise_auc, tuples
 
 SPACE = FeatureSpace(("a", "b", "rare", "constant"))
-UNSAMPLED = Boosting(row_share=1, tree_column_share=1, level_column_share=1, max_depth=2, stop_on=None)
+UNSAMPLED = Boosting(row_share=1, column_share=1, max_depth=2, stop_on=None)
 
 _rng = np.random.default_rng(2)
 FEATURES = np.column_stack([_rng.integers(-3, 4, (400, 2)), _rng.choice([-1, -1, -1, 1, 2], 400), np.full(400, -1)])
@@ -31,85 +33,111 @@ def rows(spark):
     return small_table(spark, records, "id int, y int, held_out boolean, indices array<int>, vals array<double>")
 
 
-def scores(rows, model) -> np.ndarray:
-    return frame(rows.withColumn("score", model.score())).sort_values("id").score.to_numpy()
+def scores(rows, model: BoostedModel) -> np.ndarray:
+    return frame(model.with_score(rows, "score")).sort_values("id").score.to_numpy()
 
 
-def searched_tree(members: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """Each row's Newton step under the tree found by trying every split of the raw values."""
+def fitted(rows, settings: Boosting) -> BoostedModel:
+    return fit_boosted(rows, "id", "y", SPACE, settings).model
+
+
+def searched_tree(members: np.ndarray, targets: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's output under the regression tree found by trying every split of the raw values."""
 
     def merit(side):
-        return slope[side].sum() ** 2 / (curvature[side].sum() + 1)
+        return (weights * targets)[side].sum() ** 2 / weights[side].sum()
 
     splits = [(members & (column <= cut), members & (column > cut)) for column in FEATURES.T for cut in set(column)]
-    splits = [sides for sides in splits if depth and min(curvature[side].sum() for side in sides) >= 2]
+    splits = [sides for sides in splits if depth and min(side.sum() for side in sides) >= 8]
     best = max(splits, key=lambda sides: sum(map(merit, sides)), default=None)
     if best is None or sum(map(merit, best)) <= merit(members):
-        return members * np.clip(-slope[members].sum() / (curvature[members].sum() + 1), -2, 2)
-    return sum(searched_tree(side, slope, curvature, depth - 1) for side in best)
-
-
-def test_the_first_tree_is_the_one_that_exhaustive_search_finds(rows):
-    model = fit_boosted(rows, "id", "y", SPACE, replace(UNSAMPLED, max_trees=1, max_depth=3, rate=1, positive_weight=3))
-    weight, chance = np.where(LABELS, 3, 1) * ~HELD_OUT, sigmoid(model.base)
-    steps = searched_tree(np.full(400, True), weight * (chance - LABELS), weight * chance * (1 - chance), depth=3)
-    np.testing.assert_allclose(scores(rows, model), sigmoid(model.base + steps), atol=1e-4)
-
-
-def test_each_tree_of_a_cohort_fits_what_the_earlier_ones_leave(rows):
-    model = fit_boosted(rows, "id", "y", SPACE, replace(UNSAMPLED, max_trees=20, max_depth=1))
-    actual = scores(rows, model)
-    for leaf in (actual == score for score in set(actual)):
-        labels, margin = LABELS[leaf & ~HELD_OUT], model.base
-        for _ in range(20):
-            chance = sigmoid(margin)
-            margin += 0.02 * (labels - chance).sum() / (len(labels) * chance * (1 - chance) + 1)
-        assert actual[leaf][0] == pytest.approx(sigmoid(margin), abs=0.002)
-
-
-def test_progress_describes_the_scores_and_ends_when_patience_runs_out(rows):
-    watched = Boosting(max_depth=2, rate=0.3, patience=7, cohort_size=5)
-    models = fit_together(rows, "id", "y", SPACE, "held_out", [(watched, 1), (replace(watched, stop_on="logloss"), 1)])
-    by_auc, by_logloss = models
-    assert by_auc.n_trees == 1 + np.argmax([step.held_out_auc for step in by_auc.progress])
-    assert by_logloss.n_trees == 1 + np.argmin([step.held_out_logloss for step in by_logloss.progress])
-    for model in models:
-        assert [step.round_no for step in model.progress] == list(range(1, model.n_trees + 8))
-        chance = scores(rows, model)
-        aucs = [pairwise_auc(LABELS[part], chance[part]) for part in (~HELD_OUT, HELD_OUT)]
-        losses = [-np.log(np.where(LABELS, chance, 1 - chance))[part].mean() for part in (~HELD_OUT, HELD_OUT)]
-        assert model.progress[model.n_trees - 1][1:] == pytest.approx(aucs + losses)
-
-
-def test_held_out_labels_and_row_order_do_not_shape_the_trees(rows):
-    settings = Boosting(max_trees=25, max_depth=2, stop_on=None)
-    altered = rows.selectExpr("id", "if(held_out, 1 - y, y) AS y", "held_out", "indices", "vals").repartition(3)
-    first, second = (fit_boosted(version, "id", "y", SPACE, settings) for version in (rows, altered))
-    assert first.n_trees == 25 and (scores(rows, first) == scores(rows, second)).all()
-
-
-def test_losing_the_cached_rows_changes_nothing(spark, rows, monkeypatch):
-    settings, scan = Boosting(max_trees=3, max_depth=2, stop_on=None), training.reduce_and_conclude
-    undisturbed = scores(rows, fit_boosted(rows, "id", "y", SPACE, settings))
-
-    def scan_after_loss(*arguments):
+        return members * np.average(targets[members], weights=weights[members])
+    return sum(searched_tree(side, targets, weights, depth - 1) for side in best)
+
+
+def test_every_tree_is_the_best_one_for_what_all_earlier_trees_left(rows):
+    model = fitted(rows, replace(UNSAMPLED, max_trees=4, rate=0.3, positive_weight=3))
+    signs, weights = 2 * LABELS - 1, np.where(LABELS, 3, 1)
+    margins = searched_tree(~HELD_OUT, signs, weights, depth=2)
+    for n_trees in range(1, 5):
+        np.testing.assert_allclose(scores(rows, model.first(n_trees))[~HELD_OUT], sigmoid(2 * margins)[~HELD_OUT])
+        margins += 0.3 * searched_tree(~HELD_OUT, 4 * signs * sigmoid(-2 * signs * margins), weights, depth=2)
+    # Trees with the same splits could tell only four kinds of rows apart.
+    assert len(set(scores(rows, model.first(2)))) > 4
+
+
+@pytest.mark.parametrize(
+    ("losses", "best"), [([3, 2, 2, 2, 1], 2), ([3, 2, 2, 1, 1], 4), ([None] * 5, 1), ([5, 4, 3], 3)]
+)
+def test_the_earliest_best_round_holds_once_patience_has_run_out(losses, best):
+    assert best_round(losses, patience=2) == best
+
+
+@pytest.mark.parametrize(("stop_on", "best_of"), [("auc", np.argmax), ("logloss", np.argmin)])
+def test_the_curve_describes_the_scores_and_ends_when_patience_runs_out(rows, stop_on, best_of):
+    run = fit_boosted(rows, "id", "y", SPACE, Boosting(max_depth=1, rate=0.3, patience=3, stop_on=stop_on))
+    curve = frame(run.learning_curve(rows, "y")).set_index("round_no").sort_index()
+    assert run.model.n_trees == 1 + best_of(curve[f"held_out_{stop_on}"]) == len(curve) - 3
+    chance = scores(rows, run.model)
+    aucs = [pairwise_auc(LABELS[part], chance[part]) for part in (~HELD_OUT, HELD_OUT)]
+    losses = [-np.log(np.where(LABELS, chance, 1 - chance))[part].mean() for part in (~HELD_OUT, HELD_OUT)]
+    assert curve[curve.is_best].iloc[0, :4].tolist() == pytest.approx(aucs + losses)
+
+
+def test_a_longer_fit_starts_with_the_same_trees_also_after_losing_the_cache(spark, rows, monkeypatch):
+    settings, estimator = Boosting(max_trees=4, max_depth=2, stop_on=None), Boosting.estimator
+    shorter = fitted(rows, settings)
+
+    def estimator_after_loss(*arguments):
         spark.catalog.clearCache()
-        return scan(*arguments)
+        return estimator(*arguments)
+
+    monkeypatch.setattr(Boosting, "estimator", estimator_after_loss)
+    assert (scores(rows, fitted(rows, replace(settings, max_trees=9)).first(4)) == scores(rows, shorter)).all()
+
+
+def test_held_out_rows_and_row_order_shape_neither_bins_nor_trees(rows):
+    settings = Boosting(max_trees=6, max_depth=2, max_bins=3, stop_on=None)
+    shifted = "if(held_out, transform(vals, value -> value + 9), vals) AS vals"
+    altered = rows.selectExpr("id", "if(held_out, 1 - y, y) AS y", "held_out", "indices", shifted).repartition(3)
+    first, second = (fitted(version, settings) for version in (rows, altered))
+    assert first.n_trees == 6 and (scores(rows, first) == scores(rows, second)).all()
+
 
-    monkeypatch.setattr(training, "reduce_and_conclude", scan_after_loss)
-    assert (scores(rows, fit_boosted(rows, "id", "y", SPACE, settings)) == undisturbed).all()
+def test_a_fold_is_scored_by_a_model_that_never_saw_it(rows):
+    settings = Boosting(max_trees=3, max_depth=2, max_bins=3, stop_on=None)
+    [trial] = tuning.cross_validate(rows, "id", "y", SPACE, [settings])
+    folded = with_folds(rows.drop("held_out"), "id", "y", tuning.FOLD_SEED).selectExpr("*", "false AS held_out")
+    own = frame(fitted(folded.where("fold != 1"), settings).with_score(folded.where("fold = 1"), "score"))
+    assert trial.aucs[1] == pytest.approx(pairwise_auc(own.y, own.score))
+
+
+def test_a_saved_model_keeps_its_settings_features_and_scores(spark, rows, folder):
+    model = fitted(rows, replace(UNSAMPLED, max_trees=3)).first(2)
+    model.save(folder)
+    loaded = BoostedModel.load(folder)
+    assert (loaded.settings, loaded.space, loaded.n_trees) == (model.settings, SPACE, 2)
+    assert (scores(rows, loaded) == scores(rows, model)).all()
+    assert tuples(loaded.importances(spark)) == tuples(model.importances(spark))
 
 
 def test_a_single_class_gives_one_tree_without_importance(spark, rows):
-    model = fit_boosted(rows.where("y = 0"), "id", "y", SPACE, Boosting(max_depth=1))
-    assert (model.n_trees, len(model.progress), model.progress[0].held_out_auc) == (1, 31, None)
-    assert frame(model.importances(spark)).weight.eq(0).all()
+    run = fit_boosted(rows.where("y = 0"), "id", "y", SPACE, Boosting(max_depth=1, patience=3))
+    assert (run.model.n_trees, run.watched.by_round(rows.where("y = 0"), "y", "auc")) == (1, [None] * 4)
+    assert frame(run.model.importances(spark)).weight.eq(0).all()
+
+
+def test_without_fitting_rows_every_score_is_a_half(spark, rows, folder):
+    run = fit_boosted(rows.where("held_out"), "id", "y", SPACE, Boosting())
+    run.model.save(folder)
+    assert set(scores(rows, BoostedModel.load(folder))) == {0.5} and run.learning_curve(rows, "y").count() == 1
+    assert frame(run.model.importances(spark)).weight.eq(0).all()
 
 
 def test_a_grid_of_single_values_is_not_searched(rows, monkeypatch):
     monkeypatch.delattr(tuning, "cross_validate")
-    model, trials = tuning.tune_and_fit(rows, "id", "y", SPACE, tuning.candidates(UNSAMPLED, {"max_trees": [3]}))
-    assert (model.n_trees, trials) == (3, [])
+    run, trials = tuning.tune_and_fit(rows, "id", "y", SPACE, tuning.candidates(UNSAMPLED, {"max_trees": [3]}))
+    assert (run.model.n_trees, trials) == (3, [])
 
 
 @pytest.mark.parametrize("setting", [{"stop_on": "accuracy"}, {"max_depth": 0}])
