@@ -41,8 +41,9 @@ from buyodds.runtime import small_table, spread
 class Schedule:
     """How long and how fast to train.
 
-    The rate moves geometrically to ``final_rate``, if there is one. A shard takes about ``steps_per_wave`` steps
-    at most before averaging, so that shards cannot drift apart however large the table is.
+    The rate moves geometrically to ``final_rate``, if there is one. ``shards`` local models are trained and
+    averaged; see ``shard_count``. Each takes about ``steps_per_wave`` steps at most before averaging, so that they
+    cannot drift apart however large the table is.
     """
 
     epochs: int = 5
@@ -50,6 +51,7 @@ class Schedule:
     rate: float = 0.005
     final_rate: float | None = None
     steps_per_wave: int = 256
+    shards: int = 0
 
 
 # Epochs, batch sizes and learning rates of the four standard networks.
@@ -77,6 +79,10 @@ class TrainedNetwork:
         """The probability of flag 1, rounded to the single precision of training, so that equal inputs tie exactly."""
         return network_score(self.final, self.space).cast("float").cast("double")
 
+    def with_score(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``score`` as the column ``name``."""
+        return rows.withColumn(name, self.score())
+
     def history(self, rows: DataFrame, label: str) -> DataFrame:
         """Per epoch, the size, log-loss and accuracy of the fitting and the ``held_out`` rows, from one scan."""
         scores = [network_score(network, self.space) for network in self.epochs]
@@ -199,7 +205,7 @@ def fit_network(
     weights = starting_weights(architecture, tabular_width, prior_log_odds(positives, n_rows - positives), seed)
     if architecture.head_layers:
         weights |= _input_scaling(rows, n_rows, space)
-    shards = shard_count(n_rows)
+    shards = shard_count(n_rows, schedule.shards)
     waves = math.ceil(max(n_rows, 1) / (shards * schedule.steps_per_wave * schedule.batch_size))
     rates = np.geomspace(schedule.rate, schedule.final_rate or schedule.rate, schedule.epochs * waves)
     columns = [f"int({quoted(label)}) AS label", *input_columns(architecture)]

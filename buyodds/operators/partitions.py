@@ -1,93 +1,62 @@
 """Aggregates whose state is a matrix: NumPy summarises each partition and Spark shuffles the summaries together.
 
-Merging goes by levels and in partition order, so nobody receives more than ``FAN_IN`` summaries of a kind, and
-rounding is the same in every run. Both functions must be told how many ``partitions`` the rows have at most.
-Summaries and conclusions must consist of built-in types and NumPy arrays.
+Executors merge by levels and in partition order, so no task receives more than ``FAN_IN`` summaries, the caller
+receives one, and rounding is the same in every run. Summaries must consist of built-in types and NumPy arrays.
 """
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from buyodds.runtime import checkpoint, parallelism
+from buyodds.runtime import checkpoint
 
 Summary = TypeVar("Summary")
 Batches = Iterator[pa.RecordBatch]
-Merge = Callable[[Summary, Summary], Summary]
 
 FAN_IN = 32
-_SCHEMA = "slot bigint, part bigint, size bigint, packed binary"
+_SCHEMA = "part bigint, size bigint, packed binary"
 
 
-def _pack(slot: int, part: int, summary) -> pa.RecordBatch:
+def _pack(part: int, summary) -> pa.RecordBatch:
     raw = pickle.dumps(summary, pickle.HIGHEST_PROTOCOL)
-    packed = pa.compress(raw, "lz4", asbytes=True)
-    return pa.record_batch({"slot": [slot], "part": [part], "size": [len(raw)], "packed": [packed]})
+    return pa.record_batch({"part": [part], "size": [len(raw)], "packed": [pa.compress(raw, "lz4", asbytes=True)]})
 
 
 def _unpack(row):
     return pickle.loads(pa.decompress(row["packed"], row["size"], "lz4"))
 
 
-def _summaries(rows: DataFrame, summarise: Callable[[Batches], Iterator[Sequence]], merge: Merge) -> DataFrame:
-    def summarise_partition(batches: Batches) -> Batches:
-        totals = []
-        for summaries in summarise(batch for batch in batches if batch.num_rows):
-            totals = list(map(merge, totals, summaries)) if totals else summaries
-        for slot, total in enumerate(totals):
-            yield _pack(slot, TaskContext.get().partitionId(), total)
-
-    return rows.mapInArrow(summarise_partition, _SCHEMA)
+def reduce_partitions(
+    rows: DataFrame,
+    partitions: int,
+    summarise: Callable[[Batches], Iterator[Summary]],
+    merge: Callable[[Summary, Summary], Summary],
+) -> Summary | None:
+    """Merge all that ``summarise`` yields for the at most ``partitions`` partitions of ``rows``; None if nothing."""
 
+    def summarise_partition(batches: Batches) -> Batches:
+        summaries = iter(summarise(batch for batch in batches if batch.num_rows))
+        if (first := next(summaries, None)) is not None:
+            yield _pack(TaskContext.get().partitionId(), reduce(merge, summaries, first))
 
-def _merge_level(level: DataFrame, groups: int, merge: Merge, conclusions: Sequence[Callable] = ()) -> DataFrame:
     def merge_group(group: pa.Table) -> pa.Table:
         parts = group.sort_by("part").to_pylist()
-        slot, total = parts[0]["slot"], reduce(merge, map(_unpack, parts))
-        return pa.table(_pack(slot, parts[0]["parent"], conclusions[slot](total) if conclusions else total))
-
-    tasks = min(groups, parallelism(level.sparkSession))
-    grouped = level.selectExpr("*", f"part div {FAN_IN} AS parent").repartition(tasks, "slot", "parent")
-    return grouped.groupBy("slot", "parent").applyInArrow(merge_group, _SCHEMA)
-
+        return pa.table(_pack(parts[0]["parent"], reduce(merge, map(_unpack, parts))))
 
-def _narrowed(level: DataFrame, partitions: int, slots: int, merge: Merge) -> DataFrame:
-    while partitions > FAN_IN:
+    level = rows.mapInArrow(summarise_partition, _SCHEMA)
+    while partitions > 1:
         partitions = math.ceil(partitions / FAN_IN)
-        level = _merge_level(level, slots * partitions, merge)
-    return level
-
-
-def reduce_partitions(
-    rows: DataFrame, partitions: int, summarise: Callable[[Batches], Iterator[Summary]], merge: Merge
-) -> Summary | None:
-    """Merge all the summaries that ``summarise`` yields for the partitions of ``rows``; None if there are none."""
-    level = _summaries(rows, lambda batches: ([summary] for summary in summarise(batches)), merge)
-    parts = sorted(_narrowed(level, partitions, 1, merge).collect(), key=lambda row: row.part)
-    return reduce(merge, map(_unpack, parts)) if parts else None
-
-
-def reduce_and_conclude(
-    rows: DataFrame,
-    partitions: int,
-    summarise: Callable[[pa.RecordBatch], Sequence[Summary]],
-    merge: Merge,
-    conclusions: Sequence[Callable[[Summary], Any]],
-) -> list:
-    """Compute many aggregates of non-empty ``rows`` in one scan, and return only the conclusion drawn from each.
-
-    For every batch, ``summarise`` gives one summary per conclusion. Executors merge and conclude them side by side.
-    """
-    slots = len(conclusions)
-    level = _narrowed(_summaries(rows, lambda batches: map(summarise, batches), merge), partitions, slots, merge)
-    return [_unpack(row) for row in sorted(_merge_level(level, slots, merge, conclusions).collect())]
+        grouped = level.selectExpr("*", f"part div {FAN_IN} AS parent").repartition(partitions, "parent")
+        level = grouped.groupBy("parent").applyInArrow(merge_group, _SCHEMA)
+    parts = level.collect()
+    return reduce(merge, map(_unpack, sorted(parts))) if parts else None
 
 
 @contextmanager
