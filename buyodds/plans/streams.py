@@ -11,7 +11,7 @@ from buyodds.sources.tables import read_table, stream_table
 from buyodds.streaming.counts import DailyCounts, UserCounts
 from buyodds.streaming.imputation import FilledStream
 from buyodds.streaming.monitoring import ThresholdMonitor
-from buyodds.streaming.sequences import NetworkScores, RecentSequences
+from buyodds.streaming.sequences import USER_BUCKETS, NetworkScores, RecentSequences
 
 
 def stream_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,10 +29,15 @@ def stream_recent_sequences(spark: SparkSession, data_dir: str, output_dir: str
     return RecentSequences(OutputFolder(spark, output_dir)).catch_up(stream_table(spark, data_dir, "train_log"))
 
 
-def stream_network_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh a test user's score from the stored network whenever their events arrive."""
+def stream_network_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = USER_BUCKETS
+) -> DataFrame:
+    """Refresh a test user's score from the stored network whenever their events arrive.
+
+    The state is kept in ``buckets`` folders by user, a power of two; raise it as the users grow.
+    """
     users = user_ids(read_table(spark, data_dir, "test_agg"))
-    scores = NetworkScores(OutputFolder(spark, output_dir), stored_network(spark, data_dir), users)
+    scores = NetworkScores(OutputFolder(spark, output_dir), stored_network(spark, data_dir), users, buckets)
     return scores.catch_up(stream_table(spark, data_dir, "test_log"))
 
 

@@ -7,10 +7,11 @@ time may write to a log.
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,37 @@ from buyodds.sources import storage
 
 _MARKER = "_COMMITTED"
 _BATCHES_PER_SHELF = 500
+MAX_BUCKETS = 1 << 16
 
 Fold = Callable[[DataFrame], DataFrame]
+# A table's new rows, or a function that derives them from the other tables' new rows as they were written.
+Change = DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]
 
 
 @dataclass(frozen=True)
 class LoggedTable:
-    """A table's schema, and how rows of different batches combine. Without a ``fold`` they just pile up."""
+    """A table's schema, and how rows of different batches combine. Without a ``fold`` they just pile up.
+
+    With a ``key``, the rows are stored in ``buckets`` folders by its hash, so that looking up a few keys reads few
+    of them. Their number is a power of two, which may be raised from one batch to the next as the table grows.
+    """
 
     schema: str
     fold: Fold | None = None
+    key: str | None = None
+    buckets: int = 16
+
+    def __post_init__(self):
+        if self.buckets < 1 or MAX_BUCKETS % self.buckets:
+            raise ValueError(f"buckets must be a power of two up to {MAX_BUCKETS}")
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Store some rows of this table."""
+        if self.key is None:
+            rows.write.parquet(path)
+        else:
+            bucket = f"concat(pmod(xxhash64({self.key}), {self.buckets}), '-of-{self.buckets}') AS bucket"
+            rows.selectExpr("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
 
 def summed(keys: Sequence[str], *measures: str) -> Fold:
@@ -61,19 +83,26 @@ class BatchLog:
         last = next(self._batches(), None)
         return 0 if last is None else int(posixpath.basename(last).split("-")[0]) + 1
 
-    def commit(self, batch_no: int, **rows: DataFrame) -> None:
+    def commit(self, batch_no: int, **rows: Change) -> None:
         """Add one batch, given as rows by table name. A batch that is already committed is ignored."""
         if unknown := rows.keys() - self.tables.keys():
             raise ValueError(f"The log has no table {', '.join(sorted(unknown))}")
         if batch_no < self.next_batch():
             return
         folder = f"{self.root}/{batch_no // _BATCHES_PER_SHELF:09d}/{batch_no:012d}-{uuid.uuid4().hex}"
-        concurrently(self.spark, *(partial(part.write.parquet, f"{folder}/{name}") for name, part in rows.items()))
+
+        def write(parts: Mapping[str, DataFrame]) -> None:
+            concurrently(self.spark, *(partial(self.tables[n].write, own, f"{folder}/{n}") for n, own in parts.items()))
+
+        write(given := {name: part for name, part in rows.items() if isinstance(part, DataFrame)})
+        if derived := rows.keys() - given.keys():
+            written = {name: self._scan(name, [f"{folder}/{name}"]) for name in given}
+            write({name: rows[name](written) for name in derived})
         storage.touch(self.spark, f"{folder}/{_MARKER}")
         if (batch_no + 1) % self.snapshot_after == 0:
             for name, table in self.tables.items():
                 if table.fold:
-                    self.read(name).write.parquet(f"{folder}/{name}.snapshot")
+                    table.write(self.read(name), f"{folder}/{name}.snapshot")
                     storage.touch(self.spark, f"{folder}/{name}.snapshot/{_MARKER}")
 
     def has(self, name: str) -> bool:
@@ -82,14 +111,31 @@ class BatchLog:
 
     def read(self, name: str, only: DataFrame | None = None) -> DataFrame:
         """The current state of a table; with ``only``, just the rows whose keys occur there."""
-        table = self.tables[name]
-        paths = [storage.literal_glob(part) for part in self._live_parts(name)]
+        table, parts = self.tables[name], list(self._live_parts(name))
+        if only is None:
+            rows = self._scan(name, parts)
+        else:
+            paths = self._buckets_with(only, table.key, parts) if parts and table.key in only.columns else parts
+            rows = self._scan(name, paths).join(only, only.columns, "left_semi")
+        return table.fold(rows) if table.fold and len(parts) > 1 else rows
+
+    def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
-            return small_table(self.spark, [], table.schema)
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        return table.fold(rows) if table.fold and len(paths) > 1 else rows
+            return small_table(self.spark, [], self.tables[name].schema)
+        reader = self.spark.read.schema(self.tables[name].schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(storage.literal_glob, paths))
+
+    def _buckets_with(self, keys: DataFrame, key: str, parts: Sequence[str]) -> list[str]:
+        """The folders of these parts that can hold one of the keys. A part without buckets is read whole."""
+        hashes = [row[0] for row in keys.selectExpr(f"pmod(xxhash64({key}), {MAX_BUCKETS})").distinct().collect()]
+        wanted = cache(lambda buckets: {value % buckets for value in hashes})
+        paths = []
+        for part in parts:
+            named = (re.search(r"/bucket=(\d+)-of-(\d+)\Z", path) for path in storage.children(self.spark, part))
+            buckets = [found for found in named if found]
+            touched = [found.string for found in buckets if int(found[1]) in wanted(int(found[2]))]
+            paths += touched if buckets else [part]
+        return paths
 
     def _batches(self) -> Iterator[str]:
         """The committed batches' folders, newest first. Older shelves are listed only if the caller reads on."""

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from buyodds.sources.batch_log import BatchLog, LoggedTable
+from buyodds.sources.batch_log import BatchLog, Change, LoggedTable
 from buyodds.sources.outputs import OutputFolder
 
 
@@ -37,7 +37,7 @@ class LiveTable(ABC):
         return stream
 
     @abstractmethod
-    def changes(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
+    def changes(self, batch: DataFrame, batch_no: int) -> dict[str, Change]:
         """The rows that one micro-batch of the prepared stream adds to each logged table."""
 
     @abstractmethod

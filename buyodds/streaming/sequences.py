@@ -1,21 +1,25 @@
 """Each user's latest events, and the score that follows from them, over a stream that may be out of order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from buyodds.models.neural.network import Network
 from buyodds.models.neural.scoring import network_score
 from buyodds.operators.events import valid_events
 from buyodds.operators.sequences import event_tails, merge_tails, pad_recent
-from buyodds.runtime import checkpoint
-from buyodds.sources.batch_log import BatchLog, LoggedTable, upserted
+from buyodds.sources.batch_log import BatchLog, Change, LoggedTable, upserted
 from buyodds.sources.outputs import OutputFolder
 from buyodds.streaming.live_table import LiveTable
 
+# Into how many folders by user the state is cut. A batch reads only those of its own users.
+USER_BUCKETS = 16
+
 
-def tails_table(order_columns: str = "seq bigint") -> LoggedTable:
+def tails_table(order_columns: str = "seq bigint", buckets: int = USER_BUCKETS) -> LoggedTable:
     """A logged table of ``event_tails``, given the schema of the columns that order the events."""
     event = f"struct<{order_columns}, l1 int, l2 int, l3 int>"
-    return LoggedTable(f"usrid bigint, n_events bigint, recent array<{event}>", merge_tails)
+    return LoggedTable(f"usrid bigint, n_events bigint, recent array<{event}>", merge_tails, "usrid", buckets)
 
 
 def extended_tails(log: BatchLog, new_tails: DataFrame) -> DataFrame:
@@ -44,27 +48,34 @@ class RecentSequences(LiveTable):
 
 
 class NetworkScores(LiveTable):
-    """A sequence network's score for each of the distinct ``users``, refreshed whenever they have new events."""
+    """A sequence network's score for each of the distinct ``users``, refreshed whenever they have new events.
+
+    The users are stored with the first batch. Later batches read only their own buckets of users and of tails.
+    """
 
     name = "live_scores"
-    tables = {
-        "tails": tails_table(),
-        "scores": LoggedTable(
-            "usrid bigint, last_seq bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")
-        ),
-    }
-
-    def __init__(self, folder: OutputFolder, network: Network, users: DataFrame):
+
+    def __init__(self, folder: OutputFolder, network: Network, users: DataFrame, buckets: int = USER_BUCKETS):
+        scores = "usrid bigint, last_seq bigint, rst double, batch_no bigint"
+        self.tables = {
+            "users": LoggedTable("usrid bigint", lambda rows: rows.distinct(), "usrid", buckets),
+            "tails": tails_table(buckets=buckets),
+            "scores": LoggedTable(scores, upserted(["usrid"], "batch_no")),
+        }
         super().__init__(folder)
         self.score = network_score(network)
         self.users = users
 
-    def changes(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
-        tails = checkpoint(event_tails(valid_events(batch)))
-        sequences = _as_sequences(extended_tails(self.log, tails).join(self.users, "usrid", "left_semi"))
-        scored = sequences.withColumn("rst", self.score)
-        scores = scored.selectExpr("usrid", "last_seq", "rst", f"{batch_no}L AS batch_no")
-        return {"tails": tails, "scores": scores}
+    def changes(self, batch: DataFrame, batch_no: int) -> dict[str, Change]:
+        def scores(written: Mapping[str, DataFrame]) -> DataFrame:
+            tails = written["tails"]
+            users = written["users"] if "users" in written else self.log.read("users", only=tails.select("usrid"))
+            sequences = _as_sequences(extended_tails(self.log, tails).join(users, "usrid", "left_semi"))
+            scored = sequences.withColumn("rst", self.score)
+            return scored.selectExpr("usrid", "last_seq", "rst", f"{batch_no}L AS batch_no")
+
+        first_time = {} if self.log.has("users") else {"users": self.users}
+        return {"tails": event_tails(valid_events(batch)), "scores": scores, **first_time}
 
     def current(self) -> DataFrame:
         return self.log.read("scores").drop("batch_no")

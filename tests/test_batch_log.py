@@ -51,3 +51,13 @@ def test_a_failed_batch_leaves_no_trace_and_a_replayed_one_counts_once(spark, tm
 def test_an_unknown_table_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no table other"):
         BatchLog(spark, str(tmp_path), TABLES).commit(0, other=spark.range(1))
+
+
+def test_looking_up_one_key_reads_only_its_buckets_also_after_their_number_grew(spark, tmp_path):
+    rows = spark.range(400).selectExpr("string(id) AS name", "1L AS n")
+    for batch_no, buckets in enumerate([8, 16]):
+        table = LoggedTable(SCHEMA, summed(["name"], "n"), key="name", buckets=buckets)
+        log = BatchLog(spark, str(tmp_path), {"totals": table})
+        log.commit(batch_no, totals=rows)
+    one = log.read("totals", only=small_table(spark, [("7",)], "name string"))
+    assert (tuples(one), len(one.inputFiles()), len(log.read("totals").inputFiles())) == ([("7", 2)], 2, 24)
