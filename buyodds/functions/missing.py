@@ -2,6 +2,8 @@
 
 from buyodds.functions.literals import double
 
+# How text files spell a missing value.
+MISSING_SPELLINGS = ("", "NA", "NaN", "null")
 SENTINEL = -1.0
 
 

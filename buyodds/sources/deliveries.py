@@ -1,28 +1,23 @@
 """Delivered tab-separated files: from raw lines to typed rows, with every bad line set aside and explained."""
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from buyodds.functions.event_codes import LEVELS, code_token, is_valid_code
 from buyodds.functions.literals import array, text
+from buyodds.functions.missing import MISSING_SPELLINGS
 from buyodds.operators.lookup import Lookup
 from buyodds.runtime import checkpoint
-from buyodds.sources.batch_log import BatchLog, LoggedTable
 from buyodds.sources.schemas import ATTRIBUTES
 
-# How deliveries spell a missing attribute, a user id and a decimal number.
-MISSING_SPELLINGS = ("", "NA", "NaN", "null")
+# How deliveries spell a user id and a decimal number.
 _USER_PATTERN = r"\A[0-9]{1,18}\z"
 _NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ATTRIBUTE_PATTERN = f"(?:{'|'.join([_NUMBER_PATTERN, *MISSING_SPELLINGS])})"
 _ATTRIBUTES_PATTERN = rf"\A{_ATTRIBUTE_PATTERN}(?:\t{_ATTRIBUTE_PATTERN})*\z"
 
-_QUARANTINE = LoggedTable("file_name string, line_no bigint, reason string, line_text string")
-_SEEN_FILES = LoggedTable("file_name string", lambda files: files.distinct())
-
 
 @dataclass(frozen=True)
 class FileKind:
@@ -133,25 +128,3 @@ def parse_lines(lines: DataFrame, kind: FileKind) -> ParsedLines:
         accepted=parsed.where("reason IS NULL").drop("reason", "line_text"),
         rejected=parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text"),
     )
-
-
-class DeliveryLog(BatchLog):
-    """Tables fed by delivered files, together with the ``files`` taken in and the ``quarantine`` of their bad lines."""
-
-    def __init__(self, spark: SparkSession, root: str, **tables: LoggedTable):
-        super().__init__(spark, root, {**tables, "files": _SEEN_FILES, "quarantine": _QUARANTINE})
-
-    def take_in(
-        self, lines: DataFrame, kind: FileKind, changes: Callable[[DataFrame], Mapping[str, DataFrame]]
-    ) -> None:
-        """Parse the files not seen before, and commit the ``changes`` that their accepted rows cause.
-
-        The same batch records the files' names, so a file takes effect once or not at all.
-        """
-        if self.has("files"):
-            lines = Lookup.measure(self.read("files")).join(lines, ["file_name"], "left_anti")
-            if lines.isEmpty():
-                return
-        parsed = parse_lines(lines, kind)
-        files = lines.select("file_name").distinct()
-        self.commit(self.next_batch(), files=files, quarantine=parsed.rejected, **changes(parsed.accepted))

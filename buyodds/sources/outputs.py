@@ -1,7 +1,8 @@
 """The folder into which a job writes its results."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -20,7 +21,8 @@ class OutputFolder:
 
     The highest version that has a ``_SUCCESS`` file is the current one. Writing a result therefore replaces the
     earlier one whole and in a single step: readers never see half of it, a write that stops leaves the earlier one
-    in force, and nothing is deleted. Without a ``root`` the results go to a new folder in shared storage.
+    in force, and nothing is deleted. Without a ``root`` the results go to a new folder in shared storage,
+    which is scratch space: name a root for results that are to be kept.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -69,14 +71,18 @@ class OutputFolder:
 
     def write_bundle(self, name: str, *parts: Callable[["OutputFolder"], object]) -> None:
         """Write results that only make sense together, such as a model and its vocabulary, as one version."""
+        with self.new_bundle(name) as bundle:
+            concurrently(self.spark, *(partial(part, bundle) for part in parts))
 
-        def write(path: str) -> None:
-            concurrently(self.spark, *(partial(part, OutputFolder(self.spark, path)) for part in parts))
-
-        self._publish(name, write)
+    @contextmanager
+    def new_bundle(self, name: str) -> Iterator["OutputFolder"]:
+        """A folder whose results all come into force together, when the block ends without an error."""
+        path = self._next_version(name)
+        yield OutputFolder(self.spark, path)
+        touch(self.spark, f"{path}/{_COMPLETE}")
 
     def bundle(self, name: str) -> "OutputFolder":
-        """The folder of what ``write_bundle`` wrote."""
+        """The folder of a bundle's current version."""
         return OutputFolder(self.spark, self.path(name))
 
     def _versions(self, name: str) -> dict[int, str]:
@@ -87,8 +93,11 @@ class OutputFolder:
         newest_first = (path for _, path in sorted(self._versions(name).items(), reverse=True))
         return next((path for path in newest_first if exists(self.spark, f"{path}/{_COMPLETE}")), None)
 
+    def _next_version(self, name: str) -> str:
+        return f"{self.subfolder(name)}/v{max(self._versions(name), default=0) + 1:06d}"
+
     def _publish(self, name: str, write: Callable[[str], None]) -> str:
-        path = f"{self.subfolder(name)}/v{max(self._versions(name), default=0) + 1:06d}"
+        path = self._next_version(name)
         write(path)
         if not exists(self.spark, f"{path}/{_COMPLETE}"):
             touch(self.spark, f"{path}/{_COMPLETE}")

@@ -1,14 +1,19 @@
 """The columns that each input table must have. A table may have more."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from buyodds.functions.literals import quoted
+
+# The attributes of delivered files. User tables may have any others instead; see ``attribute_columns``.
 ATTRIBUTES = tuple(f"v{number}" for number in range(1, 31))
 
-_USERS = {"usrid": "bigint", **dict.fromkeys(ATTRIBUTES, "double")}
+_USERS = {"usrid": "bigint"}
 _LOG = {"seq": "bigint", "usrid": "bigint", "evt_lbl": "string"}
+_WEIGHTS = {"tensor_name": "string", "row_no": "int", "weights": "array<double>"}
 
 REQUIRED_COLUMNS = {
     "train_agg": _USERS,
@@ -27,14 +32,16 @@ REQUIRED_COLUMNS = {
         "net_score": "double",
         "tree_score": "double",
     },
-    "net_weights": {"tensor_name": "string", "row_no": "int", "weights": "array<double>"},
+    "net_weights": _WEIGHTS,
+    "hybrid_weights": _WEIGHTS,
+    "hybrid_features": {"feature": "string", "idx": "bigint"},
 }
 
 _INTEGERS = {"tinyint", "smallint", "int", "bigint"}
 _CONVERTIBLE = {
     "int": _INTEGERS,
     "bigint": _INTEGERS,
-    "double": _INTEGERS | {"float"},
+    "double": _INTEGERS | {"float", "decimal", "void"},
     "array<double>": {"array<float>"},
 }
 
@@ -43,6 +50,13 @@ class SchemaError(ValueError):
     """An input lacks a required column, or has it with the wrong type."""
 
 
+def attribute_columns(users: DataFrame) -> tuple[str, ...]:
+    """A user table's attributes: its columns ``v<number>`` in order of number, then all other numbers but the id."""
+    numbered = sorted((name for name in users.columns if re.fullmatch("v[0-9]+", name)), key=lambda name: int(name[1:]))
+    numeric = (field.name for field in users.schema if isinstance(field.dataType, NumericType))
+    return *numbered, *(name for name in numeric if name not in ("usrid", *numbered))
+
+
 def conform(rows: DataFrame, required: Mapping[str, str], table: str) -> DataFrame:
     """Check ``rows`` against the required columns and give numbers of another width their declared type."""
     actual = dict(rows.dtypes)
@@ -52,8 +66,8 @@ def conform(rows: DataFrame, required: Mapping[str, str], table: str) -> DataFra
             problems.append(f"column {name} is absent")
         elif actual[name] == declared:
             continue
-        elif actual[name] in _CONVERTIBLE.get(declared, ()):
-            conversions[name] = F.col(name).cast(declared)
+        elif actual[name].split("(")[0] in _CONVERTIBLE.get(declared, ()):
+            conversions[name] = rows[quoted(name)].cast(declared)
         else:
             problems.append(f"column {name} is {actual[name]}, expected {declared}")
     if problems:

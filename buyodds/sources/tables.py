@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.runtime import concurrently, parallelism
 from buyodds.sources import storage
-from buyodds.sources.schemas import REQUIRED_COLUMNS, conform
+from buyodds.sources.schemas import REQUIRED_COLUMNS, attribute_columns, conform
 from buyodds.sources.text_files import read_delivery_folder, read_tsv
 
 # The inputs that may also come as tab-separated files, each with the column that no line may lack.
@@ -14,23 +14,29 @@ _TSV_KEYS = {"train_agg": "usrid", "test_agg": "usrid", "train_flg": "usrid", "t
 _SPLIT_BYTES = 128 << 20
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds ``<name>.parquet`` or ``<name>.csv``."""
+    return any(storage.exists(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "csv"))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, or else the table's text form.
 
     The five model inputs may be tab-separated files ``<name>.csv``. ``delivery_lines`` may be the delivered
     files themselves, as ``deliveries/<delivery>/<file>.csv``.
     """
-    required = REQUIRED_COLUMNS[name]
+    required, has_attributes = REQUIRED_COLUMNS[name], name in ("train_agg", "test_agg")
     parquet, tsv, deliveries = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv", f"{data_dir}/deliveries"
     if storage.exists(spark, parquet):
         rows = spark.read.parquet(storage.literal_glob(parquet))
     elif name in _TSV_KEYS and storage.exists(spark, tsv):
-        rows = read_tsv(spark, tsv, required, _TSV_KEYS[name])
+        rows = read_tsv(spark, tsv, required, _TSV_KEYS[name], "double" if has_attributes else "string")
     elif name == "delivery_lines" and storage.exists(spark, deliveries):
         rows = read_delivery_folder(spark, deliveries)
     else:
         raise FileNotFoundError(f"{data_dir} holds no table {name}")
-    return conform(rows, required, name)
+    attributes = attribute_columns(rows) if has_attributes else ()
+    return conform(rows, required | dict.fromkeys(attributes, "double"), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

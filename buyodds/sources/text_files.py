@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import quoted, text
+from buyodds.functions.missing import MISSING_SPELLINGS
 from buyodds.operators.lookup import Lookup
 from buyodds.runtime import checkpoint
+from buyodds.sources.schemas import SchemaError
 from buyodds.sources.storage import literal_glob
 
+_MISSHAPEN = "_misshapen_line"
+
 
 def _numbered(scan: DataFrame, per_file: bool) -> DataFrame:
     """Add ``file_path`` and ``line_no`` to a file scan, counting from 1 in each file or on through all of them.
@@ -44,26 +48,33 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str) -> DataFrame:
-    """Read a tab-separated UTF-8 file with a header, or a folder of its parts.
+def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str, others: str = "string") -> DataFrame:
+    """Read a tab-separated UTF-8 file with a header, or a folder of its parts, and check every line at once.
 
-    Header names are lower-cased. The columns in ``types`` are converted, and a cell that is no such value becomes
-    null, except in the ``key`` column, where it is an error. A log without a ``seq`` column gets its line order.
+    Header names are lower-cased. Columns are converted to their ``types``, or else to the type ``others``. A
+    missing value, in one of the ``MISSING_SPELLINGS``, becomes null, except in the ``key`` column. Any other cell
+    that does not fit, and a line with too few or too many fields, raise a ``SchemaError`` that shows the line. A log
+    without a ``seq`` column gets its line order.
     """
-    rows = spark.read.csv(literal_glob(path), sep="\t", header=True, quote="", enforceSchema=False)
-    names = {name: name.lower() for name in rows.columns}
+    options = {"sep": "\t", "header": True, "quote": "", "enforceSchema": False, "columnPruning": False}
+    names = {name: name.lower() for name in spark.read.options(**options).csv(literal_glob(path)).columns}
+    cells = [quoted(name) for name in names]
+    reader = spark.read.schema(", ".join(f"{cell} string" for cell in [*cells, _MISSHAPEN]))
+    rows = reader.options(**options, columnNameOfCorruptRecord=_MISSHAPEN).csv(literal_glob(path))
+    columns, faults = [], [f"WHEN {_MISSHAPEN} IS NOT NULL THEN 'that does not have {len(names)} fields'"]
     if "seq" in types and "seq" not in names.values():
-        rows = _numbered(rows, per_file=False)
-        names = {"line_no": "seq", **names}
+        rows, columns = _numbered(rows, per_file=False), ["line_no AS seq"]
 
-    def converted(source: str, name: str) -> str:
-        cell, data_type = quoted(source), types.get(name, "string")
-        if data_type in ("int", "bigint"):
-            # Exports from pandas write whole numbers as 1.0 if their column has gaps.
-            cell = f"if(endswith({cell}, '.0'), substring_index({cell}, '.', 1), {cell})"
-        value = f"try_cast({cell} AS {data_type})"
-        if name == key:
-            value = f"coalesce({value}, raise_error({text(f'{path} has a line without a usable {key}')}))"
-        return f"{value} AS {quoted(name)}"
+    for cell, name in zip(cells, names.values(), strict=True):
+        data_type = types.get(name, others)
+        # Exports from pandas write whole numbers as 1.0 if their column has gaps.
+        whole = f"if(endswith({cell}, '.0'), left({cell}, length({cell}) - 2), {cell})"
+        value = f"try_cast({whole if data_type in ('int', 'bigint') else cell} AS {data_type})"
+        must_fit = "true" if name == key else f"{cell} NOT IN ({', '.join(map(text, MISSING_SPELLINGS))})"
+        faults.append(f"WHEN {value} IS NULL AND {must_fit} THEN {text(f'without a usable {name} ({data_type})')}")
+        columns.append(f"{value} AS {quoted(name)}")
 
-    return rows.selectExpr(*(converted(source, name) for source, name in names.items()))
+    line = rf"left(nvl({_MISSHAPEN}, array_join(array({', '.join(cells)}), '\t', '')), 200) AS line"
+    if bad := rows.selectExpr(f"CASE {' '.join(faults)} END AS fault", line).where("fault IS NOT NULL").first():
+        raise SchemaError(f"{path} has a line {bad.fault}: {bad.line!r}")
+    return rows.selectExpr(*columns)

@@ -1,15 +1,18 @@
 """Reading tables and text files, and writing results. The malformed lines here are made up for the tests."""
 
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from buyodds.plans import events, events_sql, ingest, ingest_sql, user_tables, user_tables_sql
+from buyodds.plans import events, events_sql, ingest, ingest_sql, networks, user_tables, user_tables_sql
 from buyodds.runtime import small_table
-from buyodds.sources.deliveries import LABEL_FILES, DeliveryLog, parse_lines
+from buyodds.sources.deliveries import LABEL_FILES, parse_lines
+from buyodds.sources.delivery_log import DeliveryLog
 from buyodds.sources.schemas import REQUIRED_COLUMNS, SchemaError, conform
 from buyodds.sources.tables import read_table
 from tests.support import assert_same_table, run_sql, session_settings, tuples
@@ -55,15 +58,35 @@ def test_tab_separated_inputs_give_what_the_tables_give(spark, tiny_data, tmp_pa
     assert_same_table(features, run_sql(tiny_data, user_tables_sql.USER_FEATURE_TABLE))
 
 
-def test_tab_separated_cells_are_read_leniently(spark, tmp_path):
-    (tmp_path / "train_flg.csv").write_bytes("\ufeffFLAG\tUSRID\r\n1.0\t1\r\nNA\t2\r\n0.5\t3\r\n".encode())
-    assert tuples(read_table(spark, str(tmp_path), "train_flg")) == [(None, 2), (None, 3), (1, 1)]
+def test_tab_separated_cells_may_be_missing_in_any_declared_spelling(spark, tmp_path):
+    lines = ["\ufeffFLAG\tUSRID", "1.0\t1", "NA\t2", "\t3", "null\t4", "NaN\t5"]
+    (tmp_path / "train_flg.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    assert tuples(read_table(spark, str(tmp_path), "train_flg")) == [*((None, user) for user in (2, 3, 4, 5)), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("name", "lines", "message"),
+    [
+        ("train_agg", ["USRID\tV1\tV2", "1\t0.5\tNA", "2\tabc\tabc"], "without a usable v1 .*abc"),
+        ("train_agg", ["USRID\tV1\tV2", "1\t0.5"], "does not have 3 fields"),
+        ("train_flg", ["USRID\tFLAG", "1\tyes"], "without a usable flag .*yes"),
+        ("train_flg", ["USRID\tFLAG", "1\t0.5"], "without a usable flag"),
+        ("train_flg", ["USRID\tFLAG", "1\t0", "nobody\t1"], "without a usable usrid"),
+        ("train_flg", ["USRID\tFLAG", "\t1"], "without a usable usrid"),
+        ("train_log", ["USRID\tEVT_LBL", "1\t1-2-3\tsurplus"], "does not have 2 fields"),
+    ],
+)
+def test_a_tab_separated_line_that_does_not_fit_its_schema_fails(spark, tmp_path, name, lines, message):
+    (tmp_path / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines))
+    with pytest.raises(SchemaError, match=message):
+        read_table(spark, str(tmp_path), name)
 
 
-def test_a_tab_separated_label_without_a_user_fails(spark, tmp_path):
-    (tmp_path / "train_flg.csv").write_text("USRID\tFLAG\n1\t0\nnobody\t1\n")
-    with pytest.raises(PySparkException, match="without a usable usrid"):
-        read_table(spark, str(tmp_path), "train_flg").collect()
+def test_a_numbered_attribute_must_be_a_number(spark, tmp_path):
+    users = small_table(spark, [], "usrid bigint, v1 int, v2 string, note string")
+    users.write.parquet(f"{tmp_path}/train_agg.parquet")
+    with pytest.raises(SchemaError, match="train_agg: column v2 is string, expected double$"):
+        read_table(spark, str(tmp_path), "train_agg")
 
 
 def test_a_folder_of_deliveries_gives_what_their_table_gives(spark, tiny_data, tmp_path):
@@ -112,6 +135,32 @@ def test_deliveries_merge_into_counts_once_and_in_any_order(spark, tmp_path, fol
     assert tuples(counts.where("usrid = 6")) == [(6, 1, 1, 1), (6, 2, 1, 1), (6, 3, 1, 1)]
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_log_files, ingest.merge_event_counts, networks.upsert_network_scores])
+def test_files_that_grow_between_runs_give_the_table_of_a_fresh_run(spark, tiny_data, tmp_path, folder, job):
+    lines = pq.read_table(f"{tiny_data}/delivery_lines.parquet")
+    numbers, files = lines["line_no"].to_numpy(), lines["file_name"].to_pandas().factorize(sort=True)[0]
+    for name in ("train_log", "test_log", "test_agg", "net_weights"):
+        shutil.copyfile(f"{tiny_data}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # At first some files have only their beginning, and the others scattered lines without the header.
+    for arrived in np.where(files % 2, numbers <= 9, numbers % 3 == 0), numbers % 5 < 2, numbers > 0:
+        pq.write_table(lines.filter(arrived), tmp_path / "delivery_lines.parquet")
+        resumed = job(spark, str(tmp_path), folder.root)
+    assert_same_table(resumed, job(spark, tiny_data))
+
+
+def test_a_line_that_was_cut_short_is_taken_when_whole_or_else_reported(spark, tmp_path, folder):
+    path = tmp_path / "deliveries" / "d1" / "train_log.csv"
+    path.parent.mkdir(parents=True)
+    content = "USRID\tEVT_LBL\n5\t1-2-3\n6\t4-5-67\n"
+    for length in 9, 19, 29:
+        path.write_text(content[:length])
+        accepted = ingest.ingest_log_files(spark, str(tmp_path), folder.root)
+    assert tuples(accepted.drop("file_name")) == [(2, 5, 1, 2, 3), (3, 6, 4, 5, 6)]
+    path.write_text(content)
+    with pytest.raises(ValueError, match="Line 3 of d1/train_log.csv was accepted before it was whole"):
+        ingest.ingest_log_files(spark, str(tmp_path), folder.root)
+
+
 def test_writing_replaces_a_result_whole_and_deletes_nothing(spark, folder):
     earlier = folder.write_table("numbers", spark.range(100).repartition(3))
     notes = Path(folder.subfolder("numbers")) / "notes.txt"
