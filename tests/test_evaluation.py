@@ -7,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from buyodds.operators import blending, roc, thresholds
+from buyodds.operators import blend_cells, blending, roc, thresholds
 from buyodds.plans import evaluation, evaluation_sql
 from buyodds.runtime import small_table
-from tests.support import frame, pairwise_auc, read_text_files, run_sql, tuples
+from tests.support import assert_same_table, frame, pairwise_auc, read_text_files, run_sql, tuples
 
 
 def scored_runs(spark, **runs):
@@ -76,19 +76,33 @@ def test_the_weight_search_is_exact_when_runs_span_many_slices(spark):
         expected, steps = blend_aucs(*run), found[found.run == name]
         np.testing.assert_allclose(steps.auc, expected, rtol=1e-12)
         assert steps.step[steps.is_best].tolist() == [expected.argmax()]
+    best = blending.best_weight(scored_runs(spark, **runs), "run", slice_rows=60).select("run", "weight", "auc")
+    assert tuples(best) == sorted(found[found.is_best][["run", "weight", "auc"]].itertuples(index=False, name=None))
 
 
-def test_the_estimated_weight_is_nearly_best_when_runs_span_many_blocks(spark):
+def test_steps_in_several_shuffles_and_huge_counts_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(blending, "_MAX_COPIES_PER_SHUFFLE", 2)
+    rng = np.random.default_rng(5)
+    run = (label := np.arange(200) % 2, *(label + rng.normal(size=(2, 200))))
+    found = frame(blending.weight_search(scored_runs(spark, only=run), "run", slice_rows=40)).sort_values("step")
+    np.testing.assert_allclose(found.auc, blend_aucs(*run), rtol=1e-12)
+    high, low = (blend_cells.Points(np.array([score]), np.array([score]), np.array([10**12])) for score in (0.9, 0.1))
+    assert blend_cells.lead(high, low, 7) == 10**24
+
+
+def test_the_estimated_weight_is_nearly_best_when_runs_exceed_the_sample(spark):
     rng = np.random.default_rng(4)
     shares = {"even": 0.5, "uneven": 0.9, "rare": 0.0002, "one class": 0}
     labels = {name: (rng.random(20_000) < share).astype(int) for name, share in shares.items()}
     runs = {name: (label, *(label + rng.normal(size=(2, 20_000)) * [[1], [2]])) for name, label in labels.items()}
     rows = scored_runs(spark, **runs)
     exact = frame(blending.weight_search(rows, "run")).set_index(["run", "weight"]).auc
-    estimates = blending.estimated_best_weight(rows, "run", block_rows=2000).collect()
+    estimates = blending.estimated_best_weight(rows, "run").collect()
+    assert sorted(estimates) == sorted(blending.estimated_best_weight(rows.repartition(7), "run").collect())
     assert sorted(estimate[:2] for estimate in estimates) == [("even", 20_000), ("rare", 20_000), ("uneven", 20_000)]
     for name, _, weight, auc in estimates:
-        assert (auc == exact[name, weight]) == (name == "rare")
+        # The histograms leave no pair open if the rarer class fits into the sample.
+        assert (auc == exact[name, weight]) == (name != "even")
         assert [exact[name].max(), auc] == pytest.approx([exact[name, weight]] * 2, abs=0.001)
 
 
@@ -97,6 +111,11 @@ def test_the_estimated_weight_is_exact_for_small_runs(spark, awkward_data):
     assert tuples(evaluation.approx_blend_weight(spark, awkward_data).drop("n")) == tuples(run_sql(awkward_data, best))
 
 
+def test_the_report_writes_the_threshold_table(spark, tiny_data, folder):
+    evaluation.evaluation_report(spark, tiny_data, folder.root)
+    assert_same_table(folder.read_table("thresholds"), run_sql(tiny_data, evaluation_sql.THRESHOLD_SWEEP))
+
+
 def test_the_history_grows_without_changing_earlier_entries(spark, tiny_data, folder):
     first = tuples(evaluation.append_run_history(spark, tiny_data, folder.root))
     second = tuples(evaluation.append_run_history(spark, tiny_data, folder.root))
