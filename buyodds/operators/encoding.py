@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import double, quoted, text
-from buyodds.functions.missing import SENTINEL, finite_or, present
+from buyodds.functions.missing import SENTINEL, finite_or, present, unsigned_zero
 from buyodds.operators.columns import columns_of_type, drop_columns
 from buyodds.operators.lookup import Lookup
 
@@ -48,16 +48,24 @@ def combine_families(
     Missing values are skipped. If a row has no others, the sum is 0 and the minimum and maximum are the
     sentinel. A prefix without columns is ignored.
     """
+    totals = family_totals(rows, prefixes, suffixes, mode, sentinel)
+    sources = {prefix + suffix for prefix in prefixes for suffix in suffixes}.intersection(rows.columns)
+    combined = with_expressions(rows, totals)
+    return drop_columns(combined, sources - totals.keys()) if drop else combined
+
+
+def family_totals(
+    rows: DataFrame, prefixes: Sequence[str], suffixes: Sequence[str], mode: str, sentinel: float = SENTINEL
+) -> dict[str, str]:
+    """The columns that ``combine_families`` adds, as SQL by name."""
     if mode not in _COMBINERS:
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(_COMBINERS)}")
-    totals, sources = {}, []
+    totals = {}
     for prefix in prefixes:
         if family := [prefix + suffix for suffix in suffixes if prefix + suffix in rows.columns]:
             values = [present(f"double({quoted(name)})", sentinel) for name in family]
             totals[prefix + "ttl"] = _COMBINERS[mode](values, double(sentinel))
-            sources += family
-    combined = with_expressions(rows, totals)
-    return drop_columns(combined, set(sources) - totals.keys()) if drop else combined
+    return totals
 
 
 def one_hot(rows: DataFrame, columns: Sequence[str], classes: Sequence[float | str], drop: bool = True) -> DataFrame:
@@ -79,7 +87,8 @@ def recode_column(rows: DataFrame, column: str, codes: Mapping, unmapped: int =
     code = F.lit(None)
     if codes:
         dictionary = F.create_map(*(F.lit(item) for pair in codes.items() for item in pair))
-        code = F.try_element_at(dictionary, F.col(quoted(column)))
+        is_floating = dict(rows.dtypes)[column] in ("float", "double")
+        code = F.try_element_at(dictionary, F.expr(unsigned_zero(quoted(column)) if is_floating else quoted(column)))
     return rows.withColumn(column, F.coalesce(code, F.lit(unmapped)))
 
 

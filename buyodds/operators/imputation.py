@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.literals import double, quoted
 from buyodds.functions.missing import SENTINEL, present
 from buyodds.operators.columns import align_features, columns_of_type
 from buyodds.operators.encoding import with_expressions
-from buyodds.operators.profile import MAX_DISCRETE_VALUES, exact_profile
+from buyodds.operators.profile import coverage_profile, typical_values
 from buyodds.runtime import small_table
 from buyodds.sources.outputs import OutputFolder
 
@@ -20,24 +20,12 @@ SPARSE_COVERAGE = 0.8
 
 
 class ColumnFill(NamedTuple):
-    """One column's fill value, the rule that chose it, and how many distinct values the column had."""
+    """One column's fill value, the rule that chose it, and whether the column had two distinct values."""
 
     feature: str
     fill_rule: str
     fill_value: float
-    n_distinct: int
-
-
-def _choose_fill(profile: Row, sentinel_prefixes: Sequence[str]) -> tuple[str, float]:
-    if profile.feature.startswith(tuple(sentinel_prefixes)):
-        return "prefix", SENTINEL
-    if profile.n_present == 0:
-        return "empty", SENTINEL
-    if profile.coverage <= SPARSE_COVERAGE:
-        return "sparse", SENTINEL
-    if profile.n_distinct > MAX_DISCRETE_VALUES:
-        return "median", profile.median_value
-    return "mode", profile.mode_value
+    is_varied: bool
 
 
 @dataclass(frozen=True)
@@ -53,16 +41,20 @@ class Fills:
         """Choose fills for the named columns, by default the double ones.
 
         A well-covered column gets its median, or its mode if it has only a few distinct values. Where gaps are
-        common or meaningful they stay recognisable, as the sentinel.
+        common or meaningful they stay recognisable, as the sentinel; the values of such a column are not counted.
         """
         names = columns_of_type(rows, "double") if names is None else names
-        profiles = {profile.feature: profile for profile in exact_profile(rows, names).collect()}
-        return cls(
-            tuple(
-                ColumnFill(name, *_choose_fill(profiles[name], sentinel_prefixes), profiles[name].n_distinct)
-                for name in names
-            )
-        )
+        profiles = {profile.feature: profile for profile in coverage_profile(rows, names).collect()}
+        chosen = {}
+        for name in names:
+            coverage = profiles[name].coverage if profiles else 0
+            if name.startswith(tuple(sentinel_prefixes)):
+                chosen[name] = "prefix", SENTINEL
+            elif coverage <= SPARSE_COVERAGE:
+                chosen[name] = "sparse" if coverage else "empty", SENTINEL
+        chosen |= typical_values(rows, [name for name in names if name not in chosen])
+        varied = {name for name, profile in profiles.items() if profile.is_varied}
+        return cls(tuple(ColumnFill(name, *chosen[name], name in varied) for name in names))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "Fills":
@@ -77,7 +69,7 @@ class Fills:
     def table(self, spark: SparkSession) -> DataFrame:
         """The fills with their ``position``, one row per column."""
         rows = [(position, *column) for position, column in enumerate(self.columns)]
-        schema = "position int, feature string, fill_rule string, fill_value double, n_distinct bigint"
+        schema = "position int, feature string, fill_rule string, fill_value double, is_varied boolean"
         return small_table(spark, rows, schema)
 
     @property
@@ -92,7 +84,7 @@ class Fills:
 
     def varied(self) -> "Fills":
         """The fills of the columns that had at least two distinct values."""
-        return Fills(tuple(column for column in self.columns if column.n_distinct >= 2))
+        return Fills(tuple(column for column in self.columns if column.is_varied))
 
     def fill(self, rows: DataFrame) -> DataFrame:
         """Replace null, NaN, infinity and the sentinel in the feature columns, leaving all else as it is."""

@@ -68,6 +68,23 @@ def exact_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def coverage_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per column of a table with rows: its ``coverage``, and whether it ``is_varied``. No value is shuffled."""
+    figures = "count(val) / count(*) AS coverage", "(min(val) < max(val)) IS TRUE AS is_varied"
+    return _present_values(rows, names).groupBy("feature").agg(*map(F.expr, figures))
+
+
+def typical_values(rows: DataFrame, names: Sequence[str]) -> dict[str, tuple[str, float]]:
+    """For each column with values, its exact ``mode`` if it has only a few distinct ones, and else its ``median``."""
+    if not names:
+        return {}
+    frequencies = checkpoint(_frequencies(_present_values(rows, names).where("val IS NOT NULL")))
+    summary = frequencies.groupBy("feature").agg(F.expr("min(struct(-n, val)).val AS val"), F.expr("count(*) AS kinds"))
+    modes = dict(summary.where(f"kinds <= {MAX_DISCRETE_VALUES}").drop("kinds").collect())
+    medians = dict(_medians(frequencies.where(~F.col("feature").isin(list(modes)))).collect())
+    return {name: (rule, value) for rule, own in (("mode", modes), ("median", medians)) for name, value in own.items()}
+
+
 def sketched_profile(rows: DataFrame, names: Sequence[str], sketch_bits: int = 14, accuracy: int = 2000) -> DataFrame:
     """A profile from one scan that shuffles only sketches.
 

@@ -1,11 +1,12 @@
 """Jobs that clean and encode the columns of the order table."""
 
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyodds.operators.columns import drop_columns, matching_names, pack_columns, select_by_name
-from buyodds.operators.encoding import combine_families, nullify_sentinel, one_hot, recode_text
+from buyodds.functions.literals import quoted, text
+from buyodds.operators.columns import drop_columns, pack_columns, select_by_name
+from buyodds.operators.encoding import family_totals, nullify_sentinel, one_hot, recode_column, recode_text
 from buyodds.operators.imputation import Fills
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table, read_tables
@@ -15,6 +16,13 @@ FAMILY_PREFIXES = ("als_week_", "als_month_", "als_year_", "sl_phone_", "sl_card
 LENDERS = ("bank", "shop", "web")
 WATCH_LIST_COLUMNS = ("sl_phone_bank", "sl_phone_shop", "sl_phone_web", "sl_card_bank", "sl_card_shop")
 WATCH_LIST_DISTANCES = (0, 1, 2)
+# The class of each value of the columns that are coded as numbers.
+NUMERIC_CODES = {
+    "term_months": {3: 0, 6: 0, 9: 2, 12: 2, 18: 3, 24: 3},
+    "city_tier": {1: 0, 2: 0, 3: 2, 4: 2, 5: 3, 6: 3},
+    "sl_phone_bank": {-1: 0, 0: 4, 1: 3, 2: 2},
+    "promo_rate": {0.1: 2},
+}
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,12 +47,12 @@ def combine_column_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's family totals over all kinds of lender, once each as minimum, maximum and sum."""
     orders = read_table(spark, data_dir, "order_features")
 
-    def totals(mode: str) -> DataFrame:
-        combined = combine_families(orders, FAMILY_PREFIXES, LENDERS, mode)
-        names = matching_names(combined.columns, "suffix", ["_ttl"])
-        return combined.selectExpr("order_id", f"'{mode}' AS combine_mode", *names)
+    def totals(mode: str) -> str:
+        by_name = family_totals(orders, FAMILY_PREFIXES, LENDERS, mode)
+        columns = (f"{total} AS {name}" for name, total in by_name.items())
+        return f"struct({', '.join([f'{text(mode)} AS combine_mode', *columns])})"
 
-    return reduce(DataFrame.unionByName, map(totals, ("min", "max", "sum")))
+    return orders.selectExpr("order_id", f"inline(array({', '.join(map(totals, ('min', 'max', 'sum')))}))")
 
 
 def one_hot_fixed_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +67,19 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return recode_text(orders.select("order_id", "channel", "device"), dictionaries)
 
 
+def recode_numeric_values(
+    spark: SparkSession, data_dir: str, codes: Mapping[str, Mapping] = NUMERIC_CODES
+) -> DataFrame:
+    """Each order's numerically coded columns as the classes that ``codes`` give their exact values, else 1.
+
+    A dictionary for a column that the table lacks does nothing.
+    """
+    orders = read_table(spark, data_dir, "order_features")
+    for name, classes in codes.items():
+        orders = recode_column(orders, name, {float(value) + 0.0: code for value, code in classes.items()})
+    return orders.select("order_id", *(quoted(name) for name in codes if name in orders.columns))
+
+
 def imputation_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each numeric feature's fill value and the rule that chose it. Saved as ``fills`` for later batches."""
     fills = Fills.fit(read_table(spark, data_dir, "order_features"))

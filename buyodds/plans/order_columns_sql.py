@@ -83,3 +83,13 @@ FROM filled UNPIVOT (val FOR feature IN (COLUMNS(* EXCLUDE (order_id))))
 JOIN (SELECT *, list_position({ORDER_FEATURES}, feature) AS place FROM fills WHERE n_distinct >= 2) USING (feature)
 GROUP BY order_id
 """
+
+RECODED_NUMBERS = """
+SELECT order_id,
+       CASE WHEN term_months IN (3, 6) THEN 0 WHEN term_months IN (9, 12) THEN 2
+            WHEN term_months IN (18, 24) THEN 3 ELSE 1 END AS term_months,
+       CASE WHEN city_tier IN (1, 2) THEN 0 WHEN city_tier IN (3, 4) THEN 2
+            WHEN city_tier IN (5, 6) THEN 3 ELSE 1 END AS city_tier,
+       CASE sl_phone_bank WHEN -1 THEN 0 WHEN 0 THEN 4 WHEN 1 THEN 3 WHEN 2 THEN 2 ELSE 1 END AS sl_phone_bank
+FROM order_features
+"""

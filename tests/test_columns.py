@@ -69,6 +69,11 @@ def test_recoding_through_a_python_dictionary(spark):
     assert encoding.recode_column(rows, "absent", {"a": 0}) is rows
 
 
+def test_numbers_are_recoded_by_exact_value(spark):
+    rows = small_table(spark, enumerate([3.0, 3.5, -0.0, -1.0, float("nan"), float("inf"), None]), "id int, x double")
+    assert [code for _, code in tuples(encoding.recode_column(rows, "x", {3: 0, 0: 4, -1: 3}))] == [0, 1, 4, 3, 1, 1, 1]
+
+
 def test_each_fill_rule_at_its_boundary_and_after_reloading(spark, folder):
     rows = doubles(
         spark,

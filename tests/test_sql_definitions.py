@@ -49,6 +49,7 @@ DEFINITIONS = {
     order_columns.combine_column_families: order_columns_sql.FAMILY_TOTALS,
     order_columns.one_hot_fixed_classes: order_columns_sql.WATCH_LIST_INDICATORS,
     order_columns.recode_values: order_columns_sql.RECODED_VALUES,
+    order_columns.recode_numeric_values: order_columns_sql.RECODED_NUMBERS,
     order_columns.imputation_fill_values: order_columns_sql.FILL_VALUES,
     order_columns.impute_missing: order_columns_sql.FILLED_ORDERS,
     order_columns.apply_saved_feature_state: order_columns_sql.SHAPED_NEW_ORDERS,
