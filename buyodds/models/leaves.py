@@ -3,6 +3,7 @@
 These models have a few dozen trees and no early stop, so they are plain MLlib pipelines.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,9 +19,11 @@ from buyodds.operators.columns import align_features, unpack_columns
 from buyodds.operators.encoding import fill_constant
 from buyodds.operators.imputation import Fills
 from buyodds.operators.sampling import balance
-from buyodds.runtime import checkpoint
+from buyodds.runtime import checkpoint, small_table
 from buyodds.sources.outputs import OutputFolder
 
+logger = logging.getLogger(__name__)
+
 # The leaves were chosen on the rows that the regression sees, so their weights need strong shrinking.
 _LEAF_PENALTY = 1.0
 
@@ -41,10 +44,12 @@ class LeafEncoder:
         trees: int = 40,
         depth: int = 5,
         rate: float = 0.1,
+        shards: int = 0,
     ) -> "LeafEncoder":
         """Fit to a 0/1 label, reading null, NaN and infinity as the sentinel.
 
-        MLlib draws its bin edges partition by partition, so the rows are first dealt into a repeatable layout.
+        MLlib draws its bin edges partition by partition, so the rows are first dealt into a repeatable layout of
+        ``shards`` tasks; see ``shard_count``. Without rows, every tree is a single leaf.
         """
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         booster = GBTClassifier(
@@ -56,9 +61,11 @@ class LeafEncoder:
             stepSize=rate,
             seed=0,
         )
+        n_rows = rows.count()
+        rows = rows if n_rows else _blank_rows(rows, key, label)
         inputs = fill_constant(align_features(rows, [key, label], features))
-        with dealt(inputs, key, [quoted(name) for name in (label, *features)], shard_count(rows.count())) as shards:
-            return cls(Pipeline(stages=[assembler, booster]).fit(shards))
+        with dealt(inputs, key, [quoted(name) for name in (label, *features)], shard_count(n_rows, shards)) as pinned:
+            return cls(Pipeline(stages=[assembler, booster]).fit(pinned))
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "LeafEncoder":
@@ -81,6 +88,11 @@ class LeafEncoder:
         return unpack_columns(self.leaves(rows, keep), {"leaves": names})
 
 
+def _blank_rows(rows: DataFrame, key: str, label: str) -> DataFrame:
+    """One row of each class without features. MLlib refuses an empty table, and these teach it nothing."""
+    return rows.sparkSession.range(2).selectExpr(f"id AS {quoted(key)}", f"int(id) AS {quoted(label)}")
+
+
 def _leaf_categories(encoder: LeafEncoder, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     categories = "transform(leaves, (leaf, tree) -> concat(tree, ':', leaf)) AS _categories"
     return encoder.leaves(rows, keep).selectExpr(*map(quoted, keep), categories)
@@ -88,37 +100,46 @@ def _leaf_categories(encoder: LeafEncoder, rows: DataFrame, keep: Sequence[str])
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Fills, leaf features and a logistic regression on the leaves."""
+    """Fills, leaf features and a logistic regression on the leaves.
+
+    ``fitted_on`` is ``balanced``, or else says why the model ranks nothing: ``one_class`` or ``no_rows``.
+    """
 
     fills: Fills
     encoder: LeafEncoder
     classifier: PipelineModel
+    fitted_on: str
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, label: str, seed: int, max_ratio: float = 3) -> "RiskModel":
         """Learn fills from all these rows, and the rest from a class-balanced part of them if they have two classes."""
         fills = Fills.fit(rows)
-        balanced = balance(rows, key, label, max_ratio, seed)
-        filled = checkpoint(fills.shape(rows if balanced.isEmpty() else balanced, [key, label]))
+        chosen, fitted_on = balance(rows, key, label, max_ratio, seed), "balanced"
+        if chosen.isEmpty():
+            chosen, fitted_on = (_blank_rows(rows, key, label), "no_rows") if rows.isEmpty() else (rows, "one_class")
+            logger.warning("The rows cannot be balanced (%s), so every risk will be the same", fitted_on)
+        filled = checkpoint(fills.shape(chosen, [key, label]))
         encoder = LeafEncoder.fit(filled, key, label, fills.names)
         indicators = CountVectorizer(inputCol="_categories", outputCol="features", binary=True)
         regression = LogisticRegression(labelCol=label, family="binomial", regParam=_LEAF_PENALTY, tol=1e-4)
         classifier = Pipeline(stages=[indicators, regression]).fit(_leaf_categories(encoder, filled, [label]))
-        return cls(fills, encoder, classifier)
+        return cls(fills, encoder, classifier, fitted_on)
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "RiskModel":
         """Read the model that a job saved in ``folder``."""
         parts = folder.bundle("risk_model")
-        return cls(Fills.load(parts), LeafEncoder.load(parts), parts.read_model("classifier"))
+        [(fitted_on,)] = parts.read_table("fitted_on").collect()
+        return cls(Fills.load(parts), LeafEncoder.load(parts), parts.read_model("classifier"), fitted_on)
 
     def save(self, folder: OutputFolder) -> None:
-        """Store all three parts, replacing earlier ones together."""
+        """Store all parts, replacing earlier ones together."""
         folder.write_bundle(
             "risk_model",
             self.fills.save,
             self.encoder.save,
             lambda parts: parts.write_model("classifier", self.classifier),
+            lambda parts: parts.write_table("fitted_on", small_table(parts.spark, [(self.fitted_on,)], "rows string")),
         )
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -96,7 +96,7 @@ def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
     """Rank the labelled and the new orders by their risk of late payment.
 
     The model is fitted on 70% of the labelled orders, saved as ``risk_model``, and applied from there. Writes
-    ``risks`` and a ``held_out_summary`` with AUC and KS.
+    ``risks`` and a ``held_out_summary`` with AUC, KS and what the model was ``fitted_on``.
     """
     folder = OutputFolder(spark, output_dir)
     orders = with_holdout(_labelled_orders(spark, data_dir), "order_id", seed)
@@ -105,5 +105,6 @@ def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
     known = model.score(spread(orders), ["order_id", "label", "held_out"]).selectExpr("'train' AS side", "*")
     new = model.score(_distinct_new_orders(spark, data_dir), ["order_id"]).selectExpr("'new' AS side", "*")
     risks = folder.write_table("risks", known.unionByName(new, allowMissingColumns=True))
-    folder.write_table("held_out_summary", roc.auc_ks(risks.where("held_out").selectExpr("label", "risk AS score")))
+    summary = roc.auc_ks(risks.where("held_out").selectExpr("label", "risk AS score"))
+    folder.write_table("held_out_summary", summary.selectExpr("*", f"'{model.fitted_on}' AS fitted_on"))
     return risks
