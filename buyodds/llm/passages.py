@@ -42,10 +42,11 @@ class Passages:
         character_bounds = np.append(starts, text_starts[-1])
 
         kinds = words.characters.classify(_character_kinds)
+        kind_pairs = np.roll(kinds, 1) * _CHARACTER_KINDS + kinds
         hashes, places = words.hashes(), ranges(0, lengths)
         repeats = ((hashes == np.roll(hashes, distance)) & (places >= distance) for distance in _REPEAT_DISTANCES)
         shares = [
-            np.sqrt(_shares(np.roll(kinds, 1) * _CHARACTER_KINDS + kinds, _CHARACTER_KINDS**2, character_bounds, _CHARACTERS_PER_WORD)),
+            np.sqrt(_shares(kind_pairs, _CHARACTER_KINDS**2, character_bounds, _CHARACTERS_PER_WORD)),
             _shares((hashes % _WORD_BUCKETS).astype(int), _WORD_BUCKETS, word_bounds),
             _shares(np.minimum(words.lengths, _LONGEST_WORD) - 1, _LONGEST_WORD, word_bounds),
             *(_shares(repeated, 2, word_bounds)[:, 1:] for repeated in repeats),

@@ -47,7 +47,8 @@ class QualityModel:
         Null ids, other labels and contradicting labels are ignored, and repeated rows count once. Unless texts of
         both classes are left, every score is the smoothed share of good labels, 0.5 without any.
         """
-        return cls.train(Sample.draw(docs, binary_labels(labels, id_col, label_col), training, id_col, text_col), training)
+        known = binary_labels(labels, id_col, label_col)
+        return cls.train(Sample.draw(docs, known, training, id_col, text_col), training)
 
     @classmethod
     def train(cls, sample: Sample, training: Training) -> "QualityModel":
@@ -96,7 +97,9 @@ class QualityModel:
         fields = pa.StructArray.from_arrays([*passages.spans, attention], ["span_start", "span_end", "attention"])
         return to_lists(fields, passages.bounds)
 
-    def gradients(self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, row_weights: np.ndarray) -> Weights:
+    def gradients(
+        self, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, row_weights: np.ndarray
+    ) -> Weights:
         """The gradient of the weighted log-loss of some bags of passages."""
         weights, run = self.weights, _Pass(self.weights, features, bounds)
         by_logit = ((run.scores - labels) * row_weights).astype(features.dtype)

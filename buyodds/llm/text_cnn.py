@@ -94,7 +94,7 @@ class TextCnn:
         return self._output(peaks.T)[1]
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The two embedding rows of every word, and the texts' bounds. A filter's width of zeros surrounds each text."""
+        """The two embedding rows of every word, and the texts' bounds. A filter's width of zeros frames each text."""
         unknown, margin = len(self.slot_owners), self.taps.shape[1]
         parts, lengths = [], []
         for run in text_runs(texts):
@@ -185,7 +185,7 @@ def _evidence(counts: np.ndarray) -> np.ndarray:
 
 
 def _without_near_copies(sample: Sample) -> Sample:
-    """Keep one text per label and pair of smallest shingle hashes, as copies would make all their words look telling."""
+    """Keep one text per label and two smallest shingle hashes, as copies would make all their words look telling."""
     sketches = []
     for run in text_runs(sample.texts):
         shingles, sizes = hashed_shingles(sample.texts[run], 5)

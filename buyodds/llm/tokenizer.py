@@ -62,7 +62,7 @@ class TokenizerFile:
         model, added = parts["model"], parts["added_tokens"]
         steps = _steps(parts["normalizer"]) + _steps(parts["pre_tokenizer"])
         is_plain = model["type"] == "BPE" and not model.get("dropout") and all(map(_is_never_cut, added))
-        has_extras = any(model.get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        has_extras = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         ids = model["vocab"].values() if isinstance(model["vocab"], dict) else range(len(model["vocab"]))
         return cls(
             definition,

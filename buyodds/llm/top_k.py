@@ -50,7 +50,7 @@ def top_k_search(
     row_blocks = task_count(candidates.sparkSession, candidates.count(), block_rows)
 
     def in_cells(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        blocks = f"int(pmod(xxhash64(id), {own_blocks})) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
+        blocks = f"int(pmod(xxhash64(id), {own_blocks})) {own}", f"explode(sequence(0, {other_blocks - 1})) {other}"
         return side.selectExpr("id AS id", "vector AS vector", *blocks).groupBy("query_block", "row_block")
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:

@@ -56,7 +56,8 @@ class ToxicityModel:
         """
         joined, threshold = self._with_thresholds(docs, lang_col)
         kept = [column(docs, name) for name in docs.columns if name.lower() not in ("score", "threshold", "rejected")]
-        scored = joined.select(*kept, text_score(self.network, docs, text_col).alias("score"), threshold.alias("threshold"))
+        score = text_score(self.network, docs, text_col)
+        scored = joined.select(*kept, score.alias("score"), threshold.alias("threshold"))
         return scored.withColumn("rejected", F.expr("score >= threshold"))
 
     def drop_toxic(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
