@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
@@ -68,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
             flag = "--" + option.name.replace("_", "-")
             if option.default is False:
                 command.add_argument(flag, action="store_true")
+            elif isinstance(option.default, dict):
+                example = json.dumps(option.default)
+                command.add_argument(flag, type=json.loads, default=option.default, help=f"JSON; default: {example}")
             elif isinstance(option.default, int | float | str):
                 kind, default = type(option.default), option.default
                 command.add_argument(flag, type=kind, default=default, help=f"default: {default}")

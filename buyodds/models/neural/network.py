@@ -21,7 +21,7 @@ INPUT_SCALING = ("input_centre", "input_spread")
 
 _PER_LEVEL = ("emb", "w", "u", "b")
 # Far more than a network has even if every possible token is a feature.
-_MAX_STORED_ROWS = 100_000
+MAX_STORED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,14 @@ class Architecture:
 
     With ``embedding``, the width of a token's vector, recurrent units and ``SEQUENCE_LAYERS`` reduce the three
     sequences to a two-class score. With ``head_layers``, those hidden layers take the tabular features, along
-    with that score if there is one.
+    with that score if there is one. With ``scaled_inputs``, those features are standardised first.
     """
 
     embedding: int = 0
     head_layers: tuple[int, ...] = ()
     head_dropout: float = 0.0
     batch_norm: bool = False
+    scaled_inputs: bool = True
 
     def shapes(self, tabular_width: int = 0) -> dict[str, tuple[int, ...]]:
         """Every tensor's shape. Tensors that exist once per level have the level as their first axis."""
@@ -51,7 +52,7 @@ class Architecture:
         if self.batch_norm:
             shapes |= dict.fromkeys(("norm_scale", "norm_shift", "norm_mean", "norm_variance"), (1, CLASSES))
         if self.head_layers:
-            shapes |= dict.fromkeys(INPUT_SCALING, (1, tabular_width))
+            shapes |= dict.fromkeys(INPUT_SCALING if self.scaled_inputs else (), (1, tabular_width))
             layers += pairwise((tabular_width + (CLASSES if self.embedding else 0), *self.head_layers, CLASSES))
         for number, (inputs, outputs) in enumerate(layers, 1):
             shapes |= {f"dense{number}": (inputs, outputs), f"bias{number}": (1, outputs)}
@@ -69,9 +70,10 @@ class Architecture:
             sequence_logits = stack(tape.recurrent(tokens), 1, len(SEQUENCE_LAYERS), SEQUENCE_DROPOUT)
             if not self.head_layers:
                 return sequence_logits
-        centre, spread = tape.weights["input_centre"], tape.weights["input_spread"]
-        # The inverse hyperbolic sine leaves typical values alone and tames heavy tails.
-        x, first = np.arcsinh((tabular - centre) / spread).astype(tape.weights["dense1"].dtype), 1
+        if self.scaled_inputs:
+            # The inverse hyperbolic sine leaves typical values alone and tames heavy tails.
+            tabular = np.arcsinh((tabular - tape.weights["input_centre"]) / tape.weights["input_spread"])
+        x, first = tabular.astype(tape.weights["dense1"].dtype), 1
         if self.embedding:
             score = tape.sigmoid(sequence_logits)
             x, first = tape.beside(tape.batch_norm(score) if self.batch_norm else score, x), len(SEQUENCE_LAYERS) + 2
@@ -109,16 +111,15 @@ class Network:
     weights: Weights
 
     @classmethod
-    def from_table(cls, table: DataFrame, architecture: Architecture = SEQUENCE) -> "Network":
+    def from_table(cls, table: DataFrame, architecture: Architecture = SEQUENCE, tabular_width: int = 0) -> "Network":
         """Read weights stored as ``(tensor_name, row_no, weights)``; fail if any is absent, misshapen or not finite."""
         names = ", ".join(text(name) for tensor in architecture.shapes() for name in _stored_names(tensor))
-        rows = table.where(f"tensor_name IN ({names})").limit(_MAX_STORED_ROWS + 1).toArrow().to_pylist()
-        if len(rows) > _MAX_STORED_ROWS:
-            raise ValueError(f"Stored tensors are misshapen: they have over {_MAX_STORED_ROWS} rows")
+        rows = table.where(f"tensor_name IN ({names})").limit(MAX_STORED_ROWS + 1).toArrow().to_pylist()
+        if len(rows) > MAX_STORED_ROWS:
+            raise ValueError(f"Stored tensors are misshapen: they have over {MAX_STORED_ROWS} rows")
         stored = defaultdict(list)
         for row in rows:
             stored[row["tensor_name"]].append((row["row_no"], row["weights"]))
-        tabular_width = max((len(values or ()) for _, values in stored["input_centre"]), default=0)
         weights = {}
         for tensor, shape in architecture.shapes(tabular_width).items():
             matrices = [_checked_matrix(name, stored[name], *shape[-2:]) for name in _stored_names(tensor)]

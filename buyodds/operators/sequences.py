@@ -15,6 +15,7 @@ NO_EVENTS_TOKEN = 4399
 
 # The slice number of a history that is not cut.
 _WHOLE = -1
+_STRETCH_BITS = 20
 
 
 def recent_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -86,18 +87,20 @@ def event_positions(users: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def history_parts(users: DataFrame, events: DataFrame, events_per_part: int) -> DataFrame:
-    """The users' uncut token lists as ``(usrid, part, l1, l2, l3)``. A long history goes on in further parts."""
-    return (
-        event_positions(users, events)
-        .groupBy("usrid", F.expr(f"(pos - 1) div {events_per_part} AS part"))
-        .agg(F.expr("sort_array(collect_list(struct(pos, l1, l2, l3))) AS events"))
-        .selectExpr("usrid", "part", *(f"events.{level} AS {level}" for level in LEVEL_COLUMNS))
-    )
+def whole_histories(users: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the users' uncut token lists ``l1``, ``l2`` and ``l3``, as JSON text. Each has to fit into a cell.
 
-
-def joined_parts(parts: DataFrame) -> DataFrame:
-    """One row per user from rows with ``history_parts``. Each whole list has to fit into a row."""
-    others = [name for name in parts.columns if name not in ("usrid", "part", *LEVEL_COLUMNS)]
-    lists = (f"flatten(sort_array(collect_list(struct(part, {level}))).{level}) AS {level}" for level in LEVEL_COLUMNS)
-    return parts.groupBy("usrid").agg(*(F.first(name).alias(name) for name in others), *map(F.expr, lists))
+    Stretches of the log are put in order and turned into text separately, so only a user's finished text meets.
+    """
+    parts = (f"array_join(CAST(events.{level} AS array<string>), ',') AS {level}" for level in LEVEL_COLUMNS)
+    histories = (
+        events.groupBy("usrid", F.expr(f"shiftright(seq, {_STRETCH_BITS}) AS stretch"))
+        .agg(F.expr("sort_array(collect_list(struct(seq, l1, l2, l3))) AS events"))
+        .selectExpr("usrid", "stretch", *parts)
+        .groupBy("usrid")
+        .agg(F.expr("sort_array(collect_list(struct(stretch, l1, l2, l3))) AS parts"))
+    )
+    lists = (
+        f"'[' || nvl(array_join(parts.{level}, ','), '{NO_EVENTS_TOKEN}') || ']' AS {level}" for level in LEVEL_COLUMNS
+    )
+    return users.join(histories, "usrid", "left").selectExpr("* EXCEPT (parts)", *lists)

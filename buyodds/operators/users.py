@@ -4,22 +4,56 @@ Counts travel in sparse form, as the vocabulary places ``count_places`` and the
 spread out to one cell per vocabulary entry only after the last shuffle.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buyodds.functions.arrays import densified
-from buyodds.functions.literals import array
+from buyodds.functions.literals import array, quoted
 from buyodds.functions.missing import finite_or
-from buyodds.operators.columns import unpack_columns
-from buyodds.operators.events import Vocabulary, token_counts
+from buyodds.operators.columns import align_features, unpack_columns
+from buyodds.operators.events import Vocabulary
 from buyodds.operators.vectors import FeatureSpace
-from buyodds.sources.schemas import ATTRIBUTES
+from buyodds.runtime import small_table
+from buyodds.sources.outputs import OutputFolder
 
 GAP = -1
 COUNT_PREFIX = "f_"
 SIDES = ("train", "test")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """The features of a user, in order: these attributes, then one count per vocabulary entry."""
+
+    attributes: tuple[str, ...]
+    vocabulary: Vocabulary
+
+    @classmethod
+    def of_names(cls, names: Sequence[str]) -> "Layout":
+        """The layout with these features. A name like ``l2_17`` is a count, and any other an attribute."""
+        counts = {name: found for name in names if (found := re.fullmatch("l([123])_(0|[1-9][0-9]{0,8})", name))}
+        entries = sorted((int(found[1]), int(found[2])) for found in counts.values())
+        return cls(tuple(name for name in names if name not in counts), Vocabulary(tuple(entries)))
+
+    @classmethod
+    def load(cls, folder: OutputFolder) -> "Layout":
+        """Read the layout that a job saved in ``folder``."""
+        return cls(tuple(folder.read_table("attributes").first().names), Vocabulary.load(folder))
+
+    def save(self, folder: OutputFolder) -> None:
+        """Store the ``attributes`` and the ``vocabulary``."""
+        folder.write_table("attributes", small_table(folder.spark, [(self.attributes,)], "names array<string>"))
+        self.vocabulary.save(folder)
+
+    def space(self, gap: int = GAP, count_prefix: str = "") -> FeatureSpace:
+        """The vectors with these features."""
+        return FeatureSpace((*self.attributes, *self.vocabulary.names(count_prefix)), gap)
+
+
 def distinct_users(users: DataFrame) -> DataFrame:
     """Drop the repeats of a user, which are copies of each other."""
     return users.dropDuplicates(["usrid"])
@@ -30,10 +64,10 @@ def user_ids(rows: DataFrame) -> DataFrame:
     return rows.select("usrid").distinct()
 
 
-def user_attributes(users: DataFrame, gap: float = GAP) -> DataFrame:
-    """Distinct users with their ``attributes`` as one array, ``gap`` standing for null, NaN and infinity."""
-    attributes = array((finite_or(name, gap) for name in ATTRIBUTES), "double")
-    return distinct_users(users.selectExpr("usrid", f"{attributes} AS attributes"))
+def user_attributes(users: DataFrame, names: Sequence[str], gap: float = GAP) -> DataFrame:
+    """Distinct users with these ``attributes`` as one array. ``gap`` stands for null, NaN, infinity and absence."""
+    attributes = array((finite_or(quoted(name), gap) for name in names), "double")
+    return distinct_users(align_features(users, ["usrid"], names).selectExpr("usrid", f"{attributes} AS attributes"))
 
 
 def with_flags(users: DataFrame, labels: DataFrame) -> DataFrame:
@@ -46,14 +80,13 @@ def only_active(users: DataFrame, events: DataFrame) -> DataFrame:
     return users.join(user_ids(events), "usrid", "left_semi")
 
 
-def with_counts(users: DataFrame, events: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add each user's sparse token counts. Tokens outside the vocabulary are left out.
+def with_counts(users: DataFrame, token_counts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each user's ``token_counts`` in sparse form. Tokens outside the vocabulary are left out.
 
     The broadcast, and even the busiest user's list, have at most one entry per possible token.
     """
     counts = (
-        token_counts(events)
-        .join(F.broadcast(vocabulary.table(users.sparkSession)), ["lvl", "token"])
+        token_counts.join(F.broadcast(vocabulary.table(users.sparkSession)), ["lvl", "token"])
         .groupBy("usrid")
         .agg(F.expr("sort_array(collect_list(struct(idx, n))) AS entries"))
     )
@@ -64,11 +97,6 @@ def with_counts(users: DataFrame, events: DataFrame, vocabulary: Vocabulary) ->
     )
 
 
-def feature_space(vocabulary: Vocabulary, gap: int = GAP, count_prefix: str = "") -> FeatureSpace:
-    """The layout of a user's feature vector: the attributes, then one count per vocabulary entry."""
-    return FeatureSpace((*ATTRIBUTES, *vocabulary.names(count_prefix)), gap)
-
-
 def dense_counts(users: DataFrame, vocabulary: Vocabulary, gap: int = GAP) -> DataFrame:
     """Replace the sparse counts by ``counts``, with ``gap`` for each token that the user lacks."""
     counts = densified("count_places", "count_values", len(vocabulary), f"{gap}L")
@@ -84,19 +112,18 @@ def tabular_features(users: DataFrame, vocabulary: Vocabulary, gap: int = GAP) -
 
 def sparse_features(users: DataFrame, gap: int = GAP) -> DataFrame:
     """Replace attributes and counts by the ``indices`` and ``vals`` of the features that differ from ``gap``."""
-    width = len(ATTRIBUTES)
     return users.selectExpr(
         "* EXCEPT (attributes, count_places, count_values)",
-        f"""concat(filter(sequence(0, {width - 1}), place -> attributes[place] != {gap}),
-                   transform(count_places, place -> place + {width})) AS indices""",
+        f"""concat(filter(transform(attributes, (entry, place) -> place), place -> attributes[place] != {gap}),
+                   transform(count_places, place -> place + size(attributes))) AS indices""",
         f"concat(filter(attributes, entry -> entry != {gap}), CAST(count_values AS array<double>)) AS vals",
     )
 
 
-def wide_features(users: DataFrame, vocabulary: Vocabulary, gap: int = GAP) -> DataFrame:
+def wide_features(users: DataFrame, layout: Layout, gap: int = GAP) -> DataFrame:
     """Replace the attributes and the sparse counts by one named column per feature."""
-    dense = dense_counts(users, vocabulary, gap)
-    return unpack_columns(dense, {"attributes": ATTRIBUTES, "counts": vocabulary.names()})
+    dense = dense_counts(users, layout.vocabulary, gap)
+    return unpack_columns(dense, {"attributes": layout.attributes, "counts": layout.vocabulary.names()})
 
 
 def both_sides(train: DataFrame, test: DataFrame) -> DataFrame:

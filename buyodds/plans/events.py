@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import LEVEL_COLUMNS
+from buyodds.operators.columns import align_features
 from buyodds.operators.events import event_tokens, split_codes, token_counts, token_reach, token_usage, valid_events
 from buyodds.operators.sequences import event_positions, with_sequences
 from buyodds.operators.users import both_sides, distinct_users, only_active, user_ids
 from buyodds.plans.user_inputs import SCORING_TABLES, UserInputs
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_table, read_tables
 
 
@@ -74,7 +74,7 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = UserInputs(spark, data_dir, ["train_agg", "train_log", *SCORING_TABLES])
 
     def of(side: str) -> DataFrame:
-        users = distinct_users(inputs.tables[f"{side}_agg"].select("usrid", *ATTRIBUTES))
+        users = distinct_users(align_features(inputs.tables[f"{side}_agg"], ["usrid"], inputs.attributes))
         return only_active(users, inputs.events(side))
 
     return both_sides(of("train"), of("test"))

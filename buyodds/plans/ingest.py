@@ -6,28 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import count_name
+from buyodds.models.neural.scoring import network_score
+from buyodds.operators import roc, thresholds
+from buyodds.operators.columns import unpack_columns
 from buyodds.operators.events import token_counts, valid_events
-from buyodds.operators.users import GAP
-from buyodds.runtime import concurrently
+from buyodds.operators.sequences import with_sequences
+from buyodds.operators.users import GAP, sparse_features, user_attributes, with_counts
+from buyodds.plans.networks import stored_hybrid
+from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.batch_log import LoggedTable
 from buyodds.sources.deliveries import (
     ATTRIBUTE_FILES,
     FILE_KINDS,
     LABEL_FILES,
     LOG_FILES,
-    DeliveryLog,
     FileKind,
     ParsedLines,
     lines_of,
     parse_lines,
 )
+from buyodds.sources.delivery_log import DeliveryLog
 from buyodds.sources.outputs import OutputFolder
+from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_table
 from buyodds.streaming.counts import TOKEN_COUNTS
 
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, name: str) -> DataFrame:
-    """Add the files that are new to the typed table ``name``, with their bad lines in quarantine, and return it."""
+    """Add the lines that are new to the typed table ``name``, with their bad lines in quarantine, and return it."""
     log = DeliveryLog(spark, OutputFolder(spark, output_dir).subfolder(name), rows=LoggedTable(kind.schema))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), kind)
     log.take_in(lines, kind, lambda accepted: {"rows": accepted})
@@ -96,8 +102,41 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     )[0]
 
 
+def delivery_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network_dir: str = ""
+) -> DataFrame:
+    """Check a stored hybrid network against each labelled delivery, to see when it needs retraining.
+
+    A delivery stands alone: its users are those with attributes and a flag in it, and only its own events count.
+    The network is read from ``network_dir``, by default the data folder. Writes the bundle ``backtest``, with this
+    ``summary`` and the ``quarantine``.
+    """
+    network, layout = stored_hybrid(spark, network_dir or data_dir)
+    parsed = _parse_all_kinds(spark, data_dir, "train")
+    in_delivery = F.expr(r"struct(regexp_replace(file_name, '/[^/]*\\z', '') AS delivery, usrid)")
+    attributes, flags, events = (part.accepted.withColumn("usrid", in_delivery) for part in parsed)
+    given = unpack_columns(_last_per_user(attributes, "attributes"), {"attributes": ATTRIBUTES})
+    users = user_attributes(given, layout.attributes).join(_last_per_user(flags, "flag"), "usrid")
+    vectors = sparse_features(with_counts(users, token_counts(events), layout.vocabulary))
+    scores = checkpoint(
+        with_sequences(vectors, events.withColumnRenamed("line_no", "seq"))
+        .withColumn("score", network_score(network, layout.space()))
+        .selectExpr("usrid.delivery", "flag AS label", "score")
+    )
+    summary = (
+        scores.groupBy("delivery")
+        .agg(F.expr("avg(score) AS mean_rst"))
+        .join(thresholds.errors(scores, ["delivery"]), "delivery")
+        .join(roc.auc_ks(scores, ["delivery"]), "delivery")
+        .select("delivery", "n", "positives", "mean_rst", "rmse", "auc", "ks")
+    )
+    with OutputFolder(spark, output_dir).new_bundle("backtest") as folder:
+        folder.write_table("quarantine", reduce(DataFrame.unionByName, (part.rejected for part in parsed)))
+        return folder.write_table("summary", summary)
+
+
 def merge_event_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the stored ``event_counts`` current: count the training log once, then add each delivered file once."""
+    """Keep the stored ``event_counts`` current: count the training log once, then add each delivered line once."""
     log = DeliveryLog(spark, OutputFolder(spark, output_dir).subfolder("event_counts"), counts=TOKEN_COUNTS)
     if log.next_batch() == 0:
         log.commit(0, counts=token_counts(valid_events(read_table(spark, data_dir, "train_log"))))

@@ -5,20 +5,22 @@ from functools import partial, reduce
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from buyodds.models.neural.imported import import_hybrid
 from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Network
 from buyodds.models.neural.scoring import SuppliedModel, network_score, supplied_model_score
 from buyodds.models.neural.training import fit_network
 from buyodds.operators import roc
-from buyodds.operators.events import Vocabulary
 from buyodds.operators.sampling import holdout_conditions
 from buyodds.operators.sequences import event_tails, pad_recent
+from buyodds.operators.users import Layout
 from buyodds.plans.user_inputs import SCORING_TABLES, SEED, TRAINING_TABLES, UserInputs, split_users
 from buyodds.runtime import checkpoint, concurrently, small_table
-from buyodds.sources.batch_log import LoggedTable, upserted
-from buyodds.sources.deliveries import LOG_FILES, DeliveryLog, lines_of
+from buyodds.sources.batch_log import Change, LoggedTable, upserted
+from buyodds.sources.deliveries import LOG_FILES, lines_of
+from buyodds.sources.delivery_log import DeliveryLog
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.tables import read_table
-from buyodds.streaming.sequences import extended_tails, tails_table
+from buyodds.sources.tables import read_table, read_tables
+from buyodds.streaming.sequences import USER_BUCKETS, extended_tails, tails_table
 
 SWEEP_SEEDS = range(990, 1020, 3)
 
@@ -80,7 +82,7 @@ def train_joint_hybrid_network(
     trained = fit_network(users.where("NOT held_out"), "usrid", "flag", HYBRID, seed, inputs.space())
     folder.write_table("epochs", trained.history(users, "flag"))
     weights = trained.final.to_table(spark)
-    folder.write_bundle("hybrid_model", inputs.vocabulary.save, lambda parts: parts.write_table("weights", weights))
+    folder.write_bundle("hybrid_model", inputs.layout.save, lambda parts: parts.write_table("weights", weights))
     return folder.bundle("hybrid_model").read_table("weights")
 
 
@@ -93,8 +95,24 @@ def saved_hybrid_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     if not folder.has("hybrid_model"):
         train_joint_hybrid_network(spark, data_dir, folder.root)
     parts = folder.bundle("hybrid_model")
-    network = Network.from_table(parts.read_table("weights"), HYBRID)
-    inputs = UserInputs(spark, data_dir, SCORING_TABLES, Vocabulary.load(parts))
+    layout = Layout.load(parts)
+    network = Network.from_table(parts.read_table("weights"), HYBRID, layout.space().width)
+    return _hybrid_scores(spark, data_dir, network, layout)
+
+
+def stored_hybrid(spark: SparkSession, data_dir: str) -> tuple[Network, Layout]:
+    """The hybrid network in the tables ``hybrid_weights`` and ``hybrid_features``, checked tensor by tensor."""
+    return import_hybrid(*read_tables(spark, data_dir, "hybrid_weights", "hybrid_features"))
+
+
+def stored_hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every test user with the stored hybrid network. A feature that the tables lack counts as a gap."""
+    return _hybrid_scores(spark, data_dir, *stored_hybrid(spark, data_dir))
+
+
+def _hybrid_scores(spark: SparkSession, data_dir: str, network: Network, layout: Layout) -> DataFrame:
+    inputs = UserInputs(spark, data_dir, SCORING_TABLES)
+    inputs.layout = layout
     users = inputs.vectors_and_sequences("test")
     return users.withColumn("rst", network_score(network, inputs.space())).select("usrid", "rst")
 
@@ -131,32 +149,34 @@ def score_with_supplied_model(
     return inputs.vectors_and_sequences("test").withColumn("rst", score).select("usrid", "rst")
 
 
-def upsert_network_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the stored ``network_scores`` current, rescoring only the users in newly delivered event files.
+def upsert_network_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = USER_BUCKETS
+) -> DataFrame:
+    """Keep the stored ``network_scores`` current, rescoring only the users in newly delivered event lines.
 
     The first run scores all test users. Each user's latest events are stored too, so the log is read only once.
+    They are kept in ``buckets`` folders by user, a power of two, of which a delivery reads only those that it touches.
     """
     score, order = network_score(stored_network(spark, data_dir)), ["file_name", "line_no"]
     log = DeliveryLog(
         spark,
         OutputFolder(spark, output_dir).subfolder("network_scores"),
         scores=LoggedTable("usrid bigint, rst double, batch_no bigint", upserted(["usrid"], "batch_no")),
-        tails=tails_table("file_name string, line_no bigint"),
+        tails=tails_table("file_name string, line_no bigint", buckets),
     )
 
     def scores_of(tails: DataFrame) -> DataFrame:
         return pad_recent(tails).withColumn("rst", score).selectExpr("usrid", "rst", f"{log.next_batch()}L AS batch_no")
 
-    def rescore(events: DataFrame) -> dict[str, DataFrame]:
-        tails = checkpoint(event_tails(events, order))
-        return {"tails": tails, "scores": scores_of(extended_tails(log, tails))}
+    def rescore(events: DataFrame) -> dict[str, Change]:
+        return {"tails": event_tails(events, order), "scores": lambda new: scores_of(extended_tails(log, new["tails"]))}
 
     if log.next_batch() == 0:
         inputs = UserInputs(spark, data_dir, SCORING_TABLES)
         # The empty file name puts the original log before every delivery.
         events = inputs.events("test").selectExpr("*", "'' AS file_name", "seq AS line_no")
-        first = checkpoint(event_tails(events, order))
-        log.commit(0, tails=first, scores=scores_of(inputs.user_ids("test").join(first, "usrid", "left")))
+        users, tails = inputs.user_ids("test"), event_tails(events, order)
+        log.commit(0, tails=tails, scores=lambda new: scores_of(users.join(new["tails"], "usrid", "left")))
     lines = lines_of(read_table(spark, data_dir, "delivery_lines"), LOG_FILES, "test")
     log.take_in(lines, LOG_FILES, rescore)
     return log.read("scores").selectExpr("usrid", "rst", "batch_no > 0 AS refreshed")

@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from buyodds.operators import selection
 from buyodds.operators.collinearity import stepwise_report, vif_report
 from buyodds.operators.columns import columns_of_type, pack_columns, prefix_columns, select_columns
-from buyodds.operators.events import Vocabulary, token_counts
+from buyodds.operators.events import Vocabulary
 from buyodds.operators.lasso import lasso_report
 from buyodds.operators.moments import Moments
 from buyodds.operators.sampling import rows_of_classes
 from buyodds.operators.selection import in_ranked_order, without_dropped
-from buyodds.operators.users import COUNT_PREFIX, SIDES, both_sides, wide_features, with_counts
+from buyodds.operators.users import COUNT_PREFIX, SIDES, Layout, both_sides, wide_features
 from buyodds.operators.vectors import VECTOR_COLUMNS
 from buyodds.plans.user_inputs import TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_table
 
 
@@ -85,7 +84,7 @@ def lasso_select(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _wide_users(inputs: UserInputs) -> DataFrame:
-    return wide_features(inputs.counted("train"), inputs.vocabulary)
+    return wide_features(inputs.counted("train"), inputs.layout)
 
 
 def user_feature_vif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,10 +104,17 @@ def lasso_select_user_features(spark: SparkSession, data_dir: str, output_dir: s
 
 def _screened_counts(inputs: UserInputs) -> DataFrame:
     flags = checkpoint(inputs.user_ids("train"))
-    report = selection.count_correlations(token_counts(inputs.events("train")), flags, COUNT_PREFIX)
+    report = selection.count_correlations(inputs.token_counts("train"), flags, COUNT_PREFIX)
     return report.selectExpr("*", "(abs(r) >= 0.05D) IS TRUE AS kept")
 
 
+def screen_counts(inputs: UserInputs) -> DataFrame:
+    """Narrow the inputs' layout to the counts that pass the screening, and return the others as ``(feature, r)``."""
+    report = checkpoint(_screened_counts(inputs))
+    inputs.layout = Layout(inputs.attributes, Vocabulary.from_table(report.where("kept")))
+    return report.where("NOT kept").select("feature", "r")
+
+
 def count_feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the token counts whose correlation with buying is at least 0.05 either way."""
     return _screened_counts(UserInputs(spark, data_dir, TRAINING_TABLES)).select("feature", "r", "kept")
@@ -120,10 +126,10 @@ def screened_user_features(spark: SparkSession, data_dir: str, output_dir: str |
     Writes them as ``screened_features``, with one column per feature, and returns names and values as arrays.
     """
     inputs, keys = UserInputs(spark, data_dir), ["side", "usrid", "flag"]
-    kept = Vocabulary.from_table(_screened_counts(inputs).where("kept"))
-    users = both_sides(*(with_counts(inputs.users(side, gap=0), inputs.events(side), kept) for side in SIDES))
-    wide = prefix_columns(wide_features(users, kept, gap=0), COUNT_PREFIX, unchanged=[*keys, *ATTRIBUTES])
-    names = [*ATTRIBUTES, *kept.names(COUNT_PREFIX)]
+    screen_counts(inputs)
+    users = both_sides(*(inputs.counted(side, gap=0) for side in SIDES))
+    wide = prefix_columns(wide_features(users, inputs.layout, gap=0), COUNT_PREFIX, [*keys, *inputs.attributes])
+    names = inputs.layout.space(count_prefix=COUNT_PREFIX).names
     written = OutputFolder(spark, output_dir).write_table("screened_features", select_columns(wide, [*keys, *names]))
     return pack_columns(written, keys, names)
 

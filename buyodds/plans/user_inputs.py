@@ -1,18 +1,18 @@
 """The users, events and labels of a data folder, and the tables that several jobs derive from them."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import LEVEL_COLUMNS
-from buyodds.operators.events import Vocabulary, invalid_events, valid_events
+from buyodds.operators.events import Vocabulary, invalid_events, split_codes, token_counts, valid_events
 from buyodds.operators.sampling import with_holdout
-from buyodds.operators.sequences import history_parts, with_sequences
+from buyodds.operators.sequences import whole_histories, with_sequences
 from buyodds.operators.users import (
     GAP,
-    feature_space,
+    Layout,
     sparse_features,
     user_attributes,
     user_ids,
@@ -21,47 +21,74 @@ from buyodds.operators.users import (
     with_flags,
 )
 from buyodds.operators.vectors import FeatureSpace
-from buyodds.runtime import checkpoint
+from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.tables import read_tables
+from buyodds.sources.schemas import attribute_columns
+from buyodds.sources.tables import has_table, read_table, read_tables
 
 SEED = 2018
 SAMPLE_ROWS = 1000
 TRAINING_TABLES = ("train_agg", "train_log", "train_flg")
 SCORING_TABLES = ("test_agg", "test_log")
 ALL_TABLES = (*TRAINING_TABLES, *SCORING_TABLES)
-_FULL_LINES_PER_FILE = 10
 
 
 class UserInputs:
-    """The named tables, checked against their schemas. A ``side`` is ``train`` or ``test``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        names: Sequence[str] = ALL_TABLES,
-        saved_vocabulary: Vocabulary | None = None,
-    ):
+    """The named tables, checked against their schemas. A ``side`` is ``train`` or ``test``.
+
+    The features are those of the training tables, unless ``layout`` is set to a saved or a narrowed one.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_TABLES):
         self.tables = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
-        self._saved_vocabulary = saved_vocabulary
+        self._spark, self._data_dir = spark, data_dir
+        self._parsed_logs: dict[str, DataFrame] = {}
+        self._training_counts: DataFrame | None = None
+
+    def parse_logs(self, *sides: str) -> "UserInputs":
+        """Store these sides' logs with their codes split, for a job that would otherwise parse them repeatedly."""
+
+        def parse(side: str) -> None:
+            kept = "seq", "usrid", "if(status = 'valid', NULL, evt_lbl) AS evt_lbl", "status", *LEVEL_COLUMNS
+            self._parsed_logs[side] = self._stored(split_codes(self.tables[f"{side}_log"]).selectExpr(*kept))
+
+        concurrently(self._spark, *(partial(parse, side) for side in sides))
+        return self
 
     def events(self, side: str) -> DataFrame:
         """The side's valid events."""
+        if side in self._parsed_logs:
+            return self._parsed_logs[side].where("status = 'valid'").select("seq", "usrid", *LEVEL_COLUMNS)
         return valid_events(self.tables[f"{side}_log"].select("seq", "usrid", "evt_lbl"))
 
+    def token_counts(self, side: str) -> DataFrame:
+        """The side's events per user and token. Those of the training log are stored and give the vocabulary too."""
+        if side != "train":
+            return token_counts(self.events(side))
+        if self._training_counts is None:
+            self._training_counts = self._stored(token_counts(self.events(side)))
+        return self._training_counts
+
+    @cached_property
+    def attributes(self) -> tuple[str, ...]:
+        """The attributes of the training users, or of the test users if the folder has no others."""
+        name = "train_agg" if has_table(self._spark, self._data_dir, "train_agg") else "test_agg"
+        return attribute_columns(self.tables.get(name) or read_table(self._spark, self._data_dir, name))
+
     @cached_property
-    def vocabulary(self) -> Vocabulary:
-        """The tokens that fix the count features of both sides: saved ones, or those of the whole training log."""
-        return Vocabulary.fit(self.events("train")) if self._saved_vocabulary is None else self._saved_vocabulary
+    def layout(self) -> Layout:
+        """The features of both sides: the ``attributes``, and the tokens of the whole training log."""
+        if self._training_counts is None:
+            return Layout(self.attributes, Vocabulary.fit(self.events("train")))
+        return Layout(self.attributes, Vocabulary.from_table(self._training_counts.select("lvl", "token").distinct()))
 
     def space(self, gap: int = GAP) -> FeatureSpace:
-        """The layout of ``vectors``."""
-        return feature_space(self.vocabulary, gap)
+        """The space of ``vectors``."""
+        return self.layout.space(gap)
 
     def users(self, side: str, gap: int = GAP) -> DataFrame:
         """The users that models see, with their ``attributes``: all test users, or the labelled ones with ``flag``."""
-        return self._modelled(side, user_attributes(self.tables[f"{side}_agg"], gap))
+        return self._modelled(side, user_attributes(self.tables[f"{side}_agg"], self.layout.attributes, gap))
 
     def user_ids(self, side: str) -> DataFrame:
         """``users`` without their attributes."""
@@ -69,7 +96,8 @@ class UserInputs:
 
     def counted(self, side: str, gap: int = GAP) -> DataFrame:
         """``users`` with their sparse token counts."""
-        return with_counts(self.users(side, gap), self.events(side), self.vocabulary)
+        counts = self.token_counts(side)
+        return with_counts(self.users(side, gap), counts, self.layout.vocabulary)
 
     def vectors(self, side: str, gap: int = GAP) -> DataFrame:
         """``users`` with attributes and counts as one sparse feature vector."""
@@ -85,34 +113,36 @@ class UserInputs:
 
     def set_aside_invalid_events(self, folder: OutputFolder, *sides: str) -> None:
         """Write the events that no feature counts, and how many there are for each reason."""
-        parts = (invalid_events(self.tables[f"{side}_log"]).selectExpr(f"'{side}' AS side", "*") for side in sides)
+        parts = (self._invalid_events(side).selectExpr(f"'{side}' AS side", "*") for side in sides)
         invalid = folder.write_table("invalid_events", reduce(DataFrame.unionByName, parts))
         folder.write_table("invalid_event_counts", invalid.groupBy("side", "status").agg(F.expr("count(*) AS n")))
 
-    def write_sample(
-        self, folder: OutputFolder, name: str, labelled: bool = True, events_per_line: int = 1_000_000
-    ) -> DataFrame:
-        """Write the training users with the smallest ids as CSV for people to read, and return the lines as stored.
+    def write_sample(self, folder: OutputFolder, name: str, labelled: bool = True) -> DataFrame:
+        """Write the training users with the smallest ids as one CSV file, and return its lines as stored.
 
-        There is a column per feature, and the whole token lists are in JSON form. A history too long for one line
-        goes on in further lines, numbered by ``part``, and only millions of events make it more than one file.
+        There is a line per user and a column per feature, and the whole token lists are in JSON form.
         """
-        users = self.users("train") if labelled else user_attributes(self.tables["train_agg"])
+        users = self.users("train") if labelled else user_attributes(self.tables["train_agg"], self.layout.attributes)
         first = checkpoint(users.selectExpr("* EXCEPT (attributes)", "attributes").orderBy("usrid").limit(SAMPLE_ROWS))
-        # Both broadcasts have one row per sampled user.
+        # The broadcast has one row per sampled user.
         events = checkpoint(self.events("train").join(F.broadcast(first.select("usrid")), "usrid", "left_semi"))
-        features = F.broadcast(with_counts(first, events, self.vocabulary))
-        lines = features.join(history_parts(first, events, events_per_line), "usrid")
-        files = 1 + events.count() // (_FULL_LINES_PER_FILE * events_per_line)
-        ordered = lines.repartitionByRange(files, "usrid", "part").sortWithinPartitions("usrid", "part")
-        lists = {level: F.to_json(level) for level in LEVEL_COLUMNS}
-        cells = wide_features(ordered.withColumns(lists), self.vocabulary)
+        lines = whole_histories(with_counts(first, token_counts(events), self.layout.vocabulary), events)
+        cells = wide_features(lines.repartition(1).sortWithinPartitions("usrid"), self.layout)
         folder.write_text(name, cells)
         return folder.read_text(name, cells.schema.toDDL())
 
+    def _invalid_events(self, side: str) -> DataFrame:
+        if side in self._parsed_logs:
+            return self._parsed_logs[side].where("status != 'valid'").drop(*LEVEL_COLUMNS)
+        return invalid_events(self.tables[f"{side}_log"])
+
     def _modelled(self, side: str, users: DataFrame) -> DataFrame:
         return with_flags(users, self.tables["train_flg"]) if side == "train" else users
 
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        """Rows of small integers take a fraction of a checkpoint's space as a Parquet table in shared storage."""
+        return OutputFolder(self._spark).write_table("rows", rows)
+
 
 def split_users(labelled: DataFrame, seed: int) -> DataFrame:
     """Compute the labelled users' rows once and mark a random 30% as ``held_out``."""

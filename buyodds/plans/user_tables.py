@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.arrays import label_pair
 from buyodds.functions.event_codes import LEVEL_COLUMNS
-from buyodds.functions.literals import array
+from buyodds.functions.literals import array, quoted
 from buyodds.operators.integrity import integrity_report
-from buyodds.operators.sequences import joined_parts, with_sequences
-from buyodds.operators.users import (
-    COUNT_PREFIX,
-    SIDES,
-    both_sides,
-    dense_counts,
-    feature_space,
-    tabular_features,
-    wide_features,
-)
+from buyodds.operators.sequences import with_sequences
+from buyodds.operators.users import COUNT_PREFIX, SIDES, both_sides, dense_counts, tabular_features, wide_features
 from buyodds.plans.user_inputs import SCORING_TABLES, TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import ATTRIBUTES
 
 
 def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +23,8 @@ def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feature_table(inputs: UserInputs, side: str, keys: list[str], folder: OutputFolder, name: str) -> DataFrame:
     def write_features() -> DataFrame:
         users = checkpoint(inputs.counted(side).select(*keys, "attributes", "count_places", "count_values"))
-        folder.write_table(name, wide_features(users, inputs.vocabulary))
-        return dense_counts(users, inputs.vocabulary)
+        folder.write_table(name, wide_features(users, inputs.layout))
+        return dense_counts(users, inputs.layout.vocabulary)
 
     return concurrently(folder.spark, write_features, lambda: inputs.set_aside_invalid_events(folder, side))[0]
 
@@ -62,8 +53,8 @@ def perceptron_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     The feature names, with counts prefixed ``f_``, are in the metadata of ``vals`` under ``feature_names``.
     """
     inputs = UserInputs(spark, data_dir)
-    space = feature_space(inputs.vocabulary, gap=0, count_prefix=COUNT_PREFIX)
     vectors = both_sides(inputs.vectors("train", gap=0), inputs.vectors("test", gap=0))
+    space = inputs.layout.space(gap=0, count_prefix=COUNT_PREFIX)
     return vectors.selectExpr(
         "side", "usrid", f"{space.width} AS width", "indices", "vals", f"{label_pair('flag')} AS label_pair"
     ).withMetadata("vals", {"feature_names": list(space.names)})
@@ -73,7 +64,7 @@ def hybrid_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's padded sequences, dense tabular features and two-column label on one row."""
     inputs = UserInputs(spark, data_dir)
     users = both_sides(*(with_sequences(inputs.counted(side), inputs.events(side)) for side in SIDES))
-    return tabular_features(users, inputs.vocabulary).selectExpr(
+    return tabular_features(users, inputs.layout.vocabulary).selectExpr(
         "side", "usrid", *LEVEL_COLUMNS, "tabular", f"{label_pair('flag')} AS label_pair"
     )
 
@@ -82,6 +73,10 @@ def write_feature_sample(spark: SparkSession, data_dir: str, output_dir: str | N
     """Export the first 1,000 labelled users with their token lists as ``labelled_sample``; return the file's rows."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     lines = inputs.write_sample(OutputFolder(spark, output_dir), "labelled_sample")
-    features = f"{array(ATTRIBUTES, 'double')} AS attributes", f"{array(inputs.vocabulary.names(), 'bigint')} AS counts"
-    lists = (f"from_json({level}, 'array<int>') AS {level}" for level in LEVEL_COLUMNS)
-    return joined_parts(lines.selectExpr("usrid", "flag", *features, "part", *lists))
+    return lines.selectExpr(
+        "usrid",
+        "flag",
+        f"{array(map(quoted, inputs.attributes), 'double')} AS attributes",
+        f"{array(inputs.layout.vocabulary.names(), 'bigint')} AS counts",
+        *(f"from_json({level}, 'array<int>') AS {level}" for level in LEVEL_COLUMNS),
+    )

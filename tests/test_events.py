@@ -1,16 +1,18 @@
 """Event codes, the vocabulary and the per-user tables."""
 
 import json
+from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from buyodds.operators.events import Vocabulary, split_codes, valid_events
-from buyodds.operators.sequences import joined_parts, with_sequences
+from buyodds.operators.events import Vocabulary, split_codes, token_counts, valid_events
+from buyodds.operators.sequences import with_sequences
 from buyodds.operators.users import dense_counts, with_counts
-from buyodds.plans import events, events_sql, user_tables, user_tables_sql
-from buyodds.plans.user_inputs import UserInputs
+from buyodds.plans import events, events_sql, propensity, user_tables
 from buyodds.runtime import small_table
+from buyodds.sources import tables
 from buyodds.sources.schemas import ATTRIBUTES
 from tests.support import frame, read_text_files, run_sql, tuples
 
@@ -33,7 +35,7 @@ def test_counts_follow_the_vocabulary_while_sequences_keep_unseen_tokens(spark):
     assert vocabulary.names() == ["l1_7", "l1_10", "l2_7", "l3_7"]
     log = valid_events(small_table(spark, [(9, 1, "10-7-3"), (2, 1, "10-5-2"), (1, 1, "4-5-1"), (5, 2, "1-1-7")], LOG))
     users = spark.range(1, 4).toDF("usrid")
-    rows = with_sequences(dense_counts(with_counts(users, log, vocabulary), vocabulary), log, length=2)
+    rows = with_sequences(dense_counts(with_counts(users, token_counts(log), vocabulary), vocabulary), log, length=2)
     assert tuples(rows.select("usrid", "counts", "l3")) == [
         (1, [-1, 2, 1, -1], [2, 3]),
         (2, [-1, -1, -1, 1], [0, 7]),
@@ -74,11 +76,33 @@ def test_the_sample_is_one_ordered_file_that_other_tools_can_read(spark, awkward
     assert [json.loads(cell) for cell in written.l2] == [tokens.tolist() for tokens in returned.l2]
 
 
-def test_a_long_history_goes_on_in_further_lines_and_files(spark, awkward_data, folder):
-    lines = UserInputs(spark, awkward_data).write_sample(folder, "sample", events_per_line=100)
-    written = read_text_files(folder.path("sample")).set_index(["usrid", "part"])
-    assert len(lines.inputFiles()) > 1 and written.index.is_monotonic_increasing
-    assert max(len(json.loads(cell)) for cell in written.l1) == 100
-    parts = lines.selectExpr("usrid", "part", *(f"from_json(l{k}, 'array<int>') AS l{k}" for k in (1, 2, 3)))
-    whole = run_sql(awkward_data, f"SELECT usrid, l1, l2, l3 FROM ({user_tables_sql.FEATURE_SAMPLE})")
-    assert tuples(joined_parts(parts)) == tuples(whole)
+def test_a_history_of_over_a_million_events_is_one_line_of_one_file(spark, tmp_path, folder):
+    size = 1_100_000
+    log = spark.range(size).selectExpr("3 * id AS seq", "1L AS usrid", "concat(id % 7, '-1-2') AS evt_lbl")
+    log.write.parquet(f"{tmp_path}/train_log.parquet")
+    spark.range(1, 3).selectExpr("id AS usrid", "id / 2 AS v1").write.parquet(f"{tmp_path}/train_agg.parquet")
+    spark.range(1, 3).selectExpr("id AS usrid", "1 AS flag").write.parquet(f"{tmp_path}/train_flg.parquet")
+    returned = frame(user_tables.write_feature_sample(spark, str(tmp_path), folder.root)).sort_values("usrid")
+    [file] = Path(folder.path("labelled_sample")).glob("*.csv")
+    written = pd.read_csv(file)
+    assert written.usrid.tolist() == [1, 2] and "part" not in written
+    expected = [[event % 7 for event in range(size)], [4399]]
+    assert [json.loads(cell) for cell in written.l1] == [tokens.tolist() for tokens in returned.l1] == expected
+
+
+@pytest.mark.parametrize(("job", "scans"), [(user_tables.user_feature_table, 2), (propensity.hybrid_propensity_job, 1)])
+def test_the_raw_log_is_scanned_at_most_twice(spark, tiny_data, monkeypatch, job, scans):
+    seen, read_table = spark.sparkContext.accumulator(0), tables.read_table
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    def read_and_tally(session, data_dir, name):
+        rows = read_table(session, data_dir, name)
+        return rows.mapInArrow(tally, rows.schema) if name == "train_log" else rows
+
+    monkeypatch.setattr(tables, "read_table", read_and_tally)
+    job(spark, tiny_data).collect()
+    assert seen.value == scans * read_table(spark, tiny_data, "train_log").count()

@@ -1,5 +1,6 @@
 """The jobs that fit models recover planted signals and write what they promise."""
 
+import os
 import shutil
 from functools import partial
 
@@ -7,16 +8,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from buyodds.plans import boosting, networks, order_risk, propensity
+from buyodds.plans import boosting, networks, order_risk, propensity, selection
 from tests.planted_tables import LABELLED_USERS, ORDERS, TEST_USERS
 from tests.support import frame, pairwise_auc, read_text_files, tuples
 
 FITTING_USERS = int(0.7 * LABELLED_USERS)
+# The planted signal is simple, and every tree takes five Spark jobs.
+FEW_TREES = 6
 
 
 def checked_scores(scores, folder, least_auc: float) -> pd.DataFrame:
     """What every end-to-end job must deliver."""
-    scores = frame(scores)
+    scores, folder = frame(scores), folder.bundle(propensity.RUN)
     labelled, test = scores[scores.side == "train"], scores[scores.side == "test"]
     held_out = labelled[labelled.held_out.astype(bool)]
     assert (len(labelled), len(held_out), len(test)) == (LABELLED_USERS, LABELLED_USERS - FITTING_USERS, TEST_USERS)
@@ -36,8 +39,87 @@ def checked_scores(scores, folder, least_auc: float) -> pd.DataFrame:
 
 
 def test_boosted_job(spark, planted_data, folder):
-    checked_scores(propensity.boosted_propensity_job(spark, planted_data, folder.root), folder, least_auc=0.8)
-    assert read_text_files(folder.path("feature_importance")).name.iloc[0] == "v1"
+    result = propensity.boosted_propensity_job(spark, planted_data, folder.root, max_trees=FEW_TREES)
+    checked_scores(result, folder, least_auc=0.8)
+    assert read_text_files(folder.bundle(propensity.RUN).path("feature_importance")).name.iloc[0] == "v1"
+
+
+def altered_tables(source: str, target, **changes) -> str:
+    """A copy of a data folder in which the named tables went through a function."""
+    shutil.copytree(source, target)
+    for name, change in changes.items():
+        change(pd.read_parquet(f"{source}/{name}.parquet")).to_parquet(target / f"{name}.parquet", index=False)
+    return str(target)
+
+
+def test_tuned_job_takes_any_attributes_and_scores_from_its_saved_model(spark, planted_data, tmp_path, folder):
+    data_dir = altered_tables(
+        planted_data,
+        tmp_path / "data",
+        train_agg=lambda users: users[["v2", "usrid", "v1"]].rename(columns={"v1": "net.worth"}).assign(v31=1),
+        test_agg=lambda users: users[["usrid", "v1", "v5"]].rename(columns={"v1": "net.worth"}),
+    )
+    grid = {"max_depth": [3, 1], "max_trees": [FEW_TREES]}
+    result = propensity.tuned_boosted_job(spark, data_dir, folder.root, grid=grid)
+    scores = checked_scores(result, folder, least_auc=0.8)
+    run = folder.bundle(propensity.RUN)
+    trials = frame(run.read_table("trials")).set_index("max_depth").mean_auc
+    assert set(zip(scores.max_depth, scores.cv_auc, strict=True)) == {(3, trials.max())} and trials[1] < trials[3]
+    features = read_text_files(run.path("feature_importance")).name
+    assert features.iloc[0] == "net.worth"
+    assert set(features[~features.str.startswith("l")]) == {"net.worth", "v2", "v31"}
+    for name in ("train_agg", "train_log", "train_flg"):
+        os.remove(f"{data_dir}/{name}.parquet")
+    rescored = dict(propensity.score_with_saved_trees(spark, folder.root, data_dir).collect())
+    assert rescored == scores[scores.side == "test"].set_index("usrid").rst.to_dict()
+
+
+def test_screened_job_learns_from_the_attributes_and_the_kept_counts(spark, planted_data, folder):
+    scores = checked_scores(propensity.screened_perceptron_job(spark, planted_data, folder.root), folder, least_auc=0.8)
+    screening = frame(selection.count_feature_screening(spark, planted_data))
+    dropped = frame(folder.bundle(propensity.RUN).read_table("dropped_counts")).feature
+    assert set(scores.n_features) == {30 + screening.kept.sum()}
+    assert set(dropped) == set(screening.feature[~screening.kept]) and len(dropped) > 0
+
+
+def test_a_job_that_stops_leaves_all_earlier_results_in_force(spark, planted_data, folder, monkeypatch):
+    scores = propensity.boosted_propensity_job(spark, planted_data, folder.root, max_trees=1)
+    monkeypatch.delattr(propensity.thresholds, "sweep")
+    with pytest.raises(AttributeError):
+        propensity.boosted_propensity_job(spark, planted_data, folder.root, seed=1, max_trees=1)
+    checked_scores(scores, folder, least_auc=0.5)
+    assert tuples(folder.bundle(propensity.RUN).read_table("scores")) == tuples(scores)
+
+
+@pytest.mark.parametrize("job", [propensity.perceptron_propensity_job, propensity.hybrid_propensity_job])
+def test_held_out_flags_and_test_data_do_not_shape_a_network(spark, planted_data, tmp_path, job):
+    before = frame(job(spark, planted_data)).query("side == 'train'").set_index("usrid")
+    held_out = before.index[before.held_out.eq(True)]
+    data_dir = altered_tables(
+        planted_data,
+        tmp_path / "data",
+        train_flg=lambda labels: labels.assign(flag=labels.flag.mask(labels.usrid.isin(held_out), 1 - labels.flag)),
+        test_agg=lambda users: users.assign(v1=1e6),
+        test_log=lambda log: log.assign(evt_lbl="77-78-79"),
+    )
+    assert dict(job(spark, data_dir).where("side = 'train'").select("usrid", "rst").collect()) == before.rst.to_dict()
+
+
+@pytest.mark.parametrize(
+    ("job", "floor"),
+    [
+        (partial(propensity.boosted_propensity_job, max_trees=15), 0.75),
+        (propensity.perceptron_propensity_job, 0.68),
+        (propensity.sequence_propensity_job, 0.65),
+        (propensity.hybrid_propensity_job, 0.72),
+        (order_risk.order_risk_model, 0.68),
+    ],
+    ids=["boosted", "perceptron", "sequence", "hybrid", "order risk"],
+)
+def test_models_rank_well_on_the_largest_sample(spark, job, floor):
+    scores = job(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")).where("held_out")
+    held_out = frame(scores.withColumnsRenamed({"label": "flag", "risk": "rst"}))
+    assert pairwise_auc(held_out.flag, held_out.rst) >= floor
 
 
 def test_perceptron_job(spark, planted_data, folder):
@@ -47,8 +129,9 @@ def test_perceptron_job(spark, planted_data, folder):
 def test_sequence_job(spark, planted_data, folder):
     scores = checked_scores(propensity.sequence_propensity_job(spark, planted_data, folder.root), folder, least_auc=0.8)
     assert scores.rst[scores.usrid % 10 == 0].nunique() == 1
-    assert len(read_text_files(folder.path("predictions_csv"))) == TEST_USERS
-    before, after = (read_text_files(folder.path(name)) for name in ("user_sample", "labelled_sample"))
+    run = folder.bundle(propensity.RUN)
+    assert len(read_text_files(run.path("predictions_csv"))) == TEST_USERS
+    before, after = (read_text_files(run.path(name)) for name in ("user_sample", "labelled_sample"))
     assert len(before) == len(after) == 1000 and set(after) - set(before) == {"flag"}
 
 
@@ -65,16 +148,18 @@ def test_deep_hybrid_job_uses_both_signals(spark, planted_data, folder):
     result = propensity.deep_hybrid_propensity_job(spark, planted_data, folder.root)
     scores = checked_scores(result, folder, least_auc=0.89)
     errors = (scores.rst - scores.flag)[scores.held_out.eq(True)]
-    assert folder.read_table("held_out_errors").first().rmse == pytest.approx(np.sqrt((errors**2).mean()))
+    reported = folder.bundle(propensity.RUN).read_table("held_out_errors").first()
+    assert reported.rmse == pytest.approx(np.sqrt((errors**2).mean()))
 
 
 def test_blended_job_beats_or_matches_both_models(spark, planted_data, folder):
-    scores = checked_scores(propensity.blended_propensity_job(spark, planted_data, folder.root), folder, least_auc=0.89)
+    result = propensity.blended_propensity_job(spark, planted_data, folder.root, max_trees=FEW_TREES)
+    scores = checked_scores(result, folder, least_auc=0.89)
     [weight], held_out = set(scores.weight), scores[scores.held_out.eq(True)]
     assert (scores.rst == scores.net_rst * weight + scores.tree_rst * (1 - weight)).all()
     mixes = (held_out.net_rst * (i * 0.001) + held_out.tree_rst * (1 - i * 0.001) for i in range(1000))
     assert weight == np.argmax([pairwise_auc(held_out.flag, mix) for mix in mixes]) * 0.001
-    assert set(frame(folder.read_table("blend_summary")).model) == {"net", "tree", "blend"}
+    assert set(frame(folder.bundle(propensity.RUN).read_table("blend_summary")).model) == {"net", "tree", "blend"}
 
 
 def test_learning_curve_ends_thirty_trees_after_its_best(spark, planted_data):
@@ -84,14 +169,15 @@ def test_learning_curve_ends_thirty_trees_after_its_best(spark, planted_data):
 
 
 def test_logloss_preset_scores_with_its_best_trees(spark, planted_data, folder):
-    held_out = frame(boosting.boosted_logloss_scores(spark, planted_data, folder.root)).query("held_out")
+    held_out = frame(boosting.boosted_logloss_scores(spark, planted_data, folder.root, max_trees=FEW_TREES))
+    held_out = held_out.query("held_out")
     losses = frame(folder.read_table("learning_curve")).set_index("round_no").held_out_logloss
     assert set(held_out.best_round) == {losses.idxmin()}
     assert -np.log(held_out.rst.where(held_out.flag == 1, 1 - held_out.rst)).mean() == pytest.approx(losses.min())
 
 
 def test_importance_covers_every_feature(spark, planted_data):
-    ranking = frame(boosting.boosted_feature_importance(spark, planted_data))
+    ranking = frame(boosting.boosted_feature_importance(spark, planted_data, max_trees=FEW_TREES))
     weights = ranking.sort_values("place").set_index("name").weight
     assert len(weights) == 30 + 3 * 6 and weights.is_monotonic_decreasing and weights.sum() == pytest.approx(1)
     assert weights.index[0] == "v1" and weights["v30"] == weights["l1_9"] == 0
@@ -105,16 +191,17 @@ def test_importance_covers_every_feature(spark, planted_data):
     ],
 )
 def test_sweeps_mark_the_best_value(spark, planted_data, job, setting, values):
-    sweep = frame(job(spark, planted_data)).set_index(setting)
+    sweep = frame(job(spark, planted_data, max_trees=FEW_TREES)).set_index(setting)
     assert set(sweep.index) == values and set(sweep.n_fit) == {FITTING_USERS}
     assert sweep.index[sweep.is_best].tolist() == [sweep.auc.idxmax()] and sweep.auc.min() > 0.8
 
 
 def test_grid_search_marks_the_best_mean(spark, planted_data, folder):
-    grid = frame(boosting.boosted_grid_search(spark, planted_data, folder.root))
+    grid = frame(boosting.boosted_grid_search(spark, planted_data, folder.root, max_trees=FEW_TREES))
     assert np.stack(grid.fold_aucs).shape == (4, 3) and 0.78 < grid.mean_auc.min() <= grid.mean_auc.max() < 0.89
     assert grid.mean_auc.tolist() == pytest.approx(np.stack(grid.fold_aucs).mean(axis=1))
-    assert grid.index[grid.is_best].tolist() == [grid.mean_auc.idxmax()] and folder.has("learning_curve")
+    assert grid.index[grid.is_best].tolist() == [grid.mean_auc.idxmax()]
+    assert folder.bundle("model").has("learning_curve")
 
 
 def test_epoch_curve_falls(spark, planted_data):
@@ -168,3 +255,18 @@ def test_risk_model_ranks_held_out_orders_and_scores_equal_new_orders_alike(spar
     auc = pairwise_auc(held_out.label, held_out.risk)
     assert 0.8 < auc < 1 and folder.read_table("held_out_summary").first().auc == pytest.approx(auc)
     assert risks.risk[risks.side == "new"].tolist() == risks.risk.iloc[:100].tolist()
+
+
+@pytest.mark.parametrize(("n_orders", "fitted_on"), [(1, "no_rows"), (5, "one_class")])
+def test_a_risk_model_that_cannot_be_balanced_says_so(spark, planted_data, tmp_path, folder, n_orders, fitted_on):
+    data_dir = altered_tables(
+        planted_data, tmp_path / "data", order_features=lambda orders: orders[orders.label == 0][:n_orders]
+    )
+    risks = frame(order_risk.order_risk_model(spark, data_dir, folder.root)).risk
+    assert len(risks) == n_orders + 100 and risks.nunique() == 1 and risks.between(0, 1).all()
+    assert folder.read_table("held_out_summary").first().fitted_on == fitted_on
+
+
+def test_without_labelled_orders_every_tree_is_one_leaf(spark, planted_data, tmp_path):
+    data_dir = altered_tables(planted_data, tmp_path / "data", order_features=lambda orders: orders[:0])
+    assert {row[2:] for row in tuples(order_risk.apply_leaf_features(spark, data_dir))} == {(0,) * 40}
