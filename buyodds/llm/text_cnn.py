@@ -25,7 +25,8 @@ _STEM_LETTERS = 5
 _FOLDS = 8
 _WINDOWS_AT_ONCE = 1 << 13
 _EMBEDDING_RATE = 0.5
-_CONFIDENCE_SIGMAS = 3.0
+_WEIGHT_DECAY = 0.1
+_CONFIDENCE_SIGMAS = 2.5
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class TextCnn:
         evidence_outside = [_evidence(counts.sum(axis=0) - own) for own in counts]
 
         embeddings, row_weights = model.weights["embeddings"], sample.weights() / training.batch_size
-        optimiser = Adam({name: value for name, value in model.weights.items() if value is not embeddings}, training)
+        dense = {name: value for name, value in model.weights.items() if value is not embeddings}
+        optimiser = Adam(dense, training, _WEIGHT_DECAY)
         for fold in random.choice(folds, training.steps):
             embeddings[:-1, 0] = evidence_outside[fold]
             batch = random.choice(np.flatnonzero(folds == fold), training.batch_size)
