@@ -48,13 +48,14 @@ class Sample:
             .groupBy("text", "label")
             .agg(F.xxhash64(F.min("draw"), "text").alias("draw"))
         )
-        so_far = chosen.selectExpr("draw", "octet_length(text) AS size").withColumn(
-            "size", F.expr("sum(size) OVER (ORDER BY draw)")
-        )
+        sizes = chosen.selectExpr("draw", "octet_length(text) AS size").orderBy("draw").limit(training.max_rows)
+        so_far = sizes.selectExpr("draw", "sum(size) OVER (ORDER BY draw) AS size")
         [(last,)] = so_far.where(F.col("size") <= training.max_bytes).select(F.max("draw")).collect()
         [(prior,)] = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 1)").collect()
-        table = chosen.where(F.col("draw") <= F.lit(last)).toArrow().sort_by("draw")
-        return cls(table["text"].combine_chunks(), np.asarray(table["label"]), prior)
+        # Fetched a partition at a time, so that the JVM never holds the whole sample.
+        taken = sorted(chosen.where(F.col("draw") <= F.lit(last)).toLocalIterator(), key=lambda row: row.draw)
+        texts = pa.array((row.text.encode() for row in taken), pa.string(), size=len(taken))
+        return cls(texts, np.array([row.label for row in taken], int), prior)
 
     def take(self, places: np.ndarray) -> "Sample":
         """Some of the rows."""
