@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +44,10 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function in ``buyodds.plans`` that turns a session and a data folder into a DataFrame, by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every function in these modules that turns a session and a data folder into a DataFrame, by name."""
     found = {}
-    for module in _MODULES:
+    for module in modules:
         for name, member in vars(module).items():
             if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_"):
                 signature = inspect.signature(member)
@@ -55,10 +56,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="buyodds", description="Run one job and write its table to OUTPUT/result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -78,10 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
-    job, data_dir, output_dir = jobs()[options.pop("job")], options.pop("input"), options.pop("output")
+    options = vars(_parser(modules).parse_args(arguments))
+    job, data_dir, output_dir = jobs(modules)[options.pop("job")], options.pop("input"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("buyodds").setLevel(logging.INFO)
     spark = build_session(options.pop("local"))
