@@ -12,7 +12,7 @@ from buyodds.llm.quality import MIN_QUALITY, QualityModel
 from buyodds.llm.sharding import ShardTable
 from buyodds.llm.tokenizer import tokenizer_path
 from buyodds.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
-from buyodds.runtime import new_folder
+from buyodds.sources.outputs import OutputFolder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
@@ -30,11 +30,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as bit-packed ids, each ended by id 1, and report per document what the files hold."""
-    folder = output_dir or new_folder(spark)
+    """Write all documents as bit-packed ``tokens``, each ended by id 1, and report per document what the files hold."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    token_files.write_token_files(docs, folder, tokenizer_path(WORD_LEVEL_TOKENIZER, tokenizer_dir), end_id=1)
-    stored = token_files.read_token_files(spark, folder, as_bytes=True)
+    tokenizer = tokenizer_path(WORD_LEVEL_TOKENIZER, tokenizer_dir)
+    with OutputFolder(spark, output_dir).new_bundle("tokens") as folder:
+        token_files.write_token_files(docs, folder.root, tokenizer, end_id=1)
+    stored = token_files.read_token_files(spark, folder.root, as_bytes=True)
     return stored.selectExpr("doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
@@ -50,12 +51,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages as WARC streams, make those seekable, and report per page what the index leads to."""
-    folder = output_dir or new_folder(spark)
+    """Write all pages to ``archives`` as WARC streams, make those seekable, and report what their index leads to."""
     records = warc.page_records(read_corpus_table(spark, data_dir, "pages"))
-    warc.normalise_archives(warc.write_archives(records, f"{folder}/streams"), f"{folder}/seekable")
+    with OutputFolder(spark, output_dir).new_bundle("archives") as folder:
+        warc.normalise_archives(warc.write_archives(records, folder.subfolder("streams")), folder.subfolder("seekable"))
     is_revisit = "fields['warc-type'] = 'revisit'"
-    return warc.read_records(warc.read_index(spark, f"{folder}/seekable")).selectExpr(
+    return warc.read_records(warc.read_index(spark, folder.subfolder("seekable"))).selectExpr(
         "bigint(fields['warc-page-id']) AS page_id",
         f"if({is_revisit}, bigint(http_fields['content-length']), length(payload)) AS payload_bytes",
         f"if({is_revisit}, substring_index(fields['warc-payload-digest'], ':', -1), sha1(payload)) AS payload_digest",
@@ -79,9 +80,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 64) -> DataFrame:
-    """Write the documents into evenly filled shards, and report per document where it was stored."""
+    """Write the documents into evenly filled ``shards``, and report per document where it was stored."""
     table = ShardTable.fill(f"shard-{number:05d}" for number in range(shards))
-    stored = table.write(read_corpus_table(spark, data_dir, "documents"), output_dir or new_folder(spark))
+    with OutputFolder(spark, output_dir).new_bundle("shards") as folder:
+        stored = table.write(read_corpus_table(spark, data_dir, "documents"), folder.root)
     return stored.select("doc_id", "shard", "slot", F.octet_length("text").cast("long").alias("text_bytes"))
 
 

@@ -121,7 +121,8 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> Data
     a record at a time. It becomes ``<folder>/archives/<name>.warc.gz``, beside ``<name>.warc.gz.idx`` with a JSON
     line per record. The report ``(source, archive, n_records, error)`` is committed last, as ``<folder>/manifest``,
     and returned. A damaged input keeps the whole records before the damage and says what is wrong in ``error``.
-    Null and repeated paths are skipped, and no paths give an empty report. Other columns are ignored.
+    Null and repeated paths are skipped, and no paths give an empty report. A file that is absent or cannot be read
+    fails the job. Other columns are ignored.
     """
     folder = qualified(archives.sparkSession, folder)
 
