@@ -77,3 +77,6 @@ def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, sett
             if min(best + settings.patience, settings.max_trees) <= n_trees:
                 return BoostingRun(model.first(best + settings.patience), best)
             n_trees *= _GROWTH
+            # A fit this close to the limit is not worth the risk of repeating it.
+            if 2 * n_trees > settings.max_trees:
+                n_trees = settings.max_trees

@@ -197,7 +197,7 @@ def test_sweeps_mark_the_best_value(spark, planted_data, job, setting, values):
 
 
 def test_grid_search_marks_the_best_mean(spark, planted_data, folder):
-    grid = frame(boosting.boosted_grid_search(spark, planted_data, folder.root, max_trees=FEW_TREES))
+    grid = frame(boosting.boosted_grid_search(spark, planted_data, folder.root, max_trees=25))
     assert np.stack(grid.fold_aucs).shape == (4, 3) and 0.78 < grid.mean_auc.min() <= grid.mean_auc.max() < 0.89
     assert grid.mean_auc.tolist() == pytest.approx(np.stack(grid.fold_aucs).mean(axis=1))
     assert grid.index[grid.is_best].tolist() == [grid.mean_auc.idxmax()]
