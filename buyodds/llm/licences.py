@@ -16,6 +16,8 @@ from buyodds.llm.licence_templates import TEMPLATES
 MAX_TEMPLATE_CHARS = 8 << 20
 # Where a text is cut into paragraphs, lines and sentences.
 _PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
+# English function words, which are frequent whatever their length.
+_FUNCTION_WORDS = ("that", "this", "with", "from", "without", "either", "other")
 
 
 def scan_licences(
@@ -40,39 +42,19 @@ def scan_licences(
         raise ValueError("min_percent must be between 1 and 100")
     prepared = _prepare(docs.sparkSession, templates)
     known = _literal(prepared, "array<struct<licence: string, bigrams: array<string>>>")
-    anchors = _literal(_anchor_words(prepared, min_percent), "array<string>")
-
-    def may_match(passage: Column) -> Column:
-        return F.arrays_overlap(_words(passage), anchors)
-
-    def closest(bigrams: Column) -> Column:
-        def fits(template: Column) -> Column:
-            sizes = F.size(bigrams).cast("long"), F.size(template.bigrams).cast("long")
-            return 200 * F.least(*sizes) >= min_percent * (sizes[0] + sizes[1])
-
-        def overlap(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template.bigrams))
-            total = F.size(bigrams) + F.size(template.bigrams)
-            return F.struct(template.licence.alias("licence"), shared.alias("shared"), total.alias("total"))
-
-        overlaps = F.transform(F.filter(known, fits), overlap)
-        reached = F.filter(overlaps, lambda found: 200 * found.shared >= min_percent * found.total)
-        # Negated, so that the best match is the smallest.
-        return F.array_min(
-            F.transform(
-                reached,
-                lambda found: F.struct(
-                    (-2 * found.shared / found.total).alias("dice"),
-                    (-found.shared).alias("shared"),
-                    found.licence.alias("licence"),
-                ),
-            )
-        )
-
-    text = F.col("text")
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, cut) for cut in _PASSAGE_BREAKS)))
-    bigram_sets = F.transform(F.transform(F.filter(passages, may_match), _words), _bigrams)
-    matches = F.when(may_match(text), F.array_compact(F.transform(bigram_sets, closest)))
+    anchors = _anchor_bigrams(prepared, min_percent)
+    anchor_bigrams = _literal(sorted(anchors), "array<string>")
+    anchor_words = _literal(sorted(set(map(_rarer_word, anchors))), "array<string>")
+
+    def candidates(passages: Column) -> Column:
+        """The bigram sets of the passages that hold an anchor. Most fail on their words, before any bigram is built."""
+        worded = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, anchor_words))
+        return F.filter(F.transform(worded, _bigrams), lambda bigrams: F.arrays_overlap(bigrams, anchor_bigrams))
+
+    whole = F.array("text")
+    passages = F.array_distinct(F.concat(whole, *(F.split("text", cut) for cut in _PASSAGE_BREAKS)))
+    closest = F.transform(candidates(passages), lambda bigrams: _closest(bigrams, known, min_percent))
+    matches = F.when(F.size(candidates(whole)) > 0, F.array_compact(closest))
     return (
         docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
         .select("id", F.explode(F.array(matches)).alias("matches"))
@@ -86,6 +68,27 @@ def scan_licences(
     )
 
 
+def _closest(bigrams: Column, templates: Column, min_percent: int) -> Column:
+    """A passage's best match as ``(-dice, -shared bigrams, licence)``, so that the best is the smallest; or null."""
+
+    def size_fits(template: Column) -> Column:
+        sizes = F.size(bigrams).cast("long"), F.size(template.bigrams).cast("long")
+        return 200 * F.least(*sizes) >= min_percent * (sizes[0] + sizes[1])
+
+    def overlap(template: Column) -> Column:
+        shared = F.size(F.array_intersect(bigrams, template.bigrams))
+        total = F.size(bigrams) + F.size(template.bigrams)
+        return F.struct(template.licence.alias("licence"), shared.alias("shared"), total.alias("total"))
+
+    def ranked(found: Column) -> Column:
+        dice = 2 * found.shared / found.total
+        return F.struct((-dice).alias("dice"), (-found.shared).alias("shared"), found.licence.alias("licence"))
+
+    overlaps = F.transform(F.filter(templates, size_fits), overlap)
+    reached = F.filter(overlaps, lambda found: 200 * found.shared >= min_percent * found.total)
+    return F.array_min(F.transform(reached, ranked))
+
+
 def _words(passage: Column) -> Column:
     spelled = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -111,15 +114,23 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     return [template.asDict() for template in prepared if template.bigrams]
 
 
-def _anchor_words(templates: list[dict], min_percent: int) -> list[str]:
-    """Words of which every matching passage holds at least one, so that other passages need no bigrams.
+def _anchor_bigrams(templates: list[dict], min_percent: int) -> set[str]:
+    """Bigrams of which every matching passage holds at least one.
 
     A match shares at least ``t / (2 - t)`` of a template's bigrams. Of any selection larger than the rest it must
-    therefore hold one, and with it that bigram's longer word. The longest such words are taken, as the rarest.
+    therefore hold one. Those with the rarest words are selected; that choice affects only the speed.
     """
     anchors = set()
     for template in templates:
-        longer_words = [max(bigram.split(" "), key=len) for bigram in template["bigrams"]]
-        least_shared = -(-min_percent * len(longer_words) // (200 - min_percent))
-        anchors.update(sorted(longer_words, key=len, reverse=True)[: len(longer_words) - least_shared + 1])
-    return sorted(anchors)
+        rarest_first = sorted(template["bigrams"], key=lambda bigram: -_rarity(_rarer_word(bigram)))
+        least_shared = -(-min_percent * len(rarest_first) // (200 - min_percent))
+        anchors.update(rarest_first[: len(rarest_first) - least_shared + 1])
+    return anchors
+
+
+def _rarity(word: str) -> int:
+    return 0 if word in _FUNCTION_WORDS else len(word)
+
+
+def _rarer_word(bigram: str) -> str:
+    return max(bigram.split(" "), key=_rarity)
