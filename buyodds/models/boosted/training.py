@@ -1,11 +1,11 @@
 """Fitting boosted trees until held-out rows say stop.
 
 MLlib can neither wait out a plateau nor resume a fit. But a longer fit under the same seed starts with the same
-trees, so the fit is repeated with several times as many until patience has run out within it.
+trees, so the fit is repeated with twice as many until patience has run out within it.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,8 +18,6 @@ from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
 
 logger = logging.getLogger(__name__)
 
-_GROWTH = 3
-
 
 @dataclass(frozen=True)
 class BoostingRun:
@@ -49,6 +47,18 @@ def best_round(losses: Sequence[float | None], patience: int) -> int:
     return best + 1
 
 
+def fit_lengths(settings: Boosting, n_rows: int) -> Iterator[int]:
+    """How many trees to try in turn. This decides how much work is repeated, never where the model ends.
+
+    More rows and a lower rate both delay overfitting, so a large table is fitted once, with all trees.
+    """
+    n_trees = settings.patience + 1 + int(0.3 * n_rows ** (1 / 3) / settings.rate)
+    while 1.5 * n_trees < settings.max_trees:
+        yield n_trees
+        n_trees *= 2
+    yield settings.max_trees
+
+
 def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, settings: Boosting) -> BoostingRun:
     """Fit to the 0/1 ``label`` of the rows that are not ``held_out``, bins included. The others only decide the stop.
 
@@ -68,15 +78,12 @@ def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, sett
 
         if settings.stop_on is None:
             return BoostingRun(fit(settings.max_trees), settings.max_trees)
-        n_trees = 2 * settings.patience
-        while True:
-            model = fit(min(n_trees, settings.max_trees))
+        for n_trees in fit_lengths(settings, n_rows):
+            model = fit(n_trees)
             figures = model.by_round(rows.where("held_out"), label, settings.stop_on)
             losses = [figure and -figure for figure in figures] if settings.stop_on == "auc" else figures
             best = best_round(losses, settings.patience)
-            if min(best + settings.patience, settings.max_trees) <= n_trees:
-                return BoostingRun(model.first(best + settings.patience), best)
-            n_trees *= _GROWTH
-            # A fit this close to the limit is not worth the risk of repeating it.
-            if 2 * n_trees > settings.max_trees:
-                n_trees = settings.max_trees
+            if best + settings.patience <= n_trees:
+                break
+        logger.info("The model ends at round %d", best)
+        return BoostingRun(model.first(best + settings.patience), best)

@@ -8,7 +8,7 @@ import pytest
 from buyodds.models.boosted import tuning
 from buyodds.models.boosted.model import BoostedModel
 from buyodds.models.boosted.settings import Boosting
-from buyodds.models.boosted.training import best_round, fit_boosted
+from buyodds.models.boosted.training import best_round, fit_boosted, fit_lengths
 from buyodds.models.logistic import sigmoid
 from buyodds.operators.sampling import with_folds
 from buyodds.operators.vectors import FeatureSpace
@@ -73,6 +73,11 @@ def test_the_earliest_best_round_holds_once_patience_has_run_out(losses, best):
     assert best_round(losses, patience=2) == best
 
 
+def test_fits_double_up_to_the_limit_and_a_large_table_is_fitted_once():
+    lengths = [list(fit_lengths(Boosting(max_trees=700), n_rows)) for n_rows in (130, 10**6)]
+    assert lengths == [[106, 212, 424, 700], [700]]
+
+
 @pytest.mark.parametrize(("stop_on", "best_of"), [("auc", np.argmax), ("logloss", np.argmin)])
 def test_the_curve_describes_the_scores_and_ends_when_patience_runs_out(rows, stop_on, best_of):
     run = fit_boosted(rows, "id", "y", SPACE, Boosting(max_depth=1, rate=0.3, patience=3, stop_on=stop_on))
