@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from buyodds.functions.literals import double
+from buyodds.functions.missing import is_finite
 from buyodds.llm.frames import column, task_count
 from buyodds.llm.ragged import from_lists, owners, ranges
 from buyodds.runtime import checkpoint
@@ -22,16 +24,15 @@ _QUERIES_AT_ONCE = 128
 def quantise(rows: DataFrame, scale: float, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Integer vectors ``(id, vector)`` with the components ``floor(scale * x)``, computed once.
 
-    A row takes no part if its id or vector is null, if a component is null or not finite, or if the vector is so
-    long (above 3e9) that a score could overflow 64 bits. Of several vectors with one id the greatest counts.
-    Other columns are ignored.
+    A row takes no part if its id or vector is null, or if a component is null or not finite. A component beyond 64
+    bits is clamped. Of several vectors with one id the greatest counts. Other columns are ignored.
     """
-    scaled = F.transform(column(rows, vector_col), lambda component: component.cast("double") * scale)
     return checkpoint(
-        rows.select(column(rows, id_col).cast("long").alias("id"), scaled.alias("scaled"))
-        .where("id IS NOT NULL AND aggregate(scaled, 0D, (total, x) -> total + x * x) < 9e18")
+        rows.select(column(rows, id_col).cast("long"), column(rows, vector_col).cast("array<double>"))
+        .toDF("id", "given")
+        .where(f"id IS NOT NULL AND forall(given, x -> {is_finite('x')})")
         .groupBy("id")
-        .agg(F.expr("max(transform(scaled, x -> floor(x))) AS vector"))
+        .agg(F.expr(f"max(transform(given, x -> floor(x * {double(scale)}))) AS vector"))
     )
 
 
@@ -42,7 +43,7 @@ def top_k_search(
 
     Ties go to the smaller id, and the candidate with the query's own id is left out. With fewer than ``k``
     candidates all are returned, and an empty side gives no rows. A shorter vector counts as padded with zeros.
-    Blocks are drawn by id, so copies of one vector spread like any other rows.
+    A score beyond 64 bits is clamped. Blocks are drawn by id, so copies of one vector spread like any other rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -80,10 +81,10 @@ class SortedLists:
         double. Each row that turns up is scored in full. No unseen row can score more than the values at the
         current depth do together, so a query is finished once its k-th score lies above that bound.
         """
-        size = len(self.vectors)
-        k = min(k, size)
+        size, kind = len(self.vectors), _exact_type(queries, self.vectors)
+        k, queries = min(k, size), queries.astype(kind)
         # A key holds the score and, below it, the row counted from the end: larger is better, and none are equal.
-        lowest = -(np.abs(queries) @ np.abs(self.values[[0, -1]]).max(axis=0) + 1) * size
+        lowest = -(np.abs(queries) @ np.abs(self.values[[0, -1]].astype(kind)).max(axis=0) + 1) * size
         best = np.repeat(lowest[:, None], k, axis=1)
         depths, unseen = np.zeros(len(queries), int), np.ones(size, bool)
         active, depth = np.arange(len(queries)), 0
@@ -101,7 +102,8 @@ class SortedLists:
             bound = rising @ self.values[size - depth] + falling @ self.values[depth - 1]
             active = active[(best[active].min(axis=1) // size <= bound) & unseen.any()]
         best = np.sort(best, axis=1)[:, ::-1]
-        return (size - 1 - best % size).astype(np.int64), (best // size).astype(np.int64), depths
+        scores = np.clip(best // size, -(2**63), 2**63 - 1)
+        return (size - 1 - best % size).astype(np.int64), scores.astype(np.int64), depths
 
 
 def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
@@ -119,10 +121,15 @@ def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
 
 
 def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Zero-padded rows: as doubles where those hold every key exactly, else as integers of any size."""
+    """The vectors as rows, padded with zeros."""
     values, bounds = from_lists(vectors)
     lengths = np.diff(bounds)
     matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
     matrix[owners(bounds), ranges(0, lengths)] = values
-    largest_key = (int(np.abs(matrix).max()) ** 2 + 1) * matrix.size
-    return matrix.astype(np.float64 if largest_key < 1 << 53 else object)
+    return matrix
+
+
+def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
+    """Doubles if they hold every score times the number of vectors exactly, and else integers of any size."""
+    magnitudes = (max(int(side.max()), -int(side.min())) + 1 for side in (queries, vectors))
+    return np.float64 if math.prod(magnitudes) * vectors.size < 1 << 53 else object

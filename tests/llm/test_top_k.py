@@ -24,15 +24,15 @@ def brute_force(vectors: dict[int, list[int]], k: int) -> list[tuple]:
 
 @pytest.mark.parametrize(("width", "spread"), [(1, 3), (2, 2), (3, 50), (16, 4)])
 def test_sorted_lists_find_the_best_rows_despite_ties(width, spread):
-    vectors, queries = np.split(np.random.default_rng(width).integers(-spread, spread + 1, (360, width)) * 1.0, [300])
+    vectors, queries = np.split(np.random.default_rng(width).integers(-spread, spread + 1, (360, width)), [300])
     rows, scores, _ = SortedLists(vectors).search(queries, 7)
     assert (rows == np.argsort(-queries @ vectors.T, kind="stable")[:, :7]).all()
     assert (scores == np.take_along_axis(queries @ vectors.T, rows, axis=1)).all()
 
 
 def test_the_search_stops_when_the_bound_falls_below_the_kth_score():
-    vectors = np.arange(10_000.0)[:, None] * [1, 1, -1] + np.random.default_rng(0).integers(9, size=(10_000, 3))
-    _, _, depths = SortedLists(vectors).search(np.array([[1.0, 2, -1], [-1, 0, 3]]), 5)
+    vectors = np.arange(10_000)[:, None] * [1, 1, -1] + np.random.default_rng(0).integers(9, size=(10_000, 3))
+    _, _, depths = SortedLists(vectors).search(np.array([[1, 2, -1], [-1, 0, 3]]), 5)
     assert depths.max() <= 16
 
 
@@ -46,13 +46,19 @@ def test_blocks_on_both_sides_lose_nothing_when_a_third_are_copies(spark):
 def test_odd_vectors(spark):
     huge = 2_000_000_001
     vectors = {1: [], 2: [-1], 3: [0, 0, 0], 4: [huge, 1], 5: [huge + 2, 2], 6: [huge + 2, 1], 7: [5, 5]}
-    unusable = [None, [1, None], [math.nan, 1], [math.inf], [-math.inf], [1e300]]
+    unusable = [None, [1, None], [math.nan, 1], [math.inf], [-math.inf]]
     rows = [(n, [x / 2 + 0.25 for x in vector]) for n, vector in vectors.items()]
     rows += [rows[-1], (7, [1, 9]), (None, [1, 1]), *enumerate(unusable, 10)]
     table = quantise(documents(spark, rows, VECTORS), scale=2)
     assert tuples(top_k_search(table, table, 20)) == brute_force(vectors, 20)
 
 
+def test_components_and_scores_beyond_64_bits_are_clamped(spark):
+    table = quantise(documents(spark, [(1, [1e300, 0]), (2, [-1e300, 0]), (3, [1, 0]), (4, [0, 7])], VECTORS), scale=1)
+    found = tuples(top_k_search(table.where("id = 1"), table, 3))
+    assert found == [(1, 1, 3, 2**63 - 1), (1, 2, 4, 0), (1, 3, 2, -(2**63))]
+
+
 def test_an_empty_side_or_a_lone_vector_gives_no_rows(spark):
     one = quantise(documents(spark, [(1, [1.0])], VECTORS), scale=1)
     none = quantise(documents(spark, [], VECTORS), scale=1)
