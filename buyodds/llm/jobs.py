@@ -70,7 +70,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         toxicity_model(spark, data_dir)
         .score(read_corpus_table(spark, data_dir, "documents"))
-        .select(*_verdict(_TOXICITY_HELD_OUT, DEFAULT_THRESHOLD), "threshold", "rejected")
+        .select(*_decision_columns(_TOXICITY_HELD_OUT, DEFAULT_THRESHOLD), "threshold", "rejected")
     )
 
 
@@ -83,7 +83,7 @@ def sharded_documents(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the documents into evenly filled ``shards``, and report per document where it was stored."""
     table = ShardTable.fill(f"shard-{number:05d}" for number in range(shards))
     with OutputFolder(spark, output_dir).new_bundle("shards") as folder:
-        stored = table.write(read_corpus_table(spark, data_dir, "documents"), folder.root)
+        stored = table.write(read_corpus_table(spark, data_dir, "documents"), folder.subfolder("documents"))
     return stored.select("doc_id", "shard", "slot", F.octet_length("text").cast("long").alias("text_bytes"))
 
 
@@ -95,7 +95,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, and whether it is ``predicted`` to be good enough to keep."""
     scored = quality_model(spark, data_dir).score(read_corpus_table(spark, data_dir, "documents"))
-    return scored.select(*_verdict(_QUALITY_HELD_OUT, MIN_QUALITY))
+    return scored.select(*_decision_columns(_QUALITY_HELD_OUT, MIN_QUALITY))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -122,6 +122,6 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
-def _verdict(held_out: str, threshold: float) -> list[Column | str]:
+def _decision_columns(held_out: str, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", F.expr(held_out).alias("held_out"), "score", predicted.alias("predicted")]
