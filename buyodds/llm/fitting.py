@@ -108,11 +108,14 @@ class TextModel(Protocol):
 
 
 def text_score(model: TextModel, docs: DataFrame, text_col: str = "text") -> Column:
-    """The model's probability for every whole text of ``docs``, null counting as empty. It needs no shuffle."""
+    """The model's probability for every whole text of ``docs``, null counting as empty. It needs no shuffle.
+
+    Models score in double precision, and the result is rounded to single, so that equal texts tie in any batch.
+    """
     shipped = Shipped(docs.sparkSession, model)
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([np.empty(0), *(shipped.value.predict(texts[run]) for run in text_runs(texts))]))
 
-    return scores(text_of(docs, text_col))
+    return scores(text_of(docs, text_col)).cast("float").cast("double")

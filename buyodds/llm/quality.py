@@ -88,7 +88,7 @@ class QualityModel:
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
         passages = Passages.of(texts)
-        return _Pass(self.weights, passages.features, passages.bounds).scores
+        return _Pass(self.weights, passages.features.astype(float), passages.bounds).scores
 
     def weigh_passages(self, texts: pa.Array) -> pa.ListArray:
         """For each text, the spans of its passages with their attention."""

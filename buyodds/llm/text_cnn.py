@@ -87,11 +87,12 @@ class TextCnn:
         """The probability of label 1 for each text, from every window of its words."""
         rows, bounds = self.look_up(texts)
         reach = self.taps.shape[1] - 1
-        text, peaks = owners(bounds)[: len(rows) - reach], np.zeros((len(self.taps), len(texts)), np.float32)
+        text, peaks = owners(bounds)[: len(rows) - reach], np.zeros((len(self.taps), len(texts)))
         for start in range(0, len(text), _WINDOWS_AT_ONCE):
             own = text[start : start + _WINDOWS_AT_ONCE]
             firsts = np.flatnonzero(np.diff(own, prepend=-1))
-            highest = np.maximum.reduceat(self._responses(rows[start : start + len(own) + reach]), firsts, axis=1)
+            responses = self._responses(rows[start : start + len(own) + reach], np.float64)
+            highest = np.maximum.reduceat(responses, firsts, axis=1)
             peaks[:, own[firsts]] = np.maximum(peaks[:, own[firsts]], highest)
         return self._output(peaks.T)[1]
 
@@ -126,10 +127,10 @@ class TextCnn:
         }
         return gradients, by_peak[:, :, None, None] * filters
 
-    def _responses(self, rows: np.ndarray) -> np.ndarray:
+    def _responses(self, rows: np.ndarray, precision: type = np.float32) -> np.ndarray:
         """Each filter's response to the window that starts at each word."""
         embeddings, filters = self.weights["embeddings"], self.weights["filters"]
-        vectors = embeddings.take(rows[:, 0], axis=0) + embeddings.take(rows[:, 1], axis=0)
+        vectors = np.add(embeddings.take(rows[:, 0], axis=0), embeddings.take(rows[:, 1], axis=0), dtype=precision)
         windows = len(rows) - filters.shape[1] + 1
         return sum(filters[:, place] @ vectors[place : place + windows].T for place in range(filters.shape[1]))
 
