@@ -74,7 +74,8 @@ class DeliveryLog(BatchLog):
 
     def _unseen(self, lines: DataFrame, files: Lookup) -> DataFrame:
         """The lines not yet taken, and with ``completed`` the last lines that have become longer since."""
-        longer = "line_no = last.line_no AND line_text != last.line_text AND startswith(line_text, last.line_text)"
+        longer = r"""line_no = last.line_no AND startswith(line_text, last.line_text)
+                     AND line_text NOT IN (last.line_text, last.line_text || '\r')"""
         rest = (
             files.join(lines, ["file_name"], "left")
             .selectExpr("*", f"({longer}) IS TRUE AS completed", _WORD)
@@ -84,16 +85,14 @@ class DeliveryLog(BatchLog):
         return (
             rest.join(with_gaps, ["file_name", "word"], "left")
             .where(f"completed OR nvl(bits, 0) & {_BIT} = 0")
-            .selectExpr(*_LINE, "completed", r"completed AND line_text = last.line_text || '\r' AS same")
-            .where("NOT same")
-            .drop("same")
+            .selectExpr(*_LINE, "completed", "if(completed, last.line_text, NULL) AS earlier_text")
         )
 
     def _with_earlier_lines(self, unseen: DataFrame, files: Lookup) -> DataFrame:
         """The unseen lines, the stored headers that they need, and the lines that waited for one of their headers."""
         quarantine, headers = self.read("quarantine"), unseen.where("line_no = 1")
-        cut_short = unseen.where("completed AND line_no > 1").join(quarantine, ["file_name", "line_no"], "left_anti")
-        if line := cut_short.first():
+        cut_short = unseen.where("completed AND line_no > 1").withColumn("line_text", F.col("earlier_text"))
+        if line := cut_short.join(quarantine, list(_LINE), "left_anti").first():
             raise ValueError(f"Line {line.line_no} of {line.file_name} was accepted before it was whole; start anew")
         stored = (
             files.table.where("header IS NOT NULL")

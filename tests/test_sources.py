@@ -89,6 +89,14 @@ def test_a_numbered_attribute_must_be_a_number(spark, tmp_path):
         read_table(spark, str(tmp_path), "train_agg")
 
 
+def test_the_integrity_report_names_an_attribute_that_one_side_lacks(spark, tiny_data, tmp_path):
+    for name in ("train_log", "train_flg", "test_agg", "test_log"):
+        shutil.copyfile(f"{tiny_data}/{name}.parquet", tmp_path / f"{name}.parquet")
+    pq.write_table(pq.read_table(f"{tiny_data}/train_agg.parquet").drop_columns("v7"), tmp_path / "train_agg.parquet")
+    with pytest.raises(SchemaError, match="train_agg: column v7 is absent"):
+        user_tables.input_integrity_report(spark, str(tmp_path))
+
+
 def test_a_folder_of_deliveries_gives_what_their_table_gives(spark, tiny_data, tmp_path):
     files = defaultdict(list)
     for name, _, line in tuples(pq.read_table(f"{tiny_data}/delivery_lines.parquet")):
