@@ -162,8 +162,8 @@ def test_blended_job_beats_or_matches_both_models(spark, planted_data, folder):
     assert set(frame(folder.bundle(propensity.RUN).read_table("blend_summary")).model) == {"net", "tree", "blend"}
 
 
-def test_learning_curve_ends_thirty_trees_after_its_best(spark, planted_data):
-    curve = frame(boosting.boosted_learning_curve(spark, planted_data)).set_index("round_no").sort_index()
+def test_learning_curve_ends_thirty_trees_after_its_best(spark, tiny_data):
+    curve = frame(boosting.boosted_learning_curve(spark, tiny_data)).set_index("round_no").sort_index()
     assert curve.index[curve.is_best].tolist() == [curve.held_out_auc.idxmax()] == [len(curve) - 30]
     assert curve.fit_logloss.iloc[-1] < curve.fit_logloss.iloc[0]
 
