@@ -1,5 +1,8 @@
 """What the text classifiers share: a bounded sample of labelled texts, an optimiser, and scoring on executors."""
 
+import ctypes
+import gc
+import platform
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -15,6 +18,8 @@ from buyodds.runtime import checkpoint
 
 Weights = dict[str, np.ndarray]
 
+_FETCHES = 8
+
 
 @dataclass(frozen=True)
 class Training:
@@ -52,8 +57,9 @@ class Sample:
         so_far = sizes.selectExpr("draw", "sum(size) OVER (ORDER BY draw) AS size")
         [(last,)] = so_far.where(F.col("size") <= training.max_bytes).select(F.max("draw")).collect()
         [(prior,)] = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 1)").collect()
-        # Fetched a partition at a time, so that the JVM never holds the whole sample.
-        taken = sorted(chosen.where(F.col("draw") <= F.lit(last)).toLocalIterator(), key=lambda row: row.draw)
+        # Fetched in a few parts, so that the JVM neither holds the whole sample nor runs a job per shuffle partition.
+        parts = chosen.where(F.col("draw") <= F.lit(last)).coalesce(_FETCHES)
+        taken = sorted(parts.toLocalIterator(), key=lambda row: row.draw)
         texts = pa.array((row.text.encode() for row in taken), pa.string(), size=len(taken))
         return cls(texts, np.array([row.label for row in taken], int), prior)
 
@@ -80,6 +86,14 @@ def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     )
 
 
+def release_memory() -> None:
+    """Hand what a fit has freed back to the system. The allocators would otherwise keep it until the job ends."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 class Adam:
     """Adam with decoupled weight decay on matrices, and a rate that falls linearly to zero. It updates in place."""
 
@@ -113,6 +127,7 @@ def text_score(model: TextModel, docs: DataFrame, text_col: str = "text") -> Col
     Models score in double precision, and the result is rounded to single, so that equal texts tie in any batch.
     """
     shipped = Shipped(docs.sparkSession, model)
+    release_memory()
 
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
