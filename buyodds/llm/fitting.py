@@ -2,7 +2,9 @@
 
 import ctypes
 import gc
+import pickle
 import platform
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -18,7 +20,7 @@ from buyodds.runtime import checkpoint
 
 Weights = dict[str, np.ndarray]
 
-_FETCHES = 8
+_SAMPLE = pa.schema({"text": pa.string(), "label": pa.int64(), "draw": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -42,26 +44,10 @@ class Sample:
     prior: float
 
     @classmethod
-    def draw(cls, docs: DataFrame, labels: DataFrame, training: Training, id_col: str, text_col: str) -> "Sample":
-        """Choose by seeded hash of the id, up to half of the rows from each class. ``labels`` is ``(id, label)``."""
-        drawn = labels.withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
-        classes = (drawn.where(F.col("label") == n).orderBy("draw").limit(training.max_rows // 2) for n in (0, 1))
-        rows = docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
-        chosen = checkpoint(
-            rows.join(F.broadcast(reduce(DataFrame.union, classes)), "id")
-            .where(F.octet_length("text") <= training.max_bytes)
-            .groupBy("text", "label")
-            .agg(F.xxhash64(F.min("draw"), "text").alias("draw"))
-        )
-        sizes = chosen.selectExpr("draw", "octet_length(text) AS size").orderBy("draw").limit(training.max_rows)
-        so_far = sizes.selectExpr("draw", "sum(size) OVER (ORDER BY draw) AS size")
-        [(last,)] = so_far.where(F.col("size") <= training.max_bytes).select(F.max("draw")).collect()
-        [(prior,)] = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 1)").collect()
-        # Fetched in a few parts, so that the JVM neither holds the whole sample nor runs a job per shuffle partition.
-        parts = chosen.where(F.col("draw") <= F.lit(last)).coalesce(_FETCHES)
-        taken = sorted(parts.toLocalIterator(), key=lambda row: row.draw)
-        texts = pa.array((row.text.encode() for row in taken), pa.string(), size=len(taken))
-        return cls(texts, np.array([row.label for row in taken], int), prior)
+    def of(cls, batches: Iterable[pa.RecordBatch], prior: float) -> "Sample":
+        """Gather ``sample_rows`` in the order of their draws, so that their storage plays no role."""
+        rows = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE).sort_by("draw")
+        return cls(rows["text"].combine_chunks(), rows["label"].to_numpy(), prior)
 
     def take(self, places: np.ndarray) -> "Sample":
         """Some of the rows."""
@@ -86,6 +72,43 @@ def binary_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     )
 
 
+def sample_rows(docs: DataFrame, labels: DataFrame, training: Training, id_col: str, text_col: str) -> DataFrame:
+    """Distinct whole texts ``(text, label, draw)`` within the bounds of ``training``; ``labels`` is ``(id, label)``.
+
+    They are chosen by a seeded hash of the id, up to half of the rows from each class.
+    """
+    drawn = labels.withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
+    classes = (drawn.where(F.col("label") == n).orderBy("draw").limit(training.max_rows // 2) for n in (0, 1))
+    rows = docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
+    chosen = checkpoint(
+        rows.join(F.broadcast(reduce(DataFrame.union, classes)), "id")
+        .where(F.octet_length("text") <= training.max_bytes)
+        .groupBy("text", "label")
+        .agg(F.xxhash64(F.min("draw"), "text").alias("draw"))
+    )
+    sizes = chosen.selectExpr("draw", "octet_length(text) AS size").orderBy("draw").limit(training.max_rows)
+    so_far = sizes.selectExpr("draw", "sum(size) OVER (ORDER BY draw) AS size")
+    [(last,)] = so_far.where(F.col("size") <= training.max_bytes).select(F.max("draw")).collect()
+    return chosen.where(F.col("draw") <= F.lit(last))
+
+
+def fit_on_sample(train: Callable[[Sample], object], rows: DataFrame, labels: DataFrame) -> dict:
+    """The fields of the model that ``train`` makes of ``sample_rows``.
+
+    It runs as a task, which is repeated with the same result if its executor is lost. Only the weights come back.
+    """
+    [(prior,)] = labels.selectExpr("(count_if(label = 1) + 0.5D) / (count(*) + 1)").collect()
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fields = pickle.dumps(vars(train(Sample.of(batches, prior))))
+        release_memory()
+        yield pa.record_batch({"fields": [fields]})
+
+    fitted = rows.coalesce(1).mapInArrow(fit, "fields binary").collect()
+    # Spark starts no task for rows that it knows to be none.
+    return pickle.loads(fitted[0].fields) if fitted else vars(train(Sample.of([], prior)))
+
+
 def release_memory() -> None:
     """Hand what a fit has freed back to the system. The allocators would otherwise keep it until the job ends."""
     gc.collect()

@@ -6,13 +6,14 @@ A few bad passages can thus decide, although no passage has a label.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyodds.llm.fitting import Adam, Sample, Training, Weights, binary_labels, text_score
+from buyodds.llm.fitting import Adam, Sample, Training, Weights, binary_labels, fit_on_sample, sample_rows, text_score
 from buyodds.llm.frames import Shipped, column, text_of
 from buyodds.llm.passages import FEATURES, Passages
 from buyodds.llm.ragged import bounds_of, owners, ranges, to_lists
@@ -48,7 +49,8 @@ class QualityModel:
         both classes are left, every score is the smoothed share of good labels, 0.5 without any.
         """
         known = binary_labels(labels, id_col, label_col)
-        return cls.train(Sample.draw(docs, known, training, id_col, text_col), training)
+        sample = sample_rows(docs, known, training, id_col, text_col)
+        return cls(**fit_on_sample(partial(cls.train, training=training), sample, known))
 
     @classmethod
     def train(cls, sample: Sample, training: Training) -> "QualityModel":

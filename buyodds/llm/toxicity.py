@@ -1,11 +1,12 @@
 """Toxicity scores from a convolutional classifier, and decisions by thresholds that are calibrated per language."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyodds.llm.fitting import Sample, Training, binary_labels, text_score
+from buyodds.llm.fitting import Training, binary_labels, fit_on_sample, sample_rows, text_score
 from buyodds.llm.frames import column, join_side, text_of
 from buyodds.llm.text_cnn import Shape, TextCnn
 
@@ -43,7 +44,8 @@ class ToxicityModel:
         both classes are left, every score is the smoothed share of toxic labels, 0.5 without any.
         """
         known = join_side(binary_labels(labels, id_col, label_col))
-        network = TextCnn.train(Sample.draw(docs, known, training, id_col, text_col), training, shape)
+        sample = sample_rows(docs, known, training, id_col, text_col)
+        network = TextCnn(**fit_on_sample(partial(TextCnn.train, training=training, shape=shape), sample, known))
         rows = docs.select(column(docs, id_col), text_of(docs, text_col), column(docs, lang_col))
         labelled = rows.toDF("id", "text", "language").join(known, "id")
         scored = labelled.select("language", "label", text_score(network, labelled).alias("score"))
