@@ -119,21 +119,23 @@ def write_predictions(spark: SparkSession, data_dir: str, output_dir: str | None
     """Publish each campaign's network scores as ``USRID`` and ``RST`` files, and return what the files hold.
 
     ``predictions_tsv`` and ``predictions_csv`` have one subfolder per campaign; the table ``runs`` says which.
+    All three come into force together, as the bundle ``predictions``.
     """
-    folder = OutputFolder(spark, output_dir)
     scores = read_table(spark, data_dir, "scored_rows").where(is_finite("net_score"))
     users = checkpoint(scores.select("run_name", "usrid", "net_score").dropDuplicates(["run_name", "usrid"]))
     results = users.selectExpr(f"{_RUN_FOLDER} AS run", "usrid AS USRID", "net_score AS RST")
 
-    def list_runs() -> Lookup:
+    def list_runs(folder: OutputFolder) -> Lookup:
         runs = scores.select("run_name").distinct().selectExpr(f"{_RUN_FOLDER} AS run", "run_name")
         return Lookup.measure(folder.write_table("runs", runs))
 
-    def publish(file_format: str) -> DataFrame:
+    def publish(folder: OutputFolder, file_format: str) -> DataFrame:
         folder.write_text(f"predictions_{file_format}", results, file_format, folder_by="run")
         stored = folder.read_text(f"predictions_{file_format}", "USRID bigint, RST double, run string", file_format)
         return stored.selectExpr("run", f"'{file_format}' AS file_format", "USRID AS usrid", "RST AS rst")
 
-    runs, *copies = concurrently(spark, list_runs, *(partial(publish, file_format) for file_format in SEPARATORS))
+    with OutputFolder(spark, output_dir).new_bundle("predictions") as bundle:
+        writes = (partial(publish, bundle, file_format) for file_format in SEPARATORS)
+        runs, *copies = concurrently(spark, partial(list_runs, bundle), *writes)
     stored = runs.join(reduce(DataFrame.unionByName, copies), ["run"], "inner")
     return stored.select("run_name", "file_format", "usrid", "rst")

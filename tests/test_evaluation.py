@@ -125,9 +125,27 @@ def test_the_history_grows_without_changing_earlier_entries(spark, tiny_data, fo
 def test_published_files_replace_those_of_earlier_runs(spark, awkward_data, tiny_data, folder):
     evaluation.write_predictions(spark, awkward_data, folder.root)
     published = frame(evaluation.write_predictions(spark, tiny_data, folder.root)).query("file_format == 'tsv'")
-    runs = tuples(folder.read_table("runs"))
-    assert len(list(Path(folder.path("predictions_tsv")).glob("run=*"))) == len(runs)
+    bundle = folder.bundle("predictions")
+    runs = tuples(bundle.read_table("runs"))
+    assert len(list(Path(bundle.path("predictions_tsv")).glob("run=*"))) == len(runs)
     for run, name in runs:
-        written = read_text_files(f"{folder.path('predictions_tsv')}/run={run}", "\t")
+        written = read_text_files(f"{bundle.path('predictions_tsv')}/run={run}", "\t")
         expected = published[published.run_name == name]
         assert written.set_index("USRID").RST.to_dict() == expected.set_index("usrid").rst.to_dict()
+
+
+def test_a_run_that_stops_leaves_all_earlier_prediction_files_in_force(spark, tiny_data, folder, monkeypatch):
+    def in_force() -> list[str]:
+        return [folder.bundle("predictions").path(name) for name in ("runs", "predictions_tsv", "predictions_csv")]
+
+    def fail_on_csv(self, name, *arguments, **options):
+        if name == "predictions_csv":
+            raise OSError("no space left")
+        write_text(self, name, *arguments, **options)
+
+    evaluation.write_predictions(spark, tiny_data, folder.root)
+    before, write_text = in_force(), type(folder).write_text
+    monkeypatch.setattr(type(folder), "write_text", fail_on_csv)
+    with pytest.raises(OSError, match="no space left"):
+        evaluation.write_predictions(spark, tiny_data, folder.root)
+    assert in_force() == before
