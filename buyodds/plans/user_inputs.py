@@ -23,7 +23,7 @@ from buyodds.operators.users import (
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import attribute_columns
+from buyodds.sources.schemas import ATTRIBUTES, attribute_columns
 from buyodds.sources.tables import has_table, read_table, read_tables
 
 SEED = 2018
@@ -36,12 +36,20 @@ ALL_TABLES = (*TRAINING_TABLES, *SCORING_TABLES)
 class UserInputs:
     """The named tables, checked against their schemas. A ``side`` is ``train`` or ``test``.
 
-    The features are those of the training tables, unless ``layout`` is set to a saved or a narrowed one.
+    The user tables must have the declared ``attributes``, and their other columns are ignored. With None, the
+    attributes are whatever numeric columns the training users have, and one that the test users lack is a gap. The
+    features are these and the tokens of the training log, unless ``layout`` is set to a saved or a narrowed one.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, names: Sequence[str] = ALL_TABLES):
-        self.tables = dict(zip(names, read_tables(spark, data_dir, *names), strict=True))
-        self._spark, self._data_dir = spark, data_dir
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        names: Sequence[str] = ALL_TABLES,
+        attributes: Sequence[str] | None = ATTRIBUTES,
+    ):
+        self.tables = dict(zip(names, read_tables(spark, data_dir, *names, attributes=attributes), strict=True))
+        self._spark, self._data_dir, self._declared = spark, data_dir, attributes
         self._parsed_logs: dict[str, DataFrame] = {}
         self._training_counts: DataFrame | None = None
 
@@ -71,7 +79,9 @@ class UserInputs:
 
     @cached_property
     def attributes(self) -> tuple[str, ...]:
-        """The attributes of the training users, or of the test users if the folder has no others."""
+        """The declared attributes, else those of the training users, or of the test users if there are no others."""
+        if self._declared is not None:
+            return tuple(self._declared)
         name = "train_agg" if has_table(self._spark, self._data_dir, "train_agg") else "test_agg"
         return attribute_columns(self.tables.get(name) or read_table(self._spark, self._data_dir, name))
 

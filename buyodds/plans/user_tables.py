@@ -1,5 +1,7 @@
 """Jobs that build the per-user tables from which models learn and which they score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.functions.arrays import label_pair
@@ -11,19 +13,16 @@ from buyodds.operators.users import COUNT_PREFIX, SIDES, both_sides, dense_count
 from buyodds.plans.user_inputs import SCORING_TABLES, TRAINING_TABLES, UserInputs
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
-from buyodds.sources.schemas import attribute_columns, conform
+from buyodds.sources.schemas import ATTRIBUTES
 
 
-def input_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def input_integrity_report(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """Check the five inputs before training: their schemas, and the repeats, orphans and gaps between them.
 
-    The user tables may have any attributes, but one that only one of them has is reported as absent from the other.
+    Fails if a user table lacks one of the ``attributes``.
     """
-    tables = UserInputs(spark, data_dir).tables
+    tables = UserInputs(spark, data_dir, attributes=attributes).tables
     users, logs = ({side: tables[f"{side}_{kind}"] for side in SIDES} for kind in ("agg", "log"))
-    attributes = {name: "double" for table in users.values() for name in attribute_columns(table)}
-    for side, table in users.items():
-        conform(table, attributes, f"{side}_agg")
     return integrity_report(users, logs, tables["train_flg"])
 
 

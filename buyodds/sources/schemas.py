@@ -8,7 +8,7 @@ from pyspark.sql.types import NumericType
 
 from buyodds.functions.literals import quoted
 
-# The attributes of delivered files. User tables may have any others instead; see ``attribute_columns``.
+# The attributes of delivered files, and of the user tables unless a caller declares others.
 ATTRIBUTES = tuple(f"v{number}" for number in range(1, 31))
 
 _USERS = {"usrid": "bigint"}

@@ -1,5 +1,6 @@
 """Named input tables in a data folder, checked against their declared schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,34 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return any(storage.exists(spark, f"{data_dir}/{name}.{ending}") for ending in ("parquet", "csv"))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, attributes: Sequence[str] | None = None) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder, or else the table's text form.
 
     The five model inputs may be tab-separated files ``<name>.csv``. ``delivery_lines`` may be the delivered
-    files themselves, as ``deliveries/<delivery>/<file>.csv``.
+    files themselves, as ``deliveries/<delivery>/<file>.csv``. A user table must have the given ``attributes``;
+    without such a list, all its numeric columns are attributes.
     """
     required, has_attributes = REQUIRED_COLUMNS[name], name in ("train_agg", "test_agg")
+    takes_any = has_attributes and attributes is None
+    if has_attributes and not takes_any:
+        required = required | dict.fromkeys(attributes, "double")
     parquet, tsv, deliveries = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv", f"{data_dir}/deliveries"
     if storage.exists(spark, parquet):
         rows = spark.read.parquet(storage.literal_glob(parquet))
     elif name in _TSV_KEYS and storage.exists(spark, tsv):
-        rows = read_tsv(spark, tsv, required, _TSV_KEYS[name], "double" if has_attributes else "string")
+        rows = read_tsv(spark, tsv, required, _TSV_KEYS[name], "double" if takes_any else "string")
     elif name == "delivery_lines" and storage.exists(spark, deliveries):
         rows = read_delivery_folder(spark, deliveries)
     else:
         raise FileNotFoundError(f"{data_dir} holds no table {name}")
-    attributes = attribute_columns(rows) if has_attributes else ()
-    return conform(rows, required | dict.fromkeys(attributes, "double"), name)
+    return conform(rows, required | dict.fromkeys(attribute_columns(rows) if takes_any else (), "double"), name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(
+    spark: SparkSession, data_dir: str, *names: str, attributes: Sequence[str] | None = None
+) -> list[DataFrame]:
     """Read several tables, listing their files side by side."""
-    return concurrently(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+    return concurrently(spark, *(partial(read_table, spark, data_dir, name, attributes) for name in names))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:

@@ -2,59 +2,66 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.literals import quoted, text
 from buyodds.functions.missing import MISSING_SPELLINGS
 from buyodds.operators.lookup import Lookup
-from buyodds.runtime import checkpoint
+from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.schemas import SchemaError
 from buyodds.sources.storage import literal_glob
 
 _MISSHAPEN = "_misshapen_line"
+# Where a scan found a row. The rows of one split get consecutive ids.
+_POSITION = {
+    "_path": "_metadata.file_path",
+    "_split": "_metadata.file_block_start",
+    "_row_id": "monotonically_increasing_id()",
+}
 
 
-def _numbered(scan: DataFrame, per_file: bool) -> DataFrame:
-    """Add ``file_path`` and ``line_no`` to a file scan, counting from 1 in each file or on through all of them.
+def _positioned(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in _POSITION.items()))
 
-    Rows of one split get consecutive ids, so only the table of split sizes has to be put in order.
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return OutputFolder(rows.sparkSession).write_table("lines", rows)
+
+
+def _numbered(rows: DataFrame, per_file: bool) -> DataFrame:
+    """Give stored, positioned rows a ``_line_no``, counting from 1 in each file or on through all of them.
+
+    Only the table of split sizes has to be put in order.
     """
-    rows = checkpoint(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS file_path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS row_id",
-        )
-    )
-    earlier = "PARTITION BY file_path ORDER BY split_start" if per_file else "ORDER BY file_path, split_start"
+    earlier = "PARTITION BY _path ORDER BY _split" if per_file else "ORDER BY _path, _split"
     shifts = (
-        rows.groupBy("file_path", "split_start")
-        .agg(F.expr("count(*) AS n"), F.expr("max(row_id) AS last_id"))
-        .selectExpr("file_path", "split_start", f"sum(n) OVER ({earlier}) - last_id AS shift")
+        rows.groupBy("_path", "_split")
+        .agg(F.expr("count(*) AS n"), F.expr("max(_row_id) AS last_id"))
+        .selectExpr("_path", "_split", f"sum(n) OVER ({earlier}) - last_id AS _shift")
     )
-    shifted = Lookup.measure(shifts).join(rows, ["file_path", "split_start"], "inner")
-    return shifted.selectExpr("file_path", "row_id + shift AS line_no", *map(quoted, scan.columns))
+    shifted = Lookup.measure(shifts).join(rows, ["_path", "_split"], "inner")
+    return shifted.selectExpr("* EXCEPT (_shift)", "_row_id + _shift AS _line_no")
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/<delivery>/<file>.csv`` as ``(file_name, line_no, line_text)``, with nothing trimmed."""
     scan = spark.read.text(f"{literal_glob(folder)}/*/*.csv", lineSep="\n")
-    return _numbered(scan, per_file=True).selectExpr(
-        "url_decode(replace(substring_index(file_path, '/', -2), '+', '%2B')) AS file_name",
-        "line_no",
+    return _numbered(_stored(_positioned(scan)), per_file=True).selectExpr(
+        "url_decode(replace(substring_index(_path, '/', -2), '+', '%2B')) AS file_name",
+        "_line_no AS line_no",
         "value AS line_text",
     )
 
 
 def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str, others: str = "string") -> DataFrame:
-    """Read a tab-separated UTF-8 file with a header, or a folder of its parts, and check every line at once.
+    """Read a tab-separated UTF-8 file with a header, or a folder of its parts, into a typed table.
 
     Header names are lower-cased. Columns are converted to their ``types``, or else to the type ``others``. A
     missing value, in one of the ``MISSING_SPELLINGS``, becomes null, except in the ``key`` column. Any other cell
     that does not fit, and a line with too few or too many fields, raise a ``SchemaError`` that shows the line. A log
-    without a ``seq`` column gets its line order.
+    without a ``seq`` column gets its line order. The text is parsed once: faults are counted while the typed rows
+    are written to shared storage, and all later work reads them from there.
     """
     options = {"sep": "\t", "header": True, "quote": "", "enforceSchema": False, "columnPruning": False}
     names = {name: name.lower() for name in spark.read.options(**options).csv(literal_glob(path)).columns}
@@ -62,8 +69,8 @@ def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str,
     reader = spark.read.schema(", ".join(f"{cell} string" for cell in [*cells, _MISSHAPEN]))
     rows = reader.options(**options, columnNameOfCorruptRecord=_MISSHAPEN).csv(literal_glob(path))
     columns, faults = [], [f"WHEN {_MISSHAPEN} IS NOT NULL THEN 'that does not have {len(names)} fields'"]
-    if "seq" in types and "seq" not in names.values():
-        rows, columns = _numbered(rows, per_file=False), ["line_no AS seq"]
+    if needs_order := "seq" in types and "seq" not in names.values():
+        rows, columns = _positioned(rows), list(_POSITION)
 
     for cell, name in zip(cells, names.values(), strict=True):
         data_type = types.get(name, others)
@@ -74,7 +81,12 @@ def read_tsv(spark: SparkSession, path: str, types: Mapping[str, str], key: str,
         faults.append(f"WHEN {value} IS NULL AND {must_fit} THEN {text(f'without a usable {name} ({data_type})')}")
         columns.append(f"{value} AS {quoted(name)}")
 
-    line = rf"left(nvl({_MISSHAPEN}, array_join(array({', '.join(cells)}), '\t', '')), 200) AS line"
-    if bad := rows.selectExpr(f"CASE {' '.join(faults)} END AS fault", line).where("fault IS NOT NULL").first():
-        raise SchemaError(f"{path} has a line {bad.fault}: {bad.line!r}")
-    return rows.selectExpr(*columns)
+    line = rf"left(nvl({_MISSHAPEN}, array_join(array({', '.join(cells)}), '\t', '')), 200)"
+    judged, seen = rows.selectExpr("*", f"CASE {' '.join(faults)} END AS _fault"), Observation()
+    example = F.expr(f"min(if(_fault IS NULL, NULL, concat(_fault, ': ', {line}))) AS example")
+    typed = _stored(judged.observe(seen, F.expr("count(_fault) AS faults"), example).selectExpr(*columns))
+    if seen.get["faults"]:
+        raise SchemaError(f"{path} has {seen.get['faults']} bad line(s), such as one {seen.get['example']}")
+    if needs_order:
+        return _numbered(typed, per_file=False).selectExpr("_line_no AS seq", *map(quoted, names.values()))
+    return typed

@@ -97,6 +97,33 @@ def test_the_integrity_report_names_an_attribute_that_one_side_lacks(spark, tiny
         user_tables.input_integrity_report(spark, str(tmp_path))
 
 
+def test_declared_attributes_are_required_and_other_columns_are_ignored(spark, tiny_data, tmp_path):
+    for name in ("train_log", "train_flg", "test_log"):
+        shutil.copyfile(f"{tiny_data}/{name}.parquet", tmp_path / f"{name}.parquet")
+    users = {name: pq.read_table(f"{tiny_data}/{name}.parquet") for name in ("train_agg", "test_agg")}
+    for name, table in users.items():
+        pq.write_table(table.append_column("v31", table["v1"]), tmp_path / f"{name}.parquet")
+    features = user_tables.user_feature_table(spark, str(tmp_path))
+    assert_same_table(features, run_sql(tiny_data, user_tables_sql.USER_FEATURE_TABLE))
+    for name, table in users.items():
+        pq.write_table(table.drop_columns("v7"), tmp_path / f"{name}.parquet")
+    for job in (user_tables.input_integrity_report, user_tables.scoring_feature_table):
+        with pytest.raises(SchemaError, match="column v7 is absent"):
+            job(spark, str(tmp_path))
+    assert user_tables.input_integrity_report(spark, str(tmp_path), attributes=["v1", "v8"]).count() == 2
+
+
+def test_a_text_file_is_parsed_once_and_all_its_bad_lines_are_counted(spark, tmp_path):
+    (tmp_path / "train_log.csv").write_text("USRID\tEVT_LBL\n7\t1-2-3\n8\t4-5-6\n")
+    log = read_table(spark, str(tmp_path), "train_log")
+    (tmp_path / "train_log.csv").write_text("USRID\tEVT_LBL\nx\t1-2-3\n8\t4-5-6\n9\ny\t1-2-3\n")
+    assert tuples(log) == [(1, 7, "1-2-3"), (2, 8, "4-5-6")]
+    with pytest.raises(SchemaError, match="has 3 bad line"):
+        read_table(spark, str(tmp_path), "train_log")
+    (tmp_path / "train_log.csv").write_text("USRID\tEVT_LBL\n")
+    assert tuples(read_table(spark, str(tmp_path), "train_log")) == []
+
+
 def test_a_folder_of_deliveries_gives_what_their_table_gives(spark, tiny_data, tmp_path):
     files = defaultdict(list)
     for name, _, line in tuples(pq.read_table(f"{tiny_data}/delivery_lines.parquet")):
