@@ -16,6 +16,12 @@ def densified(places: str, values: str, width: int, gap: str) -> str:
     return f"concat({body}, array_repeat({gap}, {width} - 1 - coalesce(try_element_at({places}, -1), -1)))"
 
 
+def running_sums(items: str, start: str) -> str:
+    """``start`` plus the first item, plus the first two, and so on. The cost is quadratic, so keep the array short."""
+    step = "(sums, item) -> concat(sums, array(element_at(sums, -1) + item))"
+    return f"aggregate({items}, array({start}), {step}, sums -> slice(sums, 2, size(sums) - 1))"
+
+
 def label_pair(label: str) -> str:
     """A binary label as ``[1 - label, label]``, the target of a two-output network. Null stays null."""
     return f"if({label} IS NULL, NULL, array(1D - {label}, double({label})))"

@@ -1,5 +1,6 @@
 """Column names and Python values as SQL text."""
 
+import json
 from collections.abc import Iterable
 
 
@@ -21,3 +22,8 @@ def text(value: str) -> str:
 def array(items: Iterable[str], element_type: str) -> str:
     """An array of expressions that has its type even when empty."""
     return f"CAST(array({', '.join(items)}) AS array<{element_type}>)"
+
+
+def constant(values: list, data_type: str) -> str:
+    """A long, possibly nested array of numbers. Spark parses it once and treats it as one literal."""
+    return f"from_json('{json.dumps(values)}', '{data_type}')"

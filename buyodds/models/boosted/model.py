@@ -1,29 +1,25 @@
 """A fitted boosted model: its scores, its learning curve, its feature importances and its stored form."""
 
 import json
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buyodds.functions.literals import quoted
+from buyodds.functions.literals import constant, quoted
 from buyodds.models.boosted.settings import Boosting
-from buyodds.operators import roc, thresholds
+from buyodds.models.boosted.staged import StagedAuc, bands
+from buyodds.models.boosted.stored import StoredTrees
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import concurrently, small_table, spread
 from buyodds.sources.outputs import OutputFolder
 
-_MEASURES = {"auc": roc.auc_ks, "logloss": thresholds.errors}
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -38,12 +34,14 @@ class BoostedModel:
         """Read the model that ``save`` wrote to ``folder``."""
         [stored] = folder.read_table("settings").collect()
         ensemble = folder.read_model("trees").stages[0] if stored.has_trees else None
-        return cls(Boosting(**json.loads(stored.settings)), FeatureSpace(tuple(stored.features), stored.gap), ensemble)
+        space = FeatureSpace(tuple(stored.features), stored.gap, stored.asDict().get("n_counts", 0))
+        return cls(Boosting(**json.loads(stored.settings)), space, ensemble)
 
     def save(self, folder: OutputFolder) -> None:
         """Store the ``trees``, and the ``settings`` with the order of the features."""
-        row = json.dumps(asdict(self.settings)), self.space.names, self.space.gap, self.ensemble is not None
-        schema = "settings string, features array<string>, gap double, has_trees boolean"
+        space = self.space
+        row = json.dumps(asdict(self.settings)), space.names, space.gap, space.n_counts, self.ensemble is not None
+        schema = "settings string, features array<string>, gap double, n_counts int, has_trees boolean"
         folder.write_table("settings", small_table(folder.spark, [row], schema))
         if self.ensemble is not None:
             folder.write_model("trees", PipelineModel([self.ensemble]))
@@ -55,17 +53,7 @@ class BoostedModel:
 
     def first(self, n_trees: int) -> "BoostedModel":
         """The model as it stood after an earlier round."""
-        if n_trees >= self.n_trees:
-            return self
-        # The constructor that takes trees and weights is public in the JVM but has no Python counterpart.
-        gateway, fitted = SparkContext._gateway, self.ensemble._java_obj
-        ml = gateway.jvm.org.apache.spark.ml
-        kinds = ml.regression.DecisionTreeRegressionModel, gateway.jvm.double
-        kept = [gateway.new_array(kind, n_trees) for kind in kinds]
-        for whole, part in zip((fitted.trees(), fitted.treeWeights()), kept, strict=True):
-            gateway.jvm.System.arraycopy(whole, 0, part, 0, n_trees)
-        shorter = ml.classification.GBTClassificationModel(fitted.uid(), *kept)
-        return replace(self, ensemble=GBTClassificationModel(shorter))
+        return self if n_trees >= self.n_trees else replace(self, ensemble=self._stored.first(n_trees))
 
     def with_score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability of label 1 as the column ``name``."""
@@ -74,30 +62,18 @@ class BoostedModel:
         scored = self._transform(rows, probabilityCol="_chances")
         return scored.select(*map(quoted, rows.columns), vector_to_array("_chances")[1].alias(name))
 
-    def staged_scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``(*keep, round_no, score)``: every row's probability after each round, from one pass through the trees."""
+    def tree_outputs(self, rows: DataFrame, label: str) -> DataFrame:
+        """``(label, outputs)``: what each tree adds to a row's margin, from one pass through the trees."""
+        label_sql = f"int({quoted(label)}) AS label"
         if self.ensemble is None:
-            return rows.selectExpr(*map(quoted, keep), "1 AS round_no", "0.5D AS score")
-        outputs = _leaf_outputs(self.ensemble)
-
-        @F.arrow_udf("array<double>")
-        def running_margins(leaves: pa.Array) -> pa.Array:
-            reached = np.asarray(leaves.flatten()).astype(int).reshape(len(leaves), len(outputs))
-            margins = outputs[np.arange(len(outputs)), reached].cumsum(axis=1)
-            return pa.FixedSizeListArray.from_arrays(margins.ravel(), len(outputs)).cast(pa.list_(pa.float64()))
-
-        margins = F.posexplode(running_margins(vector_to_array("_leaves"))).alias("_round", "_margin")
-        return (
-            self._transform(spread(rows), leafCol="_leaves")
-            .select(*map(quoted, keep), margins)
-            .selectExpr(*map(quoted, keep), "_round + 1 AS round_no", "1 / (1 + exp(-2 * _margin)) AS score")
-        )
+            return rows.selectExpr(label_sql, "array(0D) AS outputs")
+        reached = self._transform(spread(rows), leafCol="_leaves").withColumn("_leaves", vector_to_array("_leaves"))
+        trees = constant(self._stored.leaf_outputs(), "array<array<double>>")
+        return reached.selectExpr(label_sql, f"zip_with({trees}, _leaves, (tree, leaf) -> tree[int(leaf)]) AS outputs")
 
     def by_round(self, rows: DataFrame, label: str, measure: str) -> list[float | None]:
-        """The exact ``auc`` or ``logloss`` of these rows after each round; None where it is not defined."""
-        staged = self.staged_scores(rows, [label]).toDF("label", "round_no", "score")
-        figures = dict(_MEASURES[measure](staged, ["round_no"]).select("round_no", measure).collect())
-        return [figures.get(round_no) for round_no in range(1, self.n_trees + 1)]
+        """The exact, unweighted ``auc`` or ``logloss`` of these rows after each round; None where it is undefined."""
+        return {"auc": self._aucs, "logloss": self._loglosses}[measure](rows, label)
 
     def learning_curve(self, rows: DataFrame, label: str, measures: Sequence[str], best_round: int) -> DataFrame:
         """Each measure of the fitting and the ``held_out`` rows after every round, with ``is_best`` on one."""
@@ -119,17 +95,25 @@ class BoostedModel:
         rows = [(*pair, place) for place, pair in enumerate(ranked, 1)]
         return small_table(spark, rows, "name string, weight double, place int")
 
+    @cached_property
+    def _stored(self) -> StoredTrees:
+        return StoredTrees.of(self.ensemble)
+
+    def _aucs(self, rows: DataFrame, label: str) -> list[float | None]:
+        staged = StagedAuc({label: self.tree_outputs(rows, label)})
+        return [auc for band in bands(self.n_trees) for auc in staged.judge([label], band)[label]]
+
+    def _loglosses(self, rows: DataFrame, label: str) -> list[float | None]:
+        if rows.isEmpty():
+            return [None] * self.n_trees
+        if self.ensemble is None:
+            return [math.log(2)]
+        columns = f"double({quoted(label)}) AS _label", f"1D AS {self.ensemble.getWeightCol()}", "_features"
+        examples = self.space.with_vector(spread(rows), "_features").selectExpr(*columns)
+        # MLlib's loss is the deviance, which is twice the log-loss.
+        return [deviance / 2 for deviance in self.ensemble.evaluateEachIteration(examples)]
+
     def _transform(self, rows: DataFrame, **outputs: str) -> DataFrame:
         columns = {"featuresCol": "_features", "rawPredictionCol": "", "probabilityCol": "", "predictionCol": ""}
         params = {self.ensemble.getParam(name): value for name, value in (columns | outputs).items()}
-        return self.ensemble.transform(rows.withColumn("_features", self.space.as_vector()), params)
-
-
-def _leaf_outputs(ensemble: GBTClassificationModel) -> np.ndarray:
-    """``outputs[tree, leaf]``: what a leaf adds to the margin. The description lists the leaves in order of id."""
-    trees = re.split(r"\n\s*Tree \d+ \(weight (\S+)\):", ensemble.toDebugString)[1:]
-    leaves = [np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in trees[1::2]]
-    outputs = np.zeros((len(leaves), max(map(len, leaves))))
-    for own, weight, values in zip(outputs, trees[::2], leaves, strict=True):
-        own[: len(values)] = float(weight) * values
-    return outputs
+        return self.ensemble.transform(self.space.with_vector(rows, "_features"), params)

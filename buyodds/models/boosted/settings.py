@@ -1,11 +1,13 @@
 """What can be set for a boosted model."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassifier
 
+from buyodds.functions.literals import double
+
 # The most that a row adds to the second derivative of the log-loss.
 _ROW_CURVATURE = 0.25
 
@@ -17,7 +19,7 @@ class Boosting:
     A tree sees ``row_share`` of the rows, and each of its splits ``column_share`` of the features, cut into at most
     ``max_bins`` bins. A leaf needs enough rows to reach ``min_child_weight`` in second derivatives, which is four
     per unit. ``positive_weight`` weighs the rows labelled 1. The model ends at its best held-out ``stop_on`` once
-    ``patience`` further trees have not beaten it. The rows are dealt into ``shards`` tasks; see ``shard_count``.
+    ``patience`` further trees have not beaten it. The rows are dealt into ``shards`` tasks; see ``tree_shard_count``.
     """
 
     max_trees: int = 437
@@ -40,21 +42,29 @@ class Boosting:
         for name in ("max_trees", "max_depth", "patience", "min_child_weight", "positive_weight"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
+        # Settings are recognised by their JSON form, in which 3 and 3.0 differ.
+        for name in (field.name for field in fields(self) if field.type is float):
+            object.__setattr__(self, name, float(getattr(self, name)))
+
+    def params(self, n_trees: int) -> dict[str, object]:
+        """MLlib's parameters for the first ``n_trees`` trees."""
+        return {
+            "maxIter": n_trees,
+            "maxDepth": self.max_depth,
+            "stepSize": self.rate,
+            "subsamplingRate": self.row_share,
+            "featureSubsetStrategy": str(self.column_share),
+            "maxBins": self.max_bins,
+            "minInstancesPerNode": math.ceil(self.min_child_weight / _ROW_CURVATURE),
+            # A gain of rounding errors alone must not count as a split.
+            "minInfoGain": max(self.min_gain, 1e-12),
+            "seed": self.seed,
+        }
 
     def estimator(self, n_trees: int) -> GBTClassifier:
         """The booster for the first ``n_trees`` trees, on the columns ``_features``, ``_label`` and ``_weight``."""
-        return GBTClassifier(
-            featuresCol="_features",
-            labelCol="_label",
-            weightCol="_weight",
-            maxIter=n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.rate,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.column_share)),
-            maxBins=self.max_bins,
-            minInstancesPerNode=math.ceil(self.min_child_weight / _ROW_CURVATURE),
-            # A gain of rounding errors alone must not count as a split.
-            minInfoGain=max(self.min_gain, 1e-12),
-            seed=self.seed,
-        )
+        return GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", **self.params(n_trees))
+
+    def row_weight(self) -> str:
+        """SQL for the weight of a row with a ``_label``."""
+        return f"if(_label = 1, {double(self.positive_weight)}, 1D)"

@@ -5,38 +5,67 @@ trees, so the fit is repeated with twice as many until patience has run out with
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from buyodds.functions.literals import double, quoted
+from buyodds.functions.literals import quoted
 from buyodds.models.boosted.model import BoostedModel
 from buyodds.models.boosted.settings import Boosting
-from buyodds.models.shards import dealt, shard_count
-from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
+from buyodds.models.boosted.staged import StagedAuc, bands
+from buyodds.models.shards import FITS_AT_ONCE, dealt, tree_shard_count
+from buyodds.operators.vectors import FeatureSpace
+from buyodds.runtime import concurrently
 
 logger = logging.getLogger(__name__)
 
+Figures = Sequence[float | None]
+
 
 @dataclass(frozen=True)
 class BoostingRun:
-    """All the trees that were watched, and the round at which the model ends."""
+    """All the trees that were fitted, and the held-out ``stop_on`` figure after each round that was judged."""
+
+    fitted: BoostedModel
+    figures: Figures = ()
 
-    watched: BoostedModel
-    best_round: int
+    @property
+    def best_round(self) -> int:
+        """The round at which the model ends: the last one, unless rounds were judged."""
+        settings = self.fitted.settings
+        if not self.figures:
+            return self.fitted.n_trees
+        losses = [figure and -figure for figure in self.figures] if settings.stop_on == "auc" else self.figures
+        return best_round(losses, settings.patience)
+
+    @property
+    def has_stopped(self) -> bool:
+        """Whether patience ran out within the judged rounds."""
+        return self.best_round + self.fitted.settings.patience <= len(self.figures)
 
     @property
+    def needs_more_trees(self) -> bool:
+        """Whether the fit was too short to tell where the model ends."""
+        return not self.has_stopped and self.fitted.n_trees < self.fitted.settings.max_trees
+
+    @cached_property
     def model(self) -> BoostedModel:
         """The trees up to the best round."""
-        return self.watched.first(self.best_round)
+        return self.fitted.first(self.best_round)
+
+    @cached_property
+    def watched(self) -> BoostedModel:
+        """The trees up to the round at which patience ran out."""
+        return self.fitted.first(self.best_round + self.fitted.settings.patience)
 
     def learning_curve(self, rows: DataFrame, label: str, measures: Sequence[str] = ("auc", "logloss")) -> DataFrame:
         """The quality after every watched round."""
         return self.watched.learning_curve(rows, label, measures, self.best_round)
 
 
-def best_round(losses: Sequence[float | None], patience: int) -> int:
+def best_round(losses: Figures, patience: int) -> int:
     """The earliest round, from 1, with the lowest loss before ``patience`` rounds in a row fail to lower it."""
     best = 0
     for place, loss in enumerate(losses):
@@ -50,10 +79,11 @@ def best_round(losses: Sequence[float | None], patience: int) -> int:
 def fit_lengths(settings: Boosting, n_rows: int) -> Iterator[int]:
     """How many trees to try in turn. This decides how much work is repeated, never where the model ends.
 
-    More rows and a lower rate both delay overfitting, so a large table is fitted once, with all trees.
+    More rows and a lower rate both delay overfitting. A shorter fit is tried only if it would save over half of the
+    trees, so a large table is fitted once.
     """
     n_trees = settings.patience + 1 + int(0.3 * n_rows ** (1 / 3) / settings.rate)
-    while 1.5 * n_trees < settings.max_trees:
+    while settings.stop_on and 2 * n_trees < settings.max_trees:
         yield n_trees
         n_trees *= 2
     yield settings.max_trees
@@ -64,26 +94,57 @@ def fit_boosted(rows: DataFrame, key: str, label: str, space: FeatureSpace, sett
 
     The fitting rows are dealt by their unique ``key``, so the model does not depend on how they are stored.
     """
-    fitting, label_sql = rows.where("NOT held_out"), quoted(label)
+    return fit_each(rows, key, label, space, [settings])[0]
+
+
+def fit_each(
+    rows: DataFrame, key: str, label: str, space: FeatureSpace, options: Sequence[Boosting]
+) -> list[BoostingRun]:
+    """``fit_boosted`` for several settings side by side. They share one cached copy of the rows, and so its shards."""
+    if len({settings.shards for settings in options}) != 1:
+        raise ValueError("Name at least one model, and give all the same number of shards")
+    fitting = rows.where("NOT held_out")
     if not space.width or not (n_rows := fitting.count()):
-        return BoostingRun(BoostedModel(settings, space, None), 1)
-    weight = f"if({label_sql} = 1, {double(settings.positive_weight)}, 1D) AS _weight"
-    columns = [f"double({label_sql}) AS _label", weight, *VECTOR_COLUMNS]
-    with dealt(fitting, key, columns, shard_count(n_rows, settings.shards)) as shards:
-        examples = shards.withColumn("_features", space.as_vector())
-
-        def fit(n_trees: int) -> BoostedModel:
-            logger.info("Fitting %d trees to %d rows", n_trees, n_rows)
-            return BoostedModel(settings, space, settings.estimator(n_trees).fit(examples))
-
-        if settings.stop_on is None:
-            return BoostingRun(fit(settings.max_trees), settings.max_trees)
-        for n_trees in fit_lengths(settings, n_rows):
-            model = fit(n_trees)
-            figures = model.by_round(rows.where("held_out"), label, settings.stop_on)
-            losses = [figure and -figure for figure in figures] if settings.stop_on == "auc" else figures
-            best = best_round(losses, settings.patience)
-            if best + settings.patience <= n_trees:
+        return [BoostingRun(BoostedModel(settings, space, None)) for settings in options]
+    columns, shards = [f"double({quoted(label)}) AS _label", "_features"], tree_shard_count(n_rows, options[0].shards)
+    lengths = {settings: fit_lengths(settings, n_rows) for settings in options}
+    runs, unfinished = {}, list(lengths)
+    with dealt(space.with_vector(fitting, "_features"), key, columns, shards) as examples:
+        while unfinished:
+            models = _fit_side_by_side(examples, space, {settings: next(lengths[settings]) for settings in unfinished})
+            runs |= _judged(models, rows.where("held_out"), label)
+            unfinished = [settings for settings, run in runs.items() if run.needs_more_trees]
+    logger.info("The best rounds are %s", [runs[settings].best_round for settings in options])
+    return [runs[settings] for settings in options]
+
+
+def _fit_side_by_side(examples: DataFrame, space: FeatureSpace, lengths: Mapping[Boosting, int]) -> list[BoostedModel]:
+    logger.info("Fitting %s trees", list(lengths.values()))
+    options = list(lengths)
+    booster, weights, variants = options[0].estimator(1), [], []
+    for number, (settings, n_trees) in enumerate(lengths.items()):
+        weights.append(f"{settings.row_weight()} AS _weight_{number}")
+        params = settings.params(n_trees) | {"weightCol": f"_weight_{number}"}
+        variants.append({booster.getParam(name): value for name, value in params.items()})
+    fits = booster.fitMultiple(examples.selectExpr("*", *weights), variants)
+    ensembles = dict(concurrently(examples.sparkSession, *[partial(next, fits)] * len(options), at_once=FITS_AT_ONCE))
+    return [BoostedModel(settings, space, ensembles[number]) for number, settings in enumerate(options)]
+
+
+def _judged(models: Sequence[BoostedModel], held_out: DataFrame, label: str) -> dict[Boosting, BoostingRun]:
+    """Each model with its held-out figures. AUCs are taken band by band, for the models that have patience left."""
+    runs = {model.settings: BoostingRun(model) for model in models}
+    for model in models:
+        if model.settings.stop_on == "logloss":
+            runs[model.settings] = BoostingRun(model, model.by_round(held_out, label, "logloss"))
+    if watched := [settings for settings in runs if settings.stop_on == "auc"]:
+        staged = StagedAuc({settings: runs[settings].fitted.tree_outputs(held_out, label) for settings in watched})
+        for band in bands(max(model.n_trees for model in models)):
+            for settings, aucs in staged.judge(watched, band).items():
+                run = runs[settings]
+                runs[settings] = run = BoostingRun(run.fitted, [*run.figures, *aucs][: run.fitted.n_trees])
+                if run.has_stopped or len(run.figures) == run.fitted.n_trees:
+                    watched.remove(settings)
+            if not watched:
                 break
-        logger.info("The model ends at round %d", best)
-        return BoostingRun(model.first(best + settings.patience), best)
+    return runs

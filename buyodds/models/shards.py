@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from buyodds.functions.literals import quoted
 from buyodds.operators.partitions import pinned
 
+# Fits that share the dealt rows still cache a working copy each.
+FITS_AT_ONCE = 6
+
 
 def shard_count(n_rows: int, wanted: int = 0) -> int:
     """How many partitions to train on: as many as ``wanted``, such as the cluster's cores, or by default fewer.
@@ -21,6 +24,11 @@ def shard_count(n_rows: int, wanted: int = 0) -> int:
     return wanted or max(2, math.ceil(math.sqrt(n_rows) / 24))
 
 
+def tree_shard_count(n_rows: int, wanted: int = 0) -> int:
+    """``shard_count`` for trees, whose many short passes favour half as many shards by default."""
+    return shard_count(n_rows, wanted or math.ceil(shard_count(n_rows) / 2))
+
+
 def dealt(
     rows: DataFrame, key: str, columns: Sequence[str], shards: int, waves: int = 1
 ) -> AbstractContextManager[DataFrame]:

@@ -60,7 +60,8 @@ class Slices:
         return bucketed.selectExpr("* EXCEPT (_value, _bucket)", f"int(_bucket) AS {SLICE}")
 
 
-def _partition_by(columns: Sequence[str]) -> str:
+def partition_by(columns: Sequence[str]) -> str:
+    """A window's ``PARTITION BY`` clause, which is empty without columns."""
     return f"PARTITION BY {', '.join(map(quoted, columns))}" if columns else ""
 
 
@@ -72,7 +73,7 @@ def slice_offsets(
     This is the only step that sees a whole group, as at most ``slice_count`` rows.
     """
     totals = sliced.groupBy(*groups, SLICE).agg(*(F.expr(f"sum({name}) AS {name}_within") for name in measures))
-    group = _partition_by(groups)
+    group = partition_by(groups)
     so_far = f"{group} ORDER BY {SLICE} {'DESC' if descending else 'ASC'}"
     whole = f"{so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return totals.selectExpr(
@@ -97,7 +98,7 @@ def running_totals(
         *(f"{name}_before AS {name}" for name in measures),
         *(f"{name}_total AS _{name}_total" for name in measures),
     )
-    so_far = f"""{_partition_by([*groups, SLICE])}
+    so_far = f"""{partition_by([*groups, SLICE])}
                  ORDER BY _carried NULLS LAST, {quoted(order)} {"DESC" if descending else "ASC"}
                  ROWS UNBOUNDED PRECEDING"""
     return (
@@ -126,7 +127,7 @@ def values_at_ranks(sliced: DataFrame, groups: Sequence[str], order: str, ranks:
         .where("rank > n_before AND rank <= n_before + n_within")
         .selectExpr(*map(quoted, groups), SLICE, "rank_no", "rank - n_before AS rank")
     )
-    so_far = f"{_partition_by([*groups, SLICE, 'rank_no'])} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
+    so_far = f"{partition_by([*groups, SLICE, 'rank_no'])} ORDER BY {quoted(order)} ROWS UNBOUNDED PRECEDING"
     return (
         sliced.join(F.broadcast(wanted), [*groups, SLICE])
         .selectExpr("*", f"sum(n) OVER ({so_far}) AS reached")

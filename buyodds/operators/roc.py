@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buyodds.functions.literals import array, double, quoted
 from buyodds.functions.missing import is_finite, unsigned_zero
-from buyodds.operators.ranking import SLICE, Slices, running_totals
+from buyodds.operators.ranking import SLICE, Slices, partition_by, running_totals
 
 
 def pair_count(left: str, right: str) -> str:
@@ -86,6 +86,29 @@ def auc_ks(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return summarise_points(roc_points(counted_scores(rows, groups), groups), groups)
 
 
+def auc(rows: DataFrame, groups: Sequence[str] = (), slices: Slices | None = None) -> DataFrame:
+    """The exact ``auc`` alone, with ``positives`` and ``negatives``. Given ``slices`` of the score, it scans once.
+
+    No running total has to reach the rows: each slice counts the pairs won within it, and the slices' class sizes
+    give those won between them.
+    """
+
+    def combined(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        above = f"sum(pos) OVER ({partition_by(keys)} ORDER BY {order} DESC ROWS UNBOUNDED PRECEDING) - pos AS above"
+        totals = "sum(pos) AS pos", "sum(neg) AS neg", "sum(won + double(neg) * above) AS won"
+        return parts.selectExpr("*", above).groupBy(*keys).agg(*map(F.expr, totals))
+
+    counted = counted_scores(rows, groups)
+    ties = (slices or Slices.fit(counted, "score")).assign(_ties_merged(counted, groups))
+    by_slice = combined(ties.selectExpr("*", "0.5D * pos * neg AS won"), [*groups, SLICE], "score")
+    return combined(by_slice, groups, SLICE).selectExpr(
+        *map(quoted, groups),
+        "coalesce(pos, 0) AS positives",
+        "coalesce(neg, 0) AS negatives",
+        "try_divide(won, double(pos) * neg) AS auc",
+    )
+
+
 def sketched_auc_ks(rows: DataFrame, groups: Sequence[str] = (), quantiles: int = 1000) -> DataFrame:
     """AUC and KS from one scan that shuffles only sketches, each within ``1.2 / quantiles`` of the exact value.
 

@@ -51,7 +51,7 @@ class Layout:
 
     def space(self, gap: int = GAP, count_prefix: str = "") -> FeatureSpace:
         """The vectors with these features."""
-        return FeatureSpace((*self.attributes, *self.vocabulary.names(count_prefix)), gap)
+        return FeatureSpace((*self.attributes, *self.vocabulary.names(count_prefix)), gap, len(self.vocabulary))
 
 
 def distinct_users(users: DataFrame) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buyodds.functions.arrays import densified
 from buyodds.functions.literals import array, double, quoted
@@ -18,10 +19,14 @@ VECTOR_COLUMNS = ("indices", "vals")
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The features' names in vector order, and the value ``gap`` of every entry that a vector does not list."""
+    """The features' names in vector order, and the value ``gap`` of every entry that a vector does not list.
+
+    The last ``n_counts`` features are whole numbers, of which a row is expected to list few.
+    """
 
     names: tuple[str, ...]
     gap: float = SENTINEL
+    n_counts: int = 0
 
     @property
     def width(self) -> int:
@@ -36,9 +41,18 @@ class FeatureSpace:
             f"{array((finite_or(quoted(name), self.gap) for name in self.names), 'double')} AS vals",
         )
 
-    def as_vector(self) -> Column:
-        """The vector in the form that MLlib reads."""
-        return array_to_vector(F.expr(densified(*VECTOR_COLUMNS, self.width, double(self.gap))))
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the sparse vector that MLlib reads. Its size follows the listed entries, not the width.
+
+        MLlib takes an unlisted entry for zero. So counts are measured from the gap, which changes neither a tree's
+        splits nor a slope, and the other features are written out in full.
+        """
+        n_full, gap = self.width - self.n_counts, double(self.gap)
+        parted = rows.selectExpr("*", f"filter(indices, place -> place < {n_full}) AS _full")
+        full = densified("_full", "slice(vals, 1, size(_full))", n_full, gap)
+        counts = f"transform(slice(vals, size(_full) + 1, size(vals)), entry -> entry - {gap})"
+        places = f"concat(slice(sequence(0, {n_full}), 1, {n_full}), slice(indices, size(_full) + 1, size(indices)))"
+        return parted.withColumn(name, sparse_vector(self.width, places, f"concat({full}, {counts})")).drop("_full")
 
     def dense(self, batch: pa.RecordBatch) -> np.ndarray:
         """Inside a task, a batch of vectors as a matrix."""
@@ -48,6 +62,15 @@ class FeatureSpace:
         return result
 
 
+def sparse_vector(width: int, places: str, values: str) -> Column:
+    """An MLlib sparse vector from SQL for its ascending places and its values, built in the JVM.
+
+    No function constructs one, and no cast leads to it. But the JSON parser fills any type from its fields.
+    """
+    fields = f"named_struct('type', 0Y, 'size', {width}, 'indices', {places}, 'values', {values})"
+    return F.from_json(F.expr(f"to_json(struct({fields} AS v))"), StructType().add("v", VectorUDT()))["v"]
+
+
 def vector_entries(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, idx, val)`` per listed entry."""
     return rows.selectExpr(*map(quoted, keep), "inline(arrays_zip(indices, vals)) AS (idx, val)")

@@ -1,5 +1,6 @@
-"""Jobs that study and tune the boosted-tree model on the labelled users."""
+"""Jobs that study and tune the boosted-tree model on the labelled users. ``shards`` sets how many tasks train."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,14 @@ from buyodds.models.boosted.settings import Boosting
 from buyodds.models.boosted.training import fit_boosted
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans.user_inputs import SEED, TRAINING_TABLES, UserInputs, split_users
+from buyodds.runtime import small_table
 from buyodds.sources.outputs import OutputFolder
 
 MAX_TREES = Boosting.max_trees
 # Plain boosting on all rows and columns, stopped on log-loss.
 LOGLOSS_PRESET = Boosting(max_trees=300, stop_on="logloss", row_share=1.0, column_share=1.0, min_child_weight=1.0)
 DEPTH_AND_WEIGHT_GRID = {"max_depth": [3, 5], "positive_weight": [1, 3]}
+TRIAL_LOG = "trial_log"
 
 
 def _split_vectors(spark: SparkSession, data_dir: str, seed: int) -> tuple[DataFrame, FeatureSpace]:
@@ -31,11 +34,12 @@ def write_importances(folder: OutputFolder, model: BoostedModel) -> DataFrame:
 
 
 def boosted_learning_curve(
-    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES, shards: int = 0
 ) -> DataFrame:
     """AUC and log-loss of the fitting and the held-out users after every tree, until 30 trees bring no better AUC."""
     users, space = _split_vectors(spark, data_dir, seed)
-    return fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, seed=seed)).learning_curve(users, "flag")
+    run = fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, shards=shards, seed=seed))
+    return run.learning_curve(users, "flag")
 
 
 def boosted_logloss_scores(
@@ -44,10 +48,12 @@ def boosted_logloss_scores(
     output_dir: str | None = None,
     seed: int = SEED,
     max_trees: int = LOGLOSS_PRESET.max_trees,
+    shards: int = 0,
 ) -> DataFrame:
     """Score the labelled users with the preset that stops on held-out log-loss. Writes its ``learning_curve``."""
     users, space = _split_vectors(spark, data_dir, seed)
-    run = fit_boosted(users, "usrid", "flag", space, replace(LOGLOSS_PRESET, max_trees=max_trees, seed=seed))
+    settings = replace(LOGLOSS_PRESET, max_trees=max_trees, shards=shards, seed=seed)
+    run = fit_boosted(users, "usrid", "flag", space, settings)
     curve = run.learning_curve(users, "flag", ["logloss"])
     OutputFolder(spark, output_dir).write_table("learning_curve", curve.coalesce(1))
     scored = run.model.with_score(users, "rst")
@@ -55,50 +61,71 @@ def boosted_logloss_scores(
 
 
 def boosted_feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, max_trees: int = MAX_TREES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    max_trees: int = MAX_TREES,
+    shards: int = 0,
 ) -> DataFrame:
     """Rank all attributes and counts by their share of the model's gain. Writes ``feature_importance``."""
     users, space = _split_vectors(spark, data_dir, seed)
-    model = fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, seed=seed)).model
+    model = fit_boosted(users, "usrid", "flag", space, Boosting(max_trees, shards=shards, seed=seed)).model
     return write_importances(OutputFolder(spark, output_dir), model)
 
 
-def _sweep(spark: SparkSession, data_dir: str, base: Boosting, setting: str, values: list[float]) -> DataFrame:
-    users, space = _split_vectors(spark, data_dir, base.seed)
-    trials = tuning.holdout_trials(users, "usrid", "flag", space, tuning.candidates(base, {setting: values}))
+def boosted_parameter_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    setting: str = "positive_weight",
+    values: Sequence[float] = (0.1, 0.5, 3.0),
+    seed: int = SEED,
+    max_trees: int = MAX_TREES,
+    shards: int = 0,
+) -> DataFrame:
+    """The held-out AUC for several values of one setting, by default the weight of the buyers, all on one split.
+
+    ``setting`` is any field of ``Boosting``. Sweeping ``seed`` shows how much of a difference is chance.
+    """
+    options = tuning.candidates(Boosting(max_trees, shards=shards, seed=seed), {setting: values})
+    users, space = _split_vectors(spark, data_dir, seed)
+    trials = tuning.holdout_trials(users, "usrid", "flag", space, options)
     [(n_fit, n_held_out)] = users.selectExpr("count_if(NOT held_out)", "count_if(held_out)").collect()
     sizes = f"{n_fit}L AS n_fit", f"{n_held_out}L AS n_held_out"
     return tuning.trial_table(spark, trials, [setting]).selectExpr(setting, *sizes, "mean_auc AS auc", "is_best")
 
 
-def boosted_parameter_sweep(
-    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
-) -> DataFrame:
-    """The held-out AUC for three weights of the buyers, all on one split."""
-    return _sweep(spark, data_dir, Boosting(max_trees, seed=seed), "positive_weight", [0.1, 0.5, 3.0])
-
-
 def boosted_child_weight_sweep(
-    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES
+    spark: SparkSession, data_dir: str, seed: int = SEED, max_trees: int = MAX_TREES, shards: int = 0
 ) -> DataFrame:
     """The held-out AUC for least leaf weights from 1 to 5, to see how small a leaf may be before it fits noise."""
-    return _sweep(spark, data_dir, Boosting(max_trees, seed=seed), "min_child_weight", [1.0, 2.0, 3.0, 4.0, 5.0])
+    return boosted_parameter_sweep(spark, data_dir, "min_child_weight", (1, 2, 3, 4, 5), seed, max_trees, shards)
 
 
 def boosted_grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, max_trees: int = MAX_TREES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = SEED,
+    max_trees: int = MAX_TREES,
+    shards: int = 0,
 ) -> DataFrame:
     """Three-fold cross-validated AUC for each combination of tree depth and buyers' weight.
 
-    The best is refitted on all fitting users. It is written as ``model``, with its ``learning_curve`` and
+    Every trial is kept in the ``trial_log``, from which a stopped search resumes. The best combination is refitted on
+    all fitting users and written as ``model``, with its ``learning_curve`` on the held-out users and its
     ``feature_importance``.
     """
     users, space = _split_vectors(spark, data_dir, seed)
-    options = tuning.candidates(Boosting(max_trees, seed=seed), DEPTH_AND_WEIGHT_GRID)
-    run, trials = tuning.tune_and_fit(users, "usrid", "flag", space, options)
-    with OutputFolder(spark, output_dir).new_bundle("model") as folder:
-        run.model.save(folder)
-        write_importances(folder, run.model)
-        folder.write_table("learning_curve", run.learning_curve(users, "flag").coalesce(1))
+    options = tuning.candidates(Boosting(max_trees, shards=shards, seed=seed), DEPTH_AND_WEIGHT_GRID)
+    folder = OutputFolder(spark, output_dir)
+    run, trials = tuning.tune_and_fit(users, "usrid", "flag", space, options, folder.subfolder(TRIAL_LOG))
+    curve = small_table(spark, enumerate(run.figures, 1), "round_no int, held_out_auc double")
+    folder.write_bundle(
+        "model",
+        run.model.save,
+        lambda parts: write_importances(parts, run.model),
+        lambda parts: parts.write_table("learning_curve", curve.coalesce(1)),
+    )
     table = tuning.trial_table(spark, trials, list(DEPTH_AND_WEIGHT_GRID))
     return table.withColumn("positive_weight", table["positive_weight"].cast("int"))

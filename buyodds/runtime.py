@@ -3,8 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import Any
 
 import pyarrow as pa
@@ -67,3 +67,24 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def as_finished(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> Iterator[list]:
+    """Run Spark actions side by side, and each time yield the results that have come in since the last time.
+
+    Once an action is known to have failed, no other one starts. Its error is raised after the last results.
+    """
+    pool, errors = ThreadPoolExecutor(max_workers=at_once), []
+    try:
+        waiting = {pool.submit(inheritable_thread_target(spark)(action)) for action in actions}
+        while waiting:
+            done, waiting = wait(waiting, return_when=FIRST_COMPLETED)
+            errors += [future.exception() for future in done if future.exception()]
+            if errors:
+                waiting = {future for future in waiting if not future.cancel()}
+            if results := [future.result() for future in done if not future.exception()]:
+                yield results
+    finally:
+        pool.shutdown(cancel_futures=True)
+    if errors:
+        raise errors[0]

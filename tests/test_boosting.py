@@ -5,15 +5,15 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from buyodds.models.boosted import tuning
+from buyodds.models.boosted import staged, training, tuning
 from buyodds.models.boosted.model import BoostedModel
 from buyodds.models.boosted.settings import Boosting
-from buyodds.models.boosted.training import best_round, fit_boosted, fit_lengths
+from buyodds.models.boosted.training import best_round, fit_boosted, fit_each, fit_lengths
 from buyodds.models.logistic import sigmoid
 from buyodds.operators.sampling import with_folds
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import small_table
-from tests.support import frame, pairwise_auc, tuples
+from tests.support import frame, pairwise_auc, physical_plan, tuples
 
 SPACE = FeatureSpace(("a", "b", "rare", "constant"))
 UNSAMPLED = Boosting(row_share=1, column_share=1, max_depth=2, stop_on=None)
@@ -75,7 +75,7 @@ def test_the_earliest_best_round_holds_once_patience_has_run_out(losses, best):
 
 def test_fits_double_up_to_the_limit_and_a_large_table_is_fitted_once():
     lengths = [list(fit_lengths(Boosting(max_trees=700), n_rows)) for n_rows in (130, 10**6)]
-    assert lengths == [[106, 212, 424, 700], [700]]
+    assert lengths == [[106, 212, 700], [700]]
 
 
 @pytest.mark.parametrize(("stop_on", "best_of"), [("auc", np.argmax), ("logloss", np.argmin)])
@@ -117,6 +117,50 @@ def test_a_fold_is_scored_by_a_model_that_never_saw_it(rows):
     assert trial.aucs[1] == pytest.approx(pairwise_auc(own.y, own.score))
 
 
+def test_a_fold_neither_fits_nor_stops_the_model_that_scores_it(rows, monkeypatch):
+    fit, seen = tuning.SelfStoppingBooster._fit, []
+
+    def watched_fit(booster, examples):
+        model = fit(booster, examples)
+        seen.append((set(frame(examples.select("_key"))._key), model.getNumTrees))
+        return model
+
+    monkeypatch.setattr(tuning.SelfStoppingBooster, "_fit", watched_fit)
+    [trial] = tuning.cross_validate(rows, "id", "y", SPACE, [Boosting(max_depth=2, rate=0.3)])
+    folds = frame(with_folds(rows, "id", "y", tuning.FOLD_SEED))
+    assert {frozenset(keys) for keys, _ in seen} == {frozenset(folds.id[folds.fold != fold]) for fold in range(3)}
+    assert max(n_trees for _, n_trees in seen) < 50 and trial.mean_auc > 0.7
+
+
+def test_aucs_by_round_come_from_the_jvm_and_agree_with_each_shorter_model_across_bands(rows, monkeypatch):
+    monkeypatch.setattr(staged, "BAND_ROUNDS", 2)
+    model = fitted(rows, Boosting(max_trees=5, max_depth=3, rate=0.3, stop_on=None))
+    expected = [pairwise_auc(LABELS, scores(rows, model.first(n_trees))) for n_trees in range(1, 6)]
+    assert model.by_round(rows, "y", "auc") == pytest.approx(expected)
+    outputs = model.tree_outputs(rows.repartition(2), "y")
+    plans = physical_plan(outputs) + physical_plan(staged.StagedAuc({0: outputs}).margins([0], range(1, 3)))
+    assert "Python" not in plans and "Arrow" not in plans and "from_json(ArrayType" not in plans
+
+
+def test_a_sweep_deals_the_rows_once_and_equals_separate_fits(rows, monkeypatch):
+    base, dealt, deals = Boosting(max_trees=12, max_depth=2, rate=0.3, patience=2), training.dealt, []
+    options = [replace(base, seed=1), replace(base, positive_weight=3), replace(base, stop_on="logloss")]
+    alone = [fitted(rows, settings) for settings in options]
+    monkeypatch.setattr(staged, "BAND_ROUNDS", 5)
+    monkeypatch.setattr(training, "dealt", lambda *arguments: deals.append(1) or dealt(*arguments))
+    trials = tuning.holdout_trials(rows, "id", "y", SPACE, options)
+    expected = [pairwise_auc(LABELS[HELD_OUT], scores(rows, model)[HELD_OUT]) for model in alone]
+    assert [trial.mean_auc for trial in trials] == pytest.approx(expected) and len(set(expected)) == 3
+    assert len(deals) == 1
+
+
+def test_a_fit_that_proves_too_short_is_lengthened_without_changing_the_stop(rows, monkeypatch):
+    options = [Boosting(max_trees=12, max_depth=1, rate=0.3, patience=patience) for patience in (1, 4)]
+    at_once = [run.best_round for run in fit_each(rows, "id", "y", SPACE, options)]
+    monkeypatch.setattr(training, "fit_lengths", lambda settings, n_rows: iter([2, 6, 12]))
+    assert [run.best_round for run in fit_each(rows, "id", "y", SPACE, options)] == at_once
+
+
 def test_a_saved_model_keeps_its_settings_features_and_scores(spark, rows, folder):
     model = fitted(rows, replace(UNSAMPLED, max_trees=3)).first(2)
     model.save(folder)

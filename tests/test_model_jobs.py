@@ -8,6 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from buyodds.models.boosted import tuning
+from buyodds.models.boosted.model import BoostedModel
+from buyodds.models.search import trial_log
 from buyodds.plans import boosting, networks, order_risk, propensity, selection
 from tests.planted_tables import LABELLED_USERS, ORDERS, TEST_USERS
 from tests.support import frame, pairwise_auc, read_text_files, tuples
@@ -204,6 +207,30 @@ def test_grid_search_marks_the_best_mean(spark, planted_data, folder):
     assert folder.bundle("model").has("learning_curve")
 
 
+def test_grid_search_finishes_with_its_defaults(spark, small_data, folder):
+    grid = frame(boosting.boosted_grid_search(spark, small_data, folder.root))
+    assert set(zip(grid.max_depth, grid.positive_weight, strict=True)) == {(3, 1), (3, 3), (5, 1), (5, 3)}
+    assert grid.mean_auc.min() > 0.6 and grid.is_best.sum() == 1
+    assert BoostedModel.load(folder.bundle("model")).settings.max_trees == 437
+    stored = frame(trial_log(spark, folder.subfolder(boosting.TRIAL_LOG)).read("trials"))
+    assert sorted(stored.auc) == sorted(np.concatenate(grid.fold_aucs))
+
+
+def test_tuned_job_finishes_with_its_defaults(spark, tiny_data, folder):
+    scores = frame(propensity.tuned_boosted_job(spark, tiny_data, folder.root))
+    trials = frame(folder.bundle(propensity.RUN).read_table("trials"))
+    assert len(trials) == 4 and set(scores.cv_auc) == {trials.mean_auc.max()} and scores.rst.between(0, 1).all()
+
+
+def test_a_tuned_job_that_stopped_after_its_search_does_not_search_again(spark, planted_data, folder, monkeypatch):
+    grid = {"positive_weight": [1, 3], "max_trees": [2]}
+    with monkeypatch.context() as broken, pytest.raises(NameError):
+        broken.delattr(tuning, "fit_boosted")
+        propensity.tuned_boosted_job(spark, planted_data, folder.root, grid=grid)
+    monkeypatch.setattr(tuning.SelfStoppingBooster, "_fit", None)
+    checked_scores(propensity.tuned_boosted_job(spark, planted_data, folder.root, grid=grid), folder, least_auc=0.7)
+
+
 def test_epoch_curve_falls(spark, planted_data):
     curve = frame(networks.perceptron_epoch_curve(spark, planted_data)).set_index("epoch").sort_index()
     assert curve.index.tolist() == list(range(1, 9)) and set(curve.n_fit + curve.n_held_out) == {LABELLED_USERS}
