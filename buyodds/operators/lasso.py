@@ -1,13 +1,42 @@
-"""Ranking features by their coefficients in an L1-penalised linear fit."""
+"""Ranking features by their coefficients in an L1-penalised linear fit.
+
+With a free intercept and standardised features, the coefficients minimise half the mean squared error plus
+``penalty`` times their absolute sum. A narrow table is fitted from its moments, which take one scan. A wide, sparse
+one is fitted by MLlib, which scans it many times but never forms a matrix of all pairs of features.
+"""
+
+import math
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from buyodds.functions.literals import quoted
 from buyodds.operators.moments import Moments
+from buyodds.operators.scaled import ScaledVectors
+from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace, sparse_vector, vector_entries
 from buyodds.runtime import small_table
 
+PENALTY = 0.001
+MAX_ITERATIONS = 100_000
 _RANKINGS = {"signed": float, "absolute": abs}
 _TOLERANCE = 1e-9
+# How far a fit on the rows may be from the conditions of an optimum, for a label with a spread of at most 1.
+_OPTIMALITY_GAP = 2e-5
+# MLlib stops when the loss falls by less than this, which does not always mean that the gap is closed.
+_SOLVER_TOLERANCES = (1e-8, 1e-12)
+
+
+class Term(NamedTuple):
+    """A feature's mean, its population standard deviation, and its coefficient once standardised."""
+
+    feature: str
+    centre: float
+    spread: float
+    coefficient: float
 
 
 def _coefficients(correlation: np.ndarray, pull: np.ndarray, alpha: float, max_iterations: int) -> np.ndarray:
@@ -26,29 +55,82 @@ def _coefficients(correlation: np.ndarray, pull: np.ndarray, alpha: float, max_i
     raise ArithmeticError(f"The Lasso fit did not converge in {max_iterations} iterations")
 
 
+def lasso_of_moments(
+    moments: Moments, label: str, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> list[Term]:
+    """Fit ``label`` on the other columns. The loss depends on the rows only through their moments."""
+    features = moments.only([name for name in moments.names if name != label])
+    with_label = moments.correlations_with(label)
+    pull = np.array([with_label[name] for name in features.names]) * moments.only([label]).spread
+    coefficients = _coefficients(features.correlation, pull, penalty, max_iterations)
+    return _terms(features.names, features.mean, features.spread, coefficients)
+
+
+def lasso_of_vectors(
+    vectors: DataFrame, space: FeatureSpace, label: str, penalty: float = PENALTY, max_iterations: int = MAX_ITERATIONS
+) -> list[Term]:
+    """Fit a ``label`` without gaps on the sparse vectors of a stored or checkpointed table.
+
+    A task holds a few numbers per feature. One more scan confirms that the result is an optimum, or fails.
+    """
+    labelled = vectors.selectExpr(f"double({quoted(label)}) AS label", *VECTOR_COLUMNS)
+    scaled, coefficients = ScaledVectors.of(labelled, space, ["label"]), np.zeros(space.width)
+    [(label_spread,)] = scaled.rows.selectExpr("if(min(label) < max(label), stddev_pop(label), 0D)").collect()
+    if label_spread and scaled.spread.any():
+        coefficients = _fit_rows(scaled, penalty, max_iterations, _OPTIMALITY_GAP * max(label_spread, 1))
+    return _terms(space.names, *scaled.raw_statistics(), scaled.by_feature(coefficients))
+
+
+def _fit_rows(scaled: ScaledVectors, penalty: float, max_iterations: int, allowed_gap: float) -> np.ndarray:
+    examples = scaled.rows.withColumn("features", sparse_vector(len(scaled.spread), *VECTOR_COLUMNS))
+    # MLlib standardises by the sample's standard deviation, not the population's.
+    strength = penalty * math.sqrt(1 - 1 / scaled.n_rows)
+    solver = LinearRegression(regParam=strength, elasticNetParam=1, solver="l-bfgs", maxIter=max_iterations)
+    for tolerance in _SOLVER_TOLERANCES:
+        model = solver.setTol(tolerance).fit(examples)
+        coefficients = model.coefficients.toArray() * scaled.spread
+        if (gap := _optimality_gap(scaled, model.transform(examples), coefficients, penalty)) <= allowed_gap:
+            return coefficients
+    raise ArithmeticError(f"The Lasso fit did not converge in {max_iterations} iterations; it is off by {gap:.1e}")
+
+
+def _optimality_gap(scaled: ScaledVectors, predicted: DataFrame, coefficients: np.ndarray, penalty: float) -> float:
+    """At an optimum, a feature's covariance with the residual is the signed penalty, or within it if it is unused."""
+    residuals, products = predicted.selectExpr("label - prediction AS residual", *VECTOR_COLUMNS), 0 * coefficients
+    sums = vector_entries(residuals, ["residual"]).groupBy("idx").agg(F.expr("sum(val * residual)"))
+    for place, total in sums.collect():
+        products[place] = total / scaled.n_rows
+    covariance = products - scaled.mean * residuals.selectExpr("avg(residual)").first()[0]
+    pull = np.divide(covariance, scaled.spread, out=np.zeros_like(covariance), where=scaled.spread > 0)
+    return np.where(coefficients == 0, np.abs(pull) - penalty, np.abs(pull - penalty * np.sign(coefficients))).max()
+
+
+def _terms(names: Iterable[str], *figures: np.ndarray) -> list[Term]:
+    return [Term(*term) for term in zip(names, *((own + 0.0).tolist() for own in figures), strict=True)]
+
+
+def ranked(terms: Iterable[Term], rank_by: str = "signed") -> list[Term]:
+    """The largest coefficients first, ties by name. Strong negative ones are last if ``signed``, else first."""
+    if rank_by not in _RANKINGS:
+        raise ValueError(f"Unknown ranking {rank_by!r}; choose from {', '.join(_RANKINGS)}")
+    return sorted(terms, key=lambda term: (-_RANKINGS[rank_by](term.coefficient), term.feature))
+
+
+def ranking_table(spark: SparkSession, terms: Iterable[Term], n_features: int, rank_by: str = "signed") -> DataFrame:
+    """``(feature, centre, spread, coefficient, place, kept)``, where the first ``n_features`` places are kept."""
+    rows = [(*term, place, place <= n_features) for place, term in enumerate(ranked(terms, rank_by), 1)]
+    schema = "feature string, centre double, spread double, coefficient double, place int, kept boolean"
+    return small_table(spark, rows, schema)
+
+
 def lasso_report(
     spark: SparkSession,
     moments: Moments,
     label: str,
     n_features: int = 100,
-    alpha: float = 0.001,
+    alpha: float = PENALTY,
     rank_by: str = "signed",
-    max_iterations: int = 100_000,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Fit ``label`` on the other, standardised columns and keep the ``n_features`` largest coefficients.
-
-    Gives ``(feature, centre, spread, coefficient, place, kept)``; ties go by name. Ranking by ``signed`` value
-    puts strong negative predictors last, by ``absolute`` value first. The loss depends on the rows only through
-    their moments, so iterating costs no further scan.
-    """
-    if rank_by not in _RANKINGS:
-        raise ValueError(f"Unknown ranking {rank_by!r}; choose from {', '.join(_RANKINGS)}")
-    features = moments.only([name for name in moments.names if name != label])
-    with_label = moments.correlations_with(label)
-    pull = np.array([with_label[name] for name in features.names]) * moments.only([label]).spread
-    coefficients = _coefficients(features.correlation, pull, alpha, max_iterations)
-    fitted = zip(features.names, features.mean.tolist(), features.spread.tolist(), coefficients.tolist(), strict=True)
-    ranked = sorted(fitted, key=lambda row: (-_RANKINGS[rank_by](row[-1]), row[0]))
-    rows = [(*row, place, place <= n_features) for place, row in enumerate(ranked, 1)]
-    schema = "feature string, centre double, spread double, coefficient double, place int, kept boolean"
-    return small_table(spark, rows, schema)
+    """The ``ranking_table`` of a fit with the penalty ``alpha`` to a table's moments."""
+    return ranking_table(spark, lasso_of_moments(moments, label, alpha, max_iterations), n_features, rank_by)

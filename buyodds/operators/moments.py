@@ -1,4 +1,4 @@
-"""Means, spreads and correlations of all features from a single scan."""
+"""Means, spreads and correlations of all features: from a single scan, or in tiles for sparse and wide tables."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -7,10 +7,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from buyodds.functions.literals import quoted
+from buyodds.functions.missing import is_finite
 from buyodds.operators.columns import select_columns
+from buyodds.operators.gram import TILE, gram_matrix
 from buyodds.operators.partitions import reduce_partitions
+from buyodds.operators.scaled import ScaledVectors, with_columns_as_entries
 from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
-from buyodds.runtime import parallelism
+from buyodds.runtime import checkpoint, parallelism
 
 
 def _summarise(values: np.ndarray) -> dict:
@@ -57,23 +61,46 @@ class Moments:
     mean: np.ndarray
     spread: np.ndarray
     correlation: np.ndarray
+    n_rows: int = 0
 
     @classmethod
-    def of_vectors(cls, rows: DataFrame, space: FeatureSpace, extra: Sequence[str] = ()) -> "Moments":
-        """Scan feature vectors, along with some ``extra`` numeric columns without gaps, such as a label."""
+    def of_vectors(cls, rows: DataFrame, space: FeatureSpace, extra: Sequence[str] = (), tile: int = TILE) -> "Moments":
+        """Scan feature vectors, along with some ``extra`` numeric columns without gaps, such as a label.
+
+        A task sums at most ``tile`` by ``tile`` products. Only the result holds a number for every pair of columns.
+        """
+        names, tasks = (*space.names, *extra), parallelism(rows.sparkSession)
+        if space.n_counts or len(names) > tile:
+            vectors = checkpoint(with_columns_as_entries(rows, space, extra))
+            return cls._of_scaled(names, ScaledVectors.of(vectors, FeatureSpace(names, space.gap)), tile)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             for batch in batches:
                 yield _summarise(np.column_stack([space.dense(batch), *(batch[name].to_numpy() for name in extra)]))
 
-        names, tasks = (*space.names, *extra), parallelism(rows.sparkSession)
-        needed = select_columns(rows, [*VECTOR_COLUMNS, *extra])
-        if (totals := reduce_partitions(needed.coalesce(tasks), tasks, summarise, _merge)) is None:
+        needed = select_columns(rows, [*VECTOR_COLUMNS, *extra]).coalesce(tasks)
+        if (totals := reduce_partitions(needed, tasks, summarise, _merge, 8 * (len(names) + 2) ** 2)) is None:
             return cls(names, np.zeros(len(names)), np.zeros(len(names)), np.zeros((len(names), len(names))))
         length = np.sqrt(totals["scatter"].diagonal())
         scale = np.divide(1, length, out=np.zeros_like(length), where=length > 0)
         mean, spread = np.ldexp([totals["low"] + totals["offset"], length / np.sqrt(totals["n"])], totals["exponent"])
-        return cls(names, mean, spread, totals["scatter"] * np.outer(scale, scale))
+        return cls(names, mean, spread, totals["scatter"] * np.outer(scale, scale), totals["n"])
+
+    @classmethod
+    def _of_scaled(cls, names: tuple[str, ...], scaled: ScaledVectors, tile: int) -> "Moments":
+        """The matrix may take gigabytes, so it is centred and scaled in place, a row at a time."""
+        mean, n_rows = scaled.by_feature(scaled.mean), scaled.n_rows
+        matrix = gram_matrix(scaled.in_feature_order(), len(names), tile)
+        length = np.sqrt(np.maximum(matrix.diagonal() - n_rows * mean**2, 0))
+        scale = np.divide(1, length, out=np.zeros_like(length), where=length > 0)
+        for place, products in enumerate(matrix):
+            products[:] = (products - n_rows * (mean[place] * mean)) * (scale[place] * scale)
+        return cls(names, *scaled.raw_statistics(), matrix, n_rows)
+
+    @classmethod
+    def of_labelled(cls, rows: DataFrame, names: Sequence[str], label: str) -> "Moments":
+        """``of_columns`` for some features and their label, over the rows in which the label is finite."""
+        return cls.of_columns(rows.where(is_finite(f"double({quoted(label)})")), [*names, label])
 
     @classmethod
     def of_columns(cls, rows: DataFrame, names: Sequence[str]) -> "Moments":
@@ -90,7 +117,8 @@ class Moments:
         """The moments of some of the columns, without another scan."""
         place_of = {name: place for place, name in enumerate(self.names)}
         places = [place_of[name] for name in names]
-        return Moments(tuple(names), self.mean[places], self.spread[places], self.correlation[np.ix_(places, places)])
+        correlation = self.correlation[np.ix_(places, places)]
+        return Moments(tuple(names), self.mean[places], self.spread[places], correlation, self.n_rows)
 
     def correlations_with(self, name: str) -> dict[str, float]:
         """Every column's Pearson correlation with one of them."""

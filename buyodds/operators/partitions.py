@@ -1,7 +1,8 @@
 """Aggregates whose state is a matrix: NumPy summarises each partition and Spark shuffles the summaries together.
 
 Executors merge by levels and in partition order, so no task receives more than ``FAN_IN`` summaries, the caller
-receives one, and rounding is the same in every run. Summaries must consist of built-in types and NumPy arrays.
+receives one or a few megabytes of small ones, and rounding is the same in every run. Summaries must consist of
+built-in types and NumPy arrays.
 """
 
 import math
@@ -21,6 +22,7 @@ Summary = TypeVar("Summary")
 Batches = Iterator[pa.RecordBatch]
 
 FAN_IN = 32
+_DIRECT_BYTES = 4 << 20
 _SCHEMA = "part bigint, size bigint, packed binary"
 
 
@@ -38,8 +40,12 @@ def reduce_partitions(
     partitions: int,
     summarise: Callable[[Batches], Iterator[Summary]],
     merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: float = math.inf,
 ) -> Summary | None:
-    """Merge all that ``summarise`` yields for the at most ``partitions`` partitions of ``rows``; None if nothing."""
+    """Merge all that ``summarise`` yields for the at most ``partitions`` partitions of ``rows``; None if nothing.
+
+    Knowing the size of a summary saves the last shuffle when they are few and small.
+    """
 
     def summarise_partition(batches: Batches) -> Batches:
         summaries = iter(summarise(batch for batch in batches if batch.num_rows))
@@ -51,7 +57,7 @@ def reduce_partitions(
         return pa.table(_pack(parts[0]["parent"], reduce(merge, map(_unpack, parts))))
 
     level = rows.mapInArrow(summarise_partition, _SCHEMA)
-    while partitions > 1:
+    while partitions > 1 and partitions * summary_bytes > _DIRECT_BYTES:
         partitions = math.ceil(partitions / FAN_IN)
         grouped = level.selectExpr("*", f"part div {FAN_IN} AS parent").repartition(partitions, "parent")
         level = grouped.groupBy("parent").applyInArrow(merge_group, _SCHEMA)

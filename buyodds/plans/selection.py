@@ -4,22 +4,24 @@ A filter returns a report with one row per feature. Given an ``output_dir``, it
 as ``selected_features``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import NumericType
 
 from buyodds.operators import selection
-from buyodds.operators.collinearity import stepwise_report, vif_report
+from buyodds.operators.collinearity import VIF_LIMIT, stepwise_report, vif_report
 from buyodds.operators.columns import columns_of_type, pack_columns, prefix_columns, select_columns
 from buyodds.operators.events import Vocabulary
-from buyodds.operators.lasso import lasso_report
+from buyodds.operators.lasso import MAX_ITERATIONS, PENALTY, lasso_of_moments, lasso_of_vectors, ranking_table
 from buyodds.operators.moments import Moments
 from buyodds.operators.sampling import rows_of_classes
-from buyodds.operators.selection import in_ranked_order, without_dropped
+from buyodds.operators.screening import Limits, Verdict, kept_features, screen, verdict_table
+from buyodds.operators.selection import MIN_CORRELATION, in_ranked_order, without_dropped
 from buyodds.operators.users import COUNT_PREFIX, SIDES, Layout, both_sides, wide_features
 from buyodds.operators.vectors import VECTOR_COLUMNS
 from buyodds.plans.user_inputs import TRAINING_TABLES, UserInputs
-from buyodds.runtime import checkpoint
+from buyodds.runtime import checkpoint, small_table
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table
 
@@ -39,67 +41,191 @@ def drop_constant_columns(spark: SparkSession, data_dir: str, output_dir: str |
     return _deliver(report, output_dir, lambda verdicts: without_dropped(orders, verdicts))
 
 
-def pearson_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pearson_filter(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_correlation: float = MIN_CORRELATION
+) -> DataFrame:
     """Find the order features that have next to no correlation with paying late."""
     orders = read_table(spark, data_dir, "order_features")
-    report = selection.pearson_report(rows_of_classes(orders, "label"), columns_of_type(orders, "double"), "label")
+    features = columns_of_type(orders, "double")
+    report = selection.pearson_report(rows_of_classes(orders, "label"), features, "label", min_correlation)
     return _deliver(report, output_dir, lambda verdicts: without_dropped(orders, verdicts))
 
 
-def pearson_significance_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the order features whose correlation with defaulting is significant at the 5% level."""
+def pearson_significance_filter(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_correlation: float | None = MIN_CORRELATION,
+    max_p_value: float = 0.05,
+) -> DataFrame:
+    """Keep the order features whose correlation with defaulting is significant, by default at the 5% level."""
     orders = read_table(spark, data_dir, "order_features")
-    features = columns_of_type(orders, "double")
-    report = selection.pearson_report(rows_of_classes(orders, "target"), features, "target", max_p_value=0.05)
+    labelled, features = rows_of_classes(orders, "target"), columns_of_type(orders, "double")
+    report = selection.pearson_report(labelled, features, "target", min_correlation, max_p_value)
     return _deliver(report, output_dir, lambda verdicts: without_dropped(orders, verdicts))
 
 
-def vif_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "all") -> DataFrame:
+def vif_filter(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    mode: str = "all",
+    max_vif: float = VIF_LIMIT,
+    prefixes: Sequence[str] = ("paid_", "als_"),
+    suffixes: Sequence[str] = ("_total", "_fee"),
+    substrings: Sequence[str] = ("amount",),
+) -> DataFrame:
     """Each order feature's variance inflation, and its fate under four ways of picking those that may go.
 
     ``mode`` says which of them shapes the written table: ``all``, ``prefix``, ``suffix`` or ``contains``.
     """
-    patterns = {"all": (), "prefix": ("paid_", "als_"), "suffix": ("_total", "_fee"), "contains": ("amount",)}
+    patterns = {"all": (), "prefix": prefixes, "suffix": suffixes, "contains": substrings}
     if mode not in patterns:
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(patterns)}")
     orders = read_table(spark, data_dir, "order_features")
     moments = Moments.of_columns(orders, columns_of_type(orders, "double"))
-    report = vif_report(spark, moments, {f"kept_{name}": (name, picked) for name, picked in patterns.items()})
+    report = vif_report(spark, moments, {f"kept_{name}": (name, picked) for name, picked in patterns.items()}, max_vif)
     return _deliver(report, output_dir, lambda verdicts: without_dropped(orders, verdicts, f"kept_{mode}"))
 
 
-def stepwise_vif_elimination(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stepwise_vif_elimination(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_vif: float = VIF_LIMIT
+) -> DataFrame:
     """Remove collinear order features one at a time, so that one of each dependent group survives."""
     orders = read_table(spark, data_dir, "order_features")
-    report = stepwise_report(spark, Moments.of_columns(orders, columns_of_type(orders, "double")))
+    report = stepwise_report(spark, Moments.of_columns(orders, columns_of_type(orders, "double")), max_vif)
     return _deliver(report, output_dir, lambda verdicts: without_dropped(orders, verdicts, "dropped_in IS NULL"))
 
 
-def lasso_select(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the ten order features with the largest signed Lasso coefficients for paying late."""
+def lasso_select(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_features: int = 10,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+    rank_by: str = "signed",
+) -> DataFrame:
+    """Keep the order features, by default ten, with the largest Lasso coefficients for paying late."""
     orders = read_table(spark, data_dir, "order_features")
     moments = Moments.of_columns(rows_of_classes(orders, "label"), [*columns_of_type(orders, "double"), "label"])
-    report = lasso_report(spark, moments, "label", n_features=10)
+    report = ranking_table(spark, lasso_of_moments(moments, "label", penalty, max_iterations), max_features, rank_by)
     return _deliver(report, output_dir, lambda ranks: in_ranked_order(orders, ranks, ["order_id", "label", "target"]))
 
 
-def _wide_users(inputs: UserInputs) -> DataFrame:
+def _users_with(inputs: UserInputs, features: Sequence[str]) -> DataFrame:
+    """The labelled users with a column for each of these features, and for no other of the possibly thousands."""
+    inputs.layout = Layout.of_names(features)
     return wide_features(inputs.counted("train"), inputs.layout)
 
 
-def user_feature_vif(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _kept_users(inputs: UserInputs, report: DataFrame) -> DataFrame:
+    kept = {row.feature for row in report.where("kept").collect()}
+    return _users_with(inputs, [name for name in inputs.space().names if name in kept])
+
+
+def user_feature_vif(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_vif: float = VIF_LIMIT
+) -> DataFrame:
     """Variance inflation across the user table, where the three levels overlap. Only counts may be dropped."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     moments = Moments.of_vectors(inputs.vectors("train"), inputs.space())
-    report = vif_report(spark, moments, {"kept": ("prefix", ["l1_", "l2_", "l3_"])})
-    return _deliver(report, output_dir, lambda verdicts: without_dropped(_wide_users(inputs), verdicts))
+    report = vif_report(spark, moments, {"kept": ("prefix", ["l1_", "l2_", "l3_"])}, max_vif)
+    return _deliver(report, output_dir, lambda verdicts: _kept_users(inputs, verdicts))
+
+
+def lasso_select_user_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_features: int = 100,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+    rank_by: str = "signed",
+    max_matrix_width: int = 4096,
+) -> DataFrame:
+    """Keep the attributes and counts, by default 100, with the largest Lasso coefficients for buying.
+
+    Up to ``max_matrix_width`` features are fitted from their correlation matrix, which takes few scans. More are
+    fitted on the sparse rows, which takes little memory. Both ways solve the same problem.
+    """
+    inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
+    users, space = inputs.vectors("train"), inputs.space()
+    if space.width <= max_matrix_width:
+        terms = lasso_of_moments(Moments.of_vectors(users, space, ["flag"]), "flag", penalty, max_iterations)
+    else:
+        terms = lasso_of_vectors(checkpoint(users), space, "flag", penalty, max_iterations)
+    report, keys = ranking_table(spark, terms, max_features, rank_by), ["usrid", "flag"]
+    return _deliver(report, output_dir, lambda ranks: in_ranked_order(_kept_users(inputs, ranks), ranks, keys))
 
 
-def lasso_select_user_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the 100 attributes and counts with the largest signed Lasso coefficients for buying."""
+def lasso_scorecard(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
+    """The few attributes and counts that survive a strong Lasso penalty, as a linear score that a person can read.
+
+    A user's score is the share of buyers plus, for each row, ``slope`` times the feature's distance from its
+    ``centre``. The fit runs on the sparse rows, so its memory does not grow with the square of the vocabulary.
+    """
+    inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
+    terms = lasso_of_vectors(checkpoint(inputs.vectors("train")), inputs.space(), "flag", penalty)
+    used = ranking_table(spark, terms, len(terms), "absolute").where("coefficient != 0")
+    return used.selectExpr("place", "feature", "centre", "coefficient / spread AS slope", "coefficient")
+
+
+def _publish_selection(
+    folder: OutputFolder, verdicts: Sequence[Verdict], rows: DataFrame, others: Sequence[str]
+) -> DataFrame:
+    kept, report = kept_features(verdicts), verdict_table(folder.spark, verdicts)
+    names = small_table(folder.spark, enumerate(kept, 1), "place int, feature string")
+    folder.write_bundle(
+        "selection",
+        lambda parts: parts.write_table("selected_features", select_columns(rows, [*kept, *others])),
+        lambda parts: parts.write_table("kept_columns", names.coalesce(1)),
+        lambda parts: parts.write_table("verdicts", report.coalesce(1)),
+    )
+    return report
+
+
+def select_features(
+    rows: DataFrame, label: str, passed_through: Sequence[str], output_dir: str | None, limits: Limits
+) -> DataFrame:
+    """Judge all other numeric columns of any table by ``limits``, and return each one's verdict with its figures.
+
+    For the statistics, null, NaN and infinity read as the sentinel, and rows without a finite label do not count. The
+    bundle ``selection`` holds the ``verdicts``, the list of ``kept_columns``, and all rows as ``selected_features``:
+    the kept features by place, then the columns passed through, then the label.
+    """
+    spark, others = rows.sparkSession, [*(name for name in passed_through if name != label), label]
+    if absent := [name for name in others if name not in rows.columns]:
+        raise ValueError(f"The table has no column {', '.join(absent)}")
+    numeric = (field.name for field in rows.schema if isinstance(field.dataType, NumericType))
+    moments = Moments.of_labelled(rows, [name for name in numeric if name not in others], label)
+    return _publish_selection(OutputFolder(spark, output_dir), screen(spark, moments, label, limits), rows, others)
+
+
+def feature_selection_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_correlation: float | None = MIN_CORRELATION,
+    max_p_value: float | None = 0.05,
+    max_vif: float | None = 5.0,
+    vif_mode: str = "all",
+    vif_patterns: Sequence[str] = (),
+    max_features: int | None = 20,
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """Select among the users' attributes and counts by correlation, significance, collinearity and the Lasso.
+
+    This is ``select_features`` on the user table, which stays sparse until only the kept features are left.
+    """
+    limits = Limits(
+        min_correlation, max_p_value, max_vif, vif_mode, vif_patterns, max_features, penalty, max_iterations
+    )
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
-    report = lasso_report(spark, Moments.of_vectors(inputs.vectors("train"), inputs.space(), ["flag"]), "flag")
-    return _deliver(report, output_dir, lambda ranks: in_ranked_order(_wide_users(inputs), ranks, ["usrid", "flag"]))
+    verdicts = screen(spark, Moments.of_vectors(inputs.vectors("train"), inputs.space(), ["flag"]), "flag", limits)
+    users = _users_with(inputs, kept_features(verdicts))
+    return _publish_selection(OutputFolder(spark, output_dir), verdicts, users, ["usrid", "flag"])
 
 
 def _screened_counts(inputs: UserInputs) -> DataFrame:
