@@ -117,6 +117,11 @@ class Network:
         rows = table.where(f"tensor_name IN ({names})").limit(MAX_STORED_ROWS + 1).toArrow().to_pylist()
         if len(rows) > MAX_STORED_ROWS:
             raise ValueError(f"Stored tensors are misshapen: they have over {MAX_STORED_ROWS} rows")
+        return cls.from_rows(rows, architecture, tabular_width)
+
+    @classmethod
+    def from_rows(cls, rows: list[dict], architecture: Architecture = SEQUENCE, tabular_width: int = 0) -> "Network":
+        """``from_table`` for rows that are already at hand."""
         stored = defaultdict(list)
         for row in rows:
             stored[row["tensor_name"]].append((row["row_no"], row["weights"]))

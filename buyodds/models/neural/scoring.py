@@ -1,15 +1,25 @@
 """Running a network, or any model that a caller supplies, over a table in batches."""
 
+import posixpath
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import SparkFiles
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from buyodds.functions.arrays import densified
 from buyodds.functions.event_codes import LEVEL_COLUMNS
+from buyodds.functions.literals import double
 from buyodds.models.batches import batch_scores
 from buyodds.models.neural.network import Architecture, Network
+from buyodds.operators.sequences import SEQUENCE_LENGTH
 from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
+from buyodds.runtime import new_folder
+from buyodds.sources import storage
 
 SuppliedModel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -43,9 +53,36 @@ def supplied_model_score(model: SuppliedModel, space: FeatureSpace, batch_size:
     """The second of the two scores per user that ``model(l1, l2, l3, tabular)`` returns for a batch of matrices."""
 
     def score(batch: pa.RecordBatch) -> np.ndarray:
-        scores = np.asarray(model(*batch_tokens(batch).swapaxes(0, 1), space.dense(batch)))
-        if scores.shape != (len(batch), 2):
-            raise ValueError(f"The model must return two scores for each of {len(batch)} users, not {scores.shape}")
-        return scores[:, 1]
+        return _second_score(model, *batch_tokens(batch).swapaxes(0, 1), space.dense(batch))
 
     return batch_scores(score, [*LEVEL_COLUMNS, *VECTOR_COLUMNS], batch_size)
+
+
+def model_file_score(
+    spark: SparkSession, path: str, load: Callable[[str], SuppliedModel], space: FeatureSpace, batch_size: int = 128
+) -> Column:
+    """``supplied_model_score`` for a model in a file, which therefore need not be one that can be pickled.
+
+    ``path`` may be anywhere that Spark can read. Each executor fetches a snapshot of it, so replacing the file does not
+    disturb a running job, and each Python worker calls ``load`` once, with the path of its local copy.
+    """
+    if batch_size < 1:
+        raise ValueError("batch_size must be positive")
+    snapshot = f"{new_folder(spark)}{posixpath.splitext(path.rstrip('/'))[1]}"
+    storage.copy(spark, path, snapshot)
+    spark.sparkContext.addFile(storage.qualified(spark, snapshot), recursive=True)
+
+    def make_scorer() -> Callable[..., np.ndarray]:
+        model = load(SparkFiles.get(posixpath.basename(snapshot)))
+        return lambda l1, l2, l3, tabular: _second_score(model, l1, l2, l3, tabular)
+
+    shapes = [[SEQUENCE_LENGTH]] * len(LEVEL_COLUMNS) + [[space.width]]
+    score = predict_batch_udf(make_scorer, return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=shapes)
+    return score(*LEVEL_COLUMNS, F.expr(densified(*VECTOR_COLUMNS, space.width, double(space.gap))))
+
+
+def _second_score(model: SuppliedModel, *inputs: np.ndarray) -> np.ndarray:
+    scores, n_users = np.asarray(model(*inputs)), len(inputs[0])
+    if scores.shape != (n_users, 2):
+        raise ValueError(f"The model must return two scores for each of {n_users} users, not {scores.shape}")
+    return scores[:, 1]

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.functions.event_codes import count_name
+from buyodds.models.neural.network import Network
 from buyodds.models.neural.scoring import network_score
 from buyodds.operators import roc, thresholds
 from buyodds.operators.columns import unpack_columns
 from buyodds.operators.events import token_counts, valid_events
+from buyodds.operators.lookup import Lookup
 from buyodds.operators.sequences import with_sequences
-from buyodds.operators.users import GAP, sparse_features, user_attributes, with_counts
+from buyodds.operators.users import GAP, Layout, sparse_features, user_attributes, with_counts
 from buyodds.plans.networks import stored_hybrid
 from buyodds.runtime import checkpoint, concurrently
-from buyodds.sources.batch_log import LoggedTable
+from buyodds.sources.batch_log import BatchLog, LoggedFiles, LoggedTable
 from buyodds.sources.deliveries import (
     ATTRIBUTE_FILES,
     FILE_KINDS,
@@ -25,12 +27,19 @@ from buyodds.sources.deliveries import (
     lines_of,
     parse_lines,
 )
-from buyodds.sources.delivery_log import DeliveryLog
+from buyodds.sources.delivery_log import QUARANTINE, DeliveryLog
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.schemas import ATTRIBUTES
 from buyodds.sources.tables import read_table
 from buyodds.streaming.counts import TOKEN_COUNTS
 
+_DELIVERY = r"regexp_replace(file_name, '/[^/]*\\z', '') AS delivery"
+_PUBLICATIONS = {
+    "scores": LoggedFiles("delivery string, usrid bigint, rst double"),
+    "deliveries": LoggedTable("delivery string", lambda rows: rows.distinct()),
+    "quarantine": QUARANTINE,
+}
+
 
 def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, name: str) -> DataFrame:
     """Add the lines that are new to the typed table ``name``, with their bad lines in quarantine, and return it."""
@@ -102,6 +111,55 @@ def delivery_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     )[0]
 
 
+def _keyed_by_delivery(accepted: DataFrame) -> DataFrame:
+    """Make ``usrid`` the pair of delivery and user, so that every delivery stands alone."""
+    return accepted.withColumn("usrid", F.expr(f"struct({_DELIVERY}, usrid)"))
+
+
+def _delivered_users(attributes: DataFrame, layout: Layout) -> DataFrame:
+    given = unpack_columns(_last_per_user(attributes, "attributes"), {"attributes": ATTRIBUTES})
+    return user_attributes(given, layout.attributes)
+
+
+def _with_hybrid_score(users: DataFrame, events: DataFrame, network: Network, layout: Layout) -> DataFrame:
+    vectors = sparse_features(with_counts(users, token_counts(events), layout.vocabulary))
+    inputs = with_sequences(vectors, events.withColumnRenamed("line_no", "seq"))
+    return inputs.withColumn("score", network_score(network, layout.space()))
+
+
+def published_deliveries(spark: SparkSession, output_dir: str | None) -> BatchLog:
+    """What ``delivery_scoring_job`` keeps in a folder: the ``scores``, their ``deliveries`` and the ``quarantine``."""
+    return BatchLog(spark, OutputFolder(spark, output_dir).subfolder("published"), _PUBLICATIONS)
+
+
+def delivery_scoring_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network_dir: str = ""
+) -> DataFrame:
+    """Score the unlabelled users of every delivery not yet published, and return all that the result files hold.
+
+    A delivery arrives whole and stands alone. The stored hybrid network is read from ``network_dir``, by default the
+    data folder. Each delivery's ``USRID`` and ``RST`` go into tab-separated files in a folder of its own below
+    ``published``. They come into force in one step with the record of the delivery and its quarantined lines, so a
+    run that stops publishes nothing, and a delivery that is offered again is not even parsed.
+    """
+    network, layout = stored_hybrid(spark, network_dir or data_dir)
+    log, lines = published_deliveries(spark, output_dir), read_table(spark, data_dir, "delivery_lines")
+    new = Lookup.measure(log.read("deliveries")).join(lines.selectExpr("*", _DELIVERY), ["delivery"], "left_anti")
+    files = {kind: lines_of(new, kind, "test") for kind in (ATTRIBUTE_FILES, LOG_FILES)}
+    deliveries = checkpoint(reduce(DataFrame.union, files.values()).select("delivery").distinct())
+    if not deliveries.isEmpty():
+        parsed = concurrently(spark, *(partial(parse_lines, own, kind) for kind, own in files.items()))
+        attributes, events = (_keyed_by_delivery(part.accepted) for part in parsed)
+        scored = _with_hybrid_score(_delivered_users(attributes, layout), events, network, layout)
+        log.commit(
+            log.next_batch(),
+            scores=scored.selectExpr("usrid.delivery", "usrid.usrid AS USRID", "score AS RST"),
+            deliveries=deliveries,
+            quarantine=reduce(DataFrame.union, (part.rejected for part in parsed)),
+        )
+    return log.read("scores")
+
+
 def delivery_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, network_dir: str = ""
 ) -> DataFrame:
@@ -113,16 +171,10 @@ def delivery_backtest(
     """
     network, layout = stored_hybrid(spark, network_dir or data_dir)
     parsed = _parse_all_kinds(spark, data_dir, "train")
-    in_delivery = F.expr(r"struct(regexp_replace(file_name, '/[^/]*\\z', '') AS delivery, usrid)")
-    attributes, flags, events = (part.accepted.withColumn("usrid", in_delivery) for part in parsed)
-    given = unpack_columns(_last_per_user(attributes, "attributes"), {"attributes": ATTRIBUTES})
-    users = user_attributes(given, layout.attributes).join(_last_per_user(flags, "flag"), "usrid")
-    vectors = sparse_features(with_counts(users, token_counts(events), layout.vocabulary))
-    scores = checkpoint(
-        with_sequences(vectors, events.withColumnRenamed("line_no", "seq"))
-        .withColumn("score", network_score(network, layout.space()))
-        .selectExpr("usrid.delivery", "flag AS label", "score")
-    )
+    attributes, flags, events = (_keyed_by_delivery(part.accepted) for part in parsed)
+    users = _delivered_users(attributes, layout).join(_last_per_user(flags, "flag"), "usrid")
+    scored = _with_hybrid_score(users, events, network, layout)
+    scores = checkpoint(scored.selectExpr("usrid.delivery", "flag AS label", "score"))
     summary = (
         scores.groupBy("delivery")
         .agg(F.expr("avg(score) AS mean_rst"))

@@ -1,18 +1,22 @@
-"""Jobs that train, study and apply the networks."""
+"""Jobs that train, study and apply the networks. ``shards`` sets how many tasks train; see ``shard_count``."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.models.neural.imported import import_hybrid
-from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Network
-from buyodds.models.neural.scoring import SuppliedModel, network_score, supplied_model_score
-from buyodds.models.neural.training import fit_network
+from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Architecture, Network
+from buyodds.models.neural.scoring import SuppliedModel, model_file_score, network_score, supplied_model_score
+from buyodds.models.neural.training import SCHEDULES, TrainedNetwork, fit_network
 from buyodds.operators import roc
 from buyodds.operators.sampling import holdout_conditions
 from buyodds.operators.sequences import event_tails, pad_recent
 from buyodds.operators.users import Layout
+from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans.user_inputs import SCORING_TABLES, SEED, TRAINING_TABLES, UserInputs, split_users
 from buyodds.runtime import checkpoint, concurrently, small_table
 from buyodds.sources.batch_log import Change, LoggedTable, upserted
@@ -25,22 +29,29 @@ from buyodds.streaming.sequences import USER_BUCKETS, extended_tails, tails_tabl
 SWEEP_SEEDS = range(990, 1020, 3)
 
 
-def perceptron_epoch_curve(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def _train(
+    users: DataFrame, architecture: Architecture, seed: int, shards: int, space: FeatureSpace | None = None
+) -> TrainedNetwork:
+    schedule = replace(SCHEDULES[architecture], shards=shards)
+    return fit_network(users, "usrid", "flag", architecture, seed, space, schedule)
+
+
+def perceptron_epoch_curve(spark: SparkSession, data_dir: str, seed: int = SEED, shards: int = 0) -> DataFrame:
     """The feed-forward network's loss and accuracy on fitting and held-out users after each of its eight epochs."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     users = split_users(inputs.vectors("train", gap=0), seed)
-    trained = fit_network(users.where("NOT held_out"), "usrid", "flag", PERCEPTRON, seed, inputs.space(gap=0))
+    trained = _train(users.where("NOT held_out"), PERCEPTRON, seed, shards, inputs.space(gap=0))
     return trained.history(users, "flag")
 
 
-def perceptron_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def perceptron_seed_sweep(spark: SparkSession, data_dir: str, shards: int = 0) -> DataFrame:
     """The feed-forward network's held-out AUC under ten seeds, to show how much of a difference is chance."""
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     users, space = checkpoint(inputs.vectors("train", gap=0)), inputs.space(gap=0)
     held_out = holdout_conditions(users, "usrid", SWEEP_SEEDS)
 
     def held_out_scores(seed: int) -> DataFrame:
-        trained = fit_network(users.where(~held_out[seed]), "usrid", "flag", PERCEPTRON, seed, space)
+        trained = _train(users.where(~held_out[seed]), PERCEPTRON, seed, shards, space)
         scored = users.where(held_out[seed]).withColumn("score", trained.score())
         return checkpoint(scored.selectExpr(f"{seed} AS seed", "flag AS label", "score"))
 
@@ -56,21 +67,21 @@ def perceptron_seed_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_recurrent_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, shards: int = 0
 ) -> DataFrame:
     """Train the sequence network on 70% of the labelled users and return its weights, one row per matrix row.
 
     Writes them as ``net_weights``, laid out as the scoring jobs read them, and loss and accuracy as ``epochs``.
     """
     users = split_users(UserInputs(spark, data_dir, TRAINING_TABLES).sequences("train"), seed)
-    trained = fit_network(users.where("NOT held_out"), "usrid", "flag", SEQUENCE, seed)
+    trained = _train(users.where("NOT held_out"), SEQUENCE, seed, shards)
     folder = OutputFolder(spark, output_dir)
     folder.write_table("epochs", trained.history(users, "flag"))
     return folder.write_table("net_weights", trained.final.to_table(spark))
 
 
 def train_joint_hybrid_network(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, shards: int = 0
 ) -> DataFrame:
     """Train the sequence and tabular branches as one network, with dropout and batch normalisation.
 
@@ -79,7 +90,7 @@ def train_joint_hybrid_network(
     """
     inputs, folder = UserInputs(spark, data_dir, TRAINING_TABLES), OutputFolder(spark, output_dir)
     users = split_users(inputs.vectors_and_sequences("train"), seed)
-    trained = fit_network(users.where("NOT held_out"), "usrid", "flag", HYBRID, seed, inputs.space())
+    trained = _train(users.where("NOT held_out"), HYBRID, seed, shards, inputs.space())
     folder.write_table("epochs", trained.history(users, "flag"))
     weights = trained.final.to_table(spark)
     folder.write_bundle("hybrid_model", inputs.layout.save, lambda parts: parts.write_table("weights", weights))
@@ -111,7 +122,7 @@ def stored_hybrid_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hybrid_scores(spark: SparkSession, data_dir: str, network: Network, layout: Layout) -> DataFrame:
-    inputs = UserInputs(spark, data_dir, SCORING_TABLES)
+    inputs = UserInputs(spark, data_dir, SCORING_TABLES, attributes=None)
     inputs.layout = layout
     users = inputs.vectors_and_sequences("test")
     return users.withColumn("rst", network_score(network, inputs.space())).select("usrid", "rst")
@@ -124,7 +135,7 @@ def stored_network(spark: SparkSession, data_dir: str) -> Network:
 
 def stored_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every test user with the stored sequence network."""
-    users = UserInputs(spark, data_dir, SCORING_TABLES).sequences("test")
+    users = UserInputs(spark, data_dir, SCORING_TABLES, attributes=()).sequences("test")
     return users.withColumn("rst", network_score(stored_network(spark, data_dir))).select("usrid", "rst")
 
 
@@ -149,6 +160,29 @@ def score_with_supplied_model(
     return inputs.vectors_and_sequences("test").withColumn("rst", score).select("usrid", "rst")
 
 
+def load_sequence_network(path: str) -> SuppliedModel:
+    """The sequence network in a local copy of ``net_weights``, as a model that ignores the tabular features."""
+    network = Network.from_rows(pq.read_table(path).to_pylist())
+    return lambda l1, l2, l3, tabular: network.class_scores(np.stack([l1, l2, l3], axis=1), None)
+
+
+def score_with_model_file(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str = "",
+    load: Callable[[str], SuppliedModel] = load_sequence_network,
+    batch_size: int = 128,
+) -> DataFrame:
+    """Score every test user with a model that each worker loads from a file, by default the stored sequence network.
+
+    ``load`` turns a local copy of the file into a model like that of ``score_with_supplied_model``. It may start any
+    runtime that the executors have, since the model is never pickled and never loaded by the submitting process.
+    """
+    inputs = UserInputs(spark, data_dir, [*SCORING_TABLES, "train_log"])
+    score = model_file_score(spark, model_path or f"{data_dir}/net_weights.parquet", load, inputs.space(), batch_size)
+    return inputs.vectors_and_sequences("test").withColumn("rst", score).select("usrid", "rst")
+
+
 def upsert_network_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = USER_BUCKETS
 ) -> DataFrame:
@@ -172,7 +206,7 @@ def upsert_network_scores(
         return {"tails": event_tails(events, order), "scores": lambda new: scores_of(extended_tails(log, new["tails"]))}
 
     if log.next_batch() == 0:
-        inputs = UserInputs(spark, data_dir, SCORING_TABLES)
+        inputs = UserInputs(spark, data_dir, SCORING_TABLES, attributes=())
         # The empty file name puts the original log before every delivery.
         events = inputs.events("test").selectExpr("*", "'' AS file_name", "seq AS line_no")
         users, tails = inputs.user_ids("test"), event_tails(events, order)

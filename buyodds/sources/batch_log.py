@@ -15,11 +15,14 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from buyodds.runtime import concurrently, small_table
 from buyodds.sources import storage
 
 _MARKER = "_COMMITTED"
+# What Spark calls the folder of an empty partition value.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _BATCHES_PER_SHELF = 500
 MAX_BUCKETS = 1 << 16
 
@@ -53,6 +56,35 @@ class LoggedTable:
             bucket = f"concat(pmod(xxhash64({self.key}), {self.buckets}), '-of-{self.buckets}') AS bucket"
             rows.selectExpr("*", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows that were stored in some folders."""
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(storage.literal_glob, paths))
+
+
+@dataclass(frozen=True)
+class LoggedFiles(LoggedTable):
+    """A table for other programs to read: tab-separated files with headers, in a folder per value of its first column.
+
+    That column is a text without nulls.
+    """
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Store some rows, each value's in as few files as suits their size."""
+        folder_by = rows.columns[0]
+        rows.hint("rebalance", folder_by).write.partitionBy(folder_by).csv(path, sep="\t", header=True)
+
+    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        """The rows that were stored in some folders."""
+        folder_by, *others = StructType.fromDDL(self.schema)
+        reader = spark.read.options(sep="\t", header=True, mode="FAILFAST", recursiveFileLookup=True)
+        rows = reader.csv([storage.literal_glob(path) for path in paths], StructType(others))
+        # The folder's name is escaped once as a partition and once more as part of an address.
+        value = f"substr(element_at(split(_metadata.file_path, '/'), -2), {len(folder_by.name) + 2})"
+        for _ in range(2):
+            value = f"url_decode(replace({value}, '+', '%2B'))"
+        return rows.selectExpr(f"nvl(nullif({value}, '{_EMPTY_VALUE}'), '') AS {folder_by.name}", "*")
+
 
 def summed(keys: Sequence[str], *measures: str) -> Fold:
     """Fold by adding up the measures of each key."""
@@ -122,8 +154,7 @@ class BatchLog:
     def _scan(self, name: str, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return small_table(self.spark, [], self.tables[name].schema)
-        reader = self.spark.read.schema(self.tables[name].schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(storage.literal_glob, paths))
+        return self.tables[name].read(self.spark, paths)
 
     def _buckets_with(self, keys: DataFrame, key: str, parts: Sequence[str]) -> list[str]:
         """The folders of these parts that can hold one of the keys. A part without buckets is read whole."""

@@ -38,3 +38,9 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file or a folder to a path that does not exist yet."""
+    moves, settings = False, spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), moves, settings)
