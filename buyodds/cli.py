@@ -17,6 +17,7 @@ from buyodds.plans import (
     networks,
     order_columns,
     order_risk,
+    order_scoring,
     order_statistics,
     propensity,
     sampling,
@@ -37,6 +38,7 @@ _MODULES = (
     selection,
     sampling,
     order_risk,
+    order_scoring,
     boosting,
     networks,
     evaluation,
@@ -70,7 +72,7 @@ def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
             flag = "--" + option.name.replace("_", "-")
             if option.default is False:
                 command.add_argument(flag, action="store_true")
-            elif isinstance(option.default, dict):
+            elif isinstance(option.default, dict | tuple) or option.annotation in (int | None, float | None):
                 example = json.dumps(option.default)
                 command.add_argument(flag, type=json.loads, default=option.default, help=f"JSON; default: {example}")
             elif isinstance(option.default, int | float | str):

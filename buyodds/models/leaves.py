@@ -111,7 +111,9 @@ class RiskModel:
     fitted_on: str
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, label: str, seed: int, max_ratio: float = 3) -> "RiskModel":
+    def fit(
+        cls, rows: DataFrame, key: str, label: str, seed: int, max_ratio: float = 3, shards: int = 0
+    ) -> "RiskModel":
         """Learn fills from all these rows, and the rest from a class-balanced part of them if they have two classes."""
         fills = Fills.fit(rows)
         chosen, fitted_on = balance(rows, key, label, max_ratio, seed), "balanced"
@@ -119,7 +121,7 @@ class RiskModel:
             chosen, fitted_on = (_blank_rows(rows, key, label), "no_rows") if rows.isEmpty() else (rows, "one_class")
             logger.warning("The rows cannot be balanced (%s), so every risk will be the same", fitted_on)
         filled = checkpoint(fills.shape(chosen, [key, label]))
-        encoder = LeafEncoder.fit(filled, key, label, fills.names)
+        encoder = LeafEncoder.fit(filled, key, label, fills.names, shards=shards)
         indicators = CountVectorizer(inputCol="_categories", outputCol="features", binary=True)
         regression = LogisticRegression(labelCol=label, family="binomial", regParam=_LEAF_PENALTY, tol=1e-4)
         classifier = Pipeline(stages=[indicators, regression]).fit(_leaf_categories(encoder, filled, [label]))

@@ -1,6 +1,6 @@
 """Row-by-row recoding of feature columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,24 +48,38 @@ def combine_families(
     Missing values are skipped. If a row has no others, the sum is 0 and the minimum and maximum are the
     sentinel. A prefix without columns is ignored.
     """
-    totals = family_totals(rows, prefixes, suffixes, mode, sentinel)
-    sources = {prefix + suffix for prefix in prefixes for suffix in suffixes}.intersection(rows.columns)
-    combined = with_expressions(rows, totals)
-    return drop_columns(combined, sources - totals.keys()) if drop else combined
+    return combine_columns(rows, family_members(rows.columns, prefixes, suffixes), mode, drop, sentinel)
+
+
+def family_members(columns: Collection[str], prefixes: Sequence[str], suffixes: Sequence[str]) -> dict[str, list[str]]:
+    """For the total of each prefix that has any, the existing columns ``<prefix><suffix>``."""
+    families = {f"{prefix}ttl": [prefix + end for end in suffixes if prefix + end in columns] for prefix in prefixes}
+    return {total: members for total, members in families.items() if members}
+
+
+def combine_columns(
+    rows: DataFrame, families: Mapping[str, Sequence[str]], mode: str, drop: bool = True, sentinel: float = SENTINEL
+) -> DataFrame:
+    """``combine_families`` for families that are given as the source columns of each total."""
+    combined = with_expressions(rows, _totals(families, mode, sentinel))
+    sources = {name for members in families.values() for name in members}
+    return drop_columns(combined, sources - families.keys()) if drop else combined
 
 
 def family_totals(
     rows: DataFrame, prefixes: Sequence[str], suffixes: Sequence[str], mode: str, sentinel: float = SENTINEL
 ) -> dict[str, str]:
     """The columns that ``combine_families`` adds, as SQL by name."""
+    return _totals(family_members(rows.columns, prefixes, suffixes), mode, sentinel)
+
+
+def _totals(families: Mapping[str, Sequence[str]], mode: str, sentinel: float) -> dict[str, str]:
     if mode not in _COMBINERS:
         raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(_COMBINERS)}")
-    totals = {}
-    for prefix in prefixes:
-        if family := [prefix + suffix for suffix in suffixes if prefix + suffix in rows.columns]:
-            values = [present(f"double({quoted(name)})", sentinel) for name in family]
-            totals[prefix + "ttl"] = _COMBINERS[mode](values, double(sentinel))
-    return totals
+    return {
+        total: _COMBINERS[mode]([present(f"double({quoted(name)})", sentinel) for name in members], double(sentinel))
+        for total, members in families.items()
+    }
 
 
 def one_hot(rows: DataFrame, columns: Sequence[str], classes: Sequence[float | str], drop: bool = True) -> DataFrame:
@@ -92,14 +106,16 @@ def recode_column(rows: DataFrame, column: str, codes: Mapping, unmapped: int =
     return rows.withColumn(column, F.coalesce(code, F.lit(unmapped)))
 
 
-def recode_text(rows: DataFrame, dictionaries: DataFrame, unmapped: int = UNMAPPED_CODE) -> DataFrame:
-    """Replace every text column by integer codes from a table ``(col_name, raw_value, new_code)``.
+def recode_text(
+    rows: DataFrame, dictionaries: DataFrame | Lookup, unmapped: int = UNMAPPED_CODE, names: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace the named columns, by default all texts, by codes from a table ``(col_name, raw_value, new_code)``.
 
     Spellings must match exactly; all others, and null, get the code ``unmapped``.
     """
-    lookup = Lookup.measure(dictionaries)
-    for name in columns_of_type(rows, "string"):
+    lookup = dictionaries if isinstance(dictionaries, Lookup) else Lookup.measure(dictionaries)
+    for name in columns_of_type(rows, "string") if names is None else names:
         codes = lookup.part(f"col_name = {text(name)}", "raw_value AS _raw", "new_code AS _code")
-        matched = codes.join(rows.selectExpr("*", f"{quoted(name)} AS _raw"), ["_raw"], "left")
+        matched = codes.join(rows.selectExpr("*", f"string({quoted(name)}) AS _raw"), ["_raw"], "left")
         rows = with_expressions(matched, {name: f"coalesce(_code, {unmapped})"}).drop("_raw", "_code")
     return rows

@@ -1,19 +1,13 @@
-"""Jobs that take the raw order table to model-ready features and to a risk score."""
+"""Jobs that take the raw order table to leaf features and to a risk score built on them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.models.leaves import LeafEncoder, RiskModel
 from buyodds.operators import roc
-from buyodds.operators.collinearity import VIF_LIMIT, variance_inflation
-from buyodds.operators.columns import align_features, columns_of_type, pack_columns
-from buyodds.operators.encoding import combine_families, recode_text
-from buyodds.operators.imputation import Fills
-from buyodds.operators.moments import Moments
+from buyodds.operators.columns import columns_of_type
 from buyodds.operators.sampling import rows_of_classes, with_holdout
-from buyodds.operators.selection import MIN_CORRELATION
-from buyodds.plans.order_columns import LENDERS
 from buyodds.plans.user_inputs import SEED
-from buyodds.runtime import concurrently, small_table, spread
+from buyodds.runtime import spread
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table
 
@@ -26,73 +20,38 @@ def _distinct_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "new_orders").dropDuplicates(["order_id"])
 
 
-def _dropped_features(moments: Moments, label: str) -> list[tuple[str, str, float | None]]:
-    """Apply the three filters in turn, giving each dropped feature with the reason and the figure behind it."""
-    varied, with_label = set(moments.varied), moments.correlations_with(label)
-    dropped, remaining = [], []
-    for name in (name for name in moments.names if name != label):
-        if name not in varied:
-            dropped.append((name, "constant", None))
-        elif abs(with_label[name]) <= MIN_CORRELATION:
-            dropped.append((name, "uncorrelated", with_label[name]))
-        else:
-            remaining.append(name)
-    factors = variance_inflation(moments.only(remaining))
-    return dropped + [(name, "collinear", factor) for name, factor in factors.items() if factor > VIF_LIMIT]
-
-
-def order_feature_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Recode, combine and fill the labelled orders, then drop constant, uncorrelated and collinear features.
-
-    Writes ``prepared_orders`` with a column per feature, their ``fills`` and the ``dropped_features``.
-    """
-    folder, keys = OutputFolder(spark, output_dir), ["order_id", "label"]
-    orders = recode_text(_labelled_orders(spark, data_dir).drop("target"), read_table(spark, data_dir, "value_codes"))
-    orders = combine_families(orders, ["als_week_", "als_month_"], LENDERS, "sum")
-    orders = combine_families(orders, ["sl_phone_", "sl_card_"], LENDERS, "min")
-    features = sorted(set(orders.columns) - set(keys))
-    orders = align_features(orders, keys, features)
-    fills = Fills.fit(orders)
-    dropped = _dropped_features(Moments.of_columns(fills.fill(orders), [*features, "label"]), "label")
-    kept = fills.only(sorted(set(features) - {name for name, _, _ in dropped}))
-    report = small_table(spark, dropped, "feature string, reason string, figure double")
-    prepared, _, _ = concurrently(
-        spark,
-        lambda: folder.write_table("prepared_orders", kept.shape(orders, keys)),
-        lambda: folder.write_table("dropped_features", report.coalesce(1)),
-        lambda: kept.save(folder),
-    )
-    return pack_columns(prepared, keys, kept.names)
-
-
-def _fit_and_save_leaves(orders: DataFrame, folder: OutputFolder) -> LeafEncoder:
-    encoder = LeafEncoder.fit(orders, "order_id", "label", columns_of_type(orders, "double"))
+def _fit_and_save_leaves(orders: DataFrame, folder: OutputFolder, shards: int) -> LeafEncoder:
+    encoder = LeafEncoder.fit(orders, "order_id", "label", columns_of_type(orders, "double"), shards=shards)
     encoder.save(folder)
     return encoder
 
 
-def fit_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 0) -> DataFrame:
     """Fit 40 boosted trees, saved as ``leaf_model``, and give each labelled order its leaf in every tree."""
     orders = _labelled_orders(spark, data_dir)
-    encoder = _fit_and_save_leaves(orders, OutputFolder(spark, output_dir))
+    encoder = _fit_and_save_leaves(orders, OutputFolder(spark, output_dir), shards)
     return encoder.transform(spread(orders), ["order_id", "label"])
 
 
-def apply_leaf_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def apply_leaf_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 0
+) -> DataFrame:
     """Give the fitted and the new orders leaf features from the ``leaf_model`` saved in the output folder.
 
     If there is none yet, it is fitted and saved first.
     """
     orders, folder = _labelled_orders(spark, data_dir), OutputFolder(spark, output_dir)
     if not folder.has("leaf_model"):
-        _fit_and_save_leaves(orders, folder)
+        _fit_and_save_leaves(orders, folder, shards)
     encoder = LeafEncoder.load(folder)
     fitted = encoder.transform(spread(orders), ["order_id"]).selectExpr("'fit' AS side", "*")
     new = encoder.transform(_distinct_new_orders(spark, data_dir), ["order_id"]).selectExpr("'new' AS side", "*")
     return fitted.unionByName(new)
 
 
-def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def order_risk_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED, shards: int = 0
+) -> DataFrame:
     """Rank the labelled and the new orders by their risk of late payment.
 
     The model is fitted on 70% of the labelled orders, saved as ``risk_model``, and applied from there. Writes
@@ -100,7 +59,7 @@ def order_risk_model(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     folder = OutputFolder(spark, output_dir)
     orders = with_holdout(_labelled_orders(spark, data_dir), "order_id", seed)
-    RiskModel.fit(orders.where("NOT held_out"), "order_id", "label", seed).save(folder)
+    RiskModel.fit(orders.where("NOT held_out"), "order_id", "label", seed, shards=shards).save(folder)
     model = RiskModel.load(folder)
     known = model.score(spread(orders), ["order_id", "label", "held_out"]).selectExpr("'train' AS side", "*")
     new = model.score(_distinct_new_orders(spark, data_dir), ["order_id"]).selectExpr("'new' AS side", "*")

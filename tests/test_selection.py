@@ -12,7 +12,7 @@ from buyodds.operators.imputation import Fills
 from buyodds.operators.lasso import lasso_report
 from buyodds.operators.moments import Moments
 from buyodds.operators.selection import in_ranked_order, pearson_report, without_dropped
-from buyodds.plans import events_sql, order_risk, selection, user_tables_sql
+from buyodds.plans import events_sql, order_scoring, selection, user_tables_sql
 from buyodds.plans.order_columns_sql import ORDER_FEATURES
 from buyodds.runtime import small_table
 from buyodds.sources.schemas import ATTRIBUTES
@@ -170,7 +170,7 @@ def test_preparation_equals_the_same_steps_in_pandas(spark, any_data, folder):
     correlated = standardised(features).loc[:, lambda varied: varied.corrwith(orders.label).abs() > 0.001]
     kept = sorted(name for name, factor in regressed_vif(correlated).items() if factor <= 10)
 
-    prepared = frame(order_risk.order_feature_preparation(spark, any_data, folder.root)).sort_values("order_id")
+    prepared = frame(order_scoring.order_feature_preparation(spark, any_data, folder.root)).sort_values("order_id")
     assert prepared.features.iloc[0].tolist() == kept == Fills.load(folder).names
     np.testing.assert_allclose(np.stack(prepared.vals), features[kept], rtol=1e-12)
     assert folder.read_table("prepared_orders").columns == ["order_id", "label", *kept]
