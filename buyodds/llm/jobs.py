@@ -3,22 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buyodds.functions.literals import constant, double
 from buyodds.llm import bpe, token_files, top_k, warc
+from buyodds.llm.alignment import Aligner, with_link_support
 from buyodds.llm.decontamination import Benchmark
 from buyodds.llm.frames import read_corpus_table
 from buyodds.llm.jaccard import JaccardJoin
+from buyodds.llm.language import LanguageModel
 from buyodds.llm.licences import scan_licences
 from buyodds.llm.quality import MIN_QUALITY, QualityModel
 from buyodds.llm.sharding import ShardTable
 from buyodds.llm.tokenizer import tokenizer_path
 from buyodds.llm.toxicity import DEFAULT_THRESHOLD, ToxicityModel
+from buyodds.llm.whitening import Whitening, on_grid
 from buyodds.sources.outputs import OutputFolder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 WORD_LEVEL_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 # The documents whose labels each classifier never sees, so that its accuracy can be measured on them.
 _QUALITY_HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 _TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
+_LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +104,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_decision_columns(_QUALITY_HELD_OUT, MIN_QUALITY))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language by its text, learned from the stated languages of three quarters of them."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = LanguageModel.fit(docs.where(f"NOT ({_LANGUAGE_HELD_OUT})"))
+    return model.identify(docs).selectExpr(
+        "doc_id", f"{_LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "runner_up", "ambiguous"
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and report how usual its links are in the corpus."""
+    aligner = Aligner.read(*(tokenizer_path(name, tokenizer_dir) for name in (BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER)))
+    docs, sizes = read_corpus_table(spark, data_dir, "documents"), ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = aligner.align(docs, [*sizes, "pairs", "pair_links", "group_text"]).selectExpr(
+        "* EXCEPT (group_text)", "if(n_groups = 0, '', sha2(group_text, 256)) AS groups_sha256"
+    )
+    return with_link_support(aligned).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
+    """Every embedding, on a grid of 1/256, along the leading components of the distinct ones, scaled to variance 1."""
+    vectors = on_grid(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
+    model = Whitening.fit(vectors, components)
+    whitened = model.transform(vectors.withColumn("deviation", model.centre.deviation()))
+    # Listing the components by number keeps Spark from whitening twice, once only to see whether there are any.
+    numbers = constant(list(range(1, len(model.variances) + 1)), "array<int>")
+    return whitened.selectExpr("*", f"explode({numbers}) AS component").selectExpr(
+        "id AS vec_id",
+        "component",
+        f"{model.centre.n}L AS n",
+        "deviation",
+        "whitened[component - 1] AS whitened",
+        f"{constant(model.explained.tolist(), 'array<double>')}[component - 1] AS explained",
+        f"{double(model.identity_error)} AS identity_error",
+    )
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The quality classifier, fitted to the folder's labels without a held-out fifth."""
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({_QUALITY_HELD_OUT})")
