@@ -53,7 +53,7 @@ def test_a_delivery_is_scored_like_tables_with_its_accepted_lines(spark, data_di
     expected = tuples(networks.stored_hybrid_scores(spark, str(data_dir)))
     assert publish(spark, data_dir, folder, FIRST) == [("a", user, pytest.approx(rst)) for user, rst in expected]
     [written] = Path(folder.root).glob("published/*/*/scores/delivery=a")
-    assert read_text_files(written, "\t").sort_values("USRID").RST.tolist() == pytest.approx(list(dict(expected).values()))
+    assert read_text_files(written, "\t").set_index("USRID").RST.to_dict() == pytest.approx(dict(expected))
     quarantine = ingest.published_deliveries(spark, folder.root).read("quarantine")
     assert sorted(frame(quarantine).reason) == ["bad_code", "bad_user", "field_count"]
 

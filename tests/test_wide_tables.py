@@ -36,7 +36,7 @@ def mixed():
     """Five awkward attributes, then counts of every frequency, one never listed and one the copy of another."""
     rng = np.random.default_rng(3)
     noise = rng.normal(size=(300, 4))
-    attributes = np.column_stack([noise[:, 0], 1e9 + noise[:, 1], 1e200 * noise[:, 2], 1e-200 * noise[:, 3], [0.1] * 300])
+    attributes = np.column_stack([noise * [1, 1, 1e200, 1e-200] + [0, 1e9, 0, 0], [0.1] * 300])
     counts = np.where(rng.random((300, 14)) < np.linspace(0, 0.9, 14), rng.integers(1, 9, (300, 14)), -1)
     values = np.column_stack([attributes, counts, counts[:, 2]])
     return values, (noise[:, 0] + (counts[:, 5] > 0) + rng.normal(size=300) > 1).astype(int)
