@@ -57,10 +57,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages to ``archives`` as WARC streams, make those seekable, and report what their index leads to."""
+    """Write all pages to ``archives`` as WARC streams, make those seekable, and report what their index leads to.
+
+    If any record is lost on the way, the job fails and the earlier archives stay in force.
+    """
     records = warc.page_records(read_corpus_table(spark, data_dir, "pages"))
     with OutputFolder(spark, output_dir).new_bundle("archives") as folder:
-        warc.normalise_archives(warc.write_archives(records, folder.subfolder("streams")), folder.subfolder("seekable"))
+        streams = warc.write_archives(records, folder.subfolder("streams"))
+        warc.require_whole(streams, warc.normalise_archives(streams, folder.subfolder("seekable")))
     is_revisit = "fields['warc-type'] = 'revisit'"
     return warc.read_records(warc.read_index(spark, folder.subfolder("seekable"))).selectExpr(
         "bigint(fields['warc-page-id']) AS page_id",

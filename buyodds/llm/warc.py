@@ -41,7 +41,8 @@ def page_records(pages: DataFrame, captured_at: datetime | None = None, min_revi
     ``WARC-Page-ID`` and ``WARC-Refers-To-Page-ID``.
 
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. A null id counts as the smallest.
-    Repeated rows give repeated records, and an empty table none. Other columns are ignored.
+    Repeated rows give repeated records, and an empty table none. Pages of any length are kept whole. Other columns are
+    ignored.
     """
     uri = F.coalesce(F.nullif(text_of(pages, "url"), F.lit("")), F.lit("about:blank"))
     for blank in " \t\r\n":
@@ -96,9 +97,9 @@ def _record_id(page: str) -> str:
 
 
 def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame:
-    """Write each partition of ``records`` as a ``.warc.gz`` that is one gzip stream, and return the ``path`` of each.
+    """Write each partition of ``records`` as a ``.warc.gz`` that is one gzip stream, and list ``(path, n_records)``.
 
-    The paths are committed last, as ``<folder>/manifest``. A folder that has a manifest already is refused.
+    That list is committed last, as ``<folder>/manifest``. A folder that has a manifest already is refused.
     """
     folder = qualified(records.sparkSession, folder)
 
@@ -106,12 +107,26 @@ def write_archives(records: DataFrame, folder: str, level: int = 1) -> DataFrame
         if (first := next(batches, None)) is None:
             return
         path = f"{folder}/part-{TaskContext.get().partitionId():06d}.warc.gz"
-        contents = (record.as_py() for batch in chain([first], batches) for record in batch["record"])
+        sizes = []
+
+        def contents() -> Iterator[bytes]:
+            for batch in chain([first], batches):
+                sizes.append(batch.num_rows)
+                yield from (record.as_py() for record in batch["record"])
+
         with create_file(path) as archive:
-            archive.writelines(warc_records.gzip_member(contents, level))
-        yield pa.record_batch({"path": [path]})
+            archive.writelines(warc_records.gzip_member(contents(), level))
+        yield pa.record_batch({"path": [path], "n_records": [sum(sizes)]})
+
+    return store(records.select("record").mapInArrow(write, "path string, n_records long"), f"{folder}/manifest")
+
 
-    return store(records.select("record").mapInArrow(write, "path string"), f"{folder}/manifest")
+def require_whole(written: DataFrame, report: DataFrame) -> None:
+    """Fail unless the ``report`` of ``normalise_archives`` has no error, and as many records as were ``written``."""
+    compared = written.selectExpr("path AS source", "n_records AS n_written").join(report, "source", "left")
+    if short := compared.where("error IS NOT NULL OR NOT n_records <=> n_written").first():
+        counts = f"{short.n_records} of {short.n_written} records"
+        raise warc_records.DamagedRecord(f"{short.source} gave {counts}: {short.error or 'it ends early'}")
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:

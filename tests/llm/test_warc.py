@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from buyodds.llm import jobs, jobs_sql, warc
+from buyodds.llm.warc_records import DamagedRecord
 from tests.llm.corpus import documents, prose
 from tests.support import assert_same_table, run_sql
 
@@ -83,5 +84,27 @@ def test_the_job_matches_its_sql_on_copies_around_the_size_limit(spark, tmp_path
     assert_same_table(jobs.archived_pages(spark, str(tmp_path)), run_sql(str(tmp_path), jobs_sql.ARCHIVED_PAGES))
 
 
+@pytest.mark.parametrize("fault", ["cut stream", "emptied stream", "oversized header"])
+def test_a_short_archive_fails_the_job_and_the_earlier_one_stays(spark, tmp_path, folder, monkeypatch, fault):
+    pages = pd.DataFrame({"page_id": range(20), "url": "u", "html": [prose(500, n) for n in range(20)]})
+    pages.to_parquet(tmp_path / "pages.parquet")
+    jobs.archived_pages(spark, str(tmp_path), folder.root)
+    earlier, write_archives = folder.path("archives"), warc.write_archives
+
+    def write_and_damage(*arguments):
+        streams = write_archives(*arguments)
+        stream = Path(streams.first().path.removeprefix("file:"))
+        stream.write_bytes(stream.read_bytes()[: stream.stat().st_size // 2 if fault == "cut stream" else 0])
+        return streams
+
+    if fault == "oversized header":
+        pages.assign(url=["u" * (17 << 20), *"u" * 19]).to_parquet(tmp_path / "pages.parquet")
+    else:
+        monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    with pytest.raises(DamagedRecord, match="of 20 records"):
+        jobs.archived_pages(spark, str(tmp_path), folder.root)
+    assert folder.path("archives") == earlier
+
+
 def test_the_job_matches_its_sql(spark, small_data):
     assert_same_table(jobs.archived_pages(spark, small_data), run_sql(small_data, jobs_sql.ARCHIVED_PAGES))
