@@ -1,35 +1,71 @@
 """The wording of common licences: their usual one-line notices, standard headers and short full texts."""
 
+# Blanks, and the comment signs that begin a further line.
+_GAP = r"[\s*#/;]+"
 # The ways in which a notice introduces a licence's name.
-_NOTICES = (
-    "Licensed under {}",
-    "Released under {}",
-    "Distributed under {}",
-    "This work is licensed under {}",
-    "This project is licensed under {}",
+_LEAD_IN = (
+    rf"\b(?:(?:licensed|released|distributed|published|provided|available|shared){_GAP}under"
+    rf"|(?:governed|covered){_GAP}by)\b(?:{_GAP}the{_GAP}terms{_GAP}of\b)?"
 )
+# Lower-case spellings and what they become, in this order. Every denial of a notice becomes "unlicensed".
+REWRITES = (
+    (r"licenc(?=e[ds]?\b)", "licens"),
+    (rf"(?:\b(?:not|never|no longer)|n['’]t){_GAP}(?:(?:be|been|yet|currently){_GAP})?{_LEAD_IN}", " unlicensed under"),
+    (rf"{_LEAD_IN}|\bspdx-license-identifier\b|\blicense ?:", "licensed under "),
+    (r"\bnon[- ]commercial\b", "noncommercial"),
+    (r"\bshare[- ]alike\b", "sharealike"),
+    (r"\bno[- ]?(?:derivatives|derivs|derivative works)\b", "noderivatives"),
+    (r"(?<=gpl)v(?=[0-9])", " "),
+    (r"(?<=[0-9])\.0(?![0-9])", ""),
+    (r"\band\b", "or"),
+)
+# A text has one of these words if the rewrites give it a new word other than "or" or a number.
+REWRITE_TRIGGERS = (
+    *("licence", "licenced", "licences", "license", "sublicence", "under", "governed", "covered"),
+    *("commercial", "alike", "derivatives", "derivs", "noderivs", "works", "gplv", "agplv", "lgplv"),
+)
+FILLER_WORDS = ("a", "an", "the", "v", "version", "gnu")
+# Words that make one licence another. A match must have exactly those of its template.
+DECISIVE_WORDS = ("affero", "lesser", "nc", "nd", "sa", "noncommercial", "noderivatives", "sharealike", "unlicensed")
+
+_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_KINDS = ("BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def _public(short: str, full: str) -> tuple[str, ...]:
+    names = short, f"{full} Public License"
+    return tuple(form for name in names for form in (f"{name} {{}}", f"{{}} of {name}"))
+
+
+def _commons(kind: str) -> tuple[str, ...]:
+    terms = " ".join(_COMMONS_TERMS[term] for term in kind.split("-"))
+    return tuple(f"{name} {{}}" for name in (f"CC {kind}", f"Creative Commons {kind}", f"Creative Commons {terms}"))
+
 
-# SPDX identifiers and the names that notices use for them.
-_NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "BSD-2-Clause": ("the BSD 2-Clause License",),
-    "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC0-1.0": ("CC0 1.0 Universal",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+# SPDX families, their versions, and the names that notices use for them, with {} for the version.
+_FAMILIES = {
+    "AGPL": (("3.0",), _public("AGPL", "Affero General")),
+    "Apache": (("1.1", "2.0"), ("Apache {}", "Apache License {}", "Apache Software License {}")),
+    "BSD": ((), ("BSD",)),
+    "BSD-2-Clause": ((), ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD")),
+    "BSD-3-Clause": ((), ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD")),
+    **{f"CC-{kind}": (_COMMONS_VERSIONS, _commons(kind)) for kind in _COMMONS_KINDS},
+    "CC0-1.0": ((), ("CC0", "Creative Commons Zero", "Creative Commons CC0")),
+    "EPL": (("1.0", "2.0"), _public("EPL", "Eclipse")),
+    "GPL": (("1.0", "2.0", "3.0"), _public("GPL", "General")),
+    "ISC": ((), ("ISC",)),
+    "LGPL": (("2.0", "2.1", "3.0"), _public("LGPL", "Lesser General")),
+    "MIT": ((), ("MIT", "MIT License")),
+    "MPL": (("1.1", "2.0"), _public("MPL", "Mozilla")),
+    "Unlicense": ((), ("Unlicense",)),
 }
+_NAMES = [
+    (f"{family}-{version}".rstrip("-"), name.format(version))
+    for family, (versions, names) in _FAMILIES.items()
+    for name in names
+    for version in (versions if name.startswith("{}") else ("", *versions))
+]
 
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -68,12 +104,12 @@ CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION W
 SOFTWARE."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
-notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+provided that the following conditions are met: Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
 provided with the distribution."""
 
-_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_BSD_THIRD_CLAUSE = """Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
 _BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
@@ -86,8 +122,8 @@ OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
 
 # Pairs of a licence and one of its wordings.
 TEMPLATES = (
-    *((licence, notice.format(name)) for licence, names in _NAMES.items() for name in names for notice in _NOTICES),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
+    *((licence, f"{lead_in} {name}") for licence, name in _NAMES for lead_in in ("Licensed under", "or")),
+    *((family, f"is {family} licensed") for family in ("BSD", "GPL", "ISC", "MIT")),
     ("AGPL-3.0", _GPL_GRANT.format("Affero General Public License", "3")),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_HEADER),

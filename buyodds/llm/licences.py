@@ -1,23 +1,27 @@
-"""Licence scans: passages are compared with templates by the Dice coefficient of their word bigrams.
+"""Licence scans: windows of a text are compared with templates by the Dice coefficient of their word bigrams.
 
 The scan is a single SQL projection. It shuffles nothing and runs no Python on the executors.
 """
 
 import json
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyodds.llm.frames import column, text_of
-from buyodds.llm.licence_templates import TEMPLATES
+from buyodds.llm.licence_templates import DECISIVE_WORDS, FILLER_WORDS, REWRITE_TRIGGERS, REWRITES, TEMPLATES
 
 # Templates become literals of the plan, which every task receives.
 MAX_TEMPLATE_CHARS = 8 << 20
-# Where a text is cut into paragraphs, lines and sentences.
-_PASSAGE_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"[.!?]\s")
+_WORD = r"\p{L}+|[0-9]+(?:\.[0-9]+){0,3}"
+# A template that starts with this word adds a licence to a notice that ended at most so many words before.
+_ALTERNATIVE, _ALTERNATIVE_REACH = "or", 3
 # English function words, which are frequent whatever their length.
 _FUNCTION_WORDS = ("that", "this", "with", "from", "without", "either", "other")
+_TEMPLATE = "struct<licence: string, length: int, bigrams: array<string>, marks: array<string>, continues: boolean>"
 
 
 def scan_licences(
@@ -29,35 +33,25 @@ def scan_licences(
 ) -> DataFrame:
     """Find the licences that each text states, as ``(id_col, licence, dice, licences)``.
 
-    The passages of a text are the whole of it and all its paragraphs, lines and sentences. Each is reduced to the
-    set of its word bigrams, ignoring case, punctuation and the two spellings of "licence". It is compared with the
-    ``(licence, wording)`` templates whose size allows a Dice coefficient of ``min_percent``, and takes the closest
-    one that reaches it. ``licences`` lists what the passages took. ``licence`` and ``dice`` tell the closest match;
-    ties go to the match with more shared bigrams, then to the smaller name.
-
-    A text without a match, such as a null or empty one, has nulls and an empty list. Every input row gives one
-    row, also if its id is null or repeated, and an empty table gives none. Other columns are ignored.
+    Texts and ``(licence, wording)`` templates lose their case, punctuation and fillers, and their ways of saying
+    "licensed under" become one. Wherever a text has a bigram of a template, the template is laid over it, which gives
+    a window of as many words. It matches if the Dice coefficient of their bigram sets reaches ``min_percent``, and if
+    they agree on the version and on words such as "NonCommercial"; a denial never matches. Templates and windows
+    whose size rules that out are not compared. Of overlapping matches, that with the highest product of coefficient
+    and shared bigrams stays. ``licences`` lists those that stay. ``licence`` and ``dice`` tell the closest; ties go to
+    more shared bigrams, then to the smaller name. A notice without a version gives a name without one, like ``GPL``.
+
+    Texts are scanned whole, however long. One without a match, such as a null or empty one, has nulls and an empty
+    list. Every input row gives one row, also if its id is null or repeated, and an empty table gives none. Other
+    columns are ignored.
     """
     if not 1 <= min_percent <= 100:
         raise ValueError("min_percent must be between 1 and 100")
-    prepared = _prepare(docs.sparkSession, templates)
-    known = _literal(prepared, "array<struct<licence: string, bigrams: array<string>>>")
-    anchors = _anchor_bigrams(prepared, min_percent)
-    anchor_bigrams = _literal(sorted(anchors), "array<string>")
-    anchor_words = _literal(sorted(set(map(_rarer_word, anchors))), "array<string>")
-
-    def candidates(passages: Column) -> Column:
-        """The bigram sets of the passages that hold an anchor. Most fail on their words, before any bigram is built."""
-        worded = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, anchor_words))
-        return F.filter(F.transform(worded, _bigrams), lambda bigrams: F.arrays_overlap(bigrams, anchor_bigrams))
-
-    whole = F.array("text")
-    passages = F.array_distinct(F.concat(whole, *(F.split("text", cut) for cut in _PASSAGE_BREAKS)))
-    closest = F.transform(candidates(passages), lambda bigrams: _closest(bigrams, known, min_percent))
-    matches = F.when(F.size(candidates(whole)) > 0, F.array_compact(closest))
+    index = _TemplateIndex(docs.sparkSession, templates, min_percent)
+    found = _given(_words(F.col("text")), lambda words: _strongest(index.matches(words)))
     return (
         docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
-        .select("id", F.explode(F.array(matches)).alias("matches"))
+        .select("id", F.explode(F.array(F.when(index.may_match(F.col("text")), found))).alias("matches"))
         .selectExpr(
             "id",
             "array_min(matches).licence",
@@ -68,67 +62,157 @@ def scan_licences(
     )
 
 
-def _closest(bigrams: Column, templates: Column, min_percent: int) -> Column:
-    """A passage's best match as ``(-dice, -shared bigrams, licence)``, so that the best is the smallest; or null."""
+class _TemplateIndex:
+    """The templates, and for each of their bigrams the places at which they have it, as literals."""
+
+    def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_percent: int):
+        prepared, described, places, anchors = _prepare(spark, templates), [], defaultdict(list), set()
+        holders = Counter(bigram for _, _, bigrams in prepared for bigram in set(bigrams))
+        for number, (licence, words, bigrams) in enumerate(prepared):
+            anchors |= (own_anchors := _anchors(set(bigrams), holders, min_percent))
+            for offset, bigram in enumerate(bigrams):
+                places[bigram].append({"template": number, "offset": offset, "is_anchor": bigram in own_anchors})
+            versions = [version.removesuffix(".0") for version in re.findall(r"[0-9]+(?:\.[0-9]+)*", licence)]
+            marks = sorted({*versions, *DECISIVE_WORDS}.intersection(words))
+            shape = {"length": len(words), "bigrams": sorted(set(bigrams)), "continues": words[0] == _ALTERNATIVE}
+            described.append({"licence": licence, "marks": marks} | shape)
+        self._min_percent, self._bigrams = min_percent, sorted(places)
+        self._templates = _literal(described, f"array<{_TEMPLATE}>")
+        self._places = _literal(places, "map<string, array<struct<template: int, offset: int, is_anchor: boolean>>>")
+        self._gate = _literal(sorted({*map(_rarer_word, anchors), *REWRITE_TRIGGERS}), "array<string>")
+
+    def may_match(self, text: Column) -> Column:
+        """False for a text that cannot hold an anchor, which is known before it is normalised."""
+        return F.arrays_overlap(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), self._gate)
+
+    def matches(self, words: Column) -> Column:
+        """All matching windows, in the order of the text."""
+
+        def compare(window: Column) -> Column:
+            start, number = F.shiftright(window, 32).cast("int"), window.bitwiseAND(2**32 - 1).cast("int")
+            return _given(self._templates[number], lambda template: self._match(words, start, template))
+
+        return F.array_sort(F.array_compact(F.transform(self._windows(words), compare)))
+
+    def _windows(self, words: Column) -> Column:
+        """Where to lay the templates of which the text has an anchor, and for which it is long enough.
+
+        A window is ``start * 2 ** 32 + template``, as Spark finds distinct numbers in linear time, but not structs.
+        """
+
+        def is_candidate(entry: Column) -> Column:
+            needed = F.size(self._templates[entry.template].bigrams)
+            at_most = F.least(F.size(words), needed)
+            return entry.is_anchor & self._reaches(at_most, at_most, needed)
+
+        def candidates(hits: Column) -> Column:
+            entries = F.transform(F.array_distinct(hits.bigram), lambda own: F.filter(self._places[own], is_candidate))
+            return F.array_distinct(F.flatten(entries).template)
+
+        def laid_over(hit: Column, chosen: Column) -> Column:
+            entries = F.filter(self._places[hit.bigram], lambda entry: F.array_contains(chosen, entry.template))
+            return F.transform(entries, lambda entry: (hit.place - entry.offset) * 2**32 + entry.template)
+
+        def windows(hits: Column) -> Column:
+            by_hit = _given(candidates(hits), lambda chosen: F.transform(hits, lambda hit: laid_over(hit, chosen)))
+            return F.array_distinct(F.flatten(by_hit))
+
+        placed = F.transform(_bigrams(words), lambda own, place: F.struct(own.alias("bigram"), place.alias("place")))
+        return _given(F.filter(placed, lambda hit: hit.bigram.isin(self._bigrams)), windows)
+
+    def _match(self, words: Column, start: Column, template: Column) -> Column:
+        """``(start, end, strength, continues, rank)``, in which the best ``rank`` is the smallest; or null."""
+        first, end = F.greatest(start, F.lit(0)), start + template.length
+
+        def scored(shared: Column, size: Column) -> Column:
+            dice = 2 * shared / (size + F.size(template.bigrams))
+            rank = F.struct((-dice).alias("dice"), (-shared).alias("shared"), template.licence.alias("licence"))
+            fields = {"start": first, "end": end, "strength": shared * dice, "continues": template.continues}
+            match = F.struct(*(value.alias(name) for name, value in fields.items()), rank.alias("rank"))
+            return F.when(self._reaches(shared, size, F.size(template.bigrams)), match)
+
+        def compared(bigrams: Column) -> Column:
+            sizes = F.size(bigrams), F.size(template.bigrams)
+            shared = F.size(F.array_intersect(bigrams, template.bigrams))
+            return F.when(self._reaches(F.least(*sizes), *sizes), _given(shared, lambda own: scored(own, sizes[0])))
+
+        def checked(window: Column) -> Column:
+            marks = F.filter(window, lambda word: word.isin(*DECISIVE_WORDS) | F.array_contains(template.marks, word))
+            agrees = F.array_sort(F.array_distinct(marks)) == template.marks
+            return F.when(agrees, _given(F.array_distinct(_bigrams(window)), compared))
+
+        return _given(F.slice(words, first + 1, end - first), checked)
+
+    def _reaches(self, shared: Column, size: Column, other_size: Column) -> Column:
+        return 200 * shared.cast("long") >= self._min_percent * (size.cast("long") + other_size)
+
+
+def _strongest(matches: Column) -> Column:
+    """The distinct ranks of the matches that stay. One sweep compares each with the last one that stayed."""
+
+    def step(state: Column, match: Column) -> Column:
+        last = F.get(state.last, 0)
+        overlaps = F.coalesce(match.start < last.end, F.lit(False))
+        is_stray = match.continues & F.coalesce(match.start > last.end + _ALTERNATIVE_REACH, F.lit(True))
+        settled = F.when(overlaps, state.settled).otherwise(F.array_union(state.settled, state.last.rank))
+        taken = F.struct(settled.alias("settled"), F.array(match).alias("last"))
+        return F.when(is_stray | (overlaps & (match.strength <= last.strength)), state).otherwise(taken)
 
-    def size_fits(template: Column) -> Column:
-        sizes = F.size(bigrams).cast("long"), F.size(template.bigrams).cast("long")
-        return 200 * F.least(*sizes) >= min_percent * (sizes[0] + sizes[1])
+    def sweep(ordered: Column) -> Column:
+        none = F.slice(ordered, 1, 0)
+        start = F.struct(none.rank.alias("settled"), none.alias("last"))
+        return F.aggregate(ordered, start, step, lambda state: F.array_union(state.settled, state.last.rank))
 
-    def overlap(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template.bigrams))
-        total = F.size(bigrams) + F.size(template.bigrams)
-        return F.struct(template.licence.alias("licence"), shared.alias("shared"), total.alias("total"))
+    return _given(matches, sweep)
 
-    def ranked(found: Column) -> Column:
-        dice = 2 * found.shared / found.total
-        return F.struct((-dice).alias("dice"), (-found.shared).alias("shared"), found.licence.alias("licence"))
 
-    overlaps = F.transform(F.filter(templates, size_fits), overlap)
-    reached = F.filter(overlaps, lambda found: 200 * found.shared >= min_percent * found.total)
-    return F.array_min(F.transform(reached, ranked))
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and within whichever lambda it is used."""
+    return F.transform(F.array(value), lambda named: use(named))[0]
 
 
-def _words(passage: Column) -> Column:
-    spelled = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _words(text: Column) -> Column:
+    spelled = F.lower(text)
+    for pattern, replacement in REWRITES:
+        spelled = F.regexp_replace(spelled, pattern, replacement)
+    return F.filter(F.regexp_extract_all(spelled, F.lit(_WORD), 0), lambda word: ~word.isin(*FILLER_WORDS))
 
 
 def _bigrams(words: Column) -> Column:
     leading = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0)))
-    return F.array_distinct(F.transform(leading, lambda word, place: F.concat(word, F.lit(" "), words[place + 1])))
+    return F.transform(leading, lambda word, place: F.concat(word, F.lit(" "), words[place + 1]))
 
 
-def _literal(value: list, data_type: str) -> Column:
+def _literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' bigrams, made by the same expressions as those of the texts. A single word is no template."""
+def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[tuple[str, tuple, tuple]]:
+    """The distinct templates' words and bigrams, made like those of the texts. A single word is no template."""
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates may hold {MAX_TEMPLATE_CHARS} characters; scan for them in several parts")
     pairs = _literal(list(templates), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
     worded = rows.select(rows["pair"][0].alias("licence"), _words(rows["pair"][1]).alias("words"))
-    prepared = worded.select("licence", _bigrams(worded["words"]).alias("bigrams")).collect()
-    return [template.asDict() for template in prepared if template.bigrams]
+    prepared = worded.withColumn("bigrams", _bigrams(worded["words"])).collect()
+    return sorted({(licence, tuple(words), tuple(bigrams)) for licence, words, bigrams in prepared if bigrams})
 
 
-def _anchor_bigrams(templates: list[dict], min_percent: int) -> set[str]:
-    """Bigrams of which every matching passage holds at least one.
+def _anchors(bigrams: set[str], holders: Counter, min_percent: int) -> set[str]:
+    """Bigrams of a template of which every matching window holds at least one.
 
-    A match shares at least ``t / (2 - t)`` of a template's bigrams. Of any selection larger than the rest it must
-    therefore hold one. Those with the rarest words are selected; that choice affects only the speed.
+    A match shares at least ``t / (2 - t)`` of the bigrams. Of any selection larger than the rest it must therefore
+    hold one. Those that few templates have, and then those with rare words, are selected; that affects only the speed.
     """
-    anchors = set()
-    for template in templates:
-        rarest_first = sorted(template["bigrams"], key=lambda bigram: -_rarity(_rarer_word(bigram)))
-        least_shared = -(-min_percent * len(rarest_first) // (200 - min_percent))
-        anchors.update(rarest_first[: len(rarest_first) - least_shared + 1])
-    return anchors
+    rarest_first = sorted(bigrams, key=lambda bigram: (holders[bigram] // 4, -_rarity(_rarer_word(bigram)), bigram))
+    least_shared = -(-min_percent * len(bigrams) // (200 - min_percent))
+    return set(rarest_first[: len(bigrams) - least_shared + 1])
 
 
 def _rarity(word: str) -> int:
+    """Numbers and the alternative come last, because texts spell them in other ways."""
+    if word == _ALTERNATIVE or not word.isalpha():
+        return -1
     return 0 if word in _FUNCTION_WORDS else len(word)
 
 

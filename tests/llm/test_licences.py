@@ -1,29 +1,86 @@
-"""The pruned licence scan against comparing every passage with every template."""
+"""The licence scan on notices written for these tests, and against laying every template over every place."""
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from buyodds.llm import jobs
-from buyodds.llm.licence_templates import TEMPLATES
+from buyodds.llm.licence_templates import DECISIVE_WORDS, FILLER_WORDS, REWRITES, TEMPLATES
 from buyodds.llm.licences import scan_licences
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import physical_plan, run_sql, tuples
 
+RESERVED = "LicenseRef-All-Rights-Reserved"
+BSD = max((wording for licence, wording in TEMPLATES if licence == "BSD-3-Clause"), key=len)
+COMMONS = "This work is licensed under a Creative Commons Attribution"
+NOTICES = {
+    f"{COMMONS}-NonCommercial-NoDerivatives 4.0 International License.": ["CC-BY-NC-ND-4.0"],
+    f"{COMMONS}-NonCommercial-ShareAlike 4.0 International License.": ["CC-BY-NC-SA-4.0"],
+    f"{COMMONS}-Non-Commercial-No Derivs 2.5 Generic licence": ["CC-BY-NC-ND-2.5"],
+    f"{COMMONS} 3.0 Unported License.": ["CC-BY-3.0"],
+    "This work is licensed under CC BY-NC-SA 3.0": ["CC-BY-NC-SA-3.0"],
+    "Text is available under the Creative Commons Attribution-Share Alike License; more terms apply.": ["CC-BY-SA"],
+    "The data are released under CC0.": ["CC0-1.0"],
+    "Licensed under the GNU General Public License.": ["GPL"],
+    "Distributed under the terms of the GNU GPLv3.": ["GPL-3.0"],
+    " * This library is distributed\n * under the terms of version 2.1 of the GNU LGPL.": ["LGPL-2.1"],
+    "It is published under the GNU Affero General Public License v3.0 only": ["AGPL-3.0"],
+    "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+    "Licensed under the Apache License, Version 9.0": ["Apache"],
+    "License: Apache 2.0": ["Apache-2.0"],
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["BSD"],
+    "Made available under the 3-clause BSD license.": ["BSD-3-Clause"],
+    "Widget is MIT licensed.": ["MIT"],
+    "Dual licensed under the MIT and GPL Version 2 licenses.": ["GPL-2.0", "MIT"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+    "# SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-2-Clause) AND ISC": ["BSD-2-Clause", "GPL-2.0", "ISC"],
+    "Copyright 2020 Acme Widgets Inc, all rights reserved": [RESERVED],
+    re.sub("(Redistributions|Neither|THIS SOFTWARE IS)", r"\n\n1. \1", BSD) + f"\n\n{prose(300, 1)}": ["BSD-3-Clause"],
+    "This project is not licensed under the MIT License.": [],
+    "It isn't released under GPL 3 or the MIT License. It is provided under the ISC licence.": ["ISC"],
+    "Like it or not. Licensed under MPL 2.0": ["MPL-2.0"],
+    "They studied at Harvard or MIT, and wrote about the Apache License.": [],
+}
 
-def bigrams(passage: str) -> set:
-    found = re.findall(r"[^\W_]+", passage.lower().replace("licenc", "licens"))
-    return set(zip(found, found[1:], strict=False))
+
+def words_of(text: str) -> list[str]:
+    text = text.lower()
+    for pattern, replacement in REWRITES:
+        text = re.sub(pattern, replacement, text)
+    return [word for word in re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text) if word not in FILLER_WORDS]
+
+
+KNOWN = {(licence, tuple(words_of(wording))) for licence, wording in TEMPLATES}
 
 
 def brute_force(text: str, percent: int) -> tuple:
-    known, taken = [(licence, bigrams(wording)) for licence, wording in TEMPLATES], []
-    for own in map(bigrams, {text, *text.split("\n\n"), *text.split("\n"), *re.split(r"[.!?]\s", text)}):
-        overlaps = ((len(own & other), len(own) + len(other), licence) for licence, other in known)
-        matches = ((-2 * n / total, -n, licence) for n, total, licence in overlaps if 200 * n >= percent * total)
-        taken += sorted(matches)[:1]
-    return (min(taken)[2], -min(taken)[0], sorted({match[2] for match in taken})) if taken else (None, None, [])
+    words, matches, stayed = words_of(text), [], []
+    for licence, known in KNOWN:
+        marks = {*DECISIVE_WORDS, *(word for word in words_of(licence) if word[0].isdigit() and word in known)}
+        bigrams = list(pairwise(known))
+        shared = [(place, own) for place, own in enumerate(pairwise(words)) if own in bigrams]
+        for start in {place - offset for place, own in shared for offset, other in enumerate(bigrams) if own == other}:
+            window = words[max(start, 0) : start + len(known)]
+            n, total = len(set(pairwise(window)) & set(bigrams)), len(set(pairwise(window))) + len(set(bigrams))
+            if 200 * n >= percent * total and marks & set(window) == marks & set(known):
+                rank = -2 * n / total, -n, licence
+                matches.append((max(start, 0), start + len(known), n * (2 * n / total), known[0] == "or", rank))
+    for match in sorted(matches):
+        end, strength = stayed[-1][1:3] if stayed else (-9, 0)
+        if match[0] < end:
+            stayed[-1] = match if match[2] > strength else stayed[-1]
+        elif not match[3] or match[0] <= end + 3:
+            stayed.append(match)
+    ranks = [match[-1] for match in stayed]
+    return (min(ranks)[2], -min(ranks)[0], sorted({rank[2] for rank in ranks})) if ranks else (None, None, [])
+
+
+def test_ordinary_notices_give_exactly_the_licences_that_they_state(spark):
+    for frame in ("{}", f"{prose(40, 1)} {{}}\n{prose(40, 2)}"):
+        found = tuples(scan_licences(documents(spark, enumerate(map(frame.format, NOTICES)))))
+        assert dict(zip(NOTICES, (row[3] for row in found), strict=True)) == NOTICES
 
 
 @pytest.mark.parametrize("percent", [60, 80])
@@ -38,16 +95,18 @@ def test_pruning_loses_no_match(spark, percent):
 
 
 def test_every_template_is_told_from_its_relatives(spark):
-    found = scan_licences(documents(spark, enumerate(wording for _, wording in TEMPLATES)))
-    assert [row[1:3] for row in tuples(found)] == [(licence, 1.0) for licence, _ in TEMPLATES]
+    whole = [(licence, wording) for licence, wording in TEMPLATES if not wording.startswith("or ")]
+    found = scan_licences(documents(spark, enumerate(wording for _, wording in whole)))
+    assert [row[1:] for row in tuples(found)] == [(licence, 1.0, [licence]) for licence, _ in whole]
 
 
 def test_odd_rows(spark):
     both = "(c) 2020 Someone. ALL RIGHTS RESERVED.\r\n# released under the MIT licence"
     rows = [*enumerate(ODD_TEXTS), (None, both), (20, both), (20, both), (21, f"{prose(100_000, 1)} {both}")]
-    stated = ("MIT", 1.0, ["LicenseRef-All-Rights-Reserved", "MIT"])
+    rows.append((22, f"{both}\n" * 3000))
+    stated = ("MIT", 1.0, [RESERVED, "MIT"])
     silent = [(n, None, None, []) for n in range(len(ODD_TEXTS))]
-    expected = [(None, *stated), *silent, *((n, *stated) for n in (20, 20, 21))]
+    expected = [(None, *stated), *silent, *((n, *stated) for n in (20, 20, 21, 22))]
     assert tuples(scan_licences(documents(spark, rows))) == expected
     assert scan_licences(documents(spark, [])).isEmpty()
     assert tuples(scan_licences(documents(spark, [(1, both)]), templates=[])) == [(1, None, None, [])]
