@@ -70,7 +70,10 @@ class QualityModel:
         return model
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add or replace ``score``, from 0 to 1, for every row. A null or empty text is one passage without words."""
+        """Add or replace ``score``, from 0 to 1, for every row. A null or empty text is one passage without words.
+
+        Repeated rows score alike, every passage of a very long text counts, and an empty table stays empty.
+        """
         return docs.withColumn("score", text_score(self, docs, text_col))
 
     def keep_good(self, docs: DataFrame, threshold: float = MIN_QUALITY, text_col: str = "text") -> DataFrame:

@@ -17,7 +17,6 @@ import pyarrow as pa
 
 from buyodds.llm.fitting import Adam, Sample, Training, Weights
 from buyodds.llm.ragged import bounds_of, owners, ranges
-from buyodds.llm.shingles import hashed_shingles
 from buyodds.llm.texts import Words, text_runs
 from buyodds.models.logistic import sigmoid
 
@@ -58,7 +57,6 @@ class TextCnn:
         if len(set(sample.labels)) < 2:
             model.weights["output"][:] = 0
             return model
-        sample = _without_near_copies(sample)
         model._assign_slots(sample)
         rows, bounds = model.look_up(sample.texts)
         folds = np.arange(len(sample.labels)) % _FOLDS
@@ -185,13 +183,3 @@ def _evidence(counts: np.ndarray) -> np.ndarray:
     least = (positive + z**2 / 2 - z * np.sqrt(positive * counts[0] / total + z**2 / 4)) / (total + z**2)
     usual_odds = (counts[1].sum() + 1) / (counts[0].sum() + 1)
     return np.log(np.maximum(least / (1 - least) / usual_odds, 1)).astype(np.float32)
-
-
-def _without_near_copies(sample: Sample) -> Sample:
-    """Keep one text per label and two smallest shingle hashes, as copies would make all their words look telling."""
-    sketches = []
-    for run in text_runs(sample.texts):
-        shingles, sizes = hashed_shingles(sample.texts[run], 5)
-        sketches += [tuple(shingles[start:stop][:2].tolist()) for start, stop in pairwise(bounds_of(sizes))]
-    places = {key: place for place, key in enumerate(zip(sample.labels, sketches, strict=True))}
-    return sample.take(np.array(sorted(places.values())))

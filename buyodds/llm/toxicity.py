@@ -1,18 +1,27 @@
 """Toxicity scores from a convolutional classifier, and decisions by thresholds that are calibrated per language."""
 
+import hashlib
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buyodds.llm.fitting import Training, binary_labels, fit_on_sample, sample_rows, text_score
+from buyodds.functions.literals import double
+from buyodds.llm.fitting import Sample, Training, binary_labels, fit_on_sample, sample_rows, text_score
 from buyodds.llm.frames import column, join_side, text_of
+from buyodds.llm.ragged import bounds_of
+from buyodds.llm.shingles import hashed_shingles
 from buyodds.llm.text_cnn import Shape, TextCnn
+from buyodds.llm.texts import text_runs
+from buyodds.runtime import small_table
 
 TOXICITY_TRAINING = Training(max_rows=12_000, max_bytes=32 << 20, rate=0.03)
 TOXICITY_SHAPE = Shape()
 DEFAULT_THRESHOLD = 0.7
+PRIOR_ROWS = 50
 _THRESHOLD_STEPS = 100
 
 
@@ -37,24 +46,40 @@ class ToxicityModel:
         id_col: str = "doc_id",
         text_col: str = "text",
         lang_col: str = "lang",
+        folds: int = 2,
+        prior_rows: float = PRIOR_ROWS,
+        near_copy_percent: int | None = 75,
     ) -> "ToxicityModel":
         """Train on a sample that ``training`` bounds, then calibrate on all labelled documents; 1 marks toxic ones.
 
+        No document is calibrated on a score from a network that has seen it: the sampled ones are scored in ``folds``
+        by networks trained on the other folds. See ``calibrate`` for ``prior_rows``. Copies would make all their words
+        look telling. So a sampled text does not train if an earlier one has its label, its smallest shingle hash and a
+        Jaccard similarity of ``near_copy_percent`` with it; None lets all train.
+
         Null ids, other labels and contradicting labels are ignored, and repeated rows train once. Unless texts of
         both classes are left, every score is the smoothed share of toxic labels, 0.5 without any.
         """
+        if folds < 2:
+            raise ValueError("Calibration needs at least two folds")
         known = join_side(binary_labels(labels, id_col, label_col))
         sample = sample_rows(docs, known, training, id_col, text_col)
-        network = TextCnn(**fit_on_sample(partial(TextCnn.train, training=training, shape=shape), sample, known))
+        train = partial(_CrossFitted.of, training=training, shape=shape, folds=folds, percent=near_copy_percent)
+        fitted = _CrossFitted(**fit_on_sample(train, sample, known))
+        network = TextCnn(**fitted.network)
+        unseen = small_table(docs.sparkSession, fitted.unseen_scores.items(), "digest string, unseen double")
         rows = docs.select(column(docs, id_col), text_of(docs, text_col), column(docs, lang_col))
         labelled = rows.toDF("id", "text", "language").join(known, "id")
-        scored = labelled.select("language", "label", text_score(network, labelled).alias("score"))
-        return cls(network, join_side(calibrate(scored)))
+        # The broadcast has one row per sampled text.
+        labelled = labelled.join(F.broadcast(unseen), F.md5("text") == unseen["digest"], "left")
+        scored = labelled.select("language", "label", F.nvl("unseen", text_score(network, labelled)).alias("score"))
+        return cls(network, join_side(calibrate(scored, prior_rows)))
 
     def score(self, docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
         """Add or replace ``score``, the language's ``threshold``, and ``rejected``, true if the score reaches it.
 
-        Every row is kept. A null or empty text scores as a text without words does.
+        Every row is kept, repeated ones too, and an empty table stays empty. A null or empty text scores as a text
+        without words does, and a very long one is read whole.
         """
         joined, threshold = self._with_thresholds(docs, lang_col)
         kept = [column(docs, name) for name in docs.columns if name.lower() not in ("score", "threshold", "rejected")]
@@ -72,11 +97,50 @@ class ToxicityModel:
         return joined, F.coalesce(self.thresholds["threshold"], F.lit(DEFAULT_THRESHOLD))
 
 
-def calibrate(scored: DataFrame, min_per_class: int = 20) -> DataFrame:
-    """From ``(language, label, score)``, each language's threshold among 0.01 to 0.99 with the best F1 of label 1.
+@dataclass(frozen=True)
+class _CrossFitted:
+    """The fields of the network, and by the MD5 of each sampled text its score under a network that never saw it."""
+
+    network: dict
+    unseen_scores: dict[str, float]
 
-    Of equally good thresholds the nearest to the default wins, then the higher. A language needs ``min_per_class``
-    rows of each label to get one. Rows are counted into a histogram before the shuffle, however large a language is.
+    @classmethod
+    def of(cls, sample: Sample, training: Training, shape: Shape, folds: int, percent: int | None) -> "_CrossFitted":
+        families, trains = _near_copies(sample, percent)
+        unseen_scores = {}
+        for fold in range(folds):
+            network = TextCnn.train(sample.take(np.flatnonzero(trains & (families % folds != fold))), training, shape)
+            texts = sample.texts.filter(families % folds == fold)
+            for run in text_runs(texts):
+                digests = (hashlib.md5(text.encode()).hexdigest() for text in texts[run].to_pylist())
+                unseen_scores.update(zip(digests, network.predict(texts[run]).tolist(), strict=True))
+        return cls(vars(TextCnn.train(sample.take(np.flatnonzero(trains)), training, shape)), unseen_scores)
+
+
+def _near_copies(sample: Sample, percent: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's smallest shingle hash, which near copies tend to share, and whether it is no such copy."""
+    families, is_original, originals = [], [], defaultdict(list)
+
+    def are_similar(one: np.ndarray, other: np.ndarray) -> bool:
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+    for run in text_runs(sample.texts):
+        shingles, sizes = hashed_shingles(sample.texts[run], 5)
+        for label, own in zip(sample.labels[run], np.split(shingles, bounds_of(sizes)[1:-1]), strict=True):
+            families.append(int(own[:1].sum()))
+            relatives = originals[label, families[-1]]
+            is_original.append(percent is None or not any(are_similar(own, other) for other in relatives))
+            relatives += [own] * is_original[-1]
+    return np.array(families, np.uint64), np.array(is_original, bool)
+
+
+def calibrate(scored: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
+    """From ``(language, label, score)``, a threshold for each language.
+
+    It moves from the default towards the one among 0.01 to 0.99 with the best F1 of label 1, and is halfway there if
+    the rarer label has ``prior_rows`` rows. Of equally good ones the nearest to the default counts, then the higher.
+    Rows are counted into a histogram before the shuffle, however large a language is.
     """
     steps, default = _THRESHOLD_STEPS, round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS)
     histogram = (
@@ -89,7 +153,8 @@ def calibrate(scored: DataFrame, min_per_class: int = 20) -> DataFrame:
         histogram.selectExpr("*", f"explode(sequence(1, {steps - 1})) AS step")
         .groupBy("language", "step")
         .agg(F.expr(f1), F.expr("least(sum(toxic), sum(clean)) AS rarer"))
-        .where(F.col("rarer") >= min_per_class)
         .groupBy("language")
-        .agg(F.expr(f"max(struct(f1, -abs(step - {default}), step)).step / {steps} AS threshold"))
+        .agg(F.expr(f"max(struct(f1, -abs(step - {default}), step)).step AS best"), F.expr("max(rarer) AS rarer"))
+        .selectExpr("*", f"nvl(try_divide(rarer, rarer + {double(prior_rows)}), 0) AS trust")
+        .selectExpr("language", f"({default} + trust * (best - {default})) / {steps} AS threshold")
     )
