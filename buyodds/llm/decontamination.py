@@ -7,6 +7,7 @@ corpus is scanned where it lies; the items are broadcast, in blocks of a bounded
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buyodds.llm.frames import Shipped, column, text_of
-from buyodds.llm.ragged import bounds_of, owners, ranges
+from buyodds.llm.ragged import bounds_of, owners, ranges, runs
 from buyodds.llm.texts import Words, gram_hashes, text_runs
 from buyodds.runtime import checkpoint
 
 # An intact piece is recognised by this many of its first words at most.
 _LOOKUP_WORDS = 8
+# A run of words that occurs more often than this among the items, such as the stem of a question, is a poor piece.
+_CROWDED = 8
+_HITS_AT_ONCE = 1 << 13
+_SKETCH_BITS = 256
 _LEAK_FIELDS = ("item_id", "distance", "item_words", "span_start", "span_end")
 
 
@@ -46,8 +51,8 @@ class Benchmark:
         """One row ``(id_col, item_id, distance, item_words, span_start, span_end)`` per text and item in it.
 
         The row tells the closest occurrence, the first of equals; the span is in characters, from 0 and without its
-        end. Null and empty texts hold nothing. Rows with null or repeated ids are searched like any others, and
-        an empty table on either side gives no rows. Other columns are ignored.
+        end. Null and empty texts hold nothing, and very long ones are searched whole. Rows with null or repeated ids
+        are searched like any others, and an empty table on either side gives no rows. Other columns are ignored.
         """
         rows = docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
         leaks = rows.select("id", *(F.lit(None).cast("long").alias(name) for name in _LEAK_FIELDS)).limit(0)
@@ -97,18 +102,43 @@ class PieceIndex:
         self._firsts = bounds_of(self._sizes)
         self._budgets = self._sizes * error_percent // 100
 
+        self._sketches = np.zeros((len(items), _SKETCH_BITS // 8), np.uint8)
+        byte, bit = _sketch_places(self._words)
+        np.bitwise_or.at(self._sketches, (owners(self._firsts), byte), bit)
+
+        item, offset, length, hashes = self._pieces()
+        self._lengths = set(length.tolist())
+        order = np.argsort(hashes)
+        distinct, repeats = np.unique(hashes, return_counts=True)
+        self._hashes, self._hash_bounds = pd.Index(distinct), bounds_of(repeats)
+        self._piece_items, self._piece_offsets = item[order], offset[order]
+
+    def _pieces(self) -> tuple[np.ndarray, ...]:
+        """The item, offset, length and hash of every piece. Items are cut evenly, unless that gives a crowded piece.
+
+        Any k + 1 pieces that do not overlap will do. So such an item gets the longest rare ones that it has room for.
+        """
         counts = np.where(self._sizes > 0, self._budgets + 1, 0)
-        item, number = owners(bounds_of(counts)), ranges(0, counts)
+        item, number = owners(piece_bounds := bounds_of(counts)), ranges(0, counts)
         offset = number * self._sizes[item] // counts[item]
         length = np.minimum((number + 1) * self._sizes[item] // counts[item] - offset, _LOOKUP_WORDS)
-        self._lengths = set(length.tolist())
         hashes = np.zeros(len(item), np.uint64)
         for n, grams in enumerate(gram_hashes(self._words, _LOOKUP_WORDS), start=1):
             hashes[length == n] = grams[(self._firsts[item] + offset)[length == n]]
-        order = np.argsort(hashes)
-        distinct, repeats = np.unique(hashes, return_counts=True)
-        self._hashes, self._hash_bounds = pd.Index(distinct), bounds_of(repeats)
-        self._piece_items, self._piece_offsets = item[order], offset[order]
+        is_crowded = _occurrences(hashes) > _CROWDED
+        crowded, longest = np.unique(item[is_crowded]), length[is_crowded].max(initial=1)
+        for n, grams in enumerate(islice(gram_hashes(self._words, longest), 1, None), start=2):
+            rare = np.append(np.flatnonzero(_occurrences(grams) <= _CROWDED), len(self._words))
+            starts, free = np.zeros(len(item), np.int64), self._firsts[:-1].copy()
+            for turn in range(counts[crowded].max()):
+                waiting = crowded[counts[crowded] > turn]
+                free[waiting] = rare.take(np.searchsorted(rare, free[waiting]), mode="clip") + n
+                starts[piece_bounds[waiting] + turn] = free[waiting] - n
+            fitting = crowded[free[crowded] <= self._firsts[crowded + 1]]
+            moved = ranges(piece_bounds[fitting], counts[fitting])
+            offset[moved], length[moved] = starts[moved] - self._firsts[item[moved]], n
+            hashes[moved] = grams[starts[moved]]
+        return item, offset, length, hashes
 
     def search(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the closest occurrence of every item that it holds."""
@@ -130,26 +160,52 @@ class PieceIndex:
 
     def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> list[list[int]]:
         """``(text, item, start, stop)`` for the words around each piece hit, with overlapping windows merged."""
-        hits = [np.empty((2, 0), np.int64)]
+        windows = [np.empty((0, 4), np.int64)]
         for n, grams in enumerate(gram_hashes(hashes, max(self._lengths, default=1)), start=1):
             if n in self._lengths:
                 entry = self._hashes.get_indexer(grams)
                 place = np.flatnonzero(entry >= 0)
                 first, stop = self._hash_bounds[entry[place]], self._hash_bounds[entry[place] + 1]
-                hits.append(np.stack([np.repeat(place, stop - first), ranges(first, stop - first)]))
-        place, piece = np.hstack(hits)
-        doc, item = np.searchsorted(bounds, place, side="right") - 1, self._piece_items[piece]
-        aligned = place - self._piece_offsets[piece]
-        start = np.maximum(aligned - self._budgets[item], bounds[doc])
-        stop = np.minimum(aligned + self._sizes[item] + self._budgets[item], bounds[doc + 1])
+                for some in runs(repeats := stop - first, _HITS_AT_ONCE):
+                    hits = np.repeat(place[some], repeats[some]), ranges(first[some], repeats[some])
+                    windows.append(self._promising(*hits, hashes, bounds))
         merged = []
-        for window in np.unique(np.column_stack([doc, item, start, stop]), axis=0).tolist():
+        for window in np.unique(np.vstack(windows), axis=0).tolist():
             if merged and merged[-1][:2] == window[:2] and window[2] <= merged[-1][3]:
                 merged[-1][3] = max(merged[-1][3], window[3])
             else:
                 merged.append(window)
         return merged
 
+    def _promising(self, place: np.ndarray, piece: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The windows of those hits around which, by the item's sketch, enough words may be the item's."""
+        doc, item = np.searchsorted(bounds, place, side="right") - 1, self._piece_items[piece]
+        aligned = place - self._piece_offsets[piece]
+        start = np.maximum(aligned - self._budgets[item], bounds[doc])
+        stop = np.minimum(aligned + self._sizes[item] + self._budgets[item], bounds[doc + 1])
+        windows = np.unique(np.column_stack([doc, item, start, stop]), axis=0)
+        is_promising = np.zeros(len(windows), bool)
+        for some in runs(windows[:, 3] - windows[:, 2], 64 * _HITS_AT_ONCE):
+            _, item, start, stop = windows[some].T
+            byte, bit = _sketch_places(hashes[ranges(start, stop - start)])
+            is_known = self._sketches[item.repeat(stop - start), byte] & bit > 0
+            is_promising[some] = np.diff(bounds_of(is_known)[bounds_of(stop - start)]) >= self._needed(item)
+        return windows[is_promising]
+
+    def _needed(self, item: np.ndarray) -> np.ndarray:
+        return self._sizes[item] - self._budgets[item]
+
+
+def _sketch_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte and the bit that stand for each word in a sketch."""
+    place = (words % np.uint64(_SKETCH_BITS)).astype(np.uint8)
+    return place // 8, np.uint8(1) << place % 8
+
+
+def _occurrences(hashes: np.ndarray) -> np.ndarray:
+    numbers, _ = pd.factorize(hashes)
+    return np.bincount(numbers)[numbers]
+
 
 def _words_by_run(texts: pa.Array) -> Iterator[Words]:
     return (Words.normalised(texts[run]) for run in text_runs(texts))

@@ -4,12 +4,13 @@ import random
 import re
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from buyodds.llm import jobs
-from buyodds.llm.decontamination import Benchmark, best_match
+from buyodds.llm.decontamination import Benchmark, PieceIndex, best_match
 from buyodds.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import physical_plan, run_sql, tuples
@@ -65,6 +66,26 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_percent, b
     assert kept == sorted(set(range(150)) - {leak[0] for leak in leaks})
 
 
+def test_quoting_a_stem_that_all_items_share_leads_to_no_item(monkeypatch):
+    stem, hits, promising = words(12, -1, 10**9), [], PieceIndex._promising
+    items = [(n, " ".join(stem + words(18, n + 2))) for n in range(10_000)]
+    monkeypatch.setattr(PieceIndex, "_promising", lambda *given: hits.append(len(given[1])) or promising(*given))
+    texts = [" ".join(stem + words(30, n, 10**8)) for n in range(25)]
+    found = PieceIndex(items, 20).search(pa.array([*texts, items[77][1]]))
+    assert [[leak[:2] for leak in own] for own in found] == [[]] * 25 + [[(77, 0)]] and sum(hits) < 50
+
+
+@pytest.mark.parametrize("own_words", [2, 6, 10, 20])
+def test_items_that_share_most_of_their_words_are_found_exactly(own_words):
+    draw = random.Random(own_words)
+    items = [words(9, 1) + words(own_words, n + 3, 300) + words(6, 2) for n in range(25)]
+    texts = [words(3, n) + edited(draw.choice(items), draw.randrange(12), draw) for n in range(40)]
+    found = PieceIndex(list(enumerate(map(" ".join, items))), 20).search(pa.array(list(map(" ".join, texts))))
+    for text, leaks in zip(texts, found, strict=True):
+        distances = enumerate(table_match(item, text)[0] for item in items)
+        assert [leak[:2] for leak in leaks] == [(n, own) for n, own in distances if own <= len(items[n]) // 5]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = prose(20, 1)
     shouted, halves = item.upper().replace(" ", "!!\n"), (item[: len(item) // 2], item[len(item) // 2 :])
