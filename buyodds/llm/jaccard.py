@@ -7,7 +7,8 @@ VLDB 2012).
 
 Only connectivity is asked for, so a pair that is connected already is never formed. Each group is first tried against
 one pivot per prefix shingle, which connects a crowd of near copies with work in proportion to its size. The join then
-goes through every pair that is left between different components, and no link is lost.
+goes through every pair that is left between different components, and no link is lost. On templated text these are
+many, so a small sketch of each set rules most of them out before any set is fetched.
 """
 
 import math
@@ -55,6 +56,7 @@ class JaccardJoin:
         sets = store(
             sets.selectExpr("*", f"{prefix} AS prefix").selectExpr(
                 "*",
+                "size(shared) AS n_shared",
                 # Should two groups get one hash, their members only become candidates of each other's partners.
                 "xxhash64(size, prefix) AS grp",
                 "if(size(shared) = size, unhex(sha2(to_json(shared), 256)), binary(string(id))) AS content",
@@ -84,7 +86,7 @@ class JaccardJoin:
     def _connect(self, sets: DataFrame) -> DataFrame:
         """``(id, component)`` for the linked ones among ``sets``."""
         members = store(sets.groupBy("content", "grp").agg(F.min("id").alias("id")))
-        prefixes = store(sets.selectExpr("grp", "size", "size(shared) AS n_shared", "prefix").distinct())
+        prefixes = store(sets.select("grp", "size", "n_shared", "prefix").distinct())
         groups = store(members.groupBy("grp").agg(F.min("id").alias("leader")))
 
         links = sets.selectExpr("content", "id AS a").join(members.selectExpr("content", "id AS b"), "content")
@@ -104,7 +106,7 @@ class JaccardJoin:
             if open_pairs <= 2 * n_postings or open_pairs > open_before / 2:
                 break
             pairs, open_before = self._pivot_pairs(postings, attempt), open_pairs
-        pairs = _expand(self._group_pairs(cells, postings), placed)
+        pairs = self._plausible(_expand(self._group_pairs(cells, postings), placed), sets)
         further = store(self._verified(pairs, sets))
         return found if further.isEmpty() else connected_components(links.union(further))
 
@@ -154,6 +156,19 @@ class JaccardJoin:
             .distinct()
         )
 
+    def _plausible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs that may be links by their sketches: each differing bit is a shingle that just one set has."""
+        for end in "ab":
+            columns = {"": "id", "_size": "size", "_shared": "n_shared", "_sketch": "sketch"}
+            pairs = pairs.join(sets.selectExpr(*(f"{value} AS {end}{name}" for name, value in columns.items())), end)
+        # The sizes of linked sets, and so the lengths of their sketches, differ by a small factor at most.
+        words = "least(size(a_sketch), size(b_sketch))"
+        folded = f"aggregate(sequence(word, size(joined) - 1, {words}), 0L, (bits, place) -> bits ^ joined[place])"
+        differing = f"aggregate(sequence(0, {words} - 1), 0, (total, word) -> total + bit_count({folded}))"
+        may_link = self._reaches(f"(a_shared + b_shared - {differing}) DIV 2", "a_size + b_size")
+        both = "transform(array(concat(a_sketch, b_sketch)), joined -> {})[0]"
+        return pairs.where(both.format(may_link)).select("a", "b")
+
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that are links."""
         pairs = pairs.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -27,7 +27,8 @@ def shingle_sets(rows: DataFrame, width: int, min_percent: int, block_bytes: int
     """For each id of ``(id, text)``: ``n_rows`` with that id, the ``size`` of its set, and its ``shared`` shingles.
 
     ``shared`` leaves out shingles that no other document has, as those are in no intersection; in the order by
-    frequency they would come first. It is empty if it would hold less than ``min_percent`` of the set.
+    frequency they would come first. It is empty if it would hold less than ``min_percent`` of the set. Its
+    ``sketch`` has two to four bits per shingle of the set, and each shared shingle flips one of them.
     """
     [(text_bytes,)] = rows.select(F.sum(F.octet_length("text") + 16)).collect()
     blocks = task_count(rows.sparkSession, text_bytes, block_bytes)
@@ -43,7 +44,7 @@ def shingle_sets(rows: DataFrame, width: int, min_percent: int, block_bytes: int
         return _order_block(docs, totals, width, buckets, min_percent)
 
     totals = by_block().applyInArrow(count, _COUNTS).groupBy("bucket").applyInArrow(_add_up_bucket, _COUNTS)
-    schema = "id long, n_rows long, size long, shared array<long>"
+    schema = "id long, n_rows long, size long, shared array<long>, sketch array<long>"
     return by_block().cogroup(totals.groupBy("block")).applyInArrow(order, schema)
 
 
@@ -112,4 +113,15 @@ def _order_block(docs: pa.Table, totals: pa.Table, width: int, buckets: int, min
     frequencies, shared_bounds = from_lists(totals["counts"])[0][entry[kept]], bounds_of(n_shared)
     # The sort is stable, so shingles of equal frequency stay in the order of their hashes.
     ordered = shingles[kept[np.lexsort((frequencies, owners(shared_bounds)))]].view(np.int64)
-    return pa.table({"id": ids, "n_rows": n_rows, "size": sizes, "shared": to_lists(ordered, shared_bounds)})
+    sets = {"shared": to_lists(ordered, shared_bounds), "sketch": _parity_sketches(ordered, n_shared, sizes)}
+    return pa.table({"id": ids, "n_rows": n_rows, "size": sizes} | sets)
+
+
+def _parity_sketches(shingles: np.ndarray, n_shared: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """The number of words is a power of two, so that the two halves of a sketch combine to one of half the size."""
+    n_words = np.where(n_shared > 0, 2 ** np.frexp(sizes // 32)[1].astype(np.int64), 0)
+    bounds = bounds_of(n_words)
+    sketches = np.zeros(bounds[-1], np.int64)
+    places = bounds[:-1].repeat(n_shared) + (shingles >> 6 & (n_words - 1).repeat(n_shared))
+    np.bitwise_xor.at(sketches, places, 1 << (shingles & 63))
+    return to_lists(sketches, bounds)

@@ -77,6 +77,16 @@ def test_a_crowd_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * 3000
 
 
+def test_few_pairs_of_templated_texts_are_compared_in_full(spark, monkeypatch):
+    draw, verified, compared = random.Random(0), JaccardJoin._verified, []
+    paragraphs = [prose(45, n) for n in range(30)]
+    texts = dict(enumerate(" ".join(draw.sample(paragraphs, 8)) for _ in range(500)))
+    texts[500] = f"{texts[0]} {paragraphs[0]}"
+    monkeypatch.setattr(JaccardJoin, "_verified", lambda *given: compared.append(given[1].count()) or verified(*given))
+    assert tuples(JaccardJoin().components(documents(spark, texts.items())).drop("n_rows")) == brute_force(texts)
+    assert compared[-1] < 0.001 * 500**2 / 2
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     long_text, base, other = prose(120_000, 1), words(44, 2), words(44, 3)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE two", "one\tTWO", "one two three", "É", "é", long_text, f"{long_text} more"]
