@@ -41,7 +41,7 @@ class Decoder:
 
     @classmethod
     def fit(cls, signs: np.ndarray, margins: np.ndarray, classes: np.ndarray) -> "Decoder":
-        """Weigh the bits and calibrate the probabilities on ``margins[row, bit]`` of rows that trained no classifier."""
+        """Weigh the bits and calibrate the probabilities on ``margins[row, bit]`` of rows that trained nothing."""
         right = np.zeros(signs.shape)
         np.add.at(right, classes, margins * signs[classes] > 0)
         # One imagined success per bit keeps a class without such rows at equal weights.

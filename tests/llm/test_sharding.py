@@ -25,6 +25,17 @@ def test_shards_take_turns_by_preference(monkeypatch):
     assert ShardTable.fill("cabba", slots=7).owners == (1, 0, 1, 0, 2, 2, 0)
 
 
+def test_the_table_equals_one_filled_by_plain_loops():
+    owners, names = {}, NAMES[:7]
+    while len(owners) < 211:
+        digest = hashlib.sha256(names[len(owners) % 7].encode()).digest()
+        slot, stride = int.from_bytes(digest[:8]) % 211, int.from_bytes(digest[8:16]) % 210 + 1
+        while slot in owners:
+            slot = (slot + stride) % 211
+        owners[slot] = len(owners) % 7
+    assert ShardTable.fill(names, slots=211).owners == tuple(owners[slot] for slot in range(211))
+
+
 def test_preferences_are_permutations_and_shares_are_even():
     assert all(sorted(preferences(name, 101)) == list(range(101)) for name in NAMES)
     assert set(Counter(ShardTable.fill(NAMES).owners).values()) == {1024, 1025}
