@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder, which
 holds the labelled documents to learn from and the benchmark. All but the last return the columns that they were given.
+
+Every stage reads texts whole, however long they are, passes an empty table on as an empty one, and is not disturbed by
+extra columns, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,27 +16,47 @@ from buyodds.llm.jaccard import JaccardJoin
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. Each row is judged by its text alone, a null one as empty."""
+    """Keep what the quality classifier accepts. Each row is judged by its text alone, a null one as empty.
+
+    An empty text is judged as one passage without words. Repeated rows share their fate, and a score equal to the
+    threshold stays. Very long texts are judged whole; empty tables and extra columns of any name pass through.
+    """
     return jobs.quality_model(spark, sf_dir).keep_good(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what scores below its language's toxicity threshold, or below the default one if the language is null."""
+    """Keep what scores below its language's toxicity threshold, or below the default one if the language is null.
+
+    A null or empty text scores as one without words. Repeated rows share their fate, and a score equal to the
+    threshold goes. Very long texts are judged whole; empty tables and extra columns of any name pass through.
+    """
     return jobs.toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, with the smallest id. Rows without words or id all stay."""
+    """Keep one row of each group of near duplicates, with the smallest id. Rows without an id all stay.
+
+    A null or empty text is nobody's duplicate. Of rows that repeat an id, the one with the greatest text stays. Very
+    long texts are compared whole; empty tables and extra columns of any name pass through.
+    """
     return JaccardJoin().keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows in which no benchmark item occurs, among them all with a null or empty text."""
+    """Keep the rows in which no benchmark item occurs, among them all with a null or empty text.
+
+    Repeated rows share their fate. Very long texts are searched whole; empty tables and extra columns of any name pass
+    through.
+    """
     return Benchmark(read_corpus_table(spark, sf_dir, "benchmark")).drop_contaminated(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its token ids, none for a null or empty text, with digests of them and of their decoding."""
+    """Give every row its token ids, none for a null or empty text, with digests of them and of their decoding.
+
+    Repeated rows and null ids each give a row. Very long texts are encoded whole, an empty table gives no rows, and
+    other columns of any name are ignored.
+    """
     return jobs.encoded_documents(docs)
 
 
