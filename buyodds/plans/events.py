@@ -61,7 +61,7 @@ def event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's latest 40 tokens per level, padded on the left: the input of the sequence models."""
-    inputs = UserInputs(spark, data_dir, ["train_agg", "train_log", *SCORING_TABLES])
+    inputs = UserInputs(spark, data_dir, ["train_agg", "train_log", *SCORING_TABLES], attributes=())
 
     def of(side: str) -> DataFrame:
         return with_sequences(user_ids(inputs.tables[f"{side}_agg"]), inputs.events(side))

@@ -5,7 +5,8 @@ import math
 import pandas as pd
 import pytest
 
-from buyodds.plans import evaluation, ingest, selection, user_tables
+from buyodds.plans import evaluation, events, ingest, order_columns, selection, user_tables
+from buyodds.sources.schemas import ATTRIBUTES
 from tests.support import frame, tuples
 
 DELIVERED = {
@@ -22,11 +23,12 @@ def data_dir(tmp_path_factory):
     lines = [(name, number, line) for name, own in DELIVERED.items() for number, line in enumerate(own, 1)]
     scores = {"net_score": [0.9, 0.7, 0.7, 0.4, 0.3, 0.1], "tree_score": 0.5}
     codes = ["7-1-1", "7-1-1", "7-1-2", "8-1-2", "8-1-2", "x"]
+    zeros = dict.fromkeys(ATTRIBUTES[1:], 0.0)
     tables = {
-        "train_agg": {"usrid": [1, 2, 3, 4, 4, 5], "v1": [4.0, 2, 3, 1, 1, 0]},
+        "train_agg": {"usrid": [1, 2, 3, 4, 4, 5], "v1": [4.0, 2, 3, 1, 1, 0], **zeros},
         "train_flg": {"usrid": [1, 2, 3, 4, 9], "flag": [1, 1, 0, 0, 1]},
         "train_log": {"seq": range(6), "usrid": [1, 1, 2, 3, 8, 4], "evt_lbl": codes},
-        "test_agg": {"usrid": [5, 6], "v1": [3.0, 5]},
+        "test_agg": {"usrid": [5, 6], "v1": [3.0, 5], **zeros},
         "test_log": {"seq": [0], "usrid": [6], "evt_lbl": ["7-1-1"]},
         "scored_rows": {"usrid": range(6), "run_name": "run", "label": [1, 1, 0, 1, 0, 0], **scores},
         "delivery_lines": dict(zip(("file_name", "line_no", "line_text"), zip(*lines, strict=True), strict=True)),
@@ -84,6 +86,62 @@ def test_the_last_delivered_attributes_and_flag_hold(spark, data_dir):
     ]
 
 
+def folder_of(path, **tables: dict) -> str:
+    for name, columns in tables.items():
+        pd.DataFrame(columns).to_parquet(path / f"{name}.parquet")
+    return str(path)
+
+
+def test_tokens_are_shared_filled_or_dropped_level_by_level(spark, tmp_path):
+    train = {"seq": [1, 2, 3], "usrid": 1, "evt_lbl": ["1-2-3", "1-2-3", "9-9"]}
+    tables = folder_of(tmp_path, train_log=train, test_log={"seq": [1], "usrid": 2, "evt_lbl": "01-3-3"})
+    expected = [(1, 1, 2, 1, "shared"), (2, 2, 2, 0, "filled"), (2, 3, 0, 1, "dropped"), (3, 3, 2, 1, "shared")]
+    assert tuples(events.vocabulary_alignment_report(spark, tables)) == expected
+
+
+def test_only_a_valid_event_on_their_own_side_makes_users_active(spark, data_dir):
+    active = tuples(events.active_users(spark, data_dir).select("side", "usrid", "v1"))
+    assert active == [("test", 6, 5), ("train", 1, 4), ("train", 2, 2), ("train", 3, 3)]
+
+
+def test_every_delivered_data_line_has_one_outcome(spark, data_dir):
+    assert tuples(ingest.delivery_quality_report(spark, data_dir)) == [
+        ("d1/train_agg.csv", "accepted", 2),
+        ("d1/train_flg.csv", "accepted", 4),
+        ("d1/train_log.csv", "accepted", 2),
+        ("d1/train_log.csv", "bad_code", 1),
+        ("d2/train_agg.csv", "accepted", 2),
+    ]
+
+
+def test_both_sides_keep_the_same_screened_counts(spark, data_dir):
+    users = {(row.side, row.usrid): row for row in selection.screened_user_features(spark, data_dir).collect()}
+    assert {tuple(row.features) for row in users.values()} == {(*ATTRIBUTES, "f_l1_7", "f_l1_8", "f_l2_1", "f_l3_1")}
+    counts = [users[key].vals[30:] for key in [("train", 1), ("train", 3), ("test", 5), ("test", 6)]]
+    assert counts == [[2, 0, 2, 2], [0, 1, 1, 0], [0, 0, 0, 0], [1, 0, 1, 1]]
+
+
+def test_numbers_are_recoded_by_their_exact_value(spark, data_dir):
+    recoded = order_columns.recode_numeric_values(spark, data_dir, {"telling": {0: 7, 3: 8, 4.5: 9}, "absent": {1: 2}})
+    assert recoded.columns == ["order_id", "telling"] and tuples(recoded)[:4] == [(0, 7), (1, 8), (2, 1), (3, 1)]
+
+
+def test_saved_fills_shape_a_batch_whose_columns_have_drifted(spark, tmp_path):
+    features = {"many": [1.0, 2, 3, 4, 5, 6, 7, 80], "flat": 1.0, "few": [2.0, 2, 2, 1, 1, 1, 9, -1]}
+    new = {"extra": 5.0, "few": [-1.0, 4, 4], "order_id": [1, 2, 2]}
+    orders = {"order_id": range(8), "label": 0, "target": 0, **features}
+    shaped = order_columns.apply_saved_feature_state(spark, folder_of(tmp_path, order_features=orders, new_orders=new))
+    assert tuples(shaped) == [(1, ["many", "few"], [4.5, 1]), (2, ["many", "few"], [4.5, 4])]
+
+
+def test_the_smallest_weight_that_orders_the_labelled_users_blends_all(spark, tmp_path):
+    # The buyer leads once w > 0.5 * (1 - w), which is from 0.334 on.
+    scores = {"net_score": [1, 0, 0.5], "tree_score": [0, 0.5, 1]}
+    tables = folder_of(tmp_path, scored_rows={"usrid": [1, 2, 3], "run_name": "run", "label": [1, 0, -1], **scores})
+    blended = [row[1:] for row in tuples(evaluation.blend_scores(spark, tables))]
+    assert blended == list(map(pytest.approx, [(1, 0.334, 0.334), (2, 0.334, 0.333), (3, 0.334, 0.833)]))
+
+
 @pytest.mark.parametrize(
     ("job", "choices"),
     [
