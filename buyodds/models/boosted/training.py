@@ -5,6 +5,7 @@ trees, so the fit is repeated with twice as many until patience has run out with
 """
 
 import logging
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -23,6 +24,9 @@ logger = logging.getLogger(__name__)
 
 Figures = Sequence[float | None]
 
+# A rough upper estimate of the best round at a rate of 1, per square root of the fitting rows.
+_ROUNDS_PER_ROOT = 0.065
+
 
 @dataclass(frozen=True)
 class BoostingRun:
@@ -82,7 +86,7 @@ def fit_lengths(settings: Boosting, n_rows: int) -> Iterator[int]:
     More rows and a lower rate both delay overfitting. A shorter fit is tried only if it would save over half of the
     trees, so a large table is fitted once.
     """
-    n_trees = settings.patience + 1 + int(0.3 * n_rows ** (1 / 3) / settings.rate)
+    n_trees = settings.patience + 1 + int(_ROUNDS_PER_ROOT * math.sqrt(n_rows) / settings.rate)
     while settings.stop_on and 2 * n_trees < settings.max_trees:
         yield n_trees
         n_trees *= 2

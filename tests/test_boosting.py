@@ -75,7 +75,7 @@ def test_the_earliest_best_round_holds_once_patience_has_run_out(losses, best):
 
 def test_fits_double_up_to_the_limit_and_a_large_table_is_fitted_once():
     lengths = [list(fit_lengths(Boosting(max_trees=700), n_rows)) for n_rows in (130, 10**6)]
-    assert lengths == [[106, 212, 700], [700]]
+    assert lengths == [[68, 136, 272, 700], [700]]
 
 
 @pytest.mark.parametrize(("stop_on", "best_of"), [("auc", np.argmax), ("logloss", np.argmin)])
