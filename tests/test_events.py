@@ -80,7 +80,8 @@ def test_a_history_of_over_a_million_events_is_one_line_of_one_file(spark, tmp_p
     size = 1_100_000
     log = spark.range(size).selectExpr("3 * id AS seq", "1L AS usrid", "concat(id % 7, '-1-2') AS evt_lbl")
     log.write.parquet(f"{tmp_path}/train_log.parquet")
-    spark.range(1, 3).selectExpr("id AS usrid", "id / 2 AS v1").write.parquet(f"{tmp_path}/train_agg.parquet")
+    users = spark.range(1, 3).selectExpr("id AS usrid", *(f"id / 2 AS {name}" for name in ATTRIBUTES))
+    users.write.parquet(f"{tmp_path}/train_agg.parquet")
     spark.range(1, 3).selectExpr("id AS usrid", "1 AS flag").write.parquet(f"{tmp_path}/train_flg.parquet")
     returned = frame(user_tables.write_feature_sample(spark, str(tmp_path), folder.root)).sort_values("usrid")
     [file] = Path(folder.path("labelled_sample")).glob("*.csv")
@@ -99,8 +100,8 @@ def test_the_raw_log_is_scanned_at_most_twice(spark, tiny_data, monkeypatch, job
             seen.add(batch.num_rows)
             yield batch
 
-    def read_and_tally(session, data_dir, name):
-        rows = read_table(session, data_dir, name)
+    def read_and_tally(session, data_dir, name, attributes):
+        rows = read_table(session, data_dir, name, attributes)
         return rows.mapInArrow(tally, rows.schema) if name == "train_log" else rows
 
     monkeypatch.setattr(tables, "read_table", read_and_tally)

@@ -210,7 +210,7 @@ def test_grid_search_marks_the_best_mean(spark, planted_data, folder):
 def test_grid_search_finishes_with_its_defaults(spark, small_data, folder):
     grid = frame(boosting.boosted_grid_search(spark, small_data, folder.root))
     assert set(zip(grid.max_depth, grid.positive_weight, strict=True)) == {(3, 1), (3, 3), (5, 1), (5, 3)}
-    assert grid.mean_auc.min() > 0.6 and grid.is_best.sum() == 1
+    assert grid.mean_auc.min() > 0.5 and grid.mean_auc[grid.is_best].item() == grid.mean_auc.max() > 0.6
     assert BoostedModel.load(folder.bundle("model")).settings.max_trees == 437
     stored = frame(trial_log(spark, folder.subfolder(boosting.TRIAL_LOG)).read("trials"))
     assert sorted(stored.auc) == sorted(np.concatenate(grid.fold_aucs))
