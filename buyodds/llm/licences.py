@@ -66,12 +66,14 @@ class _TemplateIndex:
     """The templates, and for each of their bigrams the places at which they have it, as literals."""
 
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_percent: int):
-        prepared, described, places, anchors = _prepare(spark, templates), [], defaultdict(list), set()
+        prepared, described, places, gate = _prepare(spark, templates), [], defaultdict(list), set(REWRITE_TRIGGERS)
         holders = Counter(bigram for _, _, bigrams in prepared for bigram in set(bigrams))
         for number, (licence, words, bigrams) in enumerate(prepared):
-            anchors |= (own_anchors := _anchors(set(bigrams), holders, min_percent))
+            anchors = _anchors(bigrams, min_percent, holders.get)
+            if words[0] != _ALTERNATIVE:
+                gate.update(map(_rarer_word, _anchors(bigrams, min_percent, lambda own: -_rarity(_rarer_word(own)))))
             for offset, bigram in enumerate(bigrams):
-                places[bigram].append({"template": number, "offset": offset, "is_anchor": bigram in own_anchors})
+                places[bigram].append({"template": number, "offset": offset, "is_anchor": bigram in anchors})
             versions = [version.removesuffix(".0") for version in re.findall(r"[0-9]+(?:\.[0-9]+)*", licence)]
             marks = sorted({*versions, *DECISIVE_WORDS}.intersection(words))
             shape = {"length": len(words), "bigrams": sorted(set(bigrams)), "continues": words[0] == _ALTERNATIVE}
@@ -79,10 +81,10 @@ class _TemplateIndex:
         self._min_percent, self._bigrams = min_percent, sorted(places)
         self._templates = _literal(described, f"array<{_TEMPLATE}>")
         self._places = _literal(places, "map<string, array<struct<template: int, offset: int, is_anchor: boolean>>>")
-        self._gate = _literal(sorted({*map(_rarer_word, anchors), *REWRITE_TRIGGERS}), "array<string>")
+        self._gate = _literal(sorted(gate), "array<string>")
 
     def may_match(self, text: Column) -> Column:
-        """False for a text that cannot hold an anchor, which is known before it is normalised."""
+        """False for a text that lacks the rare words of every notice, which is known before it is normalised."""
         return F.arrays_overlap(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), self._gate)
 
     def matches(self, words: Column) -> Column:
@@ -198,15 +200,15 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     return sorted({(licence, tuple(words), tuple(bigrams)) for licence, words, bigrams in prepared if bigrams})
 
 
-def _anchors(bigrams: set[str], holders: Counter, min_percent: int) -> set[str]:
+def _anchors(bigrams: Sequence[str], min_percent: int, commonness: Callable[[str], int]) -> list[str]:
     """Bigrams of a template of which every matching window holds at least one.
 
     A match shares at least ``t / (2 - t)`` of the bigrams. Of any selection larger than the rest it must therefore
-    hold one. Those that few templates have, and then those with rare words, are selected; that affects only the speed.
+    hold one. The least common are selected; that choice affects only the speed.
     """
-    rarest_first = sorted(bigrams, key=lambda bigram: (holders[bigram] // 4, -_rarity(_rarer_word(bigram)), bigram))
-    least_shared = -(-min_percent * len(bigrams) // (200 - min_percent))
-    return set(rarest_first[: len(bigrams) - least_shared + 1])
+    rarest_first = sorted(dict.fromkeys(bigrams), key=commonness)
+    least_shared = -(-min_percent * len(rarest_first) // (200 - min_percent))
+    return rarest_first[: len(rarest_first) - least_shared + 1]
 
 
 def _rarity(word: str) -> int:
