@@ -85,9 +85,11 @@ def load_order_model(spark: SparkSession, model_dir: str) -> PipelineModel:
 
 
 def score_orders(model: PipelineModel, orders: DataFrame, keep: Sequence[str] = ("order_id",)) -> DataFrame:
-    """``(*keep, features, vals, risk)`` for raw orders. Their columns match by name, and absent ones read as null."""
-    scored = model.transform(orders).withColumn("_risk", positive_score(model))
-    packed = pack_columns(scored, [*keep, "_risk"], model.stages[-2].kept)
+    """``(*keep, features, vals, risk)`` for raw orders. Absent columns read as null, and extra ones are ignored."""
+    *steps, selector, classifier = model.stages
+    prepared = PipelineModel([*steps, selector]).transform(orders)
+    scored = classifier.transform(select_columns(prepared, [*keep, *selector.kept, selector.getOutputCol()]))
+    packed = pack_columns(scored.withColumn("_risk", positive_score(classifier)), [*keep, "_risk"], selector.kept)
     return packed.selectExpr("* EXCEPT (_risk)", "_risk AS risk")
 
 

@@ -127,6 +127,8 @@ def test_saving_changes_no_score_and_replaces_the_earlier_model(spark, tiny_data
     reloaded = order_scoring.load_order_model(spark, folder.root)
     before, after = (tuples(order_scoring.score_orders(model, new_orders)) for model in (fitted, reloaded))
     assert before == after and reloaded.stages[-1].getNumTrees == 3
+    clashing = new_orders.selectExpr("*", "'x' AS features", "'x' AS probability", "'x' AS prediction")
+    assert tuples(order_scoring.score_orders(reloaded, clashing)) == after
 
 
 def test_the_default_order_model_ranks_well_on_the_largest_sample(spark):
