@@ -42,6 +42,15 @@ def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.asarray(pc.list_flatten(lists)), bounds_of(np.asarray(lengths))
 
 
+def padded(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of integers as the rows of a matrix, filled up with zeros to the longest, and to one column at least."""
+    values, bounds = from_lists(lists)
+    lengths = np.diff(bounds)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
+    matrix[owners(bounds), ranges(0, lengths)] = values
+    return matrix
+
+
 def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that cover all items. A slice's sizes add up to less than ``limit`` plus its last item."""
     begins = bounds_of(sizes)[:-1] // limit

@@ -1,10 +1,13 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
-Queries and candidates are cut into blocks of a bounded size. Each pair of blocks is searched on its own, and only
-its k best rows per query go on to the merge. Nothing is broadcast, so both sides may be of any size.
+The candidates are grouped into cones by direction and length, and each cone is cut into blocks of a bounded size. A
+query first searches one block of its most promising cone. Its k-th score there is a floor for the final one. It then
+visits only the cones whose bound reaches that floor, reads their sorted lists only while the threshold does, and
+reports only the rows that do. Nothing but the cones' outlines is broadcast, so both sides may be of any size.
 """
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +16,12 @@ from pyspark.sql import functions as F
 
 from buyodds.functions.literals import double
 from buyodds.functions.missing import is_finite
-from buyodds.llm.frames import column, task_count
-from buyodds.llm.ragged import from_lists, owners, ranges
-from buyodds.runtime import checkpoint
+from buyodds.llm.cones import LOWEST_SCORE, Cones, into_cones
+from buyodds.llm.frames import Shipped, column, store, task_count
+from buyodds.llm.ragged import padded
+from buyodds.runtime import checkpoint, small_table
 
+BLOCK_SIZE = 16_384
 # Queries that walk the sorted lists together, so that scoring the rows they meet is one matrix product.
 _QUERIES_AT_ONCE = 128
 
@@ -37,33 +42,100 @@ def quantise(rows: DataFrame, scale: float, id_col: str = "vec_id", vector_col:
 
 
 def top_k_search(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 16_384, block_queries: int = 16_384
+    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = BLOCK_SIZE, block_queries: int = BLOCK_SIZE
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``(query_id, rank, id, score)``. Both sides come from ``quantise``.
 
     Ties go to the smaller id, and the candidate with the query's own id is left out. With fewer than ``k``
     candidates all are returned, and an empty side gives no rows. A shorter vector counts as padded with zeros.
-    A score beyond 64 bits is clamped. Blocks are drawn by id, so copies of one vector spread like any other rows.
+    A score beyond 64 bits is clamped. A cone is cut by id, so masses of copies spread over many blocks. Where the
+    directions are spread evenly no cone can be ruled out, and every query visits every block, once.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks = max(math.ceil(queries.count() / block_queries), 1)
-    row_blocks = task_count(candidates.sparkSession, candidates.count(), block_rows)
+    if candidates.isEmpty():
+        return small_table(queries.sparkSession, [], "query_id long, rank int, id long, score long")
+    index = BlockIndex.build(candidates, block_rows, block_queries)
+    first_found, further = index.first_pass(queries, k)
+    found = first_found.union(index.answers(further, k))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
-    def in_cells(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-        blocks = f"int(pmod(xxhash64(id), {own_blocks})) {own}", f"explode(sequence(0, {other_blocks - 1})) {other}"
-        return side.selectExpr("id AS id", "vector AS vector", *blocks).groupBy("query_block", "row_block")
 
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_cell(asking, offered.sort_by("id"), k)
+@dataclass(frozen=True)
+class BlockIndex:
+    """Stored candidates ``(id, vector, cone)``, their cones, and into how many blocks each cone is cut.
 
-    found = (
-        in_cells(queries, "query_block", query_blocks, "row_block", row_blocks)
-        .cogroup(in_cells(candidates, "row_block", row_blocks, "query_block", query_blocks))
-        .applyInArrow(search, "query_id long, id long, score long")
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    A *request* ``(id, vector, floor, cone, block)`` asks a block for a query's best rows from a score of ``floor`` up.
+    """
+
+    rows: DataFrame
+    cones: Cones
+    n_blocks: dict[int, int]
+    block_queries: int
+
+    @classmethod
+    def build(cls, candidates: DataFrame, block_rows: int, block_queries: int = BLOCK_SIZE) -> "BlockIndex":
+        """Index at least one candidate, with about one axis per block."""
+        rows, cones = into_cones(candidates, task_count(candidates.sparkSession, candidates.count(), block_rows))
+        n_blocks = {int(key): math.ceil(size / block_rows) for key, size in zip(cones.keys, cones.sizes, strict=True)}
+        return cls(rows, cones, n_blocks, block_queries)
+
+    def first_pass(self, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """Search one block per query. Gives its ``answers``, and the requests to all others that could add to them."""
+        spark = queries.sparkSession
+        shipped = Shipped(spark, self.cones)
+        cuts = F.broadcast(small_table(spark, self.n_blocks.items(), "cone int, n_blocks int"))
+        own_block = "int(pmod(xxhash64(id), n_blocks))"
+
+        @F.arrow_udf("int")
+        def most_promising(vectors: pa.Array) -> pa.Array:
+            return shipped.value.most_promising(vectors, k + 1)
+
+        @F.arrow_udf("array<int>")
+        def within_reach(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            return shipped.value.within_reach(vectors, np.asarray(floors))
+
+        homed = store(queries.select("id", "vector", most_promising("vector").alias("home")))
+        opening = homed.selectExpr("id", "vector", f"{LOWEST_SCORE}L AS floor", "home AS cone").join(cuts, "cone")
+        found = store(self.answers(opening.selectExpr("* EXCEPT (n_blocks)", f"{own_block} AS block"), k))
+        kth_scores = found.groupBy(F.col("query_id").alias("id")).agg(
+            F.expr(f"get(sort_array(collect_list(score), false), {k - 1}) AS kth")
+        )
+        floored = homed.join(kth_scores, "id", "left").withColumn("floor", F.nvl("kth", F.lit(LOWEST_SCORE)))
+        routed = store(floored.withColumn("cones", within_reach("vector", "floor")))
+        further = (
+            routed.select("id", "vector", "floor", "home", F.explode("cones").alias("cone"))
+            .join(cuts, "cone")
+            .selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+            .where(f"cone != home OR block != {own_block}")
+        )
+        return found, further.drop("home", "n_blocks")
+
+    def answers(self, requests: DataFrame, k: int) -> DataFrame:
+        """``(query_id, id, score)``, with at most ``k + 1`` rows per request.
+
+        A block is copied once for about every ``block_queries`` requests, and not shuffled if its cone has none.
+        """
+        plan = [
+            (cone, self.n_blocks[cone], math.ceil(demand / (self.n_blocks[cone] * self.block_queries)))
+            for cone, demand in requests.groupBy("cone").count().collect()
+        ]
+        asked = F.broadcast(small_table(requests.sparkSession, plan, "cone int, n_blocks int, n_copies int"))
+        # Cogrouping needs new names for columns that both sides have from one table.
+        shared, cell = ("id AS id", "vector AS vector", "cone AS cone"), ("cone", "block", "copy")
+        asking = requests.join(asked, "cone").selectExpr(
+            *shared, "floor", "block", "int(pmod(xxhash64('copy', id), n_copies)) AS copy"
+        )
+        offered = self.rows.join(asked, "cone").selectExpr(
+            *shared, "int(pmod(xxhash64(id), n_blocks)) AS block", "explode(sequence(0, n_copies - 1)) AS copy"
+        )
+
+        def search(own_requests: pa.Table, own_rows: pa.Table) -> pa.Table:
+            return _search_block(own_requests, own_rows.sort_by("id"), k)
+
+        cells = asking.groupBy(*cell).cogroup(offered.groupBy(*cell))
+        return cells.applyInArrow(search, "query_id long, id long, score long")
 
 
 class SortedLists:
@@ -74,15 +146,19 @@ class SortedLists:
         self.rows = np.argsort(vectors, axis=0, kind="stable")
         self.values = np.take_along_axis(vectors, self.rows, axis=0)
 
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def search(
+        self, queries: np.ndarray, k: int, floors: np.ndarray | int = LOWEST_SCORE
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per query: its ``k`` best rows, their scores, and how deep the lists were read. Ties go to earlier rows.
 
         A list is read from the top for a positive weight and from the bottom for a negative one, in steps that
         double. Each row that turns up is scored in full. No unseen row can score more than the values at the
-        current depth do together, so a query is finished once its k-th score lies above that bound.
+        current depth do together, so a query is finished once its k-th score lies above that bound. It is also
+        finished once its floor does; its places with a score below the floor then mean nothing.
         """
         size, kind = len(self.vectors), _exact_type(queries, self.vectors)
         k, queries = min(k, size), queries.astype(kind)
+        floors = np.broadcast_to(floors, len(queries)).astype(kind)
         # A key holds the score and, below it, the row counted from the end: larger is better, and none are equal.
         lowest = -(np.abs(queries) @ np.abs(self.values[[0, -1]].astype(kind)).max(axis=0) + 1) * size
         best = np.repeat(lowest[:, None], k, axis=1)
@@ -100,35 +176,28 @@ class SortedLists:
             best[active] = np.partition(np.hstack([best[active], keys]), -k, axis=1)[:, -k:]
             depths[active] = depth = deeper
             bound = rising @ self.values[size - depth] + falling @ self.values[depth - 1]
-            active = active[(best[active].min(axis=1) // size <= bound) & unseen.any()]
+            can_gain = (bound >= best[active].min(axis=1) // size) & (np.maximum(bound, LOWEST_SCORE) >= floors[active])
+            active = active[can_gain & unseen.any()]
         best = np.sort(best, axis=1)[:, ::-1]
-        scores = np.clip(best // size, -(2**63), 2**63 - 1)
+        scores = np.clip(best // size, LOWEST_SCORE, 2**63 - 1)
         return (size - 1 - best % size).astype(np.int64), scores.astype(np.int64), depths
 
 
-def _search_cell(asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+def _search_block(requests: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), np.int64)]
-    if asking.num_rows and offered.num_rows:
-        query_ids, ids = np.asarray(asking["id"]), np.asarray(offered["id"])
-        matrix = _as_matrix(pa.chunked_array(asking["vector"].chunks + offered["vector"].chunks))
+    if requests.num_rows and offered.num_rows:
+        query_ids, floors, ids = np.asarray(requests["id"]), np.asarray(requests["floor"]), np.asarray(offered["id"])
+        matrix = padded(pa.chunked_array(requests["vector"].chunks + offered["vector"].chunks))
         queries, lists = matrix[: len(query_ids)], SortedLists(matrix[len(query_ids) :])
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             batch = slice(first, first + _QUERIES_AT_ONCE)
-            rows, scores, _ = lists.search(queries[batch], k + 1)
+            rows, scores, _ = lists.search(queries[batch], k + 1, floors[batch])
             askers = np.broadcast_to(query_ids[batch, None], rows.shape)
-            found.append(np.stack([askers, ids[rows], scores])[:, ids[rows] != askers])
+            counts = (ids[rows] != askers) & (scores >= floors[batch, None])
+            found.append(np.stack([askers, ids[rows], scores])[:, counts])
     return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
 
-def _as_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """The vectors as rows, padded with zeros."""
-    values, bounds = from_lists(vectors)
-    lengths = np.diff(bounds)
-    matrix = np.zeros((len(lengths), lengths.max(initial=1)), np.int64)
-    matrix[owners(bounds), ranges(0, lengths)] = values
-    return matrix
-
-
 def _exact_type(queries: np.ndarray, vectors: np.ndarray) -> type:
     """Doubles if they hold every score times the number of vectors exactly, and else integers of any size."""
     magnitudes = (max(int(side.max()), -int(side.min())) + 1 for side in (queries, vectors))

@@ -4,10 +4,12 @@ import math
 import operator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from buyodds.llm import jobs, jobs_sql
-from buyodds.llm.top_k import SortedLists, quantise, top_k_search
+from buyodds.llm.cones import into_cones
+from buyodds.llm.top_k import BlockIndex, SortedLists, quantise, top_k_search
 from tests.llm.corpus import documents
 from tests.support import assert_same_table, run_sql, tuples
 
@@ -36,6 +38,48 @@ def test_the_search_stops_when_the_bound_falls_below_the_kth_score():
     assert depths.max() <= 16
 
 
+def test_a_floor_ends_the_search_sooner_and_loses_no_row_that_reaches_it():
+    vectors, queries = np.split(np.random.default_rng(2).integers(-50, 51, (4020, 3)), [4000])
+    lists = SortedLists(vectors)
+    all_rows, all_scores, full_depths = lists.search(queries, 40)
+    floors = all_scores[:, 1]
+    rows, scores, depths = lists.search(queries, 40, floors)
+    assert np.array_equal(rows[scores >= floors[:, None]], all_rows[all_scores >= floors[:, None]])
+    assert depths.sum() < 0.6 * full_depths.sum()
+
+
+def test_no_vector_scores_above_the_bound_of_its_cone(spark):
+    random = np.random.default_rng(3)
+    vectors = random.integers(-9, 10, (300, 3)) * random.choice([0, 1, 1, 1, 30, 10**7], (300, 1))
+    rows, cones = into_cones(quantise(documents(spark, enumerate(vectors.tolist()), VECTORS), scale=1), 12)
+    cone_of, queries = [cone for _, cone in tuples(rows.select("id", "cone"))], random.integers(-9, 10, (20, 3))
+    reached = cones.within_reach(pa.array(queries.repeat(300, axis=0).tolist()), (queries @ vectors.T).ravel())
+    assert all(cone in keys for cone, keys in zip(cone_of * 20, reached.to_pylist(), strict=True))
+    is_huge = np.abs(vectors).max(axis=1) > 10**6
+    is_plain = np.abs(vectors).max(axis=1) < 10
+    assert not set(np.array(cone_of)[is_huge]) & set(np.array(cone_of)[is_plain])
+
+
+def test_clustered_vectors_spare_most_visits_and_lose_nothing(spark):
+    random = np.random.default_rng(4)
+    drawn = random.integers(-40, 41, (16, 64))[random.integers(16, size=1600)] + random.integers(-9, 10, (1600, 64))
+    table = quantise(documents(spark, enumerate(drawn.tolist()), VECTORS), scale=1)
+    index = BlockIndex.build(table, block_rows=64)
+    _, further = index.first_pass(table, 5)
+    assert further.count() < 0.1 * len(drawn) * sum(index.n_blocks.values())
+    scores = drawn @ drawn.T
+    np.fill_diagonal(scores, scores.min() - 1)
+    best = np.argsort(-scores, kind="stable")[:, :5]
+    expected = [(query, rank + 1, row, scores[query, row]) for (query, rank), row in np.ndenumerate(best)]
+    assert tuples(top_k_search(table, table, 5, block_rows=64)) == expected
+
+
+def test_zero_vectors_tie_in_the_order_of_their_ids(spark):
+    vectors = {n: [0, 0] for n in range(12)}
+    table = quantise(documents(spark, vectors.items(), VECTORS), scale=1)
+    assert tuples(top_k_search(table, table, 2, block_rows=4)) == brute_force(vectors, 2)
+
+
 def test_blocks_on_both_sides_lose_nothing_when_a_third_are_copies(spark):
     drawn = np.random.default_rng(1).integers(-3, 4, (150, 4)).tolist()
     vectors = {n - 20: drawn[0 if n % 3 == 0 else n] for n in range(150)}
