@@ -23,6 +23,7 @@ from buyodds.plans import (
     sampling,
     selection,
     streams,
+    user_scoring,
     user_tables,
 )
 from buyodds.session import build_session
@@ -30,6 +31,7 @@ from buyodds.sources.outputs import OutputFolder
 
 _MODULES = (
     propensity,
+    user_scoring,
     user_tables,
     events,
     ingest,

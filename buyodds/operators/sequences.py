@@ -18,20 +18,21 @@ _WHOLE = -1
 _STRETCH_BITS = 20
 
 
-def recent_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Per user, ``recent``: their last ``length`` events as structs ``(*order, l1, l2, l3)``, newest first.
+def latest_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Each user's last ``length`` events with their ``recency``, which is 1 for the newest.
 
     Spark applies the rank limit in every map task as well (``WindowGroupLimit``, for lengths up to 1,000), so a
     busy user adds at most ``length`` rows per task to the shuffle and their history never meets in one place.
     """
     newest_first = ", ".join(f"{name} DESC" for name in order)
-    event = f"struct({', '.join([*order, *LEVEL_COLUMNS])})"
-    return (
-        events.selectExpr("*", f"row_number() OVER (PARTITION BY usrid ORDER BY {newest_first}) AS recency")
-        .where(f"recency <= {length}")
-        .groupBy("usrid")
-        .agg(F.expr(f"sort_array(collect_list({event}), false) AS recent"))
-    )
+    ranked = events.selectExpr("*", f"row_number() OVER (PARTITION BY usrid ORDER BY {newest_first}) AS recency")
+    return ranked.where(f"recency <= {length}")
+
+
+def recent_events(events: DataFrame, order: Sequence[str] = ("seq",), length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Per user, ``recent``: their ``latest_events`` as structs ``(*order, l1, l2, l3)``, newest first."""
+    recent = f"sort_array(collect_list(struct({', '.join([*order, *LEVEL_COLUMNS])})), false) AS recent"
+    return latest_events(events, order, length).groupBy("usrid").agg(F.expr(recent))
 
 
 def event_tails(events: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
