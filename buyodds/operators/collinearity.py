@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from buyodds.operators.columns import matching_names
+from buyodds.operators.gram import TILE
+from buyodds.operators.inverse import inverse_diagonal
 from buyodds.operators.moments import Moments
 from buyodds.runtime import small_table
 
@@ -16,17 +18,19 @@ _AS_GOOD_AS_INFINITE = 1e6
 _TIE_TOLERANCE = 1e-6
 
 
-def variance_inflation(moments: Moments) -> dict[str, float]:
+def variance_inflation(moments: Moments, tile: int = TILE) -> dict[str, float]:
     """``1 / (1 - R2)`` of each varying feature regressed on all others and an intercept; infinite above a million.
 
-    These are the diagonal of the inverse correlation matrix. Going through its eigenvalues confines an exact
-    dependence to the features that take part in it.
+    These are the diagonal of the inverse correlation matrix. Up to ``tile`` features it comes from the eigenvalues,
+    and beyond from an elimination in tiles. Both confine an exact dependence to the features that take part in it.
     """
-    varied = moments.only(moments.varied)
-    strengths, directions = np.linalg.eigh(varied.correlation)
-    noise = np.finfo(float).eps * strengths.max(initial=1.0)
-    factors = directions**2 @ (1 / np.maximum(strengths, noise))
-    return dict(zip(varied.names, np.where(factors > _AS_GOOD_AS_INFINITE, math.inf, factors).tolist(), strict=True))
+    if len(names := moments.varied) > tile:
+        factors = inverse_diagonal(moments.correlation, np.flatnonzero(moments.spread > 0), tile)
+    else:
+        strengths, directions = np.linalg.eigh(moments.only(names).correlation)
+        noise = np.finfo(float).eps * strengths.max(initial=1.0)
+        factors = directions**2 @ (1 / np.maximum(strengths, noise))
+    return dict(zip(names, np.where(factors > _AS_GOOD_AS_INFINITE, math.inf, factors).tolist(), strict=True))
 
 
 def vif_report(

@@ -71,6 +71,36 @@ def test_tiles_give_the_moments_of_the_dense_table(spark, mixed, monkeypatch, ti
     assert {name for name, factor in variance_inflation(moments).items() if factor > 10} == {"f7", "f19"}
 
 
+def moments_of(values: np.ndarray) -> Moments:
+    scaled, names = standardised(values), tuple(f"f{place}" for place in range(values.shape[1]))
+    return Moments(names, values.mean(axis=0), values.std(axis=0), scaled.T @ scaled / len(values), len(values))
+
+
+@pytest.mark.parametrize("tile", [1, 7, 16, 1024])
+@pytest.mark.parametrize("n_rows", [25, 400])
+def test_inflation_by_tiles_agrees_with_one_regression_per_feature(tile, n_rows):
+    values = np.random.default_rng(9).poisson(2, (n_rows, 40)).astype(float)
+    values[:, 0], values[:, 30], values[:, 3] = 5, values[:, 1], values[:, 20] + values[:, 38]
+    values[:, 9] = values[:, 25] + values[:, 9] / 100
+    scaled, expected = standardised(values), {}
+    for place in range(1, 40):
+        others, own = np.delete(scaled, place, axis=1), scaled[:, place]
+        unexplained = np.mean((own - others @ np.linalg.lstsq(others, own)[0]) ** 2)
+        expected[f"f{place}"] = 1 / unexplained if unexplained >= 1e-6 else np.inf
+    assert np.isinf(list(expected.values())).sum() == (5 if n_rows > 40 else 39)
+    assert variance_inflation(moments_of(values), tile) == pytest.approx(expected, rel=1e-7)
+
+
+def test_elimination_bears_large_rounding_errors_but_refuses_impossible_correlations():
+    def inflation(r: float) -> dict[str, float]:
+        matrix = np.array([[1, r, 0], [r, 1, 0], [0, 0, 1]])
+        return variance_inflation(Moments(("a", "b", "c"), np.zeros(3), np.ones(3), matrix), tile=2)
+
+    assert inflation(1 + 1e-12) == pytest.approx({"a": np.inf, "b": np.inf, "c": 1})
+    with pytest.raises(ArithmeticError, match="contradict"):
+        inflation(1.1)
+
+
 def test_no_task_sums_more_than_a_tile(spark, monkeypatch):
     reduce_partitions, shapes = gram.reduce_partitions, []
 
