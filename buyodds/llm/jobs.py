@@ -108,10 +108,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_decision_columns(_QUALITY_HELD_OUT, MIN_QUALITY))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language by its text, learned from the stated languages of three quarters of them."""
+def document_languages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every document's language by its text, learned from the stated languages of three quarters of them.
+
+    Given an ``output_dir``, it saves the ``language_model`` there, for corpora that state no language.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     model = LanguageModel.fit(docs.where(f"NOT ({_LANGUAGE_HELD_OUT})"))
+    if output_dir:
+        model.save(OutputFolder(spark, output_dir))
     return model.identify(docs).selectExpr(
         "doc_id", f"{_LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "runner_up", "ambiguous"
     )
@@ -127,10 +132,17 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     return with_link_support(aligned).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = 4) -> DataFrame:
-    """Every embedding, on a grid of 1/256, along the leading components of the distinct ones, scaled to variance 1."""
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 4, output_dir: str | None = None
+) -> DataFrame:
+    """Every embedding, on a grid of 1/256, along the leading components of the distinct ones, scaled to variance 1.
+
+    Given an ``output_dir``, it saves the ``whitening`` there, which puts later embeddings into the same space.
+    """
     vectors = on_grid(read_corpus_table(spark, data_dir, "embeddings"), scale=256)
     model = Whitening.fit(vectors, components)
+    if output_dir:
+        model.save(OutputFolder(spark, output_dir))
     whitened = model.transform(vectors.withColumn("deviation", model.centre.deviation()))
     # Listing the components by number keeps Spark from whitening twice, once only to see whether there are any.
     numbers = constant(list(range(1, len(model.variances) + 1)), "array<int>")

@@ -19,10 +19,11 @@ from buyodds.llm.fitting import release_memory
 from buyodds.llm.frames import Shipped, column, text_of
 from buyodds.llm.letter_grams import BUCKETS, MAX_TEXTS, LetterGrams
 from buyodds.llm.output_codes import Decoder, codewords
-from buyodds.llm.ragged import runs
+from buyodds.llm.ragged import from_lists, runs, to_lists
 from buyodds.llm.texts import RUN_BYTES
 from buyodds.models.logistic import sigmoid
 from buyodds.runtime import checkpoint, small_table
+from buyodds.sources.outputs import OutputFolder
 
 UNDETERMINED = "und"
 _PREDICTION = {"lang_pred": "string", "score": "float", "runner_up": "string", "runner_up_score": "float"}
@@ -32,6 +33,7 @@ _SNIPPETS_PER_STEP = 256
 _LEAST_STEPS = 100
 _RATE = 0.5
 _TEXTS_PER_HELD_BACK = 10
+_CODES = "languages array<string>, signs array<array<double>>, loss_weights array<array<double>>, sharpness double"
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,24 @@ class LanguageModel:
         margins, has_letter = _margins(snippets, weights)
         return cls(languages, weights, Decoder.fit(signs, margins[has_letter], classes[has_letter]))
 
+    @classmethod
+    def load(cls, folder: OutputFolder) -> "LanguageModel":
+        """Read the model that was last saved in ``folder``."""
+        parts = folder.bundle("language_model")
+        codes, by_bit = parts.read_table("codes").first(), parts.read_table("classifiers").toArrow().sort_by("bit")
+        decoder = Decoder(np.array(codes.signs), np.array(codes.loss_weights), codes.sharpness)
+        weights = from_lists(by_bit["weights"])[0].reshape(decoder.signs.shape[1], BUCKETS)
+        return cls(tuple(codes.languages), weights.T.copy(), decoder)
+
+    def save(self, folder: OutputFolder) -> None:
+        """Replace the bundle ``language_model``: plain tables of the ``codes``, and of the ``classifiers`` by bit."""
+        decoder, bits = self.decoder, np.arange(self.weights.shape[1] + 1)
+        codes = self.languages, decoder.signs.tolist(), decoder.weights.tolist(), decoder.sharpness
+        by_bit = pa.table({"bit": bits[:-1], "weights": to_lists(self.weights.T.ravel(), bits * BUCKETS)})
+        with folder.new_bundle("language_model") as parts:
+            parts.write_table("codes", small_table(folder.spark, [codes], _CODES))
+            parts.write_table("classifiers", folder.spark.createDataFrame(by_bit))
+
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The two nearest languages of each text in a column without nulls, with their probabilities."""
         margins, has_letter = _margins(texts, self.weights)
@@ -115,7 +135,7 @@ class LanguageModel:
         A row is ambiguous unless its score exceeds the runner-up's by ``min_lead``. All rows and other columns are
         kept, repeated rows too, and only the text is read, whole however long it is. If it is null or has no letter,
         or if no language was learned, the language is ``und`` with score 0 and no runner-up. Of equally near languages
-        the first by name wins. An empty table gives an empty one.
+        the first by name wins. An empty table gives an empty one, and a stream a stream.
         """
         shipped = Shipped(docs.sparkSession, self)
 

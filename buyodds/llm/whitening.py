@@ -20,27 +20,35 @@ from buyodds.llm.frames import column, task_count
 from buyodds.llm.ragged import to_lists
 from buyodds.llm.subspace import Iteration, leading_eigenpairs
 from buyodds.operators.partitions import pinned, reduce_partitions
+from buyodds.runtime import small_table
+from buyodds.sources.outputs import OutputFolder
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_ITERATION = Iteration()
 _TASK_BYTES = 128 << 20
 _ENTRIES_AT_ONCE = 1 << 20
+_DIMENSIONS = "dimension int, total decimal(38, 0), loadings array<double>"
+_SUMMARY = "n bigint, variances array<double>, total_variance double, identity_error double"
 
 
-def on_grid(rows: DataFrame, scale: float, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def on_grid(
+    rows: DataFrame, scale: float, id_col: str = "vec_id", vector_col: str = "embedding", dimensions: int | None = None
+) -> DataFrame:
     """``(id, vector)`` with the whole numbers ``floor(scale * x)``, on which copies and sums are exact.
 
     A row goes if its vector is null or has a null or non-finite entry. Null ids and repeated rows stay, and other
-    columns are ignored. Shorter vectors, empty ones too, are filled up with zeros. Entries are clamped to 64 bits.
+    columns are ignored. Shorter vectors, empty ones too, are filled up with zeros: to the longest, or to the
+    ``dimensions`` of an earlier fit, which saves a scan and so suits a stream. Entries are clamped to 64 bits.
     """
     vectors = (
         rows.select(column(rows, id_col).alias("id"), column(rows, vector_col).cast("array<double>").alias("given"))
         .where(f"forall(given, x -> {is_finite('x')})")
         .selectExpr("id", "size(given) AS length", f"transform(given, x -> floor(x * {double(scale)})) AS vector")
     )
-    [(longest,)] = vectors.selectExpr("nvl(max(length), 0)").collect()
-    return vectors.selectExpr("id", f"concat(vector, array_repeat(0L, {longest} - length)) AS vector")
+    if dimensions is None:
+        [(dimensions,)] = vectors.selectExpr("nvl(max(length), 0)").collect()
+    return vectors.selectExpr("id", f"concat(vector, array_repeat(0L, {dimensions} - length)) AS vector")
 
 
 @dataclass(frozen=True)
@@ -100,6 +108,28 @@ class Whitening:
             covariance = fit_list.mean_of(lambda x: (whitened := x @ projection).T @ whitened, projection.nbytes)
         return replace(model, identity_error=float(np.abs(covariance - np.eye(len(covariance))).max()))
 
+    @classmethod
+    def load(cls, folder: OutputFolder) -> "Whitening":
+        """Read the whitening that was last saved in ``folder``."""
+        parts = folder.bundle("whitening")
+        summary, rows = parts.read_table("summary").first(), sorted(parts.read_table("dimensions").collect())
+        centre, variances = Centre(summary.n, tuple(int(row.total) for row in rows)), np.array(summary.variances)
+        components = np.array([row.loadings for row in rows]).reshape(len(rows), len(variances))
+        return cls(centre, components, variances, summary.total_variance, summary.identity_error)
+
+    def save(self, folder: OutputFolder) -> None:
+        """Replace the bundle ``whitening``. A new fit may turn the components, so later vectors need this one."""
+        figures = self.centre.n, self.variances.tolist(), self.total_variance, self.identity_error
+        rows = zip(range(self.dimensions), self.centre.sums, self.components.tolist(), strict=True)
+        with folder.new_bundle("whitening") as parts:
+            parts.write_table("summary", small_table(folder.spark, [figures], _SUMMARY))
+            parts.write_table("dimensions", small_table(folder.spark, rows, _DIMENSIONS).coalesce(1))
+
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors that it takes."""
+        return len(self.centre.sums)
+
     @property
     def projection(self) -> np.ndarray:
         """The matrix that takes centred vectors to whitened ones."""
@@ -111,7 +141,7 @@ class Whitening:
         return self.variances / self.total_variance
 
     def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add or replace the array ``whitened`` on every row of ``on_grid``, without a shuffle."""
+        """Add or replace the array ``whitened`` on every row of ``on_grid``, without a shuffle, in a stream too."""
         centre, projection, width = self.centre, self.projection, len(self.variances)
         if not projection.size:
             return vectors.withColumn("whitened", F.array().cast("array<double>"))

@@ -1,6 +1,8 @@
 """Made-up texts for the tests, and the odd rows that every operator must cope with."""
 
 import random
+from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,15 @@ def prose(count: int, seed: int, vocabulary: int = 5000) -> str:
     return " ".join(" ".join(drawn[start : start + 12]).capitalize() + "." for start in range(0, count, 12))
 
 
+def streamed(rows: DataFrame, step: Callable[[DataFrame], DataFrame], scratch: Path) -> DataFrame:
+    """What a step makes of the rows when they arrive as a stream."""
+    spark, (source, sink, state) = rows.sparkSession, (str(scratch / name) for name in ("source", "sink", "state"))
+    rows.write.parquet(source)
+    writer = step(spark.readStream.schema(rows.schema).parquet(source)).writeStream.trigger(availableNow=True)
+    writer.start(sink, checkpointLocation=state).awaitTermination()
+    return spark.read.parquet(sink)
+
+
 def documents(spark: SparkSession, rows, schema: str = DOCS) -> DataFrame:
     """A table of these rows in several partitions, with extra columns whose names the operators use too."""
     table = small_table(spark, rows, schema).repartition(3)

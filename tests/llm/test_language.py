@@ -19,7 +19,7 @@ from buyodds.llm import jobs, letter_grams
 from buyodds.llm.language import LanguageModel, Sampling, sample_texts
 from buyodds.llm.letter_grams import BUCKET_BITS, BUCKETS, HASH_FACTOR, LONGEST_GRAM, LetterGrams
 from buyodds.llm.output_codes import Decoder, codewords, least_distance
-from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents
+from tests.llm.corpus import CLASHING_NAMES, ODD_TEXTS, documents, streamed
 from tests.support import frame, physical_plan, tuples
 
 LABELLED = "doc_id long, text string, lang string"
@@ -157,3 +157,12 @@ def test_the_job_is_accurate_on_held_out_documents_whose_labels_it_never_reads(s
     found = frame(jobs.document_languages(spark, str(tmp_path))).set_index("doc_id").loc[docs.doc_id].reset_index()
     assert found.held_out.equals(held_out) and set(found.lang_pred) <= set(docs.lang) | {"und"}
     assert (found.lang_pred == docs.lang)[held_out].mean() >= 0.99
+
+
+def test_a_saved_model_replaces_the_earlier_one_and_identifies_a_stream_alike(spark, model, folder, tmp_path):
+    LanguageModel.train([]).save(folder)
+    assert LanguageModel.load(folder).predict(pa.array(["some words"])).field("lang_pred").to_pylist() == ["und"]
+    model.save(folder)
+    texts = [*ODD_TEXTS, *(speech(own % 3, 2, -own) for own in range(9))]
+    docs = documents(spark, enumerate(texts)).select("doc_id", "text")
+    assert tuples(streamed(docs, LanguageModel.load(folder).identify, tmp_path)) == tuples(model.identify(docs))

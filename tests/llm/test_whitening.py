@@ -9,7 +9,7 @@ import pytest
 from buyodds.llm import jobs, whitening
 from buyodds.llm.subspace import Iteration, leading_eigenpairs
 from buyodds.llm.whitening import Whitening, on_grid
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, streamed
 from tests.support import frame, physical_plan, tuples
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
@@ -111,3 +111,16 @@ def test_entries_beyond_64_bits_are_clamped_and_their_deviation_is_null(spark):
     model = Whitening.fit(vectors, 4)
     found = model.transform(vectors).select("id", model.centre.deviation(), "whitened")
     assert tuples(found) == [(1, None, [pytest.approx(1)]), (2, None, [pytest.approx(-1)])]
+
+
+def test_a_saved_whitening_keeps_its_exact_centre_and_whitens_a_stream_of_shorter_vectors(spark, folder, tmp_path):
+    Whitening.fit(on_grid(documents(spark, [], EMBEDDINGS), 1), 2).save(folder)
+    assert Whitening.load(folder).components.shape == (0, 0)
+    offset = 2.0**62
+    corners = [[offset, x, y] for x in (-3, 5) for y in (1, 3)]
+    Whitening.fit(on_grid(documents(spark, enumerate(corners), EMBEDDINGS), 1), 2).save(folder)
+    model = Whitening.load(folder)
+    assert model.centre.sums == (2**64, 4, 8) and model.explained == pytest.approx([16 / 17, 1 / 17])
+    later = documents(spark, [(1, [offset, 9]), (2, None)], EMBEDDINGS).select("vec_id", "embedding")
+    [row] = streamed(later, lambda rows: model.transform(on_grid(rows, 1, dimensions=3)), tmp_path).collect()
+    assert row.whitened == pytest.approx([2, -2])
