@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def batch_scores(score: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str], batch_size: int) -> Column:
+def batch_scores(
+    score: Callable[[pa.RecordBatch], np.ndarray], columns: Sequence[str | Column], batch_size: int
+) -> Column:
     """A double column that ``score`` computes from batches of these columns. Other columns stay in the JVM."""
     if batch_size < 1:
         raise ValueError("batch_size must be positive")

@@ -1,7 +1,7 @@
 """Running a network, or any model that a caller supplies, over a table in batches."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +40,22 @@ def network_inputs(architecture: Architecture, space: FeatureSpace | None, batch
     return tokens, space.dense(batch) if architecture.head_layers else None
 
 
-def network_score(network: Network, space: FeatureSpace | None = None, batch_size: int = 128) -> Column:
-    """The network's probability of flag 1. ``space`` describes the tabular features, if it takes any."""
+def network_score(
+    network: Network,
+    space: FeatureSpace | None = None,
+    batch_size: int = 128,
+    inputs: Mapping[str, Column] | None = None,
+) -> Column:
+    """The network's probability of flag 1. ``space`` describes the tabular features, if it takes any.
+
+    ``inputs`` gives expressions for the ``input_columns``, where a table does not hold them under those names.
+    """
 
     def score(batch: pa.RecordBatch) -> np.ndarray:
         return network.class_scores(*network_inputs(network.architecture, space, batch))[:, 1]
 
-    return batch_scores(score, input_columns(network.architecture), batch_size)
+    columns = [inputs[name].alias(name) if inputs else name for name in input_columns(network.architecture)]
+    return batch_scores(score, columns, batch_size)
 
 
 def supplied_model_score(model: SuppliedModel, space: FeatureSpace, batch_size: int = 128) -> Column:

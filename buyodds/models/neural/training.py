@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,11 @@ from buyodds.models.neural.network import (
     Network,
 )
 from buyodds.models.neural.scoring import input_columns, network_inputs, network_score
-from buyodds.models.shards import dealt, shard_count
+from buyodds.models.shards import FITS_AT_ONCE, dealt, shard_count
 from buyodds.operators import thresholds
 from buyodds.operators.partitions import reduce_partitions
 from buyodds.operators.vectors import FeatureSpace, vector_entries
-from buyodds.runtime import small_table, spread
+from buyodds.runtime import concurrently, small_table, spread
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Schedule:
 
     The rate moves geometrically to ``final_rate``, if there is one. ``shards`` local models are trained and
     averaged; see ``shard_count``. Each takes about ``steps_per_wave`` steps at most before averaging, so that they
-    cannot drift apart however large the table is.
+    cannot drift apart however large the table is. The ``solver`` is Adam, or Adam with Nesterov's momentum.
     """
 
     epochs: int = 5
@@ -52,6 +53,27 @@ class Schedule:
     final_rate: float | None = None
     steps_per_wave: int = 256
     shards: int = 0
+    solver: Literal["adam", "nadam"] = "adam"
+
+    def __post_init__(self):
+        if self.solver not in ("adam", "nadam"):
+            raise ValueError(f"Unknown solver {self.solver!r}; choose 'adam' or 'nadam'")
+        for name in ("epochs", "batch_size", "rate", "steps_per_wave"):
+            if getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
+
+    def deal(self, n_rows: int) -> tuple[int, int]:
+        """Into how many shards, and waves within each, that many rows are dealt."""
+        shards = shard_count(n_rows, self.shards)
+        return shards, math.ceil(max(n_rows, 1) / (shards * self.steps_per_wave * self.batch_size))
+
+
+class Recipe(NamedTuple):
+    """All that decides what a network learns from given rows."""
+
+    architecture: Architecture
+    schedule: Schedule
+    seed: int
 
 
 # Epochs, batch sizes and learning rates of the four standard networks.
@@ -145,9 +167,10 @@ class _Adam:
 
     MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-7
 
-    def __init__(self, tensors: Weights, rate: float):
+    def __init__(self, tensors: Weights, rate: float, looks_ahead: bool):
         self.tensors = tensors
         self.rate = rate
+        self.looks_ahead = looks_ahead
         self.moments = {name: (np.zeros_like(tensor), np.zeros_like(tensor)) for name, tensor in tensors.items()}
         self.steps = 0
 
@@ -158,13 +181,19 @@ class _Adam:
             mean[touched] += (1 - self.MEAN_DECAY) * (gradient - mean[touched])
             square[touched] += (1 - self.SQUARE_DECAY) * (gradient * gradient - square[touched])
             scale = np.sqrt(square[touched] / (1 - self.SQUARE_DECAY**self.steps)) + self.EPSILON
-            self.tensors[name][touched] -= self.rate / (1 - self.MEAN_DECAY**self.steps) * mean[touched] / scale
+            self.tensors[name][touched] -= self._momentum(mean[touched], gradient) / scale
+
+    def _momentum(self, mean: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+        """The rate times the unbiased mean gradient, or times what that will be after the next step (Dozat, 2016)."""
+        decay = self.MEAN_DECAY
+        now, later = (self.rate / (1 - decay**steps) for steps in (self.steps, self.steps + 1))
+        return later * decay * mean + now * (1 - decay) * gradient if self.looks_ahead else now * mean
 
 
 def _train_shard(
     start: Network,
     space: FeatureSpace | None,
-    batch_size: int,
+    schedule: Schedule,
     rate: float,
     entropy: Sequence[int],
     batches: Iterator[pa.RecordBatch],
@@ -175,9 +204,9 @@ def _train_shard(
     rows = pa.concat_batches(batches)
     rng = np.random.default_rng([*entropy, TaskContext.get().partitionId()])
     initial = {name: tensor.astype(np.float32) for name, tensor in start.weights.items() if name not in INPUT_SCALING}
-    optimiser = _Adam({name: tensor.copy() for name, tensor in initial.items()}, rate)
+    optimiser = _Adam({name: tensor.copy() for name, tensor in initial.items()}, rate, schedule.solver == "nadam")
     weights = start.weights | optimiser.tensors
-    for members in np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / batch_size)):
+    for members in np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / schedule.batch_size)):
         batch, tape = rows.take(members), Tape(weights, rng)
         logits = start.architecture.logits(tape, *network_inputs(start.architecture, space, batch))
         targets = np.eye(CLASSES, dtype=np.float32)[batch["label"].to_numpy()]
@@ -199,24 +228,48 @@ def fit_network(
     schedule: Schedule | None = None,
 ) -> TrainedNetwork:
     """Train on cross-entropy against the 0/1 ``label``. Every row enters every epoch, so pass fitting rows only."""
-    schedule = schedule or SCHEDULES.get(architecture, Schedule())
+    recipe = Recipe(architecture, schedule or SCHEDULES.get(architecture, Schedule()), seed)
+    return fit_networks(rows, key, label, [recipe], space)[0]
+
+
+def fit_networks(
+    rows: DataFrame, key: str, label: str, recipes: Sequence[Recipe], space: FeatureSpace | None = None
+) -> list[TrainedNetwork]:
+    """``fit_network`` for several recipes side by side, each with the result that it would have alone.
+
+    The inputs are measured once, and all recipes that deal the rows alike share one cached copy of them.
+    """
     [(n_rows, positives)] = rows.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()
-    tabular_width = space.width if architecture.head_layers else 0
-    weights = starting_weights(architecture, tabular_width, prior_log_odds(positives, n_rows - positives), seed)
-    if architecture.head_layers:
-        weights |= _input_scaling(rows, n_rows, space)
-    shards = shard_count(n_rows, schedule.shards)
-    waves = math.ceil(max(n_rows, 1) / (shards * schedule.steps_per_wave * schedule.batch_size))
+    log_odds, architectures = prior_log_odds(positives, n_rows - positives), [recipe.architecture for recipe in recipes]
+    scaling = _input_scaling(rows, n_rows, space) if any(own.head_layers for own in architectures) else {}
+    inputs = dict.fromkeys(name for own in architectures for name in input_columns(own))
+
+    def train(examples: DataFrame, recipe: Recipe) -> TrainedNetwork:
+        is_tabular = bool(recipe.architecture.head_layers)
+        weights = starting_weights(recipe.architecture, space.width if is_tabular else 0, log_odds, recipe.seed)
+        epochs = _epochs(examples, n_rows, recipe, weights | scaling if is_tabular else weights, space)
+        return TrainedNetwork(list(epochs), space)
+
+    trained = {}
+    for deal in {recipe.schedule.deal(n_rows) for recipe in recipes}:
+        alike = [recipe for recipe in dict.fromkeys(recipes) if recipe.schedule.deal(n_rows) == deal]
+        with dealt(rows, key, [f"int({quoted(label)}) AS label", *inputs], *deal) as examples:
+            fits = (partial(train, examples, recipe) for recipe in alike)
+            trained |= zip(alike, concurrently(rows.sparkSession, *fits, at_once=FITS_AT_ONCE), strict=True)
+    return [trained[recipe] for recipe in recipes]
+
+
+def _epochs(
+    examples: DataFrame, n_rows: int, recipe: Recipe, weights: Weights, space: FeatureSpace | None
+) -> Iterator[Network]:
+    """The network after each pass over the dealt rows."""
+    architecture, schedule, seed = recipe
+    shards, waves = schedule.deal(n_rows)
     rates = np.geomspace(schedule.rate, schedule.final_rate or schedule.rate, schedule.epochs * waves)
-    columns = [f"int({quoted(label)}) AS label", *input_columns(architecture)]
-    snapshots = []
-    with dealt(rows, key, columns, shards, waves) as pinned_rows:
-        for turn, rate in enumerate(rates.tolist()):
-            start = Network(architecture, weights)
-            train = partial(_train_shard, start, space, schedule.batch_size, rate, (abs(seed), turn))
-            if summed := reduce_partitions(pinned_rows.where(f"_wave = {turn % waves}"), shards, train, _add_changes):
-                n_trained, changes = summed
-                weights = weights | {name: weights[name] + change / n_trained for name, change in changes.items()}
-            if (turn + 1) % waves == 0:
-                snapshots.append(Network(architecture, weights))
-    return TrainedNetwork(snapshots, space)
+    for turn, rate in enumerate(rates.tolist()):
+        train = partial(_train_shard, Network(architecture, weights), space, schedule, rate, (abs(seed), turn))
+        if summed := reduce_partitions(examples.where(f"_wave = {turn % waves}"), shards, train, _add_changes):
+            n_trained, changes = summed
+            weights = weights | {name: weights[name] + change / n_trained for name, change in changes.items()}
+        if (turn + 1) % waves == 0:
+            yield Network(architecture, weights)
