@@ -49,6 +49,11 @@ def merge_tails(tails: DataFrame) -> DataFrame:
     )
 
 
+def padded_tokens(newest_first: str, length: int, pad: int = PAD_TOKEN, no_events: int = NO_EVENTS_TOKEN) -> str:
+    """SQL for one level's tokens, oldest first and padded on the left. Null counts as the token ``no_events``."""
+    return left_padded(f"coalesce(reverse({newest_first}), array({no_events}))", length, pad)
+
+
 def pad_recent(
     rows: DataFrame, length: int = SEQUENCE_LENGTH, pad: int = PAD_TOKEN, no_events: int = NO_EVENTS_TOKEN
 ) -> DataFrame:
@@ -56,10 +61,7 @@ def pad_recent(
 
     A null ``recent`` counts as the single token ``no_events``.
     """
-    sequences = (
-        f"{left_padded(f'coalesce(reverse(recent.{level}), array({no_events}))', length, pad)} AS {level}"
-        for level in LEVEL_COLUMNS
-    )
+    sequences = (f"{padded_tokens(f'recent.{level}', length, pad, no_events)} AS {level}" for level in LEVEL_COLUMNS)
     return rows.selectExpr("* EXCEPT (recent)", *sequences)
 
 

@@ -37,6 +37,10 @@ class _WithDictionaries(Stage):
     def load_parts(self, spark: SparkSession, path: str) -> None:
         self.dictionaries = spark.read.parquet(f"{path}/dictionaries")
 
+    def described_parts(self) -> list:
+        fingerprint = "string(sum(CAST(xxhash64(col_name, raw_value, new_code) AS decimal(38, 0))))"
+        return list(self.dictionaries.selectExpr(fingerprint).first())
+
 
 class TextRecoder(_WithDictionaries, HasExcludedCols, Estimator):
     """Replaces each text column by integer codes. The model keeps its own copy of the dictionaries that it needs."""
