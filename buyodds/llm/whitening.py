@@ -2,11 +2,13 @@
 
 The covariance is never formed. Each pass sends a narrow block Q to the cached vectors and sums ``X'(XQ)`` over the
 centred rows X of every partition, so memory and traffic grow with the dimensions, not with their square or the rows.
+The vectors are packed into matrices of narrow integers once, so the passes convert no rows.
 """
 
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from operator import add
 
 import numpy as np
@@ -27,7 +29,10 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_ITERATION = Iteration()
 _TASK_BYTES = 128 << 20
-_ENTRIES_AT_ONCE = 1 << 20
+# A matrix of this many doubles stays in the processor's cache between the steps of a pass.
+_ENTRIES_AT_ONCE = 1 << 15
+_ENTRY_TYPES = ("<i1", "<i2", "<i4", "<i8")
+_PACKED = "n_rows bigint, entry_type string, entries binary"
 _DIMENSIONS = "dimension int, total decimal(38, 0), loadings array<double>"
 _SUMMARY = "n bigint, variances array<double>, total_variance double, identity_error double"
 
@@ -58,16 +63,19 @@ class Centre:
     n: int
     sums: tuple[int, ...]
 
-    def subtracted_from(self, vectors: np.ndarray) -> np.ndarray:
+    def subtracted_from(self, matrices: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
         """The centred vectors. The whole part of the mean goes first, so that a large mean costs no precision."""
-        whole = [float(total // self.n) for total in self.sums]
-        rest = [(total - self.n * int(part)) / self.n for total, part in zip(self.sums, whole, strict=True)]
-        return (vectors - np.array(whole)) - np.array(rest)
+        whole = np.array([float(total // self.n) for total in self.sums])
+        rest = np.array([(total - self.n * int(part)) / self.n for total, part in zip(self.sums, whole, strict=True)])
+        return ((vectors - whole) - rest for vectors in matrices)
 
     def deviation(self, vector_col: str = "vector") -> Column:
         """The exact squared distance from the mean, times ``n`` squared; null if that does not fit 64 bits."""
-        sums = constant(list(self.sums), "array<decimal(38, 0)>")
-        offsets = f"zip_with({vector_col}, {sums}, (x, total) -> try_cast({self.n}BD * x - total AS bigint))"
+        parts = [divmod(total, self.n) for total in self.sums]
+        whole, rest = (constant([part[place] for part in parts], "array<bigint>") for place in (0, 1))
+        # Measured from the whole part of the mean, no step overflows unless the result does.
+        offset = f"try_subtract(try_multiply({self.n}L, try_subtract(x, {whole}[place])), {rest}[place])"
+        offsets = f"transform({vector_col}, (x, place) -> {offset})"
         return F.expr(f"aggregate({offsets}, 0L, (sum, offset) -> try_add(sum, try_multiply(offset, offset)))")
 
 
@@ -94,19 +102,21 @@ class Whitening:
         """
         if n_components < 1:
             raise ValueError("n_components must be positive")
-        [(n_bytes,)] = vectors.selectExpr("sum(8L * size(vector))").collect()
+        [(n_bytes, dimensions)] = vectors.selectExpr("sum(8L * size(vector))", "max(size(vector))").collect()
+        if not dimensions:
+            return cls(Centre(int(dimensions is not None), ()), np.empty((0, 0)), np.empty(0))
         tasks = task_count(vectors.sparkSession, n_bytes, _TASK_BYTES)
-        with pinned(vectors.select("vector").distinct().coalesce(tasks)) as distinct:
-            fit_list = _FitList(distinct, tasks, centre := _centre(distinct))
-            dimensions = len(centre.sums)
-            if centre.n < 2:
-                return cls(centre, np.empty((dimensions, 0)), np.empty(0))
+        distinct = vectors.select("vector").distinct().coalesce(tasks)
+        with pinned(distinct.mapInArrow(partial(_pack, dimensions), _PACKED)) as packed:
+            fit_list = _FitList.of(packed, tasks, dimensions)
+            if fit_list.centre.n < 2:
+                return cls(fit_list.centre, np.empty((dimensions, 0)), np.empty(0))
             pairs = leading_eigenpairs(fit_list.covariance_times, dimensions, n_components, iteration)
             logger.info("Certified %d components in %d passes", len(pairs.values), pairs.passes)
-            model = cls(centre, pairs.vectors, pairs.values, float(fit_list.mean_of(lambda x: (x * x).sum(), 8)))
-            projection = model.projection
-            covariance = fit_list.mean_of(lambda x: (whitened := x @ projection).T @ whitened, projection.nbytes)
-        return replace(model, identity_error=float(np.abs(covariance - np.eye(len(covariance))).max()))
+            model = cls(fit_list.centre, pairs.vectors, pairs.values)
+            total_variance, covariance = fit_list.variance_before_and_after(model.projection)
+        identity_error = float(np.abs(covariance - np.eye(len(covariance))).max(initial=0))
+        return replace(model, total_variance=total_variance, identity_error=identity_error)
 
     @classmethod
     def load(cls, folder: OutputFolder) -> "Whitening":
@@ -148,7 +158,7 @@ class Whitening:
 
         @F.arrow_udf("array<double>")
         def whitened(lists: pa.Array) -> pa.Array:
-            parts = [centre.subtracted_from(rows) @ projection for rows in _matrices(lists, len(projection))]
+            parts = [rows @ projection for rows in centre.subtracted_from(_matrices(lists, len(projection)))]
             return to_lists(np.concatenate([projection[:0], *parts]).ravel(), np.arange(len(lists) + 1) * width)
 
         return vectors.withColumn("whitened", whitened("vector"))
@@ -156,30 +166,59 @@ class Whitening:
 
 @dataclass(frozen=True)
 class _FitList:
-    """The cached distinct vectors, in at most ``tasks`` partitions."""
+    """The cached distinct vectors, ``packed`` in at most ``tasks`` partitions."""
 
-    rows: DataFrame
+    packed: DataFrame
     tasks: int
     centre: Centre
 
+    @classmethod
+    def of(cls, packed: DataFrame, tasks: int, dimensions: int) -> "_FitList":
+        """Find the exact centre in one pass."""
+        n, *sums = reduce_partitions(packed, tasks, _exact_totals, add, 16 * dimensions)
+        return cls(packed, tasks, Centre(n, tuple(sums)))
+
     def covariance_times(self, block: np.ndarray) -> np.ndarray:
         return self.mean_of(lambda centred: centred.T @ (centred @ block), block.nbytes)
 
+    def variance_before_and_after(self, projection: np.ndarray) -> tuple[float, np.ndarray]:
+        """From one pass: the total variance, and the covariance of the projected vectors."""
+
+        def totals(centred: np.ndarray) -> np.ndarray:
+            projected = centred @ projection
+            return np.append(projected.T @ projected, np.vdot(centred, centred))
+
+        means, width = self.mean_of(totals, projection.nbytes), projection.shape[1]
+        return float(means[-1]), means[:-1].reshape(width, width)
+
     def mean_of(self, total: Callable[[np.ndarray], np.ndarray], n_bytes: int) -> np.ndarray:
         """One pass: ``total`` of every matrix of centred rows, added up on the executors and divided by n."""
         centre = self.centre
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for batch in batches:
-                yield from (total(centre.subtracted_from(rows)) for rows in _matrices(batch[0], len(centre.sums)))
+            return map(total, centre.subtracted_from(_unpack(batches)))
+
+        return reduce_partitions(self.packed, self.tasks, summarise, add, n_bytes) / centre.n
+
+
+def _pack(dimensions: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per matrix of vectors, in the narrowest integers that hold all its entries."""
+    for rows in (rows for batch in batches for rows in _matrices(batch[0], dimensions)):
+        reach = max(rows.max(), ~rows.min())
+        kind = next(kind for kind in _ENTRY_TYPES if reach <= np.iinfo(kind).max)
+        yield pa.record_batch({"n_rows": [len(rows)], "entry_type": [kind], "entries": [rows.astype(kind).tobytes()]})
+
 
-        return reduce_partitions(self.rows, self.tasks, summarise, add, n_bytes) / centre.n
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for n_rows, kind, entries in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        yield np.frombuffer(entries.as_buffer(), kind.as_py()).reshape(n_rows.as_py(), -1)
 
 
-def _centre(vectors: DataFrame) -> Centre:
-    entries = vectors.selectExpr("posexplode(vector) AS (dimension, x)")
-    totals = sorted(entries.groupBy("dimension").agg(F.count("x"), F.expr("sum(CAST(x AS decimal(28, 0)))")).collect())
-    return Centre(totals[0][1] if totals else vectors.count(), tuple(int(total) for _, _, total in totals))
+def _exact_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each matrix's number of rows and its column sums as Python integers. Sums of half entries cannot overflow."""
+    for rows in _unpack(batches):
+        high, low = (half.sum(axis=0).astype(object) for half in np.divmod(rows, np.int64(1 << 32)))
+        yield np.array([len(rows), *((high << 32) + low)], object)
 
 
 def _matrices(lists: pa.ListArray, dimensions: int) -> Iterator[np.ndarray]:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from buyodds.llm import jobs, whitening
@@ -90,6 +91,26 @@ def test_neither_copies_nor_a_huge_mean_nor_a_lost_cache_disturb_the_fit(spark,
     assert found.deviation.tolist() == ((60 * rows - rows[:60].sum(axis=0)) ** 2).sum(axis=1).tolist()
 
 
+@pytest.mark.parametrize(
+    ("low", "high", "entry_bytes"),
+    [(-128, 127, 1), (-129, 0, 2), (0, 128, 2), (0, 2**15, 4), (-(2**31) - 1, 0, 8), (-(2**63), 2**63 - 1, 8)],
+)
+def test_packing_takes_the_fewest_bytes_loses_nothing_and_sums_exactly(monkeypatch, low, high, entry_bytes):
+    monkeypatch.setattr(whitening, "_ENTRIES_AT_ONCE", 6)
+    rows = [[low, high, number] for number in range(-2, 3)]
+    packed = list(whitening._pack(3, iter([pa.record_batch({"vector": rows})])))
+    assert [len(batch["entries"][0].as_py()) for batch in packed] == [n * entry_bytes for n in (6, 6, 3)]
+    assert np.vstack(list(whitening._unpack(packed))).tolist() == rows
+    assert sum(whitening._exact_totals(packed)).tolist() == [5, 5 * low, 5 * high, 0]
+
+
+def test_the_deviation_is_exact_up_to_the_last_long_around_a_negative_mean(spark):
+    n, mean = 10**9, -(2**62)
+    centre, rows = whitening.Centre(n, (n * mean - 7,)), [(step, [mean + step]) for step in (-4, -3, 0, 3, 4)]
+    found = documents(spark, rows, "step long, vector array<bigint>").select("step", centre.deviation())
+    assert tuples(found) == [(step, (n * step + 7) ** 2 if abs(step) < 4 else None) for step, _ in rows]
+
+
 def test_odd_vectors_go_or_are_filled_up_and_flat_directions_are_left_out(spark):
     unusable = [(9, None), (9, [1.0, None]), (9, [math.nan, 0.0]), (9, [math.inf, 0.0, 0.0])]
     rows = [(1, [-0.0, 0.4]), (2, []), (None, [1.9]), (3, [1.5, 0.0]), (3, [1.5, 0.0]), *unusable]
