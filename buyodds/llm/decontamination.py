@@ -56,39 +56,50 @@ class Benchmark:
         """
         rows = docs.select(column(docs, id_col).alias("id"), text_of(docs, text_col).alias("text"))
         leaks = rows.select("id", *(F.lit(None).cast("long").alias(name) for name in _LEAK_FIELDS)).limit(0)
-        for found in self._searches(rows["text"]):
-            leaks = leaks.union(rows.select("id", F.inline(found)))
+        for number, found in enumerate(self._searches(rows["text"])):
+            leaks = (checkpoint(leaks) if number else leaks).union(rows.select("id", F.inline(found)))
         return leaks.toDF(id_col, *_LEAK_FIELDS)
 
     def drop_contaminated(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """The rows in whose text no item occurs, with all their columns. Null and empty texts stay."""
         for number, found in enumerate(self._searches(text_of(docs, text_col))):
-            # Without the checkpoint, a task would hold the items of all blocks at once.
             docs = (checkpoint(docs) if number else docs).where(F.size(found) == 0)
         return docs
 
     def _searches(self, text: Column) -> Iterator[Column]:
-        """For each block of items, the column that lists those which occur in ``text``."""
+        """For each block of items, the column that lists those which occur in ``text``.
+
+        On getting a column, the caller must store what it made of the one before. That block is then released, so no
+        executor holds more than two, however large the benchmark is.
+        """
+        earlier = None
+        for items in self._blocks():
+            index = Shipped(self.items.sparkSession, PieceIndex(items, self.error_percent))
+            yield _leaks_in(text, index)
+            if earlier:
+                earlier.release()
+            earlier = index
+
+    def _blocks(self) -> Iterator[Sequence[tuple[int, str]]]:
         items = self.items.select(column(self.items, "item_id").cast("long"), text_of(self.items, "text")).distinct()
         block, size = [], 0
         for item in items.toLocalIterator():
             block.append(item)
             size += len(item[1]) + 16
             if size >= self.block_chars:
-                yield self._search(block, text)
+                yield block
                 block, size = [], 0
         if block:
-            yield self._search(block, text)
+            yield block
 
-    def _search(self, items: Sequence[tuple[int, str]], text: Column) -> Column:
-        shipped = Shipped(self.items.sparkSession, PieceIndex(items, self.error_percent))
 
-        @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _LEAK_FIELDS)}>>")
-        def leaks_in(texts: pa.Array) -> pa.Array:
-            leaks = [found for run in text_runs(texts) for found in shipped.value.search(texts[run])]
-            return pa.array(leaks, pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS])))
+def _leaks_in(text: Column, index: Shipped) -> Column:
+    @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _LEAK_FIELDS)}>>")
+    def leaks_in(texts: pa.Array) -> pa.Array:
+        leaks = [found for run in text_runs(texts) for found in index.value.search(texts[run])]
+        return pa.array(leaks, pa.list_(pa.struct([(name, pa.int64()) for name in _LEAK_FIELDS])))
 
-        return leaks_in(text)
+    return leaks_in(text)
 
 
 class PieceIndex:

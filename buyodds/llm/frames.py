@@ -27,6 +27,10 @@ class Shipped:
         """The object, unpacked once per task."""
         return pickle.loads(self._pickled.value)
 
+    def release(self) -> None:
+        """Free the executors' copies. The object stays valid, since even the plan of a checkpoint may refer to it."""
+        self._pickled.unpersist()
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<name>.parquet``, a file or a folder."""

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from buyodds.llm import jobs
 from buyodds.llm.decontamination import Benchmark, PieceIndex, best_match
+from buyodds.llm.frames import Shipped
 from buyodds.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words
 from tests.support import physical_plan, run_sql, tuples
@@ -66,6 +67,16 @@ def test_exactly_the_items_within_their_budget_are_found(spark, error_percent, b
     assert kept == sorted(set(range(150)) - {leak[0] for leak in leaks})
 
 
+def test_all_blocks_but_the_last_are_released_and_the_results_outlive_them(spark, monkeypatch):
+    texts, release, released = [prose(12, seed) for seed in range(4)], Shipped.release, []
+    monkeypatch.setattr(Shipped, "release", lambda index: released.append(index) or release(index))
+    docs = documents(spark, enumerate(texts))
+    benchmark = Benchmark(small_table(spark, enumerate(texts[:3]), ITEMS), block_chars=1)
+    leaks, clean = benchmark.find_leaks(docs), benchmark.drop_contaminated(docs)
+    assert len(set(released)) == 2 + 2 and tuples(clean.select("doc_id")) == [(3,)]
+    assert tuples(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_quoting_a_stem_that_all_items_share_leads_to_no_item(monkeypatch):
     stem, hits, promising = words(12, -1, 10**9), [], PieceIndex._promising
     items = [(n, " ".join(stem + words(18, n + 2))) for n in range(10_000)]
