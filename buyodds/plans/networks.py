@@ -1,6 +1,6 @@
 """Jobs that train, study and apply the networks. ``shards`` sets how many tasks train; see ``shard_count``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -26,7 +26,7 @@ from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.tables import read_table, read_tables
 from buyodds.streaming.sequences import USER_BUCKETS, extended_tails, tails_table
 
-SWEEP_SEEDS = range(990, 1020, 3)
+SWEEP_SEEDS = tuple(range(990, 1020, 3))
 
 
 def _train(
@@ -44,11 +44,18 @@ def perceptron_epoch_curve(spark: SparkSession, data_dir: str, seed: int = SEED,
     return trained.history(users, "flag")
 
 
-def perceptron_seed_sweep(spark: SparkSession, data_dir: str, shards: int = 0) -> DataFrame:
-    """The feed-forward network's held-out AUC under ten seeds, to show how much of a difference is chance."""
+def perceptron_seed_sweep(
+    spark: SparkSession, data_dir: str, shards: int = 0, seeds: Sequence[int] = SWEEP_SEEDS
+) -> DataFrame:
+    """The feed-forward network's held-out AUC under several seeds, to show how much of a difference is chance.
+
+    Each seed draws its own split too; ``user_classifier_sweep`` varies only the model.
+    """
+    if not seeds or len(set(seeds)) < len(seeds):
+        raise ValueError("Name at least one seed, and none twice")
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     users, space = checkpoint(inputs.vectors("train", gap=0)), inputs.space(gap=0)
-    held_out = holdout_conditions(users, "usrid", SWEEP_SEEDS)
+    held_out = holdout_conditions(users, "usrid", seeds)
 
     def held_out_scores(seed: int) -> DataFrame:
         trained = _train(users.where(~held_out[seed]), PERCEPTRON, seed, shards, space)
@@ -56,12 +63,12 @@ def perceptron_seed_sweep(spark: SparkSession, data_dir: str, shards: int = 0) -
         return checkpoint(scored.selectExpr(f"{seed} AS seed", "flag AS label", "score"))
 
     # Every fit caches its own copy of the rows, so only a few run at once.
-    fits = (partial(held_out_scores, seed) for seed in SWEEP_SEEDS)
+    fits = (partial(held_out_scores, seed) for seed in seeds)
     n_users, *scores = concurrently(spark, users.count, *fits, at_once=4)
     summary = roc.auc_ks(reduce(DataFrame.unionByName, scores), ["seed"])
-    seeds = small_table(spark, [(seed,) for seed in SWEEP_SEEDS], "seed int")
+    runs = small_table(spark, [(seed,) for seed in seeds], "seed int")
     n_held_out = "coalesce(positives + negatives, 0)"
-    return seeds.join(summary, "seed", "left").selectExpr(
+    return runs.join(summary, "seed", "left").selectExpr(
         "seed", f"{n_users} - {n_held_out} AS n_fit", f"{n_held_out} AS n_held_out", "auc"
     )
 

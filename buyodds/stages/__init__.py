@@ -1,5 +1,5 @@
-"""The feature operators as ``pyspark.ml`` stages, so that preparation and classifier are fitted and saved as one model.
+"""Feature operators and classifiers as ``pyspark.ml`` stages, so that they are fitted and saved as one model.
 
-An estimator takes every column of a suitable type that is not in ``excludedCols``. Its model remembers them by name.
+A feature stage takes every column of a suitable type that is not in ``excludedCols``. Its model remembers them by name.
 In a later table an absent column reads as null, and one that was not there at the fit is passed on untouched.
 """

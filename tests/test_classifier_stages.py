@@ -19,11 +19,11 @@ from buyodds.models.search import Candidate, trial_log
 from buyodds.models.sweep import holdout_sweep
 from buyodds.operators.sampling import with_holdout
 from buyodds.operators.vectors import sparse_vector
-from buyodds.plans import propensity, user_scoring
+from buyodds.plans import networks, propensity, user_scoring
 from buyodds.runtime import small_table
-from buyodds.stages.blend import BlendedClassifier
+from buyodds.stages.blend import BlendedClassifier, BlendedModel
 from buyodds.stages.cleaning import TextRecoder
-from buyodds.stages.learning import FittedWhere
+from buyodds.stages.learning import FittedWhere, PriorModel
 from buyodds.stages.networks import NetworkClassifier
 from buyodds.stages.trees import EarlyStoppedTrees
 from buyodds.stages.users import UserVectorizer, user_records
@@ -131,6 +131,20 @@ def test_a_saved_blend_mixes_at_the_weight_that_trying_all_gives(rows, tmp_path)
     np.testing.assert_allclose(first, scores(unseen, rows))
 
 
+def test_a_blend_within_a_blend_scores_a_stream_like_a_table(spark, rows, tmp_path):
+    network = NetworkClassifier(**SMALL_NETWORK).fit(rows)
+    inner = BlendedModel([network, PriorModel(chance=1.0)], weight=0.5)
+    outer = BlendedModel([PriorModel(chance=0.0), inner], weight=0.2)
+    source, sink, state = (str(tmp_path / name) for name in ("source", "sink", "state"))
+    rows.write.parquet(source)
+    stream = outer.transform(spark.readStream.schema(rows.schema).parquet(source)).writeStream
+    stream.trigger(availableNow=True).start(sink, checkpointLocation=state).awaitTermination()
+    written = spark.read.parquet(sink).select("id", positive_score(outer), "prediction")
+    _, found, predicted = np.transpose(tuples(written))
+    np.testing.assert_allclose(found, 0.8 * (scores(network, rows) + 1) / 2)
+    np.testing.assert_array_equal(predicted, found > 0.5)
+
+
 @pytest.mark.parametrize("name", ["PERCEPTRON_NETWORK", "STOPPED_TREES", "NETWORK_AND_TREES"])
 def test_without_labelled_rows_every_score_is_a_half(rows, name):
     model = as_estimator(getattr(user_scoring, name)).fit(rows.withColumn("label", F.lit(2)))
@@ -205,3 +219,10 @@ def test_the_sweep_job_takes_any_classifier(spark, planted_data):
     stump, deeper = user_scoring.user_classifier_sweep(spark, planted_data, tree, grid).collect()
     assert (stump.n_fit, stump.n_held_out, stump.auc_deviation) == (1050, 450, None)
     assert deeper.is_best and not stump.is_best and deeper.auc > 0.85 > stump.auc
+
+
+def test_the_seed_sweep_takes_the_callers_seeds(spark, planted_data):
+    [run] = networks.perceptron_seed_sweep(spark, planted_data, seeds=[7]).collect()
+    assert (run.seed, run.n_fit, run.n_held_out) == (7, 1050, 450) and run.auc > 0.8
+    with pytest.raises(ValueError, match="none twice"):
+        networks.perceptron_seed_sweep(spark, planted_data, seeds=[7, 7])
