@@ -70,19 +70,20 @@ def supplied_model_score(model: SuppliedModel, space: FeatureSpace, batch_size:
 def model_file_score(
     spark: SparkSession, path: str, load: Callable[[str], SuppliedModel], space: FeatureSpace, batch_size: int = 128
 ) -> Column:
-    """``supplied_model_score`` for a model in a file, which therefore need not be one that can be pickled.
+    """``supplied_model_score`` for a model in a file or folder, which therefore need not be one that can be pickled.
 
     ``path`` may be anywhere that Spark can read. Each executor fetches a snapshot of it, so replacing the file does not
     disturb a running job, and each Python worker calls ``load`` once, with the path of its local copy.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be positive")
-    snapshot = f"{new_folder(spark)}{posixpath.splitext(path.rstrip('/'))[1]}"
-    storage.copy(spark, path, snapshot)
-    spark.sparkContext.addFile(storage.qualified(spark, snapshot), recursive=True)
+    # On a cluster, Spark refuses to hand out a folder of a mounted file system, but it unpacks any archive.
+    snapshot, name = f"{new_folder(spark)}.zip", f"model{posixpath.splitext(path.rstrip('/'))[1]}"
+    storage.write_zip(spark, path, snapshot, name)
+    spark.sparkContext.addArchive(storage.qualified(spark, snapshot))
 
     def make_scorer() -> Callable[..., np.ndarray]:
-        model = load(SparkFiles.get(posixpath.basename(snapshot)))
+        model = load(posixpath.join(SparkFiles.get(posixpath.basename(snapshot)), name))
         return lambda l1, l2, l3, tabular: _second_score(model, l1, l2, l3, tabular)
 
     shapes = [[SEQUENCE_LENGTH]] * len(LEVEL_COLUMNS) + [[space.width]]

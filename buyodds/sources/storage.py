@@ -1,9 +1,12 @@
 """File listings and markers on whatever file system a path names: local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 1 << 16
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,7 +43,21 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
 
 
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file or a folder to a path that does not exist yet."""
-    moves, settings = False, spark._jsc.hadoopConfiguration()
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*_locate(spark, source), *_locate(spark, target), moves, settings)
+def write_zip(spark: SparkSession, source: str, target: str, name: str) -> None:
+    """Pack a file or a folder under ``name`` into a ZIP archive that does not exist yet."""
+    (source_system, root), (target_system, location) = _locate(spark, source), _locate(spark, target)
+    formats, streams = spark._jvm.java.util.zip, spark._jvm.org.apache.hadoop.io.IOUtils
+
+    def pack(status, entry: str) -> None:
+        archive.putNextEntry(formats.ZipEntry(f"{entry}/" if status.isDirectory() else entry))
+        if status.isDirectory():
+            for child in source_system.listStatus(status.getPath()):
+                pack(child, f"{entry}/{child.getPath().getName()}")
+        else:
+            with closing(source_system.open(status.getPath())) as content:
+                streams.copyBytes(content, archive, _BUFFER_BYTES)
+
+    whole = source_system.getFileStatus(root)
+    with closing(formats.ZipOutputStream(target_system.create(location, False))) as archive:
+        archive.setLevel(formats.Deflater.NO_COMPRESSION)
+        pack(whole, name)

@@ -107,3 +107,22 @@ def test_a_model_that_cannot_be_pickled_is_loaded_once_per_worker_from_a_snapsho
         assert_same_table(scores.select("*"), expected)
     workers = loads.read_text().split()
     assert len(workers) == len(set(workers)) and str(os.getpid()) not in workers
+
+
+def test_a_model_folder_reaches_the_workers_whole_as_a_single_file(spark, planted_data, tmp_path, monkeypatch):
+    add_file, model_dir = spark.sparkContext.addFile, tmp_path / "model [1]"
+
+    def add_file_as_on_a_cluster(path: str, recursive: bool = False) -> None:
+        assert not Path(path.removeprefix("file:")).is_dir(), "A cluster refuses local folders"
+        add_file(path, recursive)
+
+    def load(path: str):
+        factor = float(Path(path, "parts", "_factor").read_text()) * Path(path, "empty").is_dir()
+        return lambda *inputs: factor * networks.position_weighted_model(*inputs)
+
+    for name in ("parts", "empty"):
+        (model_dir / name).mkdir(parents=True)
+    (model_dir / "parts" / "_factor").write_text("0.5")
+    monkeypatch.setattr(spark.sparkContext, "addFile", add_file_as_on_a_cluster)
+    expected = networks.score_with_supplied_model(spark, planted_data).selectExpr("usrid", "rst / 2 AS rst")
+    assert_same_table(networks.score_with_model_file(spark, planted_data, str(model_dir), load), expected)
