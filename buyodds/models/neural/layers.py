@@ -13,7 +13,7 @@ _NORM_MOMENTUM = 0.7
 
 
 class Tape:
-    """A chain of layers applied to one batch. With ``rng`` it is in training mode and can be run backwards."""
+    """A chain of layers applied to one batch. With ``rng`` it is in training mode and runs backwards once."""
 
     def __init__(self, weights: Weights, rng: np.random.Generator | None = None):
         self.weights = weights
@@ -23,10 +23,15 @@ class Tape:
 
     def gradients(self, error: np.ndarray) -> dict[str, tuple]:
         """From the loss's gradient at the last output, each tensor's affected rows and their gradient."""
-        for step in reversed(self._steps):
-            error = step(error)
+        while self._steps:
+            error = self._steps.pop()(error)
         return self._gradients
 
+    def _record(self, backward: Callable) -> None:
+        """Keep a step only if it will be run. It refers back to the tape, which keeps the batch's arrays in memory."""
+        if self.rng is not None:
+            self._steps.append(backward)
+
     def dense(self, x: np.ndarray, number: int) -> np.ndarray:
         """A fully connected layer."""
         kernel = self.weights[f"dense{number}"]
@@ -36,18 +41,18 @@ class Tape:
             self._gradients[f"bias{number}"] = ..., error.sum(axis=0, keepdims=True)
             return error @ kernel.T
 
-        self._steps.append(backward)
+        self._record(backward)
         return x @ kernel + self.weights[f"bias{number}"]
 
     def relu(self, x: np.ndarray) -> np.ndarray:
         """Negative values become 0."""
-        self._steps.append(lambda error: error * (x > 0))
+        self._record(lambda error: error * (x > 0))
         return np.maximum(x, 0)
 
     def sigmoid(self, x: np.ndarray) -> np.ndarray:
         """Values become probabilities."""
         y = sigmoid(x)
-        self._steps.append(lambda error: error * y * (1 - y))
+        self._record(lambda error: error * y * (1 - y))
         return y
 
     def dropout(self, x: np.ndarray, rate: float) -> np.ndarray:
@@ -55,12 +60,12 @@ class Tape:
         if self.rng is None or not rate:
             return x
         mask = (self.rng.random(x.shape) >= rate).astype(x.dtype) / (1 - rate)
-        self._steps.append(lambda error: error * mask)
+        self._record(lambda error: error * mask)
         return x * mask
 
     def beside(self, x: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """Append further input columns."""
-        self._steps.append(lambda error: error[:, : x.shape[1]])
+        self._record(lambda error: error[:, : x.shape[1]])
         return np.hstack([x, inputs])
 
     def batch_norm(self, x: np.ndarray) -> np.ndarray:
@@ -79,7 +84,7 @@ class Tape:
             self._gradients.update(norm_shift=(..., shift), norm_scale=(..., scale))
             return weights["norm_scale"] / spread * (error - (shift + standard * scale) / len(x))
 
-        self._steps.append(backward)
+        self._record(backward)
         return standard * weights["norm_scale"] + weights["norm_shift"]
 
     def recurrent(self, tokens: np.ndarray) -> np.ndarray:
@@ -105,7 +110,8 @@ class Tape:
             gates = np.clip(0.2 * (step[:, : 2 * units] + u_gates.mT @ state) + 0.5, 0, 1)
             keep, reset = gates[:, :units], gates[:, units:]
             candidate = np.tanh(step[:, 2 * units :] + u_candidate.mT @ (reset * state))
-            history.append((state, gates, candidate))
+            if self.rng is not None:
+                history.append((state, gates, candidate))
             state = keep * state + (1 - keep) * candidate
 
         def backward(error):
@@ -129,5 +135,5 @@ class Tape:
                 u=(..., d_u),
             )
 
-        self._steps.append(backward)
+        self._record(backward)
         return state.reshape(levels * units, users).T
