@@ -33,13 +33,13 @@ class Tape:
             self._steps.append(backward)
 
     def dense(self, x: np.ndarray, number: int) -> np.ndarray:
-        """A fully connected layer."""
-        kernel = self.weights[f"dense{number}"]
+        """A fully connected layer. As the first of a chain it has no layer to hand an error back to."""
+        kernel, is_first = self.weights[f"dense{number}"], not self._steps
 
         def backward(error):
             self._gradients[f"dense{number}"] = ..., x.T @ error
             self._gradients[f"bias{number}"] = ..., error.sum(axis=0, keepdims=True)
-            return error @ kernel.T
+            return None if is_first else error @ kernel.T
 
         self._record(backward)
         return x @ kernel + self.weights[f"bias{number}"]

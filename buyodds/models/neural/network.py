@@ -11,6 +11,7 @@ from buyodds.functions.event_codes import LEVELS, TOKENS_PER_LEVEL
 from buyodds.functions.literals import text
 from buyodds.models.logistic import sigmoid
 from buyodds.models.neural.layers import Tape, Weights
+from buyodds.operators.vectors import SparseRows
 from buyodds.runtime import small_table
 
 RECURRENT_UNITS = 12
@@ -23,6 +24,8 @@ _PER_LEVEL = ("emb", "w", "u", "b")
 # Far more than a network has even if every possible token is a feature.
 MAX_STORED_ROWS = 100_000
 
+Tabular = np.ndarray | SparseRows
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -58,7 +61,7 @@ class Architecture:
             shapes |= {f"dense{number}": (inputs, outputs), f"bias{number}": (1, outputs)}
         return shapes
 
-    def logits(self, tape: Tape, tokens: np.ndarray | None, tabular: np.ndarray | None) -> np.ndarray:
+    def logits(self, tape: Tape, tokens: np.ndarray | None, tabular: Tabular | None) -> np.ndarray:
         """The two outputs before their sigmoid."""
 
         def stack(x: np.ndarray, first: int, hidden: int, dropout: float) -> np.ndarray:
@@ -66,14 +69,18 @@ class Architecture:
                 x = tape.dropout(tape.relu(tape.dense(x, number)), dropout if number == first else 0)
             return tape.dense(x, first + hidden)
 
+        def as_inputs(values: np.ndarray, features: np.ndarray | slice = slice(None)) -> np.ndarray:
+            if self.scaled_inputs:
+                centre, spread = (tape.weights[name][0, features] for name in INPUT_SCALING)
+                # The inverse hyperbolic sine leaves typical values alone and tames heavy tails.
+                values = np.arcsinh((values - centre) / spread)
+            return values.astype(tape.weights["dense1"].dtype)
+
         if self.embedding:
             sequence_logits = stack(tape.recurrent(tokens), 1, len(SEQUENCE_LAYERS), SEQUENCE_DROPOUT)
             if not self.head_layers:
                 return sequence_logits
-        if self.scaled_inputs:
-            # The inverse hyperbolic sine leaves typical values alone and tames heavy tails.
-            tabular = np.arcsinh((tabular - tape.weights["input_centre"]) / tape.weights["input_spread"])
-        x, first = tabular.astype(tape.weights["dense1"].dtype), 1
+        x, first = tabular.dense(as_inputs) if isinstance(tabular, SparseRows) else as_inputs(tabular), 1
         if self.embedding:
             score = tape.sigmoid(sequence_logits)
             x, first = tape.beside(tape.batch_norm(score) if self.batch_norm else score, x), len(SEQUENCE_LAYERS) + 2
@@ -141,6 +148,6 @@ class Network:
         ]
         return small_table(spark, rows, "tensor_name string, row_no int, weights array<double>")
 
-    def class_scores(self, tokens: np.ndarray | None, tabular: np.ndarray | None) -> np.ndarray:
+    def class_scores(self, tokens: np.ndarray | None, tabular: Tabular | None) -> np.ndarray:
         """Two scores per user, the second for flag 1, from ``tokens[user, level, time]`` and tabular features."""
         return sigmoid(self.architecture.logits(Tape(self.weights), tokens, tabular))

@@ -17,7 +17,7 @@ from buyodds.functions.literals import double
 from buyodds.models.batches import batch_scores
 from buyodds.models.neural.network import Architecture, Network
 from buyodds.operators.sequences import SEQUENCE_LENGTH
-from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace
+from buyodds.operators.vectors import VECTOR_COLUMNS, FeatureSpace, SparseRows
 from buyodds.runtime import new_folder
 from buyodds.sources import storage
 
@@ -35,9 +35,9 @@ def input_columns(architecture: Architecture) -> list[str]:
 
 
 def network_inputs(architecture: Architecture, space: FeatureSpace | None, batch: pa.RecordBatch) -> tuple:
-    """A batch's tokens and tabular matrix, each None if the network has no such branch."""
+    """A batch's tokens and tabular features, each None if the network has no such branch."""
     tokens = batch_tokens(batch) if architecture.embedding else None
-    return tokens, space.dense(batch) if architecture.head_layers else None
+    return tokens, SparseRows(space, batch) if architecture.head_layers else None
 
 
 def network_score(

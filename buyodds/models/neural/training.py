@@ -177,17 +177,27 @@ class _Adam:
     def step(self, gradients: dict[str, tuple]) -> None:
         self.steps += 1
         for name, (touched, gradient) in gradients.items():
-            mean, square = self.moments[name]
-            mean[touched] += (1 - self.MEAN_DECAY) * (gradient - mean[touched])
-            square[touched] += (1 - self.SQUARE_DECAY) * (gradient * gradient - square[touched])
-            scale = np.sqrt(square[touched] / (1 - self.SQUARE_DECAY**self.steps)) + self.EPSILON
-            self.tensors[name][touched] -= self._momentum(mean[touched], gradient) / scale
-
-    def _momentum(self, mean: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+            means, squares = self.moments[name]
+            mean, square = means[touched], squares[touched]
+            # One array serves for all intermediate results, since a fresh one costs more than the arithmetic.
+            work = gradient - mean
+            mean += np.multiply(work, 1 - self.MEAN_DECAY, out=work)
+            np.subtract(np.square(gradient, out=work), square, out=work)
+            square += np.multiply(work, 1 - self.SQUARE_DECAY, out=work)
+            means[touched], squares[touched] = mean, square
+            change = self._momentum(mean, gradient, work)
+            np.sqrt(np.divide(square, 1 - self.SQUARE_DECAY**self.steps, out=work), out=work)
+            change /= np.add(work, self.EPSILON, out=work)
+            self.tensors[name][touched] -= change
+
+    def _momentum(self, mean: np.ndarray, gradient: np.ndarray, work: np.ndarray) -> np.ndarray:
         """The rate times the unbiased mean gradient, or times what that will be after the next step (Dozat, 2016)."""
         decay = self.MEAN_DECAY
         now, later = (self.rate / (1 - decay**steps) for steps in (self.steps, self.steps + 1))
-        return later * decay * mean + now * (1 - decay) * gradient if self.looks_ahead else now * mean
+        momentum = (later * decay if self.looks_ahead else now) * mean
+        if self.looks_ahead:
+            momentum += np.multiply(gradient, now * (1 - decay), out=work)
+        return momentum
 
 
 def _train_shard(

@@ -1,6 +1,6 @@
 """Sparse feature vectors, held in the array columns ``indices`` and ``vals``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +62,22 @@ class FeatureSpace:
         return result
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """Inside a task, a batch of vectors whose gaps are not written out yet."""
+
+    space: FeatureSpace
+    batch: pa.RecordBatch
+
+    def dense(self, convert: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """The matrix of ``convert(values, features)``. A feature's gap is converted once, not once per row."""
+        rows, features, values = batch_entries(self.batch)
+        gaps = convert(np.full(self.space.width, float(self.space.gap)), np.arange(self.space.width))
+        result = np.tile(gaps, (self.batch.num_rows, 1))
+        result[rows, features] = convert(values, features)
+        return result
+
+
 def sparse_vector(width: int, places: str, values: str) -> Column:
     """An MLlib sparse vector from SQL for its ascending places and its values, built in the JVM.
 
