@@ -39,7 +39,8 @@ def approx_token_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per side, user, level and token, with no row where there are none."""
-    return token_counts(valid_events(_both_logs(spark, data_dir)), ["side", "usrid"])
+    logs = _both_logs(spark, data_dir)
+    return token_counts(valid_events(logs), ["side", "usrid"], logs.count())
 
 
 def vocabulary_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
