@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from buyodds.runtime import concurrently, small_table
+from buyodds.runtime import concurrently, grouping_tasks, small_table
 from buyodds.sources import storage
 
 _MARKER = "_COMMITTED"
@@ -87,8 +87,14 @@ class LoggedFiles(LoggedTable):
 
 
 def summed(keys: Sequence[str], *measures: str) -> Fold:
-    """Fold by adding up the measures of each key."""
-    return lambda rows: rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+    """Fold by adding up the measures of each key. A batch has a key once, so many rows are dealt out before adding."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        if tasks := grouping_tasks(rows.sparkSession, rows.count()):
+            rows = rows.repartition(tasks, *keys)
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+    return fold
 
 
 def upserted(keys: Sequence[str], version: str) -> Fold:

@@ -23,7 +23,8 @@ class UserCounts(LiveTable):
     }
 
     def changes(self, batch: DataFrame, batch_no: int) -> dict[str, DataFrame]:
-        return {"counts": token_counts(valid_events(batch)), "invalid_events": invalid_events(batch)}
+        counts = token_counts(valid_events(batch), log_rows=batch.count())
+        return {"counts": counts, "invalid_events": invalid_events(batch)}
 
     def current(self) -> DataFrame:
         return self.log.read("counts")
