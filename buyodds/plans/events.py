@@ -28,7 +28,8 @@ def split_event_codes(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def token_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training log's tokens in feature order, with their use. Saved as ``vocabulary`` for later batches."""
-    usage = token_usage(valid_events(read_table(spark, data_dir, "train_log")))
+    log = read_table(spark, data_dir, "train_log")
+    usage = token_usage(valid_events(log), log.count())
     return OutputFolder(spark, output_dir).write_table("vocabulary", usage)
 
 
