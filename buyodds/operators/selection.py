@@ -12,6 +12,7 @@ from buyodds.operators import roc
 from buyodds.operators.columns import drop_columns, long_values, select_columns
 from buyodds.operators.profile import for_every_feature
 from buyodds.operators.vectors import FeatureSpace, vector_entries
+from buyodds.runtime import grouping_tasks
 
 MIN_CORRELATION = 0.001
 _NEGLIGIBLE_P = 1e-9
@@ -100,6 +101,8 @@ def count_correlations(counts: DataFrame, flags: DataFrame, prefix: str = "") ->
     Zeros add nothing to the sums, so the users-by-tokens table is never built. The sums are exact decimals.
     """
     [(users, positives)] = flags.selectExpr("count(*)", "count_if(flag = 1)").collect()
+    if tasks := grouping_tasks(counts.sparkSession, counts.count()):
+        counts, flags = (side.repartition(tasks, "usrid") for side in (counts, flags))
     sums = (
         counts.join(flags, "usrid", "left")
         .selectExpr("lvl", "token", "flag", "CAST(if(flag IS NULL, 0, n) AS decimal(15, 0)) AS x")
