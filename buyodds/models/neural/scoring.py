@@ -1,5 +1,6 @@
 """Running a network, or any model that a caller supplies, over a table in batches."""
 
+import os
 import posixpath
 from collections.abc import Callable, Mapping
 
@@ -79,11 +80,15 @@ def model_file_score(
         raise ValueError("batch_size must be positive")
     # On a cluster, Spark refuses to hand out a folder of a mounted file system, but it unpacks any archive.
     snapshot, name = f"{new_folder(spark)}.zip", f"model{posixpath.splitext(path.rstrip('/'))[1]}"
-    storage.write_zip(spark, path, snapshot, name)
+    folders = storage.write_zip(spark, path, snapshot, name)
     spark.sparkContext.addArchive(storage.qualified(spark, snapshot))
 
     def make_scorer() -> Callable[..., np.ndarray]:
-        model = load(posixpath.join(SparkFiles.get(posixpath.basename(snapshot)), name))
+        unpacked = SparkFiles.get(posixpath.basename(snapshot))
+        # Unpacking leaves out the empty folders.
+        for folder in folders:
+            os.makedirs(os.path.join(unpacked, folder), exist_ok=True)
+        model = load(os.path.join(unpacked, name))
         return lambda l1, l2, l3, tabular: _second_score(model, l1, l2, l3, tabular)
 
     shapes = [[SEQUENCE_LENGTH]] * len(LEVEL_COLUMNS) + [[space.width]]

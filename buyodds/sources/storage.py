@@ -43,21 +43,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f"{folder}/{entry.getPath().getName()}" for entry in entries)
 
 
-def write_zip(spark: SparkSession, source: str, target: str, name: str) -> None:
-    """Pack a file or a folder under ``name`` into a ZIP archive that does not exist yet."""
+def write_zip(spark: SparkSession, source: str, target: str, name: str) -> list[str]:
+    """Pack a file or a folder under ``name`` into a ZIP archive that does not exist yet, and list its folders."""
     (source_system, root), (target_system, location) = _locate(spark, source), _locate(spark, target)
     formats, streams = spark._jvm.java.util.zip, spark._jvm.org.apache.hadoop.io.IOUtils
 
     def pack(status, entry: str) -> None:
         archive.putNextEntry(formats.ZipEntry(f"{entry}/" if status.isDirectory() else entry))
         if status.isDirectory():
+            folders.append(entry)
             for child in source_system.listStatus(status.getPath()):
                 pack(child, f"{entry}/{child.getPath().getName()}")
         else:
             with closing(source_system.open(status.getPath())) as content:
                 streams.copyBytes(content, archive, _BUFFER_BYTES)
 
-    whole = source_system.getFileStatus(root)
+    whole, folders = source_system.getFileStatus(root), []
     with closing(formats.ZipOutputStream(target_system.create(location, False))) as archive:
         archive.setLevel(formats.Deflater.NO_COMPRESSION)
         pack(whole, name)
+    return folders
