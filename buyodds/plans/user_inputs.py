@@ -24,7 +24,7 @@ from buyodds.operators.vectors import FeatureSpace
 from buyodds.runtime import checkpoint, concurrently
 from buyodds.sources.outputs import OutputFolder
 from buyodds.sources.schemas import ATTRIBUTES, attribute_columns
-from buyodds.sources.tables import has_table, read_table, read_tables
+from buyodds.sources.tables import has_table, read_table, read_tables, stored_rows
 
 SEED = 2018
 SAMPLE_ROWS = 1000
@@ -142,7 +142,7 @@ class UserInputs:
         return folder.read_text(name, cells.schema.toDDL())
 
     def _count_tokens(self, side: str) -> DataFrame:
-        return token_counts(self.events(side), log_rows=self.tables[f"{side}_log"].count())
+        return token_counts(self.events(side), log_rows=stored_rows(self.tables[f"{side}_log"]))
 
     def _invalid_events(self, side: str) -> DataFrame:
         if side in self._parsed_logs:

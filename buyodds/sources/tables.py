@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +51,12 @@ def read_tables(
     return concurrently(spark, *(partial(read_table, spark, data_dir, name, attributes) for name in names))
 
 
+def stored_rows(table: DataFrame) -> int:
+    """How many rows the Parquet files behind a table hold, by their footers. No column is read or computed."""
+    files = [storage.literal_glob(unquote(path)) for path in table.inputFiles()]
+    return table.sparkSession.read.schema(table.schema).parquet(*files).count() if files else 0
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
     """Read ``<name>.parquet`` as a stream of the files that are there now or arrive later.
 
