@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from buyodds.plans import events, events_sql, ingest, ingest_sql, networks, user_tables, user_tables_sql
 from buyodds.runtime import small_table
@@ -223,3 +225,11 @@ def test_a_bundle_is_replaced_only_when_all_its_parts_are_written(spark, folder)
     with pytest.raises(RuntimeError, match="machine lost"):
         folder.write_bundle("model", lambda parts: parts.write_table("weights", spark.range(2)), stop)
     assert folder.bundle("model").read_table("weights").count() == 1
+
+
+def test_a_freshly_fitted_regression_still_scores_after_a_text_file_was_read(spark, tmp_path):
+    (tmp_path / "train_flg.csv").write_text("USRID\tFLAG\n1\t0\n2\t1\n")
+    flags = read_table(spark, str(tmp_path), "train_flg")
+    rows = VectorAssembler(inputCols=["usrid"], outputCol="features").transform(flags)
+    scored = LogisticRegression(labelCol="flag", maxIter=5).fit(rows).transform(rows)
+    assert tuples(scored.select("usrid", "prediction")) == [(1, 0.0), (2, 1.0)]
