@@ -53,3 +53,10 @@ def test_a_sweep_that_is_short_of_memory_fits_the_same_models_in_turn(rows, fits
     monkeypatch.setattr(shards, "cache_bytes", lambda spark: 1000)
     assert tuning.holdout_trials(rows, "id", "y", SPACE, OPTIONS) == expected
     assert fits[2:] == [(2, 1)] * 2
+
+
+def test_folds_that_are_short_of_memory_are_fitted_in_turn_with_the_same_aucs(rows, fits, monkeypatch):
+    expected = tuning.cross_validate(rows, "id", "y", SPACE, OPTIONS[:1])
+    monkeypatch.setattr(shards, "cache_bytes", lambda spark: 1000)
+    assert tuning.cross_validate(rows, "id", "y", SPACE, OPTIONS[:1]) == expected
+    assert fits[3:] == [(2, 1)] * 3
