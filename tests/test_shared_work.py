@@ -11,7 +11,10 @@ from buyodds.models import shards
 from buyodds.models.boosted import tuning
 from buyodds.models.boosted.settings import Boosting
 from buyodds.operators.vectors import FeatureSpace
+from buyodds.plans import user_scoring
 from buyodds.runtime import cache_bytes, small_table
+from buyodds.stages import users
+from tests.support import frame
 
 SPACE = FeatureSpace(("a", "b", "c"))
 OPTIONS = [replace(Boosting(max_trees=2, max_depth=2), positive_weight=weight) for weight in (1, 3)]
@@ -60,3 +63,18 @@ def test_folds_that_are_short_of_memory_are_fitted_in_turn_with_the_same_aucs(ro
     monkeypatch.setattr(shards, "cache_bytes", lambda spark: 1000)
     assert tuning.cross_validate(rows, "id", "y", SPACE, OPTIONS[:1]) == expected
     assert fits[3:] == [(2, 1)] * 3
+
+
+def calls_of(monkeypatch, owner: object, name: str) -> list:
+    """A list that grows by one with every call of the named function."""
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given, **named: calls.append(name) or function(*given, **named))
+    return calls
+
+
+def test_a_comparison_counts_tokens_once_and_fits_large_trees_in_turn(spark, planted_data, fits, monkeypatch):
+    monkeypatch.setattr(shards, "cache_bytes", lambda spark: 1000)
+    counted = calls_of(monkeypatch, users, "token_counts")
+    trees = {"trees": {"type": "GBTClassifier", "maxIter": 2, "maxDepth": 2}}
+    report = frame(user_scoring.compare_user_classifiers(spark, planted_data, classifiers=trees))
+    assert fits == [(2, 1)] * 3 and len(counted) == 1 and report.mean_auc[0] > 0.5
