@@ -11,10 +11,10 @@ from buyodds.models import shards
 from buyodds.models.boosted import tuning
 from buyodds.models.boosted.settings import Boosting
 from buyodds.operators.vectors import FeatureSpace
-from buyodds.plans import user_scoring
+from buyodds.plans import propensity, user_scoring
 from buyodds.runtime import cache_bytes, small_table
 from buyodds.stages import users
-from tests.support import frame
+from tests.support import frame, tuples
 
 SPACE = FeatureSpace(("a", "b", "c"))
 OPTIONS = [replace(Boosting(max_trees=2, max_depth=2), positive_weight=weight) for weight in (1, 3)]
@@ -78,3 +78,12 @@ def test_a_comparison_counts_tokens_once_and_fits_large_trees_in_turn(spark, pla
     trees = {"trees": {"type": "GBTClassifier", "maxIter": 2, "maxDepth": 2}}
     report = frame(user_scoring.compare_user_classifiers(spark, planted_data, classifiers=trees))
     assert fits == [(2, 1)] * 3 and len(counted) == 1 and report.mean_auc[0] > 0.5
+
+
+def test_the_winner_of_a_search_is_refitted_on_the_vectors_of_that_search(spark, planted_data, monkeypatch):
+    tree, columns = {"type": "DecisionTreeClassifier", "maxDepth": 2}, ("side", "usrid", "held_out", "rst")
+    expected = propensity.pipeline_propensity_job(spark, planted_data, classifier=tree)
+    vocabularies = calls_of(monkeypatch, users.UserVectorizer, "_fit")
+    tuned = propensity.tuned_pipeline_job(spark, planted_data, classifier=tree, grid={"maxDepth": [0, 2]})
+    assert len(vocabularies) == 1
+    assert sorted(tuples(tuned.select(*columns))) == sorted(tuples(expected.select(*columns)))
