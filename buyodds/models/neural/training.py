@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -216,11 +217,13 @@ def _train_shard(
     initial = {name: tensor.astype(np.float32) for name, tensor in start.weights.items() if name not in INPUT_SCALING}
     optimiser = _Adam({name: tensor.copy() for name, tensor in initial.items()}, rate, schedule.solver == "nadam")
     weights = start.weights | optimiser.tensors
-    for members in np.array_split(rng.permutation(len(rows)), math.ceil(len(rows) / schedule.batch_size)):
-        batch, tape = rows.take(members), Tape(weights, rng)
-        logits = start.architecture.logits(tape, *network_inputs(start.architecture, space, batch))
-        targets = np.eye(CLASSES, dtype=np.float32)[batch["label"].to_numpy()]
-        optimiser.step(tape.gradients((sigmoid(logits) - targets) / logits.size))
+    rows = rows.take(order := rng.permutation(len(rows)))
+    targets = np.eye(CLASSES, dtype=np.float32)[rows["label"].to_numpy()]
+    sizes = map(len, np.array_split(order, math.ceil(len(rows) / schedule.batch_size)))
+    for first, end in pairwise(np.cumsum([0, *sizes]).tolist()):
+        tape = Tape(weights, rng)
+        logits = start.architecture.logits(tape, *network_inputs(start.architecture, space, rows[first:end]))
+        optimiser.step(tape.gradients((sigmoid(logits) - targets[first:end]) / logits.size))
     yield len(rows), {name: len(rows) * (weights[name] - tensor) for name, tensor in initial.items()}
 
 
@@ -243,30 +246,43 @@ def fit_network(
 
 
 def fit_networks(
-    rows: DataFrame, key: str, label: str, recipes: Sequence[Recipe], space: FeatureSpace | None = None
+    rows: DataFrame,
+    key: str,
+    label: str,
+    recipes: Sequence[Recipe],
+    space: FeatureSpace | None = None,
+    subsets: Sequence[str] = (),
 ) -> list[TrainedNetwork]:
     """``fit_network`` for several recipes side by side, each with the result that it would have alone.
 
-    The inputs are measured once, and all recipes that deal the rows alike share one cached copy of them.
+    ``subsets`` may name a boolean column per recipe, which then learns only from the rows where that is true. Each
+    set of rows is measured once, and all recipes that deal the rows alike share one cached copy of them.
     """
-    [(n_rows, positives)] = rows.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()
-    log_odds, architectures = prior_log_odds(positives, n_rows - positives), [recipe.architecture for recipe in recipes]
-    scaling = _input_scaling(rows, n_rows, space) if any(own.head_layers for own in architectures) else {}
-    inputs = dict.fromkeys(name for own in architectures for name in input_columns(own))
-
-    def train(examples: DataFrame, recipe: Recipe) -> TrainedNetwork:
+    spark, architectures = rows.sparkSession, [recipe.architecture for recipe in recipes]
+    runs = list(zip(recipes, [*map(quoted, subsets)] or ["true"] * len(recipes), strict=True))
+    inputs = dict.fromkeys([*(name for own in architectures for name in input_columns(own)), *map(quoted, subsets)])
+    sizes, log_odds, scalings = {}, {}, {}
+
+    def measure(subset: str) -> None:
+        own, is_tabular = rows.where(subset), any(architecture.head_layers for architecture in architectures)
+        [(n_rows, positives)] = own.selectExpr("count(*)", f"count_if({quoted(label)} = 1)").collect()
+        sizes[subset], log_odds[subset] = n_rows, prior_log_odds(positives, n_rows - positives)
+        scalings[subset] = _input_scaling(own, n_rows, space) if is_tabular else {}
+
+    def train(examples: DataFrame, recipe: Recipe, subset: str) -> TrainedNetwork:
         is_tabular = bool(recipe.architecture.head_layers)
-        weights = starting_weights(recipe.architecture, space.width if is_tabular else 0, log_odds, recipe.seed)
-        epochs = _epochs(examples, n_rows, recipe, weights | scaling if is_tabular else weights, space)
-        return TrainedNetwork(list(epochs), space)
-
-    trained = {}
-    for deal in {recipe.schedule.deal(n_rows) for recipe in recipes}:
-        alike = [recipe for recipe in dict.fromkeys(recipes) if recipe.schedule.deal(n_rows) == deal]
+        weights = starting_weights(recipe.architecture, space.width if is_tabular else 0, log_odds[subset], recipe.seed)
+        weights |= scalings[subset] if is_tabular else {}
+        return TrainedNetwork(list(_epochs(examples.where(subset), sizes[subset], recipe, weights, space)), space)
+
+    concurrently(spark, *(partial(measure, subset) for subset in {subset for _, subset in runs}))
+    deals, trained = {(recipe, subset): recipe.schedule.deal(sizes[subset]) for recipe, subset in runs}, {}
+    for deal in set(deals.values()):
+        alike = [run for run in deals if deals[run] == deal]
         with dealt(rows, key, [f"int({quoted(label)}) AS label", *inputs], *deal) as examples:
-            fits = (partial(train, examples, recipe) for recipe in alike)
-            trained |= zip(alike, concurrently(rows.sparkSession, *fits, at_once=FITS_AT_ONCE), strict=True)
-    return [trained[recipe] for recipe in recipes]
+            fits = (partial(train, examples, *run) for run in alike)
+            trained |= zip(alike, concurrently(spark, *fits, at_once=FITS_AT_ONCE), strict=True)
+    return [trained[run] for run in runs]
 
 
 def _epochs(
@@ -278,7 +294,8 @@ def _epochs(
     rates = np.geomspace(schedule.rate, schedule.final_rate or schedule.rate, schedule.epochs * waves)
     for turn, rate in enumerate(rates.tolist()):
         train = partial(_train_shard, Network(architecture, weights), space, schedule, rate, (abs(seed), turn))
-        if summed := reduce_partitions(examples.where(f"_wave = {turn % waves}"), shards, train, _add_changes):
+        wave = examples.where(f"_wave = {turn % waves}").select("label", *input_columns(architecture))
+        if summed := reduce_partitions(wave, shards, train, _add_changes):
             n_trained, changes = summed
             weights = weights | {name: weights[name] + change / n_trained for name, change in changes.items()}
         if (turn + 1) % waves == 0:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from buyodds.models.neural.imported import import_hybrid
 from buyodds.models.neural.network import HYBRID, PERCEPTRON, SEQUENCE, Architecture, Network
 from buyodds.models.neural.scoring import SuppliedModel, model_file_score, network_score, supplied_model_score
-from buyodds.models.neural.training import SCHEDULES, TrainedNetwork, fit_network
+from buyodds.models.neural.training import SCHEDULES, Recipe, TrainedNetwork, fit_network, fit_networks
 from buyodds.operators import roc
 from buyodds.operators.sampling import holdout_conditions
 from buyodds.operators.sequences import event_tails, pad_recent
@@ -56,15 +56,16 @@ def perceptron_seed_sweep(
     inputs = UserInputs(spark, data_dir, TRAINING_TABLES)
     users, space = checkpoint(inputs.vectors("train", gap=0)), inputs.space(gap=0)
     held_out = holdout_conditions(users, "usrid", seeds)
+    fitting = {f"_fits_{number}": ~held_out[seed] for number, seed in enumerate(seeds)}
+    recipes = [Recipe(PERCEPTRON, replace(SCHEDULES[PERCEPTRON], shards=shards), seed) for seed in seeds]
+    networks = fit_networks(users.withColumns(fitting), "usrid", "flag", recipes, space, list(fitting))
 
-    def held_out_scores(seed: int) -> DataFrame:
-        trained = _train(users.where(~held_out[seed]), PERCEPTRON, seed, shards, space)
+    def held_out_scores(seed: int, trained: TrainedNetwork) -> DataFrame:
         scored = users.where(held_out[seed]).withColumn("score", trained.score())
         return checkpoint(scored.selectExpr(f"{seed} AS seed", "flag AS label", "score"))
 
-    # Every fit caches its own copy of the rows, so only a few run at once.
-    fits = (partial(held_out_scores, seed) for seed in seeds)
-    n_users, *scores = concurrently(spark, users.count, *fits, at_once=4)
+    scorings = (partial(held_out_scores, *run) for run in zip(seeds, networks, strict=True))
+    n_users, *scores = concurrently(spark, users.count, *scorings)
     summary = roc.auc_ks(reduce(DataFrame.unionByName, scores), ["seed"])
     runs = small_table(spark, [(seed,) for seed in seeds], "seed int")
     n_held_out = "coalesce(positives + negatives, 0)"

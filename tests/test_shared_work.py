@@ -10,6 +10,8 @@ from pyspark.ml.classification import GBTClassifier
 from buyodds.models import shards
 from buyodds.models.boosted import tuning
 from buyodds.models.boosted.settings import Boosting
+from buyodds.models.neural import training
+from buyodds.models.neural.network import PERCEPTRON
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans import propensity, user_scoring
 from buyodds.runtime import cache_bytes, small_table
@@ -87,3 +89,13 @@ def test_the_winner_of_a_search_is_refitted_on_the_vectors_of_that_search(spark,
     tuned = propensity.tuned_pipeline_job(spark, planted_data, classifier=tree, grid={"maxDepth": [0, 2]})
     assert len(vocabularies) == 1
     assert sorted(tuples(tuned.select(*columns))) == sorted(tuples(expected.select(*columns)))
+
+
+def test_networks_on_different_rows_share_one_copy_and_learn_what_they_would_alone(rows, monkeypatch):
+    schedule, subsets = training.Schedule(epochs=2, batch_size=16), ["even", "early"]
+    marked = rows.selectExpr("*", "id % 2 = 0 AS even", "id < 170 AS early").coalesce(1)
+    alone = [training.fit_network(marked.where(name), "id", "y", PERCEPTRON, 7, SPACE, schedule) for name in subsets]
+    deals = calls_of(monkeypatch, training, "dealt")
+    together = training.fit_networks(marked, "id", "y", [training.Recipe(PERCEPTRON, schedule, 7)] * 2, SPACE, subsets)
+    np.testing.assert_equal([own.final.weights for own in together], [own.final.weights for own in alone])
+    assert len(deals) == 1
