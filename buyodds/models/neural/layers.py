@@ -91,10 +91,10 @@ class Tape:
         """Embed ``tokens[user, level, time]``, run a gated recurrent unit per level, and join the final states.
 
         All levels advance together in arrays laid out as ``[level, unit, user]``, and each distinct token is
-        projected only once.
+        projected only once. Each time step fetches its own inputs, so that its arrays stay in the processor's cache.
         """
         emb, w, u, b = (self.weights[name] for name in ("emb", "w", "u", "b"))
-        users, levels, _ = tokens.shape
+        users, levels, length = tokens.shape
         units = u.shape[1]
         slots = tokens.T + emb.shape[1] * np.arange(levels)[:, None]
         is_used = np.bincount(slots.ravel()) > 0
@@ -103,40 +103,49 @@ class Tape:
         level_ends = np.searchsorted(rows[0], range(1, levels))
         embedded = np.split(emb[rows], level_ends)
         projected = np.vstack([embedded[k] @ w[k] + b[k] for k in range(levels)])
-        inputs = np.ascontiguousarray(projected[which.reshape(slots.shape)].mT)
         u_gates, u_candidate = u[..., : 2 * units], u[..., 2 * units :]
 
         state, history = np.zeros((levels, units, users), emb.dtype), []
-        for step in inputs:
-            gates = np.clip(0.2 * (step[:, : 2 * units] + u_gates.mT @ state) + 0.5, 0, 1)
-            keep, reset = gates[:, :units], gates[:, units:]
-            candidate = np.tanh(step[:, 2 * units :] + u_candidate.mT @ (reset * state))
+        for present in which.reshape(slots.shape):
+            step = projected.take(present, axis=0).mT.copy()
+            gates = u_gates.mT @ state
+            gates += step[:, : 2 * units]
+            gates *= 0.2
+            gates += 0.5
+            gates.clip(0, 1, out=gates)
+            keep, reset = gates[:, :units].copy(), gates[:, units:].copy()
+            candidate = u_candidate.mT @ (reset * state)
+            candidate += step[:, 2 * units :]
+            np.tanh(candidate, out=candidate)
             if self.rng is not None:
-                history.append((state, gates, candidate))
+                history.append((state, keep, reset, candidate, (gates > 0) & (gates < 1)))
             state = keep * state + (1 - keep) * candidate
 
         def backward(error):
-            d_state, d_inputs, d_u = error.T.reshape(levels, units, users), np.empty_like(inputs), np.zeros_like(u)
-            for d_step, (before, gates, candidate) in zip(d_inputs[::-1], history[::-1], strict=True):
-                keep, reset = gates[:, :units], gates[:, units:]
+            d_state, d_inputs = error.T.reshape(state.shape), np.empty((3 * units, length, levels, users), emb.dtype)
+            d_u_gates, d_u_candidate = np.zeros_like(u_gates), np.zeros_like(u_candidate)
+            for d_step in d_inputs.transpose(1, 2, 0, 3)[::-1]:
+                before, keep, reset, candidate, is_unclipped = history.pop()
                 d_candidate = d_state * (1 - keep) * (1 - candidate * candidate)
                 d_recalled = u_candidate @ d_candidate
                 d_gates = np.concatenate([d_state * (before - candidate), d_recalled * before], axis=1)
-                d_gates = 0.2 * d_gates * ((gates > 0) & (gates < 1))
+                d_gates *= 0.2
+                d_gates *= is_unclipped
                 d_step[:, : 2 * units], d_step[:, 2 * units :] = d_gates, d_candidate
-                d_u += np.concatenate([before @ d_gates.mT, (reset * before) @ d_candidate.mT], axis=2)
+                d_u_gates += before @ d_gates.mT
+                d_u_candidate += (reset * before) @ d_candidate.mT
                 d_state = d_state * keep + d_recalled * reset + u_gates @ d_gates
             # NumPy sorts short integers by radix.
             order = np.argsort(which.astype(np.min_scalar_type(len(distinct))), kind="stable")
             starts = np.searchsorted(which[order], np.arange(len(distinct)))
             # With a row per unit, the uses of a token lie side by side while they are summed.
-            by_unit = d_inputs.transpose(2, 0, 1, 3).reshape(-1, len(which)).take(order, axis=1)
-            d_projected = np.split(np.ascontiguousarray(np.add.reduceat(by_unit, starts, axis=1).T), level_ends)
+            sums = [np.add.reduceat(unit.take(order), starts) for unit in d_inputs.reshape(3 * units, -1)]
+            d_projected = np.split(np.stack(sums, axis=1), level_ends)
             self._gradients.update(
                 emb=(rows, np.vstack([d_projected[k] @ w[k].T for k in range(levels)])),
                 w=(..., np.stack([embedded[k].T @ d_projected[k] for k in range(levels)])),
                 b=(..., np.stack([part.sum(axis=0, keepdims=True) for part in d_projected])),
-                u=(..., d_u),
+                u=(..., np.concatenate([d_u_gates, d_u_candidate], axis=2)),
             )
 
         self._record(backward)
