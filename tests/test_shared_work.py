@@ -5,6 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 
 from buyodds.models import shards
@@ -12,6 +13,7 @@ from buyodds.models.boosted import tuning
 from buyodds.models.boosted.settings import Boosting
 from buyodds.models.neural import training
 from buyodds.models.neural.network import PERCEPTRON
+from buyodds.models.search import Study, grid_candidates
 from buyodds.operators.vectors import FeatureSpace
 from buyodds.plans import propensity, user_scoring
 from buyodds.runtime import cache_bytes, small_table
@@ -99,3 +101,17 @@ def test_networks_on_different_rows_share_one_copy_and_learn_what_they_would_alo
     together = training.fit_networks(marked, "id", "y", [training.Recipe(PERCEPTRON, schedule, 7)] * 2, SPACE, subsets)
     np.testing.assert_equal([own.final.weights for own in together], [own.final.weights for own in alone])
     assert len(deals) == 1
+
+
+@pytest.mark.parametrize("in_pipeline", [False, True])
+def test_fewer_trees_are_taken_from_the_longer_fit_and_score_as_if_fitted_alone(rows, fits, in_pipeline):
+    booster = GBTClassifier(labelCol="y", maxDepth=2, subsamplingRate=0.7)
+    short, long = grid_candidates(Pipeline(stages=[booster]) if in_pipeline else booster, {"maxIter": [2, 4]})
+
+    def aucs(*candidates) -> list[list[float]]:
+        with Study.open(SPACE.with_vector(rows, "features").select("id", "y", "features"), "id", "y") as study:
+            return [[trial.auc for trial in outcome.trials] for outcome in study.search(candidates)]
+
+    of_short, of_long = aucs(short, long)
+    assert [n_trees for n_trees, _ in fits] == [4] * 3
+    assert [of_short] == aucs(short) and of_short != of_long
